@@ -1,0 +1 @@
+"""What can be learned from past auctions: prices, chances of sale and kinds of buyer."""

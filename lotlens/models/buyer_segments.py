@@ -1,0 +1,76 @@
+"""Four kinds of buyer, found by k-means on what they buy.
+
+Each buyer starts in the segment of the share in which they stand out most. Unlike a random start
+this keeps the numbers meaningful from run to run: 0 bullion, 1 watches, 2 gems, 3 other metals.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotlens import rules
+from lotlens.operators.classification import classify, flag_keywords
+from lotlens.scale.scratch import stage
+from lotlens.schemas import BUYER
+
+SHARES = ("bullion_share", "watch_share", "gem_share", "no_gold_share")
+MIN_LOTS = 5
+MAX_ITERATIONS = 50
+
+Centres = dict[int, list[float]]
+
+
+def buying_profiles(winning_bids: DataFrame, min_lots: int = MIN_LOTS) -> DataFrame:
+    """Per named buyer with enough described lots, the ``SHARES`` of those lots."""
+    traits = [
+        F.col("tipo_lote").isin(*rules.BULLION_KINDS),
+        F.col("tipo_lote") == "relogio",
+        F.col("gem_group") != rules.NO_GEMS,
+        F.col("gold_purity") == rules.NO_GOLD,
+    ]
+    shares = [F.avg(trait.cast("double")).alias(name) for name, trait in zip(SHARES, traits, strict=True)]
+    bids = classify(flag_keywords(winning_bids.dropna(subset=[BUYER, "descricao"])))
+    return bids.groupBy(BUYER).agg(F.count("*").alias("lotes"), *shares).where(F.col("lotes") >= min_lots)
+
+
+def segment_buyers(profiles: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Add ``segment``. Each iteration is one aggregate, of which only the four centres are collected."""
+    profiles = stage(profiles)
+    segment, centres = _strongest_share(profiles), {}
+    for _ in range(MAX_ITERATIONS):
+        moved = _centres(profiles, segment)
+        if _settled(centres, moved, tolerance):
+            break
+        centres = moved
+        segment = _nearest(centres)["segment"]
+    return profiles.withColumn("segment", segment)
+
+
+def _strongest_share(profiles: DataFrame) -> Column:
+    means, spreads = profiles.agg(F.array(*map(F.avg, SHARES)), F.array(*map(F.stddev_pop, SHARES))).first()
+    scores = F.array(*[(F.col(name) - (mean or 0)) / (spread or 1) for name, mean, spread in zip(SHARES, means, spreads, strict=True)])
+    return F.array_position(scores, F.array_max(scores)).cast("int") - 1
+
+
+def _centres(profiles: DataFrame, segment: Column) -> Centres:
+    """The segments' mean profiles. An empty segment restarts at the profile farthest from all centres."""
+    centres = dict(profiles.groupBy(segment).agg(F.array(*map(F.avg, SHARES))).collect())
+    for empty in [number for number in range(len(SHARES)) if centres and number not in centres]:
+        distance = _nearest(centres)["distance"]
+        farthest = profiles.where(distance > 0).orderBy(distance.desc(), *SHARES).select(*SHARES).first()
+        if farthest:
+            centres[empty] = list(farthest)
+    return centres
+
+
+def _nearest(centres: Centres) -> Column:
+    def candidate(segment: int) -> Column:
+        gaps = [F.col(name) - at for name, at in zip(SHARES, centres[segment], strict=True)]
+        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), F.lit(segment).alias("segment"))
+
+    return F.array_min(F.array(*map(candidate, sorted(centres))))
+
+
+def _settled(before: Centres, after: Centres, tolerance: float) -> bool:
+    return before.keys() == after.keys() and all(math.dist(before[key], after[key]) <= tolerance for key in after)

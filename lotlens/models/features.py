@@ -1,0 +1,45 @@
+"""A lot as a feature vector, from nothing but its description, reserve price and weight.
+
+The vocabulary is fixed by ``lotlens.rules``, so nothing is fitted and unseen words do no harm.
+"""
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotlens import rules
+from lotlens.functions.labels import SEPARATOR
+from lotlens.operators.classification import KEYWORD_FLAGS, LABELS, classify, flag_keywords
+
+_LABEL_WORDS = (
+    *rules.MATERIALS,
+    *rules.PURITIES,
+    rules.NO_GOLD,
+    rules.UNMARKED_LOW_GOLD,
+    *rules.ITEM_TYPES,
+    *rules.GEMS,
+    rules.WITH_DEFECT,
+)
+_MEASURES = ("valor_minimo", "peso_g")
+_SIZE = len(_LABEL_WORDS) + len(KEYWORD_FLAGS) + 2 * len(_MEASURES)
+
+
+def with_feature_vector(lots: DataFrame) -> DataFrame:
+    """Add ``features``: a 0 or 1 per label and keyword, and the logarithms of price and weight."""
+    words = F.split(F.concat_ws(SEPARATOR, *LABELS), SEPARATOR)
+    described = classify(flag_keywords(lots)).withColumn("_words", words)
+    present = F.transform(F.lit(list(_LABEL_WORDS)), lambda word: F.array_contains("_words", word))
+    unknown = [F.log(name).isNull() for name in _MEASURES]
+    indicators = F.concat(present, F.array(*KEYWORD_FLAGS, *unknown)).cast("array<double>")
+    logarithms = F.array(*[F.coalesce(F.log(name), F.lit(0.0)) for name in _MEASURES])
+    return described.select(*lots.columns, array_to_vector(F.concat(indicators, logarithms)).alias("features"))
+
+
+def training_set(lots: DataFrame, label: Column, priors: list[float]) -> DataFrame:
+    """``features`` and ``label`` of the lots, plus one featureless example per prior label.
+
+    The priors let a model be fitted, and give a sane answer, when there is little or no history.
+    """
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), _SIZE))
+    assumed = lots.sparkSession.range(0, 1, numPartitions=1).select(blank, F.explode(F.lit(priors)))
+    return with_feature_vector(lots).select("features", label.cast("double").alias("label")).union(assumed)

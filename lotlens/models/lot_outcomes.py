@@ -1,0 +1,49 @@
+"""Linear models of how much a lot fetches and how likely it is to sell.
+
+Both are trained by Spark ML from per-partition sums, so training scales with the cluster.
+"""
+
+import math
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotlens.models.features import training_set, with_feature_vector
+from lotlens.operators.forecast import DEFAULT_RATIO
+
+# Ratios beyond these come from rare bidding wars or typing errors and would pull the fit off.
+LEAST_RATIO, GREATEST_RATIO = 0.5, 3.0
+
+_RIDGE = 0.002
+_ITERATIONS = 30
+
+
+def fit_bid_ratio(bids: DataFrame) -> LinearRegressionModel:
+    """Learn the logarithm of ``ratio``, in which the effects of purity, gems and size add up."""
+    examples = training_set(bids, F.log(_plausible(F.col("ratio"))), [math.log(DEFAULT_RATIO), 0.0])
+    return LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+
+
+def predict_bid_ratio(model: LinearRegressionModel, lots: DataFrame) -> DataFrame:
+    """Add ``predicted_ratio``, the expected winning bid over the reserve."""
+    predicted = model.transform(with_feature_vector(lots))
+    return predicted.select(*lots.columns, _plausible(F.exp("prediction")).alias("predicted_ratio"))
+
+
+def fit_sale_chance(offers: DataFrame) -> LogisticRegressionModel:
+    """Learn ``sold`` from the lots of auctions whose results are known."""
+    examples = training_set(offers, F.col("sold"), [0.0, 1.0])
+    return LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_ITERATIONS, tol=1e-4).fit(examples)
+
+
+def predict_sale_chance(model: LogisticRegressionModel, lots: DataFrame) -> DataFrame:
+    """Add ``sale_chance``, from 0 to 1."""
+    predicted = model.transform(with_feature_vector(lots))
+    return predicted.select(*lots.columns, vector_to_array("probability")[1].alias("sale_chance"))
+
+
+def _plausible(ratio: Column) -> Column:
+    return F.least(F.greatest(ratio, F.lit(LEAST_RATIO)), F.lit(GREATEST_RATIO))

@@ -1,0 +1,51 @@
+"""Tukey's median polish of bid ratios.
+
+Plain segment medians mix causes: coins fetch more partly because they are fine gold. The polish
+writes the logarithm of a ratio as a base plus one effect each for material, type and purity.
+"""
+
+import json
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotlens.operators.classification import DIMENSIONS, classify
+from lotlens.operators.valuation import bid_ratio
+from lotlens.scale.medians import aggregate_with_medians
+from lotlens.scale.scratch import stage, temporary_staging
+from lotlens.sources.literals import literal_table
+
+SWEEPS = 5
+
+
+def ratio_effects(winning_bids: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+    """Per segment, its bids and the ``multiplier`` that it applies to the ``base_ratio``.
+
+    Only the effects are collected between steps; the label vocabularies bound their number.
+    """
+    spark = winning_bids.sparkSession
+    priced = winning_bids.where((F.col("lance") > 0) & (F.col("valor_minimo") > 0))
+    bids = stage(classify(priced).select(*DIMENSIONS, F.log(bid_ratio()).alias("y")))
+    size = bids.count()
+
+    def medians(keys: list[str], value: Column) -> list:
+        with temporary_staging(spark):
+            values = bids.select(*keys, value.alias("value"))
+            return aggregate_with_medians(values, keys, [F.count("*")], {"median": "value"}, largest_group=size).collect()
+
+    [(_, base)] = medians([], F.col("y"))
+    effects: dict[str, dict[str, float]] = {dimension: {} for dimension in DIMENSIONS}
+    lots = {}
+    for dimension in DIMENSIONS * sweeps:
+        residual = F.col("y") - F.lit(base) - sum(_effect(name, effects[name]) for name in DIMENSIONS)
+        for segment, count, median in medians([dimension], residual):
+            effects[dimension][segment] = effects[dimension].get(segment, 0.0) + median
+            lots[dimension, segment] = count
+
+    rows = [(name, segment, count, math.exp(effects[name][segment]), math.exp(base)) for (name, segment), count in lots.items()]
+    return literal_table(spark, rows, "dimension string, segment string, lots bigint, multiplier double, base_ratio double")
+
+
+def _effect(dimension: str, effects: dict[str, float]) -> Column:
+    return F.coalesce(F.from_json(F.lit(json.dumps(effects)), "map<string, double>")[F.col(dimension)], F.lit(0.0))

@@ -1,0 +1,64 @@
+"""One-pass figures over the whole history, from mergeable summaries of fixed size."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotlens.operators.classification import classify
+from lotlens.operators.lot_history import issued_lots
+from lotlens.operators.valuation import per_gram
+from lotlens.schemas import BUYER
+from lotlens.sources.literals import literal_table
+
+OVERALL = "all"
+QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+
+
+def price_quantiles(catalog_lots: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """Quantiles of the reserve per gram by purity and overall, each within ``rank_error`` of its rank."""
+    priced = classify(catalog_lots.where(F.col("valor_minimo").isNotNull() & (F.col("peso_g") > 0)))
+    values = priced.select(_also_overall("gold_purity"), per_gram("valor_minimo").alias("value"))
+    summaries = values.groupBy("gold_purity").agg(
+        F.count("*").alias("lots"), F.percentile_approx("value", list(QUANTILES.values()), round(1 / rank_error)).alias("at")
+    )
+    return summaries.select("gold_purity", "lots", *[F.col("at")[index].alias(name) for index, name in enumerate(QUANTILES)])
+
+
+def distinct_coverage(catalog_lots: DataFrame, precision: int = 14) -> DataFrame:
+    """Distinct contracts, lots and auctions per month of issue and overall.
+
+    HyperLogLog sketches of ``2 ** precision`` registers have a standard error of 0.8% by default.
+    The overall row merges the monthly sketches, so the table is read once.
+    """
+    hashes = {
+        "contracts": F.when(F.col("contrato").isNotNull(), F.xxhash64("contrato")),
+        "lots": F.xxhash64("auction", "lote"),
+        "auctions": F.xxhash64("auction"),
+    }
+    monthly = (
+        issued_lots(catalog_lots)
+        .groupBy(F.substring("issued", 1, 6).alias("issue_month"))
+        .agg(F.count("*").alias("rows"), *[F.hll_sketch_agg(value, precision).alias(name) for name, value in hashes.items()])
+    )
+    at_least_overall = literal_table(catalog_lots.sparkSession, [(OVERALL, 0)], "issue_month string, rows bigint")
+    return (
+        monthly.select(_also_overall("issue_month"), "rows", *hashes)
+        .unionByName(at_least_overall, allowMissingColumns=True)
+        .groupBy("issue_month")
+        .agg(F.sum("rows").alias("catalog_rows"), *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in hashes])
+    )
+
+
+def dominant_buyers(winning_bids: DataFrame, one_in: int = 100) -> DataFrame:
+    """The buyers who won at least one lot in ``one_in``.
+
+    The counts are exact: partial aggregation already shrinks each task's bids to a row per buyer,
+    which costs less than a frequent-items sketch and a second pass.
+    """
+    named = winning_bids.where(F.col(BUYER).isNotNull())
+    counts = named.groupBy(BUYER).agg(F.count("*").alias("estimated_lots"))
+    compared = counts.withColumn("bid_rows", named.agg(F.count("*")).scalar())
+    return compared.where(F.col("estimated_lots") * one_in >= F.col("bid_rows"))
+
+
+def _also_overall(name: str) -> Column:
+    return F.explode(F.array(name, F.lit(OVERALL))).alias(name)

@@ -1,0 +1,35 @@
+"""Matching freshly extracted bids and catalog lots by the auction that their file IDs name."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotlens.functions import file_ids
+from lotlens.operators.valuation import bid_metrics, bid_ratio
+from lotlens.scale.joins import lookup, pair_with
+from lotlens.scale.ordering import first_per_key
+from lotlens.schemas import LOT_VALUES
+
+
+def match_bids_to_catalog(bids: DataFrame, lots: DataFrame) -> DataFrame:
+    """Give every bid the values of its lot in the auction's latest catalog, and its premium.
+
+    Documents whose name gives no auction are treated as one auction. No bid is added or lost.
+    """
+    identifier, lot = file_ids.file_id("path"), ["auction_key", "lote"]
+    auction = file_ids.first_prefix(identifier)
+    age = [file_ids.first_stamp(identifier).desc_nulls_first(), F.desc("path"), F.desc("seq")]
+    latest = first_per_key(lots.withColumn("auction_key", auction), lot, age)
+    values = latest.select(*lot, F.col("path").alias("catalog_path"), *LOT_VALUES)
+    return bid_metrics(lookup(bids.withColumn("auction_key", auction), values, lot))
+
+
+def match_catalog_to_bids(lots: DataFrame, bids: DataFrame) -> DataFrame:
+    """Each lot of every catalog version once per bid on it, or once as not ``vendido``."""
+
+    def side(rows: DataFrame, kind: str) -> DataFrame:
+        keyed = rows.withColumn("auction", file_ids.stem(file_ids.file_id("path")))
+        return keyed.withColumnsRenamed({name: f"{kind}_{name}" for name in ("path", "seq", "source_file")})
+
+    identified_bids = side(bids, "result").dropna(subset=["auction"])
+    merged = pair_with(side(lots, "catalog"), identified_bids, ["auction", "lote"], ["result_path", "result_seq"])
+    return merged.withColumns({"vendido": F.col("result_seq").isNotNull(), "agio_vs_minimo": bid_ratio() - 1})

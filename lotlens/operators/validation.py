@@ -1,0 +1,36 @@
+"""Checks on winning bids before they are trusted."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotlens import rules
+from lotlens.operators.lot_history import LOT, issued_bids, with_issue
+from lotlens.scale.joins import lookup
+from lotlens.schemas import BUYER
+
+# Amounts are printed to the cent, so a sum may be off by one.
+TOLERANCE = 0.0101
+
+
+def check_bids(winning_bids: DataFrame, fee_rate: float = rules.FEE_RATE) -> DataFrame:
+    """Add ``faults``, the list of what is wrong with each bid; it is empty for a sound one."""
+    buyer, win = F.upper(BUYER), [*LOT, "buyer", "lance"]
+    wins = issued_bids(winning_bids).withColumn("buyer", buyer)
+    repeats = wins.groupBy(*win).agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("copies"))
+    rivals = wins.groupBy(*LOT).agg((F.min("buyer") < F.max("buyer")).alias("contested"))
+
+    bids = with_issue(winning_bids, "source_file_resultado").withColumn("buyer", buyer)
+    bids = lookup(lookup(bids, repeats.where(F.col("copies") > 1), win), rivals.where("contested"), LOT)
+    bid, fee, reserve = F.col("lance"), F.col("tarifa"), F.col("valor_minimo")
+    faults = {
+        "no_file_id": F.col("auction").isNull(),
+        "no_buyer": F.col(BUYER).isNull(),
+        "no_reserve": reserve.isNull() | (reserve == 0),
+        "under_reserve": bid < reserve,
+        "wrong_fee": F.abs(fee - bid * fee_rate) > TOLERANCE,
+        "wrong_total": F.abs(F.col("total") - (bid + fee)) > TOLERANCE,
+        "repeated": F.col("row_no") > F.col("first_row_no"),
+        "contested": F.col("contested"),
+    }
+    found = F.array_compact(F.array(*[F.when(condition, name) for name, condition in faults.items()]))
+    return bids.select(*winning_bids.columns, found.alias("faults"))
