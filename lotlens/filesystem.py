@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder; 0 if there is no such path."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, without a closing slash."""
     system, location = _resolve(spark, path)

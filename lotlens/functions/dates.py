@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotlens.functions.text import first_match
+
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 DAY_FIRST_DATE = r"(\d{2})/(\d{2})/(\d{4})"
 
@@ -12,8 +14,8 @@ def find_date(text: Column | str, day_first: bool = False) -> Column:
 
     ``day_first`` tries the two shapes in the opposite order. An impossible date gives null.
     """
-    iso = F.regexp_substr(text, F.lit(ISO_DATE))
-    reordered = F.regexp_replace(F.regexp_substr(text, F.lit(DAY_FIRST_DATE)), DAY_FIRST_DATE, "$3-$2-$1")
+    iso = first_match(text, ISO_DATE)
+    reordered = F.regexp_replace(first_match(text, DAY_FIRST_DATE), DAY_FIRST_DATE, "$3-$2-$1")
     found = F.coalesce(reordered, iso) if day_first else F.coalesce(iso, reordered)
     # Spark accepts the year 0, which no calendar or client has.
     return F.replace(found, F.lit("0000-"), F.lit("?")).try_cast("date")

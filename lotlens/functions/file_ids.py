@@ -13,7 +13,7 @@ by the last two, which is why they are kept. Scans run left to right and skip re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotlens.functions.text import non_empty
+from lotlens.functions.text import first_match, non_empty
 
 FILE_ID = r"\d{20,}"
 STAMP_DIGITS = 14
@@ -36,7 +36,7 @@ def issued(identifier: Column | str) -> Column:
 
 
 def first_prefix(identifier: Column | str) -> Column:
-    return _matched(identifier, rf"\A(\d*?){_CANDIDATE}")
+    return first_match(identifier, rf"\A(\d*?){_CANDIDATE}", 1)
 
 
 def first_stamp(identifier: Column | str) -> Column:
@@ -44,7 +44,7 @@ def first_stamp(identifier: Column | str) -> Column:
 
 
 def valid_prefix(identifier: Column | str) -> Column:
-    return _matched(identifier, rf"\A((?:(?!{_PLAUSIBLE})(?:{_CANDIDATE}|\d))*+){_PLAUSIBLE}")
+    return first_match(identifier, rf"\A((?:(?!{_PLAUSIBLE})(?:{_CANDIDATE}|\d))*+){_PLAUSIBLE}", 1)
 
 
 def valid_stamp(identifier: Column | str) -> Column:
@@ -56,10 +56,5 @@ def stamp_date(stamp: Column | str) -> Column:
     return F.regexp_replace(stamp, r"(\d{4})(\d\d)(\d\d)\d*", "$1-$2-$3").try_cast("date")
 
 
-def _matched(identifier: Column | str, pattern: str) -> Column:
-    """The pattern's group, which may be empty; null if the pattern does not match."""
-    return F.get(F.regexp_extract_all(identifier, F.lit(pattern), 1), 0)
-
-
 def _stamp(digits: Column) -> Column:
     return F.rpad(non_empty(digits), STAMP_DIGITS, "0")

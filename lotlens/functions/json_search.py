@@ -1,18 +1,20 @@
 """Finding objects at unknown depth in JSON bodies.
 
 These searches are recursive and depend on the order of keys in the text, which Spark's JSON types
-do not keep. They run in Arrow batches and only locate the objects; Spark reads their fields.
-Each function gives an array of JSON objects as text, or null for a body that is not strict JSON.
+do not keep, so they run in Python on Arrow batches. Each gives an array with one struct per object,
+or null for a body that is not strict JSON. A struct holds the members named in ``keys`` as text: an
+integer gives its digits, and any other type gives null.
 """
 
 import json
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Tasks carry these few functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,19 +24,22 @@ RECORD_KEYS = ("lotes", "itens", "items", "data", "results")
 SEARCHED_ELEMENTS = 5
 
 
-def first_record_list(body: Column | str) -> Column:
+def first_record_list(body: Column | str, keys: Sequence[str]) -> Column:
     """The first non-empty list made only of objects, searching the usual keys before the others."""
-    return _search(body, _first_records)
+    return _search(body, _first_records, keys)
 
 
-def longest_record_list(body: Column | str) -> Column:
-    """The objects of the longest list that starts with one; the earliest list wins a tie."""
-    return _search(body, _longest_records)
+def longest_record_list(body: Column | str, keys: Sequence[str], whole: str | None = None) -> Column:
+    """The objects of the longest list that starts with one; the earliest list wins a tie.
 
+    ``whole`` names a further field that gets the entire object as JSON.
+    """
+    return _search(body, _longest_records, keys, whole)
 
-def all_objects(body: Column | str) -> Column:
-    """Every object at any depth, each without its nested lists and objects."""
-    return _search(body, _flat_objects)
+
+def all_objects(body: Column | str, keys: Sequence[str]) -> Column:
+    """Every object at any depth."""
+    return _search(body, lambda value: (node for node in _containers(value) if isinstance(node, dict)), keys)
 
 
 def _first_records(value: object) -> list[dict]:
@@ -50,12 +55,6 @@ def _longest_records(value: object) -> list[dict]:
     return [item for item in longest if isinstance(item, dict)]
 
 
-def _flat_objects(value: object) -> Iterator[dict]:
-    for node in _containers(value):
-        if isinstance(node, dict):
-            yield {key: item for key, item in node.items() if not isinstance(item, (dict, list))}
-
-
 def _containers(value: object, list_elements: int | None = None) -> Iterator[dict | list]:
     """Objects and lists in the order in which they start in the text."""
     pending = [value] if isinstance(value, (dict, list)) else []
@@ -66,19 +65,36 @@ def _containers(value: object, list_elements: int | None = None) -> Iterator[dic
         pending += [child for child in reversed(children) if isinstance(child, (dict, list))]
 
 
+def _text(value: object) -> str | None:
+    if type(value) is str:
+        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
+        return value if value.isascii() else value.encode(errors="replace").decode()
+    return str(value) if type(value) is int else None
+
+
 def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _search(body: Column | str, find: Callable[[object], Iterable[dict]]) -> Column:
-    def found_in(text: str | None) -> list[str] | None:
+def _search(
+    body: Column | str, find: Callable[[object], Iterable[dict]], keys: Sequence[str], whole: str | None = None
+) -> Column:
+    keys = list(dict.fromkeys(keys))
+    fields = [*keys, whole] if whole else keys
+
+    def members(found: dict) -> tuple:
+        texts = tuple(map(_text, map(found.get, keys)))
+        return (*texts, json.dumps(found)) if whole else texts
+
+    def found_in(text: str | None) -> list[tuple] | None:
         try:
-            return [json.dumps(item) for item in find(json.loads(text or "", parse_constant=_reject_constant))]
+            return list(map(members, find(json.loads(text or "", parse_constant=_reject_constant))))
         except (ValueError, RecursionError):
             return None
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf(ArrayType(StructType([StructField(name, StringType()) for name in fields])))
     def json_objects(bodies: pa.Array) -> pa.Array:
-        return pa.array([found_in(text) for text in bodies.to_pylist()], pa.list_(pa.string()))
+        objects = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
+        return pa.array([found_in(text) for text in bodies.to_pylist()], objects)
 
     return json_objects(body)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.text import non_empty
+from lotlens.functions.text import first_case
 
 # Variant types that read as text: strings, and integers up to the widest that a variant holds.
 _TEXT_TYPES = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
@@ -42,10 +42,17 @@ def quoted_list(text: Column | str) -> Column:
 
 def text_of(value: Column | str, key: str) -> Column:
     """An object's member as text. An integer gives its digits; any other type gives null."""
-    is_text = F.schema_of_variant(member(value, key)).rlike(_TEXT_TYPES)
-    return F.when(is_text, F.try_variant_get(value, f"$.{key}", "string"))
+    return F.when(_is_text(value, key), _printed(value, key))
 
 
 def first_text(value: Column | str, *keys: str) -> Column:
     """The first of an object's members that has non-empty text."""
-    return F.coalesce(*[non_empty(text_of(value, key)) for key in keys])
+    return first_case([((_printed(value, key) != "") & _is_text(value, key), _printed(value, key)) for key in keys])
+
+
+def _printed(value: Column | str, key: str) -> Column:
+    return F.try_variant_get(value, f"$.{key}", "string")
+
+
+def _is_text(value: Column | str, key: str) -> Column:
+    return F.schema_of_variant(member(value, key)).rlike(_TEXT_TYPES)

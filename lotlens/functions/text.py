@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 SPACE = r"\p{IsWhite_Space}"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
+_SPACE_CHARACTERS = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(ord(" "), 0x3001))))
+
 
 def whole_number_word(pattern: str) -> str:
     """A pattern that starts with a digit, allowed only where it touches no word character."""
@@ -26,12 +28,13 @@ def non_empty(text: Column | str) -> Column:
 
 
 def trimmed(text: Column | str) -> Column:
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
 
 
 def spaced(text: Column | str) -> Column:
     """Each run of white space as one space, trimmed. Null gives empty text."""
-    return F.trim(F.regexp_replace(or_empty(text), f"{SPACE}+", " "))
+    untidy_run = f"{SPACE}(?:{SPACE}+|(?<! ))"
+    return F.trim(F.regexp_replace(or_empty(text), untidy_run, " "))
 
 
 def folded(text: Column | str) -> Column:
@@ -58,9 +61,14 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """A group of the pattern's first match, which may be empty; null if there is no match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def name_part(path: Column | str, pattern: str, group: int) -> Column:
     """A group of ``pattern`` if the pattern is the path's whole file name, else null."""
-    return non_empty(F.regexp_extract(file_name(path), rf"\A{pattern}\z", group))
+    return first_match(file_name(path), rf"\A{pattern}\z", group)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

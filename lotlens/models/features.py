@@ -3,6 +3,8 @@
 The vocabulary is fixed by ``lotlens.rules``, so nothing is fitted and unseen words do no harm.
 """
 
+import functools
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +28,8 @@ _SIZE = len(_LABEL_WORDS) + len(KEYWORD_FLAGS) + 2 * len(_MEASURES)
 
 def with_feature_vector(lots: DataFrame) -> DataFrame:
     """Add ``features``: a 0 or 1 per label and keyword, and the logarithms of price and weight."""
-    words = F.split(F.concat_ws(SEPARATOR, *LABELS), SEPARATOR)
-    described = classify(flag_keywords(lots)).withColumn("_words", words)
-    present = F.transform(F.lit(list(_LABEL_WORDS)), lambda word: F.array_contains("_words", word))
-    unknown = [F.log(name).isNull() for name in _MEASURES]
-    indicators = F.concat(present, F.array(*KEYWORD_FLAGS, *unknown)).cast("array<double>")
-    logarithms = F.array(*[F.coalesce(F.log(name), F.lit(0.0)) for name in _MEASURES])
-    return described.select(*lots.columns, array_to_vector(F.concat(indicators, logarithms)).alias("features"))
+    described = classify(flag_keywords(lots)).withColumn("_words", F.split(F.concat_ws(SEPARATOR, *LABELS), SEPARATOR))
+    return described.select(*lots.columns, array_to_vector(_feature_values()).alias("features"))
 
 
 def training_set(lots: DataFrame, label: Column, priors: list[float]) -> DataFrame:
@@ -43,3 +40,11 @@ def training_set(lots: DataFrame, label: Column, priors: list[float]) -> DataFra
     blank = array_to_vector(F.array_repeat(F.lit(0.0), _SIZE))
     assumed = lots.sparkSession.range(0, 1, numPartitions=1).select(blank, F.explode(F.lit(priors)))
     return with_feature_vector(lots).select("features", label.cast("double").alias("label")).union(assumed)
+
+
+@functools.cache
+def _feature_values() -> Column:
+    present = [F.array_contains("_words", word) for word in _LABEL_WORDS]
+    unknown = [F.log(name).isNull() for name in _MEASURES]
+    indicators = F.array(*present, *KEYWORD_FLAGS, *unknown).cast("array<double>")
+    return F.concat(indicators, F.array(*[F.coalesce(F.log(name), F.lit(0.0)) for name in _MEASURES]))

@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.operators.classification import DIMENSIONS, classify
+from lotlens.operators.classification import classify
+from lotlens.operators.segments import DIMENSIONS
 from lotlens.operators.valuation import bid_ratio
 from lotlens.scale.medians import aggregate_with_medians
 from lotlens.scale.scratch import stage, temporary_staging

@@ -49,38 +49,40 @@ def merge_file_indexes(download_log: DataFrame, result_index: DataFrame) -> Data
     return _fill_shared(lookup(attempts, index, ["file_id"]).unionByName(unattempted, allowMissingColumns=True))
 
 
-def file_details(download_log: DataFrame, result_index: DataFrame) -> DataFrame:
-    """One row per file: its first download attempt, its index row and its ``metadata_key``."""
-    attempts = first_per_key(_attempts(download_log).dropna(subset=["file_id"]), ["file_id"], ["log_row_no"])
-    files = _fill_shared(attempts.join(_set_aside_shared(result_index), "file_id", "full"))
-    return files.drop("log_row_no", "download_ok").withColumn("metadata_key", metadata_key())
+def auction_files(names: DataFrame, download_log: DataFrame, result_index: DataFrame) -> DataFrame:
+    """Each distinct file ``name`` with its ID, index entries, ``auction_key`` and ``auction_date``.
 
-
-def assign_auctions(rows: DataFrame, name: str, files: DataFrame) -> DataFrame:
-    """Add ``file_id``, its ``file_details``, ``auction_key`` and ``auction_date`` for the file in ``name``.
-
-    The indexes are trusted first. Failing those the file ID is decoded, and the last resort for the
-    key is empty text.
+    The indexes are trusted first. Failing those the ID is decoded, and the last resort for the key
+    is empty text. Indexed files that ``names`` lacks are kept too, with a null name.
     """
-    found = lookup(rows.withColumn("file_id", file_ids.file_id(name)), files, ["file_id"])
-    return found.withColumns(
+    named = names.toDF("name").distinct().withColumn("named_id", file_ids.file_id("name"))
+    # A name without an ID joins on itself, so such names match nothing without sharing a partition.
+    indexed = named.join(_set_aside_shared(result_index), F.coalesce("named_id", "name") == F.col("file_id"), "full")
+    identified = indexed.withColumn("file_id", F.coalesce("file_id", "named_id"))
+    first_attempts = first_per_key(_attempts(download_log).dropna(subset=["file_id"]), ["file_id"], ["log_row_no"])
+    files = _fill_shared(lookup(identified, first_attempts, ["file_id"])).withColumn("key", metadata_key())
+    return files.withColumns(
         {
-            "auction_key": or_empty(F.coalesce("metadata_key", file_ids.valid_prefix("file_id"))),
-            "from_metadata": F.col("metadata_key").isNotNull(),
+            "auction_key": or_empty(F.coalesce("key", file_ids.valid_prefix("file_id"))),
+            "from_metadata": F.col("key").isNotNull(),
             "auction_date": F.coalesce("dt_inicio", file_ids.stamp_date(file_ids.valid_stamp("file_id"))),
         }
-    ).drop("metadata_key")
+    ).drop("named_id", "key", "log_row_no", "download_ok")
+
+
+def with_file(rows: DataFrame, name: str, files: DataFrame) -> DataFrame:
+    """Add the columns of ``auction_files`` for the file in the column ``name``."""
+    return lookup(rows, files.where(F.col("name").isNotNull()).withColumnRenamed("name", name), [name])
 
 
 def auctions_with_reports(files: DataFrame) -> DataFrame:
-    """The ``auction_key`` of each file that was announced as a report of results."""
-    reports = files.where(contains_any(F.lower("tipo_arquivo"), RESULT_WORDS))
-    return reports.select(F.col("metadata_key").alias("auction_key")).dropna()
+    """The ``auction_key`` of each indexed file that was announced as a report of results."""
+    is_report = F.col("from_metadata") & contains_any(F.lower("tipo_arquivo"), RESULT_WORDS)
+    return files.where(is_report).select("auction_key")
 
 
-def parsed_file_ids(catalog_lots: DataFrame, winning_bids: DataFrame) -> DataFrame:
-    names = catalog_lots.select("pdf_path").union(winning_bids.select("source_file_resultado"))
-    return names.select(file_ids.file_id("pdf_path").alias("file_id")).distinct().dropna()
+def parsed_file_names(catalog_lots: DataFrame, winning_bids: DataFrame) -> DataFrame:
+    return catalog_lots.select(F.col("pdf_path").alias("name")).union(winning_bids.select("source_file_resultado"))
 
 
 def pending_downloads(mentioned: DataFrame, download_log: DataFrame) -> DataFrame:
@@ -91,11 +93,12 @@ def pending_downloads(mentioned: DataFrame, download_log: DataFrame) -> DataFram
     return tried.where(~F.col("fetched")).drop("fetched")
 
 
-def link_auction_files(identifiers: DataFrame, result_index: DataFrame) -> DataFrame:
+def link_auction_files(names: DataFrame, result_index: DataFrame) -> DataFrame:
     """Group files into true auctions: those that share an ID stem or a metadata key belong together.
 
     A postponed auction keeps its stem but gets a new key, and a renumbered one does the opposite.
     """
+    identifiers = names.distinct().select(file_ids.file_id("name").alias("file_id")).dropna().distinct()
     keyed = result_index.select("file_id", metadata_key().alias("key")).join(identifiers, "file_id", "full")
     files = linked_groups(keyed.withColumn("stem", file_ids.stem("file_id")), "stem", "key", "file_id", "group")
     groups = files.groupBy("group").agg(

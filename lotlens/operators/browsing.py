@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import all_of, or_empty
-from lotlens.operators.screening import among, sort_order, within
+from lotlens.operators.screening import among, within
 from lotlens.operators.warehouse_tables import history_date
-from lotlens.scale.ordering import stack, top
+from lotlens.scale.ordering import sort_order, stack, top
 from lotlens.scale.scratch import stage
 
 # A minus sign means descending, and nulls come last either way.

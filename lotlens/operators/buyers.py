@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from lotlens.scale.joins import lookup
 from lotlens.scale.medians import aggregate_with_medians
 from lotlens.scale.ordering import in_sequence, top, top_per_key
-from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER
 
 # A profile lists the buyer's states, and the few most frequent values of these labels.
 FAVOURITES = {"item_type": "tipos", "material": "materiais", "gold_purity": "teores"}
 FAVOURITES_LISTED = 3
 STATES_CHARACTERS = 100
+PROFILED = (BUYER, "lance", "total", "premium_vs_minimo", "ratio", "total_por_g", "auction_date", "uf", *FAVOURITES)
 
 # The measures by which buyers are ranked: the column that decides, and its decimals. Rounding keeps
 # the order in which a sum was added up from deciding a tie.
@@ -31,14 +31,14 @@ def buyer_summary(lances: DataFrame) -> DataFrame:
 
 
 def buyer_profiles(lances: DataFrame) -> DataFrame:
-    """The summary, plus each buyer's median price per gram, states, favourite goods and active period."""
-    measures = ["lance", "total", "premium_vs_minimo", "ratio", "total_por_g", "auction_date"]
-    bids = stage(lances.select(BUYER, *measures, "uf", *FAVOURITES))
+    """The summary, plus each buyer's median price per gram, states, favourite goods and active period.
+
+    The ``PROFILED`` columns of ``lances`` are read several times, so they should be stored.
+    """
     period = [F.min("auction_date").alias("primeira_data"), F.max("auction_date").alias("ultima_data")]
-    totals = aggregate_with_medians(
-        bids, [BUYER], [*_spending(), *period], {"total_por_g_mediano": "total_por_g"}, largest_group=bids.count()
-    )
-    return _with_share(lookup(totals, _habits(bids), [BUYER]), bids)
+    medians = {"total_por_g_mediano": "total_por_g"}
+    totals = aggregate_with_medians(lances, [BUYER], [*_spending(), *period], medians, largest_group=lances.count())
+    return _with_share(lookup(totals, _habits(lances), [BUYER]), lances)
 
 
 def ranking(measure: str = "lance_total") -> list[Column]:

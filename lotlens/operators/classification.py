@@ -14,9 +14,6 @@ LABELS = ("material", "gold_purity", "item_type", "gem_group", "defect_status")
 BANDS = ("price_band", "weight_band")
 FEATURES = (*LABELS, *BANDS)
 
-# The labels by which the market is divided. Their vocabularies allow about 600 segments in all.
-DIMENSIONS = ("material", "item_type", "gold_purity")
-
 
 def flag_keywords(lots: DataFrame, text: str = "descricao") -> DataFrame:
     """Add the ``contem_*`` flags, the kind of lot ``tipo_lote`` and the fineness ``teor_detectado``."""
@@ -49,12 +46,6 @@ def with_features(lots: DataFrame) -> DataFrame:
     return assign_bands(classify(lots))
 
 
-def by_segment(lots: DataFrame, *kept: str, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:
-    """Each row once per dimension, as ``dimension``, ``segment`` and the columns ``kept``."""
-    segments = F.create_map(*[column for name in dimensions for column in (F.lit(name), F.col(name))])
-    return lots.select(F.explode(segments).alias("dimension", "segment"), *kept)
-
-
 @functools.cache
 def _keyword_columns() -> dict[str, Column]:
     upper = F.col("_upper")

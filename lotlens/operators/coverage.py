@@ -8,27 +8,23 @@ from pyspark.sql import functions as F
 
 from lotlens import rules
 from lotlens.operators.warehouse_tables import history_date
-from lotlens.scale.concurrent import run_together
 from lotlens.scale.medians import aggregate_with_medians
-from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER
 
 FACETS = ("uf", "cidade", "item_type", "material", "gold_purity", "gem_group")
 
+# What the headline figures read of the current lots.
+OFFER_COLUMNS = ("uf", "cidade", "valor_minimo", "peso_g", "minimo_por_g", "data_inicio_norm", "data_fim_norm")
+
 _DATE_BOUNDS = ("min_history_date", "max_history_date", "min_current_date", "max_current_date")
 
 
 def headline_figures(current_lots: DataFrame, lances: DataFrame, historical_lots: DataFrame) -> DataFrame:
-    """One row with every figure that ``market_summary`` and ``universe`` show."""
-    parts = run_together(
-        lances.sparkSession,
-        {
-            "offers": partial(_offer_figures, current_lots),
-            "bids": partial(_bid_figures, lances),
-            "history": partial(_history_figures, historical_lots),
-        },
-    )
-    single_rows = [row for rows in parts.values() for row in rows]
+    """One row with every figure that ``market_summary`` and ``universe`` show.
+
+    The first two tables are read three times, so they should be stored.
+    """
+    single_rows = [*_offer_figures(current_lots), *_bid_figures(lances), _history_figures(historical_lots)]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), single_rows)
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
@@ -107,8 +103,7 @@ def value_counts(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return counts.withColumn("label_rank", F.row_number().over(Window.partitionBy("attribute").orderBy(F.desc("frequency"), "label")))
 
 
-def _offer_figures(current_lots: DataFrame) -> list[DataFrame]:
-    lots = stage(current_lots.select("uf", "cidade", "valor_minimo", "peso_g", "minimo_por_g", "data_inicio_norm", "data_fim_norm"))
+def _offer_figures(lots: DataFrame) -> list[DataFrame]:
     totals = lots.agg(
         F.count("*").alias("current_lots"),
         F.sum("valor_minimo").alias("current_offer_value"),
@@ -122,8 +117,7 @@ def _offer_figures(current_lots: DataFrame) -> list[DataFrame]:
     return [totals, aggregate_with_medians(lots, [], [], medians, largest_group=lots.count())]
 
 
-def _bid_figures(lances: DataFrame) -> list[DataFrame]:
-    bids = stage(lances.select(BUYER, "auction_key", "uf", "cidade", "lance", "ratio", "premium_vs_minimo", "total_por_g"))
+def _bid_figures(bids: DataFrame) -> list[DataFrame]:
     totals = bids.agg(
         F.count("*").alias("winning_rows"),
         F.count_distinct(BUYER).alias("buyer_count"),
@@ -137,10 +131,9 @@ def _bid_figures(lances: DataFrame) -> list[DataFrame]:
     return [totals, aggregate_with_medians(bids, [], [], medians, largest_group=bids.count())]
 
 
-def _history_figures(historical_lots: DataFrame) -> list[DataFrame]:
-    totals = historical_lots.agg(
+def _history_figures(historical_lots: DataFrame) -> DataFrame:
+    return historical_lots.agg(
         F.count("*").alias("historical_catalog_lots"),
         F.min(history_date()).alias("min_history_date"),
         F.max(history_date()).alias("max_history_date"),
     )
-    return [stage(totals)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.dates import month_of
-from lotlens.operators.classification import DIMENSIONS, by_segment
+from lotlens.operators.segments import DIMENSIONS, SEGMENT, by_segment, segment_figures
 from lotlens.scale.joins import lookup
 from lotlens.scale.medians import aggregate_with_medians
 from lotlens.scale.ordering import in_sequence
@@ -28,7 +28,7 @@ _EXACT = "decimal(38, 15)"
 
 def segment_ratios(lances: DataFrame) -> DataFrame:
     """The ``median_ratio`` of past bids in each material, type of piece and purity."""
-    return aggregate_with_medians(by_segment(lances, "ratio"), ["dimension", "segment"], [], {"median_ratio": "ratio"})
+    return segment_figures(lances, ["ratio"], [], {"median_ratio": "ratio"})
 
 
 def expected_bids(lots: DataFrame, ratios: DataFrame) -> DataFrame:
@@ -44,11 +44,11 @@ def expected_bid_backtest(lances: DataFrame) -> DataFrame:
     monthly_bids = dict(bids.groupBy("auction_month").count().collect())
     months = F.lit(sorted(monthly_bids)).cast("array<string>")
 
-    ratios = by_segment(bids, "auction_month", "ratio").groupBy("dimension", "segment", "auction_month", "ratio").count()
+    ratios = by_segment(bids).groupBy(*SEGMENT, "auction_month", "ratio").count()
     later_months = F.slice(months, F.array_position(months, F.col("auction_month")).cast("int") + 1, len(monthly_bids))
     known = aggregate_with_medians(
         ratios.withColumn("auction_month", F.explode(later_months)),
-        ["auction_month", "dimension", "segment"],
+        ["auction_month", *SEGMENT],
         [],
         {"median_ratio": "ratio"},
         weight="count",

@@ -59,4 +59,6 @@ def canonical_files(file_map: DataFrame) -> DataFrame:
 
 def file_places(listings: DataFrame) -> DataFrame:
     """Per ``file_id``, the place and dates of the first listing that names it."""
-    return first_per_key(named_files(listings), ["file_id"], ["row_no"]).select("file_id", *PLACE_AND_DATES)
+    # All listings of an auction name the same files, so each distinct list is read only once.
+    earliest = first_per_key(listings, [*FILE_COLUMNS, "arquivos_publicados"], ["row_no"])
+    return first_per_key(named_files(earliest), ["file_id"], ["row_no"]).select("file_id", *PLACE_AND_DATES)

@@ -8,11 +8,10 @@ from pyspark.sql.types import StringType
 
 from lotlens.functions import file_ids
 from lotlens.functions.amounts import digit_run_value, listed_price, weight_text
-from lotlens.functions.json_values import text_of
 from lotlens.functions.text import first_case, match_key, non_empty, spaced, trimmed
 from lotlens.scale.joins import pair_with
 from lotlens.scale.ordering import first_per_key
-from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATES
+from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATE_KEYS
 from lotlens.sources.literals import literal_table
 
 BASE_URL = "https://arquivos.example"
@@ -20,15 +19,6 @@ IMAGES = ("url_imagem_capa", "url_imagem_frente", "url_imagem_frente_p", "url_im
 LINKS = ("edital_url", "catalogo_url", "search_url")
 MATCH_KEYS = ["lot_key", "contract_key"]
 
-# Where a listing's place and dates may stand; the first that is not null counts.
-SPELLINGS = {
-    "uf": ("uf", "siglaUf", "source_uf"),
-    "cidade": ("cidade", "nome_cidade", "nomeCidade", "nome", "source_cidade"),
-    "codigo_cidade": ("codigo_cidade", "codigoCidade", "codigo", "source_codigo_cidade"),
-    "data_inicio": ("data_inicio", "dataInicio", "dataInicioLance", "inicioLance", "source_data_inicio"),
-    "data_fim": ("data_fim", "dataFim", "dataFimLance", "fimLance", "source_data_fim"),
-}
-
 # Two prices are the same if they round to the same cent.
 _HALF_CENT = 0.005
 
@@ -59,33 +49,30 @@ def resolve_links(listings: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     return listings.withColumns({name: image(name) for name in IMAGES} | links)
 
 
-def conform_columns(rows: DataFrame, spellings: Mapping[str, Sequence[str]], record: str | None = None) -> DataFrame:
-    """Fill each target from the first of its spellings that is not null.
-
-    A spelling is a column if ``rows`` has it, and otherwise a key of the variant column ``record``.
-    """
-
-    def source(name: str) -> Column:
-        if name in rows.columns:
-            return F.col(name)
-        return text_of(record, name) if record else F.lit(None).cast("string")
-
-    return rows.withColumns({target: F.coalesce(*map(source, names)) for target, names in spellings.items()})
+def conform_columns(rows: DataFrame, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Fill each target from the first of its spellings that is a column of ``rows`` and is not null."""
+    absent = F.lit(None).cast("string")
+    present = {target: [name for name in names if name in rows.columns] for target, names in spellings.items()}
+    return rows.withColumns({target: F.coalesce(*names, absent) for target, names in present.items()})
 
 
 def union_listings(listings: DataFrame, snapshot_listings: DataFrame) -> DataFrame:
-    """Flat listings and snapshot records in one table. ``origin``, ``path``, ``seq`` is their order of trust."""
-    flat = conform_columns(listings, SPELLINGS).withColumns({"origin": F.lit("csv"), "path": F.lit(""), "seq": F.col("row_no")})
-    saved = conform_columns(snapshot_listings.drop(*SPELLINGS), SPELLINGS, "record").withColumn("origin", F.lit("snapshot"))
-    columns = ["origin", "path", "seq", *[name for name in LISTING_KEYS if name not in SPELLINGS], *PLACE_AND_DATES]
-    return flat.select(*columns).union(saved.select(*columns))
+    """Flat listings and snapshot records in one table, trusted in the order of ``origin``, ``path``, ``seq``.
+
+    A listing's own place and dates come before those of the search that found it.
+    """
+    spellings = {name: (*keys, f"source_{name}") for name, keys in PLACE_AND_DATE_KEYS.items()}
+    members = {key: F.col("record")[key] for keys in PLACE_AND_DATE_KEYS.values() for key in keys}
+    flat = listings.withColumns({"origin": F.lit("csv"), "path": F.lit(""), "seq": F.col("row_no")})
+    saved = snapshot_listings.withColumns({"origin": F.lit("snapshot"), **members})
+    columns = ["origin", "path", "seq", *(LISTING_KEYS | spellings)]
+    return conform_columns(flat, spellings).select(columns).union(conform_columns(saved, spellings).select(columns))
 
 
 def listing_visibility(lots: DataFrame, listings: DataFrame) -> DataFrame:
     """Each lot once per listing with exactly its lot number, or once as not ``visivel_na_vitrine``."""
     shown = listings.select(F.col("row_no").alias("listing_row_no"), *LISTING_KEYS)
-    shown = shown.withColumnRenamed("numero_do_lote", "lote").where(F.col("lote").isNotNull())
-    merged = pair_with(lots, shown, ["lote"], spread_by=["listing_row_no"])
+    merged = pair_with(lots, shown.withColumnRenamed("numero_do_lote", "lote"), ["lote"], ["listing_row_no"])
     return merged.withColumn("visivel_na_vitrine", F.col("listing_row_no").isNotNull())
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from lotlens import rules
 from lotlens.functions import labels
 from lotlens.functions.dates import month_of
-from lotlens.operators.classification import BANDS, DIMENSIONS, by_segment
+from lotlens.operators.classification import BANDS
+from lotlens.operators.segments import SEGMENT, by_segment, segment_figures
 from lotlens.operators.valuation import per_gram
 from lotlens.scale.medians import aggregate_with_medians
 from lotlens.scale.ordering import top_per_key
+from lotlens.schemas import BUYER
 
 MARKUPS = (0.05, 0.10, 0.20, 0.50, 1.00)
 
@@ -21,7 +23,6 @@ MIN_SEGMENT_BIDS = 5
 # The overview charts, with the number of segments that each shows.
 CHARTS = {"material_ratio": 15, "type_ratio": 15, "state_ratio": 15, "type_offer": 12}
 
-_SEGMENT = ["dimension", "segment"]
 _MEDIAN_PAID = {"median_total_per_g": "total_por_g"}
 
 
@@ -46,48 +47,46 @@ def strategy_backtest(lances: DataFrame, markups: Sequence[float] = MARKUPS) ->
     return with_bids.withColumn("win_rate", F.col("lots_that_would_win") / F.col("total_result_lots"))
 
 
-def premium_by_segment(
-    lances: DataFrame, dimensions: Sequence[str] = DIMENSIONS, min_bids: int = MIN_SEGMENT_BIDS
-) -> DataFrame:
-    """The ratios, premiums and prices per gram paid in each segment."""
-    segments = aggregate_with_medians(
-        by_segment(lances, "ratio", "premium_vs_minimo", "total_por_g", dimensions=dimensions),
-        _SEGMENT,
+def premium_by_segment(lances: DataFrame, min_bids: int = MIN_SEGMENT_BIDS) -> DataFrame:
+    """The ratios, premiums and prices per gram paid in each material, type of piece and purity."""
+    segments = segment_figures(
+        lances,
+        ["ratio", "premium_vs_minimo", "total_por_g"],
         [_lots(), _avg_ratio(), F.avg("premium_vs_minimo").alias("avg_premium")],
         {"median_ratio": "ratio", **_MEDIAN_PAID},
     )
     columns = ["lots", "avg_ratio", "median_ratio", "avg_premium", *_MEDIAN_PAID]
-    return segments.where(F.col("lots") >= min_bids).select(*_SEGMENT, *columns)
+    return segments.where(F.col("lots") >= min_bids).select(*SEGMENT, *columns)
 
 
-def current_value_by_segment(lots: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """How the value and weight on offer divide into segments."""
-    offers = by_segment(lots, "valor_minimo", "peso_g", dimensions=dimensions)
-    segments = aggregate_with_medians(
-        offers.withColumn("minimo_por_g", per_gram("valor_minimo")),
-        _SEGMENT,
+def current_value_by_segment(lots: DataFrame) -> DataFrame:
+    """How the value and weight on offer divide by material, type of piece and purity."""
+    segments = segment_figures(
+        lots,
+        ["valor_minimo", "peso_g", per_gram("valor_minimo").alias("minimo_por_g")],
         [_lots(), F.sum("valor_minimo").alias("offer_value"), (F.sum("peso_g") / 1000).alias("weight_kg")],
         {"median_min_per_g": "minimo_por_g"},
     )
-    return segments.select(*_SEGMENT, "lots", "offer_value", "median_min_per_g", "weight_kg")
+    return segments.select(*SEGMENT, "lots", "offer_value", "median_min_per_g", "weight_kg")
 
 
-def sweet_spots(historical_lots: DataFrame, lances: DataFrame, dimensions: Sequence[str] = BANDS) -> DataFrame:
-    """How often lots of each price or weight band sell, and at what ratio.
+def sweet_spots(historical_lots: DataFrame, lances: DataFrame) -> DataFrame:
+    """How often lots of each price band and weight band sell, and at what ratio.
 
     The sale rate divides a band's bids by all its past lots, even those of auctions whose results
     were never collected. It compares bands fairly but understates the true rate.
     """
-    offered = by_segment(historical_lots, dimensions=dimensions).groupBy(*_SEGMENT).agg(F.count("*").alias("catalog_lots"))
-    bids = by_segment(lances, "ratio", "total_por_g", dimensions=dimensions)
-    sold = aggregate_with_medians(bids, _SEGMENT, [F.count("*").alias("sold_lots"), _avg_ratio()], _MEDIAN_PAID)
-    place = sum(F.array_position(F.lit(list(bands)), F.col("segment")) for bands in (rules.PRICE_BANDS, rules.WEIGHT_BANDS))
+    offered = by_segment(historical_lots, BANDS).groupBy(SEGMENT).agg(F.count("*").alias("catalog_lots"))
+    sales = [F.count("*").alias("sold_lots"), _avg_ratio()]
+    sold = segment_figures(lances, ["ratio", "total_por_g"], sales, _MEDIAN_PAID, BANDS)
+    band = F.col("segment")
+    place = sum(F.array_position(F.lit(list(bands)), band) for bands in (rules.PRICE_BANDS, rules.WEIGHT_BANDS))
     return (
-        offered.join(sold, _SEGMENT, "left")
+        offered.join(sold, SEGMENT, "left")
         .fillna({"sold_lots": 0})
         .select(
             "dimension",
-            F.col("segment").alias("band"),
+            band.alias("band"),
             place.cast("int").alias("band_order"),
             "catalog_lots",
             "sold_lots",
@@ -117,16 +116,17 @@ def geography(lances: DataFrame) -> DataFrame:
         _MEDIAN_PAID,
     )
     # Apart from the medians, whose buffers would otherwise travel with every distinct value.
-    counts = bids.groupBy("uf").agg(_distinct_lots(), F.count_distinct("cpf_cnpj_mascarado").alias("buyers"))
+    counts = bids.groupBy("uf").agg(_distinct_lots(), F.count_distinct(BUYER).alias("buyers"))
     return prices.join(counts, "uf").select("uf", "lots", "lance_total", *_MEDIAN_PAID, "avg_ratio", "buyers")
 
 
 def top_segments(lances: DataFrame, current_lots: DataFrame) -> DataFrame:
     """The leading segments of each of the ``CHARTS``: by mean ratio paid, or by value on offer."""
     ratio = F.avg("ratio").alias("measure")
+    chart = F.when(F.col("dimension") == "material", "material_ratio").otherwise("type_ratio")
     by_label = (
-        by_segment(lances, "ratio", dimensions=("material", "item_type"))
-        .groupBy(F.when(F.col("dimension") == "material", "material_ratio").otherwise("type_ratio").alias("chart"), "segment")
+        by_segment(lances, ["material", "item_type"])
+        .groupBy(chart.alias("chart"), "segment")
         .agg(ratio, _lots())
         .where(F.col("lots") >= MIN_SEGMENT_BIDS)
     )

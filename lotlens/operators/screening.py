@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import all_of, any_of, contains_all, contains_any, or_empty
-from lotlens.scale.ordering import in_sequence, top
+from lotlens.scale.ordering import in_sequence, sort_order, top
 
 SCORE, SPREAD, FINE_COST = "score_basico", "spread_objetivo_vs_spot", "custo_objetivo_por_g_fino"
 SEARCHED = ("descricao", "de_contrato", "de_local_endereco", "no_centralizadora")
@@ -89,11 +89,6 @@ def within(value: Column | str, low: object = None, high: object = None) -> list
     return [condition for bound, condition in ((low, value >= low), (high, value <= high)) if bound is not None]
 
 
-def sort_order(*names: str) -> list[Column]:
-    """Sort columns with nulls last; a leading minus sign means descending."""
-    return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]
-
-
 def screen_each(lots: DataFrame, profiles: Mapping[str, Criteria], label: str) -> DataFrame:
     """Each lot once per profile that it meets, named in the column ``label``. Reads the lots once."""
     met = F.array(*[F.when(criteria.condition(), name) for name, criteria in profiles.items()])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotlens.functions import file_ids, labels
 from lotlens.functions.dates import find_date
 from lotlens.functions.text import or_empty
-from lotlens.operators.auction_files import assign_auctions, auctions_with_reports
+from lotlens.operators.auction_files import auctions_with_reports, with_file
 from lotlens.operators.classification import with_features
 from lotlens.operators.forecast import expected_bids, segment_ratios
 from lotlens.operators.listings import BASE_URL, IMAGES, LINKS, MATCH_KEYS, resolve_links, with_match_keys
@@ -40,14 +40,15 @@ LISTING_DETAILS = {
 
 def build_lances(winning_bids: DataFrame, files: DataFrame) -> DataFrame:
     """Every bid with its auction, place, date, premium and labels."""
-    placed = assign_auctions(winning_bids, "source_file_resultado", files).withColumnRenamed("file_id", "result_file_id")
+    placed = with_file(winning_bids, "source_file_resultado", files.withColumnRenamed("file_id", "result_file_id"))
     return with_features(bid_metrics(placed)).withColumn("contrato", or_empty("contrato"))
 
 
 def lot_versions(catalog_lots: DataFrame, files: DataFrame) -> DataFrame:
     """Every catalog row with its auction, and with its catalog's place, date and time stamp."""
-    placed = assign_auctions(catalog_lots, "pdf_path", files).withColumn("catalog_ts", file_ids.valid_stamp("file_id"))
-    return placed.withColumnsRenamed({"file_id": "catalog_file_id", "auction_date": "catalog_date"})
+    stamped = files.withColumn("catalog_ts", file_ids.valid_stamp("file_id"))
+    catalogs = stamped.withColumnsRenamed({"file_id": "catalog_file_id", "auction_date": "catalog_date"})
+    return with_file(catalog_lots, "pdf_path", catalogs)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -65,10 +66,11 @@ def counted_latest_versions(versions: DataFrame, columns: Sequence[str]) -> Data
 def build_historical_lots(catalog_lots: DataFrame, lances: DataFrame, files: DataFrame) -> DataFrame:
     """The latest version of every past lot, once per bid on it, with its labels and ``sale_status``.
 
-    A lot without a bid is only called unsold if some result of its auction is known.
+    A lot without a bid is only called unsold if some result of its auction is known. ``lances`` is
+    read three times, so it should be stored.
     """
     sales = lances.select(*AUCTION_LOT, F.col("row_no").alias("bid_row_no"), *SALE_COLUMNS)
-    lots = pair_with(latest_versions(lot_versions(catalog_lots, files)), sales, AUCTION_LOT, spread_by=["bid_row_no"])
+    lots = pair_with(latest_versions(lot_versions(catalog_lots, files)), sales, AUCTION_LOT, ["bid_row_no"])
     concluded = lances.select("auction_key").union(auctions_with_reports(files)).distinct()
     lots = lookup(lots, concluded.withColumn("concluded", F.lit(True)), ["auction_key"])
 

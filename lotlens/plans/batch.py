@@ -83,9 +83,9 @@ class _Batch:
         folder = self.outputs.path("warehouse")
         store_warehouse(Derived(self.spark, self.data_dir, parsed), Outputs(self.spark, folder))
         warehouse = Warehouse(self.spark, folder, self.as_of)
-        warehouse.export(self.outputs.path("exports"))
-        main = ("lances", "historical_lots", "current_lots", "buyers", "v_current_opportunities", "v_geography")
-        return {name: warehouse[name] for name in main}
+        views = warehouse.export(self.outputs.path("exports"))
+        tables = {name: warehouse[name] for name in ("lances", "historical_lots", "current_lots", "buyers")}
+        return tables | {name: views[name] for name in ("v_current_opportunities", "v_geography")}
 
     def _report(self, name: str, criteria: Criteria) -> dict[str, DataFrame]:
         inputs = Derived(self.spark, self.data_dir, {"current_catalog": self._current_catalog})

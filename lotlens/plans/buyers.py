@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators import buyers, estimates
-from lotlens.operators.valuation import bid_metrics
 from lotlens.operators.warehouse_tables import build_lances
 from lotlens.plans.derived import Derived
 from lotlens.scale.ordering import stack
+from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER
 from lotlens.sources.inputs import read_input
 
 
 def buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each buyer's lots, spending, mean bid, premium and share of the market."""
-    return buyers.buyer_summary(bid_metrics(read_input(spark, data_dir, "winning_bids")))
+    return buyers.buyer_summary(Derived(spark, data_dir).priced_bids())
 
 
 def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def buyer_detail(spark: SparkSession, data_dir: str, buyer: str | None = None, l
     data = Derived(spark, data_dir)
     chosen = buyers.largest_buyer(buyer_summary(spark, data_dir)) if buyer is None else buyer
     # Choosing the wins first leaves only those few to be placed and labelled.
-    wins = build_lances(buyers.buyer_detail(data["winning_bids"], chosen, limit), data.files)
+    largest = stage(buyers.buyer_detail(data["winning_bids"], chosen, limit))
+    wins = build_lances(largest, data.files(largest.select("source_file_resultado")))
     lot = ["uf", "cidade", "auction_date", "lote", "contrato", "item_type", "material", "gold_purity"]
     return wins.select("bid_rank", "row_no", BUYER, *lot, "lance", "total", "premium_vs_minimo", "total_por_g", "descricao")
 

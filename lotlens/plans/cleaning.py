@@ -41,7 +41,7 @@ def resolve_links(spark: SparkSession, data_dir: str, base_url: str = listings.B
 def union_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the flat listings and the snapshots, with one spelling for each place and date field."""
     record = ["id", "numero_do_lote", "nu_contrato", "valor", "catalogo", "url_imagem_frente"]
-    return Derived(spark, data_dir).all_listings.select("origin", "path", "seq", *record, *PLACE_AND_DATES)
+    return Derived(spark, data_dir).all_listings().select("origin", "path", "seq", *record, *PLACE_AND_DATES)
 
 
 def discover_join_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +52,15 @@ def discover_join_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the file ID, auction prefix and time stamp out of every file name, by each decoding rule."""
-    inputs = Inputs(spark, data_dir)
-    names = (
-        inputs["catalog_lots"]
-        .select(F.col("pdf_path").alias("name"))
-        .union(inputs["winning_bids"].select("source_file_resultado"))
-        .union(inputs["document_pages"].select("path"))
-    )
+    data = Derived(spark, data_dir)
+    names = data.parsed_file_names().union(data["document_pages"].select("path"))
     return auction_files.decode_file_ids(names.distinct(), "name")
 
 
 def merge_file_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the download log and the result index into one file index that loses no file of either."""
     data = Derived(spark, data_dir)
-    merged = auction_files.merge_file_indexes(data["download_log"], stage(data.result_index))
+    merged = auction_files.merge_file_indexes(data["download_log"], stage(data.result_index()))
     attempt = ["log_row_no", "uf", "cidade", "codigo_cidade", "file_name", "download_ok", "path"]
     return merged.select("file_id", *attempt, "tipo_arquivo", "co_leilao", "dt_inicio", "dt_fim", "codigo_centralizadora")
 
@@ -73,20 +68,20 @@ def merge_file_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_auction_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every parsed file its auction key, date and place, from the indexes or else from its ID."""
     data = Derived(spark, data_dir)
-    parsed = auction_files.parsed_file_ids(data["catalog_lots"], data["winning_bids"])
-    files = auction_files.assign_auctions(parsed, "file_id", auction_files.file_details(data["download_log"], data.result_index))
-    return files.select("file_id", "auction_key", "from_metadata", "auction_date", "uf", "cidade", "co_leilao")
+    files = auction_files.auction_files(data.parsed_file_names(), data["download_log"], data.result_index())
+    auction = ["auction_key", "from_metadata", "auction_date", "uf", "cidade", "co_leilao"]
+    return files.dropna(subset=["name", "file_id"]).select("file_id", *auction).distinct()
 
 
 def link_auction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group files into true auctions even where postponement or renumbering split their keys."""
     data = Derived(spark, data_dir)
-    parsed = auction_files.parsed_file_ids(data["catalog_lots"], data["winning_bids"])
-    return auction_files.link_auction_files(parsed, data.result_index)
+    return auction_files.link_auction_files(data.parsed_file_names(), data.result_index())
 
 
 def latest_lot_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one catalog row per auction and lot, as the warehouse does, and count the rows it stands for."""
     data = Derived(spark, data_dir)
-    versions = warehouse_tables.lot_versions(data["catalog_lots"], data.files)
+    lots = data["catalog_lots"]
+    versions = warehouse_tables.lot_versions(lots, data.files(lots.select("pdf_path")))
     return warehouse_tables.counted_latest_versions(versions, ["row_no", "catalog_ts", *LOT_VALUES])

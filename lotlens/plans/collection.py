@@ -64,14 +64,14 @@ def harvest_result_files(spark: SparkSession, data_dir: str, out_dir: str | None
     Stores ``mentioned_files``, downloaded or not, and ``payload_status``.
     """
     inputs = Inputs(spark, data_dir)
-    mentions = stage(result_payloads.mentions_per_payload(inputs["result_payloads"]))
+    mentions = stage(result_payloads.mentions_per_payload(inputs.spread("result_payloads")))
     tables = {"mentioned_files": result_payloads.mentioned_files(mentions), "payload_status": result_payloads.payload_status(mentions)}
     return pending_downloads(Outputs(spark, out_dir).write_all(tables)["mentioned_files"], inputs["download_log"])
 
 
 def load_result_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the saved result searches into one row per published file with its auction's details."""
-    return result_payloads.result_index(read_input(spark, data_dir, "result_payloads"))
+    return result_payloads.result_index(Inputs(spark, data_dir).spread("result_payloads"))
 
 
 def load_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,8 @@ def load_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     record = ["id", "numero_do_lote", "nu_contrato", "valor", "catalogo", "url_imagem_frente"]
     source = ["source_uf", "source_codigo_cidade", "source_cidade", "source_data_inicio", "source_data_fim"]
-    return snapshot_listings(inputs["listing_snapshots"], inputs["cities"]).select("path", "seq", *record, *source)
+    listings = snapshot_listings(inputs.spread("listing_snapshots"), inputs["cities"])
+    return listings.select("path", "seq", *record, *source)
 
 
 def load_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ GOLD_RINGS_IN_THE_SOUTHEAST = HistoryFilters(
 def current_opportunities(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
     """Which lots are still open, how cheap do they look, and what will they probably sell for?"""
     data = Derived(spark, data_dir)
-    lots = warehouse_tables.current_opportunities(data.current_lots(), data.labelled_bids, as_of)
+    lots = warehouse_tables.current_opportunities(data.current_lots(), data.labelled_bids(), as_of)
     lot = ["lote", "contrato", "uf", "cidade", "data_inicio_norm", "data_fim_norm", "valor_minimo", "peso_g"]
     labels = ["material", "gold_purity", "item_type", "gem_group"]
     outlook = ["expected_ratio", "expected_bid", "current_min_per_g", "clean_gold_flag", "opportunity_score"]
@@ -77,7 +77,7 @@ def search_history(
     limit: int = 3000,
 ) -> DataFrame:
     """Browse past lots and their results in each of the given orders."""
-    lots = Derived(spark, data_dir).historical_lots.where(filters.condition())
+    lots = Derived(spark, data_dir).historical_lots().where(filters.condition())
     lot = ["row_no", "bid_row_no", "uf", "cidade", history_date().alias("data"), "co_leilao", "lote", "contrato"]
     labels = ["item_type", "material", "gold_purity", "gem_group"]
     prices = ["valor_minimo", "lance", "total", "peso_g", "premium_vs_minimo", "total_por_g"]
@@ -89,13 +89,13 @@ def facet_values(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_O
     """List the values and date bounds that the filters for open lots and past lots can offer."""
     data = Derived(spark, data_dir)
     current = coverage.facet_values(open_lots(data.current_lots(), as_of), F.col("data_inicio_norm"), F.col("data_fim_norm"))
-    history = coverage.facet_values(data.historical_lots, history_date(), history_date())
+    history = coverage.facet_values(data.historical_lots(), history_date(), history_date())
     return stack({"current": current, "history": history}, "source")
 
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of the past catalog has a known result."""
-    return coverage.history_coverage(Derived(spark, data_dir).historical_lots)
+    return coverage.history_coverage(Derived(spark, data_dir).historical_lots())
 
 
 def metadata_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

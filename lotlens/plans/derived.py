@@ -1,12 +1,14 @@
-"""The tables that many jobs derive from a data folder, planned once and only when asked for."""
+"""The tables that many jobs derive from a data folder."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from lotlens.operators import auction_files, listing_files, listings, warehouse_tables
+from lotlens.operators import listing_files, listings, warehouse_tables
+from lotlens.operators.auction_files import auction_files, parsed_file_names
 from lotlens.operators.classification import with_features
 from lotlens.operators.valuation import bid_metrics
+from lotlens.operators.warehouse_tables import AUCTION_LOT, SALE_COLUMNS
 from lotlens.scale.scratch import stage
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.listing_records import snapshot_listings
@@ -14,39 +16,50 @@ from lotlens.sources.result_payloads import result_index
 
 
 class Derived(Inputs):
-    """A data folder's inputs by name, and what follows from them as attributes."""
+    """A data folder's inputs by name, and the tables that follow from them."""
 
-    @cached_property
     def result_index(self) -> DataFrame:
-        return result_index(self["result_payloads"])
+        return result_index(self.spread("result_payloads"))
 
-    @cached_property
-    def files(self) -> DataFrame:
-        """The details of past auctions' files. Staged, as bids and lots both look them up."""
-        return stage(auction_files.file_details(self["download_log"], self.result_index))
+    def files(self, names: DataFrame) -> DataFrame:
+        """The auction, place and date of the named files. Staged, so that its size decides how it is joined."""
+        return stage(auction_files(names, self["download_log"], self.result_index()))
+
+    def parsed_file_names(self) -> DataFrame:
+        return parsed_file_names(self["catalog_lots"], self["winning_bids"])
 
-    @cached_property
     def all_listings(self) -> DataFrame:
-        return listings.union_listings(self["listings"], snapshot_listings(self["listing_snapshots"], self["cities"]))
+        snapshots = snapshot_listings(self.spread("listing_snapshots"), self["cities"])
+        return listings.union_listings(self["listings"], snapshots)
+
+    def priced_bids(self) -> DataFrame:
+        return bid_metrics(self["winning_bids"])
 
-    @cached_property
     def labelled_bids(self) -> DataFrame:
         """The bids with premiums and labels, for jobs that need neither auction nor place."""
-        return with_features(bid_metrics(self["winning_bids"]))
+        return with_features(bid_metrics(self.spread("winning_bids")))
 
-    @cached_property
     def labelled_catalog(self) -> DataFrame:
         """The current catalog with labels, for jobs that need nothing from the listings."""
-        return with_features(self["current_catalog"])
+        return with_features(self.spread("current_catalog"))
 
-    @cached_property
     def lances(self) -> DataFrame:
-        return warehouse_tables.build_lances(self["winning_bids"], self.files)
+        files = self.files(self["winning_bids"].select("source_file_resultado"))
+        return warehouse_tables.build_lances(self.spread("winning_bids"), files)
 
-    @cached_property
     def historical_lots(self) -> DataFrame:
-        return warehouse_tables.build_historical_lots(self["catalog_lots"], self.lances, self.files)
+        return warehouse_tables.build_historical_lots(self["catalog_lots"], self.sales, self._parsed_files)
 
     def current_lots(self, base_url: str = listings.BASE_URL) -> DataFrame:
         places = listing_files.file_places(self["listings"])
-        return warehouse_tables.build_current_lots(self["current_catalog"], self.all_listings, places, base_url)
+        return warehouse_tables.build_current_lots(self["current_catalog"], self.all_listings(), places, base_url)
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The keys, places and numbers of ``lances``, staged for jobs that read them several times."""
+        lances = warehouse_tables.build_lances(self["winning_bids"], self._parsed_files)
+        return stage(lances.select("row_no", *AUCTION_LOT, *SALE_COLUMNS, "uf", "cidade", "ratio"))
+
+    @cached_property
+    def _parsed_files(self) -> DataFrame:
+        return self.files(self.parsed_file_names())

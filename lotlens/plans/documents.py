@@ -12,15 +12,16 @@ from lotlens.operators.buyers import buyer_summary, ranking
 from lotlens.operators.catalog_extraction import extract_catalog_lots
 from lotlens.operators.coverage import value_counts
 from lotlens.operators.documents import Extraction, gather_sections
-from lotlens.operators.screening import FINE_COST, SCORE, SPREAD, sort_order
+from lotlens.operators.screening import FINE_COST, SCORE, SPREAD
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing, appraise
 from lotlens.scale.concurrent import run_together
-from lotlens.scale.ordering import in_sequence
+from lotlens.scale.ordering import in_sequence, sort_order
 from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.inputs import Inputs, read_input
 from lotlens.sources.keyed_table import KeyedTable
 from lotlens.sources.outputs import Outputs, row_counts
+from lotlens.sources.pdf_files import Decoder, decode_pdfs, pypdf_decoder
 
 # Where the documents of past auctions are downloaded to.
 PAST_AUCTIONS = "resultados/"
@@ -30,6 +31,17 @@ class NothingExtractedError(RuntimeError):
     """The documents gave no lots or no bids, so there is nothing to match."""
 
 
+def decode_pdf_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, decoder: Decoder | None = None
+) -> DataFrame:
+    """Decode the PDF files below the folder into page text, recording those that cannot be read.
+
+    Stores ``document_pages.parquet``, so ``out_dir`` can be the data folder of the other jobs.
+    """
+    pages = decode_pdfs(spark, data_dir, decoder or pypdf_decoder())
+    return Outputs(spark, out_dir).write("document_pages.parquet", pages)
+
+
 def parse_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the page text of all documents into catalog lots, stored as ``catalog_lots``."""
     catalogs = extract_catalog_lots(gather_sections(read_input(spark, data_dir, "document_pages")))

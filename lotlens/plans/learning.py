@@ -15,7 +15,7 @@ from lotlens.operators.valuation import bid_ratio
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.joins import lookup
 from lotlens.scale.scratch import stage
-from lotlens.sources.inputs import Inputs, read_input
+from lotlens.sources.inputs import Inputs
 from lotlens.sources.outputs import Outputs
 
 BID_RATIO_MODEL = "bid_ratio_model"
@@ -27,7 +27,7 @@ def learn_bid_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Returns each later bid's true ratio beside the three-median rule's and the model's.
     """
-    priced = read_input(spark, data_dir, "winning_bids").where(F.col("valor_minimo") > 0)
+    priced = Inputs(spark, data_dir).spread("winning_bids").where(F.col("valor_minimo") > 0)
     bids, early = lot_history.issued_bids(priced).withColumn("ratio", bid_ratio()), F.col("issued") < cutoff
     model = lot_outcomes.fit_bid_ratio(bids.where(early))
     model.write().overwrite().save(Outputs(spark, out_dir).path(BID_RATIO_MODEL))
@@ -63,7 +63,7 @@ def predict_current_lots(spark: SparkSession, data_dir: str, model_dir: str | No
     models = Outputs(spark, model_dir)
     if model_dir is None:
         run_together(spark, {job: partial(job, spark, data_dir, models.folder) for job in (learn_bid_ratio, learn_sale_chance)})
-    lots = read_input(spark, data_dir, "current_catalog")
+    lots = Inputs(spark, data_dir).spread("current_catalog")
     lots = lot_outcomes.predict_bid_ratio(LinearRegressionModel.load(models.path(BID_RATIO_MODEL)), lots)
     lots = lot_outcomes.predict_sale_chance(LogisticRegressionModel.load(models.path(SALE_CHANCE_MODEL)), lots)
     predicted_bid = (F.col("valor_minimo") * F.col("predicted_ratio")).alias("predicted_bid")
@@ -72,9 +72,9 @@ def predict_current_lots(spark: SparkSession, data_dir: str, model_dir: str | No
 
 def fit_ratio_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate how much material, type and purity each add to the bid ratio."""
-    return ratio_effects(read_input(spark, data_dir, "winning_bids"))
+    return ratio_effects(Inputs(spark, data_dir).spread("winning_bids"))
 
 
 def segment_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort buyers into four groups by what they buy: bullion, watches, gems or other metals."""
-    return buyer_segments.segment_buyers(buyer_segments.buying_profiles(read_input(spark, data_dir, "winning_bids")))
+    return buyer_segments.segment_buyers(buyer_segments.buying_profiles(Inputs(spark, data_dir).spread("winning_bids")))

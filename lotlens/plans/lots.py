@@ -3,26 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators import classification, forecast, valuation
+from lotlens.operators.segments import DIMENSIONS
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing
 from lotlens.plans.derived import Derived
 from lotlens.scale.scratch import stage
-from lotlens.sources.inputs import read_input
+from lotlens.sources.inputs import Inputs, read_input
 
 
 def flag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the keywords that bear on each past lot's metal value, with its kind and gold fineness."""
-    lots = classification.flag_keywords(read_input(spark, data_dir, "catalog_lots"))
+    lots = classification.flag_keywords(Inputs(spark, data_dir).spread("catalog_lots"))
     return lots.select("row_no", "tipo_lote", "teor_detectado", *classification.KEYWORD_FLAGS)
 
 
 def classify_metal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every past lot with its material and gold purity."""
-    return classification.classify(read_input(spark, data_dir, "catalog_lots")).select("row_no", "material", "gold_purity")
+    lots = classification.classify(Inputs(spark, data_dir).spread("catalog_lots"))
+    return lots.select("row_no", "material", "gold_purity")
 
 
 def classify_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every past lot with its kinds of pieces, its gems and whether it is damaged."""
-    lots = classification.classify(read_input(spark, data_dir, "catalog_lots"))
+    lots = classification.classify(Inputs(spark, data_dir).spread("catalog_lots"))
     return lots.select("row_no", "item_type", "gem_group", "defect_status")
 
 
@@ -46,19 +48,19 @@ def score_lots(spark: SparkSession, data_dir: str, pricing: Pricing = DEFAULT_PR
 
 def score_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each current lot by reserve per gram, purity, gems and damage, and flag clean gold."""
-    lots = valuation.score_opportunities(Derived(spark, data_dir).labelled_catalog)
+    lots = valuation.score_opportunities(Derived(spark, data_dir).labelled_catalog())
     return lots.select("row_no", "current_min_per_g", "opportunity_score", "clean_gold_flag")
 
 
 def expected_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each current lot's winning bid from the median past ratios of its segments."""
     data = Derived(spark, data_dir)
-    lots = forecast.expected_bids(data.labelled_catalog, forecast.segment_ratios(data.labelled_bids))
+    lots = forecast.expected_bids(data.labelled_catalog(), forecast.segment_ratios(data.labelled_bids()))
     return lots.select("row_no", *forecast.EXPECTED_RATIOS.values(), "expected_ratio", "expected_bid")
 
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each current lot from all past sales of the same kind and about the same weight."""
     data = Derived(spark, data_dir)
-    lots = stage(data.labelled_catalog.select("row_no", *classification.DIMENSIONS, "peso_g"))
-    return forecast.comparable_sales(lots, data.labelled_bids).select("row_no", "comparables", "avg_total_per_g", "estimated_total")
+    lots = stage(data.labelled_catalog().select("row_no", *DIMENSIONS, "peso_g"))
+    return forecast.comparable_sales(lots, data.labelled_bids()).select("row_no", "comparables", "avg_total_per_g", "estimated_total")

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators import coverage, estimates, forecast, market
+from lotlens.operators.classification import assign_bands
 from lotlens.plans.derived import Derived
+from lotlens.scale.concurrent import run_together
+from lotlens.scale.scratch import stage
 from lotlens.sources.inputs import read_input
 
 
@@ -21,59 +24,59 @@ def universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many lots, and how much money, went at each level of premium over the reserve."""
-    return market.premium_bands(Derived(spark, data_dir).labelled_bids)
+    return market.premium_bands(Derived(spark, data_dir).priced_bids())
 
 
 def strategy_backtest(spark: SparkSession, data_dir: str, markups: Sequence[float] = market.MARKUPS) -> DataFrame:
     """Tell how often bidding the reserve plus a fixed markup would have won."""
-    return market.strategy_backtest(Derived(spark, data_dir).labelled_bids, markups)
+    return market.strategy_backtest(Derived(spark, data_dir).priced_bids(), markups)
 
 
 def premium_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the premiums that buyers pay by material, type of piece and gold purity."""
-    return market.premium_by_segment(Derived(spark, data_dir).labelled_bids)
+    return market.premium_by_segment(Derived(spark, data_dir).labelled_bids())
 
 
 def current_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the value and weight on offer divide by material, type of piece and gold purity."""
-    return market.current_value_by_segment(Derived(spark, data_dir).labelled_catalog)
+    return market.current_value_by_segment(Derived(spark, data_dir).labelled_catalog())
 
 
 def sweet_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which price bands and weight bands sell most often and at what ratio."""
     data = Derived(spark, data_dir)
-    return market.sweet_spots(data.historical_lots, data.labelled_bids)
+    return market.sweet_spots(data.historical_lots(), assign_bands(data.priced_bids()))
 
 
 def gem_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare prices per gram and ratios of sold lots with and without gems."""
-    return market.gem_value(Derived(spark, data_dir).labelled_bids)
+    return market.gem_value(Derived(spark, data_dir).labelled_bids())
 
 
 def geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sales, prices and the number of buyers by state."""
-    return market.geography(Derived(spark, data_dir).lances)
+    return market.geography(Derived(spark, data_dir).lances())
 
 
 def top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the materials, types and states with the highest ratios, and the types with most on offer."""
     data = Derived(spark, data_dir)
-    return market.top_segments(data.lances, data.labelled_catalog)
+    return market.top_segments(data.lances(), data.labelled_catalog())
 
 
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track what buyers paid per gram, month by month, for each gold purity."""
-    return market.monthly_price_trend(Derived(spark, data_dir).lances)
+    return market.monthly_price_trend(Derived(spark, data_dir).lances())
 
 
 def expected_bid_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the expected-bid rule month by month, using only what was known before each month."""
-    return forecast.expected_bid_backtest(Derived(spark, data_dir).lances)
+    return forecast.expected_bid_backtest(Derived(spark, data_dir).lances())
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of reserve per gram for each gold purity over the whole catalog history."""
-    return estimates.price_quantiles(read_input(spark, data_dir, "catalog_lots"))
+    return estimates.price_quantiles(Derived(spark, data_dir).spread("catalog_lots"))
 
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +85,6 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _headline_figures(data: Derived) -> DataFrame:
-    return coverage.headline_figures(data.current_lots(), data.lances, data.historical_lots)
+    sides = {"offers": lambda: stage(data.current_lots().select(*coverage.OFFER_COLUMNS)), "past": data.historical_lots}
+    offers, past_lots = run_together(data.spark, sides).values()
+    return coverage.headline_figures(offers, data.sales, past_lots)

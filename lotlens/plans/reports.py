@@ -11,6 +11,7 @@ from lotlens.operators import listings, screening
 from lotlens.operators.browsing import top_in_each_order
 from lotlens.operators.screening import FINE_COST, SCORE, SPREAD, Criteria
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing, appraise
+from lotlens.scale.ordering import sort_order
 from lotlens.scale.scratch import stage
 from lotlens.sources.inputs import Inputs, read_input
 from lotlens.sources.outputs import Outputs
@@ -121,7 +122,7 @@ def write_report(
     )
     parts = {
         "filtered": lambda: screening.rank_report(lots.where(wanted), sort_by, limit),
-        "all_ranked": lots.orderBy(*screening.sort_order(f"-{SCORE}", f"-{SPREAD}", *_PAIR)),
+        "all_ranked": lots.orderBy(*sort_order(f"-{SCORE}", f"-{SPREAD}", *_PAIR)),
         "summary": summary,
     }
     return outputs.write_all(parts)["filtered"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.text import non_empty
 from lotlens.operators import auction_files, warehouse_tables
-from lotlens.operators.buyers import buyer_profiles
+from lotlens.operators.buyers import PROFILED, buyer_profiles
 from lotlens.operators.classification import FEATURES
 from lotlens.operators.listings import BASE_URL
 from lotlens.plans.derived import Derived
@@ -25,7 +25,7 @@ from lotlens.warehouse import AS_OF, Warehouse
 
 def build_lances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``lances``: winning bids with auction, place, date, premium and labels."""
-    lances = Outputs(spark, out_dir).write("lances", Derived(spark, data_dir).lances)
+    lances = Outputs(spark, out_dir).write("lances", Derived(spark, data_dir).lances())
     auction = ["result_file_id", "auction_key", "auction_date", "uf", "cidade", "co_leilao"]
     bid = [BUYER, "lote", "contrato", "descricao", "lance", "total", "valor_minimo", "peso_g"]
     return lances.select("row_no", *auction, *bid, "premium_vs_minimo", "ratio", "lance_por_g", "total_por_g", *FEATURES)
@@ -33,7 +33,7 @@ def build_lances(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def build_historical_lots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``historical_lots``: each past lot's latest version, labels and sale status."""
-    lots = Outputs(spark, out_dir).write("historical_lots", Derived(spark, data_dir).historical_lots)
+    lots = Outputs(spark, out_dir).write("historical_lots", Derived(spark, data_dir).historical_lots())
     lot = ["auction_key", "lote", *LOT_VALUES, "uf", "cidade", "co_leilao", "catalog_date", *FEATURES]
     return lots.select("row_no", "bid_row_no", *lot, *warehouse_tables.SALE_COLUMNS, "sold", "auction_has_results", "sale_status")
 
@@ -48,7 +48,8 @@ def build_current_lots(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def build_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``buyers``: spending, premiums paid, states, favourite goods and active period."""
-    buyers = Outputs(spark, out_dir).write("buyers", buyer_profiles(Derived(spark, data_dir).lances))
+    lances = stage(Derived(spark, data_dir).lances().select(*PROFILED))
+    buyers = Outputs(spark, out_dir).write("buyers", buyer_profiles(lances))
     spending = ["lotes", "lance_total", "total_com_tarifa", "lance_medio", "premium_medio", "ratio_medio"]
     habits = ["estados", "tipos", "materiais", "teores", "primeira_data", "ultima_data"]
     return buyers.select(BUYER, *spending, "total_por_g_mediano", *habits, "share")
@@ -94,9 +95,9 @@ def store_warehouse(data: Derived, outputs: Outputs, base_url: str = BASE_URL) -
     """Replace the seven tables. Past lots and buyers are built from the stored bids."""
 
     def store_past() -> None:
-        index = stage(data.result_index)
-        files = stage(auction_files.file_details(data["download_log"], index))
-        lances = outputs.write("lances", warehouse_tables.build_lances(data["winning_bids"], files))
+        index = stage(data.result_index())
+        files = stage(auction_files.auction_files(data.parsed_file_names(), data["download_log"], index))
+        lances = outputs.write("lances", warehouse_tables.build_lances(data.spread("winning_bids"), files))
         outputs.write_all(
             {
                 "historical_lots": lambda: warehouse_tables.build_historical_lots(data["catalog_lots"], lances, files),

@@ -10,7 +10,7 @@ from pyspark.util import inheritable_thread_target
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 16
 
 
 def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:

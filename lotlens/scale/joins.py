@@ -1,4 +1,4 @@
-"""Left joins that stay balanced when one key is very frequent. Null keys match each other."""
+"""Joins that stay balanced when one key is very frequent."""
 
 from collections.abc import Sequence
 
@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.scale import TASK_ROWS
+from lotlens.scale.scratch import stage
 
 # Any key outside the most frequent thousand holds under 0.1% of the rows and joins as it is.
 MOST_SALTED_KEYS = 1000
 
+# Shares are this much smaller than the limit, since several may land in one partition.
+_FINER = 8
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key; without keys, one row in all.
 
-    Spark broadcasts the table if it measures it as small, and otherwise splits the partitions of
-    frequent keys. It can split them only when both sides come straight from a shuffle. Null-safe
-    equality ensures that even for a side that was just grouped by the same keys.
+    Null keys match each other. Spark broadcasts the table if it measures it as small, and otherwise
+    splits the partitions of frequent keys. It can split them only when both sides come straight from
+    a shuffle, which null-safe equality ensures even for a side that was just grouped by these keys.
     """
     if not keys:
         only_row = table.select(F.struct(*table.columns)).scalar()
@@ -29,22 +33,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def pair_with(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str], limit: int = TASK_ROWS
 ) -> DataFrame:
-    """Left join in which a key may have any number of ``partners``.
+    """Left join in which a key may have any number of ``partners``. Null keys match nothing.
 
     Spark never splits the right side of a left join, so keys with more than ``limit`` partners are
     salted: a hash of ``spread_by`` deals their partners into shares, and each row meets every share.
     """
-    crowded = F.broadcast(
-        partners.groupBy(*keys)
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MOST_SALTED_KEYS)
-        .select(*keys, F.ceil(F.col("count") / limit).alias("_shares"))
-    )
+    keys = list(keys)
+    crowded = partners.groupBy(keys).count().where(F.col("count") > limit).dropna()
+    if crowded.isEmpty():
+        return rows.join(partners, keys, "left")
+
+    largest = crowded.orderBy(F.desc("count")).limit(MOST_SALTED_KEYS)
+    salted = F.broadcast(stage(largest.select(*keys, F.ceil(F.col("count") * _FINER / limit).alias("_shares"))))
     shares = F.coalesce("_shares", F.lit(1))
-    dealt = lookup(partners, crowded, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
-    copies = lookup(rows, crowded, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    paired = lookup(copies, dealt.drop("_shares").withColumn("_met", F.lit(True)), [*keys, "_salt"])
-    # A crowded key always has partners, so an unmatched copy of its row only met an empty share.
+    dealt = lookup(partners, salted, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
+    copies = lookup(rows, salted, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    paired = copies.join(dealt.drop("_shares").withColumn("_met", F.lit(True)), [*keys, "_salt"], "left")
+    # A salted key always has partners, so an unmatched copy of its row only met an empty share.
     return paired.where(F.col("_met") | F.col("_shares").isNull()).drop("_shares", "_salt", "_met")

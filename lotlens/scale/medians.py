@@ -6,7 +6,6 @@ large for a task, distributed histograms tighten such a bracket until what is in
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +17,12 @@ from lotlens.scale.scratch import stage
 HISTOGRAM_CELLS = 16_384
 
 
+def counted(rows: DataFrame, limit: int = TASK_ROWS) -> tuple[DataFrame, int]:
+    """``rows`` and their number. Rows too many for a single pass are staged, so select only what is used."""
+    count = rows.count()
+    return (stage(rows) if count > limit else rows), count
+
+
 def aggregate_with_medians(
     rows: DataFrame,
     keys: Sequence[str],
@@ -31,56 +36,44 @@ def aggregate_with_medians(
     """Group ``rows`` by ``keys`` with ordinary ``aggregates`` and exact ``medians`` (name: column).
 
     Medians skip nulls and average the middle two of an even count; ``weight`` names a column that
-    says how many times a row counts. Large inputs take several passes and are staged first, so pass
-    only the columns in use. A caller whose rows are cheap to read again gives ``largest_group``, an
-    upper bound on a group's rows, which saves both the count and the staging.
+    says how many times a row counts. A caller whose rows are cheap to read again can give
+    ``largest_group``, an upper bound on a group's rows. Otherwise the rows are ``counted`` first.
     """
-    values = {name: F.col(column) for name, column in medians.items()}
     frequency = F.col(weight) if weight else F.lit(1)
     if largest_group is None:
-        largest_group = rows.count()
-        rows = stage(rows) if largest_group > limit else rows
-    if largest_group > limit:
-        brackets = _brackets(rows, keys, list(values.values()), frequency, limit)
-        if brackets is not None:
-            rows = lookup(rows, brackets, keys)
-            values = {name: _clamped(value, index) for index, (name, value) in enumerate(values.items())}
-    middles = [F.percentile(value, 0.5, frequency).alias(name) for name, value in values.items()]
-    return rows.groupBy(*keys).agg(*aggregates, *middles)
-
-
-def _clamped(value: Column, measure: int) -> Column:
-    low, high = F.col(f"_low_{measure}"), F.col(f"_high_{measure}")
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
+        rows, largest_group = counted(rows, limit)
+    if largest_group <= limit:
+        middles = [F.percentile(column, 0.5, frequency).alias(name) for name, column in medians.items()]
+        return rows.groupBy(*keys).agg(*aggregates, *middles)
 
-def _brackets(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], frequency: Column, limit: int
-) -> DataFrame | None:
-    """One row per large group with a bracket for each measure, or None if no group is large."""
     series = [*keys, "_measure"]
-    values = rows.select(
-        *keys,
-        frequency.alias("_weight"),
-        F.posexplode(F.array(*measures).cast("array<double>")).alias("_measure", "_value"),
-    ).where(F.col("_value").isNotNull())
-    too_wide = F.col("_inside") > limit
+    measures = F.posexplode(F.array(*medians.values()).cast("array<double>")).alias("_measure", "_value")
+    values = rows.select(*keys, frequency.alias("_weight"), measures)
+    brackets = _brackets(values.where(F.col("_value").isNotNull()), series, limit)
+    clamped = lookup(values, brackets, series).withColumn("_value", _clamped())
+    tallies = clamped.groupBy(*series, "_value").agg(F.sum("_weight").alias("_weight"))
+    middles = [
+        F.percentile(F.when(F.col("_measure") == index, F.col("_value")), 0.5, F.col("_weight")).alias(name)
+        for index, name in enumerate(medians)
+    ]
+    found = tallies.groupBy(*keys).agg(*middles)
+    return lookup(rows.groupBy(*keys).agg(*aggregates), found, keys) if aggregates else found
+
 
+def _brackets(values: DataFrame, series: Sequence[str], limit: int) -> DataFrame:
+    """``_low`` and ``_high`` around the middle of each series that has more than ``limit`` values."""
+    too_wide = F.col("_inside") > limit
     wide = stage(values.groupBy(*series).agg(*_extent()).where(too_wide))
-    settled = []
+    settled = wide.limit(0)
     while not wide.isEmpty():
         tightened = stage(_tighten(lookup(values, wide, series, "inner"), series))
-        settled.append(tightened.where(~too_wide))
-        wide = tightened.where(too_wide)
-    if not settled:
-        return None
-
-    ends = [
-        F.max(F.when(F.col("_measure") == index, F.col(end))).alias(f"{end}_{index}")
-        for index in range(len(measures))
-        for end in ("_low", "_high")
-    ]
-    return reduce(DataFrame.union, settled).groupBy(*keys).agg(*ends)
+        settled, wide = settled.union(tightened.where(~too_wide)), tightened.where(too_wide)
+    return settled
+
+
+def _clamped() -> Column:
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 def _extent() -> list[Column]:
@@ -97,7 +90,7 @@ def _tighten(values: DataFrame, series: Sequence[str]) -> DataFrame:
         .otherwise(F.floor(F.nanvl((value - low) / (high - low), F.lit(1.0)) * HISTOGRAM_CELLS))
     )
     histogram = (
-        values.withColumns({"_cell": cell, "_value": F.least(F.greatest(value, low), high)})
+        values.withColumns({"_cell": cell, "_value": _clamped()})
         .groupBy(*series, "_cell")
         .agg(*_extent(), F.sum("_weight").alias("_weight"))
     )

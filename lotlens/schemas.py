@@ -43,6 +43,15 @@ LISTING_KEYS = {
     "url_imagem_verso_p": "urlImagemVersoP",
 }
 
+# The spellings of a listing's own place and dates; the first that is not null counts.
+PLACE_AND_DATE_KEYS = {
+    "uf": ("uf", "siglaUf"),
+    "cidade": ("cidade", "nome_cidade", "nomeCidade", "nome"),
+    "codigo_cidade": ("codigo_cidade", "codigoCidade", "codigo"),
+    "data_inicio": ("data_inicio", "dataInicio", "dataInicioLance", "inicioLance"),
+    "data_fim": ("data_fim", "dataFim", "dataFimLance", "fimLance"),
+}
+
 # A column has the same type in every table; those not listed are text.
 COLUMN_TYPES: dict[str, DataType] = {
     "row_no": LongType(),
@@ -60,7 +69,7 @@ COLUMN_TYPES: dict[str, DataType] = {
 }
 
 LOT_VALUES = ("contrato", "descricao", "valor_minimo", "peso_g")
-PLACE_AND_DATES = ("uf", "cidade", "codigo_cidade", "data_inicio", "data_fim")
+PLACE_AND_DATES = tuple(PLACE_AND_DATE_KEYS)
 BUYER = "cpf_cnpj_mascarado"
 
 

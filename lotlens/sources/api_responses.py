@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from lotlens.functions.dates import find_date
 from lotlens.functions.json_search import longest_record_list
 from lotlens.functions.json_values import accept_repeated_keys, elements, first_text, strict_json, text_of
+from lotlens.scale.evaluation import where_found
 from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import first_per_key, in_sequence
+from lotlens.schemas import LISTING_KEYS
 from lotlens.sources.listing_records import listing_columns
 
 # The website's spellings of each field; the first that is not empty counts.
@@ -21,8 +23,8 @@ _PLACE = ("uf", "cidade", "codigo_cidade")
 def states(responses: DataFrame) -> DataFrame:
     """The distinct states, as ``uf``, in the newest answer that is a list."""
     newest = _list_answers(responses, "ufs").orderBy(F.desc("response_no")).limit(1)
-    named = newest.select(F.explode(_items()).alias("item")).select(F.upper(first_text("item", *STATE_KEYS)).alias("uf"))
-    return named.dropna().distinct()
+    items = newest.select(F.explode(_items()).alias("item"))
+    return where_found(items, "uf", F.upper(first_text("item", *STATE_KEYS))).select("uf").distinct()
 
 
 def cities(responses: DataFrame, known_states: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def periods(responses: DataFrame, max_per_answer: int | None = None) -> DataFram
     if max_per_answer is not None:
         windows = windows.where(F.col("place") < max_per_answer)
     texts = windows.withColumns({"start": first_text("item", *START_KEYS), "end": first_text("item", *END_KEYS)})
-    dated = texts.withColumn("data_inicio", find_date("start", day_first=True)).dropna(subset=["data_inicio"])
+    dated = where_found(texts, "data_inicio", find_date("start", day_first=True))
     end = F.coalesce(find_date("end", day_first=True), "data_inicio")
     return dated.select("response_no", (F.col("place") + 1).alias("seq"), *_PLACE, "data_inicio", end.alias("data_fim"))
 
@@ -72,7 +74,7 @@ def listing_pages(responses: DataFrame) -> DataFrame:
         "pagina",
         *[F.col(name).alias(f"source_{name}") for name in (*_PLACE, "data_inicio")],
         "fetched_at",
-        longest_record_list("body").alias("records"),
+        longest_record_list("body", list(LISTING_KEYS.values()), whole="record_json").alias("records"),
     )
     return pages.withColumn("record_count", F.array_size("records"))
 
@@ -89,16 +91,18 @@ def search_listings(pages: DataFrame) -> DataFrame:
     complete = lookup(pages.select(*page, "record_count"), failed_searches(pages), ["search_id"], "left_anti")
     counted = in_sequence(complete, ["search_id"], ["pagina"], "page_no", sums={"through": "record_count"})
     offsets = counted.select(*page, (F.col("through") - F.col("record_count")).alias("offset"))
-    records = pages.join(offsets, page).select("*", F.posexplode("records").alias("place", "record_json"))
-    return records.withColumn("record", F.try_parse_json("record_json")).select(
+    records = pages.join(offsets, page).select("*", F.posexplode("records").alias("place", "record"))
+    listings = records.select(
         "search_id",
         (F.col("offset") + F.col("place") + 1).cast("int").alias("seq"),
         "pagina",
         *listing_columns("record"),
         *[name for name in pages.columns if name.startswith("source_")],
         "fetched_at",
-        "record_json",
+        "record.record_json",
     )
+    published_files = F.get_json_object("record_json", f"$.{LISTING_KEYS['arquivos_publicados']}")
+    return listings.withColumn("arquivos_publicados", published_files)
 
 
 def _items() -> Column:

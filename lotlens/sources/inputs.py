@@ -12,6 +12,9 @@ from lotlens.sources.csv_files import scan_table
 # Inputs of the form (path, body) that may also be a folder of the saved files themselves.
 SAVED_FILES = {"result_payloads": "*.json", "listing_snapshots": "*.json", "csv_exports": "*.csv"}
 
+_SCAN_TASK_BYTES = 4 << 20
+_TEXT_TASK_BYTES = 256 << 10
+
 
 class Inputs:
     """``inputs[name]`` is ``name.parquet``, else the folder ``name`` of saved files, else ``name.csv``.
@@ -38,6 +41,19 @@ class Inputs:
             return read_saved_files(self.spark, path, SAVED_FILES[name])
         return scan_table(self.spark, [f"{path}.csv"], schema)
 
+    def spread(self, name: str) -> DataFrame:
+        """The table in enough partitions for parsing or labelling its texts.
+
+        Spark gives each task at least 4 MB of a file, but that much compressed text is many seconds
+        of such work. So a table too small to occupy half the cores is dealt out first. A large one
+        is never shuffled for this.
+        """
+        size = filesystem.size(self.spark, f"{self.folder}/{name}.parquet")
+        wanted = min(self.spark.sparkContext.defaultParallelism, size // _TEXT_TASK_BYTES)
+        if wanted < 2 * (size // _SCAN_TASK_BYTES + 1):
+            return self[name]
+        return self[name].repartition(wanted, INPUTS[name].names[0])
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Inputs(spark, folder)[name]

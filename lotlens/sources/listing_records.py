@@ -1,45 +1,37 @@
 """Listings from the website's JSON records, and from saved snapshots of a city's listings."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.dates import ISO_DATE
 from lotlens.functions.json_search import first_record_list
-from lotlens.functions.json_values import text_of
 from lotlens.functions.text import name_part
 from lotlens.scale.joins import lookup
-from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATES
+from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATE_KEYS, PLACE_AND_DATES
 
 # A snapshot is named after its state, city code and bidding date.
 SNAPSHOT_NAME = rf"([A-Z]{{2}})_(\d+)_({ISO_DATE})\.json"
 
 
-@functools.cache
-def listing_columns(record: str) -> tuple[Column, ...]:
-    """The listing columns of the variant column ``record``. The list of published files stays JSON."""
-    columns = {name: text_of(record, key) for name, key in LISTING_KEYS.items()}
-    columns["arquivos_publicados"] = F.try_variant_get(record, f"$.{LISTING_KEYS['arquivos_publicados']}", "string")
-    return tuple(column.alias(name) for name, column in columns.items())
+def listing_columns(record: str) -> list[Column]:
+    """The members of the struct column ``record`` under their column names."""
+    return [F.col(record)[key].alias(name) for name, key in LISTING_KEYS.items()]
 
 
 def snapshot_listings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per record of each snapshot, with the place and date that its file name gives.
 
-    The variant column ``record`` keeps the whole record, including keys with other spellings.
+    The struct ``record`` also has the record's own place and dates under each of their spellings.
     """
     state, city_code, date = (name_part("path", SNAPSHOT_NAME, group) for group in (1, 2, 3))
     named = snapshots.withColumns(
         {"source_uf": state, "source_codigo_cidade": city_code, "source_data_inicio": date, "source_data_fim": date}
     )
     names = cities.select(F.col("codigo").alias("source_codigo_cidade"), F.col("nome").alias("source_cidade"))
-    placed = lookup(named, names, ["source_codigo_cidade"])
-    records = placed.select("*", F.posexplode(first_record_list("body")).alias("place", "record_json"))
-    return records.withColumn("record", F.try_parse_json("record_json")).select(
-        "path",
-        (F.col("place") + 1).alias("seq"),
-        *listing_columns("record"),
-        *[f"source_{name}" for name in PLACE_AND_DATES],
-        "record",
+    keys = [*LISTING_KEYS.values(), *(key for spellings in PLACE_AND_DATE_KEYS.values() for key in spellings)]
+    sources = [f"source_{name}" for name in PLACE_AND_DATES]
+    return (
+        lookup(named, names, ["source_codigo_cidade"])
+        .select("path", *sources, F.posexplode(first_record_list("body", keys)).alias("place", "record"))
+        .select("path", (F.col("place") + 1).alias("seq"), *listing_columns("record"), *sources, "record")
     )

@@ -1,0 +1,44 @@
+"""Page text from downloaded PDF files. Decoding is left to the optional package ``pypdf``."""
+
+import io
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotlens.sources.inputs import path_below
+
+Decoder = Callable[[bytes], Sequence[str | None]]
+
+
+def pypdf_decoder() -> Decoder:
+    try:
+        from pypdf import PdfReader
+    except ImportError as missing:
+        raise ImportError("Decoding PDF files needs pypdf on every machine: install lotlens[pdf]") from missing
+    return lambda content: [page.extract_text() for page in PdfReader(io.BytesIO(content)).pages]
+
+
+def decode_pdfs(spark: SparkSession, folder: str, decoder: Decoder) -> DataFrame:
+    """The ``document_pages`` of every PDF below ``folder``; ``decoder`` gives a file's page texts.
+
+    A file that cannot be decoded gives a single page with the reason as its ``error``.
+    """
+
+    def pages_of(content: bytes) -> list[tuple[str | None, str | None]]:
+        try:
+            texts = [text and text.encode(errors="replace").decode() for text in decoder(content)]
+        except Exception as error:
+            # Damaged files fail in ways that no decoder lists, and none of them may stop the job.
+            return [(None, repr(error))]
+        return [(text, None) for text in texts] or [(None, "the file has no pages")]
+
+    @F.arrow_udf("array<struct<text: string, error: string>>")
+    def decoded(contents: pa.Array) -> pa.Array:
+        pages = pa.list_(pa.struct([("text", pa.string()), ("error", pa.string())]))
+        return pa.array([pages_of(content.as_py()) for content in contents], pages)
+
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.pdf", recursiveFileLookup=True)
+    pages = files.select(path_below(spark, folder).alias("path"), F.posexplode(decoded("content")))
+    return pages.select("path", (F.col("pos") + 1).alias("page"), "col.text", "col.error")

@@ -15,7 +15,8 @@ from lotlens.functions.json_values import (
     strict_json,
     text_of,
 )
-from lotlens.functions.text import name_part, path_safe
+from lotlens.functions.text import first_match, name_part, non_empty, path_safe
+from lotlens.scale.evaluation import where_found
 from lotlens.scale.ordering import first_per_key
 
 # A payload is named after the state, city code and window that were searched.
@@ -30,6 +31,7 @@ AUCTION_KEYS = {
     "codigo_centralizadora": ("codigoCentralizadora",),
     "no_unidade": ("noUnidade",),
 }
+ENTRIES_KEY = "arquivosPublicados"
 ENTRY_ID_KEYS = ("nome", "documento", "arquivo")
 ENTRY_TYPE_KEYS = ("tipoArquivo", "tipo", "descricao")
 MENTION_ID_KEYS = ("documento", "file_id", "arquivo", "nome")
@@ -39,21 +41,19 @@ MENTION_NAME_KEYS = ("nome", "nomeArquivo", "tipoArquivo", "descricao", "tipo")
 def result_index(payloads: DataFrame) -> DataFrame:
     """One row per published file with its auction's code, dates and branch. The first mention wins."""
     accept_repeated_keys(payloads.sparkSession)
-    bodies = payloads.select("path", strict_json("body").alias("body"))
-    auctions = bodies.select("path", F.posexplode(F.coalesce(elements("body"), F.array("body"))).alias("place", "auction"))
-    published = F.coalesce(
-        elements(member("auction", "arquivosPublicados")), quoted_list(text_of("auction", "arquivosPublicados"))
-    )
+    published = F.coalesce(elements(member("auction", ENTRIES_KEY)), quoted_list(text_of("auction", ENTRIES_KEY)))
     entries = (
-        auctions.withColumns({name: first_text("auction", *keys) for name, keys in AUCTION_KEYS.items()})
+        payloads.select("path", strict_json("body").alias("body"))
+        .select("path", F.posexplode(F.coalesce(elements("body"), F.array("body"))).alias("place", "auction"))
+        .withColumns({name: first_text("auction", *keys) for name, keys in AUCTION_KEYS.items()})
         .withColumns({name: find_date(name) for name in ("dt_inicio", "dt_fim")})
         .select("path", "place", *AUCTION_KEYS, F.posexplode(published).alias("entry_place", "entry"))
-        .withColumn("file_id", file_ids.file_id(first_text("entry", *ENTRY_ID_KEYS)))
         .withColumn("tipo_arquivo", first_text("entry", *ENTRY_TYPE_KEYS))
-        .dropna(subset=["file_id"])
     )
-    return first_per_key(entries, ["file_id"], ["path", "place", "entry_place"]).select(
-        "file_id", "tipo_arquivo", *AUCTION_KEYS, *_search_fields("path")[:2], F.col("path").alias("resultados_json_path")
+    files = where_found(entries, "file_id", first_match(first_text("entry", *ENTRY_ID_KEYS), file_ids.FILE_ID))
+    state, city_code, *_ = _search_fields("path")
+    return first_per_key(files, ["file_id"], ["path", "place", "entry_place"]).select(
+        "file_id", "tipo_arquivo", *AUCTION_KEYS, state, city_code, F.col("path").alias("resultados_json_path")
     )
 
 
@@ -61,15 +61,14 @@ def mentions_per_payload(payloads: DataFrame) -> DataFrame:
     """``payload_path`` and the distinct ``files`` named at any depth; null for an invalid payload."""
 
     def mention(found: Column) -> Column:
-        return F.struct(
-            first_text(found, *MENTION_ID_KEYS).alias("file_id"), first_text(found, *MENTION_NAME_KEYS).alias("file_name")
-        )
+        identifier, name = ([non_empty(found[key]) for key in keys] for keys in (MENTION_ID_KEYS, MENTION_NAME_KEYS))
+        return F.struct(F.coalesce(*identifier).alias("file_id"), F.coalesce(*name).alias("file_name"))
 
     def is_file(found: Column) -> Column:
         return found["file_id"].rlike(rf"\A{file_ids.FILE_ID}\z") & found["file_name"].isNotNull()
 
-    mentions = F.transform(F.transform(all_objects("body"), F.try_parse_json), mention)
-    return payloads.select(F.col("path").alias("payload_path"), F.array_distinct(F.filter(mentions, is_file)).alias("files"))
+    files = F.filter(F.transform(all_objects("body", MENTION_ID_KEYS + MENTION_NAME_KEYS), mention), is_file)
+    return payloads.select(F.col("path").alias("payload_path"), F.array_distinct(files).alias("files"))
 
 
 def mentioned_files(mentions: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Input tables as streams."""
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens import filesystem
@@ -13,7 +15,8 @@ REPLAY_BATCHES = 3
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, read with the declared schema of ``table``."""
-    return spark.readStream.schema(INPUTS[table]).load(str(folder), "parquet", **_batch_size(files_per_batch))
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(INPUTS[table]).load(str(folder), "parquet", **batch_size)
 
 
 def replay(inputs: Inputs, table: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -30,5 +33,15 @@ def replay(inputs: Inputs, table: str, landing: str, batches: int = REPLAY_BATCH
     return arrivals(spark, landing, table, math.ceil(files / batches))
 
 
-def _batch_size(files: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files} if files else {}
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, when it first arrives.
+
+    Spark's streaming deduplication shuffles every copy of a row to one task. Dropping the repeats
+    within each Arrow batch first keeps a much-repeated row from swamping that task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates()

@@ -25,6 +25,7 @@ from lotlens.scale.medians import aggregate_with_medians
 from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.keyed_table import KeyedTable
+from lotlens.streaming.arrivals import first_sightings
 
 # A bargain costs at most this share of what its purity has sold for, judged from enough bids.
 BARGAIN_SHARE = 0.6
@@ -58,17 +59,17 @@ def buyer_totals(winning_bids: DataFrame, folder: str) -> LiveTable:
     Distinct auctions are counted by letting each pair of buyer and auction through once, so the
     state of even the largest dealer is spread over many keys.
     """
-    bids = issued_bids(winning_bids.dropna(subset=[BUYER])).select(*LOT, F.upper(BUYER).alias("buyer"), "lance")
-    wins = bids.dropDuplicates().select("buyer", "lance")
-    attendances = bids.select("buyer", "auction").dropDuplicates()
+    bids = issued_bids(winning_bids.dropna(subset=[BUYER]))
+    win_and_attendance = F.explode(F.array(F.struct("lote", "lance"), F.lit(None))).alias("win")
+    events = bids.select(F.upper(BUYER).alias("buyer"), "auction", win_and_attendance)
     totals = (
-        wins.unionByName(attendances, allowMissingColumns=True)
+        first_sightings(events.select("buyer", "auction", "win.*"))
         .groupBy("buyer")
         .agg(
             F.count("lance").alias("wins"),
             F.sum("lance").alias("lance_total"),
             F.max("lance").alias("max_lance"),
-            F.count("auction").alias("auctions"),
+            F.count_if(F.col("lance").isNull()).alias("auctions"),
         )
     )
     return _upserted(totals, ["buyer"], folder)
@@ -96,13 +97,11 @@ def bargain_alerts(
     """One alert per listing and price that is far below the median paid per gram for its purity."""
     offers = parse_amounts(listings.dropna(subset=["id"])).select("id", "valor_num", "peso_g", "de_contrato")
     costed = classify(offers, "de_contrato").withColumn("cost_per_g", per_gram(F.col("valor_num") * (1 + fee_rate)))
-    alert = ["id", "valor_num", "peso_g", "gold_purity"]
-    alerts = (
+    alerts = first_sightings(
         # There is at most one benchmark per purity label.
         costed.join(F.broadcast(stage(_benchmarks(winning_bids))), "gold_purity")
         .where((F.col("valor_num") > 0) & (F.col("cost_per_g") <= F.col("benchmark_per_g") * share))
-        .select(*alert, "cost_per_g", "benchmark_per_g")
-        .dropDuplicates(alert)
+        .select("id", "valor_num", "peso_g", "gold_purity", "cost_per_g", "benchmark_per_g")
     )
     writer = alerts.writeStream.format("parquet").options(path=f"{folder}/table", checkpointLocation=f"{folder}/checkpoint")
     return LiveTable(writer, lambda: listings.sparkSession.read.schema(alerts.schema).parquet(f"{folder}/table"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lotlens.operators import buyers, coverage, market
 from lotlens.operators.warehouse_tables import current_opportunities
+from lotlens.scale.ordering import sort_order
+from lotlens.scale.scratch import stage
 from lotlens.sources.outputs import Outputs, row_counts
 
 # The day against which lots count as open unless another is given. No job reads the clock for it,
@@ -21,19 +23,19 @@ TABLES = ("lances", "historical_lots", "current_lots", "buyers", "history_period
 
 
 class Warehouse:
-    """``warehouse[name]`` is a table or a view. A view is planned when it is first asked for."""
+    """``warehouse[name]`` is a table or a view. A view is worked out when it is first asked for."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime.date = AS_OF):
         self.spark = spark
         self.as_of = as_of
         self._stored = Outputs(spark, folder)
         self._opened: dict[str, DataFrame] = {}
-        self._locks = {name: threading.Lock() for name in (*TABLES, *_DEFINITIONS)}
+        self._locks = {name: threading.Lock() for name in (*TABLES, *_SUMMARIES, *VIEWS)}
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._opened:
-                self._opened[name] = self._stored.read(name) if name in TABLES else _DEFINITIONS[name](self)
+                self._opened[name] = self._open(name)
             return self._opened[name]
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
@@ -42,50 +44,57 @@ class Warehouse:
             self[name].createOrReplaceTempView(name)
         return self.spark.sql(query, args=parameters)
 
-    def export(self, folder: str, file_format: str = "csv") -> None:
-        """Write every view as a dataset of its name."""
-        Outputs(self.spark, folder, file_format).write_all({name: partial(self.__getitem__, name) for name in VIEWS})
+    def export(self, folder: str, file_format: str = "csv") -> dict[str, DataFrame]:
+        """Write every view as a dataset of its name, and return scans of the datasets."""
+        views = {name: partial(self.__getitem__, name) for name in VIEWS}
+        return Outputs(self.spark, folder, file_format).write_all(views)
 
     def contents(self) -> DataFrame:
         """``name``, ``kind`` and ``row_count`` of every table and view."""
-        counts = row_counts({name: self[name] for name in (*TABLES, *VIEWS)})
-        return counts.select("name", F.when(F.col("name").isin(*TABLES), "table").otherwise("view").alias("kind"), "row_count")
-
-
-def _premium_by(dimension: str, warehouse: Warehouse) -> DataFrame:
-    segments = market.premium_by_segment(warehouse["lances"], [dimension])
-    return segments.drop("dimension").withColumnRenamed("segment", dimension).orderBy(F.desc("avg_ratio"))
-
-
-def _current_value_by(dimension: str, warehouse: Warehouse) -> DataFrame:
-    segments = market.current_value_by_segment(warehouse["current_lots"], [dimension])
-    return segments.drop("dimension").withColumnRenamed("segment", dimension).orderBy(F.desc("offer_value"))
-
-
-def _sweet_spot(dimension: str, warehouse: Warehouse) -> DataFrame:
-    bands = market.sweet_spots(warehouse["historical_lots"], warehouse["lances"], [dimension])
-    return bands.drop("dimension").withColumnRenamed("band", dimension).orderBy("band_order")
-
-
-VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "v_market_summary": lambda tables: coverage.market_summary(tables["headline_figures"]),
-    "v_universe": lambda tables: coverage.universe(tables["headline_figures"]),
-    "v_buyer_concentration": lambda tables: buyers.buyer_concentration(tables["buyers"]),
-    "v_current_opportunities": lambda tables: current_opportunities(tables["current_lots"], tables["lances"], tables.as_of),
-    "v_premium_bands": lambda tables: market.premium_bands(tables["lances"]).orderBy("premium_band"),
-    "v_strategy_backtest": lambda tables: market.strategy_backtest(tables["lances"]),
-    "v_gem_value": lambda tables: market.gem_value(tables["lances"]),
-    "v_geography": lambda tables: market.geography(tables["lances"]).orderBy(F.desc("lots")),
-    "v_premium_by_material": partial(_premium_by, "material"),
-    "v_premium_by_type": partial(_premium_by, "item_type"),
-    "v_premium_by_purity": partial(_premium_by, "gold_purity"),
-    "v_current_value_by_material": partial(_current_value_by, "material"),
-    "v_current_value_by_type": partial(_current_value_by, "item_type"),
-    "v_current_value_by_purity": partial(_current_value_by, "gold_purity"),
-    "v_price_sweet_spot": partial(_sweet_spot, "price_band"),
-    "v_weight_sweet_spot": partial(_sweet_spot, "weight_band"),
+        kind = F.when(F.col("name").isin(*TABLES), "table").otherwise("view").alias("kind")
+        return row_counts({name: self[name] for name in (*TABLES, *VIEWS)}).select("name", kind, "row_count")
+
+    def _open(self, name: str) -> DataFrame:
+        if name in TABLES:
+            return self._stored.read(name)
+        return VIEWS[name](self) if name in VIEWS else stage(_SUMMARIES[name](self))
+
+
+Definition = Callable[[Warehouse], DataFrame]
+
+
+def _one_dimension(summary: str, dimension: str, order: str, label: str = "segment") -> Definition:
+    def view(db: Warehouse) -> DataFrame:
+        rows = db[summary].where(F.col("dimension") == dimension).drop("dimension")
+        # One row per label of a closed vocabulary, so one sorted partition is enough.
+        return rows.withColumnRenamed(label, dimension).coalesce(1).sortWithinPartitions(*sort_order(order))
+
+    return view
+
+
+# Small results that several views show parts of. Each is computed once per opened warehouse.
+_SUMMARIES: dict[str, Definition] = {
+    "figures": lambda db: coverage.headline_figures(db["current_lots"], db["lances"], db["historical_lots"]),
+    "premiums": lambda db: market.premium_by_segment(db["lances"]),
+    "offers": lambda db: market.current_value_by_segment(db["current_lots"]),
+    "bands": lambda db: market.sweet_spots(db["historical_lots"], db["lances"]),
 }
 
-_DEFINITIONS = VIEWS | {
-    "headline_figures": lambda tables: coverage.headline_figures(tables["current_lots"], tables["lances"], tables["historical_lots"])
+VIEWS: dict[str, Definition] = {
+    "v_market_summary": lambda db: coverage.market_summary(db["figures"]),
+    "v_universe": lambda db: coverage.universe(db["figures"]),
+    "v_buyer_concentration": lambda db: buyers.buyer_concentration(db["buyers"]).orderBy("buyer_rank"),
+    "v_current_opportunities": lambda db: current_opportunities(db["current_lots"], db["lances"], db.as_of),
+    "v_premium_bands": lambda db: market.premium_bands(db["lances"]).orderBy("premium_band"),
+    "v_strategy_backtest": lambda db: market.strategy_backtest(db["lances"]),
+    "v_gem_value": lambda db: market.gem_value(db["lances"]),
+    "v_geography": lambda db: market.geography(db["lances"]).orderBy(F.desc("lots")),
+    "v_premium_by_material": _one_dimension("premiums", "material", "-avg_ratio"),
+    "v_premium_by_type": _one_dimension("premiums", "item_type", "-avg_ratio"),
+    "v_premium_by_purity": _one_dimension("premiums", "gold_purity", "-avg_ratio"),
+    "v_current_value_by_material": _one_dimension("offers", "material", "-offer_value"),
+    "v_current_value_by_type": _one_dimension("offers", "item_type", "-offer_value"),
+    "v_current_value_by_purity": _one_dimension("offers", "gold_purity", "-offer_value"),
+    "v_price_sweet_spot": _one_dimension("bands", "price_band", "band_order", label="band"),
+    "v_weight_sweet_spot": _one_dimension("bands", "weight_band", "band_order", label="band"),
 }
