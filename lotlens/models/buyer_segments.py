@@ -1,7 +1,7 @@
 """Four kinds of buyer, found by k-means on what they buy.
 
-Each buyer starts in the segment of the share in which they stand out most. Unlike a random start
-this keeps the numbers meaningful from run to run: 0 bullion, 1 watches, 2 gems, 3 other metals.
+Each buyer starts in the segment of the share in which they stand out most, so the same bids always
+give the same segments. What a segment ends up standing for is read from its members' mean shares.
 """
 
 import math

@@ -7,11 +7,11 @@ writes the logarithm of a ratio as a base plus one effect each for material, typ
 import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotlens.operators.classification import classify
-from lotlens.operators.segments import DIMENSIONS
+from lotlens.operators.segments import DIMENSIONS, SEGMENT, by_segment
 from lotlens.operators.valuation import bid_ratio
 from lotlens.scale.medians import aggregate_with_medians
 from lotlens.scale.scratch import stage, temporary_staging
@@ -28,25 +28,29 @@ def ratio_effects(winning_bids: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     spark = winning_bids.sparkSession
     priced = winning_bids.where((F.col("lance") > 0) & (F.col("valor_minimo") > 0))
     bids = stage(classify(priced).select(*DIMENSIONS, F.log(bid_ratio()).alias("y")))
-    size = bids.count()
+    sizes = by_segment(bids).groupBy(SEGMENT).count().collect()
+    total = sum(count for *_, count in sizes) // len(DIMENSIONS)
 
-    def medians(keys: list[str], value: Column) -> list:
+    def medians(keys: list[str], value: Column) -> list[Row]:
         with temporary_staging(spark):
             values = bids.select(*keys, value.alias("value"))
-            return aggregate_with_medians(values, keys, [F.count("*")], {"median": "value"}, largest_group=size).collect()
+            return aggregate_with_medians(values, keys, [], {"median": "value"}, largest_group=total).collect()
 
-    [(_, base)] = medians([], F.col("y"))
+    # Spark searches a map from its start, so the frequent segments go first.
     effects: dict[str, dict[str, float]] = {dimension: {} for dimension in DIMENSIONS}
-    lots = {}
+    for dimension, segment, _ in sorted(sizes, key=lambda size: -size["count"]):
+        effects[dimension][segment] = 0.0
+
+    [(base,)] = medians([], F.col("y"))
     for dimension in DIMENSIONS * sweeps:
         residual = F.col("y") - F.lit(base) - sum(_effect(name, effects[name]) for name in DIMENSIONS)
-        for segment, count, median in medians([dimension], residual):
-            effects[dimension][segment] = effects[dimension].get(segment, 0.0) + median
-            lots[dimension, segment] = count
+        for segment, median in medians([dimension], residual):
+            effects[dimension][segment] += median
 
-    rows = [(name, segment, count, math.exp(effects[name][segment]), math.exp(base)) for (name, segment), count in lots.items()]
-    return literal_table(spark, rows, "dimension string, segment string, lots bigint, multiplier double, base_ratio double")
+    rows = [(*size, math.exp(effects[size.dimension][size.segment]), math.exp(base)) for size in sizes]
+    schema = "dimension string, segment string, lots bigint, multiplier double, base_ratio double"
+    return literal_table(spark, rows, schema)
 
 
 def _effect(dimension: str, effects: dict[str, float]) -> Column:
-    return F.coalesce(F.from_json(F.lit(json.dumps(effects)), "map<string, double>")[F.col(dimension)], F.lit(0.0))
+    return F.from_json(F.lit(json.dumps(effects)), "map<string, double>")[F.col(dimension)]

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.dates import month_of
 from lotlens.operators.segments import DIMENSIONS, SEGMENT, by_segment, segment_figures
 from lotlens.scale.joins import lookup
-from lotlens.scale.medians import aggregate_with_medians
+from lotlens.scale.medians import medians_before
 from lotlens.scale.ordering import in_sequence
 from lotlens.scale.scratch import stage
 
@@ -38,22 +38,8 @@ def expected_bids(lots: DataFrame, ratios: DataFrame) -> DataFrame:
 
 def expected_bid_backtest(lances: DataFrame) -> DataFrame:
     """Per month, how the expected ratio from earlier months alone compares with what was paid."""
-    dated = lances.select(month_of("auction_date").alias("auction_month"), *DIMENSIONS, "ratio").dropna()
-    bids = stage(dated)
-    # One row per calendar month.
-    monthly_bids = dict(bids.groupBy("auction_month").count().collect())
-    months = F.lit(sorted(monthly_bids)).cast("array<string>")
-
-    ratios = by_segment(bids).groupBy(*SEGMENT, "auction_month", "ratio").count()
-    later_months = F.slice(months, F.array_position(months, F.col("auction_month")).cast("int") + 1, len(monthly_bids))
-    known = aggregate_with_medians(
-        ratios.withColumn("auction_month", F.explode(later_months)),
-        ["auction_month", *SEGMENT],
-        [],
-        {"median_ratio": "ratio"},
-        weight="count",
-        largest_group=sum(monthly_bids.values()),
-    )
+    bids = stage(lances.select(month_of("auction_date").alias("auction_month"), *DIMENSIONS, "ratio").dropna())
+    known = stage(medians_before(by_segment(bids), SEGMENT, "auction_month", "ratio", "median_ratio"))
     expected, actual = F.col("expected_ratio"), F.col("ratio")
     return (
         _expected_ratios(bids, known, ["auction_month"])
@@ -89,7 +75,7 @@ def comparable_sales(lots: DataFrame, lances: DataFrame, lightest: float = 0.9,
 
     running = in_sequence(line, DIMENSIONS, ["at", "side", "peso_g"], "place", sums={"all_bids": "bids", "all_paid": "paid"})
 
-    def between_ends(total: str):
+    def between_ends(total: str) -> Column:
         return F.sum(F.when(F.col("side") == closes, F.col(total)).otherwise(-F.col(total)))
 
     ranges = (

@@ -9,8 +9,10 @@ from pyspark.sql.types import StringType
 from lotlens.functions import file_ids
 from lotlens.functions.amounts import digit_run_value, listed_price, weight_text
 from lotlens.functions.text import first_case, match_key, non_empty, spaced, trimmed
+from lotlens.scale.evaluation import where_found
 from lotlens.scale.joins import pair_with
 from lotlens.scale.ordering import first_per_key
+from lotlens.scale.scratch import stage
 from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATE_KEYS
 from lotlens.sources.literals import literal_table
 
@@ -108,13 +110,18 @@ def discover_join_keys(source: DataFrame, target: DataFrame, target_columns: Seq
     contract numbers again when the website renames its fields.
     """
 
-    def keys_of(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-        keys = rows.select(F.posexplode(F.array(*map(match_key, columns))).alias(label, "key"))
-        return keys.where(F.col("key") != "").distinct()
+    def keys_of(rows: DataFrame, columns: Sequence[str], label: str, worth_reading: Column) -> DataFrame:
+        values = rows.select(F.posexplode(F.array(*columns)).alias(label, "value")).where(worth_reading)
+        return where_found(values, "key", non_empty(match_key("value"))).drop("value").distinct()
 
+    wanted_keys = stage(keys_of(target, target_columns, "target_place", F.lit(True)))
+    # A text with more letters and digits than the longest wanted key cannot give one of them.
+    longest = wanted_keys.agg(F.max(F.length("key"))).first()[0] or 0
+    too_long = F.col("value").rlike(rf"\A(?:\P{{Alnum}}*+\p{{Alnum}}){{{longest + 1}}}+")
     candidates = [field.name for field in source.schema if field.dataType == StringType()]
+    shared = keys_of(source, candidates, "source_place", ~too_long).join(wanted_keys, "key")
+
     places = ["target_place", "source_place"]
-    shared = keys_of(source, candidates, "source_place").join(keys_of(target, target_columns, "target_place"), "key")
     pairs = literal_table(
         source.sparkSession,
         [(*wanted, *offered) for wanted in enumerate(target_columns) for offered in enumerate(candidates)],

@@ -50,9 +50,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _heads(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+        # The first pass goes by name, which at once collapses the stars that ``linked_groups`` makes.
+        rank = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
-    offers = edges.select(F.least(priority("a"), priority("b")).alias("best"), F.explode(F.array("a", "b")).alias("node"))
+    best, either_end = F.least(priority("a"), priority("b")), F.explode(F.array("a", "b"))
+    offers = edges.select(best.alias("best"), either_end.alias("node"))
     return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
 
 

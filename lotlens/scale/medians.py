@@ -1,8 +1,9 @@
 """Exact medians for groups of any size.
 
-Spark's ``median`` keeps a group's distinct values in one task. Clamping values to a bracket that
-holds the middle ones leaves the median unchanged, but leaves few distinct values. For a group too
-large for a task, distributed histograms tighten such a bracket until what is inside it fits.
+Spark's ``median`` keeps all of a group's distinct values in one task. But only the values near the
+middle matter; of the others it is enough to know how many lie below and above. So when a group may
+be too large for a task, a distributed histogram finds the cell that holds the middle, and the rest
+is replaced by two weighted stand-ins. That is repeated inside the cell until what remains fits.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,8 @@ from lotlens.scale import TASK_ROWS
 from lotlens.scale.joins import lookup
 from lotlens.scale.scratch import stage
 
-HISTOGRAM_CELLS = 16_384
+# Cells per unit of the logarithmic first histogram, and per cell that is divided further.
+CELLS = 1024
 
 
 def counted(rows: DataFrame, limit: int = TASK_ROWS) -> tuple[DataFrame, int]:
@@ -29,83 +31,104 @@ def aggregate_with_medians(
     aggregates: Sequence[Column],
     medians: Mapping[str, str],
     *,
-    weight: str | None = None,
     largest_group: int | None = None,
     limit: int = TASK_ROWS,
 ) -> DataFrame:
     """Group ``rows`` by ``keys`` with ordinary ``aggregates`` and exact ``medians`` (name: column).
 
-    Medians skip nulls and average the middle two of an even count; ``weight`` names a column that
-    says how many times a row counts. A caller whose rows are cheap to read again can give
-    ``largest_group``, an upper bound on a group's rows. Otherwise the rows are ``counted`` first.
+    Medians skip nulls and average the middle two of an even count. Without other aggregates, a group
+    that has no values may be left out. A caller whose rows are cheap to read again can give
+    ``largest_group``, an upper bound on a group's rows; otherwise the rows are ``counted`` first.
     """
-    frequency = F.col(weight) if weight else F.lit(1)
     if largest_group is None:
         rows, largest_group = counted(rows, limit)
     if largest_group <= limit:
-        middles = [F.percentile(column, 0.5, frequency).alias(name) for name, column in medians.items()]
-        return rows.groupBy(*keys).agg(*aggregates, *middles)
+        return rows.groupBy(*keys).agg(*aggregates, *[F.median(column).alias(name) for name, column in medians.items()])
 
     series = [*keys, "_measure"]
     measures = F.posexplode(F.array(*medians.values()).cast("array<double>")).alias("_measure", "_value")
-    values = rows.select(*keys, frequency.alias("_weight"), measures)
-    brackets = _brackets(values.where(F.col("_value").isNotNull()), series, limit)
-    clamped = lookup(values, brackets, series).withColumn("_value", _clamped())
-    tallies = clamped.groupBy(*series, "_value").agg(F.sum("_weight").alias("_weight"))
-    middles = [
-        F.percentile(F.when(F.col("_measure") == index, F.col("_value")), 0.5, F.col("_weight")).alias(name)
-        for index, name in enumerate(medians)
-    ]
-    found = tallies.groupBy(*keys).agg(*middles)
+    values = _in_cells(rows.select(*keys, measures), CELLS)
+    middles = stage(_middles(_histogram(values, series), series))
+    remaining = _narrowed(lookup(values, middles, [*series, "_cell"], "inner"), middles, series, limit)
+    found = remaining.groupBy(*keys).agg(
+        *[_median(F.col("_measure") == index).alias(name) for index, name in enumerate(medians)]
+    )
     return lookup(rows.groupBy(*keys).agg(*aggregates), found, keys) if aggregates else found
 
 
-def _brackets(values: DataFrame, series: Sequence[str], limit: int) -> DataFrame:
-    """``_low`` and ``_high`` around the middle of each series that has more than ``limit`` values."""
-    too_wide = F.col("_inside") > limit
-    wide = stage(values.groupBy(*series).agg(*_extent()).where(too_wide))
-    settled = wide.limit(0)
-    while not wide.isEmpty():
-        tightened = stage(_tighten(lookup(values, wide, series, "inner"), series))
-        settled, wide = settled.union(tightened.where(~too_wide)), tightened.where(too_wide)
-    return settled
+def medians_before(
+    rows: DataFrame, keys: Sequence[str], period: str, column: str, name: str, limit: int = TASK_ROWS
+) -> DataFrame:
+    """For each key and each period, the exact median of ``column`` over all earlier periods.
 
+    Periods are texts such as months, few enough to list. It is the histogram, not the rows, that is
+    carried into later periods. ``rows`` is read three times and must have no null keys.
+    """
+    periods = sorted(found for (found,) in rows.select(period).distinct().collect())
+    calendar = F.lit(periods).cast("array<string>")
+    later_periods = F.slice(calendar, F.array_position(calendar, F.col(period)).cast("int") + 1, len(periods))
 
-def _clamped() -> Column:
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    series = [*keys, period]
+    values = _in_cells(rows.select(*series, F.col(column).alias("_value")), CELLS // 8)
+    carried = _histogram(values, series).withColumn(period, F.explode(later_periods))
+    middles = stage(_middles(_merged(carried, series), series))
+    candidates = values.withColumnRenamed(period, "_seen").join(middles, [*keys, "_cell"])
+    remaining = _narrowed(candidates.where(F.col("_seen") < F.col(period)), middles, series, limit)
+    return remaining.groupBy(series).agg(_median(F.lit(True)).alias(name))
 
 
-def _extent() -> list[Column]:
-    return [F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_inside")]
+def _in_cells(values: DataFrame, resolution: int) -> DataFrame:
+    value = F.col("_value")
+    cell = F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+    return values.where(value.isNotNull()).withColumns({"_weight": F.lit(1), "_cell": cell})
 
 
-def _tighten(values: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Shrink each bracket to the histogram cell, or the gap between two cells, that holds the middle."""
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    # The two ends get cells of their own, so every pass makes progress whatever the values are.
-    cell = (
-        F.when(value <= low, -1)
-        .when(value >= high, HISTOGRAM_CELLS + 1)
-        .otherwise(F.floor(F.nanvl((value - low) / (high - low), F.lit(1.0)) * HISTOGRAM_CELLS))
-    )
-    histogram = (
-        values.withColumns({"_cell": cell, "_value": _clamped()})
-        .groupBy(*series, "_cell")
-        .agg(*_extent(), F.sum("_weight").alias("_weight"))
-    )
+def _histogram(values: DataFrame, series: Sequence[str]) -> DataFrame:
+    return _merged(values.withColumns({"_low": F.col("_value"), "_high": F.col("_value"), "_rows": F.lit(1)}), series)
+
 
+def _merged(cells: DataFrame, series: Sequence[str]) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("_weight", "_rows")]
+    return cells.groupBy(*series, "_cell").agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"), *totals)
+
+
+def _middles(histogram: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per series, the ``_cell`` that holds the middle, its ends, and the weight ``_below`` and ``_above``.
+
+    If the middle falls between two cells, or in a cell of equal values, its two ends are already
+    the middle values, and the cell is null.
+    """
     cells = Window.partitionBy(*series)
     through, total = F.sum("_weight").over(cells.orderBy("_cell")), F.sum("_weight").over(cells)
-    holds_middle = (through * 2 >= total) & ((through - F.col("_weight")) * 2 <= total)
-    one_cell = F.count("*") == 1
+    placed = histogram.withColumns({"_below": through - F.col("_weight"), "_above": total - through, "_total": total})
+    still_open = (F.count("*") == 1) & (F.min("_low") < F.max("_high"))
     return (
-        histogram.withColumn("_holds_middle", holds_middle)
-        .where("_holds_middle")
+        placed.where(F.greatest("_below", "_above") * 2 <= F.col("_total"))
         .groupBy(*series)
         .agg(
-            F.when(one_cell, F.min(low)).otherwise(F.min(high)).alias("_low"),
-            F.when(one_cell, F.max(high)).otherwise(F.max(low)).alias("_high"),
-            F.when(one_cell & (F.min(low) < F.max(high)), F.max("_inside")).otherwise(0).alias("_inside"),
+            F.when(still_open, F.min("_low")).otherwise(F.min("_high")).alias("_low"),
+            F.when(still_open, F.max("_high")).otherwise(F.max("_low")).alias("_high"),
+            *[F.when(still_open, F.min(name)).alias(name) for name in ("_cell", "_rows")],
+            *[F.when(still_open, F.min(name)).otherwise(1).alias(name) for name in ("_below", "_above")],
         )
     )
+
+
+def _narrowed(candidates: DataFrame, middles: DataFrame, series: Sequence[str], limit: int) -> DataFrame:
+    """Weighted values with the same medians as the original ones, about ``limit`` per series at most."""
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    columns = [*series, "_low", "_high", "_value", "_weight"]
+    # The lowest value gets a cell of its own, so every pass makes progress whatever the values are.
+    finer = F.when(value > low, F.floor(F.nanvl((value - low) / (high - low), F.lit(1.0)) * CELLS)).otherwise(-1)
+    while True:
+        stand_ins = middles.select("*", F.stack(F.lit(2), low, "_below", high, "_above").alias("_value", "_weight"))
+        remaining = candidates.select(columns).union(stand_ins.select(columns))
+        if middles.where(F.col("_rows") > limit).isEmpty():
+            return remaining
+        values = stage(remaining.select(*series, "_value", "_weight", finer.alias("_cell")))
+        middles = stage(_middles(_histogram(values, series), series))
+        candidates = lookup(values, middles, [*series, "_cell"], "inner")
+
+
+def _median(wanted: Column) -> Column:
+    return F.percentile(F.when(wanted, F.col("_value")), 0.5, F.col("_weight"))

@@ -83,6 +83,14 @@ def test_ratio_effects_equal_a_plain_median_polish(spark, folder, bids):
     assert tuples(learning.fit_ratio_effects(spark, folder)) == expected
 
 
+def k_means_spread(points, seed):
+    centres = points.sample(4, random_state=seed)
+    for _ in range(20):
+        distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
+        centres = points.groupby(distances.argmin(axis=1)).mean()
+    return distances.min(axis=1).sum()
+
+
 def test_buyer_segments_are_tight_and_stable(spark, folder, bids):
     found = learning.segment_buyers(spark, folder).toPandas().set_index("cpf_cnpj_mascarado").sort_index()
     described = bids.dropna(subset=["descricao"])
@@ -94,9 +102,11 @@ def test_buyer_segments_are_tight_and_stable(spark, folder, bids):
 
     centres = profiles.groupby(found.segment).mean()
     distances = ((profiles.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
-    assert list(centres.idxmax()) == [0, 1, 2, 3]
+    spread = distances[range(len(found)), found.segment].sum()
+    assert list(centres.index) == [0, 1, 2, 3]
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.95
-    assert distances[range(len(found)), found.segment].sum() <= 0.4 * ((profiles - profiles.mean()) ** 2).sum().sum()
+    assert spread <= 0.4 * ((profiles - profiles.mean()) ** 2).sum().sum()
+    assert spread <= 1.01 * min(k_means_spread(profiles, seed) for seed in range(20))
 
 
 def test_an_empty_segment_is_restarted_and_equal_profiles_stay_together(spark):

@@ -43,7 +43,7 @@ def median_of(values):
 
 @pytest.mark.parametrize("limit", [10, 10_000])
 def test_medians_are_exact(spark, monkeypatch, limit):
-    monkeypatch.setattr(medians, "HISTOGRAM_CELLS", 16)
+    monkeypatch.setattr(medians, "CELLS", 8)
     groups = awkward_groups()
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, x double")
     found = medians.aggregate_with_medians(
@@ -53,13 +53,19 @@ def test_medians_are_exact(spark, monkeypatch, limit):
     assert {key: tuple(rest) for key, *rest in found.collect()} == expected
 
 
-@pytest.mark.parametrize("limit", [5, 10_000])
-def test_weighted_median_without_keys(spark, limit):
-    chance = random.Random(2)
-    weighted = [(chance.random(), chance.randrange(1, 9)) for _ in range(200)]
-    rows = frame(spark, weighted, "x double, times long")
-    found = medians.aggregate_with_medians(rows, [], [], {"median": "x"}, weight="times", limit=limit)
-    assert tuples(found) == [(statistics.median(x for x, times in weighted for _ in range(times)),)]
+@pytest.mark.parametrize("limit", [10, 10_000])
+def test_medians_before_each_period_are_exact(spark, monkeypatch, limit):
+    monkeypatch.setattr(medians, "CELLS", 16)
+    chance, months = random.Random(2), ["2025-11", "2026-01", "2026-02", "2026-07"]
+    rows = [(str(key), chance.choice(months), x) for key, values in awkward_groups().items() for x in values]
+    table = frame(spark, rows, "key string, month string, x double")
+    expected = {
+        (key, month, median_of([x for other, seen, x in rows if other == key and seen < month]))
+        for key in map(str, awkward_groups())
+        for month in months
+    }
+    found = medians.medians_before(table, ["key"], "month", "x", "median", limit)
+    assert tuples(found) == sorted(row for row in expected if row[2] is not None)
 
 
 def test_a_median_without_keys_comes_with_its_other_aggregates(spark):
