@@ -13,6 +13,7 @@ from lotlens import rules
 from lotlens.operators.classification import classify, flag_keywords
 from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER
+from lotlens.sources.literals import constant
 
 SHARES = ("bullion_share", "watch_share", "gem_share", "no_gold_share")
 MIN_LOTS = 5
@@ -65,11 +66,14 @@ def _centres(profiles: DataFrame, segment: Column) -> Centres:
 
 
 def _nearest(centres: Centres) -> Column:
-    def candidate(segment: int) -> Column:
-        gaps = [F.col(name) - at for name, at in zip(SHARES, centres[segment], strict=True)]
-        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), F.lit(segment).alias("segment"))
+    """The squared ``distance`` to the nearest centre, and its ``segment``."""
 
-    return F.array_min(F.array(*map(candidate, sorted(centres))))
+    def measured(centre: Column) -> Column:
+        squares = F.zip_with(F.array(*SHARES), centre["at"], lambda share, at: F.pow(share - at, 2))
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("distance"), centre["segment"].alias("segment"))
+
+    known = [{"segment": segment, "at": at} for segment, at in centres.items()]
+    return F.array_min(F.transform(constant(known, "array<struct<segment: int, at: array<double>>>"), measured))
 
 
 def _settled(before: Centres, after: Centres, tolerance: float) -> bool:

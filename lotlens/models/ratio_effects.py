@@ -4,7 +4,6 @@ Plain segment medians mix causes: coins fetch more partly because they are fine
 writes the logarithm of a ratio as a base plus one effect each for material, type and purity.
 """
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,7 +14,7 @@ from lotlens.operators.segments import DIMENSIONS, SEGMENT, by_segment
 from lotlens.operators.valuation import bid_ratio
 from lotlens.scale.medians import aggregate_with_medians
 from lotlens.scale.scratch import stage, temporary_staging
-from lotlens.sources.literals import literal_table
+from lotlens.sources.literals import constant, literal_table
 
 SWEEPS = 5
 
@@ -53,4 +52,4 @@ def ratio_effects(winning_bids: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
 
 
 def _effect(dimension: str, effects: dict[str, float]) -> Column:
-    return F.from_json(F.lit(json.dumps(effects)), "map<string, double>")[F.col(dimension)]
+    return constant(effects, "map<string, double>")[F.col(dimension)]

@@ -50,29 +50,28 @@ def merge_file_indexes(download_log: DataFrame, result_index: DataFrame) -> Data
 
 
 def auction_files(names: DataFrame, download_log: DataFrame, result_index: DataFrame) -> DataFrame:
-    """Each distinct file ``name`` with its ID, index entries, ``auction_key`` and ``auction_date``.
+    """Per ``file_id`` in the one column of ``names``: index entries, ``auction_key`` and ``auction_date``.
 
     The indexes are trusted first. Failing those the ID is decoded, and the last resort for the key
-    is empty text. Indexed files that ``names`` lacks are kept too, with a null name.
+    is empty text. Names without an ID share one row with a null ID. Indexed files that ``names``
+    lacks are kept too, as not ``named``. All three sides are shuffled once, by file ID.
     """
-    named = names.toDF("name").distinct().withColumn("named_id", file_ids.file_id("name"))
-    # A name without an ID joins on itself, so such names match nothing without sharing a partition.
-    indexed = named.join(_set_aside_shared(result_index), F.coalesce("named_id", "name") == F.col("file_id"), "full")
-    identified = indexed.withColumn("file_id", F.coalesce("file_id", "named_id"))
-    first_attempts = first_per_key(_attempts(download_log).dropna(subset=["file_id"]), ["file_id"], ["log_row_no"])
-    files = _fill_shared(lookup(identified, first_attempts, ["file_id"])).withColumn("key", metadata_key())
+    named = _distinct_ids(names).withColumn("named", F.lit(True))
+    first_attempts = first_per_key(_attempts(download_log), ["file_id"], ["log_row_no"])
+    joined = named.join(first_attempts, "file_id", "left").join(_set_aside_shared(result_index), "file_id", "full")
+    files = _fill_shared(joined).withColumn("key", metadata_key())
     return files.withColumns(
         {
             "auction_key": or_empty(F.coalesce("key", file_ids.valid_prefix("file_id"))),
             "from_metadata": F.col("key").isNotNull(),
             "auction_date": F.coalesce("dt_inicio", file_ids.stamp_date(file_ids.valid_stamp("file_id"))),
         }
-    ).drop("named_id", "key", "log_row_no", "download_ok")
+    ).drop("key", "log_row_no", "download_ok")
 
 
 def with_file(rows: DataFrame, name: str, files: DataFrame) -> DataFrame:
     """Add the columns of ``auction_files`` for the file in the column ``name``."""
-    return lookup(rows, files.where(F.col("name").isNotNull()).withColumnRenamed("name", name), [name])
+    return lookup(rows.withColumn("file_id", file_ids.file_id(name)), files.drop("named"), ["file_id"])
 
 
 def auctions_with_reports(files: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def link_auction_files(names: DataFrame, result_index: DataFrame) -> DataFrame:
 
     A postponed auction keeps its stem but gets a new key, and a renumbered one does the opposite.
     """
-    identifiers = names.distinct().select(file_ids.file_id("name").alias("file_id")).dropna().distinct()
+    identifiers = _distinct_ids(names).dropna()
     keyed = result_index.select("file_id", metadata_key().alias("key")).join(identifiers, "file_id", "full")
     files = linked_groups(keyed.withColumn("stem", file_ids.stem("file_id")), "stem", "key", "file_id", "group")
     groups = files.groupBy("group").agg(
@@ -110,6 +109,10 @@ def link_auction_files(names: DataFrame, result_index: DataFrame) -> DataFrame:
     return lookup(files.select("file_id", "group"), groups, ["group"]).drop("group")
 
 
+def _distinct_ids(names: DataFrame) -> DataFrame:
+    return names.select(file_ids.file_id(names[0]).alias("file_id")).distinct()
+
+
 def _attempts(download_log: DataFrame) -> DataFrame:
     return download_log.withColumn("file_id", file_ids.file_id("file_id")).withColumnRenamed("row_no", "log_row_no")
 

@@ -26,11 +26,14 @@ class Sections(NamedTuple):
     of_long_documents: DataFrame | None
 
 
+def section_key(section_pages: int = SECTION_PAGES) -> list[Column]:
+    return [F.col("path"), F.ceil(F.col("page") / section_pages).alias("section")]
+
+
 def gather_sections(pages: DataFrame, section_pages: int = SECTION_PAGES) -> Sections:
     def gathered(some_pages: DataFrame) -> DataFrame:
         page = F.struct("page", or_empty("text").alias("text"), "error")
-        section = F.ceil(F.col("page") / section_pages).alias("section")
-        return some_pages.groupBy("path", section).agg(F.sort_array(F.collect_set(page)).alias("pages"))
+        return some_pages.groupBy(section_key(section_pages)).agg(F.sort_array(F.collect_set(page)).alias("pages"))
 
     # Parquet's statistics answer this filter, and long documents are usually few or none.
     later_pages = pages.where(~F.col("page").between(1, section_pages))
@@ -57,6 +60,7 @@ def page_error() -> Column:
 
 
 def earlier_sections() -> WindowSpec:
+    """A window for short per-section summaries only; the text itself never passes through it."""
     return Window.partitionBy("path").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -64,7 +64,7 @@ def union_listings(listings: DataFrame, snapshot_listings: DataFrame) -> DataFra
     A listing's own place and dates come before those of the search that found it.
     """
     spellings = {name: (*keys, f"source_{name}") for name, keys in PLACE_AND_DATE_KEYS.items()}
-    members = {key: F.col("record")[key] for keys in PLACE_AND_DATE_KEYS.values() for key in keys}
+    members = {key: F.col(f"record.{key}") for keys in PLACE_AND_DATE_KEYS.values() for key in keys}
     flat = listings.withColumns({"origin": F.lit("csv"), "path": F.lit(""), "seq": F.col("row_no")})
     saved = snapshot_listings.withColumns({"origin": F.lit("snapshot"), **members})
     columns = ["origin", "path", "seq", *(LISTING_KEYS | spellings)]

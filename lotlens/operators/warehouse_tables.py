@@ -1,4 +1,8 @@
-"""The warehouse's tables of winning bids, past lots and current lots."""
+"""The warehouse's tables of winning bids, past lots and current lots.
+
+Labelling is the costliest step, so it is done while rows are still evenly spread, before any join
+on a file or an auction that may hold a large part of them.
+"""
 
 import datetime
 from collections.abc import Sequence
@@ -40,15 +44,14 @@ LISTING_DETAILS = {
 
 def build_lances(winning_bids: DataFrame, files: DataFrame) -> DataFrame:
     """Every bid with its auction, place, date, premium and labels."""
-    placed = with_file(winning_bids, "source_file_resultado", files.withColumnRenamed("file_id", "result_file_id"))
-    return with_features(bid_metrics(placed)).withColumn("contrato", or_empty("contrato"))
+    bids = with_features(bid_metrics(winning_bids)).withColumn("contrato", or_empty("contrato"))
+    return with_file(bids, "source_file_resultado", files).withColumnRenamed("file_id", "result_file_id")
 
 
 def lot_versions(catalog_lots: DataFrame, files: DataFrame) -> DataFrame:
     """Every catalog row with its auction, and with its catalog's place, date and time stamp."""
-    stamped = files.withColumn("catalog_ts", file_ids.valid_stamp("file_id"))
-    catalogs = stamped.withColumnsRenamed({"file_id": "catalog_file_id", "auction_date": "catalog_date"})
-    return with_file(catalog_lots, "pdf_path", catalogs)
+    placed = with_file(catalog_lots, "pdf_path", files.withColumn("catalog_ts", file_ids.valid_stamp("file_id")))
+    return placed.withColumnsRenamed({"file_id": "catalog_file_id", "auction_date": "catalog_date"})
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -70,13 +73,14 @@ def build_historical_lots(catalog_lots: DataFrame, lances: DataFrame, files: Dat
     read three times, so it should be stored.
     """
     sales = lances.select(*AUCTION_LOT, F.col("row_no").alias("bid_row_no"), *SALE_COLUMNS)
-    lots = pair_with(latest_versions(lot_versions(catalog_lots, files)), sales, AUCTION_LOT, ["bid_row_no"])
+    offers = with_features(latest_versions(lot_versions(catalog_lots, files)))
+    lots = pair_with(offers, sales, AUCTION_LOT, ["bid_row_no"])
     concluded = lances.select("auction_key").union(auctions_with_reports(files)).distinct()
     lots = lookup(lots, concluded.withColumn("concluded", F.lit(True)), ["auction_key"])
 
     sold, has_results = F.col("bid_row_no").isNotNull(), F.col("concluded").isNotNull()
     outcome = {"sold": sold, "auction_has_results": has_results, "sale_status": labels.sale_status(sold, has_results)}
-    return with_features(lots).withColumns({"contrato": or_empty("contrato"), **outcome}).drop("concluded")
+    return lots.withColumns({"contrato": or_empty("contrato"), **outcome}).drop("concluded")
 
 
 def history_date() -> Column:
@@ -85,21 +89,26 @@ def history_date() -> Column:
 
 
 def build_current_lots(
-    catalog: DataFrame, all_listings: DataFrame, file_places: DataFrame, base_url: str = BASE_URL
+    catalog: DataFrame,
+    all_listings: DataFrame,
+    file_places: DataFrame,
+    base_url: str = BASE_URL,
+    listing_keys: tuple[str, str] = ("numero_do_lote", "nu_contrato"),
 ) -> DataFrame:
     """Every row of the active catalogs with its labels, and its first listing's place, dates and links.
 
     Many lots are never listed, so what is still missing comes from the place of the catalog's file.
+    ``listing_keys`` names the listings' lot and contract columns, as ``discover_join_keys`` finds them.
     """
-    first_listings = first_per_key(with_match_keys(all_listings), MATCH_KEYS, ["origin", "path", "seq"])
+    first_listings = first_per_key(with_match_keys(all_listings, *listing_keys), MATCH_KEYS, ["origin", "path", "seq"])
     details = resolve_links(first_listings, base_url).select(
         *MATCH_KEYS, *PLACE_AND_DATES, *[F.col(name).alias(alias) for name, alias in LISTING_DETAILS.items()]
     )
     fallback = file_places.select(F.col("file_id").alias("history_file_id"), F.struct(*PLACE_AND_DATES).alias("file"))
-    listed = lookup(with_match_keys(catalog, "lote", "contrato"), details, MATCH_KEYS)
+    listed = lookup(with_match_keys(with_features(catalog), "lote", "contrato"), details, MATCH_KEYS)
     placed = lookup(listed, fallback, ["history_file_id"])
     filled = placed.withColumns({name: F.coalesce(name, f"file.{name}") for name in PLACE_AND_DATES})
-    return with_features(filled.drop("file", *MATCH_KEYS)).withColumns(
+    return filled.drop("file", *MATCH_KEYS).withColumns(
         {
             "contrato": or_empty("contrato"),
             "current_file_id": file_ids.file_id("history_file_id"),

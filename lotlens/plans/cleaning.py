@@ -70,7 +70,7 @@ def assign_auction_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Derived(spark, data_dir)
     files = auction_files.auction_files(data.parsed_file_names(), data["download_log"], data.result_index())
     auction = ["auction_key", "from_metadata", "auction_date", "uf", "cidade", "co_leilao"]
-    return files.dropna(subset=["name", "file_id"]).select("file_id", *auction).distinct()
+    return files.where(F.col("named") & F.col("file_id").isNotNull()).select("file_id", *auction)
 
 
 def link_auction_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,15 +30,15 @@ def load_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def load_listing_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the saved pages of each listing search into listings tagged with their city.
 
-    Stores ``failed_searches`` and ``listings``. The listings are clustered by city, so a reader that
-    filters on ``source_codigo_cidade`` skips the other cities' row groups.
+    Stores ``failed_searches`` and ``listings``, which has a folder ``city=<code>`` for each city.
     """
     pages = stage(api_responses.listing_pages(read_input(spark, data_dir, "api_responses")))
-    city = F.col("source_codigo_cidade")
-    by_city = api_responses.search_listings(pages).hint("rebalance", city).sortWithinPartitions(city, "search_id", "seq")
-    stored = Outputs(spark, out_dir).write_all({"listings": by_city, "failed_searches": api_responses.failed_searches(pages)})
+    outputs, city = Outputs(spark, out_dir), F.col("source_codigo_cidade")
+    outputs.write("failed_searches", api_responses.failed_searches(pages))
+    by_city = api_responses.search_listings(pages).withColumn("city", city).hint("rebalance", "city")
+    listings = outputs.write("listings", by_city, partition_by=["city"])
     record = ["id", "numero_do_lote", "nu_contrato", "valor", "de_contrato"]
-    return stored["listings"].select("search_id", "seq", "pagina", *record, "source_uf", "source_cidade", city)
+    return listings.select("search_id", "seq", "pagina", *record, "source_uf", "source_cidade", city)
 
 
 def index_listing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotlens.operators import coverage, warehouse_tables
 from lotlens.operators.browsing import CURRENT_ORDERS, HISTORY_ORDERS, CurrentFilters, HistoryFilters, top_in_each_order
-from lotlens.operators.classification import BANDS, assign_bands
+from lotlens.operators.classification import BANDS, assign_bands, classify
 from lotlens.operators.valuation import score_opportunities
 from lotlens.operators.warehouse_tables import history_date, open_lots
 from lotlens.plans.derived import Derived
@@ -77,12 +77,14 @@ def search_history(
     limit: int = 3000,
 ) -> DataFrame:
     """Browse past lots and their results in each of the given orders."""
-    lots = Derived(spark, data_dir).historical_lots().where(filters.condition())
-    lot = ["row_no", "bid_row_no", "uf", "cidade", history_date().alias("data"), "co_leilao", "lote", "contrato"]
+    lots = Derived(spark, data_dir).historical_lots().where(filters.condition()).withColumn("data", history_date())
+    lot = ["row_no", "bid_row_no", "uf", "cidade", "data", "co_leilao", "lote", "contrato"]
     labels = ["item_type", "material", "gold_purity", "gem_group"]
     prices = ["valor_minimo", "lance", "total", "peso_g", "premium_vs_minimo", "total_por_g"]
-    shown = lots.select(*lot, *labels, *prices, "sold", "sale_status", "auction_has_results", "descricao")
-    return top_in_each_order(shown, {name: HISTORY_ORDERS[name] for name in sort_by}, limit)
+    details = [*prices, "sold", "sale_status", "auction_has_results", "descricao"]
+    found = top_in_each_order(lots.select(*lot, *details), {name: HISTORY_ORDERS[name] for name in sort_by}, limit)
+    # Labelling only what is shown spares the whole history any label that the filters do not use.
+    return classify(found).select("sort_by", "lot_rank", *lot, *labels, *details)
 
 
 def facet_values(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:

@@ -11,14 +11,14 @@ from lotlens.operators.bid_extraction import extract_winning_bids
 from lotlens.operators.buyers import buyer_summary, ranking
 from lotlens.operators.catalog_extraction import extract_catalog_lots
 from lotlens.operators.coverage import value_counts
-from lotlens.operators.documents import Extraction, gather_sections
+from lotlens.operators.documents import Extraction, Sections, gather_sections, section_key
 from lotlens.operators.screening import FINE_COST, SCORE, SPREAD
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing, appraise
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.ordering import in_sequence, sort_order
 from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER, LOT_VALUES
-from lotlens.sources.inputs import Inputs, read_input
+from lotlens.sources.inputs import Inputs
 from lotlens.sources.keyed_table import KeyedTable
 from lotlens.sources.outputs import Outputs, row_counts
 from lotlens.sources.pdf_files import Decoder, decode_pdfs, pypdf_decoder
@@ -44,14 +44,14 @@ def decode_pdf_documents(
 
 def parse_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the page text of all documents into catalog lots, stored as ``catalog_lots``."""
-    catalogs = extract_catalog_lots(gather_sections(read_input(spark, data_dir, "document_pages")))
+    catalogs = extract_catalog_lots(_sections(Inputs(spark, data_dir)))
     lots = Outputs(spark, out_dir).write("catalog_lots", inventory.catalog_table(catalogs.rows()))
     return lots.select("path", "seq", "lote", *LOT_VALUES)
 
 
 def parse_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the page text of result reports into winning bids, stored as ``bids``."""
-    results = extract_winning_bids(gather_sections(read_input(spark, data_dir, "document_pages")))
+    results = extract_winning_bids(_sections(Inputs(spark, data_dir)))
     return Outputs(spark, out_dir).write("bids", results.rows())
 
 
@@ -62,7 +62,7 @@ def ingest_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     inputs = Inputs(spark, data_dir)
     manifest = inputs["file_manifest"]
-    catalogs = extract_catalog_lots(gather_sections(inventory.manifest_pages(inputs["document_pages"], manifest))).staged()
+    catalogs = extract_catalog_lots(_manifest_sections(inputs)).staged()
     tables = {
         "current_catalog_lots": inventory.manifest_lots(manifest, catalogs),
         "parse_summary": inventory.parse_summary(manifest, catalogs),
@@ -83,7 +83,7 @@ def document_inventory(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try both extractors on every document and report what each finds or why it fails."""
-    sections = gather_sections(read_input(spark, data_dir, "document_pages"))
+    sections = _sections(Inputs(spark, data_dir))
     return inventory.extraction_audit(extract_catalog_lots(sections), extract_winning_bids(sections))
 
 
@@ -95,7 +95,7 @@ def analyze_catalog(
     Stores ``ranking``, the subsets ``coins``, ``bars`` and ``gold_986``, and a ``summary`` per catalog.
     """
     outputs = Outputs(spark, out_dir)
-    catalogs = extract_catalog_lots(gather_sections(read_input(spark, data_dir, "document_pages")))
+    catalogs = extract_catalog_lots(_sections(Inputs(spark, data_dir)))
     lots = stage(appraise(catalogs.rows().drop("raw_text"), pricing))
     ranked = in_sequence(lots, ["path"], sort_order(f"-{SCORE}", f"-{SPREAD}", "seq"), "lot_rank")
     ranked = outputs.write("ranking", ranked.withColumn("lot_rank", F.col("lot_rank").cast("int")))
@@ -121,7 +121,7 @@ def merge_catalog_results(spark: SparkSession, data_dir: str, out_dir: str | Non
     Stores ``catalog_lots``, ``bids`` and ``merged``.
     """
     outputs = Outputs(spark, out_dir)
-    sections = gather_sections(read_input(spark, data_dir, "document_pages"))
+    sections = _sections(Inputs(spark, data_dir))
     lots, bids = extract_catalog_lots(sections).rows(), extract_winning_bids(sections).rows()
     stored = outputs.write_all({"catalog_lots": inventory.catalog_table(lots), "bids": bids})
     merged = outputs.write("merged", matching.match_catalog_to_bids(stored["catalog_lots"].drop("raw_text"), stored["bids"]))
@@ -136,7 +136,7 @@ def analyze_results(spark: SparkSession, data_dir: str, out_dir: str | None = No
     be inspected if either kind is missing; then ``matched_bids``, ``buyer_summary`` and ``counts``.
     """
     outputs = Outputs(spark, out_dir)
-    sections = gather_sections(_pages_in(Inputs(spark, data_dir), folder))
+    sections = _sections(Inputs(spark, data_dir), folder)
     extractors = {"catalogs": extract_catalog_lots(sections).staged, "results": extract_winning_bids(sections).staged}
     lots, bids = _store_extractions(outputs, **run_together(spark, extractors))
 
@@ -160,19 +160,22 @@ def upsert_late_catalogs(
     if table.latest_version() is None:
         offers = lot_history.newest_offers(inputs["catalog_lots"])
         table.upsert(offers.select(*table.keys, "issued", *LOT_VALUES, F.lit("kept").alias("outcome")), version=0)
-    late_lots = extract_catalog_lots(gather_sections(_pages_in(inputs, folder))).rows()
+    late_lots = extract_catalog_lots(_sections(inputs, folder)).rows()
     changes = lot_history.newer_offers(table.read(), lot_history.newest_extracted_offers(late_lots))
     table.upsert(changes, table.latest_version() + 1)
     return table.read()
 
 
 def inventory_of(inputs: Inputs) -> DataFrame:
-    manifest = inputs["file_manifest"]
-    return inventory.document_inventory(manifest, gather_sections(inventory.manifest_pages(inputs["document_pages"], manifest)))
+    return inventory.document_inventory(inputs["file_manifest"], _manifest_sections(inputs))
+
+
+def _sections(inputs: Inputs, folder: str = "") -> Sections:
+    return gather_sections(inputs.spread("document_pages", section_key()).where(F.col("path").startswith(folder)))
 
 
-def _pages_in(inputs: Inputs, folder: str) -> DataFrame:
-    return inputs["document_pages"].where(F.col("path").startswith(folder))
+def _manifest_sections(inputs: Inputs) -> Sections:
+    return gather_sections(inventory.manifest_pages(inputs["document_pages"], inputs["file_manifest"]))
 
 
 def _store_extractions(outputs: Outputs, catalogs: Extraction, results: Extraction) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,11 @@
 """DataFrame building blocks that stay exact and balanced when one key holds much of the data."""
 
-# The most rows of one group that a job hands to a single task. Larger groups are split.
-TASK_ROWS = 250_000
+from pyspark.sql import DataFrame
+
+TASK_ROWS_SETTING = "spark.lotlens.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
+
+def task_rows(rows: DataFrame) -> int:
+    """The most rows of one group that a job hands to a single task. Larger groups are split."""
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.scale import TASK_ROWS
+from lotlens.scale import task_rows
 from lotlens.scale.scratch import stage
 
 # Any key outside the most frequent thousand holds under 0.1% of the rows and joins as it is.
@@ -30,15 +30,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def pair_with(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str], limit: int = TASK_ROWS
-) -> DataFrame:
+def pair_with(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left join in which a key may have any number of ``partners``. Null keys match nothing.
 
-    Spark never splits the right side of a left join, so keys with more than ``limit`` partners are
+    Spark never splits the right side of a left join, so keys with too many partners for a task are
     salted: a hash of ``spread_by`` deals their partners into shares, and each row meets every share.
     """
-    keys = list(keys)
+    keys, limit = list(keys), task_rows(rows)
     crowded = partners.groupBy(keys).count().where(F.col("count") > limit).dropna()
     if crowded.isEmpty():
         return rows.join(partners, keys, "left")

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.scale import TASK_ROWS
+from lotlens.scale import task_rows
 from lotlens.scale.joins import lookup
 from lotlens.scale.scratch import stage
 
@@ -19,10 +19,10 @@ from lotlens.scale.scratch import stage
 CELLS = 1024
 
 
-def counted(rows: DataFrame, limit: int = TASK_ROWS) -> tuple[DataFrame, int]:
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``rows`` and their number. Rows too many for a single pass are staged, so select only what is used."""
     count = rows.count()
-    return (stage(rows) if count > limit else rows), count
+    return (stage(rows) if count > task_rows(rows) else rows), count
 
 
 def aggregate_with_medians(
@@ -32,7 +32,6 @@ def aggregate_with_medians(
     medians: Mapping[str, str],
     *,
     largest_group: int | None = None,
-    limit: int = TASK_ROWS,
 ) -> DataFrame:
     """Group ``rows`` by ``keys`` with ordinary ``aggregates`` and exact ``medians`` (name: column).
 
@@ -41,24 +40,23 @@ def aggregate_with_medians(
     ``largest_group``, an upper bound on a group's rows; otherwise the rows are ``counted`` first.
     """
     if largest_group is None:
-        rows, largest_group = counted(rows, limit)
-    if largest_group <= limit:
-        return rows.groupBy(*keys).agg(*aggregates, *[F.median(column).alias(name) for name, column in medians.items()])
+        rows, largest_group = counted(rows)
+    if largest_group <= task_rows(rows):
+        direct = [F.median(column).alias(name) for name, column in medians.items()]
+        return rows.groupBy(*keys).agg(*aggregates, *direct)
 
     series = [*keys, "_measure"]
     measures = F.posexplode(F.array(*medians.values()).cast("array<double>")).alias("_measure", "_value")
     values = _in_cells(rows.select(*keys, measures), CELLS)
     middles = stage(_middles(_histogram(values, series), series))
-    remaining = _narrowed(lookup(values, middles, [*series, "_cell"], "inner"), middles, series, limit)
+    remaining = _narrowed(lookup(values, middles, [*series, "_cell"], "inner"), middles, series)
     found = remaining.groupBy(*keys).agg(
         *[_median(F.col("_measure") == index).alias(name) for index, name in enumerate(medians)]
     )
     return lookup(rows.groupBy(*keys).agg(*aggregates), found, keys) if aggregates else found
 
 
-def medians_before(
-    rows: DataFrame, keys: Sequence[str], period: str, column: str, name: str, limit: int = TASK_ROWS
-) -> DataFrame:
+def medians_before(rows: DataFrame, keys: Sequence[str], period: str, column: str, name: str) -> DataFrame:
     """For each key and each period, the exact median of ``column`` over all earlier periods.
 
     Periods are texts such as months, few enough to list. It is the histogram, not the rows, that is
@@ -73,7 +71,7 @@ def medians_before(
     carried = _histogram(values, series).withColumn(period, F.explode(later_periods))
     middles = stage(_middles(_merged(carried, series), series))
     candidates = values.withColumnRenamed(period, "_seen").join(middles, [*keys, "_cell"])
-    remaining = _narrowed(candidates.where(F.col("_seen") < F.col(period)), middles, series, limit)
+    remaining = _narrowed(candidates.where(F.col("_seen") < F.col(period)), middles, series)
     return remaining.groupBy(series).agg(_median(F.lit(True)).alias(name))
 
 
@@ -114,16 +112,16 @@ def _middles(histogram: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def _narrowed(candidates: DataFrame, middles: DataFrame, series: Sequence[str], limit: int) -> DataFrame:
-    """Weighted values with the same medians as the original ones, about ``limit`` per series at most."""
+def _narrowed(candidates: DataFrame, middles: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Weighted values with the same medians as the original ones, few enough per series for one task."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     columns = [*series, "_low", "_high", "_value", "_weight"]
-    # The lowest value gets a cell of its own, so every pass makes progress whatever the values are.
+    # The two ends get cells of their own, so every pass makes progress whatever the values are.
     finer = F.when(value > low, F.floor(F.nanvl((value - low) / (high - low), F.lit(1.0)) * CELLS)).otherwise(-1)
     while True:
         stand_ins = middles.select("*", F.stack(F.lit(2), low, "_below", high, "_above").alias("_value", "_weight"))
         remaining = candidates.select(columns).union(stand_ins.select(columns))
-        if middles.where(F.col("_rows") > limit).isEmpty():
+        if middles.where(F.col("_rows") > task_rows(middles)).isEmpty():
             return remaining
         values = stage(remaining.select(*series, "_value", "_weight", finer.alias("_cell")))
         middles = stage(_middles(_histogram(values, series), series))

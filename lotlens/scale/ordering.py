@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.scale import TASK_ROWS
+from lotlens.scale import task_rows
 from lotlens.scale.joins import lookup
 from lotlens.scale.scratch import stage
 
@@ -52,17 +52,16 @@ def in_sequence(
     *,
     sums: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
-    limit: int = TASK_ROWS,
 ) -> DataFrame:
     """Number each key's rows from 1 in ``order``, which must leave no ties.
 
     ``sums`` adds running sums and ``previous`` the preceding row's values, both as name: column.
-    ``rows`` is read twice, so it should be cheap to read. If no key has more than ``limit`` rows
-    this is a plain window. Otherwise, and always without keys, the sorted rows are cut into even
-    slices that are numbered in parallel, and each slice continues from the ones before it.
+    ``rows`` is read more than once, so it should be cheap to read. If every key fits one task this
+    is a plain window. Otherwise, and always without keys, the sorted rows are cut into even slices
+    that are numbered in parallel, and each slice continues from the ones before it.
     """
     sums, previous = sums or {}, previous or {}
-    if keys and rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
+    if keys and rows.groupBy(*keys).count().where(F.col("count") > task_rows(rows)).isEmpty():
         return _windowed(rows, keys, order, number, sums, previous)
 
     part = [*keys, "_slice"]

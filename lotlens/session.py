@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The warehouse build alone generates several times the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression slows down building the rule chains.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """The input tables of a data folder, each read with its declared schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,24 +35,27 @@ class Inputs:
         schema, path = INPUTS[name], f"{self.folder}/{name}"
         if name in self._replaced:
             return self._replaced[name].to(schema)
-        if filesystem.exists(self.spark, f"{path}.parquet"):
-            return self.spark.read.schema(schema).parquet(f"{path}.parquet")
+        if filesystem.exists(self.spark, self.parquet_path(name)):
+            return self.spark.read.schema(schema).parquet(self.parquet_path(name))
         if name in SAVED_FILES and filesystem.exists(self.spark, path):
             return read_saved_files(self.spark, path, SAVED_FILES[name])
         return scan_table(self.spark, [f"{path}.csv"], schema)
 
-    def spread(self, name: str) -> DataFrame:
+    def parquet_path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def spread(self, name: str, keys: Sequence[Column | str] = ()) -> DataFrame:
         """The table in enough partitions for parsing or labelling its texts.
 
         Spark gives each task at least 4 MB of a file, but that much compressed text is many seconds
-        of such work. So a table too small to occupy half the cores is dealt out first. A large one
-        is never shuffled for this.
+        of such work. So a table too small to occupy half the cores is dealt out first, by ``keys`` or
+        else by its first column, which is unique. A large one is never shuffled for this.
         """
-        size = filesystem.size(self.spark, f"{self.folder}/{name}.parquet")
+        size = filesystem.size(self.spark, self.parquet_path(name))
         wanted = min(self.spark.sparkContext.defaultParallelism, size // _TEXT_TASK_BYTES)
         if wanted < 2 * (size // _SCAN_TASK_BYTES + 1):
             return self[name]
-        return self[name].repartition(wanted, INPUTS[name].names[0])
+        return self[name].repartition(wanted, *keys or INPUTS[name].names[:1])
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ SNAPSHOT_NAME = rf"([A-Z]{{2}})_(\d+)_({ISO_DATE})\.json"
 
 def listing_columns(record: str) -> list[Column]:
     """The members of the struct column ``record`` under their column names."""
-    return [F.col(record)[key].alias(name) for name, key in LISTING_KEYS.items()]
+    return [F.col(f"{record}.{key}").alias(name) for name, key in LISTING_KEYS.items()]
 
 
 def snapshot_listings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:

@@ -1,17 +1,22 @@
-"""Tiny tables of parameters and counts, built without starting Python workers."""
+"""Nested constants and tiny tables of parameters or counts, built without starting Python workers."""
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+
+def constant(value: object, data_type: DataType | str) -> Column:
+    """Nested lists and dicts as a single literal, which is far cheaper to build than one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.range(0, 1, numPartitions=1).select(F.inline(constant(records, ArrayType(struct))))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

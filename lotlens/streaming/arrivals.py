@@ -22,15 +22,15 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def replay(inputs: Inputs, table: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to fill a live table from history.
 
-    Spark streams whole files, so the rows are first laid out in ``landing``, unchanged, in enough
-    files. A restart finds them there and goes on with those it has not read.
+    Spark streams whole files. A table with too few of them is first laid out in ``landing``, with
+    its rows unchanged; a restart finds those files and goes on with the ones it has not read.
     """
-    spark = inputs.spark
-    if not filesystem.is_complete(spark, landing):
-        rows = inputs[table]
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing, mode="overwrite")
-    files = len(spark.read.schema(INPUTS[table]).parquet(landing).inputFiles())
-    return arrivals(spark, landing, table, math.ceil(files / batches))
+    spark, rows, folder = inputs.spark, inputs[table], inputs.parquet_path(table)
+    if len(rows.inputFiles()) < max(batches, 2) or not filesystem.exists(spark, folder):
+        if not filesystem.is_complete(spark, landing):
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing, "overwrite")
+        rows, folder = spark.read.schema(INPUTS[table]).parquet(landing), landing
+    return arrivals(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 from lotlens import specifications
 from lotlens.cli import all_jobs
 from lotlens.plans import documents
-from tests.helpers import assert_same_rows, specified
+from lotlens.scale import TASK_ROWS_SETTING
+from tests.helpers import assert_same_rows, settings, specified
 
 JOBS = all_jobs()
 SPECIFIED = sorted(JOBS.keys() & specifications.names())
@@ -19,6 +20,33 @@ def test_job_matches_its_sql(spark, test_data, name):
     assert_same_rows(JOBS[name](spark, folder), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "analyze_catalog",
+        "auction_scorecard",
+        "build_buyers",
+        "build_historical_lots",
+        "buyer_concentration",
+        "comparable_sales",
+        "expected_bid_backtest",
+        "market_summary",
+        "opportunity_report",
+        "premium_by_segment",
+        "relisted_contracts",
+    ],
+)
+def test_job_matches_its_sql_when_groups_are_split_and_nothing_is_broadcast(spark, test_data, name):
+    as_if_huge = {
+        TASK_ROWS_SETTING: 1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    folder = str(test_data / "sf0.01")
+    with settings(spark, as_if_huge):
+        assert_same_rows(JOBS[name](spark, folder), specified(name, folder))
+
+
 def test_ingest_catalogs_matches_its_sql_and_explains_exactly_the_errors(spark, test_data):
     folder = str(test_data / "sf0.01")
     summary = documents.ingest_catalogs(spark, folder)

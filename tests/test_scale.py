@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlens.filesystem import OwnFolder
-from lotlens.scale import medians, scratch
+from lotlens.scale import TASK_ROWS_SETTING, medians, scratch
 from lotlens.scale.components import connected_components, linked_groups
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.joins import lookup, pair_with
@@ -22,6 +22,12 @@ from tests.helpers import executed_plan, frame, settings, tuples
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
+@pytest.fixture(params=[9, 10_000], ids=["split", "whole"])
+def either_task_size(spark, request):
+    with settings(spark, {TASK_ROWS_SETTING: request.param}):
+        yield
+
+
 def awkward_groups():
     chance = random.Random(11)
     return {
@@ -41,20 +47,18 @@ def median_of(values):
     return statistics.median(known) if known else None
 
 
-@pytest.mark.parametrize("limit", [10, 10_000])
-def test_medians_are_exact(spark, monkeypatch, limit):
+def test_medians_are_exact(spark, monkeypatch, either_task_size):
     monkeypatch.setattr(medians, "CELLS", 8)
     groups = awkward_groups()
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, x double")
     found = medians.aggregate_with_medians(
-        rows.withColumn("y", -F.col("x")), ["key"], [F.count("*")], {"of_x": "x", "of_y": "y"}, limit=limit
+        rows.withColumn("y", -F.col("x")), ["key"], [F.count("*")], {"of_x": "x", "of_y": "y"}
     )
     expected = {key: (len(xs), median_of(xs), median_of([x and -x for x in xs])) for key, xs in groups.items()}
     assert {key: tuple(rest) for key, *rest in found.collect()} == expected
 
 
-@pytest.mark.parametrize("limit", [10, 10_000])
-def test_medians_before_each_period_are_exact(spark, monkeypatch, limit):
+def test_medians_before_each_period_are_exact(spark, monkeypatch, either_task_size):
     monkeypatch.setattr(medians, "CELLS", 16)
     chance, months = random.Random(2), ["2025-11", "2026-01", "2026-02", "2026-07"]
     rows = [(str(key), chance.choice(months), x) for key, values in awkward_groups().items() for x in values]
@@ -64,18 +68,18 @@ def test_medians_before_each_period_are_exact(spark, monkeypatch, limit):
         for key in map(str, awkward_groups())
         for month in months
     }
-    found = medians.medians_before(table, ["key"], "month", "x", "median", limit)
+    found = medians.medians_before(table, ["key"], "month", "x", "median")
     assert tuples(found) == sorted(row for row in expected if row[2] is not None)
 
 
-def test_a_median_without_keys_comes_with_its_other_aggregates(spark):
+def test_a_median_without_keys_comes_with_its_other_aggregates(spark, either_task_size):
     rows = spark.range(100).select(F.col("id").cast("double").alias("x"))
-    assert tuples(medians.aggregate_with_medians(rows, [], [F.count("*")], {"m": "x"}, limit=5)) == [(100, 49.5)]
+    assert tuples(medians.aggregate_with_medians(rows, [], [F.count("*")], {"m": "x"})) == [(100, 49.5)]
     assert tuples(medians.aggregate_with_medians(rows.limit(0), [], [F.count("*")], {"m": "x"})) == [(0, None)]
 
 
-@pytest.mark.parametrize(("keys", "limit"), [(["key"], 10), (["key"], 10_000), ([], 10_000)])
-def test_sequences_continue_across_slices(spark, keys, limit):
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_sequences_continue_across_slices(spark, keys, either_task_size):
     chance = random.Random(5)
     rows = [(chance.choice(["hot", "hot", "hot", "a", "z", None]), at, chance.choice([None, 1, 5])) for at in range(500)]
     expected, history = [], defaultdict(list)
@@ -88,7 +92,7 @@ def test_sequences_continue_across_slices(spark, keys, limit):
     with settings(spark, MANY_PARTITIONS):
         table = frame(spark, rows, "key string, at int, amount long")
         numbered = in_sequence(
-            table, keys, [F.desc("at")], "number", sums={"total": "amount"}, previous={"before": "amount"}, limit=limit
+            table, keys, [F.desc("at")], "number", sums={"total": "amount"}, previous={"before": "amount"}
         )
         assert tuples(numbered, "at", "number", "total", "before") == sorted(expected)
 
@@ -100,11 +104,10 @@ def test_first_per_key_discards_rows_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in executed_plan(first)
 
 
-@pytest.mark.parametrize("limit", [3, 10_000])
-def test_pairing_equals_a_left_join(spark, limit):
+def test_pairing_equals_a_left_join(spark, either_task_size):
     left = list(enumerate(["hot", "hot", "rare", "alone", None]))
     right = list(enumerate(["hot"] * 40 + ["rare", "unwanted"] + [None] * 10))
-    paired = pair_with(frame(spark, left, "a int, key string"), frame(spark, right, "b int, key string"), ["key"], ["b"], limit)
+    paired = pair_with(frame(spark, left, "a int, key string"), frame(spark, right, "b int, key string"), ["key"], ["b"])
     expected = [(a, b) for a, key in left for b in [b for b, other in right if key and key == other] or [None]]
     assert tuples(paired, "a", "b") == expected
 
