@@ -22,7 +22,8 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of the job modules that starts with ``spark, data_dir``."""
-    modules = [importlib.import_module(info.name) for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    names = [info.name for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    modules = map(importlib.import_module, names)
     return {
         name: function
         for module in (*modules, streaming_jobs)
@@ -46,7 +47,9 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     listing = "\n".join(f"  {name:26}{inspect.getdoc(jobs[name]).splitlines()[0]}" for name in sorted(jobs))
-    parser = argparse.ArgumentParser("lotlens", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
+    parser = argparse.ArgumentParser(
+        "lotlens", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
+    )
     parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("data_dir", help="the folder of input tables")
     parser.add_argument("options", nargs="*", metavar="option=value", help="such as out_dir=/data/out or limit=20")

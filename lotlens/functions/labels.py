@@ -83,4 +83,5 @@ def _or_label(text: Column, label: str) -> Column:
 def _best_mark(found: Column, values: Mapping[str, object]) -> Column:
     """The value of the earliest key of ``values`` that is among the marks ``found``."""
     marks = F.lit(list(values))
-    return F.try_element_at(F.map_from_arrays(marks, F.lit(list(values.values()))), F.get(F.array_intersect(marks, found), 0))
+    best = F.get(F.array_intersect(marks, found), 0)
+    return F.try_element_at(F.map_from_arrays(marks, F.lit(list(values.values()))), best)

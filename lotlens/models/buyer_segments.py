@@ -50,7 +50,8 @@ def segment_buyers(profiles: DataFrame, tolerance: float = 1e-4) -> DataFrame:
 
 def _strongest_share(profiles: DataFrame) -> Column:
     means, spreads = profiles.agg(F.array(*map(F.avg, SHARES)), F.array(*map(F.stddev_pop, SHARES))).first()
-    scores = F.array(*[(F.col(name) - (mean or 0)) / (spread or 1) for name, mean, spread in zip(SHARES, means, spreads, strict=True)])
+    typical = zip(SHARES, means, spreads, strict=True)
+    scores = F.array(*[(F.col(name) - (mean or 0)) / (spread or 1) for name, mean, spread in typical])
     return F.array_position(scores, F.array_max(scores)).cast("int") - 1
 
 
@@ -70,7 +71,8 @@ def _nearest(centres: Centres) -> Column:
 
     def measured(centre: Column) -> Column:
         squares = F.zip_with(F.array(*SHARES), centre["at"], lambda share, at: F.pow(share - at, 2))
-        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("distance"), centre["segment"].alias("segment"))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), centre["segment"].alias("segment"))
 
     known = [{"segment": segment, "at": at} for segment, at in centres.items()]
     return F.array_min(F.transform(constant(known, "array<struct<segment: int, at: array<double>>>"), measured))

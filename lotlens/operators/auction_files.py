@@ -87,7 +87,9 @@ def parsed_file_names(catalog_lots: DataFrame, winning_bids: DataFrame) -> DataF
 def pending_downloads(mentioned: DataFrame, download_log: DataFrame) -> DataFrame:
     """The mentioned files that no attempt has fetched, with the number of ``failed_attempts``."""
     file = ["file_id", "file_name"]
-    attempts = download_log.groupBy(*file).agg(F.count("*").alias("failed_attempts"), F.max("download_ok").alias("fetched"))
+    attempts = download_log.groupBy(*file).agg(
+        F.count("*").alias("failed_attempts"), F.max("download_ok").alias("fetched")
+    )
     tried = lookup(mentioned, attempts, file).fillna({"failed_attempts": 0, "fetched": False})
     return tried.where(~F.col("fetched")).drop("fetched")
 

@@ -28,8 +28,7 @@ def extract_winning_bids(sections: Sections) -> Extraction:
     runs = F.transform(F.split(text, rf"(?=\n[^\n]*?{_HEADER})"), _buyer_run)
     named = F.filter(runs, lambda run: run["buyer"] != "")
     bids = F.flatten(F.transform(named, lambda run: F.transform(run["lines"], lambda line: _bid(run["buyer"], line))))
-    checked = F.transform(bids, lambda bid: bid.withField("readable", all_of(bid[name].isNotNull() for name in AMOUNTS)))
-    return Extraction.run(sections, checked, _with_opening_buyer)
+    return Extraction.run(sections, F.transform(bids, _checked), _with_opening_buyer)
 
 
 def may_hold_bids() -> Column:
@@ -45,7 +44,9 @@ def _tagged_lines(page: Column) -> Column:
 
 def _buyer_run(text: Column) -> Column:
     return F.struct(
-        F.regexp_extract(text, _HEADER, 1).alias("buyer"), F.regexp_extract_all(text, F.lit(_BID_LINE), 0).alias("lines")
+        F.regexp_extract(text, _HEADER, 1).alias("buyer"), F.regexp_extract_all(text, F.lit(_BID_LINE), 0).alias(
+            "lines"
+        )
     )
 
 
@@ -55,6 +56,10 @@ def _bid(buyer: Column, line: Column) -> Column:
     return F.struct(page.cast("int").alias("page"), buyer.alias(BUYER), lot.alias("lote"), *amounts)
 
 
+def _checked(bid: Column) -> Column:
+    return bid.withField("readable", all_of(bid[name].isNotNull() for name in AMOUNTS))
+
+
 def _with_opening_buyer(sections: DataFrame) -> DataFrame:
     """Start each section with the last buyer that an earlier section named."""
     named = F.regexp_extract_all(section_text(), F.lit(rf"{_HEADER}[^\r\n]*"), 1)

@@ -60,11 +60,12 @@ def top_buyers(buyers: DataFrame, measure: str = "lance_total", count: int = 15)
 
 def top_buyer_share(buyers: DataFrame, count: int = 6) -> DataFrame:
     """The combined share of the largest buyers and the lots of the first three; no row with fewer."""
+    rank = F.col("buyer_rank")
     podium = ("first_lots", "second_lots", "third_lots")
     summary = top_buyers(buyers, count=count).agg(
         F.count("*").alias("top_buyers"),
         F.sum("share").alias("top_share"),
-        *[F.max(F.when(F.col("buyer_rank") == rank, F.col("lotes"))).alias(name) for rank, name in enumerate(podium, 1)],
+        *[F.max(F.when(rank == place, F.col("lotes"))).alias(name) for place, name in enumerate(podium, 1)],
     )
     return summary.where(F.col("top_buyers") >= len(podium))
 

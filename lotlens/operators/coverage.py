@@ -100,7 +100,8 @@ def value_counts(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """How often each label of each attribute occurs, ranked. Meant for columns with a closed set of labels."""
     labels = rows.unpivot([], list(attributes), "attribute", "label")
     counts = labels.groupBy("attribute", "label").agg(F.count("*").alias("frequency"))
-    return counts.withColumn("label_rank", F.row_number().over(Window.partitionBy("attribute").orderBy(F.desc("frequency"), "label")))
+    by_frequency = Window.partitionBy("attribute").orderBy(F.desc("frequency"), "label")
+    return counts.withColumn("label_rank", F.row_number().over(by_frequency))
 
 
 def _offer_figures(lots: DataFrame) -> list[DataFrame]:

@@ -18,9 +18,11 @@ def price_quantiles(catalog_lots: DataFrame, rank_error: float = 0.001) -> DataF
     priced = classify(catalog_lots.where(F.col("valor_minimo").isNotNull() & (F.col("peso_g") > 0)))
     values = priced.select(_also_overall("gold_purity"), per_gram("valor_minimo").alias("value"))
     summaries = values.groupBy("gold_purity").agg(
-        F.count("*").alias("lots"), F.percentile_approx("value", list(QUANTILES.values()), round(1 / rank_error)).alias("at")
+        F.count("*").alias("lots"),
+        F.percentile_approx("value", list(QUANTILES.values()), round(1 / rank_error)).alias("quantiles"),
     )
-    return summaries.select("gold_purity", "lots", *[F.col("at")[index].alias(name) for index, name in enumerate(QUANTILES)])
+    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    return summaries.select("gold_purity", "lots", *quantiles)
 
 
 def distinct_coverage(catalog_lots: DataFrame, precision: int = 14) -> DataFrame:
@@ -37,14 +39,20 @@ def distinct_coverage(catalog_lots: DataFrame, precision: int = 14) -> DataFrame
     monthly = (
         issued_lots(catalog_lots)
         .groupBy(F.substring("issued", 1, 6).alias("issue_month"))
-        .agg(F.count("*").alias("rows"), *[F.hll_sketch_agg(value, precision).alias(name) for name, value in hashes.items()])
+        .agg(
+            F.count("*").alias("rows"),
+            *[F.hll_sketch_agg(value, precision).alias(name) for name, value in hashes.items()],
+        )
     )
     at_least_overall = literal_table(catalog_lots.sparkSession, [(OVERALL, 0)], "issue_month string, rows bigint")
     return (
         monthly.select(_also_overall("issue_month"), "rows", *hashes)
         .unionByName(at_least_overall, allowMissingColumns=True)
         .groupBy("issue_month")
-        .agg(F.sum("rows").alias("catalog_rows"), *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in hashes])
+        .agg(
+            F.sum("rows").alias("catalog_rows"),
+            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in hashes],
+        )
     )
 
 

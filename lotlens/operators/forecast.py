@@ -73,7 +73,8 @@ def comparable_sales(lots: DataFrame, lances: DataFrame, lightest: float = 0.9,
     ends = lots.where(grams > 0).select(*weighed).distinct().select("*", F.explode(range_ends).alias("side", "at"))
     line = stage(sales.unionByName(ends, allowMissingColumns=True))
 
-    running = in_sequence(line, DIMENSIONS, ["at", "side", "peso_g"], "place", sums={"all_bids": "bids", "all_paid": "paid"})
+    sums = {"all_bids": "bids", "all_paid": "paid"}
+    running = in_sequence(line, DIMENSIONS, ["at", "side", "peso_g"], "place", sums=sums)
 
     def between_ends(total: str) -> Column:
         return F.sum(F.when(F.col("side") == closes, F.col(total)).otherwise(-F.col(total)))
@@ -94,8 +95,9 @@ def comparable_sales(lots: DataFrame, lances: DataFrame, lightest: float = 0.9,
 
 def _expected_ratios(lots: DataFrame, ratios: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     # Bounded by the label vocabularies. One joined key lets all three lookups share one broadcast.
-    table = F.broadcast(ratios.select(*keys, F.concat_ws(":", "dimension", "segment").alias("_segment"), "median_ratio"))
+    table = F.broadcast(ratios.select(*keys, F.concat_ws(":", *SEGMENT).alias("_segment"), "median_ratio"))
     for dimension, name in EXPECTED_RATIOS.items():
-        found = lookup(lots.withColumn("_segment", F.concat_ws(":", F.lit(dimension), dimension)), table, [*keys, "_segment"])
+        keyed = lots.withColumn("_segment", F.concat_ws(":", F.lit(dimension), dimension))
+        found = lookup(keyed, table, [*keys, "_segment"])
         lots = found.withColumn(name, F.coalesce("median_ratio", F.lit(DEFAULT_RATIO))).drop("_segment", "median_ratio")
     return lots.withColumn("expected_ratio", sum(map(F.col, EXPECTED_RATIOS.values())) / len(EXPECTED_RATIOS))

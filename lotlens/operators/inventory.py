@@ -82,12 +82,12 @@ def parse_summary(manifest: DataFrame, catalogs: Extraction) -> DataFrame:
     reserves = catalogs.rows().groupBy("path").agg(F.sum("valor_minimo").alias("reserve_total"))
     files = lookup(manifest, catalogs.documents().join(reserves, "path", "left"), ["path"])
     rows, error = F.col("rows"), F.col("error")
-    status = first_case([(rows.isNull(), "missing"), (error.isNotNull(), "error"), (rows == 0, "no_catalog_rows")], "parsed")
+    failures = [(rows.isNull(), "missing"), (error.isNotNull(), "error"), (rows == 0, "no_catalog_rows")]
     return files.select(
         "file_id",
         "tipo",
         "path",
-        status.alias("status"),
+        first_case(failures, "parsed").alias("status"),
         F.coalesce(rows, F.lit(0)).alias("lot_rows"),
         "reserve_total",
         error.alias("detail"),
@@ -114,4 +114,5 @@ def _openings(sections: DataFrame) -> DataFrame:
     counts = sections.groupBy("path").agg(F.sum(F.size("pages.page")).alias("page_count"))
     starts = sections.withColumn("pages", F.slice("pages", 1, OPENING_PAGES))
     leading = top_per_key(starts, ["path"], ["section"], OPENING_PAGES, "place")
-    return counts.join(leading.groupBy("path").agg(F.sort_array(F.flatten(F.collect_list("pages"))).alias("pages")), "path")
+    openings = leading.groupBy("path").agg(F.sort_array(F.flatten(F.collect_list("pages"))).alias("pages"))
+    return counts.join(openings, "path")

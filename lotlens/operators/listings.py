@@ -37,6 +37,10 @@ def with_match_keys(rows: DataFrame, lot: str = "numero_do_lote", contract: str
     return rows.withColumns({"lot_key": match_key(lot), "contract_key": match_key(contract)})
 
 
+def search_url(base_url: str = BASE_URL) -> Column:
+    return F.lit(f"{base_url}/busca")
+
+
 def resolve_links(listings: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """Make the image paths absolute, and add links to the notice, the catalog and the search page."""
 
@@ -47,7 +51,7 @@ def resolve_links(listings: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     def document(name: str) -> Column:
         return F.when(trimmed(name) != "", F.concat(F.lit(f"{base_url}/pdf/"), name, F.lit(".pdf")))
 
-    links = dict(zip(LINKS, [document("edital"), document("catalogo"), F.lit(f"{base_url}/busca")], strict=True))
+    links = dict(zip(LINKS, [document("edital"), document("catalogo"), search_url(base_url)], strict=True))
     return listings.withColumns({name: image(name) for name in IMAGES} | links)
 
 

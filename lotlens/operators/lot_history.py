@@ -22,7 +22,8 @@ COMPARED = ("contrato", "valor_minimo", "peso_g")
 def with_issue(rows: DataFrame, name: str) -> DataFrame:
     """Add the ``auction`` and ``issued`` stamp of the file in the column ``name``; null without an ID."""
     identified = rows.withColumn("_file_id", file_ids.file_id(name))
-    return identified.withColumns({"auction": file_ids.stem("_file_id"), "issued": file_ids.issued("_file_id")}).drop("_file_id")
+    parts = {"auction": file_ids.stem("_file_id"), "issued": file_ids.issued("_file_id")}
+    return identified.withColumns(parts).drop("_file_id")
 
 
 def issued_rows(rows: DataFrame, name: str) -> DataFrame:
@@ -53,7 +54,8 @@ def newer_offers(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     known = F.col("stored_issue")
     compared = arrivals.join(stored.select(*LOT, F.col("issued").alias("stored_issue")), LOT, "left")
     changes = compared.where(known.isNull() | (F.col("issued") > known))
-    return changes.select(*LOT, "issued", *LOT_VALUES, F.nvl2(known, F.lit("updated"), F.lit("inserted")).alias("outcome"))
+    outcome = F.when(known.isNull(), "inserted").otherwise("updated")
+    return changes.select(*LOT, "issued", *LOT_VALUES, outcome.alias("outcome"))
 
 
 def mark_sold(offers: DataFrame, winning_bids: DataFrame) -> DataFrame:
@@ -92,7 +94,8 @@ def catalog_revisions(catalog_lots: DataFrame) -> DataFrame:
     def last_row(side: str) -> Column:
         return F.max_by(F.struct(*COMPARED), F.when(F.col("side") == side, F.col("row_no"))).alias(side)
 
-    compared = lookup(lots, roles, version, "inner").groupBy("auction", "update", "lote").agg(last_row("old"), last_row("new"))
+    sided = lookup(lots, roles, version, "inner")
+    compared = sided.groupBy("auction", "update", "lote").agg(last_row("old"), last_row("new"))
     old, new = F.col("old"), F.col("new")
     return compared.where(~old.eqNullSafe(new)).select(
         "auction",
@@ -109,7 +112,8 @@ def relisted_contracts(catalog_lots: DataFrame, winning_bids: DataFrame) -> Data
     offers = stage(sold.select("contrato", *LOT, "issued", "valor_minimo", "sold"))
     spans = offers.groupBy("contrato").agg((F.min("auction") < F.max("auction")).alias("relisted"))
     relisted = lookup(offers, spans.where("relisted"), ["contrato"], "left_semi")
-    numbered = in_sequence(relisted, ["contrato"], ["issued", *LOT], "offer_no", previous={"previous_valor_minimo": "valor_minimo"})
+    previous = {"previous_valor_minimo": "valor_minimo"}
+    numbered = in_sequence(relisted, ["contrato"], ["issued", *LOT], "offer_no", previous=previous)
     return numbered.select(
         "contrato",
         F.col("offer_no").cast("int"),
@@ -126,7 +130,8 @@ def auction_scorecard(catalog_lots: DataFrame, winning_bids: DataFrame) -> DataF
     """Per auction: what was offered, what sold, at what ratio, and the share of its largest buyer."""
     sales = first_per_key(issued_bids(winning_bids), LOT, [F.desc("lance"), "row_no"]).select(*LOT, BUYER, "lance")
     offers = newest_offers(catalog_lots).select(*LOT, "valor_minimo")
-    lots = stage(offers.join(sales, LOT, "left").select("auction", BUYER, "valor_minimo", "lance", bid_ratio().alias("ratio")))
+    outcomes = offers.join(sales, LOT, "left").withColumn("ratio", bid_ratio())
+    lots = stage(outcomes.drop("lote"))
 
     totals = [
         F.count("*").alias("lots"),
@@ -149,7 +154,10 @@ def trace_pieces(catalog_lots: DataFrame) -> DataFrame:
     which survives a corrected contract number.
     """
     rows = with_issue(catalog_lots, "pdf_path").select(
-        "row_no", "auction", non_empty("contrato").alias("contrato"), F.concat("auction", F.lit(" "), "lote").alias("offer")
+        "row_no",
+        "auction",
+        non_empty("contrato").alias("contrato"),
+        F.concat("auction", F.lit(" "), "lote").alias("offer"),
     )
     linked = linked_groups(rows, "contrato", "offer", "row_no", "piece")
     pieces = linked.groupBy("piece").agg(

@@ -100,7 +100,8 @@ def sweet_spots(historical_lots: DataFrame, lances: DataFrame) -> DataFrame:
 def gem_value(lances: DataFrame) -> DataFrame:
     """Prices per gram and ratios of sold lots with and without gems."""
     bucket = F.when(F.col("gem_group") == rules.NO_GEMS, rules.NO_GEMS).otherwise(rules.WITH_GEMS)
-    bids = lances.select(bucket.alias("gem_bucket"), per_gram("valor_minimo").alias("minimo_por_g"), "total_por_g", "ratio")
+    reserve_per_gram = per_gram("valor_minimo").alias("minimo_por_g")
+    bids = lances.select(bucket.alias("gem_bucket"), reserve_per_gram, "total_por_g", "ratio")
     medians = {"median_min_per_g": "minimo_por_g", **_MEDIAN_PAID}
     buckets = aggregate_with_medians(bids, ["gem_bucket"], [_lots(), _avg_ratio()], medians)
     return buckets.select("gem_bucket", "lots", *medians, "avg_ratio")
@@ -134,21 +135,24 @@ def top_segments(lances: DataFrame, current_lots: DataFrame) -> DataFrame:
     on_offer = current_lots.groupBy(F.lit("type_offer"), "item_type").agg(F.sum("valor_minimo"), _lots())
 
     order = [F.round("measure", 6).desc_nulls_last(), "segment"]
-    ranked = top_per_key(by_label.union(by_state).union(on_offer), ["chart"], order, max(CHARTS.values()), "segment_rank")
+    charts = by_label.union(by_state).union(on_offer)
+    ranked = top_per_key(charts, ["chart"], order, max(CHARTS.values()), "segment_rank")
     shown = F.map_from_arrays(F.lit(list(CHARTS)), F.lit(list(CHARTS.values())))[F.col("chart")]
     return ranked.where(F.col("segment_rank") <= shown).select("chart", "segment_rank", "segment", "measure", "lots")
 
 
 def monthly_price_trend(lances: DataFrame) -> DataFrame:
     """The price paid per gram in each month and purity, and its change from the calendar month before."""
-    bids = lances.select("gold_purity", F.trunc("auction_date", "month").alias("month"), "total", "peso_g", "total_por_g")
+    month = F.trunc("auction_date", "month").alias("month")
+    bids = lances.select("gold_purity", month, "total", "peso_g", "total_por_g")
     months = aggregate_with_medians(
         bids.dropna(),
         ["gold_purity", "month"],
         [_lots(), (F.sum("total") / F.sum("peso_g")).alias("weighted_total_per_g")],
         _MEDIAN_PAID,
     )
-    month_before = Window.partitionBy("gold_purity").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-1, -1)
+    month_number = F.year("month") * 12 + F.month("month")
+    month_before = Window.partitionBy("gold_purity").orderBy(month_number).rangeBetween(-1, -1)
     return months.select(
         "gold_purity",
         month_of("month").alias("auction_month"),

@@ -92,7 +92,8 @@ def within(value: Column | str, low: object = None, high: object = None) -> list
 def screen_each(lots: DataFrame, profiles: Mapping[str, Criteria], label: str) -> DataFrame:
     """Each lot once per profile that it meets, named in the column ``label``. Reads the lots once."""
     met = F.array(*[F.when(criteria.condition(), name) for name, criteria in profiles.items()])
-    return lots.withColumn("_met", met).select(F.explode_outer("_met").alias(label), *lots.columns).dropna(subset=[label])
+    tested = lots.withColumn("_met", met).select(F.explode_outer("_met").alias(label), *lots.columns)
+    return tested.dropna(subset=[label])
 
 
 def report_order(sort_by: str) -> tuple[str, ...]:

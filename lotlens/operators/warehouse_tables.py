@@ -16,7 +16,7 @@ from lotlens.functions.text import or_empty
 from lotlens.operators.auction_files import auctions_with_reports, with_file
 from lotlens.operators.classification import with_features
 from lotlens.operators.forecast import expected_bids, segment_ratios
-from lotlens.operators.listings import BASE_URL, IMAGES, LINKS, MATCH_KEYS, resolve_links, with_match_keys
+from lotlens.operators.listings import BASE_URL, IMAGES, LINKS, MATCH_KEYS, resolve_links, search_url, with_match_keys
 from lotlens.operators.valuation import bid_metrics, per_gram, score_opportunities
 from lotlens.scale.joins import lookup, pair_with
 from lotlens.scale.ordering import first_per_key
@@ -114,6 +114,7 @@ def build_current_lots(
             "current_file_id": file_ids.file_id("history_file_id"),
             "data_inicio_norm": find_date("data_inicio"),
             "data_fim_norm": find_date("data_fim"),
+            "listing_search_url": search_url(base_url),
             "minimo_por_g": per_gram("valor_minimo"),
         }
     )
@@ -125,10 +126,11 @@ def open_lots(current_lots: DataFrame, as_of: datetime.date) -> DataFrame:
 
 
 def current_opportunities(current_lots: DataFrame, lances: DataFrame, as_of: datetime.date) -> DataFrame:
-    """The open lots with their expected bid, their score, and a text by which to find them online."""
+    """The open lots with their expected bid, their score, and where and by what text to find them online."""
     lots = score_opportunities(expected_bids(open_lots(current_lots, as_of), segment_ratios(lances)))
     parts = map(or_empty, ("uf", "cidade", "lote", "contrato"))
-    return lots.withColumn("listing_lookup_text", F.format_string("%s %s lote %s contrato %s", *parts))
+    lookup_text = F.format_string("%s %s lote %s contrato %s", *parts)
+    return lots.withColumns({"listing_oficial_url": F.col("listing_search_url"), "listing_lookup_text": lookup_text})
 
 
 def _recency() -> list[Column]:

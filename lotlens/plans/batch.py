@@ -35,7 +35,13 @@ def post_collection_run(
     its outputs, so a stopped run is completed by starting it again.
     """
     batch = _Batch(spark, data_dir, Outputs(spark, out_dir), as_of, pricing)
-    steps = (batch.analyze_results, batch.ingest_catalogs, batch.gold_report, batch.heavy_gold_report, batch.build_warehouse)
+    steps = (
+        batch.analyze_results,
+        batch.ingest_catalogs,
+        batch.gold_report,
+        batch.heavy_gold_report,
+        batch.build_warehouse,
+    )
     log, counts = _RunLog(spark, batch.outputs.path("logs")), []
     log.note("start")
     for number, step in enumerate(steps, 1):
@@ -75,9 +81,10 @@ class _Batch:
         return self._report("heavy_gold_report", HEAVY_GOLD)
 
     def build_warehouse(self) -> dict[str, DataFrame]:
+        lots, bids = self._numbered("results/result_catalog_lots"), self._numbered("results/matched_bids")
         parsed = {
-            "catalog_lots": self._numbered("results/result_catalog_lots").withColumnRenamed("path", "pdf_path"),
-            "winning_bids": self._numbered("results/matched_bids").withColumnRenamed("source_file", "source_file_resultado"),
+            "catalog_lots": lots.withColumnRenamed("path", "pdf_path"),
+            "winning_bids": bids.withColumnRenamed("source_file", "source_file_resultado"),
             "current_catalog": self._current_catalog,
         }
         folder = self.outputs.path("warehouse")
@@ -89,7 +96,8 @@ class _Batch:
 
     def _report(self, name: str, criteria: Criteria) -> dict[str, DataFrame]:
         inputs = Derived(self.spark, self.data_dir, {"current_catalog": self._current_catalog})
-        return {name: reports.write_report(inputs, Outputs(self.spark, self.outputs.path(name)), self.pricing, criteria)}
+        outputs = Outputs(self.spark, self.outputs.path(name))
+        return {name: reports.write_report(inputs, outputs, self.pricing, criteria)}
 
     @cached_property
     def _current_catalog(self) -> DataFrame:

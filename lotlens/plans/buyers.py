@@ -21,14 +21,18 @@ def buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all buyers by spending, with each one's share and the running share of the market."""
     ranked = buyers.buyer_concentration(buyer_summary(spark, data_dir))
-    return ranked.select("buyer_rank", BUYER, "lotes", "lance_total", "total_com_tarifa", "lance_medio", "share", "cumulative_share")
+    spending = ["lotes", "lance_total", "total_com_tarifa", "lance_medio"]
+    return ranked.select("buyer_rank", BUYER, *spending, "share", "cumulative_share")
 
 
-def top_buyers(spark: SparkSession, data_dir: str, sort_by: Sequence[str] = tuple(buyers.RANKINGS), limit: int = 15) -> DataFrame:
+def top_buyers(
+    spark: SparkSession, data_dir: str, sort_by: Sequence[str] = tuple(buyers.RANKINGS), limit: int = 15
+) -> DataFrame:
     """List the leading buyers by value, lots, premium, ratio and share."""
     summary = buyer_summary(spark, data_dir)
     leaders = stack({measure: buyers.top_buyers(summary, measure, limit) for measure in sort_by}, "sort_by")
-    return leaders.select("sort_by", "buyer_rank", BUYER, "buyer_kind", "lotes", "lance_total", "premium_medio", "ratio_medio", "share")
+    measures = ["lotes", "lance_total", "premium_medio", "ratio_medio", "share"]
+    return leaders.select("sort_by", "buyer_rank", BUYER, "buyer_kind", *measures)
 
 
 def top_buyer_share(spark: SparkSession, data_dir: str, limit: int = 6) -> DataFrame:
@@ -44,7 +48,8 @@ def buyer_detail(spark: SparkSession, data_dir: str, buyer: str | None = None, l
     largest = stage(buyers.buyer_detail(data["winning_bids"], chosen, limit))
     wins = build_lances(largest, data.files(largest.select("source_file_resultado")))
     lot = ["uf", "cidade", "auction_date", "lote", "contrato", "item_type", "material", "gold_purity"]
-    return wins.select("bid_rank", "row_no", BUYER, *lot, "lance", "total", "premium_vs_minimo", "total_por_g", "descricao")
+    prices = ["lance", "total", "premium_vs_minimo", "total_por_g"]
+    return wins.select("bid_rank", "row_no", BUYER, *lot, *prices, "descricao")
 
 
 def approx_dominant_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

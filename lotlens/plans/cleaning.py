@@ -20,14 +20,16 @@ def parse_listing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listing texts: tidy spacing for display, bare capitals for rules, and keys for matching."""
     keyed = listings.with_match_keys(read_input(spark, data_dir, "listings"))
-    return keyed.select("row_no", spaced("de_contrato").alias("spaced"), folded("de_contrato").alias("folded"), *listings.MATCH_KEYS)
+    texts = [spaced("de_contrato").alias("spaced"), folded("de_contrato").alias("folded")]
+    return keyed.select("row_no", *texts, *listings.MATCH_KEYS)
 
 
 def normalize_listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dates in the free-form date texts of all listings."""
+    texts = ("data_inicio", "data_fim", "data_de_lance", "data_resultado")
     return read_input(spark, data_dir, "listings").select(
         "row_no",
-        *[find_date(name).alias(f"{name}_norm") for name in ("data_inicio", "data_fim", "data_de_lance", "data_resultado")],
+        *[find_date(name).alias(f"{name}_norm") for name in texts],
         find_date("data_fim", day_first=True).alias("data_fim_day_first"),
     )
 
@@ -62,7 +64,9 @@ def merge_file_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Derived(spark, data_dir)
     merged = auction_files.merge_file_indexes(data["download_log"], stage(data.result_index()))
     attempt = ["log_row_no", "uf", "cidade", "codigo_cidade", "file_name", "download_ok", "path"]
-    return merged.select("file_id", *attempt, "tipo_arquivo", "co_leilao", "dt_inicio", "dt_fim", "codigo_centralizadora")
+    return merged.select(
+        "file_id", *attempt, "tipo_arquivo", "co_leilao", "dt_inicio", "dt_fim", "codigo_centralizadora"
+    )
 
 
 def assign_auction_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ def refresh_cities(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return outputs.write("cities", api_responses.merge_cities(inputs["cities"], fresh))
 
 
-def load_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_per_answer: int | None = None) -> DataFrame:
+def load_periods(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_per_answer: int | None = None
+) -> DataFrame:
     """Read each city's saved bidding windows, whatever their keys and date forms. Stores ``periods``."""
     periods = api_responses.periods(read_input(spark, data_dir, "api_responses"), max_per_answer)
     return Outputs(spark, out_dir).write("periods", periods)
@@ -65,7 +67,10 @@ def harvest_result_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     inputs = Inputs(spark, data_dir)
     mentions = stage(result_payloads.mentions_per_payload(inputs.spread("result_payloads")))
-    tables = {"mentioned_files": result_payloads.mentioned_files(mentions), "payload_status": result_payloads.payload_status(mentions)}
+    tables = {
+        "mentioned_files": result_payloads.mentioned_files(mentions),
+        "payload_status": result_payloads.payload_status(mentions),
+    }
     return pending_downloads(Outputs(spark, out_dir).write_all(tables)["mentioned_files"], inputs["download_log"])
 
 

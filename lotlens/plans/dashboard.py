@@ -90,7 +90,8 @@ def search_history(
 def facet_values(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
     """List the values and date bounds that the filters for open lots and past lots can offer."""
     data = Derived(spark, data_dir)
-    current = coverage.facet_values(open_lots(data.current_lots(), as_of), F.col("data_inicio_norm"), F.col("data_fim_norm"))
+    still_open = open_lots(data.current_lots(), as_of)
+    current = coverage.facet_values(still_open, F.col("data_inicio_norm"), F.col("data_fim_norm"))
     history = coverage.facet_values(data.historical_lots(), history_date(), history_date())
     return stack({"current": current, "history": history}, "source")
 

@@ -124,12 +124,16 @@ def merge_catalog_results(spark: SparkSession, data_dir: str, out_dir: str | Non
     sections = _sections(Inputs(spark, data_dir))
     lots, bids = extract_catalog_lots(sections).rows(), extract_winning_bids(sections).rows()
     stored = outputs.write_all({"catalog_lots": inventory.catalog_table(lots), "bids": bids})
-    merged = outputs.write("merged", matching.match_catalog_to_bids(stored["catalog_lots"].drop("raw_text"), stored["bids"]))
+    pairs = matching.match_catalog_to_bids(stored["catalog_lots"].drop("raw_text"), stored["bids"])
+    merged = outputs.write("merged", pairs)
     sources = ["catalog_path", "catalog_seq", "result_path", "result_seq"]
-    return merged.select(*sources, "lote", "contrato", "valor_minimo", BUYER, "lance", "total", "vendido", "agio_vs_minimo")
+    sale = [BUYER, "lance", "total", "vendido", "agio_vs_minimo"]
+    return merged.select(*sources, "lote", "contrato", "valor_minimo", *sale)
 
 
-def analyze_results(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str = PAST_AUCTIONS) -> DataFrame:
+def analyze_results(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str = PAST_AUCTIONS
+) -> DataFrame:
     """Match the winning bids in a folder of past auctions' documents to the latest catalogs there.
 
     Stores ``result_catalog_lots``, ``result_bids`` and ``extraction_summary`` first, so that they can

@@ -22,7 +22,9 @@ BID_RATIO_MODEL = "bid_ratio_model"
 SALE_CHANCE_MODEL = "sale_chance_model"
 
 
-def learn_bid_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "20260201000000") -> DataFrame:
+def learn_bid_ratio(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "20260201000000"
+) -> DataFrame:
     """Learn the winning bid over the reserve from reports issued before ``cutoff``, and save the model.
 
     Returns each later bid's true ratio beside the three-median rule's and the model's.
@@ -32,12 +34,15 @@ def learn_bid_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = No
     model = lot_outcomes.fit_bid_ratio(bids.where(early))
     model.write().overwrite().save(Outputs(spark, out_dir).path(BID_RATIO_MODEL))
 
-    baseline = forecast.expected_bids(classify(bids.where(~early)), forecast.segment_ratios(classify(bids.where(early))))
+    medians = forecast.segment_ratios(classify(bids.where(early)))
+    baseline = forecast.expected_bids(classify(bids.where(~early)), medians)
     predicted = lot_outcomes.predict_bid_ratio(model, baseline)
     return predicted.select("row_no", "ratio", F.col("expected_ratio").alias("baseline_ratio"), "predicted_ratio")
 
 
-def learn_sale_chance(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "20260101000000") -> DataFrame:
+def learn_sale_chance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "20260101000000"
+) -> DataFrame:
     """Learn which lots sell from auctions first catalogued before ``cutoff``, and save the model.
 
     Returns the lots of later auctions with their fate and predicted chance. Auctions without any
@@ -52,7 +57,8 @@ def learn_sale_chance(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     model = lot_outcomes.fit_sale_chance(offers.where("early"))
     model.write().overwrite().save(Outputs(spark, out_dir).path(SALE_CHANCE_MODEL))
-    return lot_outcomes.predict_sale_chance(model, offers.where(~F.col("early"))).select(*lot_history.LOT, "sold", "sale_chance")
+    predicted = lot_outcomes.predict_sale_chance(model, offers.where(~F.col("early")))
+    return predicted.select(*lot_history.LOT, "sold", "sale_chance")
 
 
 def predict_current_lots(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -62,7 +68,8 @@ def predict_current_lots(spark: SparkSession, data_dir: str, model_dir: str | No
     """
     models = Outputs(spark, model_dir)
     if model_dir is None:
-        run_together(spark, {job: partial(job, spark, data_dir, models.folder) for job in (learn_bid_ratio, learn_sale_chance)})
+        learners = (learn_bid_ratio, learn_sale_chance)
+        run_together(spark, {learn: partial(learn, spark, data_dir, models.folder) for learn in learners})
     lots = Inputs(spark, data_dir).spread("current_catalog")
     lots = lot_outcomes.predict_bid_ratio(LinearRegressionModel.load(models.path(BID_RATIO_MODEL)), lots)
     lots = lot_outcomes.predict_sale_chance(LogisticRegressionModel.load(models.path(SALE_CHANCE_MODEL)), lots)

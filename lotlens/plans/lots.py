@@ -63,4 +63,5 @@ def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each current lot from all past sales of the same kind and about the same weight."""
     data = Derived(spark, data_dir)
     lots = stage(data.labelled_catalog().select("row_no", *DIMENSIONS, "peso_g"))
-    return forecast.comparable_sales(lots, data.labelled_bids()).select("row_no", "comparables", "avg_total_per_g", "estimated_total")
+    valued = forecast.comparable_sales(lots, data.labelled_bids())
+    return valued.select("row_no", "comparables", "avg_total_per_g", "estimated_total")

@@ -49,7 +49,8 @@ def listing_visibility(spark: SparkSession, data_dir: str, out_dir: str | None =
     merged = outputs.write("merged", listings.listing_visibility(inputs["current_catalog"], inputs["listings"]))
     visible = F.col("visivel_na_vitrine")
     outputs.write_all({"visible": merged.where(visible), "catalog_only": merged.where(~visible)})
-    return merged.select(*_PAIR, "lote", "contrato", "valor_minimo", "nu_contrato", "valor", "catalogo", "url_imagem_capa", visible)
+    listing = ["nu_contrato", "valor", "catalogo", "url_imagem_capa"]
+    return merged.select(*_PAIR, "lote", "contrato", "valor_minimo", *listing, visible)
 
 
 def opportunity_report(
@@ -77,7 +78,9 @@ def search_text(spark: SparkSession, data_dir: str, searches: Mapping[str, Crite
 
 
 def filter_lots(
-    spark: SparkSession, data_dir: str, profiles: Mapping[str, Criteria] = SAVED_PROFILES, pricing: Pricing = DEFAULT_PRICING
+    spark: SparkSession, data_dir: str, profiles: Mapping[
+        str, Criteria
+    ] = SAVED_PROFILES, pricing: Pricing = DEFAULT_PRICING
 ) -> DataFrame:
     """Screen current lots against buying profiles, all profiles in one pass."""
     found = screening.screen_each(_appraised_and_listed(Inputs(spark, data_dir), pricing), profiles, "profile")

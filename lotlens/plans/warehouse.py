@@ -28,17 +28,21 @@ def build_lances(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     lances = Outputs(spark, out_dir).write("lances", Derived(spark, data_dir).lances())
     auction = ["result_file_id", "auction_key", "auction_date", "uf", "cidade", "co_leilao"]
     bid = [BUYER, "lote", "contrato", "descricao", "lance", "total", "valor_minimo", "peso_g"]
-    return lances.select("row_no", *auction, *bid, "premium_vs_minimo", "ratio", "lance_por_g", "total_por_g", *FEATURES)
+    metrics = ["premium_vs_minimo", "ratio", "lance_por_g", "total_por_g"]
+    return lances.select("row_no", *auction, *bid, *metrics, *FEATURES)
 
 
 def build_historical_lots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``historical_lots``: each past lot's latest version, labels and sale status."""
     lots = Outputs(spark, out_dir).write("historical_lots", Derived(spark, data_dir).historical_lots())
     lot = ["auction_key", "lote", *LOT_VALUES, "uf", "cidade", "co_leilao", "catalog_date", *FEATURES]
-    return lots.select("row_no", "bid_row_no", *lot, *warehouse_tables.SALE_COLUMNS, "sold", "auction_has_results", "sale_status")
+    outcome = [*warehouse_tables.SALE_COLUMNS, "sold", "auction_has_results", "sale_status"]
+    return lots.select("row_no", "bid_row_no", *lot, *outcome)
 
 
-def build_current_lots(spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = BASE_URL) -> DataFrame:
+def build_current_lots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = BASE_URL
+) -> DataFrame:
     """Build the table ``current_lots``: active catalogs' rows with place, dates, links and labels."""
     lots = Outputs(spark, out_dir).write("current_lots", Derived(spark, data_dir).current_lots(base_url))
     place = ["uf", "cidade", "codigo_cidade", "data_inicio_norm", "data_fim_norm"]
@@ -77,7 +81,8 @@ def export_tables(
     """Export the current catalog and the listings in each format, and show what the exports read back as."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     tables = {name: inputs[name] for name in ("current_catalog", "listings")}
-    exports = run_together(spark, {name: partial(Outputs(spark, outputs.path(name), name).write_all, tables) for name in formats})
+    folders = {name: Outputs(spark, outputs.path(name), file_format=name) for name in formats}
+    exports = run_together(spark, {name: partial(folder.write_all, tables) for name, folder in folders.items()})
 
     def read_back(table: str) -> DataFrame:
         copies = stack({name: exported[table] for name, exported in exports.items()}, "file_format")

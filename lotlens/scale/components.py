@@ -39,7 +39,9 @@ def linked_groups(rows: DataFrame, first: str, second: str, row_id: str, group:
     components = connected_components(anchored.select(first, "_anchor"))
 
     labelled = _relabelled(anchored.withColumn(group, F.coalesce(first, "_anchor")), group, components)
-    names = [F.concat(F.lit(f"{kind}:"), F.col(name).cast("string")) for kind, name in enumerate((group, second, row_id))]
+    # Rows that reach no value of the first key are grouped by the second, or else stand alone.
+    fallbacks = enumerate((group, second, row_id))
+    names = [F.concat(F.lit(f"{kind}:"), F.col(name).cast("string")) for kind, name in fallbacks]
     return labelled.withColumn(group, F.coalesce(*names)).drop("_anchor")
 
 

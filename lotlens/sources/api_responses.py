@@ -46,7 +46,8 @@ def cities(responses: DataFrame, known_states: DataFrame) -> DataFrame:
 def merge_cities(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh cities replace or join the stored ones, with what happened to each as ``outcome``."""
     values = F.struct("nome", "sigla_uf", "source_uf")
-    both = stored.select("codigo", values.alias("old")).join(fresh.select("codigo", values.alias("new")), "codigo", "full")
+    before, after = stored.select("codigo", values.alias("old")), fresh.select("codigo", values.alias("new"))
+    both = before.join(after, "codigo", "full")
     old, new = F.col("old"), F.col("new")
     outcome = F.when(new.isNull(), "unseen").when(old.isNull(), "inserted").when(old == new, "unchanged")
     merged = both.select("codigo", F.coalesce(new, old).alias("city"), outcome.otherwise("updated").alias("outcome"))

@@ -20,6 +20,7 @@ NULL_WORDS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 CATALOG_FILES = ("catalog_lots.csv", "catalog_lots_clean.csv", "catalog_lots_old.csv")
 CATALOG_EXPORT = table_of("source_file", "lote", "contrato", "descricao", "valor_minimo", "peso_g")
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 _CELL = r'((?:"[^"]*+")++|[^,]*+),'
 
@@ -62,7 +63,7 @@ def csv_records(files: DataFrame, schema: StructType) -> DataFrame:
 
     Spark's CSV reader would apply one header to all files.
     """
-    texts = files.select("path", F.ltrim("body", F.lit("﻿")).alias("body"))
+    texts = files.select("path", F.ltrim("body", F.lit(_BYTE_ORDER_MARK)).alias("body"))
     header = F.transform(_cells(F.regexp_extract("body", _RECORD, 0)), _unquoted)
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in schema.names])
     records = (

@@ -39,11 +39,12 @@ class KeyedTable:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
         return self._newest_rows(parts)
 
-    def upsert(self, rows: DataFrame, version: int, deleted_keys: DataFrame | None = None) -> DataFrame:
-        """Store ``rows``, one per key, and remove ``deleted_keys``. Returns a scan of the stored ``rows``."""
+    def upsert(self, rows: DataFrame, version: int, deleted: DataFrame | None = None) -> DataFrame:
+        """Store ``rows``, one per key, remove the keys of ``deleted``, and return a scan of ``rows``."""
         changes = rows.withColumn("_deleted", F.lit(False))
-        if deleted_keys is not None:
-            changes = changes.unionByName(deleted_keys.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+        if deleted is not None:
+            removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
         written = self._write(changes, version, "changes")
         if len(self._live_parts(version)) > self._compact_after:
             self._write(self.read(version).withColumn("_deleted", F.lit(False)), version, "snapshot")

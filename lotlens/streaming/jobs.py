@@ -5,43 +5,56 @@ Started again with the same ``out_dir``, a job goes on from where it stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.sources.inputs import Inputs, read_input
+from lotlens.sources.inputs import Inputs
 from lotlens.sources.outputs import Outputs
 from lotlens.streaming import live_tables
 from lotlens.streaming.arrivals import REPLAY_BATCHES, replay
 
 
-def stream_result_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_result_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Extract winning bids while report pages land in any order, correcting them when a late page arrives."""
     run = _Replay(spark, data_dir, out_dir, "result_bids", batches)
     return live_tables.result_bids(run.stream("document_pages"), run.folder).catch_up()
 
 
-def stream_latest_lots(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_latest_lots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Keep the newest version of every lot current while catalog rows arrive."""
     run = _Replay(spark, data_dir, out_dir, "latest_lots", batches)
     return live_tables.latest_lots(run.stream("catalog_lots"), run.folder).catch_up()
 
 
-def stream_buyer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_buyer_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Keep each buyer's running totals while bids arrive, counting a republished bid only once."""
     run = _Replay(spark, data_dir, out_dir, "buyer_totals", batches)
     return live_tables.buyer_totals(run.stream("winning_bids"), run.folder).catch_up()
 
 
-def stream_sale_status(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_sale_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Keep every lot's sale status current from two streams, catalogs and results."""
     run = _Replay(spark, data_dir, out_dir, "sale_status", batches)
     return live_tables.sale_status(run.stream("catalog_lots"), run.stream("winning_bids"), run.folder).catch_up()
 
 
-def stream_bargain_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_bargain_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Raise an alert, once, when a listing appears far below what gold of its purity has sold for."""
     run = _Replay(spark, data_dir, out_dir, "bargain_alerts", batches)
-    return live_tables.bargain_alerts(run.stream("listings"), read_input(spark, data_dir, "winning_bids"), run.folder).catch_up()
+    past_bids = Inputs(spark, data_dir).spread("winning_bids")
+    return live_tables.bargain_alerts(run.stream("listings"), past_bids, run.folder).catch_up()
 
 
-def stream_listing_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_listing_activity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Watch a running crawl: listings, offered value and unreadable prices per state and six-hour window."""
     run = _Replay(spark, data_dir, out_dir, "listing_activity", batches)
     return live_tables.listing_activity(run.stream("listings"), run.folder).catch_up()

@@ -92,7 +92,11 @@ def listing_activity(listings: DataFrame, folder: str, window: str = "6 hours")
 
 
 def bargain_alerts(
-    listings: DataFrame, winning_bids: DataFrame, folder: str, share: float = BARGAIN_SHARE, fee_rate: float = rules.FEE_RATE
+    listings: DataFrame,
+    winning_bids: DataFrame,
+    folder: str,
+    share: float = BARGAIN_SHARE,
+    fee_rate: float = rules.FEE_RATE,
 ) -> LiveTable:
     """One alert per listing and price that is far below the median paid per gram for its purity."""
     offers = parse_amounts(listings.dropna(subset=["id"])).select("id", "valor_num", "peso_g", "de_contrato")
@@ -103,7 +107,7 @@ def bargain_alerts(
         .where((F.col("valor_num") > 0) & (F.col("cost_per_g") <= F.col("benchmark_per_g") * share))
         .select("id", "valor_num", "peso_g", "gold_purity", "cost_per_g", "benchmark_per_g")
     )
-    writer = alerts.writeStream.format("parquet").options(path=f"{folder}/table", checkpointLocation=f"{folder}/checkpoint")
+    writer = _writer(alerts, folder).format("parquet").option("path", f"{folder}/table")
     return LiveTable(writer, lambda: listings.sparkSession.read.schema(alerts.schema).parquet(f"{folder}/table"))
 
 
@@ -124,7 +128,8 @@ def sale_status(catalog_lots: DataFrame, winning_bids: DataFrame, folder: str) -
             lots = lots.unionByName(waiting.join(lots, LOT, "left_anti").drop("sale_status"))
         concluded.upsert(newly_concluded, batch)
         lots = lookup(lots, concluded.read(batch).withColumn("concluded", F.lit(True)), ["auction"])
-        table.upsert(lots.withColumn("sale_status", labels.sale_status(has_bids, F.col("concluded"))).drop("concluded"), batch)
+        status = labels.sale_status(has_bids, F.col("concluded"))
+        table.upsert(lots.withColumn("sale_status", status).drop("concluded"), batch)
 
     events = issued_lots(catalog_lots).select(*LOT, F.lit(True).alias("catalogued"))
     events = events.unionByName(issued_bids(winning_bids).select(*LOT, "lance"), allowMissingColumns=True)
@@ -147,9 +152,10 @@ def result_bids(document_pages: DataFrame, folder: str) -> LiveTable:
     def store(arrived: DataFrame, batch: int) -> None:
         with temporary_staging(spark):
             touched = pages.upsert(arrived.dropDuplicates(pages.keys), batch).select("path").distinct()
-            results = extract_winning_bids(gather_sections(lookup(pages.read(batch), touched, ["path"], "left_semi"))).staged()
+            touched_pages = lookup(pages.read(batch), touched, ["path"], "left_semi")
+            results = extract_winning_bids(gather_sections(touched_pages)).staged()
             rejected = results.documents().dropna(subset=["error"])
-            withdrawn = lookup(table.read(batch - 1), rejected, ["path"], "left_semi").select(table.keys) if batch > 0 else None
+            withdrawn = lookup(table.read(batch - 1), rejected, ["path"], "left_semi") if batch > 0 else None
             table.upsert(results.rows(), batch, withdrawn)
 
     return LiveTable(_each_batch(document_pages.where(may_hold_bids()), folder, store), table.read)
@@ -166,8 +172,12 @@ def _upserted(changes: DataFrame, keys: Sequence[str], folder: str) -> LiveTable
     return LiveTable(_each_batch(changes, folder, table.upsert), table.read)
 
 
+def _writer(stream: DataFrame, folder: str) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+
+
 def _each_batch(changes: DataFrame, folder: str, store: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    return changes.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(store)
+    return _writer(changes, folder).outputMode("update").foreachBatch(store)
 
 
 def _staged(store: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

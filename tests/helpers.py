@@ -81,7 +81,7 @@ def specified(name: str, folder: Path | str) -> pa.Table:
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order, with doubles equal to nine digits."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     found_rows, expected_rows = (sorted(zip(*side.to_pydict().values()), key=_sort_key) for side in (found, expected))
     for found_row, expected_row in zip(found_rows, expected_rows):
         assert all(map(_same, found_row, expected_row)), f"{found.column_names}\n{found_row}\n{expected_row}"

@@ -9,7 +9,13 @@ from tests.helpers import data_folder, day, tuples
 
 
 def test_options_take_the_types_of_the_jobs_parameters():
-    given = ["out_dir=2026", "limit=5", 'sort_by=["price"]', "as_of=2026-01-02", 'filters={"end": "2026-03-04", "text": "x"}']
+    given = [
+        "out_dir=2026",
+        "limit=5",
+        'sort_by=["price"]',
+        "as_of=2026-01-02",
+        'filters={"end": "2026-03-04", "text": "x"}',
+    ]
     assert cli.job_options(cli.all_jobs()["search_current"], given) == {
         "out_dir": "2026",
         "limit": 5,

@@ -85,7 +85,9 @@ def jumbled_documents(tmp_path_factory):
         for document in range(80)
         for page in chance.sample(range(1, 30), chance.randrange(1, 22)) if document % 8 or page < 3
     ]
-    manifest = [{"file_id": str(number), "tipo": "x", "download_ok": True, "path": f"doc{number}"} for number in range(82)]
+    manifest = [
+        {"file_id": str(number), "tipo": "x", "download_ok": True, "path": f"doc{number}"} for number in range(82)
+    ]
     return data_folder(tmp_path_factory.mktemp("jumbled"), document_pages=rows + rows[::5], file_manifest=manifest)
 
 
@@ -109,7 +111,9 @@ def test_the_length_of_sections_changes_nothing(spark, jumbled_documents, sectio
 def test_catalog_analysis_stores_subsets_and_its_parameters(spark, tmp_path):
     text = f"{LOT_1} {CONTRACT} R$ 100 UM ANEL\n{LOT_2} {CONTRACT} R$ 1.000 MOEDA, OURO 986, PESO LOTE: 10G"
     folder, stored = data_folder(tmp_path / "in", document_pages=pages("a", text)), Outputs(spark, tmp_path / "out")
-    ranking = documents.analyze_catalog(spark, folder, stored.folder, Pricing(spot_24k=500.0, fee_rate=0.5, bid_markup=1.0))
+    ranking = documents.analyze_catalog(
+        spark, folder, stored.folder, Pricing(spot_24k=500.0, fee_rate=0.5, bid_markup=1.0)
+    )
     assert tuples(ranking, "lot_rank", "lote", "total_objetivo_com_tarifa") == [(1, LOT_2, 3000.0), (2, LOT_1, 300.0)]
     assert [stored.read(name).count() for name in ("coins", "bars", "gold_986")] == [1, 0, 1]
     assert tuples(stored.read("summary")) == [("a", 2, 1, 0, 1, 500.0, 0.5, 1.0)]
@@ -120,7 +124,8 @@ def test_result_analysis_fails_without_bids_but_leaves_what_it_found(spark, tmp_
     stored = Outputs(spark, tmp_path / "out")
     with pytest.raises(documents.NothingExtractedError, match="1 lots and 0 bids"):
         documents.analyze_results(spark, folder, stored.folder)
-    assert [stored.read(name).count() for name in ("result_catalog_lots", "result_bids", "extraction_summary")] == [1, 0, 1]
+    written = ("result_catalog_lots", "result_bids", "extraction_summary")
+    assert [stored.read(name).count() for name in written] == [1, 0, 1]
 
 
 def test_merging_late_catalogs_again_or_after_a_stop_changes_nothing(spark, tmp_path):
@@ -144,7 +149,9 @@ def test_pdf_files_become_pages_and_a_damaged_one_an_error(spark, tmp_path):
     (tmp_path / "pdf" / "a b").mkdir(parents=True)
     for name, content in {"a b/good.pdf": "um\fdois".encode(), "bad.pdf": b"\xff", "note.txt": b"x"}.items():
         (tmp_path / "pdf" / name).write_bytes(content)
-    documents.decode_pdf_documents(spark, str(tmp_path / "pdf"), str(tmp_path), lambda content: content.decode().split("\f"))
+    documents.decode_pdf_documents(
+        spark, str(tmp_path / "pdf"), str(tmp_path), lambda content: content.decode().split("\f")
+    )
     found = Inputs(spark, tmp_path)["document_pages"].selectExpr("path", "page", "text", "left(error, 18)")
     assert tuples(found) == [
         ("a b/good.pdf", 1, "um", None),

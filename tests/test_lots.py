@@ -3,7 +3,14 @@
 import pytest
 
 from lotlens.operators.browsing import CurrentFilters, HistoryFilters
-from lotlens.operators.classification import LABELS, assign_bands, classify, flag_keywords, label_missing_bands, with_features
+from lotlens.operators.classification import (
+    LABELS,
+    assign_bands,
+    classify,
+    flag_keywords,
+    label_missing_bands,
+    with_features,
+)
 from lotlens.operators.forecast import comparable_sales
 from lotlens.operators.listings import discover_join_keys, listing_visibility
 from lotlens.operators.market import premium_bands, strategy_backtest
@@ -66,7 +73,9 @@ def test_an_edge_belongs_to_the_higher_band_and_null_to_the_top_one(spark):
 
 
 def test_prices_and_scores(spark):
-    lots = appraise(catalog(spark, ("MOEDA OURO 986", 1000.0, 10.0), ("MOEDA OURO 986", 1000.0, 0.0), ("RELOGIO", None)))
+    lots = appraise(
+        catalog(spark, ("MOEDA OURO 986", 1000.0, 10.0), ("MOEDA OURO 986", 1000.0, 0.0), ("RELOGIO", None))
+    )
     assert in_row_order(lots, "custo_objetivo_por_g_fino", "spread_objetivo_vs_spot", "score_basico") == [
         pytest.approx((112.880325, 0.845157, 7.0), rel=1e-6),
         (None, None, 4.0),
@@ -75,20 +84,28 @@ def test_prices_and_scores(spark):
 
 
 def test_bid_metrics_keep_what_the_bids_already_say(spark):
-    bids = frame(spark, [(200.0, 12.0, 100.0, 4.0, 0.25)], "lance double, tarifa double, valor_minimo double, peso_g double, premium_vs_minimo double")
+    bids = frame(
+        spark,
+        [(200.0, 12.0, 100.0, 4.0, 0.25)],
+        "lance double, tarifa double, valor_minimo double, peso_g double, premium_vs_minimo double",
+    )
     assert tuples(bid_metrics(bids), "total", "total_por_g", "ratio") == [(212.0, 53.0, 1.25)]
 
 
 def test_premiums_are_not_rounded_and_unknown_ones_count_as_high(spark):
     amounts = [(1050.0, 1000.0), (1200.0, 1000.0), (10.0, 0.0)]
-    bids = bid_metrics(table(spark, "winning_bids", *[{"lance": bid, "valor_minimo": reserve} for bid, reserve in amounts]))
+    bids = bid_metrics(
+        table(spark, "winning_bids", *[{"lance": bid, "valor_minimo": reserve} for bid, reserve in amounts])
+    )
     assert tuples(premium_bands(bids), "premium_band") == [("01 <= 10%",), ("02 <= 20%",), ("05 > 100%",)]
     assert tuples(strategy_backtest(bids, [0.05, 9])) == [(0.05, 0, 3, 0.0), (9.0, 2, 3, 2 / 3)]
 
 
 def test_comparable_sales_include_both_ends_and_survive_a_huge_outlier(spark):
     sales = [(1e-9, 1e6), (8.99, 1.0), (9.0, 9.0), (11.0, 33.0), (11.01, 1.0), (0.0, 1.0), (None, 1.0)]
-    bids = table(spark, "winning_bids", *[{"descricao": "ANEL", "peso_g": grams, "total": paid} for grams, paid in sales])
+    bids = table(
+        spark, "winning_bids", *[{"descricao": "ANEL", "peso_g": grams, "total": paid} for grams, paid in sales]
+    )
     lots = catalog(spark, ("ANEL", 1.0, 10.0), ("ANEL", 1.0, 50.0), ("COLAR", 1.0, 10.0), ("ANEL", 1.0, 0.0))
     valued = comparable_sales(classify(lots), classify(bid_metrics(bids)))
     assert in_row_order(valued, "comparables", "estimated_total") == [(2, 20.0), (0, None), (0, None), (0, None)]
@@ -139,7 +156,9 @@ def test_dashboard_filters_let_unknown_numbers_pass_and_read_wildcards(spark):
 
 
 def test_a_report_without_listings_takes_an_order_and_a_limit(spark, tmp_path):
-    lots = [{"lote": name, "descricao": "OURO", "peso_g": grams} for name, grams in (("a", None), ("b", 1.0), ("c", 2.0))]
+    lots = [
+        {"lote": name, "descricao": "OURO", "peso_g": grams} for name, grams in (("a", None), ("b", 1.0), ("c", 2.0))
+    ]
     folder, stored = data_folder(tmp_path, current_catalog=[*lots, {"lote": "d"}]), Outputs(spark, tmp_path / "out")
     report = reports.opportunity_report(spark, folder, stored.folder, sort_by="weight", limit=2)
     assert tuples(report, "report_rank", "lote") == [(1, "c"), (2, "b")]
@@ -150,7 +169,9 @@ def test_a_report_without_listings_takes_an_order_and_a_limit(spark, tmp_path):
 
 
 def test_the_leftmost_best_column_is_the_join_key_and_none_without_overlap(spark):
-    source = frame(spark, [("x", "1-a", "1a", 1), ("-", "1-a", "2", 2)], "note string, left string, right string, n int")
+    source = frame(
+        spark, [("x", "1-a", "1a", 1), ("-", "1-a", "2", 2)], "note string, left string, right string, n int"
+    )
     target = frame(spark, [("1.A", "?"), ("9", None)], "lote string, contrato string")
     found = discover_join_keys(source, target, ["lote", "contrato"])
     assert found.count() == 6

@@ -26,7 +26,9 @@ def bids(folder):
 @pytest.fixture(scope="module")
 def learned(spark, folder, tmp_path_factory):
     models = str(tmp_path_factory.mktemp("models"))
-    ratios, chances = (job(spark, folder, models).toPandas() for job in (learning.learn_bid_ratio, learning.learn_sale_chance))
+    ratios, chances = (
+        job(spark, folder, models).toPandas() for job in (learning.learn_bid_ratio, learning.learn_sale_chance)
+    )
     return models, ratios, chances
 
 

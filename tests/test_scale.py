@@ -81,7 +81,9 @@ def test_a_median_without_keys_comes_with_its_other_aggregates(spark, either_tas
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sequences_continue_across_slices(spark, keys, either_task_size):
     chance = random.Random(5)
-    rows = [(chance.choice(["hot", "hot", "hot", "a", "z", None]), at, chance.choice([None, 1, 5])) for at in range(500)]
+    rows = [
+        (chance.choice(["hot", "hot", "hot", "a", "z", None]), at, chance.choice([None, 1, 5])) for at in range(500)
+    ]
     expected, history = [], defaultdict(list)
     for key, at, amount in reversed(rows):
         earlier = history[key if keys else ()]
@@ -107,7 +109,9 @@ def test_first_per_key_discards_rows_before_the_shuffle(spark):
 def test_pairing_equals_a_left_join(spark, either_task_size):
     left = list(enumerate(["hot", "hot", "rare", "alone", None]))
     right = list(enumerate(["hot"] * 40 + ["rare", "unwanted"] + [None] * 10))
-    paired = pair_with(frame(spark, left, "a int, key string"), frame(spark, right, "b int, key string"), ["key"], ["b"])
+    paired = pair_with(
+        frame(spark, left, "a int, key string"), frame(spark, right, "b int, key string"), ["key"], ["b"]
+    )
     expected = [(a, b) for a, key in left for b in [b for b, other in right if key and key == other] or [None]]
     assert tuples(paired, "a", "b") == expected
 
@@ -141,7 +145,17 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 
 
 def test_rows_are_linked_through_either_key_but_not_through_nulls(spark):
-    keys = [("a", "x"), ("b", "x"), ("b", "y"), (None, "y"), (None, "a"), (None, "a"), (None, None), (None, None), ("6", None)]
+    keys = [
+        ("a", "x"),
+        ("b", "x"),
+        ("b", "y"),
+        (None, "y"),
+        (None, "a"),
+        (None, "a"),
+        (None, None),
+        (None, None),
+        ("6", None),
+    ]
     rows = frame(spark, [(number, *pair) for number, pair in enumerate(keys)], "id int, first string, second string")
     found = linked_groups(rows, "first", "second", "id", "group").select("id", "group")
     assert groups_of(found) == [[0, 1, 2, 3], [4, 5], [6], [7], [8]]

@@ -34,7 +34,10 @@ def test_an_absent_table_is_empty_but_an_absent_folder_is_an_error(spark, tmp_pa
 
 
 def test_a_csv_table_is_found_in_order_and_read_by_name(spark, tmp_path):
-    save(tmp_path, {"b.csv": '\ufeffpeso_g,extra,lote,descricao\r\n2.5,x,007,"a\n""b"" \\"\r\n12d,x,NA,\r\n', "c.csv": "lote\n9"})
+    save(
+        tmp_path,
+        {"b.csv": '\ufeffpeso_g,extra,lote,descricao\r\n2.5,x,007,"a\n""b"" \\"\r\n12d,x,NA,\r\n', "c.csv": "lote\n9"},
+    )
     lots = scan_table(spark, [str(tmp_path / f"{name}.csv") for name in "abc"], CATALOG_EXPORT)
     assert tuples(lots) == [(None,) * 6, (None, "007", None, 'a\n"b" \\', None, 2.5)]
 
@@ -46,7 +49,8 @@ def test_listings_can_be_a_csv_file_in_the_websites_spelling(spark, tmp_path):
 
 def test_each_export_folder_gives_its_preferred_file_with_its_own_header(spark, tmp_path):
     files = {
-        "a/catalog_lots_clean.csv": '\ufeff"descricao",valor_minimo,lote\r\n"x,\r\n""y""\\", 1e2 ,"NA"\r\n\r\n a\rb ,"1,5",7',
+        "a/catalog_lots_clean.csv": '\ufeff"descricao",valor_minimo,lote\r\n'
+        '"x,\r\n""y""\\", 1e2 ,"NA"\r\n\r\n a\rb ,"1,5",7',
         "a/catalog_lots_old.csv": "lote\nolder\n",
         "b/catalog_lots.csv": "lote\n",
         "b/catalog_lots_old.csv": "lote\nhidden\n",
@@ -65,7 +69,10 @@ def test_catalog_exports_read_as_pythons_csv_module_reads_them(spark, test_data)
     folder = test_data / "sf0.01"
     bodies = dict(zip(*pq.read_table(folder / "csv_exports.parquet").to_pydict().values()))
     chosen = {
-        path.rpartition("/")[0]: path for name in reversed(CATALOG_FILES) for path in bodies if path.endswith(f"/{name}")
+        path.rpartition("/")[0]: path
+        for name in reversed(CATALOG_FILES)
+        for path in bodies
+        if path.endswith(f"/{name}")
     }
 
     def number(cell):
@@ -107,8 +114,16 @@ def test_periods_can_be_limited_to_the_first_windows_of_each_answer(spark):
 
 def test_a_search_with_an_unreadable_page_is_reported_and_the_others_go_on(spark, tmp_path):
     record = {"id": "b", "novo": True, "arquivosPublicados": [{"nome": "1"}]}
-    attempts = [(1, 2, "<html>"), (1, 2, json.dumps([record])), (1, 1, '[{"id": "a"}]'), (2, 1, '[{"id": "c"}]'), (2, 2, None)]
-    responses = [{"endpoint": "vitrine", "search_id": search, "pagina": page, "body": body} for search, page, body in attempts]
+    attempts = [
+        (1, 2, "<html>"),
+        (1, 2, json.dumps([record])),
+        (1, 1, '[{"id": "a"}]'),
+        (2, 1, '[{"id": "c"}]'),
+        (2, 2, None),
+    ]
+    responses = [
+        {"endpoint": "vitrine", "search_id": search, "pagina": page, "body": body} for search, page, body in attempts
+    ]
     stored = Outputs(spark, tmp_path / "out")
     listings = collection.load_listing_pages(spark, data_folder(tmp_path, api_responses=responses), stored.folder)
     assert tuples(listings, "search_id", "seq", "id") == [(1, 1, "a"), (1, 2, "b")]
@@ -149,10 +164,13 @@ def test_a_keyed_table_upserts_deletes_repeats_and_compacts(spark, tmp_path):
     stored.upsert(rows(("a", 1), ("b", 1), (None, 1)), 0)
     stored.upsert(rows(("a", 9), ("lost", 9)), 1)
     stored.upsert(rows(("a", None)), 1)
-    stored.upsert(rows((None, 3)), 2, deleted_keys=rows(("b", 0)).select("key"))
+    stored.upsert(rows((None, 3)), 2, deleted=rows(("b", 0)))
     stored.upsert(rows(("c", 4)), 3)
 
     reopened = KeyedTable(spark, tmp_path, ["key"])
     assert tuples(reopened.read()) == [(None, 3), ("a", None), ("c", 4)]
     assert tuples(reopened.read(through=1)) == [(None, 1), ("a", None), ("b", 1)]
-    assert {file.split("/")[-2] for file in reopened.read().inputFiles()} == {"000000000002-snapshot", "000000000003-changes"}
+    assert {file.split("/")[-2] for file in reopened.read().inputFiles()} == {
+        "000000000002-snapshot",
+        "000000000003-changes",
+    }

@@ -47,7 +47,9 @@ def bid(auction, lot, amount, buyer="x"):
 def test_a_late_page_names_renumbers_and_withdraws_bids(deliver):
     def after(*pages):
         rows = [dict(zip(("path", "page", "text", "error"), page)) for page in pages]
-        return tuples(deliver(live_tables.result_bids, document_pages=rows), "path", "seq", "page", "cpf_cnpj_mascarado")
+        return tuples(
+            deliver(live_tables.result_bids, document_pages=rows), "path", "seq", "page", "cpf_cnpj_mascarado"
+        )
 
     line = "0001.000001-1 1 2 3"
     assert after(("a", 3, line), ("b", 1, f"CPF/CNPJ: 9 {line}")) == [("b", 1, 1, "9")]
@@ -61,14 +63,20 @@ def test_an_older_catalog_lowers_the_first_issue_but_replaces_nothing(deliver):
         rows = [{"pdf_path": name, "lote": "a", "valor_minimo": price} for name, price in versions]
         return tuples(deliver(live_tables.latest_lots, catalog_lots=rows), "issued", "first_issued", "valor_minimo")
 
-    assert after((file("1", 5), 5.0), (file("1", 5), None), ("no id", 1.0)) == [("20260105000000", "20260105000000", None)]
+    assert after((file("1", 5), 5.0), (file("1", 5), None), ("no id", 1.0)) == [
+        ("20260105000000", "20260105000000", None)
+    ]
     assert after((file("1", 2), 2.0)) == [("20260105000000", "20260102000000", None)]
 
 
 def test_a_republished_bid_counts_once(deliver):
-    first = deliver(live_tables.buyer_totals, winning_bids=[bid("1", "a", 5.0), bid("1", "a", 5.0), bid("1", "b", 2.0, None)])
+    first = deliver(
+        live_tables.buyer_totals, winning_bids=[bid("1", "a", 5.0), bid("1", "a", 5.0), bid("1", "b", 2.0, None)]
+    )
     assert tuples(first) == [("X", 1, 5.0, 5.0, 1)]
-    later = deliver(live_tables.buyer_totals, winning_bids=[bid("1", "a", 5.0, "X"), bid("1", "b", 1.0), bid("2", "a", 5.0)])
+    later = deliver(
+        live_tables.buyer_totals, winning_bids=[bid("1", "a", 5.0, "X"), bid("1", "b", 1.0), bid("2", "a", 5.0)]
+    )
     assert tuples(later) == [("X", 3, 11.0, 5.0, 2)]
 
 
@@ -88,7 +96,9 @@ def test_sale_status_follows_bids_that_come_before_or_after_their_lots(deliver):
 
 
 def test_a_bargain_is_announced_once_per_price(spark, deliver):
-    bids = table(spark, "winning_bids", *[{"descricao": metal, "total": 100.0, "peso_g": 1.0} for metal in ("OURO", "PRATA") * 5])
+    bids = table(
+        spark, "winning_bids", *[{"descricao": metal, "total": 100.0, "peso_g": 1.0} for metal in ("OURO", "PRATA") * 5]
+    )
 
     def after(*offers):
         rows = [{"id": "a", "valor": f"R$ {price}", "de_contrato": f"{metal} PESO LOTE: 1G"} for metal, price in offers]
@@ -101,9 +111,13 @@ def test_a_bargain_is_announced_once_per_price(spark, deliver):
 
 def test_a_listing_that_is_days_late_still_counts_in_its_window(deliver):
     def after(*fetches):
-        rows = [{"fetched_at": datetime.datetime.fromisoformat(f"2026-05-{at}Z"), "valor": price} for at, price in fetches]
+        rows = [
+            {"fetched_at": datetime.datetime.fromisoformat(f"2026-05-{at}Z"), "valor": price} for at, price in fetches
+        ]
         windows = deliver(live_tables.listing_activity, listings=[*rows, {"valor": "R$ 9"}])
-        return tuples(windows.selectExpr("date_format(window_start, 'dd HH')", "listing_rows", "offer_value", "unpriced_rows"))
+        return tuples(
+            windows.selectExpr("date_format(window_start, 'dd HH')", "listing_rows", "offer_value", "unpriced_rows")
+        )
 
     assert after(("01T05:59:59", "R$ 1"), ("09T06:00:00", "?")) == [("01 00", 1, 1.0, 0), ("09 06", 1, 0.0, 1)]
     assert after(("01T00:00:00", "R$ 2")) == [("01 00", 2, 3.0, 0), ("09 06", 1, 0.0, 1)]

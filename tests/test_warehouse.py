@@ -13,10 +13,21 @@ from tests.helpers import assert_same_rows, data_folder, day, specified, tuples
 
 
 def test_a_current_lot_takes_its_place_from_its_listing_or_else_from_its_file(spark, tmp_path):
-    search = {"source_uf": "MG", "source_cidade": "SERRA", "source_data_inicio": "2026-05-08", "source_data_fim": "2026-05-09"}
+    search = {
+        "source_uf": "MG",
+        "source_cidade": "SERRA",
+        "source_data_inicio": "2026-05-08",
+        "source_data_fim": "2026-05-09",
+    }
     listings = [
         {"numero_do_lote": "other", "catalogo": "7", **search},
-        {"id": "first", "numero_do_lote": " 0290 45-3", "nu_contrato": "c1", "data_inicio": "25/05/2026", "data_fim": "?"}
+        {
+            "id": "first",
+            "numero_do_lote": " 0290 45-3",
+            "nu_contrato": "c1",
+            "data_inicio": "25/05/2026",
+            "data_fim": "?",
+        }
         | {"source_uf": "SP", "catalogo": "7", "url_imagem_frente": "/a.jpg"},
         {"id": "second", "numero_do_lote": "0290.45-3", "nu_contrato": "C.1", "source_uf": "RJ"},
     ]
@@ -92,7 +103,9 @@ def parsed_by_sql(test_data, tmp_path_factory):
     file_ids = {file["path"]: file["file_id"] for file in tables["file_manifest"]}
     tables["catalog_lots"] = [lot | {"pdf_path": lot["path"]} for lot in lots if lot["path"].startswith("resultados/")]
     tables["winning_bids"] = [bid | {"source_file_resultado": bid["path"].rpartition("/")[2]} for bid in bids]
-    tables["current_catalog"] = [lot | {"history_file_id": file_ids[lot["path"]]} for lot in lots if lot["path"] in file_ids]
+    tables["current_catalog"] = [
+        lot | {"history_file_id": file_ids[lot["path"]]} for lot in lots if lot["path"] in file_ids
+    ]
     return data_folder(tmp_path_factory.mktemp("parsed"), **tables), tables
 
 
@@ -118,7 +131,10 @@ def test_the_batch_counts_what_sql_expects(finished_batch, parsed_by_sql):
     [
         ("historical_lots", "build_historical_lots"),
         ("buyers", "build_buyers"),
-        *[(f"v_{name}", name) for name in ("market_summary", "universe", "buyer_concentration", "current_opportunities")],
+        *[
+            (f"v_{name}", name)
+            for name in ("market_summary", "universe", "buyer_concentration", "current_opportunities")
+        ],
         *[(f"v_{name}", name) for name in ("premium_bands", "strategy_backtest", "gem_value", "geography")],
     ],
 )
