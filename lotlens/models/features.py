@@ -3,8 +3,6 @@
 The vocabulary is fixed by ``lotlens.rules``, so nothing is fitted and unseen words do no harm.
 """
 
-import functools
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from lotlens import rules
 from lotlens.functions.labels import SEPARATOR
 from lotlens.operators.classification import KEYWORD_FLAGS, LABELS, classify, flag_keywords
+from lotlens.scale.evaluation import built_once
 
 _LABEL_WORDS = (
     *rules.MATERIALS,
@@ -42,7 +41,7 @@ def training_set(lots: DataFrame, label: Column, priors: list[float]) -> DataFra
     return with_feature_vector(lots).select("features", label.cast("double").alias("label")).union(assumed)
 
 
-@functools.cache
+@built_once
 def _feature_values() -> Column:
     present = [F.array_contains("_words", word) for word in _LABEL_WORDS]
     unknown = [F.log(name).isNull() for name in _MEASURES]

@@ -1,13 +1,12 @@
 """Labels for lots, from their description, reserve price and weight."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens import rules
 from lotlens.functions import labels
 from lotlens.functions.text import contains_any, first_case, folded, or_empty
+from lotlens.scale.evaluation import built_once
 
 KEYWORD_FLAGS = tuple(f"contem_{name}" for name in rules.KEYWORDS)
 LABELS = ("material", "gold_purity", "item_type", "gem_group", "defect_status")
@@ -46,14 +45,14 @@ def with_features(lots: DataFrame) -> DataFrame:
     return assign_bands(classify(lots))
 
 
-@functools.cache
+@built_once
 def _keyword_columns() -> dict[str, Column]:
     upper = F.col("_upper")
     flags = {f"contem_{name}": contains_any(upper, spellings) for name, spellings in rules.KEYWORDS.items()}
     return {"teor_detectado": labels.fineness(upper), **flags}
 
 
-@functools.cache
+@built_once
 def _label_columns() -> dict[str, Column]:
     text = F.col("_folded")
     return {
@@ -65,6 +64,6 @@ def _label_columns() -> dict[str, Column]:
     }
 
 
-@functools.cache
+@built_once
 def _band_columns() -> dict[str, Column]:
     return {"price_band": labels.price_band(F.col("valor_minimo")), "weight_band": labels.weight_band(F.col("peso_g"))}

@@ -39,7 +39,7 @@ def expected_bids(lots: DataFrame, ratios: DataFrame) -> DataFrame:
 def expected_bid_backtest(lances: DataFrame) -> DataFrame:
     """Per month, how the expected ratio from earlier months alone compares with what was paid."""
     bids = stage(lances.select(month_of("auction_date").alias("auction_month"), *DIMENSIONS, "ratio").dropna())
-    known = stage(medians_before(by_segment(bids), SEGMENT, "auction_month", "ratio", "median_ratio"))
+    known = medians_before(by_segment(bids), SEGMENT, "auction_month", "ratio", "median_ratio")
     expected, actual = F.col("expected_ratio"), F.col("ratio")
     return (
         _expected_ratios(bids, known, ["auction_month"])
@@ -94,10 +94,10 @@ def comparable_sales(lots: DataFrame, lances: DataFrame, lightest: float = 0.9,
 
 
 def _expected_ratios(lots: DataFrame, ratios: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    # Bounded by the label vocabularies. One joined key lets all three lookups share one broadcast.
-    table = F.broadcast(ratios.select(*keys, F.concat_ws(":", *SEGMENT).alias("_segment"), "median_ratio"))
+    medians = stage(ratios)
     for dimension, name in EXPECTED_RATIOS.items():
-        keyed = lots.withColumn("_segment", F.concat_ws(":", F.lit(dimension), dimension))
-        found = lookup(keyed, table, [*keys, "_segment"])
-        lots = found.withColumn(name, F.coalesce("median_ratio", F.lit(DEFAULT_RATIO))).drop("_segment", "median_ratio")
+        table = medians.where(F.col("dimension") == dimension).select(*keys, "segment", "median_ratio")
+        # The label vocabulary, and in a backtest the calendar, bounds the size of this table.
+        found = lookup(lots, F.broadcast(table.toDF(*keys, dimension, name)), [*keys, dimension])
+        lots = found.fillna({name: DEFAULT_RATIO})
     return lots.withColumn("expected_ratio", sum(map(F.col, EXPECTED_RATIOS.values())) / len(EXPECTED_RATIOS))

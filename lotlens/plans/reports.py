@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from lotlens.operators import listings, screening
 from lotlens.operators.browsing import top_in_each_order
+from lotlens.operators.classification import KEYWORD_FLAGS
 from lotlens.operators.screening import FINE_COST, SCORE, SPREAD, Criteria
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing, appraise
 from lotlens.scale.ordering import sort_order
 from lotlens.scale.scratch import stage
+from lotlens.schemas import LOT_VALUES
 from lotlens.sources.inputs import Inputs, read_input
 from lotlens.sources.outputs import Outputs
 
@@ -42,6 +44,11 @@ SAVED_PROFILES = {
 
 _PAIR = ("row_no", "listing_row_no")
 
+# What the filtered report shows: the lot, where to see it, and what it would cost.
+_LOT = ("lote", *LOT_VALUES, "tipo_lote", "teor_detectado", "peso_fino_estimado_g", *KEYWORD_FLAGS)
+_WHERE = ("visivel_na_vitrine", "sg_uf", "no_centralizadora", "de_local_endereco", *listings.IMAGES)
+_COST = ("lance_objetivo", "total_objetivo_com_tarifa", "custo_objetivo_por_g_bruto", FINE_COST, SPREAD, SCORE)
+
 
 def listing_visibility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show which current lots the website lists. Stores ``merged``, ``visible`` and ``catalog_only``."""
@@ -123,8 +130,9 @@ def write_report(
         F.lit(sort_by).alias("sort_by"),
         F.lit(limit).cast("int").alias("limit"),
     )
+    shortlist = lots.where(wanted).select(*_PAIR, *_LOT, *_WHERE, *_COST)
     parts = {
-        "filtered": lambda: screening.rank_report(lots.where(wanted), sort_by, limit),
+        "filtered": lambda: screening.rank_report(shortlist, sort_by, limit),
         "all_ranked": lots.orderBy(*sort_order(f"-{SCORE}", f"-{SPREAD}", *_PAIR)),
         "summary": summary,
     }

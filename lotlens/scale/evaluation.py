@@ -1,8 +1,25 @@
-"""Keeping costly expressions from being evaluated twice."""
+"""Keeping costly expressions from being built or evaluated twice."""
 
-from pyspark.sql import Column, DataFrame
+import functools
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
+    """Keep the columns that ``build`` makes while their Spark context lives. Each step is a call into the JVM."""
+
+    @functools.lru_cache(maxsize=1)
+    def built_for(context: SparkContext) -> Built:
+        return build()
+
+    return functools.wraps(build)(lambda: built_for(SparkSession.active().sparkContext))
+
 
 def where_found(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add the column ``name`` and keep the rows in which it is not null.

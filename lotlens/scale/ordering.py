@@ -1,6 +1,7 @@
 """First rows, top lists, row numbers and running sums that never sort a large group in one task."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,44 +61,53 @@ def in_sequence(
     is a plain window. Otherwise, and always without keys, the sorted rows are cut into even slices
     that are numbered in parallel, and each slice continues from the ones before it.
     """
-    sums, previous = sums or {}, previous or {}
+    sequence = _Sequence(order, number, sums or {}, previous or {})
     if keys and rows.groupBy(*keys).count().where(F.col("count") > task_rows(rows)).isEmpty():
-        return _windowed(rows, keys, order, number, sums, previous)
-
-    part = [*keys, "_slice"]
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    local = stage(_windowed(sliced, part, order, number, sums, previous))
-    last_row = F.struct(*dict.fromkeys([number, *sums, *previous.values()]))
-    ends = local.groupBy(*part).agg(F.max_by(last_row, number).alias("_end"))
-
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(
-        *[F.sum(F.col("_end")[name]).over(earlier).alias(name) for name in (number, *sums)],
-        *[F.lag(F.col("_end")[column]).over(slices).alias(name) for name, column in previous.items()],
-    )
-    # Only one key can cross each cut, so there are fewer carries than shuffle partitions.
-    carries = ends.select(*part, carry.alias("_carry")).where(F.col("_carry")[number].isNotNull())
-
-    carried = F.col("_carry")
-    continued = {name: F.coalesce(F.col(name) + carried[name], name, carried[name]) for name in (number, *sums)}
-    opening = {name: F.when(F.col(number) == 1, carried[name]).otherwise(F.col(name)) for name in previous}
-    return lookup(local, F.broadcast(carries), part).withColumns(continued | opening).drop("_slice", "_carry")
-
-
-def _windowed(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    number: str,
-    sums: Mapping[str, str],
-    previous: Mapping[str, str],
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.select(
-        "*",
-        F.row_number().over(window).cast("long").alias(number),
-        *[F.sum(column).over(so_far).alias(name) for name, column in sums.items()],
-        *[F.lag(column).over(window).alias(name) for name, column in previous.items()],
-    )
+        return sequence.within(rows, keys)
+    return sequence.continued(stage(sequence.within_slices(rows, keys)), keys)
+
+
+@dataclass
+class _Sequence:
+    order: Order
+    number: str
+    sums: Mapping[str, str]
+    previous: Mapping[str, str]
+
+    def within(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self.order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.select(
+            "*",
+            F.row_number().over(window).cast("long").alias(self.number),
+            *[F.sum(column).over(so_far).alias(name) for name, column in self.sums.items()],
+            *[F.lag(column).over(window).alias(name) for name, column in self.previous.items()],
+        )
+
+    def within_slices(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        sliced = rows.repartitionByRange(*keys, *self.order).withColumn("_slice", F.spark_partition_id())
+        if keys or self.sums or self.previous:
+            return self.within(sliced, [*keys, "_slice"])
+        # Bare numbers need no window, and so no second shuffle: the ID's low 33 bits count a partition's rows.
+        place = F.monotonically_increasing_id() % 2**33 + 1
+        return sliced.sortWithinPartitions(*self.order).withColumn(self.number, place)
+
+    def continued(self, sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add to each slice's own results what the key's earlier slices leave to it."""
+        carry, opens_slice = F.col("_carry"), F.col(self.number) == 1
+        totals = {name: F.coalesce(F.col(name) + carry[name], name, carry[name]) for name in (self.number, *self.sums)}
+        values = {name: F.when(opens_slice, carry[name]).otherwise(F.col(name)) for name in self.previous}
+        # Only one key can cross each cut, so there are fewer carries than shuffle partitions.
+        found = lookup(sliced, F.broadcast(self._carries(sliced, keys)), [*keys, "_slice"])
+        return found.withColumns(totals | values).drop("_slice", "_carry")
+
+    def _carries(self, sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+        last_row = F.struct(*dict.fromkeys([self.number, *self.sums, *self.previous.values()]))
+        ends = sliced.groupBy(*keys, "_slice").agg(F.max_by(last_row, self.number).alias("_end"))
+        slices = Window.partitionBy(*keys).orderBy("_slice")
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.struct(
+            *[F.sum(f"_end.{name}").over(earlier).alias(name) for name in (self.number, *self.sums)],
+            *[F.lag(f"_end.{column}").over(slices).alias(name) for name, column in self.previous.items()],
+        )
+        return ends.select(*keys, "_slice", carry.alias("_carry")).where(F.col(f"_carry.{self.number}").isNotNull())

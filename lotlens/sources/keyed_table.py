@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotlens import filesystem
+from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import first_per_key
 
 _PART = re.compile(r"(\d+)-(changes|snapshot)")
@@ -32,12 +33,15 @@ class KeyedTable:
         parts = self._live_parts()
         return _version(parts[-1]) if parts else None
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table now, or as it was at the version ``through``."""
+    def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was at the version ``through``.
+
+        ``among`` has some of the key columns. Rows that match none of its rows are dropped at the scan.
+        """
         parts = self._live_parts(through)
         if not parts:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        return self._newest_rows(parts)
+        return self._newest_rows(parts, among)
 
     def upsert(self, rows: DataFrame, version: int, deleted: DataFrame | None = None) -> DataFrame:
         """Store ``rows``, one per key, remove the keys of ``deleted``, and return a scan of ``rows``."""
@@ -56,8 +60,10 @@ class KeyedTable:
         self._schema = versioned.schema
         return part
 
-    def _newest_rows(self, parts: Sequence[str]) -> DataFrame:
+    def _newest_rows(self, parts: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         rows = self.spark.read.load([f"{self.path}/{part}" for part in parts], "parquet", self._schema)
+        if among is not None:
+            rows = lookup(rows, among, among.columns, "left_semi")
         if len(parts) > 1:
             rows = first_per_key(rows, self.keys, [F.desc("_version")])
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")

@@ -124,7 +124,7 @@ def sale_status(catalog_lots: DataFrame, winning_bids: DataFrame, folder: str) -
         if batch > 0:
             # An auction's first bid also turns its waiting lots into unsold ones.
             newly_concluded = newly_concluded.join(concluded.read(batch - 1), "auction", "left_anti")
-            waiting = lookup(table.read(batch - 1), newly_concluded, ["auction"], "left_semi")
+            waiting = table.read(batch - 1, among=newly_concluded)
             lots = lots.unionByName(waiting.join(lots, LOT, "left_anti").drop("sale_status"))
         concluded.upsert(newly_concluded, batch)
         lots = lookup(lots, concluded.read(batch).withColumn("concluded", F.lit(True)), ["auction"])
@@ -152,10 +152,9 @@ def result_bids(document_pages: DataFrame, folder: str) -> LiveTable:
     def store(arrived: DataFrame, batch: int) -> None:
         with temporary_staging(spark):
             touched = pages.upsert(arrived.dropDuplicates(pages.keys), batch).select("path").distinct()
-            touched_pages = lookup(pages.read(batch), touched, ["path"], "left_semi")
-            results = extract_winning_bids(gather_sections(touched_pages)).staged()
-            rejected = results.documents().dropna(subset=["error"])
-            withdrawn = lookup(table.read(batch - 1), rejected, ["path"], "left_semi") if batch > 0 else None
+            results = extract_winning_bids(gather_sections(pages.read(batch, among=touched))).staged()
+            rejected = results.documents().dropna(subset=["error"]).select("path")
+            withdrawn = table.read(batch - 1, among=rejected) if batch > 0 else None
             table.upsert(results.rows(), batch, withdrawn)
 
     return LiveTable(_each_batch(document_pages.where(may_hold_bids()), folder, store), table.read)

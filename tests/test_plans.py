@@ -7,7 +7,6 @@ import pytest
 from lotlens.cli import all_jobs
 from lotlens.operators.catalog_extraction import extract_catalog_lots
 from lotlens.operators.documents import gather_sections, section_key
-from lotlens.scale.joins import lookup
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.keyed_table import KeyedTable
 from tests.helpers import executed_plan, frame
@@ -60,5 +59,5 @@ def test_a_keyed_table_is_narrowed_to_the_wanted_keys_before_its_shuffle(spark,
     table = KeyedTable(spark, tmp_path, ["key", "part"])
     for version in range(2):
         table.upsert(frame(spark, [("a", 1, version), ("b", 1, version)], "key string, part int, value int"), version)
-    plan = executed_plan(lookup(table.read(), frame(spark, [("a",)], "key string"), ["key"], "left_semi"))
+    plan = executed_plan(table.read(among=frame(spark, [("a",)], "key string")))
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
