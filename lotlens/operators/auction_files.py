@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotlens.functions import file_ids
 from lotlens.functions.text import contains_any, non_empty, or_empty, trimmed
 from lotlens.scale.components import linked_groups
-from lotlens.scale.joins import lookup
+from lotlens.scale.joins import lookup, salted_lookup
 from lotlens.scale.ordering import first_per_key
 
 # Words in a file's announced type that mark it as a report of results.
@@ -70,8 +70,9 @@ def auction_files(names: DataFrame, download_log: DataFrame, result_index: DataF
 
 
 def with_file(rows: DataFrame, name: str, files: DataFrame) -> DataFrame:
-    """Add the columns of ``auction_files`` for the file in the column ``name``."""
-    return lookup(rows.withColumn("file_id", file_ids.file_id(name)), files.drop("named"), ["file_id"])
+    """Add the stored ``auction_files`` row of the file in the column ``name``. One catalog can be huge."""
+    identified = rows.withColumn("file_id", file_ids.file_id(name))
+    return salted_lookup(identified, files.drop("named"), ["file_id"], spread_by=["row_no"])
 
 
 def auctions_with_reports(files: DataFrame) -> DataFrame:

@@ -108,14 +108,10 @@ def gem_value(lances: DataFrame) -> DataFrame:
 
 
 def geography(lances: DataFrame) -> DataFrame:
-    """Distinct lots, money, prices and distinct buyers per state."""
+    """Distinct lots, money, prices and distinct buyers per state. ``lances`` should be stored."""
     bids = lances.withColumn("uf", _state())
-    prices = aggregate_with_medians(
-        bids.select("uf", "lance", "ratio", "total_por_g"),
-        ["uf"],
-        [F.sum("lance").alias("lance_total"), _avg_ratio()],
-        _MEDIAN_PAID,
-    )
+    totals = [F.sum("lance").alias("lance_total"), _avg_ratio()]
+    prices = aggregate_with_medians(bids, ["uf"], totals, _MEDIAN_PAID, largest_group=bids.count())
     # Apart from the medians, whose buffers would otherwise travel with every distinct value.
     counts = bids.groupBy("uf").agg(_distinct_lots(), F.count_distinct(BUYER).alias("buyers"))
     return prices.join(counts, "uf").select("uf", "lots", "lance_total", *_MEDIAN_PAID, "avg_ratio", "buyers")

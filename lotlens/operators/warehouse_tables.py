@@ -72,11 +72,12 @@ def build_historical_lots(catalog_lots: DataFrame, lances: DataFrame, files: Dat
     A lot without a bid is only called unsold if some result of its auction is known. ``lances`` is
     read three times, so it should be stored.
     """
+    # Marking the files, not the lots, saves the largest table a shuffle on its most skewed key.
+    concluded = lances.select("auction_key").union(auctions_with_reports(files)).distinct()
+    catalogs = lookup(files, concluded.withColumn("concluded", F.lit(True)), ["auction_key"])
+    offers = with_features(latest_versions(lot_versions(catalog_lots, catalogs)))
     sales = lances.select(*AUCTION_LOT, F.col("row_no").alias("bid_row_no"), *SALE_COLUMNS)
-    offers = with_features(latest_versions(lot_versions(catalog_lots, files)))
     lots = pair_with(offers, sales, AUCTION_LOT, ["bid_row_no"])
-    concluded = lances.select("auction_key").union(auctions_with_reports(files)).distinct()
-    lots = lookup(lots, concluded.withColumn("concluded", F.lit(True)), ["auction_key"])
 
     sold, has_results = F.col("bid_row_no").isNotNull(), F.col("concluded").isNotNull()
     outcome = {"sold": sold, "auction_has_results": has_results, "sale_status": labels.sale_status(sold, has_results)}

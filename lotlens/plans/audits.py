@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from lotlens.operators import listings, lot_history
 from lotlens.operators.validation import check_bids
-from lotlens.scale.scratch import stage
 from lotlens.sources.inputs import Inputs, read_input
 from lotlens.sources.outputs import Outputs
 
 
 def validate_bids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List each winning bid's faults. Stores every bid in either ``sound_bids`` or ``quarantine``."""
-    checked, faulty = stage(check_bids(read_input(spark, data_dir, "winning_bids"))), F.size("faults") > 0
-    tables = {"sound_bids": checked.where(~faulty).drop("faults"), "quarantine": checked.where(faulty)}
-    return Outputs(spark, out_dir).write_all(tables)["quarantine"].select("row_no", F.explode("faults").alias("fault"))
+    """List each winning bid's faults and set the faulty bids aside.
+
+    Stores ``checked_bids`` in one write, with every bid in ``verdict=sound`` or ``verdict=quarantine``.
+    """
+    verdict = F.when(F.size("faults") > 0, "quarantine").otherwise("sound")
+    checked = check_bids(read_input(spark, data_dir, "winning_bids")).withColumn("verdict", verdict)
+    stored = Outputs(spark, out_dir).write("checked_bids", checked, partition_by=["verdict"])
+    return stored.where(F.col("verdict") == "quarantine").select("row_no", F.explode("faults").alias("fault"))
 
 
 def rematch_stale_bids(spark: SparkSession, data_dir: str) -> DataFrame:

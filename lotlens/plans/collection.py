@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlens.operators import listing_files
 from lotlens.operators.auction_files import pending_downloads
-from lotlens.scale.scratch import stage
+from lotlens.scale.scratch import stage, stores_its_result
 from lotlens.sources import api_responses, result_payloads
 from lotlens.sources.csv_files import catalog_exports
 from lotlens.sources.inputs import Inputs, read_input
@@ -29,6 +29,7 @@ def load_periods(
     return Outputs(spark, out_dir).write("periods", periods)
 
 
+@stores_its_result
 def load_listing_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the saved pages of each listing search into listings tagged with their city.
 

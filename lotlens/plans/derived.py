@@ -1,7 +1,5 @@
 """The tables that many jobs derive from a data folder."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from lotlens.operators import listing_files, listings, warehouse_tables
@@ -25,6 +23,9 @@ class Derived(Inputs):
         """The auction, place and date of the named files. Staged, so that its size decides how it is joined."""
         return stage(auction_files(names, self["download_log"], self.result_index()))
 
+    def report_files(self) -> DataFrame:
+        return self.files(self["winning_bids"].select("source_file_resultado"))
+
     def parsed_file_names(self) -> DataFrame:
         return parsed_file_names(self["catalog_lots"], self["winning_bids"])
 
@@ -44,22 +45,22 @@ class Derived(Inputs):
         return with_features(self.spread("current_catalog"))
 
     def lances(self) -> DataFrame:
-        files = self.files(self["winning_bids"].select("source_file_resultado"))
-        return warehouse_tables.build_lances(self.spread("winning_bids"), files)
+        return warehouse_tables.build_lances(self.spread("winning_bids"), self.report_files())
+
+    def sales(self, files: DataFrame) -> DataFrame:
+        """The keys, places and numbers of ``lances``, staged for jobs that read them several times."""
+        lances = warehouse_tables.build_lances(self["winning_bids"], files)
+        return stage(lances.select("row_no", *AUCTION_LOT, *SALE_COLUMNS, "uf", "cidade", "ratio"))
+
+    def sales_and_historical_lots(self) -> tuple[DataFrame, DataFrame]:
+        files = self.files(self.parsed_file_names())
+        sales = self.sales(files)
+        return sales, warehouse_tables.build_historical_lots(self["catalog_lots"], sales, files)
 
     def historical_lots(self) -> DataFrame:
-        return warehouse_tables.build_historical_lots(self["catalog_lots"], self.sales, self._parsed_files)
+        return self.sales_and_historical_lots()[1]
 
     def current_lots(self, base_url: str = listings.BASE_URL) -> DataFrame:
         places = listing_files.file_places(self["listings"])
-        return warehouse_tables.build_current_lots(self["current_catalog"], self.all_listings(), places, base_url)
-
-    @cached_property
-    def sales(self) -> DataFrame:
-        """The keys, places and numbers of ``lances``, staged for jobs that read them several times."""
-        lances = warehouse_tables.build_lances(self["winning_bids"], self._parsed_files)
-        return stage(lances.select("row_no", *AUCTION_LOT, *SALE_COLUMNS, "uf", "cidade", "ratio"))
-
-    @cached_property
-    def _parsed_files(self) -> DataFrame:
-        return self.files(self.parsed_file_names())
+        catalog = self.spread("current_catalog")
+        return warehouse_tables.build_current_lots(catalog, self.all_listings(), places, base_url)

@@ -16,7 +16,7 @@ from lotlens.operators.screening import FINE_COST, SCORE, SPREAD
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing, appraise
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.ordering import in_sequence, sort_order
-from lotlens.scale.scratch import stage
+from lotlens.scale.scratch import stage, stores_its_result
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.keyed_table import KeyedTable
@@ -55,6 +55,7 @@ def parse_results(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return Outputs(spark, out_dir).write("bids", results.rows())
 
 
+@stores_its_result
 def ingest_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the files of the download manifest and tell what became of each.
 
@@ -87,6 +88,7 @@ def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.extraction_audit(extract_catalog_lots(sections), extract_winning_bids(sections))
 
 
+@stores_its_result
 def analyze_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pricing: Pricing = DEFAULT_PRICING
 ) -> DataFrame:
@@ -131,6 +133,7 @@ def merge_catalog_results(spark: SparkSession, data_dir: str, out_dir: str | Non
     return merged.select(*sources, "lote", "contrato", "valor_minimo", *sale)
 
 
+@stores_its_result
 def analyze_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str = PAST_AUCTIONS
 ) -> DataFrame:

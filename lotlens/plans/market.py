@@ -55,7 +55,8 @@ def gem_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sales, prices and the number of buyers by state."""
-    return market.geography(Derived(spark, data_dir).lances())
+    data = Derived(spark, data_dir)
+    return market.geography(data.sales(data.report_files()))
 
 
 def top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,9 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _headline_figures(data: Derived) -> DataFrame:
-    sides = {"offers": lambda: stage(data.current_lots().select(*coverage.OFFER_COLUMNS)), "past": data.historical_lots}
-    offers, past_lots = run_together(data.spark, sides).values()
-    return coverage.headline_figures(offers, data.sales, past_lots)
+    sides = {
+        "present": lambda: stage(data.current_lots().select(*coverage.OFFER_COLUMNS)),
+        "past": data.sales_and_historical_lots,
+    }
+    offers, (sales, past_lots) = run_together(data.spark, sides).values()
+    return coverage.headline_figures(offers, sales, past_lots)

@@ -13,7 +13,7 @@ from lotlens.operators.classification import KEYWORD_FLAGS
 from lotlens.operators.screening import FINE_COST, SCORE, SPREAD, Criteria
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing, appraise
 from lotlens.scale.ordering import sort_order
-from lotlens.scale.scratch import stage
+from lotlens.scale.scratch import stage, stores_its_result
 from lotlens.schemas import LOT_VALUES
 from lotlens.sources.inputs import Inputs, read_input
 from lotlens.sources.outputs import Outputs
@@ -60,6 +60,7 @@ def listing_visibility(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merged.select(*_PAIR, "lote", "contrato", "valor_minimo", *listing, visible)
 
 
+@stores_its_result
 def opportunity_report(
     spark: SparkSession,
     data_dir: str,
@@ -116,8 +117,9 @@ def write_report(
     limit: int | None = None,
 ) -> DataFrame:
     """Store the three parts of an opportunity report and return the filtered one."""
-    lots = stage(_appraised_and_listed(inputs, pricing).drop("arquivos_publicados"))
-    wanted, visible = criteria.condition(), F.col("visivel_na_vitrine")
+    merged = _appraised_and_listed(inputs, pricing).drop("arquivos_publicados")
+    lots = stage(merged.withColumn("meets_criteria", F.coalesce(criteria.condition(), F.lit(False))))
+    wanted, visible = F.col("meets_criteria"), F.col("visivel_na_vitrine")
     summary = lots.agg(
         F.count_if(visible).alias("visible_rows"),
         F.count_if(~visible).alias("catalog_only_rows"),

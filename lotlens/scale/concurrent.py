@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ CONCURRENT_JOBS = 16
 
 def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run all ``jobs`` and return their results by name. A failure is raised once all have ended."""
+    tasks = {name: inheritable_thread_target(spark)(job) for name, job in jobs.items()}
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        futures = {name: pool.submit(copy_context().run, task) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.scale import task_rows
-from lotlens.scale.scratch import stage
 
 # Any key outside the most frequent thousand holds under 0.1% of the rows and joins as it is.
 MOST_SALTED_KEYS = 1000
@@ -30,22 +29,51 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` into a stored table that does not wait for Spark to notice a frequent key.
+
+    A table with few rows is broadcast. Otherwise a hash of ``spread_by`` deals the rows of frequent
+    keys into shares, and each share gets a copy of the table's row.
+    """
+    if table.count() <= task_rows(table):
+        return lookup(rows, F.broadcast(table), keys)
+    shares = _shares(rows, keys)
+    if shares is None:
+        return lookup(rows, table, keys)
+    found = lookup(_dealt(rows, shares, keys, spread_by), _copied(table, shares, keys), [*keys, "_salt"])
+    return found.drop("_shares", "_salt")
+
+
 def pair_with(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left join in which a key may have any number of ``partners``. Null keys match nothing.
 
     Spark never splits the right side of a left join, so keys with too many partners for a task are
     salted: a hash of ``spread_by`` deals their partners into shares, and each row meets every share.
     """
-    keys, limit = list(keys), task_rows(rows)
-    crowded = partners.groupBy(keys).count().where(F.col("count") > limit).dropna()
-    if crowded.isEmpty():
-        return rows.join(partners, keys, "left")
-
-    largest = crowded.orderBy(F.desc("count")).limit(MOST_SALTED_KEYS)
-    salted = F.broadcast(stage(largest.select(*keys, F.ceil(F.col("count") * _FINER / limit).alias("_shares"))))
-    shares = F.coalesce("_shares", F.lit(1))
-    dealt = lookup(partners, salted, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
-    copies = lookup(rows, salted, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    paired = copies.join(dealt.drop("_shares").withColumn("_met", F.lit(True)), [*keys, "_salt"], "left")
+    partners = partners.dropna(subset=keys)
+    shares = _shares(partners, keys)
+    if shares is None:
+        return rows.join(partners, list(keys), "left")
+    dealt = _dealt(partners, shares, keys, spread_by).withColumn("_met", F.lit(True))
+    paired = _copied(rows, shares, keys).join(dealt, [*keys, "_salt"], "left")
     # A salted key always has partners, so an unmatched copy of its row only met an empty share.
     return paired.where(F.col("_met") | F.col("_shares").isNull()).drop("_shares", "_salt", "_met")
+
+
+def _shares(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for a task and how many ``_shares`` each needs; None if there are none."""
+    limit = task_rows(rows)
+    frequent = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    needed = F.ceil(F.col("count") * _FINER / limit).alias("_shares")
+    largest = frequent.orderBy(F.desc("count")).limit(MOST_SALTED_KEYS).select(*keys, needed).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(largest)) if len(largest) else None
+
+
+def _dealt(rows: DataFrame, shares: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_shares", F.lit(1)))
+    return lookup(rows, shares, keys).withColumn("_salt", salt).drop("_shares")
+
+
+def _copied(rows: DataFrame, shares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salts = F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1)
+    return lookup(rows, shares, keys).withColumn("_salt", F.explode(salts))

@@ -10,7 +10,7 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
@@ -33,8 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_output_folder(spark: SparkSession) -> str:
-    """A fresh place for the outputs of a job that was given no output folder."""
-    return f"{shared_folder(spark)}/lotlens-output-{uuid.uuid4().hex}"
+    """A fresh place, lasting until the process ends, for the outputs of a job that was given none."""
+    return f"{_staging_folder(spark).path}/output-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextlib.contextmanager
 def temporary_staging(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread stages inside the block as soon as it ends, as a long-lived stream must."""
+    """Remove what is staged inside the block as soon as it ends, as a long-lived stream must."""
     folder = OwnFolder(spark, f"{_staging_folder(spark).path}/{uuid.uuid4().hex}")
     token = _scoped_folder.set(folder)
     try:
@@ -57,6 +57,17 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def stores_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job that returns a scan of its outputs, so that what it staged can go when it returns."""
+
+    @functools.wraps(job)
+    def tidied(spark: SparkSession, *args: object, **options: object) -> DataFrame:
+        with temporary_staging(spark):
+            return job(spark, *args, **options)
+
+    return tidied
+
+
 @functools.cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="lotlens-")
@@ -67,7 +78,7 @@ def _local_folder() -> str:
 def _staging_folder(spark: SparkSession) -> OwnFolder:
     parent = shared_folder(spark)
     if parent not in _staging_folders:
-        folder = OwnFolder(spark, f"{parent}/lotlens-staging-{uuid.uuid4().hex}")
+        folder = OwnFolder(spark, f"{parent}/lotlens-{uuid.uuid4().hex}")
         atexit.register(_remove_if_reachable, folder)
         _staging_folders[parent] = folder
     return _staging_folders[parent]

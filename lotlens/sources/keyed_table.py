@@ -19,7 +19,8 @@ class KeyedTable:
 
     A version counts only once Spark has finished writing it, and writing it again replaces it. So a
     stop never shows half a change, and a retry never doubles one. After ``compact_after`` sets of
-    changes the table is written as a snapshot; folders older than that are no longer read.
+    changes the table is written as a snapshot. Folders older than that are no longer read; those that
+    this object wrote itself are removed at the snapshot after, when their readers are long done.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 20):
@@ -28,6 +29,7 @@ class KeyedTable:
         self.keys = keys
         self._compact_after = compact_after
         self._schema: StructType | None = None
+        self._own_parts: dict[str, filesystem.OwnFolder] = {}
 
     def latest_version(self) -> int | None:
         parts = self._live_parts()
@@ -50,13 +52,19 @@ class KeyedTable:
             removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         written = self._write(changes, version, "changes")
-        if len(self._live_parts(version)) > self._compact_after:
-            self._write(self.read(version).withColumn("_deleted", F.lit(False)), version, "snapshot")
+        live = self._live_parts(version)
+        if len(live) > self._compact_after:
+            self._write(self._newest_rows(live).withColumn("_deleted", F.lit(False)), version, "snapshot")
+            for outdated in [part for part in self._own_parts if part < live[0]]:
+                self._own_parts.pop(outdated).remove()
         return self._newest_rows([written])
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         part, versioned = f"{version:012d}-{kind}", rows.withColumn("_version", F.lit(version).cast("long"))
-        versioned.write.parquet(f"{self.path}/{part}", mode="overwrite")
+        folder = f"{self.path}/{part}"
+        if not filesystem.exists(self.spark, folder):
+            self._own_parts[part] = filesystem.OwnFolder(self.spark, folder)
+        versioned.write.parquet(folder, mode="overwrite")
         self._schema = versioned.schema
         return part
 

@@ -33,7 +33,7 @@ FORMATS = {
 
 
 class Outputs:
-    """Datasets in ``folder``, or in a new folder under ``spark.checkpoint.dir`` if none is given."""
+    """Datasets in ``folder``, or without one in scratch space that lasts until the process ends."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None, file_format: str = "parquet"):
         self.spark = spark

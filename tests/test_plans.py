@@ -38,9 +38,11 @@ def test_a_description_is_folded_once_and_only_for_the_labels_in_use(plan_of):
     assert "PEDRA" in plan and "PULSEIRA" not in plan
 
 
-def test_the_three_median_lookups_share_one_pass_over_the_bids(plan_of):
-    plan = plan_of("expected_bids")
-    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 2)
+def test_the_three_median_lookups_share_one_pass_over_the_bids(spark, test_data):
+    folder = test_data / "sf0.001"
+    scanned = all_jobs()["expected_bids"](spark, str(folder)).inputFiles()
+    staged = {file.rpartition("/")[0] for file in scanned if "current_catalog.parquet" not in file}
+    assert len(staged) == 1 and not any("winning_bids" in file for file in scanned)
 
 
 @pytest.mark.parametrize("name", ["comparable_sales", "strategy_backtest", "market_summary", "buyer_concentration"])

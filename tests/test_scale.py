@@ -15,7 +15,7 @@ from lotlens.filesystem import OwnFolder
 from lotlens.scale import TASK_ROWS_SETTING, medians, scratch
 from lotlens.scale.components import connected_components, linked_groups
 from lotlens.scale.concurrent import run_together
-from lotlens.scale.joins import lookup, pair_with
+from lotlens.scale.joins import lookup, pair_with, salted_lookup
 from lotlens.scale.ordering import first_per_key, in_sequence
 from tests.helpers import executed_plan, frame, settings, tuples
 
@@ -116,6 +116,14 @@ def test_pairing_equals_a_left_join(spark, either_task_size):
     assert tuples(paired, "a", "b") == expected
 
 
+def test_a_salted_lookup_keeps_each_row_once(spark, either_task_size):
+    rows = list(enumerate(["hot"] * 40 + [None] * 20 + ["3", "absent"]))
+    values = {"hot": -1, None: -2} | {str(number): number for number in range(20)}
+    table = frame(spark, values.items(), "key string, value int")
+    found = salted_lookup(frame(spark, rows, "id int, key string"), table, ["key"], ["id"])
+    assert tuples(found) == [(number, key, values.get(key)) for number, key in rows]
+
+
 def test_a_lookup_into_a_grouped_table_is_split_on_its_frequent_key(spark):
     rows = spark.range(0, 60_000, numPartitions=6).select("id", F.when(F.col("id") % 3 == 0, F.col("id")).alias("key"))
     low_thresholds = {

@@ -174,3 +174,13 @@ def test_a_keyed_table_upserts_deletes_repeats_and_compacts(spark, tmp_path):
         "000000000002-snapshot",
         "000000000003-changes",
     }
+
+
+def test_a_keyed_table_removes_only_outdated_folders_of_its_own(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["id"]).upsert(spark.range(1), 0)
+    stored = KeyedTable(spark, tmp_path, ["id"], compact_after=2)
+    for version in range(1, 5):
+        stored.upsert(spark.range(version, version + 1), version)
+    kept = sorted(folder.name[11:] for folder in tmp_path.iterdir())
+    assert kept == ["0-changes", "2-snapshot", "3-changes", "4-changes", "4-snapshot"]
+    assert (stored.read().count(), stored.read(through=3).count()) == (5, 4)
