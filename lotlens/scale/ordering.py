@@ -35,8 +35,9 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int,
 
 
 def top(rows: DataFrame, order: Order, count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows, numbered in the column ``rank``. Only they reach the window."""
-    return rows.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    """The first ``count`` rows, numbered in the column ``rank``. Only they meet in one partition."""
+    leading = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return leading.withColumn(rank, _place_in_partition().cast("int"))
 
 
 def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -88,9 +89,8 @@ class _Sequence:
         sliced = rows.repartitionByRange(*keys, *self.order).withColumn("_slice", F.spark_partition_id())
         if keys or self.sums or self.previous:
             return self.within(sliced, [*keys, "_slice"])
-        # Bare numbers need no window, and so no second shuffle: the ID's low 33 bits count a partition's rows.
-        place = F.monotonically_increasing_id() % 2**33 + 1
-        return sliced.sortWithinPartitions(*self.order).withColumn(self.number, place)
+        # Bare numbers need no window, and so no second shuffle.
+        return sliced.sortWithinPartitions(*self.order).withColumn(self.number, _place_in_partition())
 
     def continued(self, sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add to each slice's own results what the key's earlier slices leave to it."""
@@ -102,6 +102,7 @@ class _Sequence:
         return found.withColumns(totals | values).drop("_slice", "_carry")
 
     def _carries(self, sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A window over one row per key and slice, so never more rows per key than shuffle partitions."""
         last_row = F.struct(*dict.fromkeys([self.number, *self.sums, *self.previous.values()]))
         ends = sliced.groupBy(*keys, "_slice").agg(F.max_by(last_row, self.number).alias("_end"))
         slices = Window.partitionBy(*keys).orderBy("_slice")
@@ -111,3 +112,8 @@ class _Sequence:
             *[F.lag(f"_end.{column}").over(slices).alias(name) for name, column in self.previous.items()],
         )
         return ends.select(*keys, "_slice", carry.alias("_carry")).where(F.col(f"_carry.{self.number}").isNotNull())
+
+
+def _place_in_partition() -> Column:
+    # The low 33 bits of this ID count a partition's rows.
+    return F.monotonically_increasing_id() % 2**33 + 1
