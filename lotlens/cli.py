@@ -8,7 +8,7 @@ import inspect
 import json
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -35,10 +35,11 @@ def all_jobs() -> dict[str, Job]:
 def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     """Keyword arguments from ``name=value`` texts. Values are JSON, except for plain texts and dates."""
     hints, options = typing.get_type_hints(job), {}
+    known = list(inspect.signature(job).parameters)[2:]
     for assignment in assignments:
         name, _, text = assignment.partition("=")
-        if name not in hints:
-            raise ValueError(f"{job.__name__} has no option {name!r}")
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no option {name!r}, only {known}")
         is_plain = _allows(hints[name], str) or _allows(hints[name], datetime.date)
         options[name] = _typed(text if is_plain else json.loads(text), hints[name])
     return options
@@ -77,4 +78,8 @@ def _typed(value: object, hint: object) -> object:
     if dataclasses.is_dataclass(hint):
         fields = typing.get_type_hints(hint)
         return hint(**{name: _typed(item, fields[name]) for name, item in value.items()})
+    if typing.get_origin(hint) is Mapping:
+        return {name: _typed(item, typing.get_args(hint)[1]) for name, item in value.items()}
+    if typing.get_origin(hint) is Sequence and not isinstance(value, list):
+        return [value]
     return datetime.date.fromisoformat(value) if value and _allows(hint, datetime.date) else value

@@ -44,7 +44,7 @@ def folded(text: Column | str) -> Column:
     filter below a call into Java, so filter rows before folding them.
     """
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), or_empty(text), F.lit(True))
-    return or_empty(F.upper(F.regexp_replace(decomposed, r"\p{M}+", "")))
+    return or_empty(F.upper(F.regexp_replace(decomposed, r"\p{M}", "")))
 
 
 def match_key(text: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""What a lot will probably sell for, judged from past bids."""
+"""What a lot will probably sell for, going by past bids."""
 
 from collections.abc import Sequence
 

@@ -1,10 +1,10 @@
 """Cleaning the website's listings and laying them beside the catalog."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from lotlens.functions import file_ids
 from lotlens.functions.amounts import digit_run_value, listed_price, weight_text
@@ -21,7 +21,7 @@ IMAGES = ("url_imagem_capa", "url_imagem_frente", "url_imagem_frente_p", "url_im
 LINKS = ("edital_url", "catalogo_url", "search_url")
 MATCH_KEYS = ["lot_key", "contract_key"]
 
-# Two prices are the same if they round to the same cent.
+# Two prices are the same if they differ by less than this.
 _HALF_CENT = 0.005
 
 
@@ -56,9 +56,12 @@ def resolve_links(listings: DataFrame, base_url: str = BASE_URL) -> DataFrame:
 
 
 def conform_columns(rows: DataFrame, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Fill each target from the first of its spellings that is a column of ``rows`` and is not null."""
-    absent = F.lit(None).cast("string")
-    present = {target: [name for name in names if name in rows.columns] for target, names in spellings.items()}
+    """Fill each target from the first of its spellings that ``rows`` has and that is not null.
+
+    A spelling can be the dotted path of a field in a nested record.
+    """
+    known, absent = set(_field_paths(rows.schema)), F.lit(None).cast("string")
+    present = {target: [name for name in names if name in known] for target, names in spellings.items()}
     return rows.withColumns({target: F.coalesce(*names, absent) for target, names in present.items()})
 
 
@@ -67,12 +70,16 @@ def union_listings(listings: DataFrame, snapshot_listings: DataFrame) -> DataFra
 
     A listing's own place and dates come before those of the search that found it.
     """
-    spellings = {name: (*keys, f"source_{name}") for name, keys in PLACE_AND_DATE_KEYS.items()}
-    members = {key: F.col(f"record.{key}") for keys in PLACE_AND_DATE_KEYS.values() for key in keys}
-    flat = listings.withColumns({"origin": F.lit("csv"), "path": F.lit(""), "seq": F.col("row_no")})
-    saved = snapshot_listings.withColumns({"origin": F.lit("snapshot"), **members})
-    columns = ["origin", "path", "seq", *(LISTING_KEYS | spellings)]
-    return conform_columns(flat, spellings).select(columns).union(conform_columns(saved, spellings).select(columns))
+
+    def conformed(rows: DataFrame, origin: str, record: str) -> DataFrame:
+        spellings = {
+            name: [*(record + key for key in keys), f"source_{name}"] for name, keys in PLACE_AND_DATE_KEYS.items()
+        }
+        columns = [F.lit(origin).alias("origin"), "path", "seq", *(LISTING_KEYS | spellings)]
+        return conform_columns(rows, spellings).select(columns)
+
+    flat = listings.withColumns({"path": F.lit(""), "seq": F.col("row_no")})
+    return conformed(flat, "csv", record="").union(conformed(snapshot_listings, "snapshot", record="record."))
 
 
 def listing_visibility(lots: DataFrame, listings: DataFrame) -> DataFrame:
@@ -134,3 +141,10 @@ def discover_join_keys(source: DataFrame, target: DataFrame, target_columns: Seq
     counted = pairs.join(shared.groupBy(*places).agg(F.count("*").alias("shared_keys")), places, "left").fillna(0)
     rank = F.row_number().over(Window.partitionBy("target").orderBy(F.desc("shared_keys"), "source_place"))
     return counted.withColumn("chosen", (rank == 1) & (F.col("shared_keys") > 0)).drop(*places)
+
+
+def _field_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        yield prefix + field.name
+        if isinstance(field.dataType, StructType):
+            yield from _field_paths(field.dataType, f"{prefix}{field.name}.")

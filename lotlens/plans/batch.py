@@ -2,7 +2,7 @@
 
 import datetime
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,11 @@ from lotlens.operators.valuation import DEFAULT_PRICING, Pricing
 from lotlens.plans import documents, reports
 from lotlens.plans.derived import Derived
 from lotlens.plans.warehouse import store_warehouse
+from lotlens.scale.concurrent import run_together
 from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import in_sequence
+from lotlens.scale.scratch import stage, stores_its_result
+from lotlens.schemas import INPUTS
 from lotlens.sources.literals import literal_table
 from lotlens.sources.outputs import Outputs, row_counts
 from lotlens.warehouse import AS_OF, Warehouse
@@ -22,6 +25,7 @@ from lotlens.warehouse import AS_OF, Warehouse
 HEAVY_GOLD = replace(reports.CLEAN_GOLD, min_weight=20)
 
 
+@stores_its_result
 def post_collection_run(
     spark: SparkSession,
     data_dir: str,
@@ -81,12 +85,12 @@ class _Batch:
         return self._report("heavy_gold_report", HEAVY_GOLD)
 
     def build_warehouse(self) -> dict[str, DataFrame]:
-        lots, bids = self._numbered("results/result_catalog_lots"), self._numbered("results/matched_bids")
-        parsed = {
-            "catalog_lots": lots.withColumnRenamed("path", "pdf_path"),
-            "winning_bids": bids.withColumnRenamed("source_file", "source_file_resultado"),
-            "current_catalog": self._current_catalog,
-        }
+        lots = self.outputs.read("results/result_catalog_lots").withColumn("pdf_path", F.col("path"))
+        bids = self.outputs.read("results/matched_bids").withColumnRenamed("source_file", "source_file_resultado")
+        past = {"catalog_lots": lots, "winning_bids": bids}
+        parsed = run_together(self.spark, {name: partial(_as_input, name, rows) for name, rows in past.items()})
+        parsed["current_catalog"] = self._current_catalog
+
         folder = self.outputs.path("warehouse")
         store_warehouse(Derived(self.spark, self.data_dir, parsed), Outputs(self.spark, folder))
         warehouse = Warehouse(self.spark, folder, self.as_of)
@@ -101,14 +105,18 @@ class _Batch:
 
     @cached_property
     def _current_catalog(self) -> DataFrame:
-        return self._numbered("catalogs/current_catalog_lots")
-
-    def _numbered(self, name: str) -> DataFrame:
-        """A stored extraction with ``row_no`` in the order of path and seq. Only document sizes are sorted."""
-        rows = self.outputs.read(name)
-        sizes = in_sequence(rows.groupBy("path").count(), [], ["path"], "document_no", sums={"through": "count"})
-        starts = sizes.select("path", (F.col("through") - F.col("count")).alias("rows_before"))
-        return lookup(rows, starts, ["path"]).withColumn("row_no", F.col("rows_before") + F.col("seq"))
+        return _as_input("current_catalog", self.outputs.read("catalogs/current_catalog_lots"))
+
+
+def _as_input(name: str, extracted: DataFrame) -> DataFrame:
+    """Extracted rows as the input table ``name``, with ``row_no`` in the order of path and seq.
+
+    Only the documents' sizes are sorted, not the rows.
+    """
+    sizes = in_sequence(extracted.groupBy("path").count(), [], ["path"], "document_no", sums={"through": "count"})
+    starts = sizes.select("path", (F.col("through") - F.col("count")).alias("rows_before"))
+    numbered = lookup(extracted, starts, ["path"]).withColumn("row_no", F.col("rows_before") + F.col("seq"))
+    return stage(numbered.to(INPUTS[name]))
 
 
 class _RunLog:

@@ -1,4 +1,4 @@
-"""Jobs that learn from past auctions. The two predictors are judged on auctions after a cut-off."""
+"""Jobs that learn from past auctions. The two predictors are tested on auctions after a cut-off."""
 
 from functools import partial
 

@@ -15,7 +15,7 @@ from lotlens.operators.listings import BASE_URL
 from lotlens.plans.derived import Derived
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.ordering import stack
-from lotlens.scale.scratch import stage
+from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.api_responses import periods
 from lotlens.sources.inputs import Inputs
@@ -120,4 +120,5 @@ def store_warehouse(data: Derived, outputs: Outputs, base_url: str = BASE_URL) -
             }
         )
 
-    run_together(data.spark, {"past": store_past, "present": store_present})
+    with temporary_staging(data.spark):
+        run_together(data.spark, {"past": store_past, "present": store_present})

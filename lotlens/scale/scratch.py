@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.filesystem import OwnFolder
 
+# Some staged rows hold many pages of text. Small row groups keep a reader's batches small too.
+_ROW_GROUP_BYTES = 16 << 20
+
 _staging_folders: dict[str, OwnFolder] = {}
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -41,7 +44,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and return a scan of what was written."""
     spark = rows.sparkSession
     path = f"{(_scoped_folder.get() or _staging_folder(spark)).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -58,7 +61,7 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
 
 
 def stores_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Mark a job that returns a scan of its outputs, so that what it staged can go when it returns."""
+    """Mark a job whose result reads nothing staged, so that what it staged can go when it returns."""
 
     @functools.wraps(job)
     def tidied(spark: SparkSession, *args: object, **options: object) -> DataFrame:

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The state of live tables never expires, so it must be able to outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The warehouse build alone generates several times the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression slows down building the rule chains.

@@ -53,7 +53,7 @@ class Inputs:
         """
         size = filesystem.size(self.spark, self.parquet_path(name))
         wanted = min(self.spark.sparkContext.defaultParallelism, size // _TEXT_TASK_BYTES)
-        if wanted < 2 * (size // _SCAN_TASK_BYTES + 1):
+        if name in self._replaced or wanted < 2 * (size // _SCAN_TASK_BYTES + 1):
             return self[name]
         return self[name].repartition(wanted, *keys or INPUTS[name].names[:1])
 
@@ -65,7 +65,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_saved_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``path`` below the folder and ``body`` of every non-empty file that matches the glob ``pattern``."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(path_below(spark, folder).alias("path"), F.col("value").alias("body"))
+    return files.select(path_below(spark, folder).alias("path"), F.make_valid_utf8("value").alias("body"))
 
 
 def path_below(spark: SparkSession, folder: str) -> Column:

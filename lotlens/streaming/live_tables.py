@@ -27,7 +27,7 @@ from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.keyed_table import KeyedTable
 from lotlens.streaming.arrivals import first_sightings
 
-# A bargain costs at most this share of what its purity has sold for, judged from enough bids.
+# A bargain costs at most this share of what its purity has sold for, given enough bids to tell.
 BARGAIN_SHARE = 0.6
 MIN_BENCHMARK_BIDS = 5
 

@@ -4,6 +4,7 @@ import pytest
 
 from lotlens import cli
 from lotlens.operators.browsing import CurrentFilters
+from lotlens.operators.screening import Criteria
 from lotlens.sources.outputs import Outputs
 from tests.helpers import data_folder, day, tuples
 
@@ -25,6 +26,11 @@ def test_options_take_the_types_of_the_jobs_parameters():
     }
 
 
+def test_named_criteria_can_be_given_and_a_lone_term_counts_as_a_list():
+    options = cli.job_options(cli.all_jobs()["search_text"], ['searches={"coins": {"contains": "moeda"}}'])
+    assert options == {"searches": {"coins": Criteria(contains=["moeda"])}}
+
+
 def test_an_unknown_option_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["geography", "anywhere", "limit=5"])

@@ -98,6 +98,9 @@ def test_payloads_and_snapshots_can_be_folders_of_json_files(spark, tmp_path):
         "listing_snapshots/broken.json": "<html>",
     }
     save(tmp_path, files)
+    for kind in ("result_payloads", "listing_snapshots"):
+        (tmp_path / kind / "binary.json").write_bytes(b"\xff\xfe[")
+        (tmp_path / kind / "bottomless.json").write_text("[" * 100_000)
     folder = data_folder(tmp_path, cities=[{"codigo": "91", "nome": "VILA"}])
     index = collection.load_result_index(spark, folder)
     assert tuples(index, "file_id", "co_leilao", "dt_inicio", "uf") == [(file_id, "7", day("2026-01-23"), "MG")]
