@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens import rules
-from lotlens.operators.classification import classify, flag_keywords
+from lotlens.models.features import describe
 from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER
 from lotlens.sources.literals import constant
@@ -31,7 +31,7 @@ def buying_profiles(winning_bids: DataFrame, min_lots: int = MIN_LOTS) -> DataFr
         F.col("gold_purity") == rules.NO_GOLD,
     ]
     shares = [F.avg(trait.cast("double")).alias(name) for name, trait in zip(SHARES, traits, strict=True)]
-    bids = classify(flag_keywords(winning_bids.dropna(subset=[BUYER, "descricao"])))
+    bids = describe(winning_bids.dropna(subset=[BUYER, "descricao"]))
     return bids.groupBy(BUYER).agg(F.count("*").alias("lotes"), *shares).where(F.col("lotes") >= min_lots)
 
 

@@ -1,18 +1,20 @@
 """A lot as a feature vector, from nothing but its description, reserve price and weight.
 
-The vocabulary is fixed by ``lotlens.rules``, so nothing is fitted and unseen words do no harm.
+The vocabulary is fixed by ``lotlens.rules``, so nothing is fitted and unseen words do no harm. A
+saved model is valid only for the vocabulary that it was trained with.
 """
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens import rules
 from lotlens.functions.labels import SEPARATOR
 from lotlens.operators.classification import KEYWORD_FLAGS, LABELS, classify, flag_keywords
-from lotlens.scale.evaluation import built_once
+from lotlens.sources.literals import literal_table
 
-_LABEL_WORDS = (
+_MEASURES = ("valor_minimo", "peso_g")
+_VOCABULARY = [
     *rules.MATERIALS,
     *rules.PURITIES,
     rules.NO_GOLD,
@@ -20,30 +22,38 @@ _LABEL_WORDS = (
     *rules.ITEM_TYPES,
     *rules.GEMS,
     rules.WITH_DEFECT,
-)
-_MEASURES = ("valor_minimo", "peso_g")
-_SIZE = len(_LABEL_WORDS) + len(KEYWORD_FLAGS) + 2 * len(_MEASURES)
+    *KEYWORD_FLAGS,
+    *[f"no {name}" for name in _MEASURES],
+]
 
+# The columns of a described lot that the models read.
+TRAITS = (*LABELS, *KEYWORD_FLAGS, *_MEASURES)
 
-def with_feature_vector(lots: DataFrame) -> DataFrame:
-    """Add ``features``: a 0 or 1 per label and keyword, and the logarithms of price and weight."""
-    described = classify(flag_keywords(lots)).withColumn("_words", F.split(F.concat_ws(SEPARATOR, *LABELS), SEPARATOR))
-    return described.select(*lots.columns, array_to_vector(_feature_values()).alias("features"))
 
+def describe(lots: DataFrame) -> DataFrame:
+    """Add the labels and flags among the ``TRAITS``. This is the costly part, so do it once and stage it."""
+    return classify(flag_keywords(lots))
 
-def training_set(lots: DataFrame, label: Column, priors: list[float]) -> DataFrame:
-    """``features`` and ``label`` of the lots, plus one featureless example per prior label.
 
-    The priors let a model be fitted, and give a sane answer, when there is little or no history.
-    """
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), _SIZE))
-    assumed = lots.sparkSession.range(0, 1, numPartitions=1).select(blank, F.explode(F.lit(priors)))
-    return with_feature_vector(lots).select("features", label.cast("double").alias("label")).union(assumed)
+def with_feature_vector(described: DataFrame) -> DataFrame:
+    """Add the sparse ``features``: a 1 per label and keyword, and the logarithms of price and weight."""
+    raised = [F.when(F.col(flag), flag) for flag in KEYWORD_FLAGS]
+    missing = [F.when(F.log(name).isNull(), f"no {name}") for name in _MEASURES]
+    # Splitting on a single character avoids compiling a pattern for every row.
+    words = F.split(F.replace(F.concat_ws(",", *LABELS, *raised, *missing), F.lit(SEPARATOR), F.lit(",")), ",")
+    logarithms = {f"_log_{name}": F.coalesce(F.log(name), F.lit(0.0)) for name in _MEASURES}
 
+    counter = CountVectorizerModel.from_vocabulary(_VOCABULARY, inputCol="_words", outputCol="_counts")
+    assembler = VectorAssembler(inputCols=["_counts", *logarithms], outputCol="features")
+    prepared = described.withColumns({"_words": words, **logarithms})
+    return assembler.transform(counter.transform(prepared)).select(*described.columns, "features")
 
-@built_once
-def _feature_values() -> Column:
-    present = [F.array_contains("_words", word) for word in _LABEL_WORDS]
-    unknown = [F.log(name).isNull() for name in _MEASURES]
-    indicators = F.array(*present, *KEYWORD_FLAGS, *unknown).cast("array<double>")
-    return F.concat(indicators, F.array(*[F.coalesce(F.log(name), F.lit(0.0)) for name in _MEASURES]))
+
+def training_set(described: DataFrame, label: Column, priors: list[float]) -> DataFrame:
+    """``features`` and ``label`` of the lots, plus one wholly unknown lot per prior label.
+
+    The priors let a model be fitted, and give a sane answer, when there is little or no history.
+    """
+    assumed = literal_table(described.sparkSession, zip(priors), "label double")
+    examples = described.select(*TRAITS, label.cast("double").alias("label"))
+    return with_feature_vector(examples.unionByName(assumed, allowMissingColumns=True)).select("features", "label")

@@ -1,11 +1,11 @@
 """Linear models of how much a lot fetches and how likely it is to sell.
 
-Both are trained by Spark ML from per-partition sums, so training scales with the cluster.
+Both are trained by Spark ML from per-partition sums, so training scales with the cluster. All
+functions take lots that went through ``features.describe``.
 """
 
 import math
 
-from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -25,7 +25,7 @@ _ITERATIONS = 30
 def fit_bid_ratio(bids: DataFrame) -> LinearRegressionModel:
     """Learn the logarithm of ``ratio``, in which the effects of purity, gems and size add up."""
     examples = training_set(bids, F.log(_plausible(F.col("ratio"))), [math.log(DEFAULT_RATIO), 0.0])
-    return _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples)
+    return LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
 
 
 def predict_bid_ratio(model: LinearRegressionModel, lots: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def predict_bid_ratio(model: LinearRegressionModel, lots: DataFrame) -> DataFram
 def fit_sale_chance(offers: DataFrame) -> LogisticRegressionModel:
     """Learn ``sold`` from the lots of auctions whose results are known."""
     examples = training_set(offers, F.col("sold"), [0.0, 1.0])
-    return _fit(LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_ITERATIONS, tol=1e-4), examples)
+    return LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_ITERATIONS, tol=1e-4).fit(examples)
 
 
 def predict_sale_chance(model: LogisticRegressionModel, lots: DataFrame) -> DataFrame:
@@ -46,13 +46,5 @@ def predict_sale_chance(model: LogisticRegressionModel, lots: DataFrame) -> Data
     return predicted.select(*lots.columns, vector_to_array("probability")[1].alias("sale_chance"))
 
 
-def _fit(estimator: Estimator, examples: DataFrame) -> Model:
-    """Fitting takes several passes, and the descriptions should be labelled only in the first."""
-    try:
-        return estimator.fit(examples.persist())
-    finally:
-        examples.unpersist()
-
-
 def _plausible(ratio: Column) -> Column:
     return F.least(F.greatest(ratio, F.lit(LEAST_RATIO)), F.lit(GREATEST_RATIO))

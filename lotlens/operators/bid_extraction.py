@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from lotlens.functions.amounts import DIGIT_RUN, digit_run_value
 from lotlens.functions.text import SPACE, all_of
 from lotlens.operators.catalog_extraction import LOT_NUMBER
-from lotlens.operators.documents import SECTION, Extraction, Sections, context_page, earlier_sections, section_text
+from lotlens.operators.documents import (
+    SECTION,
+    Extraction,
+    Sections,
+    context_page,
+    earlier_sections,
+    only_if_mentioned,
+    section_text,
+)
+from lotlens.scale.evaluation import built_once
 from lotlens.schemas import BUYER
 
 BUYER_LABEL = "CPF/CNPJ:"
@@ -24,11 +33,7 @@ _BID_LINE = rf"\n(-?\d+)\|[^\n]*?{_BID}"
 
 def extract_winning_bids(sections: Sections) -> Extraction:
     """Rows of ``page``, the masked buyer ID, ``lote``, ``lance``, ``tarifa`` and ``total``."""
-    text = F.array_join(F.transform("pages", _tagged_lines), "")
-    runs = F.transform(F.split(text, rf"(?=\n[^\n]*?{_HEADER})"), _buyer_run)
-    named = F.filter(runs, lambda run: run["buyer"] != "")
-    bids = F.flatten(F.transform(named, lambda run: F.transform(run["lines"], lambda line: _bid(run["buyer"], line))))
-    return Extraction.run(sections, F.transform(bids, _checked), _with_opening_buyer)
+    return Extraction.run(sections, _bids_of_section(), _with_opening_buyer)
 
 
 def may_hold_bids() -> Column:
@@ -36,6 +41,16 @@ def may_hold_bids() -> Column:
     return F.col("error").isNotNull() | F.col("text").rlike(f"{_HEADER}|{_BID}")
 
 
+@built_once
+def _bids_of_section() -> Column:
+    """Cutting the text before every line that names a buyer leaves runs of lines with one buyer each."""
+    text = F.array_join(F.transform("pages", _tagged_lines), "")
+    runs = F.transform(F.split(text, rf"(?=\n[^\n]*?{_HEADER})"), _buyer_run)
+    named = F.filter(runs, lambda run: run["buyer"] != "")
+    bids = F.flatten(F.transform(named, lambda run: F.transform(run["lines"], lambda line: _bid(run["buyer"], line))))
+    return only_if_mentioned(BUYER_LABEL, F.transform(bids, _checked))
+
+
 def _tagged_lines(page: Column) -> Column:
     """The page's text with every line introduced by a line feed, the page number and a bar."""
     tag = F.format_string("\n%d|", page["page"])
@@ -44,9 +59,8 @@ def _tagged_lines(page: Column) -> Column:
 
 def _buyer_run(text: Column) -> Column:
     return F.struct(
-        F.regexp_extract(text, _HEADER, 1).alias("buyer"), F.regexp_extract_all(text, F.lit(_BID_LINE), 0).alias(
-            "lines"
-        )
+        F.regexp_extract(text, _HEADER, 1).alias("buyer"),
+        F.regexp_extract_all(text, F.lit(_BID_LINE), 0).alias("lines"),
     )
 
 

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.amounts import DIGIT_RUN, digit_run_value, weight_text
 from lotlens.functions.text import spaced, whole_number_word
-from lotlens.operators.documents import SECTION, Extraction, Sections, context_page, earlier_sections, section_text
+from lotlens.operators.documents import (
+    SECTION,
+    Extraction,
+    Sections,
+    context_page,
+    earlier_sections,
+    only_if_mentioned,
+    section_text,
+)
+from lotlens.scale.evaluation import built_once
 
 # The forms of lot and contract numbers.
 LOT_NUMBER = r"\d{4}\.\d{6}-\d"
@@ -23,12 +32,17 @@ _PRICE = rf"R\$ *({DIGIT_RUN})"
 
 def extract_catalog_lots(sections: Sections) -> Extraction:
     """Rows of ``lote``, ``contrato``, ``descricao``, ``valor_minimo``, ``peso_g`` and ``raw_text``."""
+    return Extraction.run(sections, _lots_of_section(), _with_continuations)
+
+
+@built_once
+def _lots_of_section() -> Column:
     # The leading space ensures that there is a first piece to drop, the one before any lot.
     pieces = F.split(F.concat(F.lit(" "), spaced(section_text())), f"(?={_LOT})")
     blocks = F.transform(F.filter(pieces, lambda _, place: place > 0), _block)
     complete = F.filter(blocks, lambda block: (block["contrato"] != "") & (block["price"] != ""))
     weighed = F.transform(complete, lambda block: block.withField("weight", weight_text(block["descricao"])))
-    return Extraction.run(sections, F.transform(weighed, _lot), _with_continuations)
+    return only_if_mentioned("R$", F.transform(weighed, _lot))
 
 
 def _block(text: Column) -> Column:

@@ -48,6 +48,11 @@ def section_text() -> Column:
     return F.array_join("pages.text", "\n")
 
 
+def only_if_mentioned(marker: str, found: Column) -> Column:
+    """The array ``found``, not even evaluated for a section whose text lacks what every row needs."""
+    return F.when(section_text().contains(marker), found).otherwise(F.array())
+
+
 def context_page(text: Column) -> Column:
     """A stand-in page that holds text carried over from another section."""
     return F.struct(F.lit(0).alias("page"), or_empty(text).alias("text"), F.lit(None).cast("string").alias("error"))

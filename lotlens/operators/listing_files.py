@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.json_values import accept_repeated_keys, first_text, quoted_list
 from lotlens.functions.text import first_case, non_empty, path_safe
+from lotlens.scale.evaluation import built_once
 from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import first_per_key
 from lotlens.schemas import PLACE_AND_DATES
@@ -21,18 +22,9 @@ FILE_COLUMNS = ("edital", "catalogo")
 def named_files(listings: DataFrame) -> DataFrame:
     """One row per listing and file that it names, with the place and dates of the listing's search."""
     accept_repeated_keys(listings.sparkSession)
-
-    def file(kind: Column, identifier: Column) -> Column:
-        return F.struct(kind.alias("tipo"), identifier.alias("file_id"))
-
-    def published(entry: Column) -> Column:
-        return file(F.coalesce(first_text(entry, *FILE_TYPE_KEYS), F.lit(UNTYPED)), first_text(entry, *FILE_ID_KEYS))
-
-    in_columns = F.array(*[file(F.lit(name), non_empty(name)) for name in FILE_COLUMNS])
-    in_list = F.coalesce(F.transform(quoted_list("arquivos_publicados"), published), F.array())
     return listings.select(
         "row_no",
-        F.inline(F.concat(in_columns, in_list)),
+        F.inline(_files_of_listing()),
         *[F.col(f"source_{name}").alias(name) for name in PLACE_AND_DATES],
         F.col("numero_do_lote").alias("lote"),
         F.col("nu_contrato").alias("contrato"),
@@ -62,3 +54,16 @@ def file_places(listings: DataFrame) -> DataFrame:
     # All listings of an auction name the same files, so each distinct list is read only once.
     earliest = first_per_key(listings, [*FILE_COLUMNS, "arquivos_publicados"], ["row_no"])
     return first_per_key(named_files(earliest), ["file_id"], ["row_no"]).select("file_id", *PLACE_AND_DATES)
+
+
+@built_once
+def _files_of_listing() -> Column:
+    def file(kind: Column, identifier: Column) -> Column:
+        return F.struct(kind.alias("tipo"), identifier.alias("file_id"))
+
+    def published(entry: Column) -> Column:
+        return file(F.coalesce(first_text(entry, *FILE_TYPE_KEYS), F.lit(UNTYPED)), first_text(entry, *FILE_ID_KEYS))
+
+    in_columns = F.array(*[file(F.lit(name), non_empty(name)) for name in FILE_COLUMNS])
+    in_list = F.coalesce(F.transform(quoted_list("arquivos_publicados"), published), F.array())
+    return F.concat(in_columns, in_list)

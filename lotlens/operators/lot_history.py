@@ -41,7 +41,7 @@ def issued_bids(winning_bids: DataFrame) -> DataFrame:
 
 def newest_offers(catalog_lots: DataFrame) -> DataFrame:
     """One row per auction and lot, from the catalog issued last."""
-    return first_per_key(issued_lots(catalog_lots), LOT, [F.desc("issued"), F.desc("row_no")])
+    return _newest(issued_lots(catalog_lots))
 
 
 def newest_extracted_offers(extracted_lots: DataFrame) -> DataFrame:
@@ -63,6 +63,14 @@ def mark_sold(offers: DataFrame, winning_bids: DataFrame) -> DataFrame:
     return offers.join(sales, LOT, "left").fillna({"sold": False})
 
 
+def concluded_offers(catalog_lots: DataFrame, winning_bids: DataFrame) -> DataFrame:
+    """The newest offers of auctions that have a bid, with ``sold`` and the auction's ``first_issued``."""
+    lots = issued_lots(catalog_lots)
+    auctions = lots.groupBy("auction").agg(F.min("issued").alias("first_issued"))
+    concluded = auctions.join(issued_bids(winning_bids).select("auction").distinct(), "auction")
+    return mark_sold(_newest(lookup(lots, concluded, ["auction"], "inner")), winning_bids)
+
+
 def stale_bids(winning_bids: DataFrame, catalog_lots: DataFrame) -> DataFrame:
     """The bids whose catalog values differ from the newest catalog's, with the values they should have."""
     bids = issued_bids(winning_bids).select("row_no", *LOT, "lance", F.struct(*COMPARED).alias("old"))
@@ -166,3 +174,7 @@ def trace_pieces(catalog_lots: DataFrame) -> DataFrame:
         F.count_distinct("contrato").alias("piece_contracts"),
     )
     return lookup(linked.select("row_no", "piece"), pieces, ["piece"]).drop("piece")
+
+
+def _newest(lots: DataFrame) -> DataFrame:
+    return first_per_key(lots, LOT, [F.desc("issued"), F.desc("row_no")])

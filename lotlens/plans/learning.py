@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.models import buyer_segments, lot_outcomes
+from lotlens.models.features import TRAITS, describe
 from lotlens.models.ratio_effects import ratio_effects
 from lotlens.operators import forecast, lot_history
-from lotlens.operators.classification import classify
 from lotlens.operators.valuation import bid_ratio
 from lotlens.scale.concurrent import run_together
-from lotlens.scale.joins import lookup
 from lotlens.scale.scratch import stage
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.outputs import Outputs
@@ -30,12 +29,13 @@ def learn_bid_ratio(
     Returns each later bid's true ratio beside the three-median rule's and the model's.
     """
     priced = Inputs(spark, data_dir).spread("winning_bids").where(F.col("valor_minimo") > 0)
-    bids, early = lot_history.issued_bids(priced).withColumn("ratio", bid_ratio()), F.col("issued") < cutoff
+    described = describe(lot_history.issued_bids(priced))
+    bids = stage(described.select("row_no", "issued", bid_ratio().alias("ratio"), *TRAITS))
+    early = F.col("issued") < cutoff
     model = lot_outcomes.fit_bid_ratio(bids.where(early))
     model.write().overwrite().save(Outputs(spark, out_dir).path(BID_RATIO_MODEL))
 
-    medians = forecast.segment_ratios(classify(bids.where(early)))
-    baseline = forecast.expected_bids(classify(bids.where(~early)), medians)
+    baseline = forecast.expected_bids(bids.where(~early), forecast.segment_ratios(bids.where(early)))
     predicted = lot_outcomes.predict_bid_ratio(model, baseline)
     return predicted.select("row_no", "ratio", F.col("expected_ratio").alias("baseline_ratio"), "predicted_ratio")
 
@@ -49,15 +49,13 @@ def learn_sale_chance(
     bid are left out, since their results were probably never collected.
     """
     inputs = Inputs(spark, data_dir)
-    catalog, bids = inputs["catalog_lots"], inputs["winning_bids"]
-    auctions = lot_history.issued_lots(catalog).groupBy("auction").agg((F.min("issued") < cutoff).alias("early"))
-    concluded = auctions.join(lot_history.issued_bids(bids).select("auction").distinct(), "auction")
-    offers = lookup(lot_history.mark_sold(lot_history.newest_offers(catalog), bids), concluded, ["auction"], "inner")
-    offers = stage(offers.select(*lot_history.LOT, "descricao", "valor_minimo", "peso_g", "sold", "early"))
-
-    model = lot_outcomes.fit_sale_chance(offers.where("early"))
+    described = describe(lot_history.concluded_offers(inputs["catalog_lots"], inputs["winning_bids"]))
+    offers = stage(described.select(*lot_history.LOT, "first_issued", "sold", *TRAITS))
+    early = F.col("first_issued") < cutoff
+    model = lot_outcomes.fit_sale_chance(offers.where(early))
     model.write().overwrite().save(Outputs(spark, out_dir).path(SALE_CHANCE_MODEL))
-    predicted = lot_outcomes.predict_sale_chance(model, offers.where(~F.col("early")))
+
+    predicted = lot_outcomes.predict_sale_chance(model, offers.where(~early))
     return predicted.select(*lot_history.LOT, "sold", "sale_chance")
 
 
@@ -70,7 +68,7 @@ def predict_current_lots(spark: SparkSession, data_dir: str, model_dir: str | No
     if model_dir is None:
         learners = (learn_bid_ratio, learn_sale_chance)
         run_together(spark, {learn: partial(learn, spark, data_dir, models.folder) for learn in learners})
-    lots = Inputs(spark, data_dir).spread("current_catalog")
+    lots = describe(Inputs(spark, data_dir).spread("current_catalog"))
     lots = lot_outcomes.predict_bid_ratio(LinearRegressionModel.load(models.path(BID_RATIO_MODEL)), lots)
     lots = lot_outcomes.predict_sale_chance(LogisticRegressionModel.load(models.path(SALE_CHANCE_MODEL)), lots)
     predicted_bid = (F.col("valor_minimo") * F.col("predicted_ratio")).alias("predicted_bid")

@@ -86,9 +86,10 @@ def search_text(spark: SparkSession, data_dir: str, searches: Mapping[str, Crite
 
 
 def filter_lots(
-    spark: SparkSession, data_dir: str, profiles: Mapping[
-        str, Criteria
-    ] = SAVED_PROFILES, pricing: Pricing = DEFAULT_PRICING
+    spark: SparkSession,
+    data_dir: str,
+    profiles: Mapping[str, Criteria] = SAVED_PROFILES,
+    pricing: Pricing = DEFAULT_PRICING,
 ) -> DataFrame:
     """Screen current lots against buying profiles, all profiles in one pass."""
     found = screening.screen_each(_appraised_and_listed(Inputs(spark, data_dir), pricing), profiles, "profile")

@@ -10,7 +10,8 @@ WITH favourites AS (
 )
 SELECT cpf_cnpj_mascarado, count(*) AS lotes, sum(lance) AS lance_total, sum(total) AS total_com_tarifa,
     avg(lance) AS lance_medio, avg(premium_vs_minimo) AS premium_medio, avg(ratio) AS ratio_medio,
-    median(total_por_g) AS total_por_g_mediano, left(coalesce(string_agg(DISTINCT uf, ', ' ORDER BY uf), ''), 100) AS estados,
+    median(total_por_g) AS total_por_g_mediano,
+        left(coalesce(string_agg(DISTINCT uf, ', ' ORDER BY uf), ''), 100) AS estados,
     any_value(favourite['item_type']) AS tipos, any_value(favourite['material']) AS materiais,
     any_value(favourite['gold_purity']) AS teores, min(auction_date) AS primeira_data, max(auction_date) AS ultima_data,
     coalesce(sum(lance) / nullif(sum(sum(lance)) OVER (), 0), 0) AS share

@@ -1,6 +1,7 @@
 -- uses: labelled_catalog, union_listings, index_listing_files
 WITH first_listings AS (
-    SELECT *, [regexp_replace(upper(coalesce(n, '')), '[^A-Z0-9]', '', 'g') FOR n IN [numero_do_lote, nu_contrato]] AS pair
+    SELECT *, [regexp_replace(upper(coalesce(n, '')), '[^A-Z0-9]', '', 'g') FOR n IN [numero_do_lote, nu_contrato]]
+        AS pair
     FROM union_listings
     QUALIFY row_number() OVER (PARTITION BY pair ORDER BY origin, path, seq) = 1
 ), first_mentions AS (
@@ -13,7 +14,8 @@ WITH first_listings AS (
                       ['%Y-%m-%d', '%d/%m/%Y'])::DATE
          FOR t IN [coalesce(l.data_inicio, f.data_inicio), coalesce(l.data_fim, f.data_fim)]] AS dates
     FROM labelled_catalog c
-    LEFT JOIN first_listings l ON pair = [regexp_replace(upper(coalesce(n, '')), '[^A-Z0-9]', '', 'g') FOR n IN [c.lote, c.contrato]]
+    LEFT JOIN first_listings l
+        ON pair = [regexp_replace(upper(coalesce(n, '')), '[^A-Z0-9]', '', 'g') FOR n IN [c.lote, c.contrato]]
     LEFT JOIN first_mentions f ON f.file_id = history_file_id
 )
 SELECT row_no, lote, coalesce(contrato, '') AS contrato, descricao, valor_minimo, peso_g, uf, cidade, codigo_cidade,

@@ -1,4 +1,6 @@
--- uses: build_buyers, load_periods, universe, buyer_concentration, premium_bands, strategy_backtest, gem_value, geography, current_opportunities, premium_by_segment, current_value_by_segment, sweet_spots
+-- uses: build_buyers, load_periods, universe, buyer_concentration, premium_bands, strategy_backtest
+-- uses: gem_value, geography, current_opportunities, premium_by_segment, current_value_by_segment
+-- uses: sweet_spots
 SELECT name, if(starts_with(name, 'v_'), 'view', 'table') AS kind, row_count
 FROM (
     SELECT 'lances' AS name, count(*) AS row_count FROM build_lances

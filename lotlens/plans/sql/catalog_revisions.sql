@@ -6,7 +6,8 @@ WITH lots AS (
     FROM (SELECT DISTINCT auction, issued FROM lots)
     QUALIFY replaced IS NOT NULL
 ), older AS (
-    SELECT l.* REPLACE (u.issued AS issued) FROM lots l JOIN updates u ON u.auction = l.auction AND u.replaced = l.issued
+    SELECT l.* REPLACE (u.issued AS issued) FROM lots l JOIN updates u ON u.auction = l.auction
+        AND u.replaced = l.issued
 )
 SELECT auction, issued, lote,
     CASE WHEN o.row_no IS NULL THEN 'added' WHEN n.row_no IS NULL THEN 'omitted' ELSE 'changed' END AS change_kind,

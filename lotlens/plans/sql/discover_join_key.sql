@@ -4,7 +4,8 @@ WITH candidates AS (
     WHERE column_type = 'VARCHAR'
 ), offered AS (
     SELECT DISTINCT source_column, regexp_replace(upper(text), '[^A-Z0-9]', '', 'g') AS match_key
-    FROM (UNPIVOT (SELECT * EXCLUDE (row_no, fetched_at) FROM listings) ON COLUMNS(*) INTO NAME source_column VALUE text)
+    FROM (UNPIVOT (SELECT * EXCLUDE (row_no, fetched_at) FROM listings)
+        ON COLUMNS(*) INTO NAME source_column VALUE text)
 ), wanted AS (
     SELECT DISTINCT target, regexp_replace(upper(text), '[^A-Z0-9]', '', 'g') AS match_key
     FROM current_catalog UNPIVOT (text FOR target IN (lote, contrato))

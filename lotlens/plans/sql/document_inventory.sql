@@ -15,5 +15,6 @@ SELECT file_id, tipo AS tipo_original, download_ok, path, pages IS NOT NULL AS p
          WHEN 'LOTE / CONTRATO' IN t AND 'DESCRIÇÃO' IN t AND 'VALOR' IN t THEN 'catalogo'
          WHEN regexp_matches(t, 'EDITAL|LICITAÇÃO DE JÓIAS|LICITACAO DE JOIAS') THEN 'edital'
          ELSE 'desconhecido' END AS detected_type,
-    CASE WHEN NOT broken THEN left(trim(regexp_replace(opening, '[\s\v\x{85}\pZ]+', ' ', 'g')), 3000) ELSE '' END AS sample_text
+    CASE WHEN NOT broken THEN left(trim(regexp_replace(opening, '[\s\v\x{85}\pZ]+', ' ', 'g')), 3000) ELSE '' END
+        AS sample_text
 FROM file_manifest LEFT JOIN openings USING (path)

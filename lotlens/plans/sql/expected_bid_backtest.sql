@@ -6,7 +6,8 @@ WITH bids AS (
 ), forecasts AS (
     SELECT row_no, auction_month, ratio,
         avg(coalesce((SELECT median(e.ratio) FROM bids e
-                      WHERE e.dimension = b.dimension AND e.segment = b.segment AND e.auction_month < b.auction_month), 1.5))
+                      WHERE e.dimension = b.dimension AND e.segment = b.segment AND e.auction_month < b.auction_month),
+                          1.5))
             AS expected
     FROM bids b
     GROUP BY row_no, auction_month, ratio

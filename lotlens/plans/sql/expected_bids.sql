@@ -4,8 +4,11 @@ SELECT row_no, expected_material_ratio, expected_type_ratio, expected_purity_rat
     valor_minimo * expected_ratio AS expected_bid
 FROM (
     SELECT *,
-        coalesce((SELECT median(ratio) FROM labelled_bids b WHERE b.material = c.material), 1.5) AS expected_material_ratio,
-        coalesce((SELECT median(ratio) FROM labelled_bids b WHERE b.item_type = c.item_type), 1.5) AS expected_type_ratio,
-        coalesce((SELECT median(ratio) FROM labelled_bids b WHERE b.gold_purity = c.gold_purity), 1.5) AS expected_purity_ratio
+        coalesce((SELECT median(ratio) FROM labelled_bids b WHERE b.material = c.material), 1.5)
+            AS expected_material_ratio,
+        coalesce((SELECT median(ratio) FROM labelled_bids b WHERE b.item_type = c.item_type), 1.5)
+            AS expected_type_ratio,
+        coalesce((SELECT median(ratio) FROM labelled_bids b WHERE b.gold_purity = c.gold_purity), 1.5)
+            AS expected_purity_ratio
     FROM labelled_catalog c
 )

@@ -5,9 +5,11 @@ WITH lots AS (
     FROM current_opportunities
     UNION ALL
     SELECT 'history', uf, cidade, item_type, material, gold_purity, gem_group,
-        (min(coalesce(auction_date, catalog_date)) OVER ())::TEXT, (max(coalesce(auction_date, catalog_date)) OVER ())::TEXT
+        (min(coalesce(auction_date, catalog_date)) OVER ())::TEXT,
+            (max(coalesce(auction_date, catalog_date)) OVER ())::TEXT
     FROM build_historical_lots
 )
 SELECT DISTINCT source, facet, facet_value
-FROM lots UNPIVOT (facet_value FOR facet IN (uf, cidade, item_type, material, gold_purity, gem_group, min_date, max_date))
+FROM lots UNPIVOT (facet_value
+    FOR facet IN (uf, cidade, item_type, material, gold_purity, gem_group, min_date, max_date))
 WHERE facet_value <> ''

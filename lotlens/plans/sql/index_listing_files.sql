@@ -1,7 +1,8 @@
 WITH named AS (
     SELECT row_no, tipo, file_id FROM listings UNPIVOT (file_id FOR tipo IN (edital, catalogo))
     UNION ALL
-    SELECT row_no, coalesce([v FOR v IN item ->> ['tipoArquivo', 'tipo', 'descricao'] IF v <> ''][1], 'arquivo_publicado'),
+    SELECT row_no, coalesce([v FOR v IN item ->> ['tipoArquivo', 'tipo', 'descricao'] IF v <> ''][1],
+        'arquivo_publicado'),
         [v FOR v IN item ->> ['nome', 'id', 'arquivo'] IF v <> ''][1]
     FROM (SELECT row_no, unnest(json_extract(try_cast(replace(arquivos_publicados, '''', '"') AS JSON), '$[*]')) AS item
           FROM listings)

@@ -1,7 +1,8 @@
 -- uses: issued_lots, issued_bids, keyed_result_index
 WITH RECURSIVE files AS (
     SELECT file_id, file_id[:-15] AS stem, metadata_key
-    FROM (SELECT file_id FROM issued_lots UNION SELECT file_id FROM issued_bids UNION SELECT file_id FROM keyed_result_index)
+    FROM (SELECT file_id FROM issued_lots UNION SELECT file_id FROM issued_bids UNION SELECT file_id
+        FROM keyed_result_index)
     LEFT JOIN keyed_result_index USING (file_id)
 ), links AS (
     SELECT a.file_id AS here, b.file_id AS there FROM files a JOIN files b USING (stem)

@@ -8,8 +8,10 @@ WITH windows AS (
         [try_strptime(coalesce(nullif(regexp_extract(t, '\d\d/\d\d/\d{4}'), ''), regexp_extract(t, '\d{4}-\d\d-\d\d')),
                       ['%Y-%m-%d', '%d/%m/%Y'])::DATE
          FOR t IN [
-            [v FOR v IN item ->> ['inicioLance', 'dataInicioLance', 'dataInicio', 'dtInicio', 'inicio', 'data_inicio'] IF v <> ''][1],
-            [v FOR v IN item ->> ['fimLance', 'dataFimLance', 'dataFim', 'dtFim', 'fim', 'data_fim'] IF v <> ''][1]]] AS dates
+            [v FOR v IN item ->> ['inicioLance', 'dataInicioLance', 'dataInicio', 'dtInicio', 'inicio', 'data_inicio']
+                IF v <> ''][1],
+            [v FOR v IN item ->> ['fimLance', 'dataFimLance', 'dataFim', 'dtFim', 'fim', 'data_fim'] IF v <> ''][1]]]
+                AS dates
     FROM windows
 )
 SELECT response_no, seq, uf, cidade, codigo_cidade, dates[1] AS data_inicio, coalesce(dates[2], dates[1]) AS data_fim

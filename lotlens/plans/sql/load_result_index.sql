@@ -1,7 +1,8 @@
 -- uses: named_payloads
 WITH auctions AS (
     SELECT payload_path, uf, codigo_cidade, unnest(items) AS auction, generate_subscripts(items, 1) AS place
-    FROM (SELECT *, if(json_type(parsed) = 'OBJECT', [parsed], json_extract(parsed, '$[*]')) AS items FROM named_payloads)
+    FROM (SELECT *, if(json_type(parsed) = 'OBJECT', [parsed], json_extract(parsed, '$[*]')) AS items
+        FROM named_payloads)
 ), listed AS (
     SELECT *,
         json_extract(if(json_type(auction, 'arquivosPublicados') = 'VARCHAR',

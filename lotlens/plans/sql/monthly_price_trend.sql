@@ -6,6 +6,7 @@ WITH months AS (
     WHERE auction_date IS NOT NULL AND total_por_g IS NOT NULL
     GROUP BY ALL
 )
-SELECT m.gold_purity, strftime(m.first_day, '%Y-%m') AS auction_month, m.lots, m.median_total_per_g, m.weighted_total_per_g,
+SELECT m.gold_purity, strftime(m.first_day, '%Y-%m') AS auction_month, m.lots, m.median_total_per_g,
+    m.weighted_total_per_g,
     m.median_total_per_g / nullif(p.median_total_per_g, 0) AS month_on_month
 FROM months m LEFT JOIN months p ON p.gold_purity = m.gold_purity AND p.first_day + INTERVAL 1 MONTH = m.first_day

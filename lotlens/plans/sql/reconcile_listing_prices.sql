@@ -3,7 +3,8 @@ WITH printed AS (
     SELECT row_no, valor_minimo, regexp_replace(upper(lote), '[^A-Z0-9]', '', 'g') AS lot_key,
         regexp_replace(upper(contrato), '[^A-Z0-9]', '', 'g') AS contract_key
     FROM current_catalog
-    QUALIFY row_number() OVER (PARTITION BY lot_key, contract_key ORDER BY right(history_file_id, 14) DESC, row_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY lot_key, contract_key ORDER BY right(history_file_id, 14) DESC,
+        row_no DESC) = 1
 ), shown AS (
     SELECT row_no, valor_num, lot_key, contract_key
     FROM listings JOIN normalize_listing_text USING (row_no) JOIN parse_listing_amounts USING (row_no)

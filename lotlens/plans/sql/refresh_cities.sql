@@ -1,6 +1,7 @@
 -- uses: list_responses
 WITH states AS (
-    SELECT upper(coalesce(nullif(item ->> 'sigla', ''), nullif(item ->> 'siglaUf', ''), nullif(item ->> 'uf', ''))) AS state
+    SELECT upper(coalesce(nullif(item ->> 'sigla', ''), nullif(item ->> 'siglaUf', ''), nullif(item ->> 'uf', '')))
+        AS state
     FROM (SELECT unnest(arg_max(items, response_no)) AS item FROM list_responses WHERE endpoint = 'ufs')
 ), answers AS (
     SELECT upper(uf) AS source_uf, max(response_no) AS newest, arg_max(items, response_no) AS items

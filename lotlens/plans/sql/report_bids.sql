@@ -1,6 +1,7 @@
 -- uses: distinct_pages
 WITH lines AS (
-    SELECT path, page, generate_subscripts(lines, 1) AS place, regexp_replace(unnest(lines), '[\s\v\x{85}\pZ]+', ' ', 'g') AS line
+    SELECT path, page, generate_subscripts(lines, 1) AS place,
+        regexp_replace(unnest(lines), '[\s\v\x{85}\pZ]+', ' ', 'g') AS line
     FROM (SELECT path, page, regexp_split_to_array(text, '[\r\n]') AS lines FROM distinct_pages)
 ), named AS (
     SELECT path, page, place,

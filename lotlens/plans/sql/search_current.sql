@@ -12,7 +12,8 @@ WITH ranked AS (
         AND coalesce(peso_g, 0) >= 0 AND coalesce(current_min_per_g, 0) <= 700
         AND NOT regexp_matches(upper(descricao), 'RELÓGIO|METAL NÃO NOBRE')
 )
-SELECT sort_by, lot_rank::INT AS lot_rank, row_no, lote, uf, cidade, data_inicio_norm, gold_purity, valor_minimo, peso_g,
+SELECT sort_by, lot_rank::INT AS lot_rank, row_no, lote, uf, cidade, data_inicio_norm, gold_purity, valor_minimo,
+    peso_g,
     current_min_per_g, opportunity_score
 FROM ranked UNPIVOT (lot_rank FOR sort_by IN (score, per_gram, price, weight, "date"))
 WHERE lot_rank <= 800

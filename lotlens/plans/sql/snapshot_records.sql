@@ -2,7 +2,8 @@ WITH RECURSIVE reached AS (
     SELECT path, try_cast(body AS JSON) AS node, []::BIGINT[] AS route FROM listing_snapshots
     UNION ALL
     SELECT reached.path, member.value,
-        list_append(route, coalesce(list_position(['lotes', 'itens', 'items', 'data', 'results'], member.key), 10 + member.id::BIGINT))
+        list_append(route, coalesce(list_position(['lotes', 'itens', 'items', 'data', 'results'], member.key),
+            10 + member.id::BIGINT))
     FROM reached, json_each(node) member
     WHERE json_type(node) = 'OBJECT'
 ), found AS (

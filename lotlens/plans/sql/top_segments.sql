@@ -4,7 +4,8 @@ WITH charts AS (
     FROM premium_by_segment
     WHERE dimension <> 'gold_purity'
     UNION ALL SELECT 'state_ratio', uf, avg_ratio, lots FROM geography
-    UNION ALL SELECT 'type_offer', segment, offer_value, lots FROM current_value_by_segment WHERE dimension = 'item_type'
+    UNION ALL SELECT 'type_offer', segment, offer_value, lots FROM current_value_by_segment
+        WHERE dimension = 'item_type'
 )
 SELECT chart, (row_number() OVER (PARTITION BY chart ORDER BY round(measure, 6) DESC, segment))::INT AS segment_rank,
     segment, measure, lots

@@ -1,5 +1,6 @@
 WITH RECURSIVE lots AS (
-    SELECT row_no, lote, nullif(contrato, '') AS contrato, nullif(regexp_extract(pdf_path, '\d{20,}'), '')[:-15] AS auction
+    SELECT row_no, lote, nullif(contrato, '') AS contrato,
+        nullif(regexp_extract(pdf_path, '\d{20,}'), '')[:-15] AS auction
     FROM catalog_lots
 ), links AS (
     SELECT a.row_no AS here, b.row_no AS there FROM lots a JOIN lots b USING (contrato)

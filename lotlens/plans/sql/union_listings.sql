@@ -9,6 +9,7 @@ SELECT 'snapshot', path, seq, item ->> 'id', item ->> 'numeroDolote', item ->> '
     coalesce(item ->> 'uf', item ->> 'siglaUf', source_uf),
     coalesce(item ->> 'cidade', item ->> 'nome_cidade', item ->> 'nomeCidade', item ->> 'nome', source_cidade),
     coalesce(item ->> 'codigo_cidade', item ->> 'codigoCidade', item ->> 'codigo', source_codigo_cidade),
-    coalesce(item ->> 'data_inicio', item ->> 'dataInicio', item ->> 'dataInicioLance', item ->> 'inicioLance', source_data_inicio),
+    coalesce(item ->> 'data_inicio', item ->> 'dataInicio', item ->> 'dataInicioLance', item ->> 'inicioLance',
+        source_data_inicio),
     coalesce(item ->> 'data_fim', item ->> 'dataFim', item ->> 'dataFimLance', item ->> 'fimLance', source_data_fim)
 FROM snapshot_records

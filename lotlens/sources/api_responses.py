@@ -97,7 +97,7 @@ def search_listings(pages: DataFrame) -> DataFrame:
         "search_id",
         (F.col("offset") + F.col("place") + 1).cast("int").alias("seq"),
         "pagina",
-        *listing_columns("record"),
+        *listing_columns(),
         *[name for name in pages.columns if name.startswith("source_")],
         "fetched_at",
         "record.record_json",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.dates import ISO_DATE
 from lotlens.functions.json_search import first_record_list
 from lotlens.functions.text import name_part
+from lotlens.scale.evaluation import built_once
 from lotlens.scale.joins import lookup
 from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATE_KEYS, PLACE_AND_DATES
 
@@ -13,9 +14,10 @@ from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATE_KEYS, PLACE_AND_DATES
 SNAPSHOT_NAME = rf"([A-Z]{{2}})_(\d+)_({ISO_DATE})\.json"
 
 
-def listing_columns(record: str) -> list[Column]:
+@built_once
+def listing_columns() -> list[Column]:
     """The members of the struct column ``record`` under their column names."""
-    return [F.col(f"{record}.{key}").alias(name) for name, key in LISTING_KEYS.items()]
+    return [F.col(f"record.{key}").alias(name) for name, key in LISTING_KEYS.items()]
 
 
 def snapshot_listings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
@@ -33,5 +35,5 @@ def snapshot_listings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     return (
         lookup(named, names, ["source_codigo_cidade"])
         .select("path", *sources, F.posexplode(first_record_list("body", keys)).alias("place", "record"))
-        .select("path", (F.col("place") + 1).alias("seq"), *listing_columns("record"), *sources, "record")
+        .select("path", (F.col("place") + 1).alias("seq"), *listing_columns(), *sources, "record")
     )

@@ -16,7 +16,7 @@ from lotlens.functions.json_values import (
     text_of,
 )
 from lotlens.functions.text import first_match, name_part, non_empty, path_safe
-from lotlens.scale.evaluation import where_found
+from lotlens.scale.evaluation import built_once, where_found
 from lotlens.scale.ordering import first_per_key
 
 # A payload is named after the state, city code and window that were searched.
@@ -41,13 +41,12 @@ MENTION_NAME_KEYS = ("nome", "nomeArquivo", "tipoArquivo", "descricao", "tipo")
 def result_index(payloads: DataFrame) -> DataFrame:
     """One row per published file with its auction's code, dates and branch. The first mention wins."""
     accept_repeated_keys(payloads.sparkSession)
-    published = F.coalesce(elements(member("auction", ENTRIES_KEY)), quoted_list(text_of("auction", ENTRIES_KEY)))
     entries = (
         payloads.select("path", strict_json("body").alias("body"))
         .select("path", F.posexplode(F.coalesce(elements("body"), F.array("body"))).alias("place", "auction"))
-        .withColumns({name: first_text("auction", *keys) for name, keys in AUCTION_KEYS.items()})
+        .withColumns(_auction_texts())
         .withColumns({name: find_date(name) for name in ("dt_inicio", "dt_fim")})
-        .select("path", "place", *AUCTION_KEYS, F.posexplode(published).alias("entry_place", "entry"))
+        .select("path", "place", *AUCTION_KEYS, F.posexplode(_entries()).alias("entry_place", "entry"))
         .withColumn("tipo_arquivo", first_text("entry", *ENTRY_TYPE_KEYS))
     )
     files = where_found(entries, "file_id", first_match(first_text("entry", *ENTRY_ID_KEYS), file_ids.FILE_ID))
@@ -83,5 +82,15 @@ def payload_status(mentions: DataFrame) -> DataFrame:
     return mentions.select("payload_path", status.alias("status"), F.array_size("files").alias("files"))
 
 
+@built_once
+def _auction_texts() -> dict[str, Column]:
+    return {name: first_text("auction", *keys) for name, keys in AUCTION_KEYS.items()}
+
+
+@built_once
+def _entries() -> Column:
+    return F.coalesce(elements(member("auction", ENTRIES_KEY)), quoted_list(text_of("auction", ENTRIES_KEY)))
+
+
 def _search_fields(path: str) -> list[Column]:
     return [name_part(path, PAYLOAD_NAME, group).alias(name) for group, name in enumerate(SEARCH_FIELDS, 1)]

@@ -1,13 +1,14 @@
 """What the jobs compute, stated a second time in plain DuckDB SQL for tests to compare against.
 
-Each file in a package's ``sql`` folder is one SELECT over the input tables. A first line such as
-``-- uses: a, b`` names other files that it reads as if they were tables.
+Each file in a package's ``sql`` folder is one SELECT over the input tables. Lines such as
+``-- uses: a, b`` name other files that it reads as if they were tables.
 """
 
 import functools
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses:(.*)", re.MULTILINE)
 
 
 def names() -> set[str]:
@@ -21,9 +22,8 @@ def statement(name: str) -> str:
 
 
 def _steps(name: str) -> list[str]:
-    first_line = _texts()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
-    return list(dict.fromkeys([*(step for other in used for step in _steps(other.strip())), name]))
+    used = ",".join(_USES.findall(_texts()[name])).replace(",", " ").split()
+    return list(dict.fromkeys([*(step for other in used for step in _steps(other)), name]))
 
 
 @functools.cache

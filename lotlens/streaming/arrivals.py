@@ -1,7 +1,7 @@
 """Input tables as streams."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +33,8 @@ def replay(inputs: Inputs, table: str, landing: str, batches: int = REPLAY_BATCH
     return arrivals(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, when it first arrives.
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, when the key first arrives.
 
     Spark's streaming deduplication shuffles every copy of a row to one task. Dropping the repeats
     within each Arrow batch first keeps a much-repeated row from swamping that task.
@@ -44,4 +44,4 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates()
+    return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates(list(keys))

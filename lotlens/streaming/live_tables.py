@@ -56,14 +56,14 @@ def latest_lots(catalog_lots: DataFrame, folder: str) -> LiveTable:
 def buyer_totals(winning_bids: DataFrame, folder: str) -> LiveTable:
     """Each buyer's wins, spending and auctions, counting a republished bid once.
 
-    Distinct auctions are counted by letting each pair of buyer and auction through once, so the
-    state of even the largest dealer is spread over many keys.
+    Each bid gives two events: the win, and an attendance that has only buyer and auction. Letting
+    each event through once counts distinct auctions without keeping a set for any buyer.
     """
     bids = issued_bids(winning_bids.dropna(subset=[BUYER]))
     win_and_attendance = F.explode(F.array(F.struct("lote", "lance"), F.lit(None))).alias("win")
     events = bids.select(F.upper(BUYER).alias("buyer"), "auction", win_and_attendance)
     totals = (
-        first_sightings(events.select("buyer", "auction", "win.*"))
+        first_sightings(events.select("buyer", "auction", "win.*"), ["buyer", *LOT, "lance"])
         .groupBy("buyer")
         .agg(
             F.count("lance").alias("wins"),
@@ -101,12 +101,11 @@ def bargain_alerts(
     """One alert per listing and price that is far below the median paid per gram for its purity."""
     offers = parse_amounts(listings.dropna(subset=["id"])).select("id", "valor_num", "peso_g", "de_contrato")
     costed = classify(offers, "de_contrato").withColumn("cost_per_g", per_gram(F.col("valor_num") * (1 + fee_rate)))
-    alerts = first_sightings(
-        # There is at most one benchmark per purity label.
-        costed.join(F.broadcast(stage(_benchmarks(winning_bids))), "gold_purity")
-        .where((F.col("valor_num") > 0) & (F.col("cost_per_g") <= F.col("benchmark_per_g") * share))
-        .select("id", "valor_num", "peso_g", "gold_purity", "cost_per_g", "benchmark_per_g")
-    )
+    offer = ["id", "valor_num", "peso_g", "gold_purity"]
+    # There is at most one benchmark per purity label.
+    compared = costed.join(F.broadcast(stage(_benchmarks(winning_bids))), "gold_purity")
+    cheap = (F.col("valor_num") > 0) & (F.col("cost_per_g") <= F.col("benchmark_per_g") * share)
+    alerts = first_sightings(compared.where(cheap).select(*offer, "cost_per_g", "benchmark_per_g"), offer)
     writer = _writer(alerts, folder).format("parquet").option("path", f"{folder}/table")
     return LiveTable(writer, lambda: listings.sparkSession.read.schema(alerts.schema).parquet(f"{folder}/table"))
 

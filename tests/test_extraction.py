@@ -1,6 +1,7 @@
 """Lots and bids from page text. The documents, including the damaged ones, are made up for the tests."""
 
 import random
+import sys
 
 import pytest
 
@@ -158,3 +159,9 @@ def test_pdf_files_become_pages_and_a_damaged_one_an_error(spark, tmp_path):
         ("a b/good.pdf", 2, "dois", None),
         ("bad.pdf", 1, None, "UnicodeDecodeError"),
     ]
+
+
+def test_decoding_without_the_pdf_package_says_what_to_install(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(sys.modules, "pypdf", None)
+    with pytest.raises(ImportError, match=r"lotlens\[pdf\]"):
+        documents.decode_pdf_documents(spark, str(tmp_path))

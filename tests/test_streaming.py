@@ -2,6 +2,7 @@
 
 import datetime
 import uuid
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -95,18 +96,17 @@ def test_sale_status_follows_bids_that_come_before_or_after_their_lots(deliver):
     ]
 
 
-def test_a_bargain_is_announced_once_per_price(spark, deliver):
-    bids = table(
-        spark, "winning_bids", *[{"descricao": metal, "total": 100.0, "peso_g": 1.0} for metal in ("OURO", "PRATA") * 5]
-    )
-
-    def after(*offers):
+def test_a_bargain_is_announced_once_per_price_even_if_the_benchmark_moves(spark, deliver):
+    def after(*offers, paid):
+        sales = [{"descricao": metal, "total": paid, "peso_g": 1.0} for metal in ("OURO", "PRATA") * 5]
+        live_table = partial(live_tables.bargain_alerts, winning_bids=table(spark, "winning_bids", *sales))
         rows = [{"id": "a", "valor": f"R$ {price}", "de_contrato": f"{metal} PESO LOTE: 1G"} for metal, price in offers]
-        alerts = deliver(lambda listings, folder: live_tables.bargain_alerts(listings, bids, folder), listings=rows)
-        return tuples(alerts, "valor_num")
+        return tuples(deliver(live_table, listings=rows), "valor_num")
 
-    assert after(("OURO", 50), ("OURO", 50), ("OURO", 57), ("OURO", 0), ("PRATA", 1), ("OURO 750", 1)) == [(50.0,)]
-    assert after(("OURO", 50), ("OURO", 40)) == [(40.0,), (50.0,)]
+    offers = [("OURO", 50), ("OURO", 50), ("OURO", 57), ("OURO", 0), ("PRATA", 1), ("OURO 750", 1)]
+    assert after(*offers, paid=100.0) == [(50.0,)]
+    assert after(("OURO", 50), paid=100.0) == [(50.0,)]
+    assert after(("OURO", 50), ("OURO", 40), paid=110.0) == [(40.0,), (50.0,)]
 
 
 def test_a_listing_that_is_days_late_still_counts_in_its_window(deliver):
