@@ -9,7 +9,7 @@ from lotlens.operators.classification import KEYWORD_FLAGS
 from lotlens.plans import audits, collection, dashboard, documents, reports
 from lotlens.sources.outputs import Outputs
 from lotlens.streaming import jobs
-from tests.helpers import assert_same_rows, specified, tuples
+from tests.helpers import assert_same_rows, settings, specified, tuples
 
 
 @pytest.fixture
@@ -93,6 +93,14 @@ def test_a_replay_takes_several_batches_and_a_second_run_adds_none(spark, folder
     assert_same_rows(totals, specified("stream_buyer_totals", folder))
 
 
+def test_a_small_replay_keeps_one_state_partition_per_core(spark, folder, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": 2000}):
+        jobs.stream_listing_activity(spark, folder, str(tmp_path), batches=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    partitions = (tmp_path / "listing_activity" / "checkpoint" / "state" / "0").glob("[0-9]*")
+    assert len(list(partitions)) == spark.sparkContext.defaultParallelism
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, folder, stored, tmp_path):
     spark.read.parquet(f"{folder}/listings.parquet").repartition(6).write.parquet(str(tmp_path / "listings.parquet"))
     windows = jobs.stream_listing_activity(spark, str(tmp_path), stored.folder)
