@@ -1,0 +1,82 @@
+"""Each operator applied to the whole tables of a data folder, with the settings used in production."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotlens.llm import byte_bpe, mixing, sharding
+from lotlens.llm.documents import text_bytes
+from lotlens.llm.exact_duplicates import exact_duplicate_groups
+from lotlens.llm.url_filter import RULE_COLUMNS, judge_urls
+from lotlens.scale.joins import lookup
+from lotlens.scale.scratch import new_output_folder
+from lotlens.sources.literals import literal_table
+
+# Weights that the sources take in turn, in order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+# The URL rules, as verdict, host and path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
+# What ``find_exact_duplicates`` returns for unique IDs, in DuckDB's SQL.
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id,
+       first_value(doc_id) OVER copies AS keep_id,
+       count(*) OVER (PARTITION BY squeezed) AS group_size,
+       row_number() OVER copies = 1 AS kept,
+       sha256(squeezed) AS text_sha256
+FROM (SELECT *, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS squeezed FROM documents)
+WINDOW copies AS (PARTITION BY squeezed ORDER BY length(coalesce(text, '')) DESC, doc_id NULLS LAST)
+"""
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def shard_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bytes: int = sharding.SHARD_BYTES
+) -> DataFrame:
+    """Store the documents in shards of bounded size, and list where each one went."""
+    shards = sharding.assign_shards(read_table(spark, data_dir, "documents"), max_bytes)
+    stored = shards.write(out_dir or new_output_folder(spark))
+    contents = stored.rows.select("doc_id", F.length(text_bytes()).cast("long").alias("n_bytes"), "shard")
+    return lookup(contents, stored.directory, ["shard"])
+
+
+def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are equal but for white space, and name the one of each group that stays."""
+    return exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give its token count and the digests of both results."""
+    return round_trip(read_table(spark, data_dir, "documents"), rank_file).drop("token_ids")
+
+
+def round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, digests of the IDs and of the bytes that they decode to, and ``token_ids``."""
+    vocabulary = byte_bpe.ByteBpe.from_file(rank_file)
+    return byte_bpe.encode(docs.select("doc_id", "text"), vocabulary, decode_again=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the URL rules, and block the aliases of blocked pages."""
+    return judge_urls(read_table(spark, data_dir, "pages"), literal_table(spark, URL_RULES, RULE_COLUMNS))
+
+
+def mix_sources(spark: SparkSession, data_dir: str, settings: mixing.Mixing = mixing.Mixing()) -> DataFrame:
+    """Decide how often each document is used, so that the sources' words follow their weights."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), settings)

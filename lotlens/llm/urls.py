@@ -1,0 +1,86 @@
+"""Column expressions that take URLs apart and find the addresses that a page gives as its own."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_PARTS = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+# Comments and scripts match too, but outside the group, so that tags inside them are passed over.
+_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta|base)\s[^>]*+))"
+_REFRESH_TARGET = r"""(?is)\A\s*+[\d.]++\s*+[;,]\s*+(?:url\s*+=\s*+)?+['"]?+([^'"]*+)"""
+
+
+def host(url: Column) -> Column:
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
+    return F.translate(_part(url, 1), _UPPER, _LOWER)
+
+
+def path(url: Column) -> Column:
+    """What follows the host up to ``?`` or ``#``; empty without ``://``."""
+    return _part(url, 2)
+
+
+def address(url: Column) -> Column:
+    """The URL from ``://`` on, without its fragment and with its ``host``; null if it has no host."""
+    return F.when(host(url) != "", F.concat(F.lit("://"), host(url), path(url), _part(url, 3)))
+
+
+def domains(host_name: Column) -> Column:
+    """The host and every domain above it: ``a.b.c``, ``b.c`` and ``c``."""
+    labels = F.sequence(F.lit(1), F.regexp_count(host_name, F.lit(r"\.")) + 1)
+    return F.transform(labels, lambda count: F.call_function("substring_index", host_name, F.lit("."), -count))
+
+
+def head_tags(html: Column) -> Column:
+    """The ``link``, ``meta`` and ``base`` tags of a page, wherever they stand, without their brackets."""
+    return F.array_remove(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_TAGS), 1), "")
+
+
+def declared_aliases(url: Column, tags: Column) -> Column:
+    """The addresses that the canonical links and refresh redirects among a page's ``head_tags`` lead to."""
+
+    def target(tag: Column) -> Column:
+        canonical = tag.ilike("link%") & _attribute(tag, "rel").rlike(r"(?i)(?<!\S)canonical(?!\S)")
+        refresh = tag.ilike("meta%") & _attribute(tag, "http-equiv").ilike("refresh")
+        redirect = F.trim(F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1))
+        return F.when(canonical, _attribute(tag, "href")).when(refresh, redirect).otherwise("")
+
+    bases = F.transform(F.filter(tags, lambda tag: tag.ilike("base%")), lambda tag: _attribute(tag, "href"))
+    base = F.coalesce(F.get(F.transform(bases, lambda link: resolved(url, link)), 0), url)
+    links = F.array_remove(F.transform(tags, target), "")
+    absolute = F.zip_with(F.array_repeat(base, F.size(links)), links, resolved)
+    return F.array_distinct(F.array_compact(F.transform(absolute, address)))
+
+
+def resolved(base: Column, link: Column) -> Column:
+    """Where ``link`` leads from ``base``; the scheme may be left out. Null if that is no place on a host."""
+    link_path, rest = F.regexp_extract(link, r"\A[^?#]*+", 0), F.regexp_extract(link, r"(?s)[?#].*", 0)
+    folder = F.coalesce(F.regexp_substr(path(base), F.lit(r"(?s)\A.*/")), F.lit("/"))
+    full_path = (
+        F.when(link_path == "", path(base)).when(link.startswith("/"), link_path).otherwise(F.concat(folder, link_path))
+    )
+    query = F.when(link.rlike(r"\A(#|\z)"), _part(base, 3)).otherwise(rest)
+    return (
+        F.when(link.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*+:"), F.when(link.rlike(r"\A[^:]++://"), link))
+        .when(link.startswith("//"), F.concat(F.lit(":"), link))
+        .when(host(base) != "", F.concat(F.lit("://"), host(base), _without_dots(full_path), query))
+    )
+
+
+def _without_dots(absolute_path: Column) -> Column:
+    def step(walked: Column, segment: Column) -> Column:
+        above = F.slice(walked, 1, F.greatest(F.size(walked) - 1, F.lit(1)))
+        return F.when(segment == "..", above).when(segment == ".", walked).otherwise(F.concat(walked, F.array(segment)))
+
+    segments = F.split(F.regexp_replace(absolute_path, r"/\.\.?\z", "$0/"), "/")
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+
+
+def _part(url: Column, number: int) -> Column:
+    return F.coalesce(F.regexp_extract(url, _PARTS, number), F.lit(""))
+
+
+def _attribute(tag: Column, name: str) -> Column:
+    value = F.regexp_extract(tag, rf"""(?i)(?<=[\s"']){name}\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+)""", 1)
+    return F.replace(F.btrim(value, F.lit("\"' \t\r\n")), F.lit("&amp;"), F.lit("&"))
