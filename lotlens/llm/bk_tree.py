@@ -1,0 +1,61 @@
+"""Burkhard-Keller trees over 64-bit fingerprints, held in flat arrays and searched for many probes at once."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from lotlens.llm.tasks import opens_run, ranges
+
+_DISTANCES = 65
+_VISITS_AT_ONCE = 1 << 16
+
+
+@dataclass(frozen=True)
+class Forest:
+    """One tree for each value that the fingerprints have under ``mask``.
+
+    ``nodes`` lists the fingerprints level by level, roots first. Every later node has an entry in
+    ``edges``: its parent's number times 65 plus its Hamming distance to that parent. The entries are
+    sorted, so a parent's children within a range of distances are next to each other.
+    """
+
+    mask: np.uint64
+    nodes: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def grow(cls, fingerprints: np.ndarray, mask: np.uint64) -> "Forest":
+        """Of the distinct ``fingerprints`` that want the same slot, the first takes it and the rest go below it."""
+        waiting, slots = fingerprints, fingerprints & mask
+        nodes, edges, placed = [], [], 0
+        while len(waiting):
+            order = np.argsort(slots, kind="stable")
+            waiting, slots = waiting[order], slots[order]
+            first = opens_run(slots)
+            nodes.append(waiting[first])
+            edges.append(slots[first] if placed else np.empty(0, np.int64))
+            parents, waiting = (np.cumsum(first) - 1)[~first], waiting[~first]
+            slots = (placed + parents) * _DISTANCES + np.bitwise_count(waiting ^ nodes[-1][parents])
+            placed += len(nodes[-1])
+        return cls(mask, np.concatenate(nodes), np.concatenate(edges))
+
+    def within(self, probes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Portions of probe and node numbers that agree under the mask and differ in at most ``radius`` bits.
+
+        By the triangle inequality, only edges within ``radius`` of a probe's distance to a node can lead to a find.
+        """
+        roots = len(self.nodes) - len(self.edges)
+        keys = self.nodes[:roots] & self.mask
+        root = np.minimum(np.searchsorted(keys, probes & self.mask), roots - 1)
+        has_tree = keys[root] == probes & self.mask
+        visits = [(np.flatnonzero(has_tree), root[has_tree])]
+        while visits:
+            probe, node = visits.pop()
+            distance = np.bitwise_count(probes[probe] ^ self.nodes[node]).astype(np.int64)
+            yield probe[distance <= radius], node[distance <= radius]
+            low = np.searchsorted(self.edges, node * _DISTANCES + np.maximum(distance - radius, 0))
+            high = np.searchsorted(self.edges, node * _DISTANCES + np.minimum(distance + radius + 1, _DISTANCES))
+            probe, node = np.repeat(probe, high - low), roots + ranges(low, high - low)
+            for start in range(0, len(probe), _VISITS_AT_ONCE):
+                visits.append((probe[start : start + _VISITS_AT_ONCE], node[start : start + _VISITS_AT_ONCE]))

@@ -2,7 +2,8 @@
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -91,7 +92,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, decode_again: bool = False) ->
 
     results = [_TOKEN_IDS, _DECODED] if decode_again else [_TOKEN_IDS]
     texts = docs.drop(*(result.name for result in results)).withColumn("text", text_bytes())
-    return texts.mapInArrow(encode_batches, StructType([*texts.drop("text").schema, *results]))
+    return _mapped(texts, encode_batches, [*texts.drop("text").schema, *results])
 
 
 def decode(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -106,7 +107,19 @@ def decode(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
         return (_with_decoded(batch, shared.value) for batch in small_batches(batches, _BATCH_BYTES))
 
     encoded = rows.drop(_DECODED.name)
-    return encoded.mapInArrow(decode_batches, StructType([*encoded.schema, _DECODED]))
+    return _mapped(encoded, decode_batches, [*encoded.schema, _DECODED])
+
+
+def _mapped(rows: DataFrame, convert: Callable, results: list[StructField]) -> DataFrame:
+    """``mapInArrow`` with the other columns numbered for the while, since it cannot take every name."""
+
+    def numbered(names: list[str]) -> list[str]:
+        others = map("other_{}".format, count())
+        return [name if name in ("text", _TOKEN_IDS.name, _DECODED.name) else next(others) for name in names]
+
+    names = [result.name for result in results]
+    schema = StructType([StructField(name, result.dataType) for name, result in zip(numbered(names), results)])
+    return rows.toDF(*numbered(rows.columns)).mapInArrow(convert, schema).toDF(*names)
 
 
 def _with_ids(batch: pa.RecordBatch, vocabulary: ByteBpe) -> pa.RecordBatch:

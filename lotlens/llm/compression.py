@@ -1,0 +1,148 @@
+"""Zstandard dictionaries for two classes of text, and how much better one compresses a window than the other."""
+
+import re
+import sys
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from math import log
+
+import numpy as np
+import zstandard
+
+from lotlens.llm.tasks import between_words, portions
+
+# Savings are measured in this many steps from none to all.
+LEVELS = 16
+
+_WINDOW = re.compile(r"\w{1,24}")
+_REMEMBERED_WINDOWS = 600_000
+
+# Zstandard stores tiny inputs uncompressed. With this tail every window is worth compressing.
+_TAIL = bytes(24)
+
+# A window is typical of a class if it, or one of its beginnings, is far more likely to occur there at
+# `_CONTRAST` times its rate in the other class than at the same rate. `_EVIDENCE` is that log odds.
+_CONTRAST = 100
+_EVIDENCE = 9
+_SHORTEST_STEM = 3
+
+# An ordinary window that the toxic dictionary shrinks to this share of its size could be mistaken.
+_CONFUSABLE = 0.75
+
+Packer = Callable[[Sequence[bytes], int], bytes]
+
+
+def windows(text: bytes) -> Iterator[list[str]]:
+    """Every window of a text, in portions: its lower-cased words, long ones cut every 24 characters.
+
+    In wider windows, chance matches of the ordinary words drown the few bytes saved on an insult.
+    """
+    return (_WINDOW.findall(stretch.decode(errors="replace").lower()) for stretch in between_words(text))
+
+
+@dataclass(frozen=True)
+class Dictionaries:
+    toxic: bytes
+    ordinary: bytes
+
+
+class Savings(dict):
+    """Maps a window to the share of its compressed length, in ``LEVELS``, that the toxic dictionary saves."""
+
+    def __init__(self, dictionaries: Dictionaries):
+        super().__init__()
+        self._toxic, self._ordinary = _measure(dictionaries.toxic), _measure(dictionaries.ordinary)
+
+    def __missing__(self, window: str) -> int:
+        if len(self) >= _REMEMBERED_WINDOWS:
+            self.clear()
+        framed = _framed(window)
+        toxic, ordinary = self._toxic(framed), self._ordinary(framed)
+        level = self[window] = max(ordinary - toxic, 0) * LEVELS // ordinary
+        return level
+
+    def reaching(self, portions: Iterable[list[str]]) -> np.ndarray:
+        """For each level, how many of a text's windows save at least that much. All reach level 0."""
+        counts = np.zeros(LEVELS, np.int64)
+        for portion in portions:
+            counts += np.bincount(np.frombuffer(bytes(map(self.__getitem__, portion)), np.uint8), minlength=LEVELS)
+        return counts[::-1].cumsum()[::-1]
+
+
+def fresh_windows(texts: Iterable[Sequence[str]]) -> Iterator[tuple[str, ...]]:
+    """Per text, the distinct windows that have two neighbours which no earlier text gave them.
+
+    Copied passages thus count once, and cannot make their own words look typical of a class.
+    """
+    seen: set[int] = set()
+    for text in texts:
+        pairs = list(map(hash, pairwise(["", *text, ""])))
+        known = pairwise(map(seen.__contains__, pairs))
+        yield tuple(dict.fromkeys(window for window, sides in zip(text, known) if not any(sides)))
+        seen.update(pairs)
+
+
+def typical_windows(toxic: Counter, ordinary: Counter) -> list[str]:
+    """The windows that set toxic text apart, most frequent first, given their counts in both classes."""
+    if not toxic or not ordinary:
+        return []
+    dilution = log(1 + (_CONTRAST - 1) * toxic.total() / (toxic.total() + ordinary.total()))
+    odds = Counter({window: -count * dilution for window, count in ordinary.items()})
+    odds.update({window: count * (log(_CONTRAST) - dilution) for window, count in toxic.items()})
+
+    # Sorted, the windows with one beginning stand together, so its odds are a difference of running sums.
+    ordered = sorted(odds)
+    running = [0.0, *accumulate(odds[window] for window in ordered)]
+
+    def is_typical(window: str) -> bool:
+        stems = (window[:length] for length in range(_SHORTEST_STEM, len(window) + 1))
+        spans = ((bisect_left(ordered, stem), bisect_left(ordered, stem + chr(sys.maxunicode))) for stem in stems)
+        return odds[window] >= _EVIDENCE or any(running[end] - running[start] >= _EVIDENCE for start, end in spans)
+
+    return [window for window, _ in toxic.most_common() if odds[window] > 0 and is_typical(window)]
+
+
+def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str], size: int, pack: Packer) -> Dictionaries:
+    """Dictionaries of at most ``size`` bytes from the typical windows of each class, most frequent first.
+
+    Toxic text is mostly ordinary words, so dictionaries of whole texts would hardly differ. The
+    ordinary one spends its space on the windows that the toxic one compresses by accident.
+    """
+    toxic_dictionary = pack(list(map(_framed, toxic)), size)
+    length, taken = _measure(toxic_dictionary), set(toxic)
+    framed = (_framed(window) for window in ordinary if window not in taken)
+    confusable = (window for window in framed if length(window) <= _CONFUSABLE * len(window))
+    return Dictionaries(toxic_dictionary, pack(next(portions(confusable, len, size), []), size))
+
+
+def verbatim(samples: Sequence[bytes], size: int) -> bytes:
+    """A content-only dictionary of the samples themselves."""
+    return b"".join(samples)[:size]
+
+
+def cover_trained(samples: Sequence[bytes], size: int) -> bytes:
+    """A dictionary with entropy tables by Zstandard's COVER trainer, if there are enough samples for it."""
+    lines = [b"".join(samples[first : first + 64]) for first in range(0, len(samples), 64)]
+    try:
+        return zstandard.train_dictionary(size, lines * 8, k=256, d=6, split_point=1.0, level=9).as_bytes()
+    except zstandard.ZstdError:
+        return verbatim(samples, size)
+
+
+def _framed(window: str) -> bytes:
+    return f" {window} ".encode()
+
+
+def _measure(dictionary: bytes) -> Callable[[bytes], int]:
+    """The compressed length of a window without the fixed cost of a frame; at least 1."""
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=6, hash_log=16, chain_log=16, window_log=20
+    )
+    loaded = zstandard.ZstdCompressionDict(dictionary.ljust(16))
+    loaded.precompute_compress(compression_params=parameters)
+    compress = zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters).compress
+    fixed = len(compress(b"\1" + _TAIL)) - 1
+    return lambda window: max(len(compress(window + _TAIL)) - fixed, 1)

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import byte_bpe, mixing, sharding
+from lotlens.llm import byte_bpe, language, mixing, neighbours, sharding, toxicity
 from lotlens.llm.documents import text_bytes
 from lotlens.llm.exact_duplicates import exact_duplicate_groups
+from lotlens.llm.repeated_passages import remove_repeats
+from lotlens.llm.sampling import in_fold
+from lotlens.llm.simhash import SimHash, near_duplicate_groups
 from lotlens.llm.url_filter import RULE_COLUMNS, judge_urls
 from lotlens.scale.joins import lookup
 from lotlens.scale.scratch import new_output_folder
@@ -23,6 +26,9 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 
+# The fold, and the number of folds, whose toxicity labels are kept back to measure the model.
+_UNLABELLED_FOLD = (0, 5)
+
 # What ``find_exact_duplicates`` returns for unique IDs, in DuckDB's SQL.
 EXACT_DUPLICATES_SQL = r"""
 SELECT doc_id,
@@ -39,6 +45,39 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of them is ``held_out`` of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    identified = language.identify(docs, language.fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
+
+
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, count: int = 10, every: int = 100, settings: neighbours.Hnsw = neighbours.Hnsw()
+) -> DataFrame:
+    """Index all embeddings, and find the nearest ones to each whose ID is a multiple of ``every``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % every == 0)
+    return neighbours.search(neighbours.build_index(vectors, settings), queries, count, settings)
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str, settings: SimHash = SimHash()) -> DataFrame:
+    """Give every document its SimHash fingerprint and the smallest ID among its near duplicates."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), settings)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; the labels of a fifth of them are ``held_out`` of training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.with_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", in_fold(*_UNLABELLED_FOLD).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    return toxicity.fit_toxicity(docs, labels.where(~in_fold(*_UNLABELLED_FOLD)))
+
+
 def shard_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bytes: int = sharding.SHARD_BYTES
 ) -> DataFrame:
@@ -76,6 +115,19 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), literal_table(spark, URL_RULES, RULE_COLUMNS))
 
 
+def remove_repeated_passages(
+    spark: SparkSession, data_dir: str, min_bytes: int = 400, keep_first: bool = False
+) -> DataFrame:
+    """Cut out the passages that occur more than once, and give each document's counts and remaining digest."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes, keep_first).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def mix_sources(spark: SparkSession, data_dir: str, settings: mixing.Mixing = mixing.Mixing()) -> DataFrame:
     """Decide how often each document is used, so that the sources' words follow their weights."""
     docs = read_table(spark, data_dir, "documents")

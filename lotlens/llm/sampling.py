@@ -1,0 +1,31 @@
+"""Folds and bounded samples of labelled texts for fitting classifiers."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lotlens.llm.documents import text_bytes, uniform
+from lotlens.scale.joins import salted_lookup
+from lotlens.scale.scratch import stage
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the ``doc_id``'s digits leaves the remainder ``fold``; false for a null ID."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def bounded_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """``label`` and UTF-8 ``text`` of distinct, whole examples with at most ``max_bytes`` of text in all.
+
+    Each label gets an equal quota, filled in the order of a hash of the text, so reruns agree. Null
+    labels, empty texts and texts that alone exceed the quota are left out.
+    """
+    labelled = examples.where(F.col("label").isNotNull()).select("label", text_bytes().alias("text"))
+    quota = max_bytes // max(examples.select("label").dropna().distinct().count(), 1)
+    drawn = labelled.where(F.length("text").between(1, quota)).withColumn("draw", uniform("text"))
+
+    # Thinning each label to about twice its quota keeps the window below small.
+    rate = F.greatest(F.min("draw"), 2 * quota / F.sum(F.length("text")))
+    rates = stage(drawn.groupBy("label").agg(rate.alias("rate")))
+    thinned = salted_lookup(drawn, rates, ["label"], ["draw"]).where(F.col("draw") <= F.col("rate")).distinct()
+    filled = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("draw"))
+    return thinned.withColumn("filled", filled).where(F.col("filled") <= quota).select("label", "text")

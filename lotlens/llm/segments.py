@@ -1,0 +1,120 @@
+"""The work of one task in the search for repeated passages: finding anchors, and comparing segments.
+
+A *window* is a string of the minimum length. Its *anchor* is the smallest hash of the shorter strings
+inside it (a minimizer; Roberts and others, 2004), so equal windows have equal anchors. A *segment*
+holds consecutive windows of a document that have the same anchor.
+"""
+
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from lotlens.llm.suffix_array import SuffixArray
+from lotlens.llm.tasks import Pieces, opens_run
+
+# What is known of a run of windows: each has an earlier copy, has a later one, or must be compared further.
+HAS_EARLIER, HAS_LATER, UNSETTLED = range(3)
+
+_MULTIPLIER = 0x9E3779B97F4A7C15
+_PLACE_BITS = 24
+_LONGEST_RUN = 1024
+
+
+class Runs(NamedTuple):
+    """Runs of windows with one anchor, as parallel arrays."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
+    anchors: np.ndarray
+    hits: np.ndarray  # at how many places the anchor stands; only periodic text has several
+
+
+class Segment(NamedTuple):
+    doc: int
+    content: int
+    start: int
+    data: bytes
+    anchor: int
+    share: int
+    hits: int
+    partial: bool  # other shares hold more segments with this anchor
+    twin: bool  # the row is in the table more than once
+
+
+def anchored_runs(pieces: Pieces, width: int, anchor_bytes: int) -> Runs:
+    """Divide all windows of ``width`` bytes into runs by their anchors of ``anchor_bytes``."""
+    data = np.frombuffer(pieces.data, np.uint8).astype(np.uint64) + 1
+    hashes = _sliding(data * _MULTIPLIER, anchor_bytes, lambda a, b, length: a * pow(_MULTIPLIER, length, 1 << 64) + b)
+    ranked = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    lowest = _sliding(ranked, width - anchor_bytes + 1, lambda a, b, _: np.minimum(a, b))
+
+    firsts, stops = pieces.starts, pieces.starts + pieces.lengths - width + 1
+    opens = opens_run(lowest)
+    opens[firsts], opens[stops[:-1]] = True, True
+    starts = np.flatnonzero(opens)
+    windows, piece = np.diff(starts, append=len(lowest)), np.searchsorted(firsts, starts, "right") - 1
+    inside = starts < stops[piece]
+    starts, windows, piece = starts[inside], windows[inside], piece[inside]
+    anchors = hashes[lowest[starts] & ((1 << _PLACE_BITS) - 1)].view(np.int64)
+
+    heads = np.flatnonzero(opens_run(piece, anchors, starts // _LONGEST_RUN))
+    return Runs(
+        pieces.rows[piece[heads]],
+        starts[heads] + (pieces.offsets - firsts)[piece[heads]],
+        np.add.reduceat(windows, heads),
+        anchors[heads],
+        np.diff(heads, append=len(starts)),
+    )
+
+
+def findings(segments: Iterable[Segment], width: int) -> Iterator[tuple[Segment, int, int, int]]:
+    """Compare segments with each other: for runs of their windows, what is known and which bytes they cover."""
+    firsts: dict[bytes, Segment] = {}
+    copied = set()
+    for segment in sorted(segments):
+        if firsts.setdefault(segment.data, segment) is not segment:
+            yield segment, HAS_EARLIER, 0, len(segment.data)
+        if firsts[segment.data] is not segment or segment.twin:
+            copied.add(segment.data)
+    yield from ((firsts[data], HAS_LATER, 0, len(data)) for data in copied)
+
+    hits = Counter()
+    for segment in firsts.values():
+        hits[segment.anchor] += segment.hits
+    for segment in firsts.values():
+        if hits[segment.anchor] == 1 and segment.partial:
+            yield segment, UNSETTLED, 0, len(segment.data)
+    if compared := [segment for segment in firsts.values() if hits[segment.anchor] > 1]:
+        yield from _factored(compared, width)
+
+
+def _factored(segments: list[Segment], width: int) -> Iterator[tuple[Segment, int, int, int]]:
+    """The segments stand in corpus order, so an earlier place in the suffix array's text is an earlier copy."""
+    suffixes = SuffixArray([segment.data for segment in segments])
+    lengths, sources = suffixes.longest_previous_factors(width)
+    marks = np.zeros((3, len(lengths)), bool)
+    marks[HAS_EARLIER] = lengths > 0
+    # The second copy of a window can match only the first, so every first copy is named as a source.
+    marks[HAS_LATER, sources[lengths > 0]] = True
+    for segment, start in zip(segments, suffixes.starts):
+        marks[UNSETTLED, start : start + len(segment.data) - width + 1] = segment.partial
+    marks[[HAS_LATER, UNSETTLED]] &= lengths == 0
+
+    for kind, marked in enumerate(marks):
+        starts, stops = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+        owners = np.searchsorted(suffixes.starts, starts, "right") - 1
+        starts, ends = starts - suffixes.starts[owners], stops - suffixes.starts[owners] + width - 1
+        for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
+            yield segments[owner], kind, start, end
+
+
+def _sliding(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
+    """A value for each run of ``width`` values, by joining runs of doubling length, the last two overlapping."""
+    length = 1
+    while length < width:
+        step = min(length, width - length)
+        values, length = join(values[:-step], values[step:], length), length + step
+    return values

@@ -1,0 +1,79 @@
+"""Suffix arrays and longest-previous-factor arrays (Crochemore and Ilie, 2008) of a few texts in memory."""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from lotlens.llm.tasks import opens_run
+
+_KEY_BITS = 63
+
+
+class SuffixArray:
+    """The sorted suffixes of ``texts``, which are laid end to end with one separator after each.
+
+    Prefixes are ranked at growing lengths, each rank made from as many shorter ones as fit in an
+    integer. The ranks are kept, since they also give common prefix lengths.
+    """
+
+    def __init__(self, texts: Sequence[bytes]):
+        lengths = np.fromiter(map(len, texts), np.int64)
+        separators = np.cumsum(lengths + 1) - 1
+        self.starts = separators - lengths
+        size = separators[-1] + 1
+        self._remaining = np.repeat(separators, lengths + 1) - np.arange(size)
+
+        # Rank 0 stands for the end, which lies one place past the last separator.
+        ranks = np.frombuffer(b"\0".join([*texts, b"\0"]), np.uint8).astype(np.int32) + 2
+        ranks[separators], ranks[size] = 1, 0
+        self._ranks = {1: ranks}
+        length = 1
+        while length == 1 or (length < lengths.max() and ranks.max() < size):
+            bits = int(ranks.max()).bit_length()
+            keys = np.zeros(size, np.int64)
+            for step in range(_KEY_BITS // bits):
+                following = ranks[step * length : size]
+                keys <<= bits
+                keys[: len(following)] |= following
+            length *= _KEY_BITS // bits
+            self.order = np.argsort(keys)
+            ranks = self._ranks[length] = np.zeros(size + 1, np.int32)
+            ranks[self.order] = np.cumsum(opens_run(keys[self.order]))
+
+    def longest_previous_factors(self, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every place, the length and start of the longest earlier match; 0 and -1 if under ``min_length``.
+
+        Among the suffixes that start earlier, the two nearest in suffix order share the most with it.
+        Matches never run past the end of a text.
+        """
+        order = self.order[self._remaining[self.order] >= min_length].astype(np.int32)
+        lengths, sources = np.zeros(len(self.order), np.int64), np.full(len(self.order), -1)
+        for places in (order, order[::-1]):
+            nearest = _previous_smaller(places)
+            later, earlier = places[nearest >= 0], places[nearest[nearest >= 0]]
+            shared = self._common_prefix(later, earlier)
+            longer = (shared >= min_length) & (shared > lengths[later])
+            lengths[later[longer]], sources[later[longer]] = shared[longer], earlier[longer]
+        return lengths, sources
+
+    def _common_prefix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        shared = np.zeros(len(left), np.int64)
+        for length, ranks in reversed(self._ranks.items()):
+            equal = np.flatnonzero(ranks[left + shared] == ranks[right + shared])
+            while len(equal):
+                shared[equal] += length
+                equal = equal[ranks[left[equal] + shared[equal]] == ranks[right[equal] + shared[equal]]]
+        return np.minimum(shared, self._remaining[left])
+
+
+def _previous_smaller(values: np.ndarray) -> np.ndarray:
+    """The index of the nearest smaller value to the left, or -1, by halving steps over range minima."""
+    minima = [np.concatenate([[-1], values], dtype=values.dtype)]
+    while (width := 1 << (len(minima) - 1)) * 2 <= len(values):
+        wider = minima[-1].copy()
+        np.minimum(minima[-1][width:], minima[-1][:-width], out=wider[width:])
+        minima.append(wider)
+    reach = np.arange(len(values))
+    for level, lowest in reversed(list(enumerate(minima))):
+        reach -= (lowest[reach] > values) * (1 << level)
+    return reach - 1

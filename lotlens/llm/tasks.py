@@ -1,6 +1,7 @@
 """Helpers for the Python side of tasks: work in bounded portions, and models shared between tasks."""
 
 import pickle
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, TypeVar
 
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 
+_SPACE = re.compile(rb"\s")
+
 
 class Pieces(NamedTuple):
     """Stretches of texts laid end to end in ``data``."""
@@ -38,6 +41,15 @@ def in_pieces(texts: Iterable[bytes], width: int, size: int) -> Iterator[Pieces]
         yield Pieces(b"".join(parts), np.array(rows), np.array(offsets), np.fromiter(map(len, parts), np.int64))
 
 
+def between_words(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """The whole text in stretches of about ``size`` bytes that are cut only at ASCII white space."""
+    start = 0
+    while gap := _SPACE.search(text, start + size):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
 def portions(items: Iterable[Item], size_of: Callable[[Item], int], size: int) -> Iterator[list[Item]]:
     """Consecutive items in lists that end as soon as they reach ``size``."""
     portion, filled = [], 0
