@@ -27,3 +27,12 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session; without ``master`` the launcher's choice applies."""
     builder = SparkSession.builder.appName("lotlens").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of ``spark`` that differs in ``settings``, so that other users of ``spark`` see no change."""
+    sibling = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if sibling.conf.get(key, None) != value}
+    for key, value in (inherited | dict(settings)).items():
+        sibling.conf.set(key, value)
+    return sibling

@@ -19,18 +19,23 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(INPUTS[table]).load(str(folder), "parquet", **batch_size)
 
 
-def replay(inputs: Inputs, table: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to fill a live table from history.
+def replay(inputs: Inputs, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, to fill the live table in ``folder``.
 
-    Spark streams whole files. A table with too few of them is first laid out in ``landing``, with
-    its rows unchanged; a restart finds those files and goes on with the ones it has not read.
+    Spark streams whole files, so a table that starts with too few of them is streamed from a copy
+    in smaller files, which every later run tops up. Either way the source stays the same for the
+    life of the checkpoint, and each row arrives once however the table grows.
     """
-    spark, rows, folder = inputs.spark, inputs[table], inputs.parquet_path(table)
-    if len(rows.inputFiles()) < max(batches, 2) or not filesystem.exists(spark, folder):
-        if not filesystem.is_complete(spark, landing):
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing, "overwrite")
-        rows, folder = spark.read.schema(INPUTS[table]).parquet(landing), landing
-    return arrivals(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    spark, source, landing = inputs.spark, inputs.parquet_path(table), f"{folder}/landing/{table}"
+    files = inputs[table].inputFiles()
+    in_place = filesystem.exists(spark, source) and len(files) >= max(batches, 2)
+    if filesystem.exists(spark, landing) or not (in_place or filesystem.exists(spark, checkpoint_of(folder))):
+        source, files = f"{landing}/*", _topped_up(landing, inputs[table], batches).inputFiles()
+    return arrivals(spark, source, table, math.ceil(len(files) / batches))
+
+
+def checkpoint_of(folder: str) -> str:
+    return f"{folder}/checkpoint"
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,3 +50,15 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates(list(keys))
+
+
+def _topped_up(landing: str, rows: DataFrame, files: int) -> DataFrame:
+    """Add the rows that ``landing`` lacks as one more numbered delivery. An unfinished one is written anew."""
+    spark = rows.sparkSession
+    delivered = [f"{landing}/{name}" for name in filesystem.complete_datasets(spark, landing)]
+    unseen = rows.exceptAll(spark.read.schema(rows.schema).parquet(*delivered)) if delivered else rows
+    count = unseen.count()
+    if count or not delivered:
+        delivered.append(f"{landing}/{len(delivered):06d}")
+        unseen.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(delivered[-1], "overwrite")
+    return spark.read.schema(rows.schema).parquet(*delivered)

@@ -1,93 +1,100 @@
 """Jobs that fill a live table by replaying a data folder's tables as streams.
 
-Started again with the same ``out_dir``, a job goes on from where it stopped.
+Started again with the same ``out_dir``, a job goes on from where it stopped and takes in what its
+tables have gained. ``state_partitions`` defaults to the session's shuffle partitions. The first run
+fixes it for good, so choose it for the size that the table will reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens import filesystem
+from lotlens.session import with_settings
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.outputs import Outputs
 from lotlens.streaming import live_tables
 from lotlens.streaming.arrivals import REPLAY_BATCHES, replay
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_PARTITION_BYTES = 32 << 20
-
 
 def stream_result_pages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Extract winning bids while report pages land in any order, correcting them when a late page arrives."""
-    run = _Replay(spark, data_dir, out_dir, "result_bids", batches)
-    return run.fill(live_tables.result_bids(run.stream("document_pages"), run.folder))
+    run = _Replay(spark, data_dir, out_dir, "result_bids", batches, state_partitions)
+    return live_tables.result_bids(run.stream("document_pages"), run.folder).catch_up()
 
 
 def stream_latest_lots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the newest version of every lot current while catalog rows arrive."""
-    run = _Replay(spark, data_dir, out_dir, "latest_lots", batches)
-    return run.fill(live_tables.latest_lots(run.stream("catalog_lots"), run.folder))
+    run = _Replay(spark, data_dir, out_dir, "latest_lots", batches, state_partitions)
+    return live_tables.latest_lots(run.stream("catalog_lots"), run.folder).catch_up()
 
 
 def stream_buyer_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each buyer's running totals while bids arrive, counting a republished bid only once."""
-    run = _Replay(spark, data_dir, out_dir, "buyer_totals", batches)
-    return run.fill(live_tables.buyer_totals(run.stream("winning_bids"), run.folder))
+    run = _Replay(spark, data_dir, out_dir, "buyer_totals", batches, state_partitions)
+    return live_tables.buyer_totals(run.stream("winning_bids"), run.folder).catch_up()
 
 
 def stream_sale_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep every lot's sale status current from two streams, catalogs and results."""
-    run = _Replay(spark, data_dir, out_dir, "sale_status", batches)
-    return run.fill(live_tables.sale_status(run.stream("catalog_lots"), run.stream("winning_bids"), run.folder))
+    run = _Replay(spark, data_dir, out_dir, "sale_status", batches, state_partitions)
+    return live_tables.sale_status(run.stream("catalog_lots"), run.stream("winning_bids"), run.folder).catch_up()
 
 
 def stream_bargain_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Raise an alert, once, when a listing appears far below what gold of its purity has sold for."""
-    run = _Replay(spark, data_dir, out_dir, "bargain_alerts", batches)
-    past_bids = Inputs(spark, data_dir).spread("winning_bids")
-    return run.fill(live_tables.bargain_alerts(run.stream("listings"), past_bids, run.folder))
+    run = _Replay(spark, data_dir, out_dir, "bargain_alerts", batches, state_partitions)
+    past_bids = run.inputs.spread("winning_bids")
+    return live_tables.bargain_alerts(run.stream("listings"), past_bids, run.folder).catch_up()
 
 
 def stream_listing_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Watch a running crawl: listings, offered value and unreadable prices per state and six-hour window."""
-    run = _Replay(spark, data_dir, out_dir, "listing_activity", batches)
-    return run.fill(live_tables.listing_activity(run.stream("listings"), run.folder))
+    run = _Replay(spark, data_dir, out_dir, "listing_activity", batches, state_partitions)
+    return live_tables.listing_activity(run.stream("listings"), run.folder).catch_up()
 
 
 class _Replay:
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, name: str, batches: int):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, name: str, batches: int, partitions: int | None
+    ):
+        session = with_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}) if partitions else spark
         self.folder = Outputs(spark, out_dir).path(name)
-        self._inputs = Inputs(spark, data_dir)
+        self.inputs = Inputs(session, data_dir)
         self._batches = batches
-        self._bytes = 0
 
     def stream(self, table: str) -> DataFrame:
-        self._bytes += filesystem.size(self._inputs.spark, self._inputs.parquet_path(table))
-        return replay(self._inputs, table, f"{self.folder}/landing/{table}", self._batches)
-
-    def fill(self, table: live_tables.LiveTable) -> DataFrame:
-        """Run the replay with no more state partitions than the cores or the replayed tables call for.
-
-        Spark never merges state partitions, and each one writes files in every batch.
-        """
-        spark = self._inputs.spark
-        configured = spark.conf.get(_PARTITIONS)
-        needed = max(spark.sparkContext.defaultParallelism, self._bytes // _STATE_PARTITION_BYTES)
-        spark.conf.set(_PARTITIONS, min(int(configured), needed))
-        try:
-            # A stream copies the session's settings when it starts.
-            query = table.writer.trigger(availableNow=True).start()
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
-        query.awaitTermination()
-        return table.read()
+        return replay(self.inputs, table, self.folder, self._batches)

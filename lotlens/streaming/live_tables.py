@@ -25,7 +25,7 @@ from lotlens.scale.medians import aggregate_with_medians
 from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.keyed_table import KeyedTable
-from lotlens.streaming.arrivals import first_sightings
+from lotlens.streaming.arrivals import checkpoint_of, first_sightings
 
 # A bargain costs at most this share of what its purity has sold for, given enough bids to tell.
 BARGAIN_SHARE = 0.6
@@ -171,7 +171,7 @@ def _upserted(changes: DataFrame, keys: Sequence[str], folder: str) -> LiveTable
 
 
 def _writer(stream: DataFrame, folder: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return stream.writeStream.option("checkpointLocation", checkpoint_of(folder))
 
 
 def _each_batch(changes: DataFrame, folder: str, store: Callable[[DataFrame, int], object]) -> DataStreamWriter:

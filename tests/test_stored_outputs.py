@@ -1,5 +1,6 @@
 """What the jobs store beside the result that they return."""
 
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -93,12 +94,48 @@ def test_a_replay_takes_several_batches_and_a_second_run_adds_none(spark, folder
     assert_same_rows(totals, specified("stream_buyer_totals", folder))
 
 
-def test_a_small_replay_keeps_one_state_partition_per_core(spark, folder, tmp_path):
-    with settings(spark, {"spark.sql.shuffle.partitions": 2000}):
-        jobs.stream_listing_activity(spark, folder, str(tmp_path), batches=1)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+@pytest.mark.parametrize(("given", "expected"), [(None, 11), (3, 3)])
+def test_state_partitions_follow_the_parameter_or_else_the_session(spark, folder, tmp_path, given, expected):
+    with settings(spark, {"spark.sql.shuffle.partitions": 11}):
+        windows = jobs.stream_listing_activity(spark, folder, str(tmp_path), batches=1, state_partitions=given)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
     partitions = (tmp_path / "listing_activity" / "checkpoint" / "state" / "0").glob("[0-9]*")
-    assert len(list(partitions)) == spark.sparkContext.defaultParallelism
+    assert len(list(partitions)) == expected
+    assert_same_rows(windows, specified("stream_listing_activity", folder))
+
+
+@pytest.mark.parametrize(
+    ("job", "growing"),
+    [
+        (jobs.stream_result_pages, ["document_pages"]),
+        (jobs.stream_latest_lots, ["catalog_lots"]),
+        (jobs.stream_buyer_totals, ["winning_bids"]),
+        (jobs.stream_sale_status, ["catalog_lots", "winning_bids"]),
+        (jobs.stream_bargain_alerts, ["listings"]),
+        (jobs.stream_listing_activity, ["listings"]),
+    ],
+)
+def test_a_resumed_replay_takes_in_the_files_that_its_table_has_gained(spark, test_data, stored, tmp_path, job, growing):
+    source = test_data / "sf0.01"
+    if "winning_bids" not in growing:
+        shutil.copy(source / "winning_bids.parquet", tmp_path)
+    for part in range(3):
+        for name in growing:
+            rows = pq.read_table(source / f"{name}.parquet")
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(rows[part::3], tmp_path / f"{name}.parquet" / f"{part}.parquet")
+        live = job(spark, str(tmp_path), stored.folder, batches=1, state_partitions=2)
+        assert_same_rows(live, specified(job.__name__, tmp_path))
+
+
+def test_a_table_that_appears_later_is_taken_in_despite_a_stopped_delivery(spark, folder, stored, tmp_path):
+    assert jobs.stream_listing_activity(spark, str(tmp_path), stored.folder, state_partitions=2).isEmpty()
+    unfinished = tmp_path / "out" / "listing_activity" / "landing" / "listings" / "000001"
+    unfinished.mkdir()
+    for place in (tmp_path, unfinished):
+        shutil.copy(f"{folder}/listings.parquet", place)
+    windows = jobs.stream_listing_activity(spark, str(tmp_path), stored.folder)
+    assert_same_rows(windows, specified("stream_listing_activity", folder))
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, folder, stored, tmp_path):
