@@ -15,23 +15,33 @@ from pyspark.sql import functions as F
 from lotlens.models.features import training_set, with_feature_vector
 from lotlens.operators.forecast import DEFAULT_RATIO
 
-# Ratios beyond these come from rare bidding wars or typing errors and would pull the fit off.
-LEAST_RATIO, GREATEST_RATIO = 0.5, 3.0
+# Errors in the log ratio beyond this count linearly, so bidding wars and typing errors cannot pull the fit off.
+_HUBER_BEND = 0.1
+_REWEIGHTINGS = 3
 
 _RIDGE = 0.002
 _ITERATIONS = 30
 
 
 def fit_bid_ratio(bids: DataFrame) -> LinearRegressionModel:
-    """Learn the logarithm of ``ratio``, in which the effects of purity, gems and size add up."""
-    examples = training_set(bids, F.log(_plausible(F.col("ratio"))), [math.log(DEFAULT_RATIO), 0.0])
-    return LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+    """Learn the logarithm of ``ratio``, in which the effects of purity, gems and size add up.
+
+    The loss is Huber's, minimised by a few passes of reweighted least squares. A bid of zero is no
+    price and has no logarithm, so it teaches nothing.
+    """
+    examples = training_set(bids.where(F.col("ratio") > 0), F.log("ratio"), [math.log(DEFAULT_RATIO), 0.0])
+    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    weight = _HUBER_BEND / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_HUBER_BEND))
+    model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
+    for _ in range(_REWEIGHTINGS):
+        model = regression.fit(model.transform(examples).select("features", "label", weight.alias("weight")))
+    return model
 
 
 def predict_bid_ratio(model: LinearRegressionModel, lots: DataFrame) -> DataFrame:
     """Add ``predicted_ratio``, the expected winning bid over the reserve."""
     predicted = model.transform(with_feature_vector(lots))
-    return predicted.select(*lots.columns, _plausible(F.exp("prediction")).alias("predicted_ratio"))
+    return predicted.select(*lots.columns, F.exp("prediction").alias("predicted_ratio"))
 
 
 def fit_sale_chance(offers: DataFrame) -> LogisticRegressionModel:
@@ -44,7 +54,3 @@ def predict_sale_chance(model: LogisticRegressionModel, lots: DataFrame) -> Data
     """Add ``sale_chance``, from 0 to 1."""
     predicted = model.transform(with_feature_vector(lots))
     return predicted.select(*lots.columns, vector_to_array("probability")[1].alias("sale_chance"))
-
-
-def _plausible(ratio: Column) -> Column:
-    return F.least(F.greatest(ratio, F.lit(LEAST_RATIO)), F.lit(GREATEST_RATIO))

@@ -1,7 +1,5 @@
 """Jobs that learn from past auctions. The two predictors are tested on auctions after a cut-off."""
 
-from functools import partial
-
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +26,7 @@ def learn_bid_ratio(
 
     Returns each later bid's true ratio beside the three-median rule's and the model's.
     """
-    priced = Inputs(spark, data_dir).spread("winning_bids").where(F.col("valor_minimo") > 0)
-    described = describe(lot_history.issued_bids(priced))
-    bids = stage(described.select("row_no", "issued", bid_ratio().alias("ratio"), *TRAITS))
+    bids = _past_bids(Inputs(spark, data_dir))
     early = F.col("issued") < cutoff
     model = lot_outcomes.fit_bid_ratio(bids.where(early))
     model.write().overwrite().save(Outputs(spark, out_dir).path(BID_RATIO_MODEL))
@@ -48,9 +44,7 @@ def learn_sale_chance(
     Returns the lots of later auctions with their fate and predicted chance. Auctions without any
     bid are left out, since their results were probably never collected.
     """
-    inputs = Inputs(spark, data_dir)
-    described = describe(lot_history.concluded_offers(inputs["catalog_lots"], inputs["winning_bids"]))
-    offers = stage(described.select(*lot_history.LOT, "first_issued", "sold", *TRAITS))
+    offers = _past_offers(Inputs(spark, data_dir))
     early = F.col("first_issued") < cutoff
     model = lot_outcomes.fit_sale_chance(offers.where(early))
     model.write().overwrite().save(Outputs(spark, out_dir).path(SALE_CHANCE_MODEL))
@@ -60,17 +54,23 @@ def learn_sale_chance(
 
 
 def predict_current_lots(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Predict each current lot's winning bid and chance of selling with the two saved models.
+    """Predict each current lot's winning bid and chance of selling from the whole history.
 
-    Without ``model_dir`` both models are learned first.
+    ``model_dir`` names saved models to use instead. On later auctions, the predicted ratio's mean
+    absolute error should be at most 0.85 times that of the best constant guess.
     """
-    models = Outputs(spark, model_dir)
+    inputs = Inputs(spark, data_dir)
     if model_dir is None:
-        learners = (learn_bid_ratio, learn_sale_chance)
-        run_together(spark, {learn: partial(learn, spark, data_dir, models.folder) for learn in learners})
-    lots = describe(Inputs(spark, data_dir).spread("current_catalog"))
-    lots = lot_outcomes.predict_bid_ratio(LinearRegressionModel.load(models.path(BID_RATIO_MODEL)), lots)
-    lots = lot_outcomes.predict_sale_chance(LogisticRegressionModel.load(models.path(SALE_CHANCE_MODEL)), lots)
+        fits = {
+            BID_RATIO_MODEL: lambda: lot_outcomes.fit_bid_ratio(_past_bids(inputs)),
+            SALE_CHANCE_MODEL: lambda: lot_outcomes.fit_sale_chance(_past_offers(inputs)),
+        }
+        ratio_model, chance_model = run_together(spark, fits).values()
+    else:
+        ratio_model = LinearRegressionModel.load(f"{model_dir}/{BID_RATIO_MODEL}")
+        chance_model = LogisticRegressionModel.load(f"{model_dir}/{SALE_CHANCE_MODEL}")
+    lots = lot_outcomes.predict_bid_ratio(ratio_model, describe(inputs.spread("current_catalog")))
+    lots = lot_outcomes.predict_sale_chance(chance_model, lots)
     predicted_bid = (F.col("valor_minimo") * F.col("predicted_ratio")).alias("predicted_bid")
     return lots.select("row_no", "lote", "valor_minimo", "predicted_ratio", predicted_bid, "sale_chance")
 
@@ -83,3 +83,15 @@ def fit_ratio_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort buyers into four groups by what they buy: bullion, watches, gems or other metals."""
     return buyer_segments.segment_buyers(buyer_segments.buying_profiles(Inputs(spark, data_dir).spread("winning_bids")))
+
+
+def _past_bids(inputs: Inputs) -> DataFrame:
+    """Bids on a positive reserve. Those without a file ID have no ``issued`` stamp, and lie on no side of a cut-off."""
+    priced = inputs.spread("winning_bids").where(F.col("valor_minimo") > 0)
+    described = describe(lot_history.with_issue(priced, "source_file_resultado"))
+    return stage(described.select("row_no", "issued", bid_ratio().alias("ratio"), *TRAITS))
+
+
+def _past_offers(inputs: Inputs) -> DataFrame:
+    described = describe(lot_history.concluded_offers(inputs["catalog_lots"], inputs["winning_bids"]))
+    return stage(described.select(*lot_history.LOT, "first_issued", "sold", *TRAITS))

@@ -59,10 +59,30 @@ def test_the_sale_model_ranks_and_is_calibrated_on_later_auctions(learned, folde
 def test_saved_models_score_every_current_lot(spark, learned, folder):
     scored = learning.predict_current_lots(spark, folder, learned[0]).toPandas()
     assert sorted(scored.row_no) == sorted(pd.read_parquet(f"{folder}/current_catalog.parquet").row_no)
-    assert scored.sale_chance.between(0, 1).all() and scored.predicted_ratio.between(0.5, 3).all()
+    assert scored.sale_chance.between(0, 1).all() and (scored.predicted_ratio > 0).all()
     assert (scored.predicted_bid.isna() == scored.valor_minimo.isna()).all()
 
 
+def test_predictions_for_later_lots_beat_the_best_constant(spark, bids, tmp_path):
+    usable = bids[bids.valor_minimo > 0]
+    past, coming = usable[usable.issued < "20260201"], usable[usable.issued >= "20260201"]
+    past.to_parquet(tmp_path / "winning_bids.parquet")
+    coming.to_parquet(tmp_path / "current_catalog.parquet")
+    scored = learning.predict_current_lots(spark, str(tmp_path)).toPandas().merge(coming, on="row_no")
+    assert (scored.predicted_ratio - scored.ratio).abs().mean() <= 0.85 * (scored.ratio - scored.ratio.median()).abs().mean()
+
+
+def test_the_newest_bids_count_and_neither_a_bidding_war_nor_a_zero_bid_misleads(spark, tmp_path):
+    def sales(issued, text, *amounts):
+        lot = {"source_file_resultado": f"1234567{issued}000000.pdf", "descricao": text, "valor_minimo": 100.0}
+        return [lot | {"lance": amount} for amount in amounts]
+
+    past = sales("20250101", "ANEL DE PRATA", *[120.0] * 40, 1e7, 0.0) + sales("20300101", "MOEDA DE OURO", *[500.0] * 40)
+    folder = data_folder(tmp_path, winning_bids=past, current_catalog=[past[0], past[-1]])
+    predicted = tuples(learning.predict_current_lots(spark, folder), "row_no", "predicted_ratio")
+    assert predicted == [(1, pytest.approx(1.2, rel=0.03)), (2, pytest.approx(5, rel=0.03))]
+
+
 def test_models_without_any_history_still_answer(spark, tmp_path):
     folder = data_folder(tmp_path, current_catalog=[{"lote": "a"}, {"lote": "b", "descricao": "OURO", "peso_g": 0.0}])
     scored = learning.predict_current_lots(spark, folder).toPandas()
