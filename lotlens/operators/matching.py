@@ -30,5 +30,6 @@ def match_catalog_to_bids(lots: DataFrame, bids: DataFrame) -> DataFrame:
         keyed = rows.withColumn("auction", file_ids.stem(file_ids.file_id("path")))
         return keyed.withColumnsRenamed({name: f"{kind}_{name}" for name in ("path", "seq", "source_file")})
 
-    merged = pair_with(side(lots, "catalog"), side(bids, "result"), ["auction", "lote"], ["result_path", "result_seq"])
+    bid_id, lot_id = ["result_path", "result_seq"], ["catalog_path", "catalog_seq"]
+    merged = pair_with(side(lots, "catalog"), side(bids, "result"), ["auction", "lote"], bid_id, lot_id)
     return merged.withColumns({"vendido": F.col("result_seq").isNotNull(), "agio_vs_minimo": bid_ratio() - 1})

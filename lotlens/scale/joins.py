@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.scale import task_rows
-
-# Any key outside the most frequent thousand holds under 0.1% of the rows and joins as it is.
-MOST_SALTED_KEYS = 1000
+from lotlens.scale.scratch import stage
 
 # Shares are this much smaller than the limit, since several may land in one partition.
 _FINER = 8
 
+_CELL = _ROW, _PARTNER = "_row_share", "_partner_share"
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key; without keys, one row in all.
@@ -37,43 +37,64 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     """
     if table.count() <= task_rows(table):
         return lookup(rows, F.broadcast(table), keys)
-    shares = _shares(rows, keys)
-    if shares is None:
+    grids = _grids(_sizes(rows, keys, "_rows").withColumn("_partners", F.lit(1)), keys)
+    if grids is None:
         return lookup(rows, table, keys)
-    found = lookup(_dealt(rows, shares, keys, spread_by), _copied(table, shares, keys), [*keys, "_salt"])
-    return found.drop("_shares", "_salt")
+    dealt, copied = _in_cells(rows, grids, keys, _ROW, spread_by), _in_cells(table, grids, keys, _PARTNER, ())
+    return lookup(dealt.drop("_grid"), copied.drop("_grid"), [*keys, *_CELL]).drop(*_CELL)
 
 
-def pair_with(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def pair_with(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], partner_id: Sequence[str], row_id: Sequence[str] = ()
+) -> DataFrame:
     """Left join in which a key may have any number of ``partners``. Null keys match nothing.
 
-    Spark never splits the right side of a left join, so keys with too many partners for a task are
-    salted: a hash of ``spread_by`` deals their partners into shares, and each row meets every share.
+    Spark judges skew by a join's input and never splits its right side. So a key with too many
+    *pairs* for a task is spread over a grid: hashes of the IDs deal both sides into shares, and each
+    cell joins one share of either side. ``row_id`` may be left out if ``rows`` has one row per key.
     """
     partners = partners.dropna(subset=keys)
-    shares = _shares(partners, keys)
-    if shares is None:
+    sizes = _sizes(partners, keys, "_partners")
+    sizes = sizes.join(_sizes(rows, keys, "_rows"), list(keys)) if row_id else sizes.withColumn("_rows", F.lit(1))
+    grids = _grids(sizes, keys)
+    if grids is None:
         return rows.join(partners, list(keys), "left")
-    dealt = _dealt(partners, shares, keys, spread_by).withColumn("_met", F.lit(True))
-    paired = _copied(rows, shares, keys).join(dealt, [*keys, "_salt"], "left")
-    # A salted key always has partners, so an unmatched copy of its row only met an empty share.
-    return paired.where(F.col("_met") | F.col("_shares").isNull()).drop("_shares", "_salt", "_met")
+
+    # With a stated number of partitions, Spark cannot merge the cells again for their small input.
+    cell, tasks = [*keys, *_CELL], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = _in_cells(rows, grids, keys, _ROW, row_id).repartition(tasks, *cell)
+    right = _in_cells(partners, grids, keys, _PARTNER, partner_id).drop("_grid").repartition(tasks, *cell)
+    paired = left.join(right.withColumn("_met", F.lit(True)), cell, "left")
+    # A key with a grid always has partners, so an unmatched copy of its row only met an empty share.
+    return paired.where(F.col("_met") | F.col("_grid").isNull()).drop("_grid", "_met", *_CELL)
+
+
+def frequent_keys(keyed: DataFrame) -> DataFrame | None:
+    """A table about frequent keys, stored, and marked for broadcast if it has few rows; None if it has none."""
+    stored = stage(keyed)
+    count = stored.count()
+    return None if count == 0 else F.broadcast(stored) if count <= task_rows(stored) else stored
+
+
+def _sizes(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def _shares(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for a task and how many ``_shares`` each needs; None if there are none."""
-    limit = task_rows(rows)
-    frequent = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    needed = F.ceil(F.col("count") * _FINER / limit).alias("_shares")
-    largest = frequent.orderBy(F.desc("count")).limit(MOST_SALTED_KEYS).select(*keys, needed).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(largest)) if len(largest) else None
+def _grids(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """For every key with too many pairs, the shares of each side. Square cells need the fewest copies."""
+    rows, partners, limit = F.col("_rows").cast("double"), F.col("_partners"), task_rows(sizes)
+    pairs = max(limit / _FINER, 1)
+    rows_in_cell = F.least(rows, F.greatest(F.lit(pairs**0.5), pairs / partners))
+    grid = F.struct(F.ceil(rows / rows_in_cell).alias(_ROW), F.ceil(partners * rows_in_cell / pairs).alias(_PARTNER))
+    return frequent_keys(sizes.where(rows * partners > limit).select(*keys, grid.alias("_grid")))
 
 
-def _dealt(rows: DataFrame, shares: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_shares", F.lit(1)))
-    return lookup(rows, shares, keys).withColumn("_salt", salt).drop("_shares")
+def _in_cells(side: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, ids: Sequence[str]) -> DataFrame:
+    """Each row in one share along its ``own`` axis of its key's grid, and copied along the other."""
 
+    def shares(axis: str) -> Column:
+        return F.coalesce(F.col("_grid")[axis], F.lit(1))
 
-def _copied(rows: DataFrame, shares: DataFrame, keys: Sequence[str]) -> DataFrame:
-    salts = F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1)
-    return lookup(rows, shares, keys).withColumn("_salt", F.explode(salts))
+    other = _PARTNER if own == _ROW else _ROW
+    dealt = lookup(side, grids, keys).withColumn(own, F.pmod(F.xxhash64(*keys, *ids), shares(own)))
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), shares(other) - 1)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.scale import task_rows
-from lotlens.scale.joins import lookup
+from lotlens.scale.joins import frequent_keys, lookup
 from lotlens.scale.scratch import stage
 
 # Cells per unit of the logarithmic first histogram, and per cell that is divided further.
@@ -38,13 +38,26 @@ def aggregate_with_medians(
     Medians skip nulls and average the middle two of an even count. Without other aggregates, a group
     that has no values may be left out. A caller whose rows are cheap to read again can give
     ``largest_group``, an upper bound on a group's rows; otherwise the rows are ``counted`` first.
+    Only the groups that prove too large for a task take the histogram's extra passes.
     """
     if largest_group is None:
         rows, largest_group = counted(rows)
+    direct = [*aggregates, *[F.median(column).alias(name) for name, column in medians.items()]]
     if largest_group <= task_rows(rows):
-        direct = [F.median(column).alias(name) for name, column in medians.items()]
-        return rows.groupBy(*keys).agg(*aggregates, *direct)
+        return rows.groupBy(*keys).agg(*direct)
+    if not keys:
+        return _by_histogram(rows, keys, aggregates, medians)
 
+    large = frequent_keys(rows.groupBy(*keys).count().where(F.col("count") > task_rows(rows)).select(*keys))
+    if large is None:
+        return rows.groupBy(*keys).agg(*direct)
+    of_small_groups = lookup(rows, large, keys, "left_anti").groupBy(*keys).agg(*direct)
+    return of_small_groups.unionByName(_by_histogram(lookup(rows, large, keys, "left_semi"), keys, aggregates, medians))
+
+
+def _by_histogram(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
+) -> DataFrame:
     series = [*keys, "_measure"]
     measures = F.posexplode(F.array(*medians.values()).cast("array<double>")).alias("_measure", "_value")
     values = _in_cells(rows.select(*keys, measures), CELLS)

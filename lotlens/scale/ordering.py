@@ -68,6 +68,13 @@ def in_sequence(
     return sequence.continued(stage(sequence.within_slices(rows, keys)), keys)
 
 
+def number_across(rows: DataFrame, key: str, within: str, number: str) -> DataFrame:
+    """Number stored rows from 1 by ``key``, given their numbers ``within`` it. Only the keys' sizes are sorted."""
+    sizes = in_sequence(rows.groupBy(key).count(), [], [key], "_key_no", sums={"_through": "count"})
+    starts = sizes.select(key, (F.col("_through") - F.col("count")).alias("_before"))
+    return lookup(rows, starts, [key]).withColumn(number, F.col("_before") + F.col(within)).drop("_before")
+
+
 @dataclass
 class _Sequence:
     order: Order

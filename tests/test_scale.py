@@ -106,16 +106,40 @@ def test_first_per_key_discards_rows_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in executed_plan(first)
 
 
-def test_pairing_equals_a_left_join(spark, either_task_size):
+@pytest.mark.parametrize("row_id", [[], ["a"]])
+def test_pairing_equals_a_left_join(spark, either_task_size, row_id):
     left = list(enumerate(["hot", "hot", "rare", "alone", None]))
     right = list(enumerate(["hot"] * 40 + ["rare", "unwanted"] + [None] * 10))
     paired = pair_with(
-        frame(spark, left, "a int, key string"), frame(spark, right, "b int, key string"), ["key"], ["b"]
+        frame(spark, left, "a int, key string"), frame(spark, right, "b int, key string"), ["key"], ["b"], row_id
     )
     expected = [(a, b) for a, key in left for b in [b for b, other in right if key and key == other] or [None]]
     assert tuples(paired, "a", "b") == expected
 
 
+def test_a_key_with_many_pairs_is_spread_although_both_sides_are_small(spark):
+    left, right = (spark.range(3000).select(F.col("id").alias(name), (F.col("id") < 0).alias("key")) for name in "ab")
+    tasks = pair_with(left, right, ["key"], ["b"], ["a"]).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(left.a * right.b))
+    _, counts, sums = zip(*tasks.collect())
+    assert (sum(counts), sum(sums)) == (3000**2, sum(range(3000)) ** 2)
+    assert max(counts) < 3000**2 / 4
+
+
+def test_every_frequent_key_is_spread_however_many_there_are(spark):
+    keys, partners = spark.range(1500).toDF("key"), spark.range(60_000).withColumn("key", F.col("id") % 1500)
+    with settings(spark, {TASK_ROWS_SETTING: 16}):
+        paired = pair_with(keys, partners, ["key"], ["id"]).withColumn("task", F.spark_partition_id())
+        spread = paired.groupBy("key").agg(F.count_distinct("task") > 1, F.count("*"), F.count_distinct("id"))
+        assert tuples(spread) == [(key, True, 40, 40) for key in range(1500)]
+
+
+def test_small_groups_of_a_large_table_get_their_medians_directly(spark):
+    rows = spark.range(100).select((F.col("id") % 20).alias("key"), F.col("id").cast("double").alias("x"))
+    with settings(spark, {TASK_ROWS_SETTING: 9}):
+        found = medians.aggregate_with_medians(rows, ["key"], [], {"m": "x"}, largest_group=100)
+    assert "Join" not in executed_plan(found) and tuples(found) == [(key, key + 40.0) for key in range(20)]
+
+
 def test_a_salted_lookup_keeps_each_row_once(spark, either_task_size):
     rows = list(enumerate(["hot"] * 40 + [None] * 20 + ["3", "absent"]))
     values = {"hot": -1, None: -2} | {str(number): number for number in range(20)}
