@@ -9,6 +9,7 @@ import json
 import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,16 +20,21 @@ from lotlens.streaming import jobs as streaming_jobs
 
 Job = Callable[..., DataFrame]
 
+_JOB_PARAMETERS = (["spark", "data_dir"], ["spark", "warehouse_dir"])
+
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the job modules that starts with ``spark, data_dir``."""
     names = [info.name for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
-    modules = map(importlib.import_module, names)
+    return jobs_in([*map(importlib.import_module, names), streaming_jobs])
+
+
+def jobs_in(modules: Sequence[ModuleType]) -> dict[str, Job]:
+    """Every public function of the modules that starts with a session and a data or warehouse folder."""
     return {
         name: function
-        for module in (*modules, streaming_jobs)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] in _JOB_PARAMETERS
     }
 
 
@@ -45,8 +51,8 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     listing = "\n".join(f"  {name:26}{inspect.getdoc(jobs[name]).splitlines()[0]}" for name in sorted(jobs))
     parser = argparse.ArgumentParser(
         "lotlens", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter

@@ -6,9 +6,9 @@ or null for a body that is not strict JSON. A struct holds the members named in
 integer gives its digits, and any other type gives null.
 """
 
-import json
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from lotlens.functions.json_text import parse, unparse
+
 # Tasks carry these few functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,12 +31,15 @@ def first_record_list(body: Column | str, keys: Sequence[str]) -> Column:
     return _search(body, _first_records, keys)
 
 
-def longest_record_list(body: Column | str, keys: Sequence[str], whole: str | None = None) -> Column:
+def longest_record_list(
+    body: Column | str, keys: Sequence[str], whole: str | None = None, lists: Sequence[str] = ()
+) -> Column:
     """The objects of the longest list that starts with one; the earliest list wins a tie.
 
-    ``whole`` names a further field that gets the entire object as JSON.
+    ``whole`` names a further field that gets the entire object as JSON. The keys among ``lists`` may
+    also hold a list, which comes as JSON without a bare single quote.
     """
-    return _search(body, _longest_records, keys, whole)
+    return _search(body, _longest_records, keys, whole, lists)
 
 
 def all_objects(body: Column | str, keys: Sequence[str]) -> Column:
@@ -43,10 +48,14 @@ def all_objects(body: Column | str, keys: Sequence[str]) -> Column:
 
 
 def _first_records(value: object) -> list[dict]:
-    if isinstance(value, dict):
-        keys = dict.fromkeys(key for key in (*RECORD_KEYS, *value) if key in value)
-        return next(filter(None, (_first_records(value[key]) for key in keys)), [])
-    return value if isinstance(value, list) and all(isinstance(item, dict) for item in value) else []
+    pending = [value]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, dict):
+            pending += [node[key] for key in reversed(dict.fromkeys((*RECORD_KEYS, *node))) if key in node]
+        elif node and isinstance(node, list) and all(isinstance(item, dict) for item in node):
+            return node
+    return []
 
 
 def _longest_records(value: object) -> list[dict]:
@@ -69,28 +78,30 @@ def _text(value: object) -> str | None:
     if type(value) is str:
         # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
         return value if value.isascii() else value.encode(errors="replace").decode()
-    return str(value) if type(value) is int else None
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+    return str(value) if type(value) is Decimal else None
 
 
 def _search(
-    body: Column | str, find: Callable[[object], Iterable[dict]], keys: Sequence[str], whole: str | None = None
+    body: Column | str,
+    find: Callable[[object], Iterable[dict]],
+    keys: Sequence[str],
+    whole: str | None = None,
+    lists: Sequence[str] = (),
 ) -> Column:
     keys = list(dict.fromkeys(keys))
     fields = [*keys, whole] if whole else keys
 
     def members(found: dict) -> tuple:
-        texts = tuple(map(_text, map(found.get, keys)))
-        return (*texts, json.dumps(found)) if whole else texts
+        listed = {key: unparse(found[key]).replace("'", r"\u0027") for key in lists if type(found.get(key)) is list}
+        texts = tuple(map(_text, map((found | listed).get, keys)))
+        return (*texts, unparse(found)) if whole else texts
 
     def found_in(text: str | None) -> list[tuple] | None:
         try:
-            return list(map(members, find(json.loads(text or "", parse_constant=_reject_constant))))
-        except (ValueError, RecursionError):
+            value = parse(text or "")
+        except ValueError:
             return None
+        return list(map(members, find(value)))
 
     @F.arrow_udf(ArrayType(StructType([StructField(name, StringType()) for name in fields])))
     def json_objects(bodies: pa.Array) -> pa.Array:

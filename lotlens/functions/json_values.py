@@ -1,29 +1,38 @@
 """Reading loosely shaped JSON as Spark variants, which keep the type of every value."""
 
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotlens.functions.json_text import parse, unparse
 from lotlens.functions.text import first_case
 
 # Variant types that read as text: strings, and integers up to the widest that a variant holds.
 _TEXT_TYPES = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
 _END_MARK = "end of text"
 
-
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """JSON may repeat a key, and the last value wins. Unless told so, Spark rejects the whole text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+# Readers of fixed shapes look no further than this many levels down. ``json_search`` goes to any depth.
+READ_DEPTH = 64
 
 
 def strict_json(text: Column | str) -> Column:
-    """The text as a variant, or null if it is not strict JSON.
+    """The text as a variant that is whole down to ``READ_DEPTH``, or null if it is not strict JSON.
 
-    Spark stops reading after the first value. To notice anything that trails it, the text is parsed
-    as the first element of a list whose second element must then be a known end mark.
+    Spark also refuses valid texts that repeat a key or are nested very deeply. So the texts that it
+    refuses, and only those, get a second reading in Python, where the last of repeated keys wins.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    intact = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+
+    def rewritten(refused: str | None) -> str | None:
+        try:
+            return refused and unparse(parse(refused), READ_DEPTH)
+        except ValueError:
+            return None
+
+    @F.arrow_udf("string")
+    def second_reading(texts: pa.Array) -> pa.Array:
+        return pa.array(map(rewritten, texts.to_pylist()), pa.string())
+
+    return F.coalesce(_variant(text), F.try_parse_json(second_reading(F.nvl2(_variant(text), F.lit(None), text))))
 
 
 def member(value: Column | str, key: str) -> Column:
@@ -50,6 +59,14 @@ def first_text(value: Column | str, *keys: str) -> Column:
     return first_case([((_printed(value, key) != "") & _is_text(value, key), _printed(value, key)) for key in keys])
 
 
+def _variant(text: Column | str) -> Column:
+    # Spark stops reading after the first value. To notice anything that trails it, the text is parsed
+    # as the first element of a list whose second element must then be a known end mark.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    intact = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK)
+    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+
+
 def _printed(value: Column | str, key: str) -> Column:
     return F.try_variant_get(value, f"$.{key}", "string")
 

@@ -13,6 +13,7 @@ from lotlens.operators.catalog_extraction import LOT_NUMBER
 from lotlens.operators.documents import (
     SECTION,
     Extraction,
+    Extractor,
     Sections,
     context_page,
     earlier_sections,
@@ -33,7 +34,11 @@ _BID_LINE = rf"\n(-?\d+)\|[^\n]*?{_BID}"
 
 def extract_winning_bids(sections: Sections) -> Extraction:
     """Rows of ``page``, the masked buyer ID, ``lote``, ``lance``, ``tarifa`` and ``total``."""
-    return Extraction.run(sections, _bids_of_section(), _with_opening_buyer)
+    return Extraction.run(sections, bid_extractor())
+
+
+def bid_extractor() -> Extractor:
+    return Extractor(_bids_of_section(), _with_opening_buyer)
 
 
 def may_hold_bids() -> Column:

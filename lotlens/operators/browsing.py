@@ -57,7 +57,7 @@ class _SharedFilters:
             "gold_purity": self.purities,
             "gem_group": self.gems,
         }
-        return [*among(chosen), *_described_by([self.text])]
+        return among(chosen)
 
 
 @dataclass(frozen=True)
@@ -68,16 +68,26 @@ class CurrentFilters(_SharedFilters):
     defect_statuses: Sequence[str] = ()
     max_per_gram: float | None = None
 
+    def printed(self) -> Column:
+        """The part of the condition that needs only what the catalog prints, and so can reach its scan."""
+        return all_of(
+            [
+                *within("valor_minimo", self.min_value, self.max_value),
+                *_within_if_known("peso_g", low=self.min_weight),
+                *_described_by([self.text]),
+                *[~found for found in _described_by(self.excluded_texts)],
+            ]
+        )
+
     def condition(self) -> Column:
         return all_of(
             [
+                self.printed(),
                 *self._choices(),
                 *among({"defect_status": self.defect_statuses}),
-                *[~found for found in _described_by(self.excluded_texts)],
                 *within("data_inicio_norm", low=self.start),
                 *within("data_fim_norm", high=self.end),
-                *within("valor_minimo", self.min_value, self.max_value),
-                *_within_if_known("peso_g", low=self.min_weight),
+                *within("end_month", high=_month(self.end)),
                 *_within_if_known("current_min_per_g", high=self.max_per_gram),
             ]
         )
@@ -96,7 +106,9 @@ class HistoryFilters(_SharedFilters):
             [
                 *self._choices(),
                 *among({"sale_status": self.sale_statuses}),
+                *_described_by([self.text]),
                 *within(history_date(), self.start, self.end),
+                *within("month", _month(self.start), _month(self.end)),
                 *_within_if_known("premium_vs_minimo", high=self.max_premium),
                 *_within_if_known("peso_g", self.min_weight, self.max_weight or None),
                 *_within_if_known("valor_minimo", self.min_value, self.max_value or None),
@@ -111,6 +123,10 @@ def top_in_each_order(lots: DataFrame, orders: Mapping[str, Sequence[str]], limi
     return stack(lists, "sort_by").select("sort_by", "lot_rank", *lots.columns)
 
 
+def _month(day: datetime.date | None) -> str | None:
+    return day and day.isoformat()[:7]
+
+
 def _described_by(texts: Sequence[str]) -> list[Column]:
     patterns = [text.strip().upper().replace("\\", "\\\\") for text in texts if text.strip()]
     return [F.upper(or_empty("descricao")).like(f"%{pattern}%") for pattern in patterns]

@@ -12,6 +12,7 @@ from lotlens.functions.text import spaced, whole_number_word
 from lotlens.operators.documents import (
     SECTION,
     Extraction,
+    Extractor,
     Sections,
     context_page,
     earlier_sections,
@@ -32,7 +33,11 @@ _PRICE = rf"R\$ *({DIGIT_RUN})"
 
 def extract_catalog_lots(sections: Sections) -> Extraction:
     """Rows of ``lote``, ``contrato``, ``descricao``, ``valor_minimo``, ``peso_g`` and ``raw_text``."""
-    return Extraction.run(sections, _lots_of_section(), _with_continuations)
+    return Extraction.run(sections, lot_extractor())
+
+
+def lot_extractor() -> Extractor:
+    return Extractor(_lots_of_section(), _with_continuations)
 
 
 @built_once

@@ -1,0 +1,52 @@
+"""How far each file of a past auction has come, from its announcement to parsed rows."""
+
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotlens.functions import file_ids
+from lotlens.functions.text import first_case
+from lotlens.scale.joins import lookup
+from lotlens.scale.scratch import stage
+
+# What can be known of a file, from the least to the most.
+STAGES = ("announced", "download_failed", "downloaded", "no_rows", "unreadable", "extractable", "loaded")
+
+
+def audit_collection(
+    file_index: DataFrame, documents: DataFrame, catalog_lots: DataFrame, winning_bids: DataFrame
+) -> DataFrame:
+    """One row per file ID in any table, with its rows, its furthest ``stage`` and what its auction lacks.
+
+    ``file_index`` is as from ``merge_file_indexes`` and ``documents`` as from ``extraction_audit``. The
+    two large tables are counted per name before anything else.
+    """
+    fetched = F.col("download_ok")
+    in_index = first_case([(fetched, "downloaded"), (~fetched, "download_failed")], "announced")
+    has_rows, failed = F.col("catalog_rows") + F.col("result_rows") > 0, F.col("error").isNotNull()
+    as_document = first_case([(has_rows, "extractable"), (failed, "unreadable")], "no_rows")
+    loaded, rows = F.lit("loaded"), F.col("count")
+    sightings = [
+        _sightings(file_index, "file_id", in_index, indexed=F.lit(True), has_state=F.col("uf").isNotNull()),
+        _sightings(documents, "path", as_document, lot_rows=F.col("catalog_rows"), bid_rows=F.col("result_rows")),
+        _sightings(catalog_lots.groupBy("pdf_path").count(), "pdf_path", loaded, lot_rows=rows),
+        _sightings(winning_bids.groupBy("source_file_resultado").count(), "source_file_resultado", loaded, bid_rows=rows),
+    ]
+    seen = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings).dropna(subset=["file_id"])
+    files = stage(
+        seen.groupBy("file_id").agg(
+            file_ids.stem("file_id").alias("auction"),
+            *[(F.count_if(name) > 0).alias(name) for name in ("indexed", "has_state")],
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("lot_rows", "bid_rows")],
+            F.element_at(F.lit(list(STAGES)), F.max("progress")).alias("stage"),
+        )
+    )
+    lots, bids = F.sum("lot_rows") > 0, F.sum("bid_rows") > 0
+    gap = first_case([(lots & bids, "complete"), (lots, "no_results"), (bids, "no_catalog")], "empty")
+    return lookup(files, files.groupBy("auction").agg(gap.alias("auction_gap")), ["auction"])
+
+
+def _sightings(rows: DataFrame, name: str, reached: Column, **facts: Column) -> DataFrame:
+    progress = F.array_position(F.lit(list(STAGES)), reached).cast("int").alias("progress")
+    return rows.select(file_ids.file_id(name).alias("file_id"), progress, *[facts[fact].alias(fact) for fact in facts])

@@ -1,6 +1,6 @@
 """Headline figures, and how much of the market the collected data covers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +22,7 @@ _DATE_BOUNDS = ("min_history_date", "max_history_date", "min_current_date", "max
 def headline_figures(current_lots: DataFrame, lances: DataFrame, historical_lots: DataFrame) -> DataFrame:
     """One row with every figure that ``market_summary`` and ``universe`` show.
 
-    The first two tables are read three times, so they should be stored.
+    The first two tables are read twice, so they should be stored.
     """
     single_rows = [*_offer_figures(current_lots), *_bid_figures(lances), _history_figures(historical_lots)]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), single_rows)
@@ -114,8 +114,7 @@ def _offer_figures(lots: DataFrame) -> list[DataFrame]:
         F.min("data_inicio_norm").alias("min_current_date"),
         F.max("data_fim_norm").alias("max_current_date"),
     )
-    medians = {"current_median_min_per_g": "minimo_por_g"}
-    return [totals, aggregate_with_medians(lots, [], [], medians, largest_group=lots.count())]
+    return _beside_medians(totals, lots, {"current_median_min_per_g": "minimo_por_g"})
 
 
 def _bid_figures(bids: DataFrame) -> list[DataFrame]:
@@ -128,8 +127,14 @@ def _bid_figures(bids: DataFrame) -> list[DataFrame]:
         F.sum("lance").alias("lance_total"),
         F.avg("ratio").alias("avg_ratio"),
     )
-    medians = {"median_premium": "premium_vs_minimo", "median_total_per_g": "total_por_g"}
-    return [totals, aggregate_with_medians(bids, [], [], medians, largest_group=bids.count())]
+    return _beside_medians(totals, bids, {"median_premium": "premium_vs_minimo", "median_total_per_g": "total_por_g"})
+
+
+def _beside_medians(totals: DataFrame, rows: DataFrame, medians: Mapping[str, str]) -> list[DataFrame]:
+    """The one row of ``totals`` starts with the number of ``rows``, which decides how their medians are found."""
+    known = totals.toArrow()
+    middles = aggregate_with_medians(rows, [], [], medians, largest_group=known[0][0].as_py())
+    return [rows.sparkSession.createDataFrame(known), middles]
 
 
 def _history_figures(historical_lots: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Most documents are one section and need a single shuffle. For longer ones an ext
 context from section to section, and row numbers and errors are settled over per-section totals.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,6 +26,11 @@ class Sections(NamedTuple):
     of_long_documents: DataFrame | None
 
 
+class Extractor(NamedTuple):
+    found: Column  # a section's array of rows, each with at least ``lote`` and ``readable``
+    add_context: Callable[[DataFrame], DataFrame]  # lets the sections of long documents be parsed on their own
+
+
 def section_key(section_pages: int = SECTION_PAGES) -> list[Column]:
     return [F.col("path"), F.ceil(F.col("page") / section_pages).alias("section")]
 
@@ -80,21 +85,31 @@ class Extraction:
         self._sections = sections
 
     @classmethod
-    def run(cls, sections: Sections, found: Column, add_context: Callable[[DataFrame], DataFrame]) -> Self:
-        """Evaluate ``found``, an array of rows with at least ``lote`` and ``readable``, on each section.
+    def run(cls, sections: Sections, extractor: Extractor) -> Self:
+        short = _with_page_facts(sections.of_short_documents).withColumn("found", extractor.found)
+        return cls._completed(short, sections, extractor)
+
+    @classmethod
+    def run_each(cls, sections: Sections, extractors: Sequence[Extractor]) -> list[Self]:
+        """The staged findings of several extractors, for which the pages are read and shuffled once."""
+        finds = {f"found_{place}": extractor.found for place, extractor in enumerate(extractors)}
+        short = stage(_with_page_facts(sections.of_short_documents).withColumns(finds).drop("pages"))
+        return [
+            cls._completed(short.withColumnRenamed(name, "found"), sections, extractor)
+            for name, extractor in zip(finds, extractors, strict=True)
+        ]
 
-        ``add_context`` gives the sections of long documents what they need to be parsed on their own.
-        """
-        own_pages = {"page_count": F.size("pages"), "error": page_error()}
+    @classmethod
+    def _completed(cls, short: DataFrame, sections: Sections, extractor: Extractor) -> Self:
+        """What was ``found`` in the short documents, with its errors and with the findings in the long ones."""
         unreadable = F.get(F.filter("found", lambda row: ~row["readable"]), 0)
         error = F.coalesce("error", F.concat(F.lit("unreadable number in lot "), unreadable["lote"]))
         kept = [*SECTION, "page_count", error.alias("error"), "found", F.size("found").alias("size")]
 
-        short = sections.of_short_documents.withColumns(own_pages)
-        parsed = short.withColumn("found", found).select(*kept, F.lit(0).alias("offset"))
+        parsed = short.select(*kept, F.lit(0).alias("offset"))
         if sections.of_long_documents is not None:
-            long = add_context(sections.of_long_documents.withColumns(own_pages))
-            parsed = parsed.unionByName(_settled(stage(long.withColumn("found", found).select(*kept))))
+            long = extractor.add_context(_with_page_facts(sections.of_long_documents))
+            parsed = parsed.unionByName(_settled(stage(long.withColumn("found", extractor.found).select(*kept))))
         return cls(parsed)
 
     def staged(self) -> Self:
@@ -116,6 +131,10 @@ class Extraction:
         )
 
 
+def _with_page_facts(sections: DataFrame) -> DataFrame:
+    return sections.withColumns({"page_count": F.size("pages"), "error": page_error()})
+
+
 def _settled(sections: DataFrame) -> DataFrame:
     """Give every section the number of rows before it as ``offset``, and its document's first error."""
     whole_document = earlier_sections().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -24,6 +24,8 @@ EXPECTED_RATIOS = {
 _TIE = 1e-9
 # Differences of running sums would lose digits in floating point; in decimals they are exact.
 _EXACT = "decimal(38, 15)"
+# Amounts from here on could overflow those decimals. They are summed apart, as doubles.
+_HUGE = 1e13
 
 
 def segment_ratios(lances: DataFrame) -> DataFrame:
@@ -63,26 +65,37 @@ def comparable_sales(lots: DataFrame, lances: DataFrame, lightest: float = 0.9,
     """
     weighed = [*DIMENSIONS, "peso_g"]
     grams, opens, closes = F.col("peso_g"), -1, 1
+    paid = F.sum("total_por_g")
+    is_huge = F.abs(paid) >= _HUGE
+    amounts = {
+        "bids": F.count("*"),
+        "paid": F.when(~is_huge, paid).cast(_EXACT),
+        "huge_sums": is_huge.cast("long"),
+        "huge_paid": F.when(is_huge, paid),
+    }
     sales = (
         lances.where(grams > 0)
         .groupBy(*DIMENSIONS, grams.alias("at"))
-        .agg(F.count("*").alias("bids"), F.sum("total_por_g").cast(_EXACT).alias("paid"))
+        .agg(*[amount.alias(name) for name, amount in amounts.items()])
         .withColumn("side", F.lit(0))
     )
     range_ends = F.create_map(F.lit(opens), grams * lightest, F.lit(closes), grams * heaviest)
     ends = lots.where(grams > 0).select(*weighed).distinct().select("*", F.explode(range_ends).alias("side", "at"))
     line = stage(sales.unionByName(ends, allowMissingColumns=True))
 
-    sums = {"all_bids": "bids", "all_paid": "paid"}
+    sums = {f"all_{name}": name for name in amounts}
     running = in_sequence(line, DIMENSIONS, ["at", "side", "peso_g"], "place", sums=sums)
 
     def between_ends(total: str) -> Column:
         return F.sum(F.when(F.col("side") == closes, F.col(total)).otherwise(-F.col(total)))
 
+    exact = between_ends("all_paid").cast("double")
+    with_huge = F.coalesce(exact, F.lit(0.0)) + between_ends("all_huge_paid")
+    in_range = F.when(between_ends("all_huge_sums") > 0, with_huge).otherwise(exact)
     ranges = (
         running.where(F.col("side") != 0)
         .groupBy(*weighed)
-        .agg(between_ends("all_bids").alias("comparables"), between_ends("all_paid").cast("double").alias("paid"))
+        .agg(between_ends("all_bids").alias("comparables"), in_range.alias("paid"))
     )
     average = F.try_divide("paid", "comparables")
     return (

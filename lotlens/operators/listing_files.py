@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions.json_values import accept_repeated_keys, first_text, quoted_list
+from lotlens.functions.json_values import first_text, quoted_list
 from lotlens.functions.text import first_case, non_empty, path_safe
 from lotlens.scale.evaluation import built_once
 from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import first_per_key
-from lotlens.schemas import PLACE_AND_DATES
+from lotlens.schemas import PLACE_AND_DATES, table_of
 
 # The website's spellings of a published file's ID and type, and the type of a file that has none.
 FILE_ID_KEYS = ("nome", "id", "arquivo")
@@ -21,7 +21,6 @@ FILE_COLUMNS = ("edital", "catalogo")
 
 def named_files(listings: DataFrame) -> DataFrame:
     """One row per listing and file that it names, with the place and dates of the listing's search."""
-    accept_repeated_keys(listings.sparkSession)
     return listings.select(
         "row_no",
         F.inline(_files_of_listing()),
@@ -43,10 +42,20 @@ def lot_file_map(listings: DataFrame, landed: DataFrame) -> DataFrame:
 
 def canonical_files(file_map: DataFrame) -> DataFrame:
     """One entry per file, by its most trusted type; a copy that has landed wins among equals."""
-    kind = F.col("tipo")
-    trust = first_case([*[(kind == name, rank) for rank, name in enumerate(FILE_COLUMNS)], (kind == UNTYPED, 3)], 2)
-    best = first_per_key(file_map, ["file_id"], [trust, F.desc("download_ok"), "first_row_no", "tipo"])
-    return best.select("file_id", "tipo", "download_ok", "path")
+    return _best_entries(file_map).select("file_id", "tipo", "download_ok", "path")
+
+
+def mark_canonical(file_map: DataFrame) -> DataFrame:
+    """Add ``canonical``, true for the one entry of each file that ``canonical_files`` lists."""
+    entry = ["file_id", "first_row_no", "tipo"]
+    best = _best_entries(file_map).select(*entry, F.lit(True).alias("canonical"))
+    return lookup(file_map, best, entry).fillna({"canonical": False})
+
+
+def mapped_places(file_map: DataFrame) -> DataFrame:
+    """Per ``file_id``, the place and dates of its first entry in a stored map. Absent columns are null."""
+    order = "first_row_no" if "first_row_no" in file_map.columns else "row_no"
+    return first_per_key(file_map, ["file_id"], [order]).to(table_of("file_id", *PLACE_AND_DATES))
 
 
 def file_places(listings: DataFrame) -> DataFrame:
@@ -56,6 +65,12 @@ def file_places(listings: DataFrame) -> DataFrame:
     return first_per_key(named_files(earliest), ["file_id"], ["row_no"]).select("file_id", *PLACE_AND_DATES)
 
 
+def _best_entries(file_map: DataFrame) -> DataFrame:
+    kind = F.col("tipo")
+    trust = first_case([*[(kind == name, rank) for rank, name in enumerate(FILE_COLUMNS)], (kind == UNTYPED, 3)], 2)
+    return first_per_key(file_map, ["file_id"], [trust, F.desc("download_ok"), "first_row_no", "tipo"])
+
+
 @built_once
 def _files_of_listing() -> Column:
     def file(kind: Column, identifier: Column) -> Column:

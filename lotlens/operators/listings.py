@@ -1,6 +1,7 @@
 """Cleaning the website's listings and laying them beside the catalog."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lotlens.scale.evaluation import where_found
 from lotlens.scale.joins import pair_with
 from lotlens.scale.ordering import first_per_key
 from lotlens.scale.scratch import stage
-from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATE_KEYS
+from lotlens.schemas import INPUTS, LISTING_KEYS, PLACE_AND_DATE_KEYS, PLACE_AND_DATE_SPELLINGS, table_of
 from lotlens.sources.literals import literal_table
 
 BASE_URL = "https://arquivos.example"
@@ -25,6 +26,19 @@ MATCH_KEYS = ["lot_key", "contract_key"]
 _HALF_CENT = 0.005
 
 
+class Feed(NamedTuple):
+    """Listings of any layout under the declared names, and the columns in which their keys were found."""
+
+    listings: DataFrame
+    lot_column: str | None
+    contract_column: str | None
+
+    @property
+    def match_keys(self) -> list[str]:
+        """Lot and contract, the lot alone, or nothing; a contract alone can belong to several offers."""
+        return MATCH_KEYS[: 2 if self.contract_column else 1] if self.lot_column else []
+
+
 def parse_amounts(listings: DataFrame) -> DataFrame:
     """Add the listed price as ``valor_num`` and the weight stated in the description as ``peso_g``."""
     return listings.withColumns(
@@ -65,7 +79,7 @@ def conform_columns(rows: DataFrame, spellings: Mapping[str, Sequence[str]]) ->
     return rows.withColumns({target: F.coalesce(*names, absent) for target, names in present.items()})
 
 
-def union_listings(listings: DataFrame, snapshot_listings: DataFrame) -> DataFrame:
+def union_listings(listings: DataFrame, snapshot_listings: DataFrame | None = None) -> DataFrame:
     """Flat listings and snapshot records in one table, trusted in the order of ``origin``, ``path``, ``seq``.
 
     A listing's own place and dates come before those of the search that found it.
@@ -78,14 +92,15 @@ def union_listings(listings: DataFrame, snapshot_listings: DataFrame) -> DataFra
         columns = [F.lit(origin).alias("origin"), "path", "seq", *(LISTING_KEYS | spellings)]
         return conform_columns(rows, spellings).select(columns)
 
-    flat = listings.withColumns({"path": F.lit(""), "seq": F.col("row_no")})
-    return conformed(flat, "csv", record="").union(conformed(snapshot_listings, "snapshot", record="record."))
+    flat = conformed(listings.withColumns({"path": F.lit(""), "seq": F.col("row_no")}), "csv", record="")
+    return flat if snapshot_listings is None else flat.union(conformed(snapshot_listings, "snapshot", record="record."))
 
 
 def listing_visibility(lots: DataFrame, listings: DataFrame) -> DataFrame:
     """Each lot once per listing with exactly its lot number, or once as not ``visivel_na_vitrine``."""
     shown = listings.select(F.col("row_no").alias("listing_row_no"), *LISTING_KEYS)
-    merged = pair_with(lots, shown.withColumnRenamed("numero_do_lote", "lote"), ["lote"], ["listing_row_no"])
+    by_lot = shown.withColumnRenamed("numero_do_lote", "lote")
+    merged = pair_with(lots, by_lot, ["lote"], ["listing_row_no"], ["row_no"])
     return merged.withColumn("visivel_na_vitrine", F.col("listing_row_no").isNotNull())
 
 
@@ -122,7 +137,8 @@ def discover_join_keys(source: DataFrame, target: DataFrame, target_columns: Seq
     """
 
     def keys_of(rows: DataFrame, columns: Sequence[str], label: str, worth_reading: Column) -> DataFrame:
-        values = rows.select(F.posexplode(F.array(*columns)).alias(label, "value")).where(worth_reading)
+        texts = F.array(*map(_column_named, columns)).cast("array<string>")
+        values = rows.select(F.posexplode(texts).alias(label, "value")).where(worth_reading)
         return where_found(values, "key", non_empty(match_key("value"))).drop("value").distinct()
 
     wanted_keys = stage(keys_of(target, target_columns, "target_place", F.lit(True)))
@@ -143,6 +159,29 @@ def discover_join_keys(source: DataFrame, target: DataFrame, target_columns: Seq
     return counted.withColumn("chosen", (rank == 1) & (F.col("shared_keys") > 0)).drop(*places)
 
 
+def adopt_feed(stored: DataFrame, catalog: DataFrame) -> Feed:
+    """Find the lot and contract numbers among the columns of ``stored`` by the values they share with the catalog.
+
+    The other columns are known by their declared names or the website's, and absent ones are null.
+    """
+    found = discover_join_keys(stored, catalog, ["lote", "contrato"]).where("chosen")
+    chosen = dict(found.select("target", "source_column").collect())
+    keys = {"numero_do_lote": chosen.get("lote"), "nu_contrato": chosen.get("contrato")}
+
+    def source(name: str) -> Column:
+        spellings = [keys[name]] if name in keys else [name, LISTING_KEYS.get(name)]
+        return next((_column_named(spelling) for spelling in spellings if spelling in stored.columns), F.lit(None))
+
+    schema = table_of(*dict.fromkeys([*INPUTS["listings"].names, *PLACE_AND_DATE_SPELLINGS]))
+    columns = [source(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+    return Feed(stored.select(columns), *keys.values())
+
+
+def _column_named(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _field_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
     for field in schema:
         yield prefix + field.name

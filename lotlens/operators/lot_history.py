@@ -50,11 +50,11 @@ def newest_extracted_offers(extracted_lots: DataFrame) -> DataFrame:
 
 
 def newer_offers(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that are new to ``stored`` or were issued later, with that ``outcome``."""
+    """The arrivals that are new to ``stored`` or were issued later, with their ``outcome`` since its start."""
     known = F.col("stored_issue")
-    compared = arrivals.join(stored.select(*LOT, F.col("issued").alias("stored_issue")), LOT, "left")
+    compared = arrivals.join(stored.select(*LOT, F.col("issued").alias("stored_issue"), "outcome"), LOT, "left")
     changes = compared.where(known.isNull() | (F.col("issued") > known))
-    outcome = F.when(known.isNull(), "inserted").otherwise("updated")
+    outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
     return changes.select(*LOT, "issued", *LOT_VALUES, outcome.alias("outcome"))
 
 

@@ -1,7 +1,7 @@
 """The warehouse's tables of winning bids, past lots and current lots.
 
 Labelling is the costliest step, so it is done while rows are still evenly spread, before any join
-on a file or an auction that may hold a large part of them.
+on a file or an auction that may hold a large part of them, unless a filter is about to drop many.
 """
 
 import datetime
@@ -11,12 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions import file_ids, labels
-from lotlens.functions.dates import find_date
+from lotlens.functions.dates import find_date, month_of
 from lotlens.functions.text import or_empty
 from lotlens.operators.auction_files import auctions_with_reports, with_file
 from lotlens.operators.classification import with_features
 from lotlens.operators.forecast import expected_bids, segment_ratios
-from lotlens.operators.listings import BASE_URL, IMAGES, LINKS, MATCH_KEYS, resolve_links, search_url, with_match_keys
+from lotlens.operators.listing_files import mapped_places
+from lotlens.operators.listings import (
+    BASE_URL,
+    IMAGES,
+    LINKS,
+    MATCH_KEYS,
+    adopt_feed,
+    resolve_links,
+    search_url,
+    union_listings,
+    with_match_keys,
+)
 from lotlens.operators.valuation import bid_metrics, per_gram, score_opportunities
 from lotlens.scale.joins import lookup, pair_with
 from lotlens.scale.ordering import first_per_key
@@ -27,6 +38,8 @@ SALE_COLUMNS = (BUYER, "lance", "total", "premium_vs_minimo", "total_por_g", "au
 
 # What a current lot takes from its listing, with the name it gets there.
 LISTING_DETAILS = {
+    "origin": "listing_origin",
+    "seq": "listing_seq",
     "id": "listing_lote_id",
     "co_leilao": "listing_leilao",
     "valor": "listing_valor",
@@ -45,7 +58,8 @@ LISTING_DETAILS = {
 def build_lances(winning_bids: DataFrame, files: DataFrame) -> DataFrame:
     """Every bid with its auction, place, date, premium and labels."""
     bids = with_features(bid_metrics(winning_bids)).withColumn("contrato", or_empty("contrato"))
-    return with_file(bids, "source_file_resultado", files).withColumnRenamed("file_id", "result_file_id")
+    placed = with_file(bids, "source_file_resultado", files).withColumnRenamed("file_id", "result_file_id")
+    return placed.withColumn("month", month_of("auction_date"))
 
 
 def lot_versions(catalog_lots: DataFrame, files: DataFrame) -> DataFrame:
@@ -81,7 +95,8 @@ def build_historical_lots(catalog_lots: DataFrame, lances: DataFrame, files: Dat
 
     sold, has_results = F.col("bid_row_no").isNotNull(), F.col("concluded").isNotNull()
     outcome = {"sold": sold, "auction_has_results": has_results, "sale_status": labels.sale_status(sold, has_results)}
-    return lots.withColumns({"contrato": or_empty("contrato"), **outcome}).drop("concluded")
+    tidied = {"contrato": or_empty("contrato"), "month": month_of(history_date())}
+    return lots.withColumns(outcome | tidied).drop("concluded")
 
 
 def history_date() -> Column:
@@ -89,27 +104,28 @@ def history_date() -> Column:
     return F.coalesce("auction_date", "catalog_date")
 
 
-def build_current_lots(
+def place_current_lots(
     catalog: DataFrame,
     all_listings: DataFrame,
     file_places: DataFrame,
     base_url: str = BASE_URL,
-    listing_keys: tuple[str, str] = ("numero_do_lote", "nu_contrato"),
+    match_keys: Sequence[str] = MATCH_KEYS,
 ) -> DataFrame:
-    """Every row of the active catalogs with its labels, and its first listing's place, dates and links.
+    """Every row of the active catalogs with its first listing's place, dates and links.
 
     Many lots are never listed, so what is still missing comes from the place of the catalog's file.
-    ``listing_keys`` names the listings' lot and contract columns, as ``discover_join_keys`` finds them.
+    Lots and listings meet on ``match_keys``, some or all of ``MATCH_KEYS``; without any they never do.
     """
-    first_listings = first_per_key(with_match_keys(all_listings, *listing_keys), MATCH_KEYS, ["origin", "path", "seq"])
+    usable, keys = (all_listings, match_keys) if match_keys else (all_listings.limit(0), MATCH_KEYS)
+    first_listings = first_per_key(with_match_keys(usable), keys, ["origin", "path", "seq"])
     details = resolve_links(first_listings, base_url).select(
-        *MATCH_KEYS, *PLACE_AND_DATES, *[F.col(name).alias(alias) for name, alias in LISTING_DETAILS.items()]
+        *keys, *PLACE_AND_DATES, *[F.col(name).alias(alias) for name, alias in LISTING_DETAILS.items()]
     )
     fallback = file_places.select(F.col("file_id").alias("history_file_id"), F.struct(*PLACE_AND_DATES).alias("file"))
-    listed = lookup(with_match_keys(with_features(catalog), "lote", "contrato"), details, MATCH_KEYS)
+    listed = lookup(with_match_keys(catalog, "lote", "contrato"), details, keys)
     placed = lookup(listed, fallback, ["history_file_id"])
     filled = placed.withColumns({name: F.coalesce(name, f"file.{name}") for name in PLACE_AND_DATES})
-    return filled.drop("file", *MATCH_KEYS).withColumns(
+    dated = filled.drop("file", *MATCH_KEYS).withColumns(
         {
             "contrato": or_empty("contrato"),
             "current_file_id": file_ids.file_id("history_file_id"),
@@ -119,11 +135,25 @@ def build_current_lots(
             "minimo_por_g": per_gram("valor_minimo"),
         }
     )
+    return dated.withColumn("end_month", month_of("data_fim_norm"))
+
+
+def place_from_feed(catalog: DataFrame, stored_listings: DataFrame, file_map: DataFrame) -> DataFrame:
+    """As ``place_current_lots``, from listings of unknown layout and a stored lot-to-file map.
+
+    ``lot_column`` and ``contract_column`` tell where the keys were found. Without a contract column the
+    lot alone is matched, and without a lot column everything comes from the map.
+    """
+    feed = adopt_feed(stored_listings, catalog)
+    placed = place_current_lots(catalog, union_listings(feed.listings), mapped_places(file_map), BASE_URL, feed.match_keys)
+    found = {"lot_column": feed.lot_column, "contract_column": feed.contract_column}
+    return placed.withColumns({name: F.lit(column).cast("string") for name, column in found.items()})
 
 
 def open_lots(current_lots: DataFrame, as_of: datetime.date) -> DataFrame:
     """The lots whose bidding is known to end on or after ``as_of``."""
-    return current_lots.where(F.col("data_fim_norm") >= F.lit(as_of.isoformat()).cast("date"))
+    in_month = F.col("end_month") >= f"{as_of:%Y-%m}"
+    return current_lots.where(in_month & (F.col("data_fim_norm") >= F.lit(as_of.isoformat()).cast("date")))
 
 
 def current_opportunities(current_lots: DataFrame, lances: DataFrame, as_of: datetime.date) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.operators import listings, lot_history
+from lotlens.operators import collection_audit, listings, lot_history
 from lotlens.operators.validation import check_bids
+from lotlens.plans import cleaning, documents
 from lotlens.sources.inputs import Inputs, read_input
 from lotlens.sources.outputs import Outputs
 
@@ -20,6 +21,13 @@ def validate_bids(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return stored.where(F.col("verdict") == "quarantine").select("row_no", F.explode("faults").alias("fault"))
 
 
+def audit_collection(spark: SparkSession, data_dir: str, folder: str = documents.PAST_AUCTIONS) -> DataFrame:
+    """Trace every file of past auctions from announcement to parsed rows, and show what each auction lacks."""
+    inputs = Inputs(spark, data_dir)
+    index, extracted = cleaning.merge_file_indexes(spark, data_dir), documents.extraction_audit(spark, data_dir, folder)
+    return collection_audit.audit_collection(index, extracted, inputs["catalog_lots"], inputs["winning_bids"])
+
+
 def rematch_stale_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match stored bids to the newest catalog again and list those that a late catalog has outdated."""
     inputs = Inputs(spark, data_dir)

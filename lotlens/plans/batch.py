@@ -14,8 +14,7 @@ from lotlens.plans import documents, reports
 from lotlens.plans.derived import Derived
 from lotlens.plans.warehouse import store_warehouse
 from lotlens.scale.concurrent import run_together
-from lotlens.scale.joins import lookup
-from lotlens.scale.ordering import in_sequence
+from lotlens.scale.ordering import number_across
 from lotlens.scale.scratch import stage, stores_its_result
 from lotlens.schemas import INPUTS
 from lotlens.sources.literals import literal_table
@@ -92,7 +91,7 @@ class _Batch:
         parsed["current_catalog"] = self._current_catalog
 
         folder = self.outputs.path("warehouse")
-        store_warehouse(Derived(self.spark, self.data_dir, parsed), Outputs(self.spark, folder))
+        store_warehouse(Derived(self.spark, self.data_dir, parsed), folder)
         warehouse = Warehouse(self.spark, folder, self.as_of)
         views = warehouse.export(self.outputs.path("exports"))
         tables = {name: warehouse[name] for name in ("lances", "historical_lots", "current_lots", "buyers")}
@@ -109,14 +108,8 @@ class _Batch:
 
 
 def _as_input(name: str, extracted: DataFrame) -> DataFrame:
-    """Extracted rows as the input table ``name``, with ``row_no`` in the order of path and seq.
-
-    Only the documents' sizes are sorted, not the rows.
-    """
-    sizes = in_sequence(extracted.groupBy("path").count(), [], ["path"], "document_no", sums={"through": "count"})
-    starts = sizes.select("path", (F.col("through") - F.col("count")).alias("rows_before"))
-    numbered = lookup(extracted, starts, ["path"]).withColumn("row_no", F.col("rows_before") + F.col("seq"))
-    return stage(numbered.to(INPUTS[name]))
+    """Extracted rows as the input table ``name``, with ``row_no`` in the order of path and seq."""
+    return stage(number_across(extracted, "path", "seq", "row_no").to(INPUTS[name]))
 
 
 class _RunLog:

@@ -11,6 +11,7 @@ from lotlens.scale.ordering import stack
 from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER
 from lotlens.sources.inputs import read_input
+from lotlens.warehouse import Warehouse
 
 
 def buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +41,23 @@ def top_buyer_share(spark: SparkSession, data_dir: str, limit: int = 6) -> DataF
     return buyers.top_buyer_share(buyer_summary(spark, data_dir), limit)
 
 
-def buyer_detail(spark: SparkSession, data_dir: str, buyer: str | None = None, limit: int = 1000) -> DataFrame:
-    """Show the largest wins of one buyer; by default of the one who spent most."""
-    data = Derived(spark, data_dir)
-    chosen = buyers.largest_buyer(buyer_summary(spark, data_dir)) if buyer is None else buyer
-    # Choosing the wins first leaves only those few to be placed and labelled.
-    largest = stage(buyers.buyer_detail(data["winning_bids"], chosen, limit))
-    wins = build_lances(largest, data.files(largest.select("source_file_resultado")))
+def buyer_detail(
+    spark: SparkSession, data_dir: str, buyer: str | None = None, limit: int = 1000, stored: bool = False
+) -> DataFrame:
+    """Show the largest wins of one buyer; by default of the one who spent most.
+
+    With ``stored``, the folder is a warehouse and not raw inputs.
+    """
+    if stored:
+        warehouse = Warehouse(spark, data_dir)
+        chosen = buyers.largest_buyer(warehouse["buyers"]) if buyer is None else buyer
+        wins = buyers.buyer_detail(warehouse["lances"], chosen, limit)
+    else:
+        data = Derived(spark, data_dir)
+        chosen = buyers.largest_buyer(buyer_summary(spark, data_dir)) if buyer is None else buyer
+        # Choosing the wins first leaves only those few to be placed and labelled.
+        largest = stage(buyers.buyer_detail(data["winning_bids"], chosen, limit))
+        wins = build_lances(largest, data.files(largest.select("source_file_resultado")))
     lot = ["uf", "cidade", "auction_date", "lote", "contrato", "item_type", "material", "gold_purity"]
     prices = ["lance", "total", "premium_vs_minimo", "total_por_g"]
     return wins.select("bid_rank", "row_no", BUYER, *lot, *prices, "descricao")

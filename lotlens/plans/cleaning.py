@@ -49,7 +49,7 @@ def union_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_join_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the listing columns that hold lot and contract numbers, by what they share with the catalog."""
     inputs = Inputs(spark, data_dir)
-    return listings.discover_join_keys(inputs["listings"], inputs["current_catalog"], ["lote", "contrato"])
+    return listings.discover_join_keys(inputs.as_stored("listings"), inputs["current_catalog"], ["lote", "contrato"])
 
 
 def decode_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,58 @@ from pyspark.sql import functions as F
 
 from lotlens.operators import listing_files
 from lotlens.operators.auction_files import pending_downloads
+from lotlens.scale.concurrent import run_together
+from lotlens.scale.ordering import number_across
 from lotlens.scale.scratch import stage, stores_its_result
+from lotlens.schemas import PLACE_AND_DATES
 from lotlens.sources import api_responses, result_payloads
 from lotlens.sources.csv_files import catalog_exports
 from lotlens.sources.inputs import Inputs, read_input
+from lotlens.sources.keyed_table import KeyedTable
 from lotlens.sources.listing_records import snapshot_listings
 from lotlens.sources.outputs import Outputs
 
 
+@stores_its_result
+def build_crawl_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn a crawl's saved answers into all its tables, and return the map from lots to their files.
+
+    Stores ``states``, ``cities``, ``periods``, ``failed_searches``, ``listings``, ``lot_file_map`` and a
+    ``file_manifest`` for ``ingest_catalogs``. Each entry of the map names the first listing that gave it.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    steps = {
+        "cities": lambda: refresh_cities(spark, data_dir, outputs.folder),
+        "periods": lambda: load_periods(spark, data_dir, outputs.folder),
+        "pages": lambda: stage(api_responses.listing_pages(inputs["api_responses"])),
+    }
+    _, periods, pages = run_together(spark, steps).values()
+    outputs.write("failed_searches", api_responses.failed_searches(pages))
+    found = stage(api_responses.with_window_end(api_responses.search_listings(pages), periods))
+    listings = outputs.write("listings", number_across(found, "search_id", "seq", "row_no"))
+
+    traced = listings.withColumn("row_no", F.struct("row_no", "search_id", "seq"))
+    entries = listing_files.lot_file_map(traced, inputs["document_pages"]).select("first_row_no.*", "*")
+    file_map = stage(entries.withColumn("first_row_no", F.col("row_no")).drop("row_no"))
+    tables = {
+        "lot_file_map": listing_files.mark_canonical(file_map),
+        "file_manifest": listing_files.canonical_files(file_map),
+    }
+    entry = ["tipo", "file_id", *PLACE_AND_DATES, "lote", "contrato", "download_ok", "path", "canonical"]
+    return outputs.write_all(tables)["lot_file_map"].select("search_id", "seq", *entry)
+
+
 def refresh_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the newest saved state and city answers into the city list. Stores ``states`` and ``cities``."""
+    """Merge the newest saved state and city answers into the city list. Stores ``states`` and ``cities``.
+
+    What earlier crawls found is remembered in ``crawled_cities``, and stays in the list. Outcomes compare
+    with the data folder's list, so a rerun changes nothing.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     states = outputs.write("states", api_responses.states(inputs["api_responses"]))
-    fresh = api_responses.cities(inputs["api_responses"], states)
-    return outputs.write("cities", api_responses.merge_cities(inputs["cities"], fresh))
+    crawled = KeyedTable(spark, outputs.path("crawled_cities"), ["codigo"])
+    fresh = crawled.upsert(api_responses.cities(inputs["api_responses"], states), (crawled.latest_version() or 0) + 1)
+    return outputs.write("cities", api_responses.merge_cities(inputs["cities"], fresh, crawled.read()))
 
 
 def load_periods(
@@ -61,6 +99,7 @@ def canonical_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_files.canonical_files(listing_files.lot_file_map(inputs["listings"], inputs["document_pages"]))
 
 
+@stores_its_result
 def harvest_result_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the files named anywhere in the saved result searches that are still to be downloaded.
 
@@ -91,4 +130,4 @@ def load_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read exported catalog CSV files of differing layouts, the preferred one of each folder."""
-    return catalog_exports(read_input(spark, data_dir, "csv_exports"))
+    return catalog_exports(*Inputs(spark, data_dir).paths_and_lines("csv_exports"))

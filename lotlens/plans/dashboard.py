@@ -1,9 +1,15 @@
-"""The queries behind a dashboard of open lots and past results."""
+"""The queries behind a dashboard of open lots and past results.
+
+With ``stored``, a query's folder is a warehouse and not raw inputs. It then parses, joins and labels
+nothing, and reads only the months that it asks about.
+"""
 
 import datetime
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.operators import coverage, warehouse_tables
@@ -11,12 +17,16 @@ from lotlens.operators.browsing import CURRENT_ORDERS, HISTORY_ORDERS, CurrentFi
 from lotlens.operators.classification import BANDS, assign_bands, classify
 from lotlens.operators.valuation import score_opportunities
 from lotlens.operators.warehouse_tables import history_date, open_lots
+from lotlens.plans.buyers import buyer_detail
 from lotlens.plans.derived import Derived
 from lotlens.plans.documents import inventory_of
+from lotlens.plans.warehouse import store_warehouse
+from lotlens.scale.concurrent import run_together
 from lotlens.scale.ordering import stack
+from lotlens.schemas import BUYER
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.outputs import Outputs
-from lotlens.warehouse import AS_OF
+from lotlens.warehouse import AS_OF, Warehouse
 
 FINE_GOLD_THIS_MONTH = CurrentFilters(
     start=AS_OF,
@@ -41,10 +51,72 @@ GOLD_RINGS_IN_THE_SOUTHEAST = HistoryFilters(
 )
 
 
-def current_opportunities(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
+@dataclass(frozen=True)
+class Panels:
+    """What a user has chosen in the dashboard's panels."""
+
+    current_filters: CurrentFilters = FINE_GOLD_THIS_MONTH
+    current_orders: Sequence[str] = tuple(CURRENT_ORDERS)
+    current_limit: int = 800
+    history_filters: HistoryFilters = GOLD_RINGS_IN_THE_SOUTHEAST
+    history_orders: Sequence[str] = tuple(HISTORY_ORDERS)
+    history_limit: int = 3000
+    buyer: str | None = None
+    buyer_limit: int = 1000
+    as_of: datetime.date = AS_OF
+
+
+def dashboard_from_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, panels: Panels = Panels()
+) -> DataFrame:
+    """Store the ``warehouse`` once, then answer all panels from it alone, as ``answer_panels`` does."""
+    outputs = Outputs(spark, out_dir)
+    store_warehouse(Derived(spark, data_dir), outputs.path("warehouse"))
+    return answer_panels(spark, outputs.path("warehouse"), outputs.folder, panels)
+
+
+def answer_panels(
+    spark: SparkSession, warehouse_dir: str, out_dir: str | None = None, panels: Panels = Panels()
+) -> DataFrame:
+    """Answer both searches, buyer detail, filter lists and coverage from an existing warehouse, changing nothing.
+
+    Each row is an ``entry`` in a ``section`` of a ``panel``. The open lots found are exported to ``out_dir``.
+    """
+    current = (out_dir, panels.current_filters, panels.current_orders, panels.current_limit, panels.as_of)
+    options = {
+        search_current: current,
+        search_history: (panels.history_filters, panels.history_orders, panels.history_limit),
+        buyer_detail: (panels.buyer, panels.buyer_limit),
+        facet_values: (panels.as_of,),
+        history_coverage: (),
+    }
+    queries = {query: partial(query, spark, warehouse_dir, *given, stored=True) for query, given in options.items()}
+    open_found, past_found, wins, facets, figures = run_together(spark, queries).values()
+
+    def listed(rows: DataFrame, section: str, rank: str, amount: str, bid: Column) -> DataFrame:
+        entry = [F.col(section).alias("section"), F.col(rank).cast("string").alias("entry")]
+        lot = ["row_no", bid.alias("bid_row_no"), "lote", "uf", "cidade", "gold_purity"]
+        return rows.select(*entry, *lot, F.col(amount).alias("amount"))
+
+    no_bid = F.lit(None).cast("long")
+    texts = figures.select([F.col(name).cast("string") for name in figures.columns])
+    answers = {
+        "search_current": listed(open_found, "sort_by", "lot_rank", "valor_minimo", no_bid),
+        "search_history": listed(past_found, "sort_by", "lot_rank", "valor_minimo", F.col("bid_row_no")),
+        "buyer_detail": listed(wins, BUYER, "bid_rank", "lance", no_bid),
+        "facet_values": facets.select(F.concat_ws(".", "source", "facet"), "facet_value").toDF("section", "entry"),
+        "history_coverage": texts.unpivot([], texts.columns, "section", "entry").dropna(),
+    }
+    labelled = [rows.select(F.lit(panel).alias("panel"), "*") for panel, rows in answers.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+def current_opportunities(
+    spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF, stored: bool = False
+) -> DataFrame:
     """Which lots are still open, how cheap do they look, and what will they probably sell for?"""
-    data = Derived(spark, data_dir)
-    lots = warehouse_tables.current_opportunities(data.current_lots(), data.labelled_bids(), as_of)
+    bids = Warehouse(spark, data_dir)["lances"] if stored else Derived(spark, data_dir).labelled_bids()
+    lots = warehouse_tables.current_opportunities(_open_lots(spark, data_dir, stored, as_of), bids, as_of)
     lot = ["lote", "contrato", "uf", "cidade", "data_inicio_norm", "data_fim_norm", "valor_minimo", "peso_g"]
     labels = ["material", "gold_purity", "item_type", "gem_group"]
     outlook = ["expected_ratio", "expected_bid", "current_min_per_g", "clean_gold_flag", "opportunity_score"]
@@ -59,9 +131,10 @@ def search_current(
     sort_by: Sequence[str] = tuple(CURRENT_ORDERS),
     limit: int = 800,
     as_of: datetime.date = AS_OF,
+    stored: bool = False,
 ) -> DataFrame:
     """Browse open lots in each of the given orders. Exports the result as the CSV dataset ``open_lots``."""
-    lots = score_opportunities(open_lots(Derived(spark, data_dir).current_lots(), as_of)).where(filters.condition())
+    lots = score_opportunities(_open_lots(spark, data_dir, stored, as_of, filters.printed())).where(filters.condition())
     lot = ["row_no", "lote", "uf", "cidade", "data_inicio_norm", "gold_purity", "valor_minimo", "peso_g"]
     shown = lots.select(*lot, "current_min_per_g", "opportunity_score")
     found = top_in_each_order(shown, {name: CURRENT_ORDERS[name] for name in sort_by}, limit)
@@ -75,35 +148,37 @@ def search_history(
     filters: HistoryFilters = GOLD_RINGS_IN_THE_SOUTHEAST,
     sort_by: Sequence[str] = tuple(HISTORY_ORDERS),
     limit: int = 3000,
+    stored: bool = False,
 ) -> DataFrame:
     """Browse past lots and their results in each of the given orders."""
-    lots = Derived(spark, data_dir).historical_lots().where(filters.condition()).withColumn("data", history_date())
+    lots = _past_lots(spark, data_dir, stored).where(filters.condition()).withColumn("data", history_date())
     lot = ["row_no", "bid_row_no", "uf", "cidade", "data", "co_leilao", "lote", "contrato"]
     labels = ["item_type", "material", "gold_purity", "gem_group"]
     prices = ["valor_minimo", "lance", "total", "peso_g", "premium_vs_minimo", "total_por_g"]
     details = [*prices, "sold", "sale_status", "auction_has_results", "descricao"]
-    found = top_in_each_order(lots.select(*lot, *details), {name: HISTORY_ORDERS[name] for name in sort_by}, limit)
-    # Labelling only what is shown spares the whole history any label that the filters do not use.
-    return classify(found).select("sort_by", "lot_rank", *lot, *labels, *details)
+    shown = lots.select(*lot, *details, *(labels if stored else ()))
+    found = top_in_each_order(shown, {name: HISTORY_ORDERS[name] for name in sort_by}, limit)
+    # Labelling only what is shown spares raw history any label that the filters do not use.
+    return (found if stored else classify(found)).select("sort_by", "lot_rank", *lot, *labels, *details)
 
 
-def facet_values(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
+def facet_values(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF, stored: bool = False) -> DataFrame:
     """List the values and date bounds that the filters for open lots and past lots can offer."""
-    data = Derived(spark, data_dir)
-    still_open = open_lots(data.current_lots(), as_of)
+    still_open = _open_lots(spark, data_dir, stored, as_of)
     current = coverage.facet_values(still_open, F.col("data_inicio_norm"), F.col("data_fim_norm"))
-    history = coverage.facet_values(data.historical_lots(), history_date(), history_date())
+    history = coverage.facet_values(_past_lots(spark, data_dir, stored), history_date(), history_date())
     return stack({"current": current, "history": history}, "source")
 
 
-def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_coverage(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Tell how much of the past catalog has a known result."""
-    return coverage.history_coverage(Derived(spark, data_dir).historical_lots())
+    return coverage.history_coverage(_past_lots(spark, data_dir, stored))
 
 
-def metadata_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_coverage(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Check how many current lots have a state, a city and a start date."""
-    return coverage.metadata_coverage(Derived(spark, data_dir).current_lots())
+    lots = Warehouse(spark, data_dir)["current_lots"] if stored else Derived(spark, data_dir).current_lots()
+    return coverage.metadata_coverage(lots)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +186,15 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     bands = coverage.value_counts(assign_bands(inputs["current_catalog"]), BANDS)
     return bands.union(coverage.value_counts(inventory_of(inputs), ["detected_type"]))
+
+
+def _open_lots(
+    spark: SparkSession, folder: str, stored: bool, as_of: datetime.date, printed: Column | None = None
+) -> DataFrame:
+    if stored:
+        return open_lots(Warehouse(spark, folder)["current_lots"], as_of)
+    return Derived(spark, folder).open_lots(as_of, printed)
+
+
+def _past_lots(spark: SparkSession, folder: str, stored: bool) -> DataFrame:
+    return Warehouse(spark, folder)["historical_lots"] if stored else Derived(spark, folder).historical_lots()

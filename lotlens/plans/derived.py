@@ -1,6 +1,9 @@
 """The tables that many jobs derive from a data folder."""
 
-from pyspark.sql import DataFrame
+import datetime
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from lotlens.operators import listing_files, listings, warehouse_tables
 from lotlens.operators.auction_files import auction_files, parsed_file_names
@@ -8,6 +11,7 @@ from lotlens.operators.classification import with_features
 from lotlens.operators.valuation import bid_metrics
 from lotlens.operators.warehouse_tables import AUCTION_LOT, SALE_COLUMNS
 from lotlens.scale.scratch import stage
+from lotlens.schemas import PLACE_AND_DATE_SPELLINGS
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.listing_records import snapshot_listings
 from lotlens.sources.result_payloads import result_index
@@ -31,7 +35,7 @@ class Derived(Inputs):
 
     def all_listings(self) -> DataFrame:
         snapshots = snapshot_listings(self.spread("listing_snapshots"), self["cities"])
-        return listings.union_listings(self["listings"], snapshots)
+        return listings.union_listings(self.with_columns("listings", PLACE_AND_DATE_SPELLINGS), snapshots)
 
     def priced_bids(self) -> DataFrame:
         return bid_metrics(self["winning_bids"])
@@ -61,6 +65,21 @@ class Derived(Inputs):
         return self.sales_and_historical_lots()[1]
 
     def current_lots(self, base_url: str = listings.BASE_URL) -> DataFrame:
-        places = listing_files.file_places(self["listings"])
+        return self.placed(self.labelled_catalog(), base_url)
+
+    def open_lots(self, as_of: datetime.date, printed: Column | None = None) -> DataFrame:
+        """The open current lots whose catalog row meets the condition ``printed``. Only they are labelled."""
         catalog = self.spread("current_catalog")
-        return warehouse_tables.build_current_lots(catalog, self.all_listings(), places, base_url)
+        wanted = catalog if printed is None else catalog.where(printed)
+        return with_features(warehouse_tables.open_lots(self.placed(wanted), as_of))
+
+    def placed(
+        self,
+        catalog: DataFrame,
+        base_url: str = listings.BASE_URL,
+        match_keys: Sequence[str] = listings.MATCH_KEYS,
+        file_map: DataFrame | None = None,
+    ) -> DataFrame:
+        """Catalog rows with what the listings tell of them, or else a ``file_map``; by default the listings' own."""
+        files = listing_files.file_places(self["listings"]) if file_map is None else listing_files.mapped_places(file_map)
+        return warehouse_tables.place_current_lots(catalog, self.all_listings(), files, base_url, match_keys)

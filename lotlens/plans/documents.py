@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.text import file_name
 from lotlens.operators import inventory, lot_history, matching
-from lotlens.operators.bid_extraction import extract_winning_bids
+from lotlens.operators.bid_extraction import bid_extractor, extract_winning_bids
 from lotlens.operators.buyers import buyer_summary, ranking
-from lotlens.operators.catalog_extraction import extract_catalog_lots
+from lotlens.operators.catalog_extraction import extract_catalog_lots, lot_extractor
 from lotlens.operators.coverage import value_counts
 from lotlens.operators.documents import Extraction, Sections, gather_sections, section_key
 from lotlens.operators.screening import FINE_COST, SCORE, SPREAD
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing, appraise
-from lotlens.scale.concurrent import run_together
 from lotlens.scale.ordering import in_sequence, sort_order
 from lotlens.scale.scratch import stage, stores_its_result
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.keyed_table import KeyedTable
 from lotlens.sources.outputs import Outputs, row_counts
-from lotlens.sources.pdf_files import Decoder, decode_pdfs, pypdf_decoder
 
 # Where the documents of past auctions are downloaded to.
 PAST_AUCTIONS = "resultados/"
@@ -31,17 +29,7 @@ class NothingExtractedError(RuntimeError):
     """The documents gave no lots or no bids, so there is nothing to match."""
 
 
-def decode_pdf_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, decoder: Decoder | None = None
-) -> DataFrame:
-    """Decode the PDF files below the folder into page text, recording those that cannot be read.
-
-    Stores ``document_pages.parquet``, so ``out_dir`` can be the data folder of the other jobs.
-    """
-    pages = decode_pdfs(spark, data_dir, decoder or pypdf_decoder())
-    return Outputs(spark, out_dir).write("document_pages.parquet", pages)
-
-
+@stores_its_result
 def parse_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the page text of all documents into catalog lots, stored as ``catalog_lots``."""
     catalogs = extract_catalog_lots(_sections(Inputs(spark, data_dir)))
@@ -49,6 +37,7 @@ def parse_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return lots.select("path", "seq", "lote", *LOT_VALUES)
 
 
+@stores_its_result
 def parse_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the page text of result reports into winning bids, stored as ``bids``."""
     results = extract_winning_bids(_sections(Inputs(spark, data_dir)))
@@ -56,12 +45,15 @@ def parse_results(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 @stores_its_result
-def ingest_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_catalogs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_manifest: str | None = None
+) -> DataFrame:
     """Parse the files of the download manifest and tell what became of each.
 
-    Stores ``current_catalog_lots`` and ``parse_summary``.
+    ``file_manifest`` is the path of a stored manifest to use instead of the folder's. Stores
+    ``current_catalog_lots`` and ``parse_summary``.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, {"file_manifest": spark.read.parquet(file_manifest)} if file_manifest else None)
     manifest = inputs["file_manifest"]
     catalogs = extract_catalog_lots(_manifest_sections(inputs)).staged()
     tables = {
@@ -71,6 +63,7 @@ def ingest_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return Outputs(spark, out_dir).write_all(tables)["parse_summary"]
 
 
+@stores_its_result
 def document_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell for each downloaded file whether it exists, how long it is and what it really is.
 
@@ -82,10 +75,9 @@ def document_inventory(spark: SparkSession, data_dir: str, out_dir: str | None =
     return files
 
 
-def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_audit(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Try both extractors on every document and report what each finds or why it fails."""
-    sections = _sections(Inputs(spark, data_dir))
-    return inventory.extraction_audit(extract_catalog_lots(sections), extract_winning_bids(sections))
+    return inventory.extraction_audit(*_lots_and_bids(Inputs(spark, data_dir), folder))
 
 
 @stores_its_result
@@ -117,14 +109,14 @@ def analyze_catalog(
     return ranked.select(*lot, "total_objetivo_com_tarifa", FINE_COST, SPREAD, SCORE, "lot_rank")
 
 
+@stores_its_result
 def merge_catalog_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay each catalog beside its auction's result reports to see what sold and at what premium.
 
     Stores ``catalog_lots``, ``bids`` and ``merged``.
     """
     outputs = Outputs(spark, out_dir)
-    sections = _sections(Inputs(spark, data_dir))
-    lots, bids = extract_catalog_lots(sections).rows(), extract_winning_bids(sections).rows()
+    lots, bids = (found.rows() for found in _lots_and_bids(Inputs(spark, data_dir)))
     stored = outputs.write_all({"catalog_lots": inventory.catalog_table(lots), "bids": bids})
     pairs = matching.match_catalog_to_bids(stored["catalog_lots"].drop("raw_text"), stored["bids"])
     merged = outputs.write("merged", pairs)
@@ -143,9 +135,7 @@ def analyze_results(
     be inspected if either kind is missing; then ``matched_bids``, ``buyer_summary`` and ``counts``.
     """
     outputs = Outputs(spark, out_dir)
-    sections = _sections(Inputs(spark, data_dir), folder)
-    extractors = {"catalogs": extract_catalog_lots(sections).staged, "results": extract_winning_bids(sections).staged}
-    lots, bids = _store_extractions(outputs, **run_together(spark, extractors))
+    lots, bids = _store_extractions(outputs, *_lots_and_bids(Inputs(spark, data_dir), folder))
 
     matched = outputs.write("matched_bids", matching.match_bids_to_catalog(bids, lots))
     buyers = outputs.write("buyer_summary", buyer_summary(matched).orderBy(*ranking()))
@@ -155,6 +145,7 @@ def analyze_results(
     return matched.select(*bid, "catalog_path", *LOT_VALUES, "premium_vs_minimo", "lance_por_g", "total_por_g")
 
 
+@stores_its_result
 def upsert_late_catalogs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str = PAST_AUCTIONS
 ) -> DataFrame:
@@ -167,8 +158,8 @@ def upsert_late_catalogs(
     if table.latest_version() is None:
         offers = lot_history.newest_offers(inputs["catalog_lots"])
         table.upsert(offers.select(*table.keys, "issued", *LOT_VALUES, F.lit("kept").alias("outcome")), version=0)
-    late_lots = extract_catalog_lots(_sections(inputs, folder)).rows()
-    changes = lot_history.newer_offers(table.read(), lot_history.newest_extracted_offers(late_lots))
+    arrivals = stage(lot_history.newest_extracted_offers(extract_catalog_lots(_sections(inputs, folder)).rows()))
+    changes = lot_history.newer_offers(table.read(among=arrivals.select(*table.keys)), arrivals)
     table.upsert(changes, table.latest_version() + 1)
     return table.read()
 
@@ -181,6 +172,10 @@ def _sections(inputs: Inputs, folder: str = "") -> Sections:
     return gather_sections(inputs.spread("document_pages", section_key()).where(F.col("path").startswith(folder)))
 
 
+def _lots_and_bids(inputs: Inputs, folder: str = "") -> list[Extraction]:
+    return Extraction.run_each(_sections(inputs, folder), [lot_extractor(), bid_extractor()])
+
+
 def _manifest_sections(inputs: Inputs) -> Sections:
     return gather_sections(inventory.manifest_pages(inputs["document_pages"], inputs["file_manifest"]))
 

@@ -11,54 +11,76 @@ from lotlens.functions.text import non_empty
 from lotlens.operators import auction_files, warehouse_tables
 from lotlens.operators.buyers import PROFILED, buyer_profiles
 from lotlens.operators.classification import FEATURES
-from lotlens.operators.listings import BASE_URL
+from lotlens.operators.listings import BASE_URL, MATCH_KEYS, adopt_feed
 from lotlens.plans.derived import Derived
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.ordering import stack
-from lotlens.scale.scratch import stage, temporary_staging
+from lotlens.scale.scratch import stage, stores_its_result, temporary_staging
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.api_responses import periods
-from lotlens.sources.inputs import Inputs
+from lotlens.sources.inputs import Inputs, read_any_table
 from lotlens.sources.outputs import FORMATS, Outputs
-from lotlens.warehouse import AS_OF, Warehouse
+from lotlens.warehouse import AS_OF, PARTITIONS, Warehouse
 
 
+@stores_its_result
 def build_lances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``lances``: winning bids with auction, place, date, premium and labels."""
-    lances = Outputs(spark, out_dir).write("lances", Derived(spark, data_dir).lances())
+    lances = _tables(spark, out_dir).write("lances", Derived(spark, data_dir).lances())
     auction = ["result_file_id", "auction_key", "auction_date", "uf", "cidade", "co_leilao"]
     bid = [BUYER, "lote", "contrato", "descricao", "lance", "total", "valor_minimo", "peso_g"]
     metrics = ["premium_vs_minimo", "ratio", "lance_por_g", "total_por_g"]
     return lances.select("row_no", *auction, *bid, *metrics, *FEATURES)
 
 
+@stores_its_result
 def build_historical_lots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``historical_lots``: each past lot's latest version, labels and sale status."""
-    lots = Outputs(spark, out_dir).write("historical_lots", Derived(spark, data_dir).historical_lots())
+    lots = _tables(spark, out_dir).write("historical_lots", Derived(spark, data_dir).historical_lots())
     lot = ["auction_key", "lote", *LOT_VALUES, "uf", "cidade", "co_leilao", "catalog_date", *FEATURES]
     outcome = [*warehouse_tables.SALE_COLUMNS, "sold", "auction_has_results", "sale_status"]
     return lots.select("row_no", "bid_row_no", *lot, *outcome)
 
 
+@stores_its_result
 def build_current_lots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = BASE_URL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    base_url: str = BASE_URL,
+    discover_keys: bool = False,
+    file_map: str | None = None,
 ) -> DataFrame:
-    """Build the table ``current_lots``: active catalogs' rows with place, dates, links and labels."""
-    lots = Outputs(spark, out_dir).write("current_lots", Derived(spark, data_dir).current_lots(base_url))
+    """Build the table ``current_lots``: active catalogs' rows with place, dates, links and labels.
+
+    ``discover_keys`` finds the listings' lot and contract columns by their values, for when the website
+    has changed its layout. ``file_map`` is the path of a stored lot-to-file map, which can also place
+    the files that no listing names any longer.
+    """
+    data, keys = Derived(spark, data_dir), MATCH_KEYS
+    if discover_keys:
+        feed = adopt_feed(data.as_stored("listings"), data["current_catalog"])
+        # Snapshots have keys of their own, so they still count if the flat listings have none.
+        usable = feed.listings if feed.match_keys else feed.listings.limit(0)
+        data, keys = Derived(spark, data_dir, {"listings": usable}), feed.match_keys or keys
+    placed = data.placed(data.labelled_catalog(), base_url, keys, read_any_table(spark, file_map) if file_map else None)
+    lots = _tables(spark, out_dir).write("current_lots", placed)
     place = ["uf", "cidade", "codigo_cidade", "data_inicio_norm", "data_fim_norm"]
     listing = ["listing_lote_id", "listing_catalogo_url", "listing_url_imagem_frente"]
     return lots.select("row_no", "lote", *LOT_VALUES, *place, *listing, *FEATURES, "minimo_por_g")
 
 
+@stores_its_result
 def build_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``buyers``: spending, premiums paid, states, favourite goods and active period."""
     lances = stage(Derived(spark, data_dir).lances().select(*PROFILED))
-    buyers = Outputs(spark, out_dir).write("buyers", buyer_profiles(lances))
+    buyers = _tables(spark, out_dir).write("buyers", buyer_profiles(lances))
     spending = ["lotes", "lance_total", "total_com_tarifa", "lance_medio", "premium_medio", "ratio_medio"]
     habits = ["estados", "tipos", "materiais", "teores", "primeira_data", "ultima_data"]
     return buyers.select(BUYER, *spending, "total_por_g_mediano", *habits, "share")
 
 
+@stores_its_result
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -69,7 +91,7 @@ def build_warehouse(
 ) -> DataFrame:
     """Rebuild the warehouse in ``out_dir``, export its views as CSV, and count the rows of every object."""
     outputs = Outputs(spark, out_dir)
-    store_warehouse(Derived(spark, data_dir), outputs, base_url)
+    store_warehouse(Derived(spark, data_dir), outputs.folder, base_url)
     warehouse = Warehouse(spark, outputs.folder, as_of)
     warehouse.export(export_dir or outputs.path("exports"))
     return warehouse.contents()
@@ -96,8 +118,9 @@ def export_tables(
     return both.withColumns({name: non_empty(name) for name in ("lote", "descricao", "data_fim")})
 
 
-def store_warehouse(data: Derived, outputs: Outputs, base_url: str = BASE_URL) -> None:
+def store_warehouse(data: Derived, folder: str, base_url: str = BASE_URL) -> None:
     """Replace the seven tables. Past lots and buyers are built from the stored bids."""
+    outputs = _tables(data.spark, folder)
 
     def store_past() -> None:
         index = stage(data.result_index())
@@ -122,3 +145,7 @@ def store_warehouse(data: Derived, outputs: Outputs, base_url: str = BASE_URL) -
 
     with temporary_staging(data.spark):
         run_together(data.spark, {"past": store_past, "present": store_present})
+
+
+def _tables(spark: SparkSession, folder: str | None) -> Outputs:
+    return Outputs(spark, folder, partitions=PARTITIONS)

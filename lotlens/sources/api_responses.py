@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.dates import find_date
 from lotlens.functions.json_search import longest_record_list
-from lotlens.functions.json_values import accept_repeated_keys, elements, first_text, strict_json, text_of
+from lotlens.functions.json_values import elements, first_text, strict_json, text_of
 from lotlens.scale.evaluation import where_found
 from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import first_per_key, in_sequence
@@ -43,20 +43,19 @@ def cities(responses: DataFrame, known_states: DataFrame) -> DataFrame:
     return latest.drop("response_no", "place")
 
 
-def merge_cities(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Fresh cities replace or join the stored ones, with what happened to each as ``outcome``."""
+def merge_cities(stored: DataFrame, fresh: DataFrame, crawled: DataFrame) -> DataFrame:
+    """All cities ``crawled`` so far replace or join the stored ones; ``outcome`` tells what the ``fresh`` ones did."""
     values = F.struct("nome", "sigla_uf", "source_uf")
-    before, after = stored.select("codigo", values.alias("old")), fresh.select("codigo", values.alias("new"))
-    both = before.join(after, "codigo", "full")
+    sides = {"old": stored, "new": fresh, "latest": crawled}
+    before, now, so_far = (side.select("codigo", values.alias(name)) for name, side in sides.items())
     old, new = F.col("old"), F.col("new")
     outcome = F.when(new.isNull(), "unseen").when(old.isNull(), "inserted").when(old == new, "unchanged")
-    merged = both.select("codigo", F.coalesce(new, old).alias("city"), outcome.otherwise("updated").alias("outcome"))
-    return merged.select("codigo", "city.*", "outcome")
+    merged = before.join(so_far, "codigo", "full").join(now, "codigo", "left").withColumn("city", F.coalesce("latest", old))
+    return merged.select("codigo", "city.*", outcome.otherwise("updated").alias("outcome"))
 
 
 def periods(responses: DataFrame, max_per_answer: int | None = None) -> DataFrame:
     """One row per bidding window that has a start date. The end defaults to the start."""
-    accept_repeated_keys(responses.sparkSession)
     answers = responses.where(F.col("endpoint") == "periodos")
     windows = answers.select("response_no", *_PLACE, F.posexplode(_items()).alias("place", "item"))
     if max_per_answer is not None:
@@ -70,12 +69,14 @@ def periods(responses: DataFrame, max_per_answer: int | None = None) -> DataFram
 def listing_pages(responses: DataFrame) -> DataFrame:
     """The last attempt at each page of a listing search, with its ``records``; null if unreadable."""
     attempts = responses.where((F.col("endpoint") == "vitrine") & F.col("pagina").isNotNull())
+    keys, file_list = list(LISTING_KEYS.values()), LISTING_KEYS["arquivos_publicados"]
+    records = longest_record_list("body", keys, whole="record_json", lists=[file_list])
     pages = first_per_key(attempts, ["search_id", "pagina"], [F.desc("response_no")]).select(
         "search_id",
         "pagina",
         *[F.col(name).alias(f"source_{name}") for name in (*_PLACE, "data_inicio")],
         "fetched_at",
-        longest_record_list("body", list(LISTING_KEYS.values()), whole="record_json").alias("records"),
+        records.alias("records"),
     )
     return pages.withColumn("record_count", F.array_size("records"))
 
@@ -93,7 +94,7 @@ def search_listings(pages: DataFrame) -> DataFrame:
     counted = in_sequence(complete, ["search_id"], ["pagina"], "page_no", sums={"through": "record_count"})
     offsets = counted.select(*page, (F.col("through") - F.col("record_count")).alias("offset"))
     records = pages.join(offsets, page).select("*", F.posexplode("records").alias("place", "record"))
-    listings = records.select(
+    return records.select(
         "search_id",
         (F.col("offset") + F.col("place") + 1).cast("int").alias("seq"),
         "pagina",
@@ -102,8 +103,16 @@ def search_listings(pages: DataFrame) -> DataFrame:
         "fetched_at",
         "record.record_json",
     )
-    published_files = F.get_json_object("record_json", f"$.{LISTING_KEYS['arquivos_publicados']}")
-    return listings.withColumn("arquivos_publicados", published_files)
+
+
+def with_window_end(listings: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add ``source_data_fim``: the end of the searched city's window in the newest of ``periods``, else its start."""
+    search = ["source_codigo_cidade", "source_data_inicio"]
+    known = windows.dropna(subset=["codigo_cidade"])
+    newest = first_per_key(known, ["codigo_cidade", "data_inicio"], [F.desc("response_no"), F.desc("seq")])
+    ends = newest.select("codigo_cidade", *[F.col(name).cast("string") for name in ("data_inicio", "data_fim")])
+    dated = lookup(listings, ends.toDF(*search, "source_data_fim"), search)
+    return dated.withColumn("source_data_fim", F.coalesce("source_data_fim", "source_data_inicio"))
 
 
 def _items() -> Column:
@@ -111,5 +120,4 @@ def _items() -> Column:
 
 
 def _list_answers(responses: DataFrame, endpoint: str) -> DataFrame:
-    accept_repeated_keys(responses.sparkSession)
     return responses.where((F.col("endpoint") == endpoint) & _items().isNotNull())

@@ -9,7 +9,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from lotlens import filesystem
 from lotlens.functions.amounts import plain_number
 from lotlens.functions.text import file_name, or_empty
-from lotlens.scale.ordering import first_per_key
+from lotlens.scale.joins import lookup
+from lotlens.scale.ordering import first_per_key, in_sequence
+from lotlens.scale.scratch import stage
 from lotlens.schemas import LISTING_KEYS, table_of
 from lotlens.sources.literals import empty_table
 
@@ -21,7 +23,6 @@ CATALOG_FILES = ("catalog_lots.csv", "catalog_lots_clean.csv", "catalog_lots_old
 CATALOG_EXPORT = table_of("source_file", "lote", "contrato", "descricao", "valor_minimo", "peso_g")
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 _CELL = r'((?:"[^"]*+")++|[^,]*+),'
 
 
@@ -34,7 +35,7 @@ def scan_table(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
     path = next((path for path in paths if filesystem.exists(spark, path)), None)
     if path is None:
         return empty_table(spark, schema)
-    cells = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    cells = read_cells(spark, path)
 
     def column(field: StructField) -> Column:
         for name in (field.name, LISTING_KEYS.get(field.name)):
@@ -46,37 +47,58 @@ def scan_table(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
     return cells.select(*map(column, schema))
 
 
-def catalog_exports(files: DataFrame, preferred: Sequence[str] = CATALOG_FILES) -> DataFrame:
-    """The records of each folder's preferred catalog file, given files as ``path`` and ``body``."""
-    candidates = files.select(
-        "path",
-        "body",
-        F.regexp_extract("path", r"(?s)\A.*/", 0).alias("folder"),
-        F.array_position(F.lit(list(preferred)), file_name("path")).alias("preference"),
-    ).where(F.col("preference") > 0)
-    lots = csv_records(first_per_key(candidates, ["folder"], ["preference"]), CATALOG_EXPORT)
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Every column of a CSV table as text, with the ``NULL_WORDS`` as null."""
+    cells = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    numbered = cells.toDF(*[f"cell_{place}" for place in range(len(cells.columns))])
+    return numbered.replace(list(NULL_WORDS), None).toDF(*cells.columns)
+
+
+def catalog_exports(paths: DataFrame, lines: DataFrame, preferred: Sequence[str] = CATALOG_FILES) -> DataFrame:
+    """The records of each folder's preferred catalog file, given every file's ``path`` and the files' ``lines``.
+
+    The choice goes by name alone, so an empty file still hides the less preferred ones.
+    """
+    preference = F.array_position(F.lit(list(preferred)), file_name("path"))
+    candidates = paths.where(preference > 0).withColumn("folder", F.regexp_extract("path", r"(?s)\A.*/", 0))
+    chosen = stage(first_per_key(candidates, ["folder"], [preference]).select("path"))
+    lots = csv_records(lookup(lines, chosen, ["path"], "left_semi"), CATALOG_EXPORT)
     return lots.withColumns({key: or_empty(key) for key in ("lote", "contrato")})
 
 
-def csv_records(files: DataFrame, schema: StructType) -> DataFrame:
+def csv_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """``path`` and the columns of ``schema`` for each record, found through each file's own header.
 
-    Spark's CSV reader would apply one header to all files.
+    ``lines`` has ``path``, a ``place`` that orders a file's lines, and ``line``. Spark's CSV reader
+    would apply one header to all files, and give each file with quoted line breaks to a single task.
     """
-    texts = files.select("path", F.ltrim("body", F.lit(_BYTE_ORDER_MARK)).alias("body"))
-    header = F.transform(_cells(F.regexp_extract("body", _RECORD, 0)), _unquoted)
-    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in schema.names])
+    whole = stage(_joined_records(lines))
+    names = F.transform(_cells(F.ltrim("record", F.lit(_BYTE_ORDER_MARK))), _unquoted)
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in schema.names])
+    headers = first_per_key(whole, ["path"], ["line_no"]).withColumn("names", names)
+    layouts = stage(headers.select("path", F.col("line_no").alias("header_no"), places.alias("places")))
     records = (
-        texts.withColumn("header", header)
-        .withColumn("places", places)
-        .select("path", "places", F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("line", "record"))
-        .where(F.col("line") > 0)
+        lookup(whole, layouts, ["path"])
+        .where(F.col("line_no") > F.col("header_no"))
         .select("path", "places", _cells(F.col("record")).alias("cells"))
     )
     named = [_unquoted(F.get("cells", F.col("places")[index])).alias(name) for index, name in enumerate(schema.names)]
     return records.select("path", *named).select("path", *[_typed(F.col(field.name), field) for field in schema])
 
 
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """``path``, first ``line_no`` and text of each ``record``. It goes on while the quotes so far are odd."""
+    odd = (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2
+    numbered = in_sequence(stage(lines.withColumn("odd", odd)), ["path"], ["place"], "line_no", sums={"odds": "odd"})
+    alone = (F.col("odd") == 0) & (F.col("odds") % 2 == 0)
+    record_id = F.when(alone, F.col("line_no")).otherwise(-F.ceil(F.col("odds") / 2))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    records = numbered.groupBy("path", record_id).agg(
+        F.min("line_no").alias("line_no"), F.regexp_replace(text, r"\r\z", "").alias("record")
+    )
+    return records.where(~F.col("record").isin("", _BYTE_ORDER_MARK)).select("path", "line_no", "record")
+
+
 def _cells(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
 

@@ -2,18 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotlens import filesystem
-from lotlens.schemas import INPUTS
-from lotlens.sources.csv_files import scan_table
+from lotlens.schemas import INPUTS, table_of
+from lotlens.sources.csv_files import read_cells, scan_table
 
 # Inputs of the form (path, body) that may also be a folder of the saved files themselves.
 SAVED_FILES = {"result_payloads": "*.json", "listing_snapshots": "*.json", "csv_exports": "*.csv"}
 
 _SCAN_TASK_BYTES = 4 << 20
 _TEXT_TASK_BYTES = 256 << 10
+_CSV_TASK_BYTES = 128 << 20
 
 
 class Inputs:
@@ -32,14 +35,45 @@ class Inputs:
             raise FileNotFoundError(f"There is no data folder {folder}")
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.with_columns(name, ())
+
+    def with_columns(self, name: str, undeclared: Sequence[str]) -> DataFrame:
+        """The declared columns, and those of ``undeclared`` that the table may have besides, as text."""
         schema, path = INPUTS[name], f"{self.folder}/{name}"
+        others = [column for column in undeclared if column not in schema.names]
         if name in self._replaced:
-            return self._replaced[name].to(schema)
+            stored = self._replaced[name]
+            return stored.to(table_of(*schema.names, *[column for column in others if column in stored.columns]))
         if filesystem.exists(self.spark, self.parquet_path(name)):
-            return self.spark.read.schema(schema).parquet(self.parquet_path(name))
-        if name in SAVED_FILES and filesystem.exists(self.spark, path):
+            found = [field for field in self.as_stored(name).schema if field.name in others] if others else []
+            rows = self.spark.read.schema(StructType([*schema, *found])).parquet(self.parquet_path(name))
+            return rows.withColumns({field.name: F.col(field.name).cast("string") for field in found})
+        if self._is_folder_of_files(name):
             return read_saved_files(self.spark, path, SAVED_FILES[name])
-        return scan_table(self.spark, [f"{path}.csv"], schema)
+        return scan_table(self.spark, [f"{path}.csv"], table_of(*schema.names, *others))
+
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with the columns that it really has, in their order."""
+        paths = (self.parquet_path(name), f"{self.folder}/{name}.csv")
+        path = next((path for path in paths if filesystem.exists(self.spark, path)), None)
+        if name in self._replaced:
+            return self._replaced[name]
+        return read_any_table(self.spark, path) if path else self[name]
+
+    def paths_and_lines(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The ``path`` of every saved file, empty ones too, and ``path``, ``place`` and ``line`` of all their lines.
+
+        Files in a folder are split between tasks like any text, and never held in one row.
+        """
+        if not self._is_folder_of_files(name):
+            files = self[name]
+            return files.select("path"), files.select("path", F.posexplode(F.split("body", "\n")).alias("place", "line"))
+        folder = f"{self.folder}/{name}"
+        text = self.spark.read.text(folder, lineSep="\n", pathGlobFilter=SAVED_FILES[name], recursiveFileLookup=True)
+        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+        lines = text.select(path_below(self.spark, folder), place, F.make_valid_utf8("value"))
+        return listed.select(path_below(self.spark, folder, "uri")).toDF("path"), lines.toDF("path", "place", "line")
 
     def parquet_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -49,27 +83,42 @@ class Inputs:
 
         Spark gives each task at least 4 MB of a file, but that much compressed text is many seconds
         of such work. So a table too small to occupy half the cores is dealt out first, by ``keys`` or
-        else by its first column, which is unique. A large one is never shuffled for this.
+        else by its first column, which is unique. A large one is shuffled for this only if it is CSV,
+        whose files Spark cannot split.
         """
-        size = filesystem.size(self.spark, self.parquet_path(name))
-        wanted = min(self.spark.sparkContext.defaultParallelism, size // _TEXT_TASK_BYTES)
-        if name in self._replaced or wanted < 2 * (size // _SCAN_TASK_BYTES + 1):
-            return self[name]
-        return self[name].repartition(wanted, *keys or INPUTS[name].names[:1])
+        rows, size = self[name], filesystem.size(self.spark, self.parquet_path(name))
+        csv_size = 0 if size else filesystem.size(self.spark, f"{self.folder}/{name}.csv")
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, (size + csv_size) // _TEXT_TASK_BYTES)
+        wanted = max(busy_cores, csv_size // _CSV_TASK_BYTES)
+        scan_tasks = len(rows.inputFiles()) if csv_size else size // _SCAN_TASK_BYTES + 1
+        if name in self._replaced or wanted < 2 * scan_tasks:
+            return rows
+        return rows.repartition(wanted, *keys or INPUTS[name].names[:1])
+
+    def _is_folder_of_files(self, name: str) -> bool:
+        given = name in self._replaced or filesystem.exists(self.spark, self.parquet_path(name))
+        return name in SAVED_FILES and not given and filesystem.exists(self.spark, f"{self.folder}/{name}")
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Inputs(spark, folder)[name]
 
 
+def read_any_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet or ``.csv`` table of unknown columns, numbered in reading order if it has no ``row_no``."""
+    rows = read_cells(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    number = F.col("row_no").try_cast("long") if "row_no" in rows.columns else F.monotonically_increasing_id()
+    return rows.withColumn("row_no", number)
+
+
 def read_saved_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``path`` below the folder and ``body`` of every non-empty file that matches the glob ``pattern``."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select(path_below(spark, folder).alias("path"), F.make_valid_utf8("value").alias("body"))
 
 
-def path_below(spark: SparkSession, folder: str) -> Column:
-    """The path of the file being scanned, relative to ``folder``."""
-    # Spark gives the path as a URI, in which a plus sign is not a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The path of the file being scanned, or of the one in the column ``uri``, relative to ``folder``."""
+    # Spark gives the path as a URI, with or without an empty authority, in which a plus sign is not a space.
+    path = F.url_decode(F.replace(F.regexp_replace(uri, "^([^/]*):///", "$1:/"), F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(filesystem.qualified(spark, folder)) + 2))

@@ -2,17 +2,24 @@
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotlens import filesystem
+from lotlens.functions.text import any_of
 from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import first_per_key
 
 _PART = re.compile(r"(\d+)-(changes|snapshot)")
 
+# Rows are stored in the order of a hash bucket of their first key, in short pages that a scan can skip.
+_BUCKETS = 1 << 14
+_PAGE_ROWS = 1000
+_BUCKET_RANGES = 128
+
 
 class KeyedTable:
     """One row per key, stored as numbered sets of changed rows of which readers take the newest.
@@ -38,7 +45,8 @@ class KeyedTable:
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was at the version ``through``.
 
-        ``among`` has some of the key columns. Rows that match none of its rows are dropped at the scan.
+        ``among`` has the first key column and perhaps others, and is read twice. Only the buckets that
+        its rows touch are scanned, and only the rows that match one of them are returned.
         """
         parts = self._live_parts(through)
         if not parts:
@@ -54,27 +62,42 @@ class KeyedTable:
         written = self._write(changes, version, "changes")
         live = self._live_parts(version)
         if len(live) > self._compact_after:
-            self._write(self._newest_rows(live).withColumn("_deleted", F.lit(False)), version, "snapshot")
+            clustered = self._newest_rows(live).repartitionByRange(self._bucket(), *self.keys)
+            self._write(clustered.withColumn("_deleted", F.lit(False)), version, "snapshot")
             for outdated in [part for part in self._own_parts if part < live[0]]:
                 self._own_parts.pop(outdated).remove()
         return self._newest_rows([written])
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        part, versioned = f"{version:012d}-{kind}", rows.withColumn("_version", F.lit(version).cast("long"))
+        versioned = rows.withColumns({"_version": F.lit(version).cast("long"), "_bucket": self._bucket()})
+        part = f"{version:012d}-{kind}"
         folder = f"{self.path}/{part}"
         if not filesystem.exists(self.spark, folder):
             self._own_parts[part] = filesystem.OwnFolder(self.spark, folder)
-        versioned.write.parquet(folder, mode="overwrite")
+        writer = versioned.sortWithinPartitions("_bucket").write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(folder, mode="overwrite")
         self._schema = versioned.schema
         return part
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.keys[0]), _BUCKETS)
+
     def _newest_rows(self, parts: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.load([f"{self.path}/{part}" for part in parts], "parquet", self._schema)
-        if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
+        """Only the changes are sorted by version. The first part, usually the largest, just loses their keys."""
+        touched = [] if among is None else [bucket for (bucket,) in among.select(self._bucket()).distinct().collect()]
+
+        def scan(some: Sequence[str]) -> DataFrame:
+            stored = self.spark.read.load([f"{self.path}/{part}" for part in some], "parquet", self._schema)
+            if among is None:
+                return stored
+            return lookup(stored.where(_around(touched)), among, among.columns, "left_semi")
+
+        rows = scan(parts[:1])
         if len(parts) > 1:
-            rows = first_per_key(rows, self.keys, [F.desc("_version")])
-        return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
+            changes = scan(parts[1:])
+            unchanged = lookup(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = unchanged.unionByName(first_per_key(changes, self.keys, [F.desc("_version")]))
+        return rows.where(~F.col("_deleted")).drop("_version", "_deleted", "_bucket")
 
     def _live_parts(self, through: int | None = None) -> list[str]:
         """The newest snapshot and the changes after it."""
@@ -87,5 +110,13 @@ class KeyedTable:
         return parts[max(snapshots, default=0) :]
 
 
+def _around(buckets: Sequence[int]) -> Column:
+    """A few ranges that hold all ``buckets`` and leave out the widest gaps. Parquet skips pages only by ranges."""
+    ordered = sorted(buckets)
+    gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _BUCKET_RANGES - 1]
+    ends = sorted([*ordered[:1], *(end for gap in gaps for end in gap), *ordered[-1:]])
+    return any_of(F.col("_bucket").between(low, high) for low, high in zip(ends[::2], ends[1::2]))
+
+
 def _version(part: str) -> int:
     return int(_PART.fullmatch(part)[1])

@@ -8,7 +8,7 @@ from lotlens.functions.json_search import first_record_list
 from lotlens.functions.text import name_part
 from lotlens.scale.evaluation import built_once
 from lotlens.scale.joins import lookup
-from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATE_KEYS, PLACE_AND_DATES
+from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATE_SPELLINGS, PLACE_AND_DATES
 
 # A snapshot is named after its state, city code and bidding date.
 SNAPSHOT_NAME = rf"([A-Z]{{2}})_(\d+)_({ISO_DATE})\.json"
@@ -30,7 +30,7 @@ def snapshot_listings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
         {"source_uf": state, "source_codigo_cidade": city_code, "source_data_inicio": date, "source_data_fim": date}
     )
     names = cities.select(F.col("codigo").alias("source_codigo_cidade"), F.col("nome").alias("source_cidade"))
-    keys = [*LISTING_KEYS.values(), *(key for spellings in PLACE_AND_DATE_KEYS.values() for key in spellings)]
+    keys = [*LISTING_KEYS.values(), *PLACE_AND_DATE_SPELLINGS]
     sources = [f"source_{name}" for name in PLACE_AND_DATES]
     return (
         lookup(named, names, ["source_codigo_cidade"])

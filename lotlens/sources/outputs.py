@@ -1,5 +1,6 @@
 """A job's output folder: one dataset per name, replaced on each run."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -11,7 +12,9 @@ from lotlens import filesystem
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.ordering import stack
 from lotlens.scale.scratch import new_output_folder
+from lotlens.sources.literals import literal_table
 
+_SCHEMA_FILE = "_schema.json"
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 # Options with which each format reads back what was written. By default Spark's CSV writer trims
@@ -33,20 +36,36 @@ FORMATS = {
 
 
 class Outputs:
-    """Datasets in ``folder``, or without one in scratch space that lasts until the process ends."""
-
-    def __init__(self, spark: SparkSession, folder: str | None = None, file_format: str = "parquet"):
+    """Datasets in ``folder``, or without one in scratch space that lasts until the process ends.
+
+    ``partitions`` names, for some datasets, a column by whose values they are gathered into folders.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        file_format: str = "parquet",
+        partitions: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder or new_output_folder(spark))
         self._format = file_format
         self._options = FORMATS[file_format]
+        self._partitions = partitions or {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the dataset and return a scan of it."""
+        if column := self._partitions.get(name):
+            # Each task then writes to few folders, and Spark still splits a large one between tasks.
+            rows, partition_by = rows.hint("rebalance", column), [column]
         rows.write.partitionBy(*partition_by).save(self.path(name), self._format, "overwrite", **self._options)
+        if partition_by:
+            # Without rows there is no file to tell the columns, and folder names never tell a type.
+            filesystem.write_text(self.spark, f"{self.path(name)}/{_SCHEMA_FILE}", rows.schema.json())
         return self._scan(name, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -61,6 +80,9 @@ class Outputs:
         """A dataset of an earlier run. One that a stopped run left unfinished is refused."""
         if not filesystem.is_complete(self.spark, self.path(name)):
             raise FileNotFoundError(f"{self.path(name)} is missing or unfinished; run the job that writes it")
+        noted = f"{self.path(name)}/{_SCHEMA_FILE}"
+        if schema is None and filesystem.exists(self.spark, noted):
+            schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, noted)))
         return self._scan(name, schema)
 
     def _scan(self, name: str, schema: StructType | None) -> DataFrame:
@@ -68,5 +90,7 @@ class Outputs:
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "name") -> DataFrame:
-    """One row per table with its ``row_count``."""
-    return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}, label)
+    """One row per table with its ``row_count``, from a single aggregation."""
+    marks = stack({name: rows.select(F.lit(1).alias("mark")) for name, rows in tables.items()}, label)
+    names = literal_table(marks.sparkSession, [(name, 0) for name in tables], marks.schema)
+    return marks.union(names).groupBy(label).agg(F.sum("mark").alias("row_count"))

@@ -6,15 +6,7 @@ from pyspark.sql import functions as F
 from lotlens.functions import file_ids
 from lotlens.functions.dates import ISO_DATE, find_date
 from lotlens.functions.json_search import all_objects
-from lotlens.functions.json_values import (
-    accept_repeated_keys,
-    elements,
-    first_text,
-    member,
-    quoted_list,
-    strict_json,
-    text_of,
-)
+from lotlens.functions.json_values import elements, first_text, member, quoted_list, strict_json, text_of
 from lotlens.functions.text import first_match, name_part, non_empty, path_safe
 from lotlens.scale.evaluation import built_once, where_found
 from lotlens.scale.ordering import first_per_key
@@ -40,7 +32,6 @@ MENTION_NAME_KEYS = ("nome", "nomeArquivo", "tipoArquivo", "descricao", "tipo")
 
 def result_index(payloads: DataFrame) -> DataFrame:
     """One row per published file with its auction's code, dates and branch. The first mention wins."""
-    accept_repeated_keys(payloads.sparkSession)
     entries = (
         payloads.select("path", strict_json("body").alias("body"))
         .select("path", F.posexplode(F.coalesce(elements("body"), F.array("body"))).alias("place", "auction"))

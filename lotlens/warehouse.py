@@ -21,6 +21,9 @@ AS_OF = datetime.date(2026, 5, 22)
 
 TABLES = ("lances", "historical_lots", "current_lots", "buyers", "history_periods", "history_files", "result_files")
 
+# The large tables have a folder per month, which the filters on dates name as well as the days.
+PARTITIONS = {"lances": "month", "historical_lots": "month", "current_lots": "end_month"}
+
 
 class Warehouse:
     """``warehouse[name]`` is a table or a view. A view is worked out when it is first asked for."""
@@ -30,6 +33,7 @@ class Warehouse:
         self.as_of = as_of
         self._stored = Outputs(spark, folder)
         self._opened: dict[str, DataFrame] = {}
+        self._exported: dict[str, DataFrame] = {}
         self._locks = {name: threading.Lock() for name in (*TABLES, *_SUMMARIES, *VIEWS)}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -47,12 +51,14 @@ class Warehouse:
     def export(self, folder: str, file_format: str = "csv") -> dict[str, DataFrame]:
         """Write every view as a dataset of its name, and return scans of the datasets."""
         views = {name: partial(self.__getitem__, name) for name in VIEWS}
-        return Outputs(self.spark, folder, file_format).write_all(views)
+        self._exported = Outputs(self.spark, folder, file_format).write_all(views)
+        return self._exported
 
     def contents(self) -> DataFrame:
-        """``name``, ``kind`` and ``row_count`` of every table and view."""
+        """``name``, ``kind`` and ``row_count`` of every table and view. Exported views are not worked out again."""
         kind = F.when(F.col("name").isin(*TABLES), "table").otherwise("view").alias("kind")
-        return row_counts({name: self[name] for name in (*TABLES, *VIEWS)}).select("name", kind, "row_count")
+        objects = {name: self[name] for name in (*TABLES, *VIEWS) if name not in self._exported}
+        return row_counts(objects | self._exported).select("name", kind, "row_count")
 
     def _open(self, name: str) -> DataFrame:
         if name in TABLES:

@@ -56,6 +56,14 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans hand on. Adaptive execution must be off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,7 +1,6 @@
 """Lots and bids from page text. The documents, including the damaged ones, are made up for the tests."""
 
 import random
-import sys
 
 import pytest
 
@@ -146,22 +145,10 @@ def test_merging_late_catalogs_again_or_after_a_stop_changes_nothing(spark, tmp_
     assert tuples(documents.upsert_late_catalogs(spark, folder, str(out)), *columns) == expected
 
 
-def test_pdf_files_become_pages_and_a_damaged_one_an_error(spark, tmp_path):
-    (tmp_path / "pdf" / "a b").mkdir(parents=True)
-    for name, content in {"a b/good.pdf": "um\fdois".encode(), "bad.pdf": b"\xff", "note.txt": b"x"}.items():
-        (tmp_path / "pdf" / name).write_bytes(content)
-    documents.decode_pdf_documents(
-        spark, str(tmp_path / "pdf"), str(tmp_path), lambda content: content.decode().split("\f")
-    )
-    found = Inputs(spark, tmp_path)["document_pages"].selectExpr("path", "page", "text", "left(error, 18)")
-    assert tuples(found) == [
-        ("a b/good.pdf", 1, "um", None),
-        ("a b/good.pdf", 2, "dois", None),
-        ("bad.pdf", 1, None, "UnicodeDecodeError"),
-    ]
-
-
-def test_decoding_without_the_pdf_package_says_what_to_install(spark, tmp_path, monkeypatch):
-    monkeypatch.setitem(sys.modules, "pypdf", None)
-    with pytest.raises(ImportError, match=r"lotlens\[pdf\]"):
-        documents.decode_pdf_documents(spark, str(tmp_path))
+def test_a_lot_that_one_batch_inserts_and_the_next_corrects_stays_inserted(spark, tmp_path):
+    stored = [{"pdf_path": past("20260101"), "lote": LOT_1, "valor_minimo": 1.0}]
+    for issued, price in (("20260102", 2), ("20260103", 3)):
+        late = pages(past(issued), *[f"{lot} {CONTRACT} R$ {price}" for lot in (LOT_1, LOT_2)])
+        folder = data_folder(tmp_path / issued, catalog_lots=stored, document_pages=late)
+        merged = documents.upsert_late_catalogs(spark, folder, str(tmp_path / "out"))
+        assert tuples(merged, "lote", "outcome", "valor_minimo") == [(LOT_1, "updated", price), (LOT_2, "inserted", price)]

@@ -100,7 +100,6 @@ def test_file_ids_and_their_dates(spark):
 
 
 def test_only_strict_json_is_read(spark):
-    json_values.accept_repeated_keys(spark)
     valid = {" [1]\n": "[1]", '{"a": 1, "a": 2}': '{"a":2}'}
     invalid = ["[1] x", "[1]]", "[1],[2]", "{'a': 1}", "[NaN]", "[01]", "[1,]", "[1", "<html>", "", None]
     check(spark, F.to_json(json_values.strict_json("value")), valid | dict.fromkeys(invalid))

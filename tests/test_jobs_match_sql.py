@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lotlens import specifications
@@ -20,6 +22,22 @@ def test_job_matches_its_sql(spark, test_data, name):
     assert_same_rows(JOBS[name](spark, folder), expected)
 
 
+def test_jobs_match_their_sql_on_nulls_and_repeats(spark, test_data):
+    folder = test_data / "odd"
+    if not folder.exists():
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+
+    def failure(name: str) -> str | None:
+        try:
+            assert_same_rows(JOBS[name](spark, str(folder)), specified(name, folder))
+        except AssertionError as error:
+            return f"{name}: {error}"
+        return None
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(filter(None, pool.map(failure, SPECIFIED))) == []
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens.cli import all_jobs
 from lotlens.operators.catalog_extraction import extract_catalog_lots
 from lotlens.operators.documents import gather_sections, section_key
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.keyed_table import KeyedTable
-from tests.helpers import executed_plan, frame
+from tests.helpers import executed_plan, frame, rows_scanned, settings, tuples
 
 
 @pytest.fixture
@@ -62,4 +63,23 @@ def test_a_keyed_table_is_narrowed_to_the_wanted_keys_before_its_shuffle(spark,
     for version in range(2):
         table.upsert(frame(spark, [("a", 1, version), ("b", 1, version)], "key string, part int, value int"), version)
     plan = executed_plan(table.read(among=frame(spark, [("a",)], "key string")))
-    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert plan.count("LeftSemi") == plan.count("FileScan") and plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.rindex("LeftSemi")
+
+
+def test_a_small_change_neither_shuffles_nor_scans_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.upsert(spark.range(0, 300_000, numPartitions=2).withColumn("value", F.lit(0)), 0)
+    table.upsert(spark.range(1).withColumn("value", F.lit(1)), 1)
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1000}):
+        plan = executed_plan(table.read().where("id < 9"))
+        assert plan.rindex("0-changes") < plan.index("Exchange hashpartitioning")
+        wanted = table.read(among=spark.range(15))
+        assert rows_scanned(wanted) < 40_000
+        assert tuples(wanted) == [(key, int(key == 0)) for key in range(15)]
+
+
+def test_the_price_range_of_a_search_reaches_the_catalogs_scan(spark, test_data):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = executed_plan(all_jobs()["search_current"](spark, str(test_data / "sf0.001"), sort_by=["price"]))
+    assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(valor_minimo", plan)

@@ -7,17 +7,19 @@ import json
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
-from lotlens.plans import collection, warehouse
+from lotlens.plans import cleaning, collection, lots, warehouse
 from lotlens.schemas import INPUTS
 from lotlens.sources import api_responses
 from lotlens.sources.csv_files import CATALOG_EXPORT, CATALOG_FILES, NULL_WORDS, scan_table
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.keyed_table import KeyedTable
 from lotlens.sources.outputs import FORMATS, Outputs
-from tests.helpers import assert_same_rows, data_folder, day, frame, specified, table, tuples
+from tests.helpers import assert_same_rows, data_folder, day, frame, settings, specified, table, tuples
 
 
 def save(folder, files):
@@ -38,8 +40,8 @@ def test_a_csv_table_is_found_in_order_and_read_by_name(spark, tmp_path):
         tmp_path,
         {"b.csv": '\ufeffpeso_g,extra,lote,descricao\r\n2.5,x,007,"a\n""b"" \\"\r\n12d,x,NA,\r\n', "c.csv": "lote\n9"},
     )
-    lots = scan_table(spark, [str(tmp_path / f"{name}.csv") for name in "abc"], CATALOG_EXPORT)
-    assert tuples(lots) == [(None,) * 6, (None, "007", None, 'a\n"b" \\', None, 2.5)]
+    found = scan_table(spark, [str(tmp_path / f"{name}.csv") for name in "abc"], CATALOG_EXPORT)
+    assert tuples(found) == [(None,) * 6, (None, "007", None, 'a\n"b" \\', None, 2.5)]
 
 
 def test_listings_can_be_a_csv_file_in_the_websites_spelling(spark, tmp_path):
@@ -56,6 +58,8 @@ def test_each_export_folder_gives_its_preferred_file_with_its_own_header(spark,
         "b/catalog_lots_old.csv": "lote\nhidden\n",
         "c+ é/catalog_lots_old.csv": "other,peso_g,contrato\n,3,nan\n,3,nan\n",
         "d/notes.csv": "lote\nunrelated\n",
+        "e/catalog_lots.csv": "",
+        "e/catalog_lots_old.csv": "lote\nhidden by an empty file\n",
     }
     save(tmp_path / "csv_exports", files)
     assert tuples(collection.load_catalog_csv(spark, str(tmp_path))) == [
@@ -65,6 +69,74 @@ def test_each_export_folder_gives_its_preferred_file_with_its_own_header(spark,
     ]
 
 
+def test_an_export_is_read_in_many_tasks_even_with_line_breaks_in_its_cells(spark, tmp_path):
+    records = [(str(number), 'a "b",\n\n' * (number % 3) + "c") for number in range(3000)]
+    text = io.StringIO(newline="")
+    csv.writer(text).writerows([("lote", "descricao"), *records])
+    save(tmp_path / "csv_exports", {"catalog_lots.csv": text.getvalue()})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.lotlens.taskRows": 500}):
+        _, lines = Inputs(spark, tmp_path).paths_and_lines("csv_exports")
+        assert lines.rdd.getNumPartitions() > 5
+        assert tuples(collection.load_catalog_csv(spark, str(tmp_path)), "lote", "descricao") == sorted(records)
+
+
+def test_a_large_csv_table_is_labelled_in_several_tasks(spark, tmp_path):
+    save(tmp_path, {"catalog_lots.csv": "descricao\n" + "UM ANEL DE OURO BRANCO 750\n" * 100_000})
+    labelled = lots.classify_metal(spark, str(tmp_path))
+    assert labelled.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 8)
+    assert labelled.select("row_no").distinct().count() == 100_000
+
+
+@pytest.mark.parametrize("suffix", ["parquet", "csv"])
+def test_undeclared_listing_columns_give_keys_and_places(spark, tmp_path, suffix):
+    listing = {"item.no": ["0290 45-3"], "siglaUf": ["MG"], "source_uf": ["SP"], "codigoCidade": [28]}
+    (pq.write_table if suffix == "parquet" else pyarrow.csv.write_csv)(pa.table(listing), tmp_path / f"listings.{suffix}")
+    catalog = [{"lote": lot, "contrato": "C.1", "history_file_id": "7"} for lot in ("0290.45-3", "unlisted")]
+    folder = data_folder(tmp_path, current_catalog=catalog)
+    save(tmp_path, {"map.csv": "file_id,uf,cidade\n7,RJ,LAGOA\n7,BA,LATER\n"})
+
+    assert tuples(cleaning.discover_join_key(spark, folder).where("chosen")) == [("lote", "item.no", 1, True)]
+    assert tuples(cleaning.union_listings(spark, folder), "uf", "codigo_cidade") == [("MG", "28")]
+    built = warehouse.build_current_lots(spark, folder, discover_keys=True, file_map=f"{folder}/map.csv")
+    assert tuples(built, "row_no", "uf", "cidade") == [(1, "MG", "LAGOA"), (2, "RJ", "LAGOA")]
+
+
+def test_valid_json_gives_its_rows_at_any_depth_and_malformed_json_does_not(spark, tmp_path):
+    def nested(depth, inner):
+        return '{"a": ' * depth + inner + "}" * depth
+
+    payloads, snapshots, responses = [], [], []
+    for number, (depth, flaw) in enumerate([(600, ""), (1100, ""), (20_000, ""), (20_000, ","), (90_000, "]")]):
+        file = json.dumps({"nome": f"{number:020d}"})
+        records = nested(depth, f'[{{"id": {number}, "more": {nested(depth, "1")}}}{flaw}]')
+        auction = f'{{"arquivosPublicados": [{file}], "other": {nested(depth, file.replace("00", "11") + flaw)}}}'
+        payloads.append({"path": str(number), "body": auction})
+        snapshots.append({"path": str(number), "body": records})
+        responses.append({"endpoint": "vitrine", "search_id": number, "pagina": 1, "body": records})
+        responses.append({"endpoint": "periodos", "body": f'[{{"inicio": "2026-01-01", "other": {records}}}]'})
+    folder = data_folder(tmp_path, result_payloads=payloads, listing_snapshots=snapshots, api_responses=responses)
+
+    assert tuples(collection.load_result_index(spark, folder), "file_id") == [(f"{number:020d}",) for number in range(3)]
+    assert collection.harvest_result_files(spark, folder).count() == 6
+    assert collection.load_periods(spark, folder).count() == 3
+    for job in (collection.load_listing_snapshots, collection.load_listing_pages):
+        assert tuples(job(spark, folder), "id") == [("0",), ("1",), ("2",)]
+
+
+def test_a_city_from_one_crawl_outlasts_the_next(spark, tmp_path):
+    def crawl(*cities):
+        answers = [("ufs", '[{"sigla": "", "uf": "sp"}]'), ("cidades", json.dumps(cities)), ("cidades", "{}")]
+        responses = [{"endpoint": endpoint, "uf": "Sp", "body": body} for endpoint, body in answers]
+        known = [{"codigo": code, "nome": "VILA", "source_uf": "SP"} for code in "123"]
+        folder = data_folder(tmp_path / "in", api_responses=responses, cities=known)
+        return tuples(collection.refresh_cities(spark, folder, str(tmp_path / "out")), "codigo", "nome", "outcome")
+
+    first = crawl({"codigo": 1, "nome": "VILA"}, {"codigo": 2, "nome": "Vila"}, {"codigo": 4}, {"codigo": "4", "nome": "X"})
+    assert first == [("1", "VILA", "unchanged"), ("2", "Vila", "updated"), ("3", "VILA", "unseen"), ("4", "X", "inserted")]
+    for _ in range(2):
+        assert crawl({"codigo": 5}, {"codigo": ""}) == [*[(*city[:2], "unseen") for city in first], ("5", None, "inserted")]
+
+
 def test_catalog_exports_read_as_pythons_csv_module_reads_them(spark, test_data):
     folder = test_data / "sf0.01"
     bodies = dict(zip(*pq.read_table(folder / "csv_exports.parquet").to_pydict().values()))
