@@ -48,6 +48,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Free the executors' disks of the shuffles that led to staged tables, before a next large one begins.
+
+    Spark deletes them once its JVM has collected their plans, which by default can take half an hour.
+    """
+    spark._jvm.System.gc()
+
+
 @contextlib.contextmanager
 def temporary_staging(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside the block as soon as it ends, as a long-lived stream must."""
