@@ -26,12 +26,12 @@ def audit_collection(
     in_index = first_case([(fetched, "downloaded"), (~fetched, "download_failed")], "announced")
     has_rows, failed = F.col("catalog_rows") + F.col("result_rows") > 0, F.col("error").isNotNull()
     as_document = first_case([(has_rows, "extractable"), (failed, "unreadable")], "no_rows")
-    loaded, rows = F.lit("loaded"), F.col("count")
+    loaded, rows, report = F.lit("loaded"), F.col("count"), "source_file_resultado"
     sightings = [
         _sightings(file_index, "file_id", in_index, indexed=F.lit(True), has_state=F.col("uf").isNotNull()),
         _sightings(documents, "path", as_document, lot_rows=F.col("catalog_rows"), bid_rows=F.col("result_rows")),
         _sightings(catalog_lots.groupBy("pdf_path").count(), "pdf_path", loaded, lot_rows=rows),
-        _sightings(winning_bids.groupBy("source_file_resultado").count(), "source_file_resultado", loaded, bid_rows=rows),
+        _sightings(winning_bids.groupBy(report).count(), report, loaded, bid_rows=rows),
     ]
     seen = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings).dropna(subset=["file_id"])
     files = stage(

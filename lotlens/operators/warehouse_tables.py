@@ -145,7 +145,8 @@ def place_from_feed(catalog: DataFrame, stored_listings: DataFrame, file_map: Da
     lot alone is matched, and without a lot column everything comes from the map.
     """
     feed = adopt_feed(stored_listings, catalog)
-    placed = place_current_lots(catalog, union_listings(feed.listings), mapped_places(file_map), BASE_URL, feed.match_keys)
+    listings, places = union_listings(feed.listings), mapped_places(file_map)
+    placed = place_current_lots(catalog, listings, places, match_keys=feed.match_keys)
     found = {"lot_column": feed.lot_column, "contract_column": feed.contract_column}
     return placed.withColumns({name: F.lit(column).cast("string") for name, column in found.items()})
 

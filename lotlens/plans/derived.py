@@ -5,9 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from lotlens.operators import listing_files, listings, warehouse_tables
+from lotlens.operators import listings, warehouse_tables
 from lotlens.operators.auction_files import auction_files, parsed_file_names
 from lotlens.operators.classification import with_features
+from lotlens.operators.listing_files import file_places, mapped_places
 from lotlens.operators.valuation import bid_metrics
 from lotlens.operators.warehouse_tables import AUCTION_LOT, SALE_COLUMNS
 from lotlens.scale.scratch import stage
@@ -81,5 +82,5 @@ class Derived(Inputs):
         file_map: DataFrame | None = None,
     ) -> DataFrame:
         """Catalog rows with what the listings tell of them, or else a ``file_map``; by default the listings' own."""
-        files = listing_files.file_places(self["listings"]) if file_map is None else listing_files.mapped_places(file_map)
+        files = file_places(self["listings"]) if file_map is None else mapped_places(file_map)
         return warehouse_tables.place_current_lots(catalog, self.all_listings(), files, base_url, match_keys)

@@ -50,7 +50,8 @@ def merge_cities(stored: DataFrame, fresh: DataFrame, crawled: DataFrame) -> Dat
     before, now, so_far = (side.select("codigo", values.alias(name)) for name, side in sides.items())
     old, new = F.col("old"), F.col("new")
     outcome = F.when(new.isNull(), "unseen").when(old.isNull(), "inserted").when(old == new, "unchanged")
-    merged = before.join(so_far, "codigo", "full").join(now, "codigo", "left").withColumn("city", F.coalesce("latest", old))
+    joined = before.join(so_far, "codigo", "full").join(now, "codigo", "left")
+    merged = joined.withColumn("city", F.coalesce("latest", old))
     return merged.select("codigo", "city.*", outcome.otherwise("updated").alias("outcome"))
 
 

@@ -66,8 +66,8 @@ class Inputs:
         Files in a folder are split between tasks like any text, and never held in one row.
         """
         if not self._is_folder_of_files(name):
-            files = self[name]
-            return files.select("path"), files.select("path", F.posexplode(F.split("body", "\n")).alias("place", "line"))
+            files, numbered = self[name], F.posexplode(F.split("body", "\n")).alias("place", "line")
+            return files.select("path"), files.select("path", numbered)
         folder = f"{self.folder}/{name}"
         text = self.spark.read.text(folder, lineSep="\n", pathGlobFilter=SAVED_FILES[name], recursiveFileLookup=True)
         listed = self.spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))

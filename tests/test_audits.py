@@ -123,7 +123,7 @@ def test_each_fault_of_a_bid_is_named(run):
 
 
 def test_a_price_trend_compares_only_with_the_calendar_month_before(run):
-    sales = [(1, 0.0, 1.0), (2, 10.0, 1.0), (2, 90.0, 3.0), (2, 5.0, 0.0), (3, 30.0, 1.0), (5, 60.0, 1.0), (6, 1.0, None)]
+    sales = [(1, 0, 1), (2, 10, 1), (2, 90, 3), (2, 5, 0), (3, 30, 1), (5, 60, 1), (6, 1, None)]
     bids = [bid(A, "a", 1.0, month=month, total=total, peso_g=grams) for month, total, grams in sales]
     assert [row[1:] for row in run(market.monthly_price_trend, winning_bids=bids)] == [
         ("2026-01", 1, 0.0, 0.0, None),
@@ -147,7 +147,7 @@ def test_sweet_spots_count_bids_by_their_own_band(run):
 
 def test_segments_that_tie_to_six_decimals_rank_by_name(run):
     kinds = [("ANEL PRATA", 2.0000001, 5), ("COLAR OURO", 2.0, 5), ("MOEDA COBRE", 7.0, 4)]
-    bids = [bid(A, text, amount, descricao=text, valor_minimo=1.0) for text, amount, count in kinds for _ in range(count)]
+    bids = [bid(A, text, paid, descricao=text, valor_minimo=1.0) for text, paid, count in kinds for _ in range(count)]
     catalog = [{"descricao": "ANEL"}, {"descricao": "COLAR", "valor_minimo": 0.0}]
     columns = ("chart", "segment_rank", "segment", "lots")
     assert run(market.top_segments, *columns, winning_bids=bids, current_catalog=catalog) == [
@@ -171,9 +171,10 @@ def test_every_file_is_traced_to_its_furthest_stage(run):
         return {"path": f"{folder}/{auction}{issued(month)}.pdf", "page": 1, "text": text, "error": error}
 
     report = "CPF/CNPJ: 1\n0001.000001-1 1 2 3"
-    pages = [page(A, 1, LOT_TEXT), page(A, 2, report), page(B, 1, None, "torn"), page(B, 2, ""), page(B, 8, LOT_TEXT, None, "ativos")]
+    pages = [page(A, 1, LOT_TEXT), page(A, 2, report), page(B, 1, None, "torn"), page(B, 2, "")]
+    pages.append(page(B, 8, LOT_TEXT, folder="ativos"))
     attempts = [(B, 2, True, None), (B, 3, False, "SP"), (B, 3, True, None), (B, 4, False, None), ("", 1, True, "SP")]
-    log = [{"file_id": auction + issued(month), "download_ok": ok, "uf": state} for auction, month, ok, state in attempts]
+    log = [{"file_id": auction + issued(month), "download_ok": ok, "uf": uf} for auction, month, ok, uf in attempts]
     payload = {"path": "saved.json", "body": json.dumps({"arquivosPublicados": [{"nome": B + issued(5)}]})}
     tables = {"catalog_lots": [lot(A, 1, "a")] * 2 + [lot(C, 1, "a")], "winning_bids": [bid("4444444", "a", 1.0)]}
     found = run(audits.audit_collection, document_pages=pages, download_log=log, result_payloads=[payload], **tables)

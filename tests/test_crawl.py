@@ -22,10 +22,11 @@ def test_a_small_crawl_gives_its_map_and_a_manifest_that_can_be_ingested(spark,
     responses = [
         *[answer("periodos", [window(20)]), answer("periodos", [window(30), window(10)])],
         answer("periodos", [window(25)], city=None),
-        *[answer("vitrine", [listed, listed], 5), answer("vitrine", [quoted], 9, city=None), answer("vitrine", None, 3)],
+        *[answer("vitrine", [listed] * 2, 5), answer("vitrine", [quoted], 9, city=None), answer("vitrine", None, 3)],
     ]
     page = {"path": "ativos/pdf/catalogo/1.pdf", "page": 1, "text": "0001.000001-1 0001.213.00000001-1 R$ 5"}
-    folder, stored = data_folder(tmp_path, api_responses=responses, document_pages=[page]), Outputs(spark, tmp_path / "out")
+    folder = data_folder(tmp_path, api_responses=responses, document_pages=[page])
+    stored = Outputs(spark, tmp_path / "out")
     columns = ("search_id", "seq", "tipo", "file_id", "data_fim", "download_ok", "canonical")
     for _ in range(2):
         assert tuples(collection.build_crawl_tables(spark, folder, stored.folder), *columns) == [

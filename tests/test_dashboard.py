@@ -50,7 +50,9 @@ def test_the_stored_route_gives_the_rows_of_the_raw_one(spark, built, folder, jo
     assert_same_rows(job(spark, str(built[0]), stored=True), specified(job.__name__, folder))
 
 
-@pytest.mark.parametrize(("job", "months"), [(dashboard.search_history, "2025-03.*2026-03"), (dashboard.search_current, "2026-05.*2026-06")])
+@pytest.mark.parametrize(
+    ("job", "months"), [(dashboard.search_history, "2025-03.*2026-03"), (dashboard.search_current, "2026-05.*2026-06")]
+)
 def test_a_search_reads_only_its_months_and_price_range(spark, built, job, months):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         plan = executed_plan(job(spark, str(built[0]), sort_by=["price"], stored=True))
@@ -63,8 +65,9 @@ def test_panels_take_parameters_and_leave_the_warehouse_unchanged(spark, built,
         return {path: path.stat().st_mtime_ns for path in built[0].rglob("*")}
 
     before = files()
-    chosen = dashboard.Panels(CurrentFilters(states=["SP"]), ["weight"], 2, history_orders=["date"], history_limit=3, buyer="?")
+    history = {"history_orders": ["date"], "history_limit": 3}
+    chosen = dashboard.Panels(CurrentFilters(states=["SP"]), ["weight"], 2, buyer="nobody", **history)
     answers = dashboard.answer_panels(spark, str(built[0]), str(tmp_path), chosen).where("row_no IS NOT NULL")
-    assert Counter(tuples(answers, "panel", "section")) == {("search_current", "weight"): 2, ("search_history", "date"): 3}
+    assert tuples(answers, "panel", "section") == [("search_current", "weight")] * 2 + [("search_history", "date")] * 3
     assert tuples(Outputs(spark, tmp_path, "csv").read("open_lots"), "uf") == [("SP",)] * 2
     assert files() == before

@@ -151,4 +151,5 @@ def test_a_lot_that_one_batch_inserts_and_the_next_corrects_stays_inserted(spark
         late = pages(past(issued), *[f"{lot} {CONTRACT} R$ {price}" for lot in (LOT_1, LOT_2)])
         folder = data_folder(tmp_path / issued, catalog_lots=stored, document_pages=late)
         merged = documents.upsert_late_catalogs(spark, folder, str(tmp_path / "out"))
-        assert tuples(merged, "lote", "outcome", "valor_minimo") == [(LOT_1, "updated", price), (LOT_2, "inserted", price)]
+        expected = [(LOT_1, "updated", price), (LOT_2, "inserted", price)]
+        assert tuples(merged, "lote", "outcome", "valor_minimo") == expected

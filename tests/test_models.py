@@ -69,7 +69,8 @@ def test_predictions_for_later_lots_beat_the_best_constant(spark, bids, tmp_path
     past.to_parquet(tmp_path / "winning_bids.parquet")
     coming.to_parquet(tmp_path / "current_catalog.parquet")
     scored = learning.predict_current_lots(spark, str(tmp_path)).toPandas().merge(coming, on="row_no")
-    assert (scored.predicted_ratio - scored.ratio).abs().mean() <= 0.85 * (scored.ratio - scored.ratio.median()).abs().mean()
+    of_best_constant = (scored.ratio - scored.ratio.median()).abs().mean()
+    assert (scored.predicted_ratio - scored.ratio).abs().mean() <= 0.85 * of_best_constant
 
 
 def test_the_newest_bids_count_and_neither_a_bidding_war_nor_a_zero_bid_misleads(spark, tmp_path):
@@ -77,7 +78,8 @@ def test_the_newest_bids_count_and_neither_a_bidding_war_nor_a_zero_bid_misleads
         lot = {"source_file_resultado": f"1234567{issued}000000.pdf", "descricao": text, "valor_minimo": 100.0}
         return [lot | {"lance": amount} for amount in amounts]
 
-    past = sales("20250101", "ANEL DE PRATA", *[120.0] * 40, 1e7, 0.0) + sales("20300101", "MOEDA DE OURO", *[500.0] * 40)
+    past = sales("20250101", "ANEL DE PRATA", *[120.0] * 40, 1e7, 0.0)
+    past += sales("20300101", "MOEDA DE OURO", *[500.0] * 40)
     folder = data_folder(tmp_path, winning_bids=past, current_catalog=[past[0], past[-1]])
     predicted = tuples(learning.predict_current_lots(spark, folder), "row_no", "predicted_ratio")
     assert predicted == [(1, pytest.approx(1.2, rel=0.03)), (2, pytest.approx(5, rel=0.03))]

@@ -119,7 +119,8 @@ def test_pairing_equals_a_left_join(spark, either_task_size, row_id):
 
 def test_a_key_with_many_pairs_is_spread_although_both_sides_are_small(spark):
     left, right = (spark.range(3000).select(F.col("id").alias(name), (F.col("id") < 0).alias("key")) for name in "ab")
-    tasks = pair_with(left, right, ["key"], ["b"], ["a"]).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(left.a * right.b))
+    pairs = pair_with(left, right, ["key"], ["b"], ["a"])
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(left.a * right.b))
     _, counts, sums = zip(*tasks.collect())
     assert (sum(counts), sum(sums)) == (3000**2, sum(range(3000)) ** 2)
     assert max(counts) < 3000**2 / 4

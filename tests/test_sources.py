@@ -90,7 +90,8 @@ def test_a_large_csv_table_is_labelled_in_several_tasks(spark, tmp_path):
 @pytest.mark.parametrize("suffix", ["parquet", "csv"])
 def test_undeclared_listing_columns_give_keys_and_places(spark, tmp_path, suffix):
     listing = {"item.no": ["0290 45-3"], "siglaUf": ["MG"], "source_uf": ["SP"], "codigoCidade": [28]}
-    (pq.write_table if suffix == "parquet" else pyarrow.csv.write_csv)(pa.table(listing), tmp_path / f"listings.{suffix}")
+    write = pq.write_table if suffix == "parquet" else pyarrow.csv.write_csv
+    write(pa.table(listing), tmp_path / f"listings.{suffix}")
     catalog = [{"lote": lot, "contrato": "C.1", "history_file_id": "7"} for lot in ("0290.45-3", "unlisted")]
     folder = data_folder(tmp_path, current_catalog=catalog)
     save(tmp_path, {"map.csv": "file_id,uf,cidade\n7,RJ,LAGOA\n7,BA,LATER\n"})
@@ -116,7 +117,7 @@ def test_valid_json_gives_its_rows_at_any_depth_and_malformed_json_does_not(spar
         responses.append({"endpoint": "periodos", "body": f'[{{"inicio": "2026-01-01", "other": {records}}}]'})
     folder = data_folder(tmp_path, result_payloads=payloads, listing_snapshots=snapshots, api_responses=responses)
 
-    assert tuples(collection.load_result_index(spark, folder), "file_id") == [(f"{number:020d}",) for number in range(3)]
+    assert tuples(collection.load_result_index(spark, folder), "file_id") == [(digit.zfill(20),) for digit in "012"]
     assert collection.harvest_result_files(spark, folder).count() == 6
     assert collection.load_periods(spark, folder).count() == 3
     for job in (collection.load_listing_snapshots, collection.load_listing_pages):
@@ -131,10 +132,12 @@ def test_a_city_from_one_crawl_outlasts_the_next(spark, tmp_path):
         folder = data_folder(tmp_path / "in", api_responses=responses, cities=known)
         return tuples(collection.refresh_cities(spark, folder, str(tmp_path / "out")), "codigo", "nome", "outcome")
 
-    first = crawl({"codigo": 1, "nome": "VILA"}, {"codigo": 2, "nome": "Vila"}, {"codigo": 4}, {"codigo": "4", "nome": "X"})
-    assert first == [("1", "VILA", "unchanged"), ("2", "Vila", "updated"), ("3", "VILA", "unseen"), ("4", "X", "inserted")]
+    first = crawl(*[{"codigo": code, "nome": name} for code, name in [(1, "VILA"), (2, "Vila"), (4, None), ("4", "X")]])
+    assert first[:2] == [("1", "VILA", "unchanged"), ("2", "Vila", "updated")]
+    assert first[2:] == [("3", "VILA", "unseen"), ("4", "X", "inserted")]
+    expected = [*[(*city[:2], "unseen") for city in first], ("5", None, "inserted")]
     for _ in range(2):
-        assert crawl({"codigo": 5}, {"codigo": ""}) == [*[(*city[:2], "unseen") for city in first], ("5", None, "inserted")]
+        assert crawl({"codigo": 5}, {"codigo": ""}) == expected
 
 
 def test_catalog_exports_read_as_pythons_csv_module_reads_them(spark, test_data):

@@ -115,7 +115,7 @@ def test_state_partitions_follow_the_parameter_or_else_the_session(spark, folder
         (jobs.stream_listing_activity, ["listings"]),
     ],
 )
-def test_a_resumed_replay_takes_in_the_files_that_its_table_has_gained(spark, test_data, stored, tmp_path, job, growing):
+def test_a_resumed_replay_takes_in_what_its_table_has_gained(spark, test_data, stored, tmp_path, job, growing):
     source = test_data / "sf0.01"
     if "winning_bids" not in growing:
         shutil.copy(source / "winning_bids.parquet", tmp_path)
