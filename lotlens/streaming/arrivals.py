@@ -1,10 +1,10 @@
 """Input tables as streams."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotlens import filesystem
 from lotlens.schemas import INPUTS
@@ -39,17 +39,15 @@ def checkpoint_of(folder: str) -> str:
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, when the key first arrives.
+    """One row per key, in the batch in which the key first arrives. Needs the output mode ``update``.
 
-    Spark's streaming deduplication shuffles every copy of a row to one task. Dropping the repeats
-    within each Arrow batch first keeps a much-repeated row from swamping that task.
+    Spark's streaming deduplication shuffles every copy of a row to one task. An aggregate drops the
+    repeats within each task first. A key is new if all its rows so far bear the same batch's time.
     """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates(list(keys))
+    values = [F.any_value(name).alias(name) for name in stream.columns if name not in keys]
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *values)
+    return sightings.where("_is_new").select(stream.columns)
 
 
 def _topped_up(landing: str, rows: DataFrame, files: int) -> DataFrame:

@@ -59,20 +59,28 @@ def buyer_totals(winning_bids: DataFrame, folder: str) -> LiveTable:
     Each bid gives two events: the win, and an attendance that has only buyer and auction. Letting
     each event through once counts distinct auctions without keeping a set for any buyer.
     """
+    table = KeyedTable(winning_bids.sparkSession, f"{folder}/table", ["buyer"])
+    is_win = F.col("lance").isNotNull()
+    # What one event adds to each total, and how two amounts combine.
+    totals = {
+        "wins": (is_win.cast("long"), F.sum),
+        "lance_total": (F.col("lance"), F.sum),
+        "max_lance": (F.col("lance"), F.max),
+        "auctions": ((~is_win).cast("long"), F.sum),
+    }
+
+    def store(new_events: DataFrame, batch: int) -> None:
+        amounts = new_events.select("buyer", *[added.alias(name) for name, (added, _) in totals.items()])
+        if batch > 0:
+            amounts = amounts.unionByName(table.read(batch - 1, among=new_events.select("buyer").distinct()))
+        combined = [combine(name).alias(name) for name, (_, combine) in totals.items()]
+        table.upsert(amounts.groupBy("buyer").agg(*combined), batch)
+
     bids = issued_bids(winning_bids.dropna(subset=[BUYER]))
     win_and_attendance = F.explode(F.array(F.struct("lote", "lance"), F.lit(None))).alias("win")
     events = bids.select(F.upper(BUYER).alias("buyer"), "auction", win_and_attendance)
-    totals = (
-        first_sightings(events.select("buyer", "auction", "win.*"), ["buyer", *LOT, "lance"])
-        .groupBy("buyer")
-        .agg(
-            F.count("lance").alias("wins"),
-            F.sum("lance").alias("lance_total"),
-            F.max("lance").alias("max_lance"),
-            F.count_if(F.col("lance").isNull()).alias("auctions"),
-        )
-    )
-    return _upserted(totals, ["buyer"], folder)
+    new = first_sightings(events.select("buyer", "auction", "win.*"), ["buyer", *LOT, "lance"])
+    return LiveTable(_each_batch(new, folder, _staged(store)), table.read)
 
 
 def listing_activity(listings: DataFrame, folder: str, window: str = "6 hours") -> LiveTable:
@@ -106,8 +114,7 @@ def bargain_alerts(
     compared = costed.join(F.broadcast(stage(_benchmarks(winning_bids))), "gold_purity")
     cheap = (F.col("valor_num") > 0) & (F.col("cost_per_g") <= F.col("benchmark_per_g") * share)
     alerts = first_sightings(compared.where(cheap).select(*offer, "cost_per_g", "benchmark_per_g"), offer)
-    writer = _writer(alerts, folder).format("parquet").option("path", f"{folder}/table")
-    return LiveTable(writer, lambda: listings.sparkSession.read.schema(alerts.schema).parquet(f"{folder}/table"))
+    return _upserted(alerts, offer, folder)
 
 
 def sale_status(catalog_lots: DataFrame, winning_bids: DataFrame, folder: str) -> LiveTable:
@@ -170,12 +177,9 @@ def _upserted(changes: DataFrame, keys: Sequence[str], folder: str) -> LiveTable
     return LiveTable(_each_batch(changes, folder, table.upsert), table.read)
 
 
-def _writer(stream: DataFrame, folder: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", checkpoint_of(folder))
-
-
 def _each_batch(changes: DataFrame, folder: str, store: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    return _writer(changes, folder).outputMode("update").foreachBatch(store)
+    writer = changes.writeStream.option("checkpointLocation", checkpoint_of(folder))
+    return writer.outputMode("update").foreachBatch(store)
 
 
 def _staged(store: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
