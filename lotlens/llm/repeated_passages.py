@@ -22,7 +22,7 @@ from lotlens.llm.documents import text_bytes
 from lotlens.llm.segments import HAS_EARLIER, HAS_LATER, UNSETTLED, Segment, anchored_runs, findings
 from lotlens.llm.tasks import each_value, in_pieces, portions, small_batches
 from lotlens.scale.joins import lookup
-from lotlens.scale.scratch import stage
+from lotlens.scale.scratch import release_shuffle_files, stage
 
 _PORTION_BYTES = 1 << 17
 _BATCH_BYTES = 2 << 20
@@ -70,19 +70,21 @@ def remove_repeats(
 
 def _all_findings(texts: DataFrame, width: int, share_bytes: int) -> DataFrame:
     pieces = texts.where(F.length("data") >= width).select(*_DOCUMENT, F.lit(0).cast("long").alias("piece"), "data")
-    passes = []
+    # While pieces are whole texts, their constant start would only keep Spark from reusing a partitioning.
+    key, passes = _DOCUMENT, []
     for number in count():
         anchor_bytes = min(max(width * (2 * number + 1) // 4, 1), width)
         # Once the anchor is the window, each share leaves one copy. Growing shares also outlast hash collisions.
-        segments = _shared_segments(pieces, width, anchor_bytes, share_bytes << max(number - 2, 0))
+        segments = _shared_segments(pieces, key, width, anchor_bytes, share_bytes << max(number - 2, 0))
         passes.append(stage(_compared(segments, width)))
+        release_shuffle_files(texts.sparkSession)
         unsettled = passes[-1].where(F.col("kind") == UNSETTLED)
         if unsettled.isEmpty():
             return reduce(DataFrame.union, passes)
-        pieces = unsettled.select(*_DOCUMENT, F.col("start").alias("piece"), "data")
+        key, pieces = _PIECE, unsettled.select(*_DOCUMENT, F.col("start").alias("piece"), "data")
 
 
-def _shared_segments(pieces: DataFrame, width: int, anchor_bytes: int, share_bytes: int) -> DataFrame:
+def _shared_segments(pieces: DataFrame, key: list[str], width: int, anchor_bytes: int, share_bytes: int) -> DataFrame:
     """The segments whose anchor stands in more than one place. A ``piece`` is named by its start in the document."""
 
     def find_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +94,7 @@ def _shared_segments(pieces: DataFrame, width: int, anchor_bytes: int, share_byt
                 names = [*_PIECE, "start", "windows", "anchor", "hits"]
                 yield pa.record_batch([*batch.select(_PIECE).take(rows).columns, *described], names)
 
-    def cut_segments(doc: int, content: int, piece: int, data: bytes, twin: bool, wanted: list[dict]) -> Iterator[tuple]:
+    def cut_segments(doc: int, content: int, piece: int, data: bytes, twin: bool, wanted: list) -> Iterator[tuple]:
         for run in wanted:
             start, windows, *routing = run.values()
             yield doc, content, piece + start, data[start : start + windows + width - 1], *routing, twin
@@ -102,9 +104,10 @@ def _shared_segments(pieces: DataFrame, width: int, anchor_bytes: int, share_byt
     anchors = runs.groupBy("anchor").agg(shares, F.sum("hits").alias("places")).where(F.col("places") > 1)
     share = F.pmod(F.xxhash64(*_PIECE, "start"), "shares").alias("share")
     run = F.struct("start", "windows", "anchor", share, "hits", (F.col("shares") > 1).alias("partial"))
-    wanted = lookup(runs, anchors, ["anchor"], "inner").groupBy(_PIECE).agg(F.collect_set(run).alias("wanted"))
-    distinct = pieces.groupBy(_PIECE).agg(F.any_value("data").alias("data"), (F.count("*") > 1).alias("twin"))
-    return _mapped(distinct.join(wanted, _PIECE), cut_segments, _SEGMENTS)
+    wanted = lookup(runs, anchors, ["anchor"], "inner").groupBy(key).agg(F.collect_set(run).alias("wanted"))
+    one_copy = [F.any_value(name).alias(name) for name in ("piece", "data") if name not in key]
+    distinct = pieces.groupBy(key).agg(*one_copy, (F.count("*") > 1).alias("twin"))
+    return _mapped(distinct.join(wanted, key), cut_segments, _SEGMENTS)
 
 
 def _compared(segments: DataFrame, width: int) -> DataFrame:
