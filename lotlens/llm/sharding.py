@@ -6,7 +6,7 @@ that still fits. Splits are decided on sums per prefix, ten bits to a pass; the
 when they are written. The directory is paged by those passes, so one deep bucket does not double it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -79,33 +79,46 @@ def _placed(rows: DataFrame, hashed: str, bucket: str, max_bytes: int) -> tuple[
 
 
 def _directory(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
-    """Pages of ``slot`` and ``bucket``, by the number of hash bits that index them."""
+    """Pages of ``slot`` and ``bucket``, by the number of hash bits that index them.
+
+    A page is as deep as its deepest bucket, and a shallower one fills all slots that start with its prefix.
+    """
     pages = {}
     for reach in range(_BITS_PER_PASS, _HASH_BITS + 1, _BITS_PER_PASS):
-        sizes = sizes.withColumn("cell", _prefix("hash", reach))
-        cells, unsettled = stage(_split(sizes, reach, max_bytes)), F.col("bucket").isNull()
-        depth, remaining = cells.agg(F.max("bucket.depth"), F.count_if(unsettled)).first()
-        if depth is not None or not remaining:
-            slot = F.shiftright("cell", reach - (depth or 0)).alias("slot")
-            pages[depth or 0] = stage(cells.where(~unsettled).select(slot, "bucket").distinct())
-        if not remaining:
+        sizes = sizes.withColumn("prefix", _prefix("hash", reach))
+        buckets = stage(_split(sizes, reach, max_bytes))
+        settled, oversized = buckets.where("settled").drop("settled"), buckets.where(~F.col("settled"))
+        (depth,), finished = settled.agg(F.max("depth")).first(), oversized.isEmpty()
+        if depth is not None or finished:
+            width = F.pow(2, (depth or 0) - F.col("depth")).cast("long")
+            slots = F.sequence(F.col("prefix") * width, (F.col("prefix") + 1) * width - 1)
+            pages[depth or 0] = stage(settled.select(F.explode(slots).alias("slot"), F.struct("*").alias("bucket")))
+        if finished:
             break
-        sizes = stage(lookup(sizes, cells.where(unsettled).select("cell"), ["cell"], "left_semi"))
+        sizes = stage(lookup(sizes, oversized.select("prefix"), ["prefix"], "left_semi"))
     return pages
 
 
 def _split(sizes: DataFrame, reach: int, max_bytes: int) -> DataFrame:
-    """For each ``cell``, a prefix of ``reach`` bits, the first ``bucket`` on the way to it that needs no split."""
-    cells = sizes.groupBy("cell").agg(
-        F.sum("bytes").alias("bytes"), F.count("*").alias("rows"), F.min("hash").alias("low"), F.max("hash").alias("high")
+    """Split as far as ``reach`` bits: the buckets that result, and whether each is ``settled`` or must split on."""
+    totals = {"bytes": F.sum("bytes"), "rows": F.sum("rows"), "low": F.min("low"), "high": F.max("high")}
+    named = [total.alias(name) for name, total in totals.items()]
+    single = sizes.withColumns({"rows": F.lit(1), "low": F.col("hash"), "high": F.col("hash")})
+    shallowest = reach - _BITS_PER_PASS + 1 if reach > _BITS_PER_PASS else 0
+    deepest = single.groupBy("prefix").agg(*named)
+    ways = deepest.withColumn("depth", F.explode(F.sequence(F.lit(shallowest), F.lit(reach))))
+    possible = ways.groupBy("depth", _without_last(F.col("prefix"), reach - F.col("depth")).alias("prefix")).agg(*named)
+
+    def is_settled(of: Mapping[str, Column]) -> Column:
+        return (of["bytes"] <= max_bytes) | (of["low"] == of["high"])
+
+    siblings = Window.partitionBy("depth", F.shiftright("prefix", 1))
+    parent_splits = (F.col("depth") == 0) | ~is_settled({name: total.over(siblings) for name, total in totals.items()})
+    settled = is_settled({name: F.col(name) for name in totals})
+    judged = possible.withColumns({"settled": settled, "made": parent_splits})
+    return judged.where(F.col("made") & (F.col("settled") | (F.col("depth") == reach))).select(
+        "depth", "prefix", F.col("bytes").alias("shard_bytes"), F.col("rows").alias("shard_rows"), "settled"
     )
-    depth = F.explode(F.sequence(F.lit(reach - _BITS_PER_PASS), F.lit(reach)))
-    ways = cells.withColumn("depth", depth).withColumn("prefix", _without_last(F.col("cell"), reach - F.col("depth")))
-    inside = Window.partitionBy("depth", "prefix")  # at most 2 ** _BITS_PER_PASS cells
-    size, count = F.sum("bytes").over(inside), F.sum("rows").over(inside)
-    settled = (size <= max_bytes) | (F.min("low").over(inside) == F.max("high").over(inside))
-    bucket = F.when(settled, F.struct("depth", "prefix", size.alias("shard_bytes"), count.alias("shard_rows")))
-    return ways.select("cell", bucket.alias("bucket")).groupBy("cell").agg(F.min("bucket").alias("bucket"))
 
 
 def _prefix(hashed: str, depth: int) -> Column:
