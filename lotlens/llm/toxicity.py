@@ -8,25 +8,28 @@ into a probability. Threshold and curve are calibrated on texts that the diction
 import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lotlens.llm import compression
 from lotlens.llm.compression import LEVELS, Dictionaries, Savings
 from lotlens.llm.documents import text_bytes, unused_name
 from lotlens.llm.sampling import bounded_sample
-from lotlens.llm.tasks import each_value, share
+from lotlens.llm.tasks import each_row, each_value, share
 from lotlens.scale.scratch import stage
 
 _PACKERS = (compression.cover_trained, compression.verbatim)
 _FOLDS = 4
 _RIDGE = 0.05
 _NEWTON_STEPS = 30
+_TRIAL = "fold int, packer int, toxic binary, ordinary binary, reaching array<long>"
 
 # Added to a text's windows, so that very short texts are judged alike.
 _SHORT_TEXT = 100
@@ -68,8 +71,8 @@ def fit_toxicity(
 
     is_toxic = marks.to_numpy() == 1
     weights = np.where(is_toxic, sizes.get(1, 0), sizes.get(0, 0)) / np.bincount(is_toxic)[is_toxic.astype(int)]
-    split = [list(map(sys.intern, chain.from_iterable(compression.windows(text)))) for text in each_value(texts)]
-    return _calibrated(split, is_toxic, weights * len(weights) / max(weights.sum(), 1), dictionary_bytes)
+    trials = _trials(docs.sparkSession, texts.to_pylist(), is_toxic, dictionary_bytes)
+    return _calibrated(trials, is_toxic, weights * len(weights) / max(weights.sum(), 1))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -96,31 +99,50 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5) ->
     return with_toxicity(docs, model, score).where(F.col(score) < min_score).drop(score)
 
 
-def _calibrated(texts: Sequence[list[str]], is_toxic: np.ndarray, weights: np.ndarray, size: int) -> ToxicityModel:
+def _trials(spark: SparkSession, sample: list[bytes], is_toxic: np.ndarray, size: int) -> list[Row]:
+    """Per ``fold`` and ``packer``: dictionaries trained without that fold, and the levels that its texts reach.
+
+    Each fold is a task. One more fold than there are leaves nothing out, and gives the final dictionaries.
+    """
+    shared = share(spark, sample)
+
+    def trials_without(fold: int) -> Iterator[dict]:
+        texts = [list(map(sys.intern, chain.from_iterable(compression.windows(text)))) for text in shared.value]
+        unseen, fresh = _in_fold(len(texts), fold), list(compression.fresh_windows(texts))
+        counts = [Counter(chain.from_iterable(compress(fresh, side & ~unseen))) for side in (is_toxic, ~is_toxic)]
+        frequent = Counter(chain.from_iterable(compress(texts, ~is_toxic & ~unseen))).most_common()
+        toxic, ordinary = compression.typical_windows(*counts), [window for window, _ in frequent]
+        for packer, pack in enumerate(_PACKERS):
+            dictionaries = compression.train_dictionaries(toxic, ordinary, size, pack)
+            reaching = _reaching(Savings(dictionaries), ([text] for text in compress(texts, unseen)))
+            yield {"fold": fold, "packer": packer, **asdict(dictionaries), "reaching": reaching.ravel().tolist()}
+
+    def try_folds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(trials_without(row["id"])), schema) for row in each_row(batches))
+
+    schema = to_arrow_schema(StructType.fromDDL(_TRIAL))
+    trials = spark.range(0, _FOLDS + 1, numPartitions=_FOLDS + 1).mapInArrow(try_folds, _TRIAL).collect()
+    shared.destroy()
+    return trials
+
+
+def _calibrated(trials: Sequence[Row], is_toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     """Choose the kind of dictionary, the threshold and the curve with the least cross-validated log loss."""
-    fresh = list(compression.fresh_windows(texts))
-
-    def typical(used: np.ndarray) -> tuple[list[str], list[str]]:
-        toxic, ordinary = (Counter(chain.from_iterable(compress(fresh, used & side))) for side in (is_toxic, ~is_toxic))
-        frequent = Counter(chain.from_iterable(compress(texts, used & ~is_toxic))).most_common()
-        return compression.typical_windows(toxic, ordinary), [window for window, _ in frequent]
-
-    reaching = {pack: np.zeros((len(texts), LEVELS)) for pack in _PACKERS}
-    for fold in range(_FOLDS):
-        unseen = np.arange(len(texts)) % _FOLDS == fold
-        chosen = typical(~unseen)
-        for pack in _PACKERS:
-            savings = Savings(compression.train_dictionaries(*chosen, size, pack))
-            reaching[pack][unseen] = _reaching(savings, ([text] for text in compress(texts, unseen)))
-
-    trials = {
-        (pack, threshold): _fitted_curve(_features(reaching[pack], threshold), is_toxic, weights)
-        for pack in _PACKERS
+    reaching = np.zeros((len(_PACKERS), len(is_toxic), LEVELS))
+    for trial in trials:
+        reaching[trial.packer, _in_fold(len(is_toxic), trial.fold)] = np.reshape(trial.reaching, (-1, LEVELS))
+    fits = {
+        (packer, threshold): _fitted_curve(_features(reaching[packer], threshold), is_toxic, weights)
+        for packer in range(len(_PACKERS))
         for threshold in range(1, LEVELS)
     }
-    pack, threshold = min(trials, key=lambda trial: trials[trial][1])
-    dictionaries = compression.train_dictionaries(*typical(np.ones(len(texts), bool)), size, pack)
-    return ToxicityModel(dictionaries, threshold, trials[pack, threshold][0])
+    packer, threshold = min(fits, key=lambda choice: fits[choice][1])
+    final = next(trial for trial in trials if (trial.fold, trial.packer) == (_FOLDS, packer))
+    return ToxicityModel(Dictionaries(bytes(final.toxic), bytes(final.ordinary)), threshold, fits[packer, threshold][0])
+
+
+def _in_fold(count: int, fold: int) -> np.ndarray:
+    return np.arange(count) % _FOLDS == fold
 
 
 def _fitted_curve(features: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
