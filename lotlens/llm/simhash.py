@@ -4,6 +4,9 @@ Cut the 64 bits into blocks. Fingerprints that differ in at most r bits agree in
 so for one choice of blocks, a *mask*, they are equal. Each mask deals the distinct fingerprints
 into shards, each shard is stored as BK-trees, and a fingerprint probes only the trees of its own
 shards. No link is missed. Tasks pass on just enough links to connect what they found.
+
+A huge group of near copies crowds its shards, which are then stored in parts. Searching within the
+parts already connects most of the group, and only those outside it go on to probe the other parts.
 """
 
 import math
@@ -28,6 +31,7 @@ from lotlens.scale.scratch import stage
 _BITS = 64
 _SEED = 42
 _NODE_BYTES = 16
+_SHARD = ["mask", "shard"]
 
 # Masks are made wide enough for a tree of unrelated fingerprints to have at most about this many nodes.
 _TREE_NODES = 256
@@ -97,12 +101,17 @@ def spanning_links(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFr
             linked, signed = heads != np.arange(len(values)), values.view(np.int64)
             yield pa.record_batch({"a": signed[linked], "b": signed[heads[linked]]})
 
-    # Each part of a shard probes its own trees and those of the parts after it.
-    later_parts = F.explode(F.sequence("part", F.col("parts") - 1)).alias("part")
-    probes = trees.select("mask", "shard", later_parts, F.col("nodes").alias("probes"))
-    small = count * len(masks) * _NODE_BYTES <= settings.broadcast_bytes
-    meetings = probes.join(F.broadcast(trees) if small else trees, ["mask", "shard", "part"])
-    return meetings.select("mask", "nodes", "edges", "probes").mapInArrow(search_trees, "a long, b long")
+    def links_of(probes: DataFrame) -> DataFrame:
+        small = count * len(masks) * _NODE_BYTES <= settings.broadcast_bytes
+        meetings = probes.join(F.broadcast(trees) if small else trees, [*_SHARD, "part"])
+        return meetings.select("mask", "nodes", "edges", "probes").mapInArrow(search_trees, "a long, b long")
+
+    within_parts = links_of(trees.select(*_SHARD, "part", F.col("nodes").alias("probes")))
+    crowded = trees.where(F.col("parts") > 1)
+    if crowded.isEmpty():
+        return within_parts
+    within_parts = stage(within_parts)
+    return within_parts.union(links_of(_outsiders(crowded, connected_components(within_parts), settings.shard_size)))
 
 
 def _verdicts(docs: DataFrame, settings: SimHash) -> DataFrame:
@@ -152,14 +161,31 @@ def _shard_trees(distinct: DataFrame, masks: list[int], shards: int, shard_size:
 
     masked = distinct.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
     dealt = masked.withColumn("shard", F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), shards))
-    sizes = dealt.groupBy("mask", "shard").agg(F.ceil(F.count("*") / shard_size).alias("parts"))
-    parted = lookup(dealt, stage(sizes.where(F.col("parts") > 1)), ["mask", "shard"]).fillna({"parts": 1})
+    sizes = dealt.groupBy(_SHARD).agg(F.ceil(F.count("*") / shard_size).alias("parts"))
+    parted = lookup(dealt, stage(sizes.where(F.col("parts") > 1)), _SHARD).fillna({"parts": 1})
     part = F.pmod(F.xxhash64("mask", "fingerprint"), "parts").alias("part")
-    gathered = parted.groupBy("mask", "shard", "parts", part).agg(F.collect_list("fingerprint").alias("members"))
+    gathered = parted.groupBy(*_SHARD, "parts", part).agg(F.collect_list("fingerprint").alias("members"))
     schema = "mask long, shard long, parts long, part long, nodes array<long>, edges array<long>"
     return gathered.mapInArrow(grow_trees, schema)
 
 
+def _outsiders(crowded: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+    """Blocks of ``probes`` for every part of a shard: the shard's members outside its largest component so far.
+
+    A link that joins two components has at least one end among them.
+    """
+    listed = crowded.select(*_SHARD, "parts", F.explode("nodes").alias("node"))
+    members = stage(lookup(listed, components, ["node"]))
+    sizes = members.groupBy(*_SHARD, "component").agg(F.count("*").alias("all"), F.count("component").alias("linked"))
+    blocks = F.ceil((F.sum("all") - F.max("linked")) / block_size).alias("blocks")
+    largest = stage(sizes.groupBy(_SHARD).agg(F.max_by("component", "linked").alias("largest"), blocks))
+    outside = lookup(members, largest, _SHARD).where(F.coalesce(F.col("component") != F.col("largest"), F.lit(True)))
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    probes = outside.groupBy(*_SHARD, "parts", block).agg(F.collect_list("node").alias("probes"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    return probes.select(*_SHARD, every_part, "probes").repartition(*_SHARD, "part")
+
+
 def _unite(heads: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the sets of each ``left`` and ``right`` member; ``heads`` names every member's smallest companion."""
     while (apart := heads[left] != heads[right]).any():
