@@ -7,6 +7,7 @@ Vectors meet only those of their own length, and other columns are ignored.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from lotlens.llm.hnsw import Graph
 from lotlens.llm.tasks import each_row, list_column, ranges
 from lotlens.scale.joins import salted_lookup
 from lotlens.scale.ordering import top_per_key
-from lotlens.scale.scratch import stage
+from lotlens.scale.scratch import release_shuffle_files, stage
 
 _QUERY_BLOCK = 256
 
@@ -79,18 +80,22 @@ def search(index: DataFrame, queries: DataFrame, count: int = 10, settings: Hnsw
     smaller ID. A query never finds its own ID, gets fewer rows if there are fewer candidates, and
     shares its list with other queries of that ID. An empty index or no queries give no rows.
     """
-    return _nearest(index, queries, count, max(settings.search_beam, count + 1))
+    return _nearest(index, queries, count, max(settings.search_beam, count + 1), settings.shard_values)
 
 
 def recall(index: DataFrame, queries: DataFrame, count: int = 10, settings: Hnsw = Hnsw()) -> float:
     """The share of the true nearest neighbours, by brute force in every shard, that ``search`` finds."""
     found = search(index, queries, count, settings).select("query_id", "vec_id", F.lit(1).alias("found")).distinct()
-    checked = _nearest(index, queries, count, None).join(found, ["query_id", "vec_id"], "left")
+    checked = _nearest(index, queries, count, None, settings.shard_values).join(found, ["query_id", "vec_id"], "left")
     return checked.agg(F.coalesce(F.try_divide(F.count("found"), F.count("*")), F.lit(1.0))).first()[0]
 
 
-def _nearest(index: DataFrame, queries: DataFrame, count: int, beam: int | None) -> DataFrame:
-    """Each task gets a shard's graph and then, one block after another, all queries of that length."""
+def _nearest(index: DataFrame, queries: DataFrame, count: int, beam: int | None, wave_values: int) -> DataFrame:
+    """Each task gets a shard's graph and then, one block after another, the queries of that length.
+
+    Every query is sent to every shard, so the queries go in waves of one shard's size. A wave then
+    shuffles no more than twice the index.
+    """
 
     def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -104,21 +109,33 @@ def _nearest(index: DataFrame, queries: DataFrame, count: int, beam: int | None)
                 for query_id, point in zip(row["ids"][:, None], points[:, None]):
                     yield _answers(shard, graph, query_id, point, every_node, count)
 
+    def best_answers(wave: DataFrame) -> DataFrame:
+        asked = salted_lookup(wave, shards, ["length"], ["block"]).select(
+            "length",
+            F.explode("shards").alias("shard"),
+            F.col("rows.vec_id").alias("ids"),
+            F.flatten("rows.embedding").alias("vectors"),
+            F.lit(True).alias("asks"),
+        )
+        work = index.withColumn("asks", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+        ordered = work.repartition(index.count() + 1, "length", "shard").sortWithinPartitions("length", "shard", "asks")
+        return ranked(ordered.mapInArrow(search_shards, "query_id long, vec_id long, score double"))
+
+    def ranked(answers: DataFrame) -> DataFrame:
+        best = top_per_key(answers, ["query_id"], ["score", "vec_id"], count, "rank")
+        return best.select("query_id", "rank", "vec_id", "score")
+
     dealt, _ = _dealt(_usable(queries), F.ceil(F.count("*") / _QUERY_BLOCK), "block")
-    blocks = dealt.groupBy("length", "block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows"))
+    blocks = stage(dealt.groupBy("length", "block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows")))
     shards = stage(index.groupBy("length").agg(F.collect_list("shard").alias("shards")))
-    asked = salted_lookup(blocks, shards, ["length"], ["block"]).select(
-        "length",
-        F.explode("shards").alias("shard"),
-        F.col("rows.vec_id").alias("ids"),
-        F.flatten("rows.embedding").alias("vectors"),
-        F.lit(True).alias("asks"),
-    )
-    work = index.withColumn("asks", F.lit(False)).unionByName(asked, allowMissingColumns=True)
-    ordered = work.repartition(index.count() + 1, "length", "shard").sortWithinPartitions("length", "shard", "asks")
-    answers = ordered.mapInArrow(search_shards, "query_id long, vec_id long, score double")
-    merged = top_per_key(answers, ["query_id"], ["score", "vec_id"], count, "rank")
-    return merged.select("query_id", "rank", "vec_id", "score")
+    waves = blocks.agg(F.ceil(F.sum(F.size("rows") * F.col("length")) / wave_values)).first()[0] or 1
+    if waves == 1:
+        return best_answers(blocks)
+    found = []
+    for wave in range(waves):
+        found.append(stage(best_answers(blocks.where(F.col("block") % waves == wave))))
+        release_shuffle_files(index.sparkSession)
+    return ranked(reduce(DataFrame.union, found))
 
 
 def _answers(

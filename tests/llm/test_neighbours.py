@@ -18,7 +18,8 @@ def vectors(spark, rows, kind="float"):
 @pytest.mark.parametrize("clusters", [1, 60])
 def test_a_graph_finds_nearly_all_true_neighbours(clusters):
     random, settings = np.random.default_rng(0), Hnsw()
-    points = random.normal(size=(4100, 64)) + 20 * random.normal(size=(clusters, 64))[random.integers(clusters, size=4100)]
+    centres = 20 * random.normal(size=(clusters, 64))
+    points = random.choice(centres, 4100) + random.normal(size=(4100, 64))
     queries, points = points[:100], points[100:]
     graph = Graph.build(points, settings.links, settings.build_beam, random)
     assert [layer.shape[1] for layer in graph.layers()[:3]] == [32, 16, 16]
@@ -36,12 +37,19 @@ def test_every_row_is_indexed_and_shards_are_merged(spark):
     assert recall(index, queries) > 0.95 > recall(index, queries, settings=Hnsw(search_beam=1))
 
 
+def test_queries_in_several_waves_get_the_same_answers(spark):
+    table = vectors(spark, enumerate(np.random.default_rng(2).normal(size=(700, 4)).tolist()))
+    index = build_index(table)
+    assert tuples(search(index, table, 3, Hnsw(shard_values=1000))) == tuples(search(index, table, 3))
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [1.0, 0.0]), (5, [1.0, 0.0, 0.0])]
+    usable = [(1, [1, 0]), (1, [1, 0]), (3, [1, 2]), (2, [1, -2]), (4, [1, 0]), (5, [1, 0, 0])]
     table = vectors(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     index = build_index(table)
-    assert tuples(search(index, table.where("vec_id not in (2, 3, 4)"))) == [(1, 1, 4, 0.0), (1, 2, 2, 2.0), (1, 3, 3, 2.0)]
+    found = search(index, table.where("vec_id not in (2, 3, 4)"))
+    assert tuples(found) == [(1, 1, 4, 0.0), (1, 2, 2, 2.0), (1, 3, 3, 2.0)]
     assert search(index, table.limit(0)).isEmpty()
     assert search(build_index(table.limit(0)), table).isEmpty()
 
