@@ -48,7 +48,7 @@ def declared_aliases(url: Column, tags: Column) -> Column:
 
     bases = F.transform(F.filter(tags, lambda tag: tag.ilike("base%")), lambda tag: _attribute(tag, "href"))
     base = F.coalesce(F.get(F.transform(bases, lambda link: resolved(url, link)), 0), url)
-    links = F.array_remove(F.transform(tags, target), "")
+    links = F.array_distinct(F.array_remove(F.transform(tags, target), ""))
     absolute = F.zip_with(F.array_repeat(base, F.size(links)), links, resolved)
     return F.array_distinct(F.array_compact(F.transform(absolute, address)))
 
@@ -69,12 +69,13 @@ def resolved(base: Column, link: Column) -> Column:
 
 
 def _without_dots(absolute_path: Column) -> Column:
-    def step(walked: Column, segment: Column) -> Column:
-        above = F.slice(walked, 1, F.greatest(F.size(walked) - 1, F.lit(1)))
-        return F.when(segment == "..", above).when(segment == ".", walked).otherwise(F.concat(walked, F.array(segment)))
+    def up_and_on(walked: Column, onward: Column) -> Column:
+        parent = F.left(walked, F.length(walked) - F.length(F.substring_index(walked, "/", -1)) - 1)
+        return F.concat(parent, onward)
 
-    segments = F.split(F.regexp_replace(absolute_path, r"/\.\.?\z", "$0/"), "/")
-    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    closed = F.regexp_replace(absolute_path, r"/\.\.?\z", "$0/")
+    stretches = F.split(F.regexp_replace(closed, r"/\.(?=/)", ""), r"/\.\.(?=/)")
+    return F.aggregate(stretches, F.lit(""), up_and_on)
 
 
 def _part(url: Column, number: int) -> Column:

@@ -35,9 +35,9 @@ def by_the_rules(page_id, url):
 
 def test_the_longest_fitting_rule_wins(spark):
     addresses = [
-        *["HTTP://WWW.Example.COM/en/x", "https://example.com/en/", "https://example.com/en", "https://example.com/EN/"],
+        *["HTTP://WWW.Example.COM/en/x", "http://example.com/en/", "http://example.com/en", "http://example.com/EN/"],
         *["https://notexample.com/en/", "https://awww.example.com/en/", "https://a.b.www.example.com/en/?q#f"],
-        *["http://x.net/es/a?b=/fr/", "http://x.net?/es/", "http://x.net#/es/", "http://x.net:80/es/", "http://net/fr/"],
+        *["http://x.net/es/a?b=/fr/", "ftp://x.net?/es/", "ftp://x.net#/es/", "ftp://x.net:80/es/", "ftp://net/fr/"],
         *["http://ÄX.com/Ä", "http://a.com", "x://y://z.com/", "://", "example.com/en/", "", None, None],
         "http://" + "a." * 100_000 + "net/fr/",
     ]
@@ -46,9 +46,11 @@ def test_the_longest_fitting_rule_wins(spark):
 
 
 def test_allow_wins_ties_and_unusable_rules_are_ignored(spark):
-    rules = [("block", "A.org", None), ("allow", "a.org", ""), ("block", None, "/"), ("block", "", "/"), ("?", "org", "/")]
+    unusable = [("block", None, "/"), ("block", "", "/"), ("?", "org", "/")]
+    rules = [("block", "A.org", None), ("allow", "a.org", ""), *unusable]
     pages = [(1, "http://a.org", ""), (2, "http://b.org/", "")]
-    assert tuples(judged(spark, pages, rules), "page_id", "rule", "verdict") == [(1, "a.org", "allow"), (2, None, "allow")]
+    found = tuples(judged(spark, pages, rules), "page_id", "rule", "verdict")
+    assert found == [(1, "a.org", "allow"), (2, None, "allow")]
 
 
 def test_blocks_reach_aliases_unless_a_rule_allows_them(spark):
@@ -76,7 +78,7 @@ def test_blocks_reach_aliases_unless_a_rule_allows_them(spark):
 
 def test_links_resolve_as_in_the_standard_library(spark):
     base = "http://a.org/b/c/d?q"
-    links = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y/../z#s", "#s", ".", "..", "../g", "../../../g", "/./g/../h", "x://y/"]
+    links = "g ./g g/ /g //g/h ?y g?y/../z#s #s . .. ../g ../../../g /./g/../h x://y/".split() + ["a/" * 300_000]
     expected = [re.sub(r"^\w+|#.*", "", urljoin(base, link)) for link in links]
     resolved = urls.address(urls.resolved(F.lit(base), F.col("value")))
     assert evaluate(spark, resolved, [*links, "mailto:x@a.org", None]) == [*expected, None, None]
