@@ -63,7 +63,8 @@ def test_decoding_gives_raw_bytes_or_null(spark, library, vocabulary):
 def test_job_gives_the_digests(spark, library, test_data):
     def digests(doc_id, text):
         ids = library.encode_ordinary(text)
-        return doc_id, len(ids), *(hashlib.sha256(form.encode()).hexdigest() for form in (" ".join(map(str, ids)), text))
+        forms = (" ".join(map(str, ids)), text)
+        return doc_id, len(ids), *(hashlib.sha256(form.encode()).hexdigest() for form in forms)
 
     docs = pq.read_table(test_data / "sf0.001" / "documents.parquet", columns=["doc_id", "text"]).to_pylist()
     found = jobs.tokenize_documents(spark, str(test_data / "sf0.001")).collect()

@@ -32,7 +32,8 @@ ROWS = [
 def by_brute_force(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
-        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
+        squeezed = re.sub(r"[\x20\x09-\x0D]", "", text or "")
+        groups[squeezed].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
     for squeezed, members in groups.items():
         members.sort(key=lambda member: member[:3])
         digest = hashlib.sha256(squeezed.encode()).hexdigest()

@@ -49,7 +49,8 @@ def test_weights_cycle_over_sources_by_code_point(spark):
 
 
 def test_a_deep_tree_meets_targets_that_are_reshared_twice_and_reruns_agree(spark):
-    counts, weights = {"tiny": 3, "small": 100, None: 250, "hot": 700}, {"tiny": 5.0, "small": 2.0, None: 2.0, "hot": 1.0}
+    counts = {"tiny": 3, "small": 100, None: 250, "hot": 700}
+    weights = {"tiny": 5.0, "small": 2.0, None: 2.0, "hot": 1.0}
     rows = [(number, "w " * (1 + number * 7 % 40), source) for source in counts for number in range(counts[source])]
     docs, table, deep = sourced(spark, rows), weighted(spark, *weights.items()), Mixing(fan_in=6)
     plan = plan_mix(docs, table, deep).collect()

@@ -44,8 +44,9 @@ def planted_corpus() -> list[tuple]:
         start = draw.randrange(len(source))
         shared = source[start : start + draw.randint(12, 30)]
         rows.append((number, f"{prose(number + 9, 5)}{shared}é{prose(number + 999, 3)}{common * (number % 3)}{number}"))
-    periodic = ["a" * 16, "b" * 17, "xyz" * 2000, "c" * 5000, "split between tw", "o documents here", "between two docu"]
-    return [*ODD_ROWS, *rows, *enumerate(periodic, 200), (None, common)]
+    periodic = ["a" * 16, "b" * 17, "xyz" * 2000, "c" * 5000]
+    straddling = ["split between tw", "o documents here", "between two docu"]
+    return [*ODD_ROWS, *rows, *enumerate(periodic + straddling, 200), (None, common)]
 
 
 @settings(max_examples=200, deadline=None, database=None)

@@ -49,7 +49,8 @@ def test_the_ordinary_dictionary_clears_words_that_contain_an_insult():
 
 
 def test_unseen_texts_are_told_apart(spark, model):
-    rows = [(number, (prose if number % 2 else insulting)(number, number % 300 + 30).upper()) for number in range(1000, 1200)]
+    kinds = (insulting, prose)
+    rows = [(number, kinds[number % 2](number, number % 300 + 30).upper()) for number in range(1000, 1200)]
     scores = tuples(with_toxicity(documents(spark, rows), model), "doc_id", "score")
     assert [score >= 0.5 for _, score in scores] == [number % 2 == 0 for number, _ in rows]
 
@@ -91,4 +92,4 @@ def test_held_out_labels_teach_nothing(spark, test_data):
     docs, labels = (jobs.read_table(spark, str(test_data / "sf0.001"), name) for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", F.expr("if(crc32(binary(string(doc_id))) % 5 = 0, 1 - toxic, toxic)"))
     one, other = jobs.toxicity_model(docs, labels), jobs.toxicity_model(docs.repartition(5), flipped)
-    assert (one.dictionaries, one.threshold, list(one.curve)) == (other.dictionaries, other.threshold, list(other.curve))
+    assert (one.dictionaries, one.threshold, *one.curve) == (other.dictionaries, other.threshold, *other.curve)
