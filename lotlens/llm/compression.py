@@ -24,9 +24,10 @@ _REMEMBERED_WINDOWS = 600_000
 _TAIL = bytes(24)
 
 # A window is typical of a class if it, or one of its beginnings, is far more likely to occur there at
-# `_CONTRAST` times its rate in the other class than at the same rate. `_EVIDENCE` is that log odds.
+# `_CONTRAST` times its rate in the other class than at the same rate. The odds required grow with the
+# number of windows tried, so that at most about `_CHANCE_PICKS` pass by luck.
 _CONTRAST = 100
-_EVIDENCE = 9
+_CHANCE_PICKS = 16
 _SHORTEST_STEM = 3
 
 # An ordinary window that the toxic dictionary shrinks to this share of its size could be mistaken.
@@ -94,13 +95,13 @@ def typical_windows(toxic: Counter, ordinary: Counter) -> list[str]:
     odds.update({window: count * (log(_CONTRAST) - dilution) for window, count in toxic.items()})
 
     # Sorted, the windows with one beginning stand together, so its odds are a difference of running sums.
-    ordered = sorted(odds)
+    ordered, required = sorted(odds), log(1 + len(toxic) / _CHANCE_PICKS)
     running = [0.0, *accumulate(odds[window] for window in ordered)]
 
     def is_typical(window: str) -> bool:
         stems = (window[:length] for length in range(_SHORTEST_STEM, len(window) + 1))
         spans = ((bisect_left(ordered, stem), bisect_left(ordered, stem + chr(sys.maxunicode))) for stem in stems)
-        return odds[window] >= _EVIDENCE or any(running[end] - running[start] >= _EVIDENCE for start, end in spans)
+        return odds[window] >= required or any(running[end] - running[start] >= required for start, end in spans)
 
     return [window for window, _ in toxic.most_common() if odds[window] > 0 and is_typical(window)]
 

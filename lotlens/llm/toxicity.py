@@ -27,6 +27,7 @@ from lotlens.scale.scratch import stage
 
 _PACKERS = (compression.cover_trained, compression.verbatim)
 _FOLDS = 4
+_MARGIN = 2
 _RIDGE = 0.05
 _NEWTON_STEPS = 30
 _TRIAL = "fold int, packer int, toxic binary, ordinary binary, reaching array<long>"
@@ -168,8 +169,10 @@ def _reaching(savings: Savings, texts: Iterable[Iterable[list[str]]]) -> np.ndar
 
 
 def _features(reaching: np.ndarray, threshold: int) -> np.ndarray:
-    length = np.log1p(reaching[:, 0] / _SHORT_TEXT)
-    return np.column_stack([np.ones(len(reaching)), np.log1p(reaching[:, threshold]), length])
+    """The number of flagged windows, the text's length, and their ratio. Windows near the threshold count in part."""
+    flagged = reaching[:, max(threshold - _MARGIN, 1) : threshold + _MARGIN + 1].mean(axis=1)
+    length = 1 + reaching[:, 0] / _SHORT_TEXT
+    return np.column_stack([np.ones(len(reaching)), np.log1p(flagged), np.log(length), np.log1p(flagged / length)])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
