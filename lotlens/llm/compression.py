@@ -6,7 +6,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise
 from math import log
 
 import numpy as np
@@ -73,17 +73,18 @@ class Savings(dict):
         return counts[::-1].cumsum()[::-1]
 
 
-def fresh_windows(texts: Iterable[Sequence[str]]) -> Iterator[tuple[str, ...]]:
+def fresh_windows(texts: Sequence[Sequence[str]]) -> Iterator[tuple[str, ...]]:
     """Per text, the distinct windows that have two neighbours which no earlier text gave them.
 
     Copied passages thus count once, and cannot make their own words look typical of a class.
     """
-    seen: set[int] = set()
+    pairs = np.fromiter((hash(pair) for text in texts for pair in pairwise(["", *text, ""])), np.int64)
+    distinct, first_places = np.unique(pairs, return_index=True)
+    start = 0
     for text in texts:
-        pairs = list(map(hash, pairwise(["", *text, ""])))
-        known = pairwise(map(seen.__contains__, pairs))
-        yield tuple(dict.fromkeys(window for window, sides in zip(text, known) if not any(sides)))
-        seen.update(pairs)
+        new = first_places[np.searchsorted(distinct, pairs[start : start + len(text) + 1])] >= start
+        yield tuple(dict.fromkeys(compress(text, new[:-1] & new[1:])))
+        start += len(new)
 
 
 def typical_windows(toxic: Counter, ordinary: Counter) -> list[str]:
@@ -144,6 +145,6 @@ def _measure(dictionary: bytes) -> Callable[[bytes], int]:
     )
     loaded = zstandard.ZstdCompressionDict(dictionary.ljust(16))
     loaded.precompute_compress(compression_params=parameters)
-    compress = zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters).compress
-    fixed = len(compress(b"\1" + _TAIL)) - 1
-    return lambda window: max(len(compress(window + _TAIL)) - fixed, 1)
+    frame = zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters).compress
+    fixed = len(frame(b"\1" + _TAIL)) - 1
+    return lambda window: max(len(frame(window + _TAIL)) - fixed, 1)
