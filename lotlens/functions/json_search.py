@@ -93,7 +93,7 @@ def _search(
 
     def members(found: dict) -> tuple:
         listed = {key: unparse(found[key]).replace("'", r"\u0027") for key in lists if type(found.get(key)) is list}
-        texts = tuple(map(_text, map((found | listed).get, keys)))
+        texts = tuple(map(_text, map((found | listed if listed else found).get, keys)))
         return (*texts, unparse(found)) if whole else texts
 
     def found_in(text: str | None) -> list[tuple] | None:

@@ -87,7 +87,6 @@ class CurrentFilters(_SharedFilters):
                 *among({"defect_status": self.defect_statuses}),
                 *within("data_inicio_norm", low=self.start),
                 *within("data_fim_norm", high=self.end),
-                *within("end_month", high=_month(self.end)),
                 *_within_if_known("current_min_per_g", high=self.max_per_gram),
             ]
         )
@@ -108,7 +107,6 @@ class HistoryFilters(_SharedFilters):
                 *among({"sale_status": self.sale_statuses}),
                 *_described_by([self.text]),
                 *within(history_date(), self.start, self.end),
-                *within("month", _month(self.start), _month(self.end)),
                 *_within_if_known("premium_vs_minimo", high=self.max_premium),
                 *_within_if_known("peso_g", self.min_weight, self.max_weight or None),
                 *_within_if_known("valor_minimo", self.min_value, self.max_value or None),
@@ -123,10 +121,6 @@ def top_in_each_order(lots: DataFrame, orders: Mapping[str, Sequence[str]], limi
     return stack(lists, "sort_by").select("sort_by", "lot_rank", *lots.columns)
 
 
-def _month(day: datetime.date | None) -> str | None:
-    return day and day.isoformat()[:7]
-
-
 def _described_by(texts: Sequence[str]) -> list[Column]:
     patterns = [text.strip().upper().replace("\\", "\\\\") for text in texts if text.strip()]
     return [F.upper(or_empty("descricao")).like(f"%{pattern}%") for pattern in patterns]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions import file_ids, labels
-from lotlens.functions.dates import find_date, month_of
+from lotlens.functions.dates import find_date
 from lotlens.functions.text import or_empty
 from lotlens.operators.auction_files import auctions_with_reports, with_file
 from lotlens.operators.classification import with_features
@@ -31,6 +31,7 @@ from lotlens.operators.listings import (
 from lotlens.operators.valuation import bid_metrics, per_gram, score_opportunities
 from lotlens.scale.joins import lookup, pair_with
 from lotlens.scale.ordering import first_per_key
+from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER, PLACE_AND_DATES
 
 AUCTION_LOT = ["auction_key", "lote"]
@@ -58,8 +59,7 @@ LISTING_DETAILS = {
 def build_lances(winning_bids: DataFrame, files: DataFrame) -> DataFrame:
     """Every bid with its auction, place, date, premium and labels."""
     bids = with_features(bid_metrics(winning_bids)).withColumn("contrato", or_empty("contrato"))
-    placed = with_file(bids, "source_file_resultado", files).withColumnRenamed("file_id", "result_file_id")
-    return placed.withColumn("month", month_of("auction_date"))
+    return with_file(bids, "source_file_resultado", files).withColumnRenamed("file_id", "result_file_id")
 
 
 def lot_versions(catalog_lots: DataFrame, files: DataFrame) -> DataFrame:
@@ -88,15 +88,14 @@ def build_historical_lots(catalog_lots: DataFrame, lances: DataFrame, files: Dat
     """
     # Marking the files, not the lots, saves the largest table a shuffle on its most skewed key.
     concluded = lances.select("auction_key").union(auctions_with_reports(files)).distinct()
-    catalogs = lookup(files, concluded.withColumn("concluded", F.lit(True)), ["auction_key"])
+    catalogs = stage(lookup(files, concluded.withColumn("concluded", F.lit(True)), ["auction_key"]))
     offers = with_features(latest_versions(lot_versions(catalog_lots, catalogs)))
     sales = lances.select(*AUCTION_LOT, F.col("row_no").alias("bid_row_no"), *SALE_COLUMNS)
     lots = pair_with(offers, sales, AUCTION_LOT, ["bid_row_no"])
 
     sold, has_results = F.col("bid_row_no").isNotNull(), F.col("concluded").isNotNull()
     outcome = {"sold": sold, "auction_has_results": has_results, "sale_status": labels.sale_status(sold, has_results)}
-    tidied = {"contrato": or_empty("contrato"), "month": month_of(history_date())}
-    return lots.withColumns(outcome | tidied).drop("concluded")
+    return lots.withColumns({"contrato": or_empty("contrato"), **outcome}).drop("concluded")
 
 
 def history_date() -> Column:
@@ -125,7 +124,7 @@ def place_current_lots(
     listed = lookup(with_match_keys(catalog, "lote", "contrato"), details, keys)
     placed = lookup(listed, fallback, ["history_file_id"])
     filled = placed.withColumns({name: F.coalesce(name, f"file.{name}") for name in PLACE_AND_DATES})
-    dated = filled.drop("file", *MATCH_KEYS).withColumns(
+    return filled.drop("file", *MATCH_KEYS).withColumns(
         {
             "contrato": or_empty("contrato"),
             "current_file_id": file_ids.file_id("history_file_id"),
@@ -135,7 +134,6 @@ def place_current_lots(
             "minimo_por_g": per_gram("valor_minimo"),
         }
     )
-    return dated.withColumn("end_month", month_of("data_fim_norm"))
 
 
 def place_from_feed(catalog: DataFrame, stored_listings: DataFrame, file_map: DataFrame) -> DataFrame:
@@ -153,8 +151,7 @@ def place_from_feed(catalog: DataFrame, stored_listings: DataFrame, file_map: Da
 
 def open_lots(current_lots: DataFrame, as_of: datetime.date) -> DataFrame:
     """The lots whose bidding is known to end on or after ``as_of``."""
-    in_month = F.col("end_month") >= f"{as_of:%Y-%m}"
-    return current_lots.where(in_month & (F.col("data_fim_norm") >= F.lit(as_of.isoformat()).cast("date")))
+    return current_lots.where(F.col("data_fim_norm") >= F.lit(as_of.isoformat()).cast("date"))
 
 
 def current_opportunities(current_lots: DataFrame, lances: DataFrame, as_of: datetime.date) -> DataFrame:

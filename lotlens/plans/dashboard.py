@@ -134,7 +134,7 @@ def search_current(
     stored: bool = False,
 ) -> DataFrame:
     """Browse open lots in each of the given orders. Exports the result as the CSV dataset ``open_lots``."""
-    lots = score_opportunities(_open_lots(spark, data_dir, stored, as_of, filters.printed())).where(filters.condition())
+    lots = score_opportunities(_open_lots(spark, data_dir, stored, as_of, filters)).where(filters.condition())
     lot = ["row_no", "lote", "uf", "cidade", "data_inicio_norm", "gold_purity", "valor_minimo", "peso_g"]
     shown = lots.select(*lot, "current_min_per_g", "opportunity_score")
     found = top_in_each_order(shown, {name: CURRENT_ORDERS[name] for name in sort_by}, limit)
@@ -151,7 +151,7 @@ def search_history(
     stored: bool = False,
 ) -> DataFrame:
     """Browse past lots and their results in each of the given orders."""
-    lots = _past_lots(spark, data_dir, stored).where(filters.condition()).withColumn("data", history_date())
+    lots = _past_lots(spark, data_dir, stored, filters).where(filters.condition()).withColumn("data", history_date())
     lot = ["row_no", "bid_row_no", "uf", "cidade", "data", "co_leilao", "lote", "contrato"]
     labels = ["item_type", "material", "gold_purity", "gem_group"]
     prices = ["valor_minimo", "lance", "total", "peso_g", "premium_vs_minimo", "total_por_g"]
@@ -189,12 +189,15 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _open_lots(
-    spark: SparkSession, folder: str, stored: bool, as_of: datetime.date, printed: Column | None = None
+    spark: SparkSession, folder: str, stored: bool, as_of: datetime.date, filters: CurrentFilters = CurrentFilters()
 ) -> DataFrame:
+    """The open lots, less those that ``filters`` can rule out before they are read or labelled."""
     if stored:
-        return open_lots(Warehouse(spark, folder)["current_lots"], as_of)
-    return Derived(spark, folder).open_lots(as_of, printed)
+        return open_lots(Warehouse(spark, folder).months("current_lots", as_of, filters.end), as_of)
+    return Derived(spark, folder).open_lots(as_of, filters.printed())
 
 
-def _past_lots(spark: SparkSession, folder: str, stored: bool) -> DataFrame:
-    return Warehouse(spark, folder)["historical_lots"] if stored else Derived(spark, folder).historical_lots()
+def _past_lots(spark: SparkSession, folder: str, stored: bool, filters: HistoryFilters = HistoryFilters()) -> DataFrame:
+    if stored:
+        return Warehouse(spark, folder).months("historical_lots", filters.start, filters.end)
+    return Derived(spark, folder).historical_lots()

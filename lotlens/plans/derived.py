@@ -68,10 +68,9 @@ class Derived(Inputs):
     def current_lots(self, base_url: str = listings.BASE_URL) -> DataFrame:
         return self.placed(self.labelled_catalog(), base_url)
 
-    def open_lots(self, as_of: datetime.date, printed: Column | None = None) -> DataFrame:
+    def open_lots(self, as_of: datetime.date, printed: Column) -> DataFrame:
         """The open current lots whose catalog row meets the condition ``printed``. Only they are labelled."""
-        catalog = self.spread("current_catalog")
-        wanted = catalog if printed is None else catalog.where(printed)
+        wanted = self.spread("current_catalog").where(printed)
         return with_features(warehouse_tables.open_lots(self.placed(wanted), as_of))
 
     def placed(

@@ -20,13 +20,13 @@ from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.api_responses import periods
 from lotlens.sources.inputs import Inputs, read_any_table
 from lotlens.sources.outputs import FORMATS, Outputs
-from lotlens.warehouse import AS_OF, PARTITIONS, Warehouse
+from lotlens.warehouse import AS_OF, Warehouse, WarehouseTables
 
 
 @stores_its_result
 def build_lances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``lances``: winning bids with auction, place, date, premium and labels."""
-    lances = _tables(spark, out_dir).write("lances", Derived(spark, data_dir).lances())
+    lances = WarehouseTables(spark, out_dir).write("lances", Derived(spark, data_dir).lances())
     auction = ["result_file_id", "auction_key", "auction_date", "uf", "cidade", "co_leilao"]
     bid = [BUYER, "lote", "contrato", "descricao", "lance", "total", "valor_minimo", "peso_g"]
     metrics = ["premium_vs_minimo", "ratio", "lance_por_g", "total_por_g"]
@@ -36,7 +36,7 @@ def build_lances(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 @stores_its_result
 def build_historical_lots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``historical_lots``: each past lot's latest version, labels and sale status."""
-    lots = _tables(spark, out_dir).write("historical_lots", Derived(spark, data_dir).historical_lots())
+    lots = WarehouseTables(spark, out_dir).write("historical_lots", Derived(spark, data_dir).historical_lots())
     lot = ["auction_key", "lote", *LOT_VALUES, "uf", "cidade", "co_leilao", "catalog_date", *FEATURES]
     outcome = [*warehouse_tables.SALE_COLUMNS, "sold", "auction_has_results", "sale_status"]
     return lots.select("row_no", "bid_row_no", *lot, *outcome)
@@ -64,7 +64,7 @@ def build_current_lots(
         usable = feed.listings if feed.match_keys else feed.listings.limit(0)
         data, keys = Derived(spark, data_dir, {"listings": usable}), feed.match_keys or keys
     placed = data.placed(data.labelled_catalog(), base_url, keys, read_any_table(spark, file_map) if file_map else None)
-    lots = _tables(spark, out_dir).write("current_lots", placed)
+    lots = WarehouseTables(spark, out_dir).write("current_lots", placed)
     place = ["uf", "cidade", "codigo_cidade", "data_inicio_norm", "data_fim_norm"]
     listing = ["listing_lote_id", "listing_catalogo_url", "listing_url_imagem_frente"]
     return lots.select("row_no", "lote", *LOT_VALUES, *place, *listing, *FEATURES, "minimo_por_g")
@@ -74,7 +74,7 @@ def build_current_lots(
 def build_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``buyers``: spending, premiums paid, states, favourite goods and active period."""
     lances = stage(Derived(spark, data_dir).lances().select(*PROFILED))
-    buyers = _tables(spark, out_dir).write("buyers", buyer_profiles(lances))
+    buyers = WarehouseTables(spark, out_dir).write("buyers", buyer_profiles(lances))
     spending = ["lotes", "lance_total", "total_com_tarifa", "lance_medio", "premium_medio", "ratio_medio"]
     habits = ["estados", "tipos", "materiais", "teores", "primeira_data", "ultima_data"]
     return buyers.select(BUYER, *spending, "total_por_g_mediano", *habits, "share")
@@ -120,7 +120,7 @@ def export_tables(
 
 def store_warehouse(data: Derived, folder: str, base_url: str = BASE_URL) -> None:
     """Replace the seven tables. Past lots and buyers are built from the stored bids."""
-    outputs = _tables(data.spark, folder)
+    outputs = WarehouseTables(data.spark, folder)
 
     def store_past() -> None:
         index = stage(data.result_index())
@@ -145,7 +145,3 @@ def store_warehouse(data: Derived, folder: str, base_url: str = BASE_URL) -> Non
 
     with temporary_staging(data.spark):
         run_together(data.spark, {"past": store_past, "present": store_present})
-
-
-def _tables(spark: SparkSession, folder: str | None) -> Outputs:
-    return Outputs(spark, folder, partitions=PARTITIONS)

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key is very frequent."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     """
     if table.count() <= task_rows(table):
         return lookup(rows, F.broadcast(table), keys)
-    grids = _grids(_sizes(rows, keys, "_rows").withColumn("_partners", F.lit(1)), keys)
+    grids = _grids(_sizes(keys, rows, None), keys)
     if grids is None:
         return lookup(rows, table, keys)
     dealt, copied = _in_cells(rows, grids, keys, _ROW, spread_by), _in_cells(table, grids, keys, _PARTNER, ())
@@ -54,9 +55,7 @@ def pair_with(
     cell joins one share of either side. ``row_id`` may be left out if ``rows`` has one row per key.
     """
     partners = partners.dropna(subset=keys)
-    sizes = _sizes(partners, keys, "_partners")
-    sizes = sizes.join(_sizes(rows, keys, "_rows"), list(keys)) if row_id else sizes.withColumn("_rows", F.lit(1))
-    grids = _grids(sizes, keys)
+    grids = _grids(_sizes(keys, rows if row_id else None, partners), keys)
     if grids is None:
         return rows.join(partners, list(keys), "left")
 
@@ -71,13 +70,18 @@ def pair_with(
 
 def frequent_keys(keyed: DataFrame) -> DataFrame | None:
     """A table about frequent keys, stored, and marked for broadcast if it has few rows; None if it has none."""
+    if keyed.isEmpty():
+        return None
     stored = stage(keyed)
-    count = stored.count()
-    return None if count == 0 else F.broadcast(stored) if count <= task_rows(stored) else stored
+    return F.broadcast(stored) if stored.count() <= task_rows(stored) else stored
 
 
-def _sizes(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+def _sizes(keys: Sequence[str], rows: DataFrame | None, partners: DataFrame | None) -> DataFrame:
+    """Per key its ``_rows`` and ``_partners``, in one aggregation. A side that is not given has one of each key."""
+    sides = {"_rows": rows, "_partners": partners}
+    given = {name: side.select(*keys, F.lit(name).alias("_side")) for name, side in sides.items() if side is not None}
+    counts = [(F.count_if(F.col("_side") == name) if name in given else F.lit(1)).alias(name) for name in sides]
+    return reduce(DataFrame.union, given.values()).groupBy(*keys).agg(*counts)
 
 
 def _grids(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -42,18 +42,17 @@ def new_output_folder(spark: SparkSession) -> str:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and return a scan of what was written."""
-    spark = rows.sparkSession
-    path = f"{(_scoped_folder.get() or _staging_folder(spark)).path}/{uuid.uuid4().hex}"
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
+    return _written(rows, _new_table_path(rows.sparkSession))
 
-def release_shuffle_files(spark: SparkSession) -> None:
-    """Free the executors' disks of the shuffles that led to staged tables, before a next large one begins.
 
-    Spark deletes them once its JVM has collected their plans, which by default can take half an hour.
-    """
+def stage_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of a large ``step``, then free the tables that it staged and the shuffles that it made."""
+    path = _new_table_path(spark)
+    with temporary_staging(spark):
+        result = _written(step(), path)
+    # Spark deletes shuffle files once its JVM has collected their plans, which can otherwise take half an hour.
     spark._jvm.System.gc()
+    return result
 
 
 @contextlib.contextmanager
@@ -79,6 +78,15 @@ def stores_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return tidied
 
 
+def _new_table_path(spark: SparkSession) -> str:
+    return f"{(_scoped_folder.get() or _staging_folder(spark)).path}/{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @functools.cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="lotlens-")

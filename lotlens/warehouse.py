@@ -3,14 +3,17 @@
 import datetime
 import re
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.functions.dates import month_of
+from lotlens.functions.text import all_of
 from lotlens.operators import buyers, coverage, market
-from lotlens.operators.warehouse_tables import current_opportunities
+from lotlens.operators.screening import within
+from lotlens.operators.warehouse_tables import current_opportunities, history_date
 from lotlens.scale.ordering import sort_order
 from lotlens.scale.scratch import stage
 from lotlens.sources.outputs import Outputs, row_counts
@@ -21,8 +24,23 @@ AS_OF = datetime.date(2026, 5, 22)
 
 TABLES = ("lances", "historical_lots", "current_lots", "buyers", "history_periods", "history_files", "result_files")
 
-# The large tables have a folder per month, which the filters on dates name as well as the days.
-PARTITIONS = {"lances": "month", "historical_lots": "month", "current_lots": "end_month"}
+# The large tables have a folder for each month of these dates.
+_DATES = {
+    "lances": lambda: F.col("auction_date"),
+    "historical_lots": history_date,
+    "current_lots": lambda: F.col("data_fim_norm"),
+}
+
+
+class WarehouseTables(Outputs):
+    """Stores the warehouse's tables, the large ones by ``month``."""
+
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        if name not in _DATES:
+            return super().write(name, rows, partition_by)
+        # Each task then writes to few folders, and Spark still splits a large month between tasks.
+        by_month = rows.withColumn("month", month_of(_DATES[name]())).hint("rebalance", "month")
+        return super().write(name, by_month, ["month", *partition_by])
 
 
 class Warehouse:
@@ -42,6 +60,10 @@ class Warehouse:
                 self._opened[name] = self._open(name)
             return self._opened[name]
 
+    def months(self, table: str, start: datetime.date | None = None, end: datetime.date | None = None) -> DataFrame:
+        """A large table, read only for the months from that of ``start`` to that of ``end``."""
+        return self[table].where(all_of(within("month", *(day and day.isoformat()[:7] for day in (start, end)))))
+
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Answer SQL over the tables and views; ``:name`` in the query takes the parameter of that name."""
         for name in set(re.findall(r"\w+", query.lower())) & {*TABLES, *VIEWS}:
@@ -90,7 +112,9 @@ VIEWS: dict[str, Definition] = {
     "v_market_summary": lambda db: coverage.market_summary(db["figures"]),
     "v_universe": lambda db: coverage.universe(db["figures"]),
     "v_buyer_concentration": lambda db: buyers.buyer_concentration(db["buyers"]).orderBy("buyer_rank"),
-    "v_current_opportunities": lambda db: current_opportunities(db["current_lots"], db["lances"], db.as_of),
+    "v_current_opportunities": lambda db: current_opportunities(
+        db.months("current_lots", db.as_of), db["lances"], db.as_of
+    ),
     "v_premium_bands": lambda db: market.premium_bands(db["lances"]).orderBy("premium_band"),
     "v_strategy_backtest": lambda db: market.strategy_backtest(db["lances"]),
     "v_gem_value": lambda db: market.gem_value(db["lances"]),

@@ -215,6 +215,17 @@ def test_temporary_staging_removes_only_what_was_staged_inside_it(spark):
     assert kept.count() == 3
 
 
+def test_a_staged_step_leaves_only_its_result(spark):
+    inner = []
+
+    def step():
+        inner.append(scratch.stage(spark.range(3)))
+        return inner[0].where("id > 0")
+
+    assert tuples(scratch.stage_step(spark, step)) == [(1,), (2,)]
+    assert not any(Path(file.removeprefix("file://")).exists() for file in inner[0].inputFiles())
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
