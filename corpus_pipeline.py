@@ -1,39 +1,58 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
+the last return whole rows with every column that came in. Texts of any length are read whole, any
+column may be null, and no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.llm import jobs, mixing
 from lotlens.llm.exact_duplicates import drop_exact_duplicates
 from lotlens.llm.simhash import SimHash, drop_near_duplicates
 from lotlens.llm.toxicity import drop_toxic
-from lotlens.scale.scratch import stage
+from lotlens.scale.scratch import stage_step
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's ``labels`` takes for toxic."""
+    """Drop the documents that a model trained on the folder's ``labels`` takes for toxic.
+
+    Null and empty texts stay, and so does everything if no label is toxic. Repeated rows fare alike.
+    """
     return drop_toxic(docs, jobs.toxicity_model(docs, jobs.read_table(spark, sf_dir, "labels")))
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keep the longest."""
+    """Of texts that are equal but for white space, keep the longest, then the one with the smallest ID.
+
+    Null, empty and blank texts are one group, and one of several repeated rows stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest ID."""
+    """Of each group of near duplicates, keep the document with the smallest ID.
+
+    Texts without words are one group, a null ID comes last, and one of several repeated rows stays.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=4, max_distance=4))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources' words follow their weights."""
+    """Drop and repeat documents until the sources' words follow their weights.
+
+    A null source is a source of its own, texts without words go, and repeated rows fare alike.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHTS))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token IDs of every row, with their number and the digests that prove the round trip."""
+    """The token IDs of every row, with their number and the digests that prove the round trip.
+
+    Null and empty texts have no tokens, and each copy of a document gives a row.
+    """
     return jobs.round_trip(docs)
 
 
@@ -50,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is stored as Parquet and read back."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = stage_step(spark, partial(apply, spark, docs, sf_dir))
     return docs

@@ -7,7 +7,8 @@ Vectors meet only those of their own length, and other columns are ignored.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from lotlens.llm.hnsw import Graph
 from lotlens.llm.tasks import each_row, list_column, ranges
 from lotlens.scale.joins import salted_lookup
 from lotlens.scale.ordering import top_per_key
-from lotlens.scale.scratch import release_shuffle_files, stage
+from lotlens.scale.scratch import stage, stage_step
 
 _QUERY_BLOCK = 256
 
@@ -98,21 +99,17 @@ def _nearest(index: DataFrame, queries: DataFrame, count: int, beam: int | None,
     """
 
     def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            points = row["vectors"].reshape(-1, row["length"]).astype(np.float64)
-            if not row["asks"]:
-                shard, graph = row, Graph(points, row["layer_sizes"], row["neighbours"])
-            elif beam:
-                yield _answers(shard, graph, row["ids"], points, graph.search(points, beam), count)
-            else:
-                every_node = np.arange(len(graph.vectors))[None]
-                for query_id, point in zip(row["ids"][:, None], points[:, None]):
-                    yield _answers(shard, graph, query_id, point, every_node, count)
+        for _, rows in groupby(each_row(batches), lambda row: (row["length"], row["shard"])):
+            # A shard to which no vector was dealt gets queries but no graph.
+            if not (shard := next(rows))["asks"]:
+                graph = Graph(_points(shard), shard["layer_sizes"], shard["neighbours"])
+                for block in rows:
+                    yield from _searched(shard, graph, block["ids"], _points(block), count, beam)
 
     def best_answers(wave: DataFrame) -> DataFrame:
         asked = salted_lookup(wave, shards, ["length"], ["block"]).select(
             "length",
-            F.explode("shards").alias("shard"),
+            F.explode(F.sequence(F.lit(0), "last_shard")).alias("shard"),
             F.col("rows.vec_id").alias("ids"),
             F.flatten("rows.embedding").alias("vectors"),
             F.lit(True).alias("asks"),
@@ -127,17 +124,30 @@ def _nearest(index: DataFrame, queries: DataFrame, count: int, beam: int | None,
 
     dealt, _ = _dealt(_usable(queries), F.ceil(F.count("*") / _QUERY_BLOCK), "block")
     blocks = stage(dealt.groupBy("length", "block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows")))
-    shards = stage(index.groupBy("length").agg(F.collect_list("shard").alias("shards")))
+    shards = stage(index.groupBy("length").agg(F.max("shard").alias("last_shard")))
     waves = blocks.agg(F.ceil(F.sum(F.size("rows") * F.col("length")) / wave_values)).first()[0] or 1
     if waves == 1:
         return best_answers(blocks)
-    found = []
-    for wave in range(waves):
-        found.append(stage(best_answers(blocks.where(F.col("block") % waves == wave))))
-        release_shuffle_files(index.sparkSession)
+    parts = (blocks.where(F.col("block") % waves == wave) for wave in range(waves))
+    found = [stage_step(index.sparkSession, partial(best_answers, part)) for part in parts]
     return ranked(reduce(DataFrame.union, found))
 
 
+def _points(row: dict) -> np.ndarray:
+    return row["vectors"].reshape(-1, row["length"]).astype(np.float64)
+
+
+def _searched(
+    shard: dict, graph: Graph, query_ids: np.ndarray, points: np.ndarray, count: int, beam: int | None
+) -> Iterator[pa.RecordBatch]:
+    """A block's answers from the graph; without a ``beam``, from every node, to measure recall against."""
+    if beam:
+        yield _answers(shard, graph, query_ids, points, graph.search(points, beam), count)
+        return
+    for query_id, point in zip(query_ids[:, None], points[:, None]):
+        yield _answers(shard, graph, query_id, point, np.arange(len(graph.vectors))[None], count)
+
+
 def _answers(
     shard: dict, graph: Graph, query_ids: np.ndarray, points: np.ndarray, found: np.ndarray, count: int
 ) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ match is found by comparing bytes, and none is missed.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, count, groupby
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from lotlens.llm.documents import text_bytes
 from lotlens.llm.segments import HAS_EARLIER, HAS_LATER, UNSETTLED, Segment, anchored_runs, findings
 from lotlens.llm.tasks import each_value, in_pieces, portions, small_batches
 from lotlens.scale.joins import lookup
-from lotlens.scale.scratch import release_shuffle_files, stage
+from lotlens.scale.scratch import stage, stage_step
 
 _PORTION_BYTES = 1 << 17
 _BATCH_BYTES = 2 << 20
@@ -69,21 +69,25 @@ def remove_repeats(
 
 
 def _all_findings(texts: DataFrame, width: int, share_bytes: int) -> DataFrame:
+    """Search in passes, with anchors of a quarter of the window, then three quarters, then all of it."""
     pieces = texts.where(F.length("data") >= width).select(*_DOCUMENT, F.lit(0).cast("long").alias("piece"), "data")
     # While pieces are whole texts, their constant start would only keep Spark from reusing a partitioning.
     key, passes = _DOCUMENT, []
     for number in count():
         anchor_bytes = min(max(width * (2 * number + 1) // 4, 1), width)
         # Once the anchor is the window, each share leaves one copy. Growing shares also outlast hash collisions.
-        segments = _shared_segments(pieces, key, width, anchor_bytes, share_bytes << max(number - 2, 0))
-        passes.append(stage(_compared(segments, width)))
-        release_shuffle_files(texts.sparkSession)
+        share = share_bytes << max(number - 2, 0)
+        passes.append(stage_step(texts.sparkSession, partial(_one_pass, pieces, key, width, anchor_bytes, share)))
         unsettled = passes[-1].where(F.col("kind") == UNSETTLED)
         if unsettled.isEmpty():
             return reduce(DataFrame.union, passes)
         key, pieces = _PIECE, unsettled.select(*_DOCUMENT, F.col("start").alias("piece"), "data")
 
 
+def _one_pass(pieces: DataFrame, key: list[str], width: int, anchor_bytes: int, share_bytes: int) -> DataFrame:
+    return _compared(_shared_segments(pieces, key, width, anchor_bytes, share_bytes), width)
+
+
 def _shared_segments(pieces: DataFrame, key: list[str], width: int, anchor_bytes: int, share_bytes: int) -> DataFrame:
     """The segments whose anchor stands in more than one place. A ``piece`` is named by its start in the document."""
 
@@ -111,6 +115,7 @@ def _shared_segments(pieces: DataFrame, key: list[str], width: int, anchor_bytes
 
 
 def _compared(segments: DataFrame, width: int) -> DataFrame:
+    """The findings of every share. A task streams through its shares, several small ones to a suffix array."""
     schema = to_arrow_schema(StructType.fromDDL(_FINDINGS))
 
     def compare_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
