@@ -3,10 +3,10 @@
 import re
 import sys
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, compress, pairwise
+from itertools import chain, compress, count
 from math import log
 
 import numpy as np
@@ -73,38 +73,73 @@ class Savings(dict):
         return counts[::-1].cumsum()[::-1]
 
 
-def fresh_windows(texts: Sequence[Sequence[str]]) -> Iterator[tuple[str, ...]]:
-    """Per text, the distinct windows that have two neighbours which no earlier text gave them.
-
-    Copied passages thus count once, and cannot make their own words look typical of a class.
-    """
-    pairs = np.fromiter((hash(pair) for text in texts for pair in pairwise(["", *text, ""])), np.int64)
-    distinct, first_places = np.unique(pairs, return_index=True)
-    start = 0
-    for text in texts:
-        new = first_places[np.searchsorted(distinct, pairs[start : start + len(text) + 1])] >= start
-        yield tuple(dict.fromkeys(compress(text, new[:-1] & new[1:])))
-        start += len(new)
-
-
-def typical_windows(toxic: Counter, ordinary: Counter) -> list[str]:
-    """The windows that set toxic text apart, most frequent first, given their counts in both classes."""
-    if not toxic or not ordinary:
-        return []
-    dilution = log(1 + (_CONTRAST - 1) * toxic.total() / (toxic.total() + ordinary.total()))
-    odds = Counter({window: -count * dilution for window, count in ordinary.items()})
-    odds.update({window: count * (log(_CONTRAST) - dilution) for window, count in toxic.items()})
-
-    # Sorted, the windows with one beginning stand together, so its odds are a difference of running sums.
-    ordered, required = sorted(odds), log(1 + len(toxic) / _CHANCE_PICKS)
-    running = [0.0, *accumulate(odds[window] for window in ordered)]
-
-    def is_typical(window: str) -> bool:
-        stems = (window[:length] for length in range(_SHORTEST_STEM, len(window) + 1))
-        spans = ((bisect_left(ordered, stem), bisect_left(ordered, stem + chr(sys.maxunicode))) for stem in stems)
-        return odds[window] >= required or any(running[end] - running[start] >= required for start, end in spans)
-
-    return [window for window, _ in toxic.most_common() if odds[window] > 0 and is_typical(window)]
+class Sample:
+    """The windows of some texts, as numbers into their sorted vocabulary."""
+
+    def __init__(self, texts: Iterable[bytes]):
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        split = [np.fromiter(map(numbers.__getitem__, chain.from_iterable(windows(text))), np.int32) for text in texts]
+        self._vocabulary = sorted(numbers)
+        places = np.argsort([numbers[window] for window in self._vocabulary]).astype(np.int32)
+        self._texts = [places[text] for text in split]
+        self._fresh = list(self._fresh_windows())
+
+    def windows_of(self, chosen: np.ndarray) -> Iterator[list[str]]:
+        return (self._spelled(text) for text in compress(self._texts, chosen))
+
+    def frequent(self, chosen: np.ndarray) -> list[str]:
+        """All windows of the chosen texts, most frequent first."""
+        return self._by_count(self._counts(self._texts, chosen))
+
+    def typical(self, toxic: np.ndarray, ordinary: np.ndarray) -> list[str]:
+        """The windows that set the texts marked ``toxic`` apart from the ``ordinary`` ones, most frequent first."""
+        pro, contra = self._counts(self._fresh, toxic), self._counts(self._fresh, ordinary)
+        if not (pro.any() and contra.any()):
+            return []
+        odds = pro * log(_CONTRAST) - (pro + contra) * log(1 + (_CONTRAST - 1) * pro.sum() / (pro + contra).sum())
+        required = log(1 + np.count_nonzero(pro) / _CHANCE_PICKS)
+        running = np.cumsum(np.append(0, odds))
+
+        def stem_odds(stem: str) -> float:
+            """The windows with one beginning stand together, so its odds are a difference of running sums."""
+            start, end = (bisect_left(self._vocabulary, bound) for bound in (stem, stem + chr(sys.maxunicode)))
+            return running[end] - running[start]
+
+        is_typical = odds >= required
+        for place in np.flatnonzero((odds > 0) & ~is_typical):
+            window = self._vocabulary[place]
+            lengths = range(_SHORTEST_STEM, len(window) + 1)
+            is_typical[place] = any(stem_odds(window[:length]) >= required for length in lengths)
+        return self._by_count(pro * is_typical)
+
+    def _fresh_windows(self) -> Iterator[np.ndarray]:
+        """Per text, the distinct windows that have two neighbours which no earlier text gave them.
+
+        Copied passages thus count once, and cannot make their own words look typical of a class.
+        """
+
+        def pairs(text: np.ndarray) -> np.ndarray:
+            edged = np.concatenate([[0], text + 1, [0]], dtype=np.int64)
+            return edged[:-1] << 32 | edged[1:]
+
+        ordered = np.sort(np.concatenate([[0], *map(pairs, self._texts)]))
+        unseen = np.ones(len(ordered), bool)
+        for text in self._texts:
+            places = np.searchsorted(ordered, pairs(text))
+            yield np.unique(text[unseen[places[:-1]] & unseen[places[1:]]])
+            unseen[places] = False
+
+    def _counts(self, texts: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+        joined = np.concatenate([np.empty(0, np.int32), *compress(texts, chosen)])
+        return np.bincount(joined, minlength=len(self._vocabulary))
+
+    def _by_count(self, counts: np.ndarray) -> list[str]:
+        """Ties are shuffled, so that a dictionary that fills up does not favour the start of the alphabet."""
+        places = np.random.default_rng(0).permutation(np.flatnonzero(counts))
+        return self._spelled(places[np.argsort(-counts[places], kind="stable")])
+
+    def _spelled(self, places: np.ndarray) -> list[str]:
+        return list(map(self._vocabulary.__getitem__, places.tolist()))
 
 
 def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str], size: int, pack: Packer) -> Dictionaries:

@@ -5,11 +5,8 @@ least a threshold is flagged, and a logistic curve turns the flagged and total w
 into a probability. Threshold and curve are calibrated on texts that the dictionaries have not seen.
 """
 
-import sys
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotlens.llm import compression
-from lotlens.llm.compression import LEVELS, Dictionaries, Savings
+from lotlens.llm.compression import LEVELS, Dictionaries, Sample, Savings
 from lotlens.llm.documents import text_bytes, unused_name
 from lotlens.llm.sampling import bounded_sample
 from lotlens.llm.tasks import each_row, each_value, share
@@ -72,7 +69,7 @@ def fit_toxicity(
 
     is_toxic = marks.to_numpy() == 1
     weights = np.where(is_toxic, sizes.get(1, 0), sizes.get(0, 0)) / np.bincount(is_toxic)[is_toxic.astype(int)]
-    trials = _trials(docs.sparkSession, texts.to_pylist(), is_toxic, dictionary_bytes)
+    trials = _trials(docs.sparkSession, Sample(each_value(texts)), is_toxic, dictionary_bytes)
     return _calibrated(trials, is_toxic, weights * len(weights) / max(weights.sum(), 1))
 
 
@@ -100,7 +97,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5) ->
     return with_toxicity(docs, model, score).where(F.col(score) < min_score).drop(score)
 
 
-def _trials(spark: SparkSession, sample: list[bytes], is_toxic: np.ndarray, size: int) -> list[Row]:
+def _trials(spark: SparkSession, sample: Sample, is_toxic: np.ndarray, size: int) -> list[Row]:
     """Per ``fold`` and ``packer``: dictionaries trained without that fold, and the levels that its texts reach.
 
     Each fold is a task. One more fold than there are leaves nothing out, and gives the final dictionaries.
@@ -108,14 +105,12 @@ def _trials(spark: SparkSession, sample: list[bytes], is_toxic: np.ndarray, size
     shared = share(spark, sample)
 
     def trials_without(fold: int) -> Iterator[dict]:
-        texts = [list(map(sys.intern, chain.from_iterable(compression.windows(text)))) for text in shared.value]
-        unseen, fresh = _in_fold(len(texts), fold), list(compression.fresh_windows(texts))
-        counts = [Counter(chain.from_iterable(compress(fresh, side & ~unseen))) for side in (is_toxic, ~is_toxic)]
-        frequent = Counter(chain.from_iterable(compress(texts, ~is_toxic & ~unseen))).most_common()
-        toxic, ordinary = compression.typical_windows(*counts), [window for window, _ in frequent]
+        unseen = _in_fold(len(is_toxic), fold)
+        toxic = shared.value.typical(is_toxic & ~unseen, ~is_toxic & ~unseen)
+        ordinary = shared.value.frequent(~is_toxic & ~unseen)
         for packer, pack in enumerate(_PACKERS):
             dictionaries = compression.train_dictionaries(toxic, ordinary, size, pack)
-            reaching = _reaching(Savings(dictionaries), ([text] for text in compress(texts, unseen)))
+            reaching = _reaching(Savings(dictionaries), ([text] for text in shared.value.windows_of(unseen)))
             yield {"fold": fold, "packer": packer, **asdict(dictionaries), "reaching": reaching.ravel().tolist()}
 
     def try_folds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
