@@ -51,6 +51,8 @@ def stage_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     with temporary_staging(spark):
         result = _written(step(), path)
     # Spark deletes shuffle files once its JVM has collected their plans, which can otherwise take half an hour.
+    # Its listeners hold on to the latest plan, so a trivial query goes first.
+    result.select().isEmpty()
     spark._jvm.System.gc()
     return result
 
