@@ -9,10 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.llm import jobs, mixing
+from lotlens.llm.byte_bpe import ByteBpe, encode, with_digests
 from lotlens.llm.exact_duplicates import drop_exact_duplicates
+from lotlens.llm.mixing import SOURCE_WEIGHTS, cyclic_weights, mix
 from lotlens.llm.simhash import SimHash, drop_near_duplicates
-from lotlens.llm.toxicity import drop_toxic
+from lotlens.llm.toxicity import drop_toxic, toxicity_model
 from lotlens.scale.scratch import stage_step
 
 
@@ -21,7 +22,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts stay, and so does everything if no label is toxic. Repeated rows fare alike.
     """
-    return drop_toxic(docs, jobs.toxicity_model(docs, jobs.read_table(spark, sf_dir, "labels")))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return drop_toxic(docs, toxicity_model(docs, labels))
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source of its own, texts without words go, and repeated rows fare alike.
     """
-    return mixing.mix(docs, mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHTS))
+    return mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens, and each copy of a document gives a row.
     """
-    return jobs.round_trip(docs)
+    return with_digests(encode(docs.select("doc_id", "text"), ByteBpe.from_file(), decode_again=True))
 
 
 STAGES = [
@@ -67,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is stored as Parquet and read back."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, apply in STAGES:
         docs = stage_step(spark, partial(apply, spark, docs, sf_dir))
     return docs

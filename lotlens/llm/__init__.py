@@ -1,7 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
-Documents are DataFrames with an integer ``doc_id`` and a ``text``. ``jobs`` applies each operator to
-the tables of a data folder.
+Documents are DataFrames with an integer ``doc_id`` and a ``text``. Each operator has a module of its own,
+which ends in the job that applies it to the tables of a data folder.
 """
 
 import sys

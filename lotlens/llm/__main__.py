@@ -1,6 +1,9 @@
 """Run a corpus job by name: ``python -m lotlens.llm JOB DATA_DIR [option=value ...]``."""
 
-from lotlens import cli
-from lotlens.llm import jobs
+import importlib
+import pkgutil
 
-cli.main(jobs=cli.jobs_in([jobs]))
+from lotlens import cli, llm
+
+names = [info.name for info in pkgutil.iter_modules(llm.__path__) if info.name != "__main__"]
+cli.main(jobs=cli.jobs_in([importlib.import_module(f"{llm.__name__}.{name}") for name in names]))

@@ -1,4 +1,7 @@
-"""Byte-level BPE encoding and decoding with the tiktoken library and a local rank file."""
+"""Byte-level BPE encoding and decoding with the tiktoken library and a local rank file.
+
+The job is ``tokenize_documents``, at the end of the module.
+"""
 
 import base64
 import os
@@ -10,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from lotlens.llm.documents import text_bytes
 from lotlens.llm.tasks import each_value, list_column, share, small_batches
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -90,7 +93,8 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, decode_again: bool = False) ->
             yield _with_decoded(encoded, shared.value) if decode_again else encoded
 
     results = [_TOKEN_IDS, _DECODED] if decode_again else [_TOKEN_IDS]
-    texts = docs.drop(*(result.name for result in results)).withColumn("text", text_bytes())
+    utf8 = F.coalesce("text", F.lit("")).cast("binary")
+    texts = docs.drop(*(result.name for result in results)).withColumn("text", utf8)
     return _mapped(texts, encode_batches, [*texts.drop("text").schema, *results])
 
 
@@ -136,3 +140,29 @@ def _with_decoded(batch: pa.RecordBatch, vocabulary: ByteBpe) -> pa.RecordBatch:
             return None
 
     return batch.append_column(_DECODED.name, pa.array(map(decoded, batch[_TOKEN_IDS.name]), pa.binary()))
+
+
+def with_digests(tokens: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_tokens``, digests of the IDs and of the ``decoded`` bytes, and ``token_ids``."""
+    return tokens.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def tokenize_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rank_file: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and give its token count and the digests of both results.
+
+    With ``out_dir``, these are stored with the ``token_ids`` in the new folder ``tokens`` there.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    tokens = with_digests(encode(docs, ByteBpe.from_file(rank_file), decode_again=True))
+    if out_dir:
+        tokens.write.parquet(f"{out_dir}/tokens")
+        tokens = spark.read.parquet(f"{out_dir}/tokens")
+    return tokens.drop("token_ids")

@@ -1,24 +1,15 @@
-"""Deciding about documents on thin rows, and bringing the decisions back to the whole ones."""
+"""What several corpus jobs share: row keys, applying verdicts to whole rows, and samples for classifiers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlens.scale.joins import salted_lookup
 from lotlens.scale.scratch import stage
 
 # ASCII white space, which is all that separates words here.
 WHITE_SPACE = " \t\n\v\f\r"
 
 
-def text_bytes() -> Column:
-    """The text in UTF-8; null counts as empty."""
-    return F.coalesce("text", F.lit("")).cast("binary")
-
-
-def word_count() -> Column:
-    """The number of runs of characters other than ``WHITE_SPACE``; 0 for null."""
-    return F.coalesce(F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)).cast("long")
-
-
 def row_key(*others: str) -> Column:
     """Tells rows apart even if IDs repeat or are null. Rows equal in ID, text and ``others`` share it."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text", *others).alias("content"))
@@ -36,22 +27,40 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_decision(docs: DataFrame, key: Column, decisions: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name`` from ``decisions``, a stored table of unique keys and their values; else null."""
-    known = unused_name(docs, "_decided_row")
-    return docs.join(decisions.toDF(known, name), key == F.col(known), "left").drop(known)
-
-
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``row_key`` that ``verdicts``, a row per document, marks as ``kept``.
 
     Only keys that lose a row are joined, so the texts stay where they are while those are few.
     """
     tally = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("some"), F.count("*").alias("rows"))
-    losing = stage(tally.where(~F.col("some") | (F.col("rows") > 1)).select("row_key", "some"))
-    keeps_one, key = unused_name(docs, "_keeps_one"), unused_name(docs, "_row_key")
-    untouched = with_decision(docs, row_key(), losing, keeps_one).where(F.col(keeps_one).isNull())
-    if losing.where("some").isEmpty():
-        return untouched.drop(keeps_one)
-    repeated = with_decision(docs, row_key(), losing.where("some"), keeps_one).where(keeps_one)
-    return untouched.union(repeated.withColumn(key, row_key()).dropDuplicates([key]).drop(key)).drop(keeps_one)
+    key = unused_name(docs, "_row_key")
+    losing = stage(tally.where(~F.col("some") | (F.col("rows") > 1)).select(F.col("row_key").alias(key), "some"))
+    untouched = docs.join(losing.select(key), row_key() == F.col(key), "left_anti")
+    keeping_one = losing.where(F.col("some")).select(key)
+    if keeping_one.isEmpty():
+        return untouched
+    repeated = docs.join(keeping_one, row_key() == F.col(key))
+    return untouched.union(repeated.dropDuplicates([key]).drop(key))
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the ``doc_id``'s digits leaves the remainder ``fold``; false for a null ID."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def bounded_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """``label`` and UTF-8 ``text`` of distinct, whole examples with at most ``max_bytes`` of text in all.
+
+    Each label gets an equal quota, filled in the order of a hash of the text, so reruns agree. Null
+    labels, empty texts and texts that alone exceed the quota are left out.
+    """
+    labelled = examples.where(F.col("label").isNotNull()).select("label", F.col("text").cast("binary"))
+    quota = max_bytes // max(examples.select("label").dropna().distinct().count(), 1)
+    drawn = labelled.where(F.length("text").between(1, quota)).withColumn("draw", uniform("text"))
+
+    # Thinning each label to about twice its quota keeps the window below small.
+    rate = F.greatest(F.min("draw"), 2 * quota / F.sum(F.length("text")))
+    rates = stage(drawn.groupBy("label").agg(rate.alias("rate")))
+    thinned = salted_lookup(drawn, rates, ["label"], ["draw"]).where(F.col("draw") <= F.col("rate")).distinct()
+    filled = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("draw"))
+    return thinned.withColumn("filled", filled).where(F.col("filled") <= quota).select("label", "text")

@@ -4,19 +4,32 @@ Texts are cut where their own bytes say so. The chunks are deduplicated by conte
 only time that text crosses the network, and get short identifiers that are checked to be one to
 one. A document is then its recipe, the ordered list of its chunks' identifiers, at about a
 hundredth of its size. Equal recipes mean equal texts with certainty, not just with high probability.
+
+The job is ``find_exact_duplicates``, at the end of the module.
 """
 
 import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.llm.documents import WHITE_SPACE, kept_rows, row_key
-from lotlens.scale.joins import lookup
 from lotlens.scale.scratch import stage
 
+# What ``find_exact_duplicates`` returns for unique IDs, in DuckDB's SQL.
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id,
+       first_value(doc_id) OVER copies AS keep_id,
+       count(*) OVER (PARTITION BY squeezed) AS group_size,
+       row_number() OVER copies = 1 AS kept,
+       sha256(squeezed) AS text_sha256
+FROM (SELECT *, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS squeezed FROM documents)
+WINDOW copies AS (PARTITION BY squeezed ORDER BY length(coalesce(text, '')) DESC, doc_id NULLS LAST)
+"""
+
+_ID_BYTES = 8
 _DIGEST_BYTES = 32
 _ONE_CHARACTER_PER_BYTE = "ISO-8859-1"
 
@@ -41,7 +54,7 @@ class Chunker:
         return F.transform(found, lambda chunk: F.encode(chunk, _ONE_CHARACTER_PER_BYTE))
 
 
-def exact_duplicate_groups(docs: DataFrame, chunker: Chunker = Chunker(), id_bytes: int = 8) -> DataFrame:
+def exact_duplicate_groups(docs: DataFrame, chunker: Chunker = Chunker(), id_bytes: int = _ID_BYTES) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` for every row of ``docs``.
 
     Texts are equal if they are identical without their ASCII white space; the digest is of that form.
@@ -53,12 +66,12 @@ def exact_duplicate_groups(docs: DataFrame, chunker: Chunker = Chunker(), id_byt
     return _verdicts(docs, chunker, id_bytes).drop("row_key")
 
 
-def drop_exact_duplicates(docs: DataFrame, chunker: Chunker = Chunker(), id_bytes: int = 8) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, chunker: Chunker = Chunker(), id_bytes: int = _ID_BYTES) -> DataFrame:
     """The rows that ``exact_duplicate_groups`` keeps, with all their columns unchanged."""
     return kept_rows(docs, _verdicts(docs, chunker, id_bytes))
 
 
-def chunk_recipes(docs: DataFrame, chunker: Chunker = Chunker(), id_bytes: int = 8) -> DataFrame:
+def chunk_recipes(docs: DataFrame, chunker: Chunker = Chunker(), id_bytes: int = _ID_BYTES) -> DataFrame:
     """``row_key``, ``code_points``, ``text_sha256`` and the ``recipe`` of verified chunk identifiers per row."""
     text = F.coalesce("text", F.lit(""))
     squeezed = reduce(lambda rest, space: F.replace(rest, F.lit(space)), WHITE_SPACE, text)
@@ -77,8 +90,10 @@ def _verdicts(docs: DataFrame, chunker: Chunker, id_bytes: int) -> DataFrame:
     doc_id = F.col("row_key.doc_id")
     claim = F.struct((-F.col("code_points")).alias("shortness"), doc_id.isNull().alias("unnamed"), doc_id, "serial")
     groups = recipes.groupBy("recipe").agg(F.min(claim).alias("winner"), F.count("*").alias("group_size"))
+    copied = groups.where(F.col("group_size") > 1).withColumnRenamed("recipe", "copied")
     winner = F.coalesce("winner", claim)
-    return lookup(recipes, groups.where(F.col("group_size") > 1), ["recipe"]).select(
+    # Null-safe equality gives each side a shuffle of its own, which Spark needs to split a frequent key.
+    return recipes.join(copied, F.col("recipe").eqNullSafe(F.col("copied")), "left").select(
         doc_id,
         winner["doc_id"].alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -104,3 +119,16 @@ def _digest(chunk: Column) -> Column:
 def _bytes_with_hash_bit(bit: int) -> str:
     hashes = (int.from_bytes(hashlib.sha256(bytes([byte])).digest()) for byte in range(256))
     return "[" + "".join(f"\\x{byte:02x}" for byte, hashed in enumerate(hashes) if hashed >> bit & 1) + "]"
+
+
+def find_exact_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group the documents that are equal but for white space, and name the one of each group that stays.
+
+    With ``out_dir``, the documents that stay are stored as a new ``documents.parquet`` there.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    if not out_dir:
+        return exact_duplicate_groups(docs)
+    verdicts = stage(_verdicts(docs, Chunker(), _ID_BYTES))
+    kept_rows(docs, verdicts).write.parquet(f"{out_dir}/documents.parquet")
+    return verdicts.drop("row_key")

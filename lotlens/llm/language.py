@@ -1,4 +1,12 @@
-"""Language identification: a text is in the language whose context tree codes it in the fewest bits."""
+"""Language identification: a text is in the language whose context tree codes it in the fewest bits.
+
+The trees predict by partial matching over bytes, with Moffat's escape method C, exclusions and frozen
+counts. A byte is coded in the longest context that has seen it. Each longer context that is known but
+has not seen it first costs an escape, and rules out the bytes that it has seen. A *gram* is a byte with
+its context, packed into an integer with the byte itself lowest.
+
+The job is ``identify_languages``, at the end of the module.
+"""
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -6,18 +14,87 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm.context_tree import MAX_ORDER, ContextTree, gram_portions
-from lotlens.llm.sampling import bounded_sample
-from lotlens.llm.tasks import each_value, share
+from lotlens.llm.documents import bounded_sample, in_fold
+from lotlens.llm.tasks import each_value, in_pieces, opens_run, ranges, share
+
+MAX_ORDER = 6
+
+# Fills the context of a text's first bytes. UTF-8 never uses it.
+_BEFORE_TEXT = b"\xff"
+_PORTION_BYTES = 1 << 20
 
 UNDETERMINED = "und"
 
 _PASSAGE_CHARS = 16_384
 
 
+def gram_portions(texts: Iterable[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The gram of every byte of ``texts`` in portions: the grams, the texts they are from, and how many from each."""
+    for pieces in in_pieces((_BEFORE_TEXT * order + text for text in texts), order + 1, _PORTION_BYTES):
+        words = np.ndarray(len(pieces.data), ">u8", pieces.data + bytes(7), strides=1)
+        counts = pieces.lengths - order
+        yield (words[ranges(pieces.starts, counts)] >> 8 * (7 - order)).astype(np.int64), pieces.rows, counts
+
+
+@dataclass(frozen=True)
+class _Level:
+    """All contexts of one length, and the grams that were seen in them, both sorted."""
+
+    contexts: np.ndarray
+    totals: np.ndarray  # how often each context was seen
+    kinds: np.ndarray  # how many different bytes followed it
+    ruled_out: np.ndarray  # how often those bytes followed the context one shorter
+    grams: np.ndarray
+    counts: np.ndarray
+
+
+class ContextTree:
+    """The contexts of every length up to ``order``, from the counts of at least one gram of that order."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+        self._levels: list[_Level] = []
+        for depth in range(order + 1):
+            short, place = np.unique(_last_bytes(grams, depth + 1), return_inverse=True)
+            seen = below = np.bincount(place, counts)
+            if depth:
+                parent = self._levels[-1]
+                below = parent.counts[np.searchsorted(parent.grams, _last_bytes(short, depth))]
+            firsts = np.flatnonzero(opens_run(short >> 8))
+            totals, ruled_out = np.add.reduceat(seen, firsts), np.add.reduceat(below, firsts)
+            kinds = np.diff(firsts, append=len(short))
+            self._levels.append(_Level(short[firsts] >> 8, totals, kinds, ruled_out, short, seen))
+
+    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
+        """The bits that an ideal arithmetic coder spends on the last byte of each gram."""
+        bits, waiting = np.zeros(len(grams)), np.arange(len(grams))
+        excluded_total, excluded_kinds = np.zeros(len(grams)), np.zeros(len(grams))
+        for depth, level in reversed(list(enumerate(self._levels))):
+            short = _last_bytes(grams[waiting], depth + 1)
+            node, known = _find(level.contexts, short >> 8)
+            entry, seen = _find(level.grams, short)
+            kinds = level.kinds[node] - excluded_kinds
+            weight = np.where(seen, level.counts[entry], kinds)
+            whole = level.totals[node] - excluded_total + kinds
+            speaks = known & (kinds > 0)
+            bits[waiting[speaks]] += np.log2(whole[speaks] / weight[speaks])
+            excluded_total, excluded_kinds = (known * level.ruled_out[node])[~seen], (known * level.kinds[node])[~seen]
+            waiting = waiting[~seen]
+        bits[waiting] += np.log2(256 - excluded_kinds)
+        return bits
+
+
+def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
+    return grams & ((1 << 8 * count) - 1)
+
+
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    place = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    return place, ordered[place] == wanted
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     order: int
@@ -94,3 +171,18 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         F.when(F.col("judged"), F.col("score")).otherwise(0.0).alias("score"),
         F.when(F.col("judged"), F.col("bits")).alias("code_bits"),
     )
+
+
+def identify_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict every document's language; a quarter of them is ``held_out`` of training.
+
+    With ``out_dir``, the predictions are stored in the new folder ``languages`` there.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = in_fold(2, 4)
+    model = fit_languages(docs.where(~held_out))
+    languages = identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
+    if out_dir:
+        languages.write.parquet(f"{out_dir}/languages")
+        return spark.read.parquet(f"{out_dir}/languages")
+    return languages

@@ -5,20 +5,25 @@ Independent coins would miss the target by a margin that grows with the source.
 method (Deville and Tillé, 1998) two undecided documents instead pass words of chance between them,
 at random and without bias, until one is decided, so the source's total never changes. Small blocks
 do this side by side, and the one undecided document of each moves up a reduction tree.
+
+The job is ``mix_sources``, at the end of the module.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm.documents import row_key, uniform, unused_name, with_decision, word_count
-from lotlens.scale.joins import lookup, salted_lookup
+from lotlens.llm.documents import WHITE_SPACE, row_key, uniform, unused_name
+from lotlens.scale.joins import salted_lookup
 from lotlens.scale.ordering import in_sequence
 from lotlens.scale.scratch import stage
 
+# Weights that the sources take in turn, in order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 @dataclass(frozen=True)
 class Mixing:
@@ -57,15 +62,21 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) ->
 
 def mix(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
     """Every row of ``docs`` as often as ``plan_mix`` says, with all its columns unchanged."""
-    planned = _planned(docs, weights, mixing)
-    changed = stage(planned.where(F.col("copies") != 1).select("row_key", "copies").distinct())
-    copies = unused_name(docs, "_copies")
+    return _copied(docs, _planned(docs, weights, mixing))
+
+
+def _copied(docs: DataFrame, planned: DataFrame) -> DataFrame:
+    """Only the keys of rows that are dropped or repeated are joined to the texts."""
+    key, copies = unused_name(docs, "_row_key"), unused_name(docs, "_copies")
+    changed = stage(planned.where(F.col("copies") != 1).select("row_key", "copies").distinct().toDF(key, copies))
+    counted = docs.join(changed, row_key("source") == F.col(key), "left")
     repeats = F.explode(F.array_repeat(F.lit(True), F.coalesce(copies, F.lit(1))))
-    return with_decision(docs, row_key("source"), changed, copies).withColumn(copies, repeats).drop(copies)
+    return counted.withColumn(copies, repeats).drop(key, copies)
 
 
 def _planned(docs: DataFrame, weights: DataFrame, mixing: Mixing) -> DataFrame:
-    sized = stage(docs.select(row_key("source").alias("row_key"), "source", word_count().alias("size")))
+    words = F.coalesce(F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)).cast("long")
+    sized = stage(docs.select(row_key("source").alias("row_key"), "source", words.alias("size")))
     sources = _with_targets(sized, weights, mixing)
     rated = salted_lookup(sized, sources, ["source"], ["row_key"])
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -78,7 +89,7 @@ def _planned(docs: DataFrame, weights: DataFrame, mixing: Mixing) -> DataFrame:
     )
     raised = _rounded_up(undecided, sources.agg(F.max("leaves")).first()[0] or 1, mixing)
     copies = (F.floor(rate) + F.coalesce("extra", F.lit(0))).cast("int")
-    return lookup(rated, raised.withColumn("extra", F.lit(1)), ["row_key"]).select(
+    return rated.join(raised.withColumn("extra", F.lit(1)), "row_key", "left").select(
         "row_key.doc_id",
         "size",
         "source_size",
@@ -94,8 +105,8 @@ def _with_targets(sized: DataFrame, weights: DataFrame, mixing: Mixing) -> DataF
     """Per source its ``source_size``, its ``target`` and the number of ``leaves`` of its tree."""
     leaves = F.ceil(F.count("*") / mixing.fan_in).alias("leaves")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), leaves)
-    given = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    sources = stage(lookup(totals, given, ["source"]))
+    given = weights.groupBy(F.col("source").alias("weighted")).agg(F.sum("weight").cast("double").alias("weight"))
+    sources = stage(totals.join(given, F.col("source").eqNullSafe(F.col("weighted")), "left").drop("weighted"))
 
     weight, most = F.greatest("weight", F.lit(0.0)), F.col("source_size") * mixing.max_copies
     words_per_weight = 0.0
@@ -149,3 +160,24 @@ def _pivoted(queue: Column, seed: Column) -> Column:
 
     start = F.struct(F.slice(queue["row_key"], 1, 0).alias("raised"), queue[0].alias("held"))
     return F.aggregate(F.slice(queue, 2, F.size(queue)), start, meet)
+
+
+def mix_sources(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    weights_path: str | None = None,
+    settings: Mixing = Mixing(),
+) -> DataFrame:
+    """Decide how often each document is used, so that the sources' words follow their weights.
+
+    ``weights_path`` names a Parquet table of ``source`` and ``weight`` to use instead of ``SOURCE_WEIGHTS``.
+    With ``out_dir``, the mix itself is stored as a new ``documents.parquet`` there.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    weights = spark.read.parquet(weights_path) if weights_path else cyclic_weights(docs, SOURCE_WEIGHTS)
+    if not out_dir:
+        return plan_mix(docs, weights, settings)
+    planned = stage(_planned(docs, weights, settings))
+    _copied(docs, planned).write.parquet(f"{out_dir}/documents.parquet")
+    return planned.drop("row_key")

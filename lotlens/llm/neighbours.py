@@ -3,6 +3,12 @@
 Vectors are rows of ``vec_id`` and ``embedding``. One that is null, empty or zero, or holds a null or a
 value that is not finite, takes no part; nor does a row without an ID. Repeated rows count once.
 Vectors meet only those of their own length, and other columns are ignored.
+
+In a hierarchical navigable small-world graph (Malkov and Yashunin, 2018), nodes are numbered here from
+the top layer down, so each layer holds the first so many of them and its links are a table of fixed
+width, padded with -1. Searches and insertions run many at a time, in step, which lets NumPy do the work.
+
+The job is ``nearest_neighbours``, at the end of the module.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,18 +18,135 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm.hnsw import Graph
-from lotlens.llm.tasks import each_row, list_column, ranges
+from lotlens.llm.tasks import each_row, list_column, opens_run, ranges
 from lotlens.scale.joins import salted_lookup
 from lotlens.scale.ordering import top_per_key
 from lotlens.scale.scratch import stage, stage_step
 
+_AT_ONCE = 256  # searches that run in step
+_STRIDE = 4  # nodes that each of them expands per step
+_VALUES_AT_ONCE = 1 << 18
+
 _QUERY_BLOCK = 256
 
 
+@dataclass(frozen=True)
+class Graph:
+    vectors: np.ndarray
+    layer_sizes: np.ndarray  # nodes per layer, the bottom one first
+    neighbours: np.ndarray  # the layers' tables, flat and end to end; the bottom one is twice as wide
+
+    @classmethod
+    def build(cls, vectors: np.ndarray, links: int, beam: int, random: np.random.Generator) -> "Graph":
+        """Insert the distinct, shuffled ``vectors``, each with ``links`` of the ``beam`` nearest found per layer."""
+        heights = random.geometric(1 - 1 / links, len(vectors))
+        sizes = np.bincount(heights)[:0:-1].cumsum()[::-1]
+        graph = cls(vectors, sizes, np.full((sizes.sum() + sizes[0]) * links, -1, np.int32))
+        done = 1
+        while done < len(vectors):
+            # Nodes that go in together cannot see each other, so they are only a small part of the graph.
+            nodes = np.arange(done, min(done + min(done // 8 + 1, _AT_ONCE), len(vectors)))
+            graph._insert(nodes, links, beam)
+            done += len(nodes)
+        return graph
+
+    def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        """The ``beam`` nearest nodes found for each query, padded with -1."""
+        bottom, *upper = self.layers()
+        found = []
+        for first in range(0, len(queries), _AT_ONCE):
+            points = queries[first : first + _AT_ONCE]
+            entries = np.zeros(len(points), np.int32)
+            for layer in reversed(upper):
+                entries = self._explore(layer, points, entries, 1)[:, 0]
+            found.append(self._explore(bottom, points, entries, beam))
+        return np.concatenate(found)
+
+    def layers(self) -> list[np.ndarray]:
+        """Views of ``neighbours`` with a row per node."""
+        slots = self.layer_sizes.cumsum() + self.layer_sizes[0]
+        tables = np.split(self.neighbours, slots[:-1] * (len(self.neighbours) // slots[-1]))
+        return [table.reshape(size, -1) for table, size in zip(tables, self.layer_sizes)]
+
+    def squared_distances(self, points: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """From each ``points[rows[i]]`` to the node ``nodes[i]``."""
+        squares, step = np.empty(len(nodes)), _VALUES_AT_ONCE // points.shape[1] + 1
+        for first in range(0, len(nodes), step):
+            part = slice(first, first + step)
+            offsets = self.vectors.take(nodes[part], axis=0)
+            offsets -= points.take(rows[part], axis=0)
+            squares[part] = np.einsum("ij,ij->i", offsets, offsets)
+        return squares
+
+    def _explore(self, layer: np.ndarray, points: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
+        """Best-first search: expand the nearest unexpanded nodes of each beam until it has none."""
+        everyone = np.arange(len(points))
+        nodes, distances = np.full((len(points), beam), -1, np.int32), np.full((len(points), beam), np.inf)
+        nodes[:, 0], distances[:, 0] = entries, self.squared_distances(points, everyone, entries)
+        waiting = nodes >= 0
+        seen = np.zeros((len(points), len(layer) + 1), bool)
+        seen[everyone, entries] = seen[:, -1] = True
+        while len(busy := np.flatnonzero(waiting.any(axis=1))):
+            reached = []
+            for _ in range(min(_STRIDE, beam)):
+                # A beam with nothing left picks its first node again, all of whose neighbours are seen.
+                place = waiting[busy].argmax(axis=1)
+                waiting[busy, place] = False
+                around = layer[nodes[busy, place]]
+                reached.append(np.where(seen[busy[:, None], around], -1, around))
+                seen[busy[:, None], around] = True
+            fresh = np.hstack(reached)
+            rows, columns = np.nonzero(fresh >= 0)
+            measured = np.full(fresh.shape, np.inf)
+            measured[rows, columns] = self.squared_distances(points, busy[rows], fresh[rows, columns])
+            best = np.argsort(np.hstack([distances[busy], measured]), axis=1)[:, :beam]
+            for state, added in ((nodes, fresh), (distances, measured), (waiting, fresh >= 0)):
+                state[busy] = np.take_along_axis(np.hstack([state[busy], added]), best, axis=1)
+        return nodes
+
+    def _insert(self, nodes: np.ndarray, links: int, beam: int) -> None:
+        entries = np.zeros(len(nodes), np.int32)
+        for layer in reversed(self.layers()):
+            joining = nodes[nodes < len(layer)]
+            found = self._explore(layer, self.vectors[nodes], entries, max(beam, links) if len(joining) else 1)
+            entries = found[:, 0]
+            if len(joining):
+                chosen = layer[joining, :links] = self._diverse(joining, found[: len(joining)], links)
+                self._link_back(layer, chosen[chosen >= 0], np.repeat(joining, (chosen >= 0).sum(axis=1)))
+
+    def _link_back(self, layer: np.ndarray, targets: np.ndarray, sources: np.ndarray) -> None:
+        """Add each source to its target's links; a target that overflows chooses its links anew."""
+        order = np.argsort(targets, kind="stable")
+        firsts = np.flatnonzero(opens_run(targets[order]))
+        owners, counts, width = targets[order][firsts], np.diff(firsts, append=len(order)), layer.shape[1]
+        offered = np.pad(layer[owners], ((0, 0), (0, counts.max())), constant_values=-1)
+        held = (offered >= 0).sum(axis=1)
+        offered[np.repeat(np.arange(len(owners)), counts), ranges(held, counts)] = sources[order]
+        full = held + counts > width
+        offered[full, :width] = self._diverse(owners[full], offered[full], width)
+        layer[owners] = offered[:, :width]
+
+    def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
+        """``count`` candidates per node: first those nearer to it than to any chosen before, then the nearest."""
+        chosen = np.empty((len(nodes), count), np.int32)
+        step = 4 * _VALUES_AT_ONCE // (candidates.shape[1] * max(candidates.shape[1], self.vectors.shape[1])) + 1
+        for first in range(0, len(nodes), step):
+            offered, part = candidates[first : first + step], slice(first, first + step)
+            offsets = self.vectors[offered] - self.vectors[nodes[part], None]
+            products = offsets @ offsets.transpose(0, 2, 1)
+            squares = np.where(offered >= 0, products.diagonal(axis1=1, axis2=2), np.inf)
+            rows, eligible, passed_over = np.arange(len(offered)), squares.copy(), np.ones(offered.shape, bool)
+            for _ in range(count):
+                nearest = eligible.argmin(axis=1)
+                passed_over[rows, nearest] &= np.isinf(eligible[rows, nearest])
+                eligible[2 * products[rows, nearest] >= squares[rows, nearest, None]] = np.inf
+            chosen[part] = np.take_along_axis(offered, np.lexsort((squares, passed_over))[:, :count], axis=1)
+        return chosen
+
+
 @dataclass(frozen=True)
 class Hnsw:
     links: int = 16  # per node and layer; twice as many in the bottom layer
@@ -178,3 +301,23 @@ def _dealt(usable: DataFrame, needed: Column, name: str) -> tuple[DataFrame, int
     sized = salted_lookup(usable.distinct(), groups, ["length"], ["vec_id"])
     numbered = sized.withColumn(name, F.pmod(F.xxhash64("vec_id", "embedding"), "groups")).drop("groups")
     return numbered, groups.agg(F.sum("groups")).first()[0] or 0
+
+
+def nearest_neighbours(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    count: int = 10,
+    every: int = 100,
+    settings: Hnsw = Hnsw(),
+) -> DataFrame:
+    """Index all embeddings, and find the nearest ones to each whose ID is a multiple of ``every``.
+
+    With ``out_dir``, the graphs are stored in the new folder ``index`` there, for later calls of ``search``.
+    """
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    index = build_index(vectors, settings)
+    if out_dir:
+        index.write.parquet(f"{out_dir}/index")
+    queries = vectors.where(F.col("vec_id") % every == 0)
+    return search(index, queries, count, settings)

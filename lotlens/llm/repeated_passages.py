@@ -1,29 +1,45 @@
 """Removing passages that occur more than once, by longest-previous-factor arrays.
 
 No machine could hold one suffix array of the corpus, and none needs to. Copies of a passage have
-the same anchor (see ``segments``), so text is grouped by anchor and each task builds suffix arrays
+the same anchor, so text is grouped by anchor and each task builds suffix arrays
 of whole groups. Anchors are counted first, and text whose anchor is unique is never sorted. A group
 too large for a task is dealt into shares; the windows that come first in their share then go round
 again with a longer anchor, until the anchor is the whole window. Hashes only route the text: every
 match is found by comparing bytes, and none is missed.
+
+A *window* is a string of the minimum length. Its *anchor* is the smallest hash of the shorter strings
+inside it (a minimizer; Roberts and others, 2004), so equal windows have equal anchors. A *segment*
+holds consecutive windows of a document that have the same anchor. The longest previous factors
+follow Crochemore and Ilie (2008).
+
+The job is ``remove_repeated_passages``, at the end of the module.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import chain, count, groupby
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotlens.llm.documents import text_bytes
-from lotlens.llm.segments import HAS_EARLIER, HAS_LATER, UNSETTLED, Segment, anchored_runs, findings
-from lotlens.llm.tasks import each_value, in_pieces, portions, small_batches
-from lotlens.scale.joins import lookup
+from lotlens.llm.tasks import Pieces, each_value, in_pieces, opens_run, portions, small_batches
 from lotlens.scale.scratch import stage, stage_step
 
+_KEY_BITS = 63
+
+# What is known of a run of windows: each has an earlier copy, has a later one, or must be compared further.
+HAS_EARLIER, HAS_LATER, UNSETTLED = range(3)
+
+_MULTIPLIER = 0x9E3779B97F4A7C15
+_PLACE_BITS = 24
+_LONGEST_RUN = 1024
+
 _PORTION_BYTES = 1 << 17
 _BATCH_BYTES = 2 << 20
 _LAST_ID = 2**63 - 1
@@ -38,6 +54,174 @@ _FINDINGS = "doc long, content long, kind int, start long, end long, data binary
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 
+class SuffixArray:
+    """The sorted suffixes of ``texts``, which are laid end to end with one separator after each.
+
+    Prefixes are ranked at growing lengths, each rank made from as many shorter ones as fit in an
+    integer. The ranks are kept, since they also give common prefix lengths.
+    """
+
+    def __init__(self, texts: Sequence[bytes]):
+        lengths = np.fromiter(map(len, texts), np.int64)
+        separators = np.cumsum(lengths + 1) - 1
+        self.starts = separators - lengths
+        size = separators[-1] + 1
+        self._remaining = np.repeat(separators, lengths + 1) - np.arange(size)
+
+        # Rank 0 stands for the end, which lies one place past the last separator.
+        ranks = np.frombuffer(b"\0".join([*texts, b"\0"]), np.uint8).astype(np.int32) + 2
+        ranks[separators], ranks[size] = 1, 0
+        self._ranks = {1: ranks}
+        length = 1
+        while length == 1 or (length < lengths.max() and ranks.max() < size):
+            bits = int(ranks.max()).bit_length()
+            keys = np.zeros(size, np.int64)
+            for step in range(_KEY_BITS // bits):
+                following = ranks[step * length : size]
+                keys <<= bits
+                keys[: len(following)] |= following
+            length *= _KEY_BITS // bits
+            self.order = np.argsort(keys)
+            ranks = self._ranks[length] = np.zeros(size + 1, np.int32)
+            ranks[self.order] = np.cumsum(opens_run(keys[self.order]))
+
+    def longest_previous_factors(self, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every place, the length and start of the longest earlier match; 0 and -1 if under ``min_length``.
+
+        Among the suffixes that start earlier, the two nearest in suffix order share the most with it.
+        Matches never run past the end of a text.
+        """
+        order = self.order[self._remaining[self.order] >= min_length].astype(np.int32)
+        lengths, sources = np.zeros(len(self.order), np.int64), np.full(len(self.order), -1)
+        for places in (order, order[::-1]):
+            nearest = _previous_smaller(places)
+            later, earlier = places[nearest >= 0], places[nearest[nearest >= 0]]
+            shared = self._common_prefix(later, earlier)
+            longer = (shared >= min_length) & (shared > lengths[later])
+            lengths[later[longer]], sources[later[longer]] = shared[longer], earlier[longer]
+        return lengths, sources
+
+    def _common_prefix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        shared = np.zeros(len(left), np.int64)
+        for length, ranks in reversed(self._ranks.items()):
+            equal = np.flatnonzero(ranks[left + shared] == ranks[right + shared])
+            while len(equal):
+                shared[equal] += length
+                equal = equal[ranks[left[equal] + shared[equal]] == ranks[right[equal] + shared[equal]]]
+        return np.minimum(shared, self._remaining[left])
+
+
+def _previous_smaller(values: np.ndarray) -> np.ndarray:
+    """The index of the nearest smaller value to the left, or -1, by halving steps over range minima."""
+    minima = [np.concatenate([[-1], values], dtype=values.dtype)]
+    while (width := 1 << (len(minima) - 1)) * 2 <= len(values):
+        wider = minima[-1].copy()
+        np.minimum(minima[-1][width:], minima[-1][:-width], out=wider[width:])
+        minima.append(wider)
+    reach = np.arange(len(values))
+    for level, lowest in reversed(list(enumerate(minima))):
+        reach -= (lowest[reach] > values) * (1 << level)
+    return reach - 1
+
+
+class Runs(NamedTuple):
+    """Runs of windows with one anchor, as parallel arrays."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
+    anchors: np.ndarray
+    hits: np.ndarray  # at how many places the anchor stands; only periodic text has several
+
+
+class Segment(NamedTuple):
+    doc: int
+    content: int
+    start: int
+    data: bytes
+    anchor: int
+    share: int
+    hits: int
+    partial: bool  # other shares hold more segments with this anchor
+    twin: bool  # the row is in the table more than once
+
+
+def anchored_runs(pieces: Pieces, width: int, anchor_bytes: int) -> Runs:
+    """Divide all windows of ``width`` bytes into runs by their anchors of ``anchor_bytes``."""
+    data = np.frombuffer(pieces.data, np.uint8).astype(np.uint64) + 1
+    hashes = _sliding(data * _MULTIPLIER, anchor_bytes, lambda a, b, length: a * pow(_MULTIPLIER, length, 1 << 64) + b)
+    ranked = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    lowest = _sliding(ranked, width - anchor_bytes + 1, lambda a, b, _: np.minimum(a, b))
+
+    firsts, stops = pieces.starts, pieces.starts + pieces.lengths - width + 1
+    opens = opens_run(lowest)
+    opens[firsts], opens[stops[:-1]] = True, True
+    starts = np.flatnonzero(opens)
+    windows, piece = np.diff(starts, append=len(lowest)), np.searchsorted(firsts, starts, "right") - 1
+    inside = starts < stops[piece]
+    starts, windows, piece = starts[inside], windows[inside], piece[inside]
+    anchors = hashes[lowest[starts] & ((1 << _PLACE_BITS) - 1)].view(np.int64)
+
+    heads = np.flatnonzero(opens_run(piece, anchors, starts // _LONGEST_RUN))
+    return Runs(
+        pieces.rows[piece[heads]],
+        starts[heads] + (pieces.offsets - firsts)[piece[heads]],
+        np.add.reduceat(windows, heads),
+        anchors[heads],
+        np.diff(heads, append=len(starts)),
+    )
+
+
+def findings(segments: Iterable[Segment], width: int) -> Iterator[tuple[Segment, int, int, int]]:
+    """Compare segments with each other: for runs of their windows, what is known and which bytes they cover."""
+    firsts: dict[bytes, Segment] = {}
+    copied = set()
+    for segment in sorted(segments):
+        if firsts.setdefault(segment.data, segment) is not segment:
+            yield segment, HAS_EARLIER, 0, len(segment.data)
+        if firsts[segment.data] is not segment or segment.twin:
+            copied.add(segment.data)
+    yield from ((firsts[data], HAS_LATER, 0, len(data)) for data in copied)
+
+    hits = Counter()
+    for segment in firsts.values():
+        hits[segment.anchor] += segment.hits
+    for segment in firsts.values():
+        if hits[segment.anchor] == 1 and segment.partial:
+            yield segment, UNSETTLED, 0, len(segment.data)
+    if compared := [segment for segment in firsts.values() if hits[segment.anchor] > 1]:
+        yield from _factored(compared, width)
+
+
+def _factored(segments: list[Segment], width: int) -> Iterator[tuple[Segment, int, int, int]]:
+    """The segments stand in corpus order, so an earlier place in the suffix array's text is an earlier copy."""
+    suffixes = SuffixArray([segment.data for segment in segments])
+    lengths, sources = suffixes.longest_previous_factors(width)
+    marks = np.zeros((3, len(lengths)), bool)
+    marks[HAS_EARLIER] = lengths > 0
+    # The second copy of a window can match only the first, so every first copy is named as a source.
+    marks[HAS_LATER, sources[lengths > 0]] = True
+    for segment, start in zip(segments, suffixes.starts):
+        marks[UNSETTLED, start : start + len(segment.data) - width + 1] = segment.partial
+    marks[[HAS_LATER, UNSETTLED]] &= lengths == 0
+
+    for kind, marked in enumerate(marks):
+        starts, stops = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+        owners = np.searchsorted(suffixes.starts, starts, "right") - 1
+        starts, ends = starts - suffixes.starts[owners], stops - suffixes.starts[owners] + width - 1
+        for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
+            yield segments[owner], kind, start, end
+
+
+def _sliding(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
+    """A value for each run of ``width`` values, by joining runs of doubling length, the last two overlapping."""
+    length = 1
+    while length < width:
+        step = min(length, width - length)
+        values, length = join(values[:-step], values[step:], length), length + step
+    return values
+
+
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, share_bytes: int = 1 << 20
 ) -> DataFrame:
@@ -60,12 +244,15 @@ def remove_repeats(
         doc_id.alias("doc_id"),
         F.coalesce(doc_id, F.lit(_LAST_ID)).alias("doc"),
         F.xxhash64("doc_id", "text").alias("content"),
-        text_bytes().alias("data"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("data"),
     )
     removed = [HAS_EARLIER] if keep_first else [HAS_EARLIER, HAS_LATER]
     marked = _all_findings(texts, min_bytes, share_bytes).where(F.col("kind").isin(removed))
     spans = marked.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    return _mapped(lookup(texts, spans, _DOCUMENT).select("doc_id", "data", "spans"), _without_spans, _RESULT)
+    spans = spans.select(F.struct(*_DOCUMENT).alias("marked"), "spans")
+    # A key other than the grouping columns gets a shuffle of its own, which Spark needs to split a repeated row.
+    with_spans = texts.join(spans, F.struct(*_DOCUMENT) == F.col("marked"), "left")
+    return _mapped(with_spans.select("doc_id", "data", "spans"), _without_spans, _RESULT)
 
 
 def _all_findings(texts: DataFrame, width: int, share_bytes: int) -> DataFrame:
@@ -105,10 +292,12 @@ def _shared_segments(pieces: DataFrame, key: list[str], width: int, anchor_bytes
 
     runs = stage(pieces.mapInArrow(find_anchors, _RUNS))
     shares = F.ceil(F.sum(F.col("windows") + width) / share_bytes).alias("shares")
-    anchors = runs.groupBy("anchor").agg(shares, F.sum("hits").alias("places")).where(F.col("places") > 1)
+    anchors = runs.groupBy(F.col("anchor").alias("counted")).agg(shares, F.sum("hits").alias("places"))
+    # Null-safe equality gives each side a shuffle of its own, which Spark needs to split a frequent key.
+    shared = runs.join(anchors.where(F.col("places") > 1), F.col("anchor").eqNullSafe(F.col("counted")))
     share = F.pmod(F.xxhash64(*_PIECE, "start"), "shares").alias("share")
     run = F.struct("start", "windows", "anchor", share, "hits", (F.col("shares") > 1).alias("partial"))
-    wanted = lookup(runs, anchors, ["anchor"], "inner").groupBy(key).agg(F.collect_set(run).alias("wanted"))
+    wanted = shared.groupBy(key).agg(F.collect_set(run).alias("wanted"))
     one_copy = [F.any_value(name).alias(name) for name in ("piece", "data") if name not in key]
     distinct = pieces.groupBy(key).agg(*one_copy, (F.count("*") > 1).alias("twin"))
     return _mapped(distinct.join(wanted, key), cut_segments, _SEGMENTS)
@@ -161,3 +350,24 @@ def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def remove_repeated_passages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_bytes: int = 400, keep_first: bool = False
+) -> DataFrame:
+    """Cut out the passages that occur more than once, and give each document's counts and remaining digest.
+
+    With ``out_dir``, the removed ``spans`` and the ``kept`` bytes are stored in the new folder ``passages`` there.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    cleaned = remove_repeats(docs, min_bytes, keep_first)
+    if out_dir:
+        cleaned.write.parquet(f"{out_dir}/passages")
+        cleaned = spark.read.parquet(f"{out_dir}/passages")
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

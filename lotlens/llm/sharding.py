@@ -4,18 +4,19 @@ A shard holds the rows whose hash starts with its prefix. Beginning with the emp
 is split on one more bit only while it is over the limit, so a corpus that grows keeps every shard
 that still fits. Splits are decided on sums per prefix, ten bits to a pass; the texts move once,
 when they are written. The directory is paged by those passes, so one deep bucket does not double it.
+
+The job is ``shard_documents``, at the end of the module.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotlens.llm.documents import text_bytes, unused_name
-from lotlens.scale.joins import lookup
-from lotlens.scale.scratch import stage
+from lotlens.llm.documents import unused_name
+from lotlens.scale.scratch import new_output_folder, stage
 
 SHARD_BYTES = 64 << 20
 
@@ -28,16 +29,6 @@ class Shards:
     rows: DataFrame  # the documents, each with the name of its ``shard``
     directory: DataFrame  # ``shard``, ``depth``, ``prefix``, ``shard_bytes`` and ``shard_rows`` per shard
 
-    def write(self, folder: str) -> "Shards":
-        """Store one Parquet file per shard, and the directory, in a new ``folder``; return scans of both."""
-        spark, rows_path, directory_path = self.rows.sparkSession, f"{folder}/shards", f"{folder}/directory"
-        self.rows.repartition("shard").write.partitionBy("shard").parquet(rows_path)
-        self.directory.write.parquet(directory_path)
-        return Shards(
-            spark.read.schema(self.rows.schema).parquet(rows_path),
-            spark.read.schema(self.directory.schema).parquet(directory_path),
-        )
-
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[str] = ("doc_id",)) -> Shards:
     """Deal ``docs`` by a hash of ``key`` into shards of at most ``max_bytes`` of UTF-8 text.
@@ -69,13 +60,13 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[s
 
 def _placed(rows: DataFrame, hashed: str, bucket: str, max_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``bucket``, and the distinct buckets."""
-    sizes = stage(rows.select(F.col(hashed).alias("hash"), F.length(text_bytes()).alias("bytes")))
+    sizes = stage(rows.select(F.col(hashed).alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")))
     pages = _directory(sizes, max_bytes)
     slot, entries = unused_name(rows, "_slot"), [unused_name(rows, f"_entry{depth}") for depth in pages]
     for entry, (depth, page) in zip(entries, pages.items()):
-        rows = lookup(rows.withColumn(slot, _prefix(hashed, depth)), page.toDF(slot, entry), [slot])
+        rows = rows.join(page.toDF(slot, entry), _prefix(hashed, depth) == F.col(slot), "left").drop(slot)
     buckets = reduce(DataFrame.union, pages.values()).select(F.col("bucket").alias(bucket)).distinct()
-    return rows.withColumn(bucket, F.coalesce(*entries)).drop(slot, *entries), buckets
+    return rows.withColumn(bucket, F.coalesce(*entries)).drop(*entries), buckets
 
 
 def _directory(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
@@ -87,7 +78,7 @@ def _directory(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
     for reach in range(_BITS_PER_PASS, _HASH_BITS + 1, _BITS_PER_PASS):
         sizes = sizes.withColumn("prefix", _prefix("hash", reach))
         buckets = stage(_split(sizes, reach, max_bytes))
-        settled, oversized = buckets.where("settled").drop("settled"), buckets.where(~F.col("settled"))
+        settled, oversized = buckets.where(F.col("settled")).drop("settled"), buckets.where(~F.col("settled"))
         (depth,), finished = settled.agg(F.max("depth")).first(), oversized.isEmpty()
         if depth is not None or finished:
             width = F.pow(2, (depth or 0) - F.col("depth")).cast("long")
@@ -95,7 +86,7 @@ def _directory(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
             pages[depth or 0] = stage(settled.select(F.explode(slots).alias("slot"), F.struct("*").alias("bucket")))
         if finished:
             break
-        sizes = stage(lookup(sizes, oversized.select("prefix"), ["prefix"], "left_semi"))
+        sizes = stage(sizes.join(oversized, "prefix", "left_semi"))
     return pages
 
 
@@ -127,3 +118,24 @@ def _prefix(hashed: str, depth: int) -> Column:
 
 def _without_last(number: Column, bits: Column) -> Column:
     return F.call_function("shiftright", number, bits)
+
+
+def shard_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Store the documents in shards of bounded size, and list where each one went.
+
+    ``out_dir`` gets the new folders ``shards``, with one Parquet file per shard, and ``directory``.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    shards = assign_shards(docs, max_bytes)
+
+    out_dir = out_dir or new_output_folder(spark)
+    shards.rows.repartition("shard").write.partitionBy("shard").parquet(f"{out_dir}/shards")
+    shards.directory.write.parquet(f"{out_dir}/directory")
+
+    stored = spark.read.schema(shards.rows.schema).parquet(f"{out_dir}/shards")
+    directory = spark.read.parquet(f"{out_dir}/directory")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    contents = stored.select("doc_id", n_bytes.alias("n_bytes"), "shard")
+    return contents.join(directory, "shard", "left").select("doc_id", "n_bytes", *directory.columns)

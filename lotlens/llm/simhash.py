@@ -7,6 +7,8 @@ shards. No link is missed. Tasks pass on just enough links to connect what they
 
 A huge group of near copies crowds its shards, which are then stored in parts. Searching within the
 parts already connects most of the group, and only those outside it go on to probe the other parts.
+
+The job is ``find_near_duplicates``, at the end of the module.
 """
 
 import math
@@ -17,17 +19,18 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from lotlens.llm.bk_tree import Forest
-from lotlens.llm.documents import kept_rows, row_key, text_bytes
-from lotlens.llm.tasks import between_words, each_row, each_value, list_column
+from lotlens.llm.documents import kept_rows, row_key
+from lotlens.llm.tasks import between_words, each_row, each_value, list_column, opens_run, ranges
 from lotlens.scale.components import connected_components
-from lotlens.scale.joins import lookup
 from lotlens.scale.scratch import stage
 
+_DISTANCES = 65
+_VISITS_AT_ONCE = 1 << 16
+
 _BITS = 64
 _SEED = 42
 _NODE_BYTES = 16
@@ -37,6 +40,56 @@ _SHARD = ["mask", "shard"]
 _TREE_NODES = 256
 
 
+@dataclass(frozen=True)
+class Forest:
+    """Burkhard-Keller trees in flat arrays, one for each value that the fingerprints have under ``mask``.
+
+    ``nodes`` lists the fingerprints level by level, roots first. Every later node has an entry in
+    ``edges``: its parent's number times 65 plus its Hamming distance to that parent. The entries are
+    sorted, so a parent's children within a range of distances are next to each other.
+    """
+
+    mask: np.uint64
+    nodes: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def grow(cls, fingerprints: np.ndarray, mask: np.uint64) -> "Forest":
+        """Of the distinct ``fingerprints`` that want the same slot, the first takes it and the rest go below it."""
+        waiting, slots = fingerprints, fingerprints & mask
+        nodes, edges, placed = [], [], 0
+        while len(waiting):
+            order = np.argsort(slots, kind="stable")
+            waiting, slots = waiting[order], slots[order]
+            first = opens_run(slots)
+            nodes.append(waiting[first])
+            edges.append(slots[first] if placed else np.empty(0, np.int64))
+            parents, waiting = (np.cumsum(first) - 1)[~first], waiting[~first]
+            slots = (placed + parents) * _DISTANCES + np.bitwise_count(waiting ^ nodes[-1][parents])
+            placed += len(nodes[-1])
+        return cls(mask, np.concatenate(nodes), np.concatenate(edges))
+
+    def within(self, probes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Portions of probe and node numbers that agree under the mask and differ in at most ``radius`` bits.
+
+        By the triangle inequality, only edges within ``radius`` of a probe's distance to a node can lead to a find.
+        """
+        roots = len(self.nodes) - len(self.edges)
+        keys = self.nodes[:roots] & self.mask
+        root = np.minimum(np.searchsorted(keys, probes & self.mask), roots - 1)
+        has_tree = keys[root] == probes & self.mask
+        visits = [(np.flatnonzero(has_tree), root[has_tree])]
+        while visits:
+            probe, node = visits.pop()
+            distance = np.bitwise_count(probes[probe] ^ self.nodes[node]).astype(np.int64)
+            yield probe[distance <= radius], node[distance <= radius]
+            low = np.searchsorted(self.edges, node * _DISTANCES + np.maximum(distance - radius, 0))
+            high = np.searchsorted(self.edges, node * _DISTANCES + np.minimum(distance + radius + 1, _DISTANCES))
+            probe, node = np.repeat(probe, high - low), roots + ranges(low, high - low)
+            for start in range(0, len(probe), _VISITS_AT_ONCE):
+                visits.append((probe[start : start + _VISITS_AT_ONCE], node[start : start + _VISITS_AT_ONCE]))
+
+
 @dataclass(frozen=True)
 class SimHash:
     shingle_words: int = 4
@@ -120,7 +173,7 @@ def _verdicts(docs: DataFrame, settings: SimHash) -> DataFrame:
             values = np.fromiter(map(fingerprint, each_value(batch["text"]), repeat(settings.shingle_words)), np.uint64)
             yield pa.record_batch({"row_key": batch["row_key"], "fingerprint": values.view(np.int64)})
 
-    texts = docs.select(row_key().alias("row_key"), text_bytes().alias("text"))
+    texts = docs.select(row_key().alias("row_key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     schema = StructType([texts.schema["row_key"]]).add("fingerprint", LongType())
     prints = stage(texts.mapInArrow(fingerprint_texts, schema).withColumn("serial", F.monotonically_increasing_id()))
 
@@ -129,11 +182,13 @@ def _verdicts(docs: DataFrame, settings: SimHash) -> DataFrame:
     distinct = stage(prints.groupBy("fingerprint").agg(F.min(claim).alias("first")))
     components = connected_components(spanning_links(distinct, settings)).toDF("fingerprint", "component")
     members = stage(distinct.join(components, "fingerprint"))
-    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    led = lookup(members, leaders, ["component"]).select("fingerprint", "leader")
+    leaders = members.groupBy(F.col("component").alias("led")).agg(F.min("first").alias("leader"))
+    # Null-safe equality gives each side a shuffle of its own, which Spark needs to split a frequent key.
+    led = members.join(leaders, F.col("component").eqNullSafe(F.col("led")), "left").select("fingerprint", "leader")
+    outcomes = distinct.join(led, "fingerprint", "left").withColumnRenamed("fingerprint", "judged")
 
     leader = F.coalesce("leader", "first")
-    return lookup(prints, distinct.join(led, "fingerprint", "left"), ["fingerprint"]).select(
+    return prints.join(outcomes, F.col("fingerprint").eqNullSafe(F.col("judged")), "left").select(
         doc_id,
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         leader["doc_id"].alias("component_id"),
@@ -162,7 +217,9 @@ def _shard_trees(distinct: DataFrame, masks: list[int], shards: int, shard_size:
     masked = distinct.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
     dealt = masked.withColumn("shard", F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), shards))
     sizes = dealt.groupBy(_SHARD).agg(F.ceil(F.count("*") / shard_size).alias("parts"))
-    parted = lookup(dealt, stage(sizes.where(F.col("parts") > 1)), _SHARD).fillna({"parts": 1})
+    crowded = stage(sizes.where(F.col("parts") > 1).select(F.struct(*_SHARD).alias("crowded"), "parts"))
+    # Joined on the bare columns, all parts of a shard would stay in the join's task when they are gathered.
+    parted = dealt.join(crowded, F.struct(*_SHARD) == F.col("crowded"), "left").fillna({"parts": 1})
     part = F.pmod(F.xxhash64("mask", "fingerprint"), "parts").alias("part")
     gathered = parted.groupBy(*_SHARD, "parts", part).agg(F.collect_list("fingerprint").alias("members"))
     schema = "mask long, shard long, parts long, part long, nodes array<long>, edges array<long>"
@@ -175,11 +232,13 @@ def _outsiders(crowded: DataFrame, components: DataFrame, block_size: int) -> Da
     A link that joins two components has at least one end among them.
     """
     listed = crowded.select(*_SHARD, "parts", F.explode("nodes").alias("node"))
-    members = stage(lookup(listed, components, ["node"]))
+    members = stage(listed.join(components, "node", "left"))
     sizes = members.groupBy(*_SHARD, "component").agg(F.count("*").alias("all"), F.count("component").alias("linked"))
     blocks = F.ceil((F.sum("all") - F.max("linked")) / block_size).alias("blocks")
-    largest = stage(sizes.groupBy(_SHARD).agg(F.max_by("component", "linked").alias("largest"), blocks))
-    outside = lookup(members, largest, _SHARD).where(F.coalesce(F.col("component") != F.col("largest"), F.lit(True)))
+    shard = F.struct(*_SHARD)
+    largest = stage(sizes.groupBy(shard.alias("crowded")).agg(F.max_by("component", "linked").alias("largest"), blocks))
+    is_outside = F.coalesce(F.col("component") != F.col("largest"), F.lit(True))
+    outside = members.join(largest, shard == F.col("crowded"), "left").where(is_outside)
     block = F.pmod(F.xxhash64("node"), "blocks")
     probes = outside.groupBy(*_SHARD, "parts", block).agg(F.collect_list("node").alias("probes"))
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
@@ -197,3 +256,18 @@ def _unite(heads: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 def _unsigned(signed: np.ndarray | int) -> np.ndarray:
     return np.int64(signed).view(np.uint64)
+
+
+def find_near_duplicates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: SimHash = SimHash()
+) -> DataFrame:
+    """Give every document its SimHash fingerprint and the smallest ID among its near duplicates.
+
+    With ``out_dir``, one document of each group is stored as a new ``documents.parquet`` there.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    if not out_dir:
+        return near_duplicate_groups(docs, settings)
+    verdicts = stage(_verdicts(docs, settings))
+    kept_rows(docs, verdicts).write.parquet(f"{out_dir}/documents.parquet")
+    return verdicts.drop("row_key")

@@ -3,26 +3,55 @@
 Every window is compressed with both dictionaries. One that the toxic dictionary shortens by at
 least a threshold is flagged, and a logistic curve turns the flagged and total windows of a text
 into a probability. Threshold and curve are calibrated on texts that the dictionaries have not seen.
+
+The job is ``score_toxicity``, at the end of the module.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import re
+import sys
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain, compress, count
+from math import log
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotlens.llm import compression
-from lotlens.llm.compression import LEVELS, Dictionaries, Sample, Savings
-from lotlens.llm.documents import text_bytes, unused_name
-from lotlens.llm.sampling import bounded_sample
-from lotlens.llm.tasks import each_row, each_value, share
+from lotlens.llm.documents import bounded_sample, in_fold, unused_name
+from lotlens.llm.tasks import between_words, each_row, each_value, portions, share
 from lotlens.scale.scratch import stage
 
-_PACKERS = (compression.cover_trained, compression.verbatim)
+# The fold, and the number of folds, whose toxicity labels are kept back to measure the model.
+_UNLABELLED_FOLD = (0, 5)
+
+# Savings are measured in this many steps from none to all.
+LEVELS = 16
+
+_WINDOW = re.compile(r"\w{1,24}")
+_REMEMBERED_WINDOWS = 600_000
+
+# Zstandard stores tiny inputs uncompressed. With this tail every window is worth compressing.
+_TAIL = bytes(24)
+
+# A window is typical of a class if it, or one of its beginnings, is far more likely to occur there at
+# `_CONTRAST` times its rate in the other class than at the same rate. The odds required grow with the
+# number of windows tried, so that at most about `_CHANCE_PICKS` pass by luck.
+_CONTRAST = 100
+_CHANCE_PICKS = 16
+_SHORTEST_STEM = 3
+
+# An ordinary window that the toxic dictionary shrinks to this share of its size could be mistaken.
+_CONFUSABLE = 0.75
+
+Packer = Callable[[Sequence[bytes], int], bytes]
+
 _FOLDS = 4
 _MARGIN = 2
 _RIDGE = 0.05
@@ -33,6 +62,159 @@ _TRIAL = "fold int, packer int, toxic binary, ordinary binary, reaching array<lo
 _SHORT_TEXT = 100
 
 
+def windows(text: bytes) -> Iterator[list[str]]:
+    """Every window of a text, in portions: its lower-cased words, long ones cut every 24 characters.
+
+    In wider windows, chance matches of the ordinary words drown the few bytes saved on an insult.
+    """
+    return (_WINDOW.findall(stretch.decode(errors="replace").lower()) for stretch in between_words(text))
+
+
+@dataclass(frozen=True)
+class Dictionaries:
+    toxic: bytes
+    ordinary: bytes
+
+
+class Savings(dict):
+    """Maps a window to the share of its compressed length, in ``LEVELS``, that the toxic dictionary saves."""
+
+    def __init__(self, dictionaries: Dictionaries):
+        super().__init__()
+        self._toxic, self._ordinary = _measure(dictionaries.toxic), _measure(dictionaries.ordinary)
+
+    def __missing__(self, window: str) -> int:
+        if len(self) >= _REMEMBERED_WINDOWS:
+            self.clear()
+        framed = _framed(window)
+        toxic, ordinary = self._toxic(framed), self._ordinary(framed)
+        level = self[window] = max(ordinary - toxic, 0) * LEVELS // ordinary
+        return level
+
+    def reaching(self, portions: Iterable[list[str]]) -> np.ndarray:
+        """For each level, how many of a text's windows save at least that much. All reach level 0."""
+        counts = np.zeros(LEVELS, np.int64)
+        for portion in portions:
+            counts += np.bincount(np.frombuffer(bytes(map(self.__getitem__, portion)), np.uint8), minlength=LEVELS)
+        return counts[::-1].cumsum()[::-1]
+
+
+class Sample:
+    """The windows of some texts, as numbers into their sorted vocabulary."""
+
+    def __init__(self, texts: Iterable[bytes]):
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        split = [np.fromiter(map(numbers.__getitem__, chain.from_iterable(windows(text))), np.int32) for text in texts]
+        self._vocabulary = sorted(numbers)
+        places = np.argsort([numbers[window] for window in self._vocabulary]).astype(np.int32)
+        self._texts = [places[text] for text in split]
+        self._fresh = list(self._fresh_windows())
+
+    def windows_of(self, chosen: np.ndarray) -> Iterator[list[str]]:
+        return (self._spelled(text) for text in compress(self._texts, chosen))
+
+    def frequent(self, chosen: np.ndarray) -> list[str]:
+        """All windows of the chosen texts, most frequent first."""
+        return self._by_count(self._counts(self._texts, chosen))
+
+    def typical(self, toxic: np.ndarray, ordinary: np.ndarray) -> list[str]:
+        """The windows that set the texts marked ``toxic`` apart from the ``ordinary`` ones, most frequent first."""
+        pro, contra = self._counts(self._fresh, toxic), self._counts(self._fresh, ordinary)
+        if not (pro.any() and contra.any()):
+            return []
+        odds = pro * log(_CONTRAST) - (pro + contra) * log(1 + (_CONTRAST - 1) * pro.sum() / (pro + contra).sum())
+        required = log(1 + np.count_nonzero(pro) / _CHANCE_PICKS)
+        running = np.cumsum(np.append(0, odds))
+
+        def stem_odds(stem: str) -> float:
+            """The windows with one beginning stand together, so its odds are a difference of running sums."""
+            start, end = (bisect_left(self._vocabulary, bound) for bound in (stem, stem + chr(sys.maxunicode)))
+            return running[end] - running[start]
+
+        is_typical = odds >= required
+        for place in np.flatnonzero((odds > 0) & ~is_typical):
+            window = self._vocabulary[place]
+            lengths = range(_SHORTEST_STEM, len(window) + 1)
+            is_typical[place] = any(stem_odds(window[:length]) >= required for length in lengths)
+        return self._by_count(pro * is_typical)
+
+    def _fresh_windows(self) -> Iterator[np.ndarray]:
+        """Per text, the distinct windows that have two neighbours which no earlier text gave them.
+
+        Copied passages thus count once, and cannot make their own words look typical of a class.
+        """
+
+        def pairs(text: np.ndarray) -> np.ndarray:
+            edged = np.concatenate([[0], text + 1, [0]], dtype=np.int64)
+            return edged[:-1] << 32 | edged[1:]
+
+        ordered = np.sort(np.concatenate([[0], *map(pairs, self._texts)]))
+        unseen = np.ones(len(ordered), bool)
+        for text in self._texts:
+            places = np.searchsorted(ordered, pairs(text))
+            yield np.unique(text[unseen[places[:-1]] & unseen[places[1:]]])
+            unseen[places] = False
+
+    def _counts(self, texts: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+        joined = np.concatenate([np.empty(0, np.int32), *compress(texts, chosen)])
+        return np.bincount(joined, minlength=len(self._vocabulary))
+
+    def _by_count(self, counts: np.ndarray) -> list[str]:
+        """Ties are shuffled, so that a dictionary that fills up does not favour the start of the alphabet."""
+        places = np.random.default_rng(0).permutation(np.flatnonzero(counts))
+        return self._spelled(places[np.argsort(-counts[places], kind="stable")])
+
+    def _spelled(self, places: np.ndarray) -> list[str]:
+        return list(map(self._vocabulary.__getitem__, places.tolist()))
+
+
+def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str], size: int, pack: Packer) -> Dictionaries:
+    """Dictionaries of at most ``size`` bytes from the typical windows of each class, most frequent first.
+
+    Toxic text is mostly ordinary words, so dictionaries of whole texts would hardly differ. The
+    ordinary one spends its space on the windows that the toxic one compresses by accident.
+    """
+    toxic_dictionary = pack(list(map(_framed, toxic)), size)
+    length, taken = _measure(toxic_dictionary), set(toxic)
+    framed = (_framed(window) for window in ordinary if window not in taken)
+    confusable = (window for window in framed if length(window) <= _CONFUSABLE * len(window))
+    return Dictionaries(toxic_dictionary, pack(next(portions(confusable, len, size), []), size))
+
+
+def verbatim(samples: Sequence[bytes], size: int) -> bytes:
+    """A content-only dictionary of the samples themselves."""
+    return b"".join(samples)[:size]
+
+
+def cover_trained(samples: Sequence[bytes], size: int) -> bytes:
+    """A dictionary with entropy tables by Zstandard's COVER trainer, if there are enough samples for it."""
+    lines = [b"".join(samples[first : first + 64]) for first in range(0, len(samples), 64)]
+    try:
+        return zstandard.train_dictionary(size, lines * 8, k=256, d=6, split_point=1.0, level=9).as_bytes()
+    except zstandard.ZstdError:
+        return verbatim(samples, size)
+
+
+# The kinds of dictionary that cross-validation chooses between.
+_PACKERS = (cover_trained, verbatim)
+
+
+def _framed(window: str) -> bytes:
+    return f" {window} ".encode()
+
+
+def _measure(dictionary: bytes) -> Callable[[bytes], int]:
+    """The compressed length of a window without the fixed cost of a frame; at least 1."""
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=6, hash_log=16, chain_log=16, window_log=20
+    )
+    loaded = zstandard.ZstdCompressionDict(dictionary.ljust(16))
+    loaded.precompute_compress(compression_params=parameters)
+    frame = zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters).compress
+    fixed = len(frame(b"\1" + _TAIL)) - 1
+    return lambda window: max(len(frame(window + _TAIL)) - fixed, 1)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     dictionaries: Dictionaries
@@ -85,10 +267,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         savings = Savings(shared.value.dictionaries)
         for texts in batches:
-            yield pa.array(shared.value.scores(_reaching(savings, map(compression.windows, each_value(texts)))))
+            yield pa.array(shared.value.scores(_reaching(savings, map(windows, each_value(texts)))))
 
     # Otherwise Spark would score each text once for a filter on the column and again for its value.
-    return docs.withColumn(name, score_texts.asNondeterministic()(text_bytes()))
+    return docs.withColumn(name, score_texts.asNondeterministic()(F.coalesce("text", F.lit("")).cast("binary")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5) -> DataFrame:
@@ -109,7 +291,7 @@ def _trials(spark: SparkSession, sample: Sample, is_toxic: np.ndarray, size: int
         toxic = shared.value.typical(is_toxic & ~unseen, ~is_toxic & ~unseen)
         ordinary = shared.value.frequent(~is_toxic & ~unseen)
         for packer, pack in enumerate(_PACKERS):
-            dictionaries = compression.train_dictionaries(toxic, ordinary, size, pack)
+            dictionaries = train_dictionaries(toxic, ordinary, size, pack)
             reaching = _reaching(Savings(dictionaries), ([text] for text in shared.value.windows_of(unseen)))
             yield {"fold": fold, "packer": packer, **asdict(dictionaries), "reaching": reaching.ravel().tolist()}
 
@@ -172,3 +354,27 @@ def _features(reaching: np.ndarray, threshold: int) -> np.ndarray:
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """``fit_toxicity`` without the fifth of the labels that is kept back to measure the model."""
+    return fit_toxicity(docs, labels.where(~in_fold(*_UNLABELLED_FOLD)))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score every document for toxicity; the labels of a fifth of them are ``held_out`` of training.
+
+    With ``out_dir``, the scores are stored in the new folder ``toxicity`` there.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    scores = with_toxicity(docs, toxicity_model(docs, labels)).select(
+        "doc_id",
+        in_fold(*_UNLABELLED_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+    if out_dir:
+        scores.write.parquet(f"{out_dir}/toxicity")
+        return spark.read.parquet(f"{out_dir}/toxicity")
+    return scores

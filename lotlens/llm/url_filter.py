@@ -3,19 +3,112 @@
 Redirects and canonical links say that two addresses are the same page. The connected components of
 those links are the classes of aliases, and a block on one address blocks its class. An address with
 a rule of its own always follows that rule, so an explicit allow outranks any inherited block.
+
+The job is ``filter_urls``, at the end of the module.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import urls
 from lotlens.scale.components import connected_components
-from lotlens.scale.joins import lookup
 from lotlens.scale.scratch import stage
+from lotlens.sources.literals import literal_table
+
+# The URL rules, as verdict, host and path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
+_PARTS = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+# Comments and scripts match too, but outside the group, so that tags inside them are passed over.
+_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta|base)\s[^>]*+))"
+_REFRESH_TARGET = r"""(?is)\A\s*+[\d.]++\s*+[;,]\s*+(?:url\s*+=\s*+)?+['"]?+([^'"]*+)"""
 
 RULE_COLUMNS = "verdict string, host string, path string"
 
 
+def host(url: Column) -> Column:
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
+    return F.translate(_part(url, 1), _UPPER, _LOWER)
+
+
+def path(url: Column) -> Column:
+    """What follows the host up to ``?`` or ``#``; empty without ``://``."""
+    return _part(url, 2)
+
+
+def address(url: Column) -> Column:
+    """The URL from ``://`` on, without its fragment and with its ``host``; null if it has no host."""
+    return F.when(host(url) != "", F.concat(F.lit("://"), host(url), path(url), _part(url, 3)))
+
+
+def domains(host_name: Column) -> Column:
+    """The host and every domain above it: ``a.b.c``, ``b.c`` and ``c``."""
+    labels = F.sequence(F.lit(1), F.regexp_count(host_name, F.lit(r"\.")) + 1)
+    return F.transform(labels, lambda count: F.call_function("substring_index", host_name, F.lit("."), -count))
+
+
+def head_tags(html: Column) -> Column:
+    """The ``link``, ``meta`` and ``base`` tags of a page, wherever they stand, without their brackets."""
+    return F.array_remove(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_TAGS), 1), "")
+
+
+def declared_aliases(url: Column, tags: Column) -> Column:
+    """The addresses that the canonical links and refresh redirects among a page's ``head_tags`` lead to."""
+
+    def target(tag: Column) -> Column:
+        canonical = tag.ilike("link%") & _attribute(tag, "rel").rlike(r"(?i)(?<!\S)canonical(?!\S)")
+        refresh = tag.ilike("meta%") & _attribute(tag, "http-equiv").ilike("refresh")
+        redirect = F.trim(F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1))
+        return F.when(canonical, _attribute(tag, "href")).when(refresh, redirect).otherwise("")
+
+    bases = F.transform(F.filter(tags, lambda tag: tag.ilike("base%")), lambda tag: _attribute(tag, "href"))
+    base = F.coalesce(F.get(F.transform(bases, lambda link: resolved(url, link)), 0), url)
+    links = F.array_distinct(F.array_remove(F.transform(tags, target), ""))
+    absolute = F.zip_with(F.array_repeat(base, F.size(links)), links, resolved)
+    return F.array_distinct(F.array_compact(F.transform(absolute, address)))
+
+
+def resolved(base: Column, link: Column) -> Column:
+    """Where ``link`` leads from ``base``; the scheme may be left out. Null if that is no place on a host."""
+    link_path, rest = F.regexp_extract(link, r"\A[^?#]*+", 0), F.regexp_extract(link, r"(?s)[?#].*", 0)
+    folder = F.coalesce(F.regexp_substr(path(base), F.lit(r"(?s)\A.*/")), F.lit("/"))
+    full_path = (
+        F.when(link_path == "", path(base)).when(link.startswith("/"), link_path).otherwise(F.concat(folder, link_path))
+    )
+    query = F.when(link.rlike(r"\A(#|\z)"), _part(base, 3)).otherwise(rest)
+    return (
+        F.when(link.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*+:"), F.when(link.rlike(r"\A[^:]++://"), link))
+        .when(link.startswith("//"), F.concat(F.lit(":"), link))
+        .when(host(base) != "", F.concat(F.lit("://"), host(base), _without_dots(full_path), query))
+    )
+
+
+def _without_dots(absolute_path: Column) -> Column:
+    def up_and_on(walked: Column, onward: Column) -> Column:
+        parent = F.left(walked, F.length(walked) - F.length(F.substring_index(walked, "/", -1)) - 1)
+        return F.concat(parent, onward)
+
+    closed = F.regexp_replace(absolute_path, r"/\.\.?\z", "$0/")
+    stretches = F.split(F.regexp_replace(closed, r"/\.(?=/)", ""), r"/\.\.(?=/)")
+    return F.aggregate(stretches, F.lit(""), up_and_on)
+
+
+def _part(url: Column, number: int) -> Column:
+    return F.coalesce(F.regexp_extract(url, _PARTS, number), F.lit(""))
+
+
+def _attribute(tag: Column, name: str) -> Column:
+    value = F.regexp_extract(tag, rf"""(?i)(?<=[\s"']){name}\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+)""", 1)
+    return F.replace(F.btrim(value, F.lit("\"' \t\r\n")), F.lit("&amp;"), F.lit("&"))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``inherited_rule`` for every row of ``pages``.
 
@@ -33,26 +126,27 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     columns are ignored, and no rows give no rows.
     """
     url = F.col("url")
-    tagged = pages.select("page_id", "url", urls.head_tags(F.col("html")).alias("tags"))
-    aliases = urls.declared_aliases(url, F.col("tags")).alias("aliases")
-    parsed = stage(tagged.select("page_id", "url", urls.address(url).alias("address"), aliases))
+    tagged = pages.select("page_id", "url", head_tags(F.col("html")).alias("tags"))
+    aliases = declared_aliases(url, F.col("tags")).alias("aliases")
+    parsed = stage(tagged.select("page_id", "url", address(url).alias("address"), aliases))
 
     links = parsed.select("address", F.explode("aliases").alias("alias"))
     if redirects is not None:
-        followed = redirects.select(url, urls.resolved(url, F.col("location")).alias("location"))
-        links = links.union(followed.select(urls.address(url), urls.address(F.col("location"))))
+        followed = redirects.select(url, resolved(url, F.col("location")).alias("location"))
+        links = links.union(followed.select(address(url), address(F.col("location"))))
     classes = stage(connected_components(links).toDF("address", "component"))
 
     ruled = stage(_best_rules(parsed.select("address").union(classes.select("address")), rules))
-    blocked = lookup(classes, ruled.where(F.col("verdict") == "block"), ["address"], "inner")
-    reasons = blocked.groupBy("component").agg(F.min("rule").alias("inherited_rule"))
-    inherited = lookup(classes, reasons, ["component"], "inner").drop("component")
+    blocked = classes.join(ruled.where(F.col("verdict") == "block"), "address")
+    # Both tables are stored, so that Spark can split their joins on a huge class or a frequent address.
+    reasons = stage(blocked.groupBy("component").agg(F.min("rule").alias("inherited_rule")))
+    decisions = stage(ruled.join(classes.join(reasons, "component").drop("component"), "address", "full"))
 
     inherited_rule = F.when(F.col("rule").isNull(), F.col("inherited_rule"))
-    return lookup(lookup(parsed, ruled, ["address"]), inherited, ["address"]).select(
+    return parsed.join(decisions, "address", "left").select(
         "page_id",
-        urls.host(url).alias("host"),
-        urls.path(url).alias("path"),
+        host(url).alias("host"),
+        path(url).alias("path"),
         "rule",
         F.coalesce("verdict", F.when(inherited_rule.isNull(), "allow").otherwise("block")).alias("verdict"),
         inherited_rule.alias("inherited_rule"),
@@ -66,15 +160,37 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     per address than a short one. They are staged for Spark to see whether they are few enough to broadcast.
     """
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin("allow", "block"))
-    domain, prefix = urls.host(F.concat(F.lit("://"), "host")), F.coalesce("path", F.lit(""))
+    domain, prefix = host(F.concat(F.lit("://"), "host")), F.coalesce("path", F.lit(""))
     listed = stage(usable.select("verdict", domain.alias("domain"), prefix.alias("prefix")).distinct())
     (longest,) = listed.agg(F.max(F.length("domain"))).first()
 
     # One character more than the longest listed domain is enough of a host to tell which ones fit it.
-    ending = F.right(urls.host(F.col("address")), F.lit((longest or 0) + 1))
-    candidates = addresses.select("address", ending.alias("ending"), urls.path(F.col("address")).alias("path"))
-    candidates = candidates.withColumn("domain", F.explode(urls.domains(F.col("ending"))))
+    ending = F.right(host(F.col("address")), F.lit((longest or 0) + 1))
+    candidates = addresses.select("address", ending.alias("ending"), path(F.col("address")).alias("path"))
+    candidates = candidates.withColumn("domain", F.explode(domains(F.col("ending"))))
     fitting = candidates.join(listed, "domain").where(F.col("path").startswith(F.col("prefix")))
     rule = F.concat("domain", "prefix")
     claim = F.struct((-F.length(rule)).alias("shortness"), "verdict", rule.alias("rule"))
     return fitting.groupBy("address").agg(F.min(claim).alias("best")).select("address", "best.rule", "best.verdict")
+
+
+def filter_urls(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules_path: str | None = None,
+    redirects_path: str | None = None,
+) -> DataFrame:
+    """Allow or block every page by the URL rules, and block the aliases of blocked pages.
+
+    ``rules_path`` names a Parquet table to use instead of ``URL_RULES``, and ``redirects_path`` one of the
+    redirects that a crawler followed. With ``out_dir``, the result is stored in the new folder ``verdicts``.
+    """
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    rules = spark.read.parquet(rules_path) if rules_path else literal_table(spark, URL_RULES, RULE_COLUMNS)
+    redirects = spark.read.parquet(redirects_path) if redirects_path else None
+    verdicts = judge_urls(pages, rules, redirects)
+    if out_dir:
+        verdicts.write.parquet(f"{out_dir}/verdicts")
+        return spark.read.parquet(f"{out_dir}/verdicts")
+    return verdicts

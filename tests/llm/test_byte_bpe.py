@@ -9,8 +9,7 @@ import tiktoken
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from lotlens.llm import jobs
-from lotlens.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, ByteBpe, decode, encode
+from lotlens.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, ByteBpe, decode, encode, tokenize_documents
 from tests.helpers import frame, tuples
 from tests.llm.corpora import ODD_ROWS, assert_clashes_untouched, documents, in_order, prose
 
@@ -67,5 +66,5 @@ def test_job_gives_the_digests(spark, library, test_data):
         return doc_id, len(ids), *(hashlib.sha256(form.encode()).hexdigest() for form in forms)
 
     docs = pq.read_table(test_data / "sf0.001" / "documents.parquet", columns=["doc_id", "text"]).to_pylist()
-    found = jobs.tokenize_documents(spark, str(test_data / "sf0.001")).collect()
+    found = tokenize_documents(spark, str(test_data / "sf0.001")).collect()
     assert in_order(found) == in_order(digests(**doc) for doc in docs)

@@ -8,8 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lotlens.llm import jobs
-from lotlens.llm.exact_duplicates import Chunker, chunk_recipes, drop_exact_duplicates, exact_duplicate_groups
+from lotlens.llm.exact_duplicates import (
+    EXACT_DUPLICATES_SQL,
+    Chunker,
+    chunk_recipes,
+    drop_exact_duplicates,
+    exact_duplicate_groups,
+    find_exact_duplicates,
+)
 from tests.helpers import assert_same_rows, evaluate
 from tests.llm.corpora import ODD_ROWS, assert_clashes_untouched, documents, in_order, prose
 
@@ -83,5 +89,5 @@ def test_no_rows_give_no_rows(spark):
 def test_job_matches_its_sql(spark, test_data):
     with duckdb.connect() as connection:
         connection.register("documents", pq.read_table(test_data / "sf0.01" / "documents.parquet"))
-        expected = pa.table(connection.sql(jobs.EXACT_DUPLICATES_SQL))
-    assert_same_rows(jobs.find_exact_duplicates(spark, str(test_data / "sf0.01")), expected)
+        expected = pa.table(connection.sql(EXACT_DUPLICATES_SQL))
+    assert_same_rows(find_exact_duplicates(spark, str(test_data / "sf0.01")), expected)

@@ -6,10 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotlens.llm import jobs
-from lotlens.llm.context_tree import ContextTree, gram_portions
-from lotlens.llm.language import fit_languages, identify
-from lotlens.llm.sampling import bounded_sample
+from lotlens.llm.documents import bounded_sample
+from lotlens.llm.language import ContextTree, fit_languages, gram_portions, identify, identify_languages
 from tests.helpers import frame, tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -97,7 +95,7 @@ def test_the_sample_gives_each_label_its_quota(spark):
 
 def test_job_is_accurate_on_held_out_documents(spark, test_data):
     folder = str(test_data / "sf0.01")
-    truth = dict(tuples(jobs.read_table(spark, folder, "documents"), "doc_id", "lang"))
-    found = jobs.identify_languages(spark, folder).collect()
+    truth = dict(tuples(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "lang"))
+    found = identify_languages(spark, folder).collect()
     assert {row.doc_id: row.held_out for row in found} == {key: zlib.crc32(b"%d" % key) % 4 == 2 for key in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.95

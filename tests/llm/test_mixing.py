@@ -3,8 +3,7 @@ from statistics import mean
 
 import pytest
 
-from lotlens.llm import jobs
-from lotlens.llm.mixing import Mixing, cyclic_weights, mix, plan_mix
+from lotlens.llm.mixing import Mixing, cyclic_weights, mix, mix_sources, plan_mix
 from tests.helpers import frame, settings, tuples
 from tests.llm.corpora import ODD_ROWS, assert_clashes_untouched, documents, in_order
 
@@ -81,6 +80,6 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_job_meets_every_target(spark, test_data):
-    plan = jobs.mix_sources(spark, str(test_data / "sf0.01")).collect()
+    plan = mix_sources(spark, str(test_data / "sf0.01")).collect()
     sources = sorted({row.source for row in plan})
     assert_on_target(plan, {source: (5, 2, 1)[place % 3] for place, source in enumerate(sources)})

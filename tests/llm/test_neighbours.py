@@ -4,9 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotlens.llm import jobs
-from lotlens.llm.hnsw import Graph
-from lotlens.llm.neighbours import Hnsw, build_index, recall, search
+from lotlens.llm.neighbours import Graph, Hnsw, build_index, nearest_neighbours, recall, search
 from tests.helpers import frame, tuples
 from tests.llm.corpora import with_clashes
 
@@ -33,7 +31,7 @@ def test_every_row_is_indexed_and_shards_are_merged(spark):
     index = build_index(table, Hnsw(shard_values=32_000, min_shards=1))
     assert index.count() == 3
     assert tuples(index.select(F.explode("ids"))) == [(number,) for number in range(3000)]
-    queries = table.where("vec_id % 50 = 0")
+    queries = table.where(F.col("vec_id") % 50 == 0)
     assert recall(index, queries) > 0.95 > recall(index, queries, settings=Hnsw(search_beam=1))
 
 
@@ -48,7 +46,7 @@ def test_odd_rows_have_defined_results(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (3, [1, 2]), (2, [1, -2]), (4, [1, 0]), (5, [1, 0, 0])]
     table = vectors(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     index = build_index(table)
-    found = search(index, table.where("vec_id not in (2, 3, 4)"))
+    found = search(index, table.where(~F.col("vec_id").isin(2, 3, 4)))
     assert tuples(found) == [(1, 1, 4, 0.0), (1, 2, 2, 2.0), (1, 3, 3, 2.0)]
     assert search(index, table.limit(0)).isEmpty()
     assert search(build_index(table.limit(0)), table).isEmpty()
@@ -56,14 +54,14 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_copies_of_one_vector_tie_to_the_smallest_ids(spark):
     table = vectors(spark, [(number, [1.0, float(number * (number % 2))]) for number in range(4000)])
-    found = tuples(search(build_index(table), table.where("vec_id = 4")), "rank", "vec_id")
+    found = tuples(search(build_index(table), table.where(F.col("vec_id") == 4)), "rank", "vec_id")
     assert found == list(enumerate([0, 2, *range(6, 22, 2)], 1))
 
 
 def test_job_gives_exact_distances_and_high_recall(spark, test_data):
     folder = str(test_data / "sf0.1")
-    points = dict(jobs.read_table(spark, folder, "embeddings").select("vec_id", "embedding").collect())
-    found = jobs.nearest_neighbours(spark, folder).collect()
+    points = dict(spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect())
+    found = nearest_neighbours(spark, folder).collect()
     distances = [math.dist(points[row.query_id], points[row.vec_id]) for row in found]
     assert [row.score for row in found] == pytest.approx(distances, rel=1e-12)
     truth = {

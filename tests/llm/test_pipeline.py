@@ -2,7 +2,6 @@ import hashlib
 from collections import Counter
 
 import corpus_pipeline
-from lotlens.llm import jobs
 from lotlens.scale.scratch import stage
 from tests.helpers import frame, tuples
 from tests.llm import test_exact_duplicates, test_simhash
@@ -11,13 +10,13 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, test_data):
     folder = str(test_data / "sf0.01")
-    tables = [jobs.read_table(spark, folder, "documents")]
+    tables = [spark.read.parquet(f"{folder}/documents.parquet")]
     for _, apply in corpus_pipeline.STAGES:
         tables.append(stage(apply(spark, tables[-1], folder)))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     raw, clean, exact, near, mixed = (tuples(table, "doc_id", "text") for table in tables[:-1])
 
-    toxic = dict(tuples(jobs.read_table(spark, folder, "labels"), "doc_id", "toxic"))
+    toxic = dict(tuples(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id", "toxic"))
     before, after = (Counter(toxic.get(doc_id) for doc_id, _ in rows) for rows in (raw, clean))
     assert after[1] < 0.15 * before[1] and after[0] > 0.97 * before[0]
     assert set(dict(exact)) == {row[1] for row in test_exact_duplicates.by_brute_force(clean)}

@@ -7,9 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings, strategies
 
-from lotlens.llm import jobs
-from lotlens.llm.repeated_passages import remove_repeats
-from lotlens.llm.suffix_array import SuffixArray
+from lotlens.llm.repeated_passages import SuffixArray, remove_repeated_passages, remove_repeats
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 
@@ -80,6 +78,6 @@ def test_no_rows_give_no_rows(spark):
 
 def test_job_removes_every_copy(spark, test_data):
     folder = str(test_data / "sf0.001")
-    rows = tuples(jobs.read_table(spark, folder, "documents"), "doc_id", "text")
+    rows = tuples(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
     expected = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in by_brute_force(rows, 400, False)]
-    assert in_order(jobs.remove_repeated_passages(spark, folder).collect()) == in_order(expected)
+    assert in_order(remove_repeated_passages(spark, folder).collect()) == in_order(expected)

@@ -5,8 +5,7 @@ import pytest
 import xxhash
 from pyspark.errors import AnalysisException
 
-from lotlens.llm import jobs
-from lotlens.llm.sharding import assign_shards
+from lotlens.llm.sharding import assign_shards, shard_documents
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_ROWS, assert_clashes_untouched, documents, in_order
 
@@ -45,17 +44,18 @@ def test_odd_rows_and_a_hot_key_fit_the_limit(spark):
 
 
 def test_no_rows_give_no_shards(spark, tmp_path):
-    stored = assign_shards(documents(spark, []).drop("a.b")).write(str(tmp_path))
-    assert stored.rows.isEmpty() and stored.directory.isEmpty()
+    documents(spark, []).drop("a.b").write.parquet(f"{tmp_path}/documents.parquet")
+    assert shard_documents(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/directory").isEmpty()
 
 
 def test_job_writes_one_file_per_shard_and_replaces_nothing(spark, test_data, tmp_path):
     folder = str(test_data / "sf0.001")
-    listing = jobs.shard_documents(spark, folder, str(tmp_path), 100_000).collect()
+    listing = shard_documents(spark, folder, str(tmp_path), 100_000).collect()
     files = sorted(file.parent.name for file in tmp_path.glob("shards/*/*.parquet"))
     assert files == sorted({f"shard={row.shard}" for row in listing}) and len(files) > 4
     assert max(row.shard_bytes for row in listing) <= 100_000
     stored = spark.read.parquet(str(tmp_path / "shards")).drop("shard")
-    assert tuples(stored) == tuples(jobs.read_table(spark, folder, "documents"))
+    assert tuples(stored) == tuples(spark.read.parquet(f"{folder}/documents.parquet"))
     with pytest.raises(AnalysisException, match="already exists"):
-        jobs.shard_documents(spark, folder, str(tmp_path))
+        shard_documents(spark, folder, str(tmp_path))

@@ -6,9 +6,15 @@ import numpy as np
 import pytest
 import xxhash
 
-from lotlens.llm import jobs, simhash
-from lotlens.llm.bk_tree import Forest
-from lotlens.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups, spanning_links
+from lotlens.llm import simhash
+from lotlens.llm.simhash import (
+    Forest,
+    SimHash,
+    drop_near_duplicates,
+    find_near_duplicates,
+    near_duplicate_groups,
+    spanning_links,
+)
 from tests.helpers import executed_plan, frame, settings, tuples
 from tests.llm.corpora import ODD_ROWS, assert_clashes_untouched, documents, in_order, prose
 
@@ -106,5 +112,5 @@ def test_no_rows_give_no_rows(spark):
 
 def test_job_matches_brute_force(spark, test_data):
     folder = str(test_data / "sf0.01")
-    rows = tuples(jobs.read_table(spark, folder, "documents"), "doc_id", "text")
-    assert in_order(jobs.find_near_duplicates(spark, folder).drop("kept").collect()) == in_order(by_brute_force(rows))
+    rows = tuples(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
+    assert in_order(find_near_duplicates(spark, folder).drop("kept").collect()) == in_order(by_brute_force(rows))

@@ -4,8 +4,18 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from lotlens.llm import compression, jobs
-from lotlens.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
+from lotlens.llm.toxicity import (
+    LEVELS,
+    Savings,
+    cover_trained,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+    toxicity_model,
+    train_dictionaries,
+    verbatim,
+    with_toxicity,
+)
 from tests.helpers import executed_plan, frame, tuples
 from tests.llm.corpora import ODD_ROWS, assert_clashes_untouched, documents, in_order, prose
 
@@ -33,18 +43,18 @@ def model(spark):
     return fit_toxicity(documents(spark, rows + near_copies + ODD_ROWS), labelled(spark, labels + odd_labels))
 
 
-@pytest.mark.parametrize("pack", [compression.verbatim, compression.cover_trained])
+@pytest.mark.parametrize("pack", [verbatim, cover_trained])
 def test_each_dictionary_compresses_its_own_windows_better(pack):
     toxic, ordinary = prose(1, 500, "grub nix florgh wret chy snar").split(), prose(2, 500).split()
-    savings = compression.Savings(compression.train_dictionaries(toxic, ordinary, 1 << 16, pack))
-    flagged = [savings.reaching([windows])[compression.LEVELS // 3] for windows in (toxic, ordinary)]
+    savings = Savings(train_dictionaries(toxic, ordinary, 1 << 16, pack))
+    flagged = [savings.reaching([windows])[LEVELS // 3] for windows in (toxic, ordinary)]
     assert flagged[0] > 450 and flagged[1] == 0
 
 
 def test_the_ordinary_dictionary_clears_words_that_contain_an_insult():
-    dictionaries = compression.train_dictionaries(INSULTS, ["grubnixology", "other"], 4096, compression.verbatim)
-    savings = compression.Savings(dictionaries)
-    assert min(savings[insult] for insult in INSULTS[1:]) >= compression.LEVELS // 2
+    dictionaries = train_dictionaries(INSULTS, ["grubnixology", "other"], 4096, verbatim)
+    savings = Savings(dictionaries)
+    assert min(savings[insult] for insult in INSULTS[1:]) >= LEVELS // 2
     assert savings["grubnixology"] == savings["unrelated"] == 0
 
 
@@ -56,7 +66,7 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 
 def test_near_copies_do_not_taint_their_other_words(model):
-    savings = compression.Savings(model.dictionaries)
+    savings = Savings(model.dictionaries)
     assert savings["harmless"] < model.threshold <= savings["snarfle"]
 
 
@@ -80,7 +90,7 @@ def test_nothing_is_flagged_without_toxic_examples(spark, labels):
 
 def test_job_is_accurate_on_held_out_documents(spark, test_data):
     folder = str(test_data / "sf0.1")
-    scored = jobs.score_toxicity(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id").collect()
+    scored = score_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     unseen = [row for row in scored if row.held_out]
     caught = sum(row.toxic * row.predicted for row in unseen)
@@ -89,7 +99,8 @@ def test_job_is_accurate_on_held_out_documents(spark, test_data):
 
 
 def test_held_out_labels_teach_nothing(spark, test_data):
-    docs, labels = (jobs.read_table(spark, str(test_data / "sf0.001"), name) for name in ("documents", "labels"))
-    flipped = labels.withColumn("toxic", F.expr("if(crc32(binary(string(doc_id))) % 5 = 0, 1 - toxic, toxic)"))
-    one, other = jobs.toxicity_model(docs, labels), jobs.toxicity_model(docs.repartition(5), flipped)
+    docs, labels = (spark.read.parquet(f"{test_data}/sf0.001/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    flipped = labels.withColumn("toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    one, other = toxicity_model(docs, labels), toxicity_model(docs.repartition(5), flipped)
     assert (one.dictionaries, one.threshold, *one.curve) == (other.dictionaries, other.threshold, *other.curve)

@@ -4,15 +4,14 @@ from urllib.parse import urljoin
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from lotlens.llm import jobs, urls
-from lotlens.llm.url_filter import RULE_COLUMNS, judge_urls
+from lotlens.llm.url_filter import RULE_COLUMNS, URL_RULES, address, filter_urls, judge_urls, resolved
 from tests.helpers import evaluate, frame, tuples
 from tests.llm.corpora import in_order, with_clashes
 
 BLOCKED = "http://a.example.com/en/1"
 
 
-def judged(spark, pages, rules=jobs.URL_RULES, redirects=None):
+def judged(spark, pages, rules=URL_RULES, redirects=None):
     table = with_clashes(frame(spark, pages, "page_id long, url string, html string"))
     followed = redirects and frame(spark, redirects, "url string, location string")
     return judge_urls(table, frame(spark, rules, RULE_COLUMNS), followed)
@@ -27,7 +26,7 @@ def by_the_rules(page_id, url):
     host = host.encode().lower().decode()
     fitting = [
         (domain + prefix, verdict)
-        for verdict, domain, prefix in jobs.URL_RULES
+        for verdict, domain, prefix in URL_RULES
         if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
     ]
     return page_id, host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow")), None
@@ -80,8 +79,8 @@ def test_links_resolve_as_in_the_standard_library(spark):
     base = "http://a.org/b/c/d?q"
     links = "g ./g g/ /g //g/h ?y g?y/../z#s #s . .. ../g ../../../g /./g/../h x://y/".split() + ["a/" * 300_000]
     expected = [re.sub(r"^\w+|#.*", "", urljoin(base, link)) for link in links]
-    resolved = urls.address(urls.resolved(F.lit(base), F.col("value")))
-    assert evaluate(spark, resolved, [*links, "mailto:x@a.org", None]) == [*expected, None, None]
+    absolute = address(resolved(F.lit(base), F.col("value")))
+    assert evaluate(spark, absolute, [*links, "mailto:x@a.org", None]) == [*expected, None, None]
 
 
 def test_no_pages_and_no_rules_give_no_rows(spark):
@@ -90,5 +89,5 @@ def test_no_pages_and_no_rules_give_no_rows(spark):
 
 def test_job_follows_the_rules(spark, test_data):
     pages = pq.read_table(test_data / "sf0.01" / "pages.parquet", columns=["page_id", "url"]).to_pylist()
-    found = jobs.filter_urls(spark, str(test_data / "sf0.01")).collect()
+    found = filter_urls(spark, str(test_data / "sf0.01")).collect()
     assert in_order(found) == in_order(by_the_rules(**page) for page in pages)
