@@ -7,6 +7,7 @@ Texts are searched in the description, ignoring case; ``%`` stands for any run o
 import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.text import all_of, or_empty
 from lotlens.operators.screening import among, within
 from lotlens.operators.warehouse_tables import history_date
-from lotlens.scale.ordering import sort_order, stack, top
+from lotlens.scale.ordering import sort_order, top
 from lotlens.scale.scratch import stage
 
 # A minus sign means descending, and nulls come last either way.
@@ -118,7 +119,8 @@ def top_in_each_order(lots: DataFrame, orders: Mapping[str, Sequence[str]], limi
     """The first ``limit`` lots in each order, as ``sort_by``, ``lot_rank`` and the lots' columns."""
     found = stage(lots) if len(orders) > 1 else lots
     lists = {name: top(found, sort_order(*order), limit, "lot_rank") for name, order in orders.items()}
-    return stack(lists, "sort_by").select("sort_by", "lot_rank", *lots.columns)
+    named = [ranked.withColumn("sort_by", F.lit(name)) for name, ranked in lists.items()]
+    return reduce(DataFrame.unionByName, named).select("sort_by", "lot_rank", *lots.columns)
 
 
 def _described_by(texts: Sequence[str]) -> list[Column]:

@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from lotlens.functions import file_ids
 from lotlens.functions.amounts import digit_run_value, listed_price, weight_text
-from lotlens.functions.text import first_case, match_key, non_empty, spaced, trimmed
+from lotlens.functions.text import match_key, non_empty, spaced, trimmed
 from lotlens.scale.evaluation import where_found
 from lotlens.scale.joins import pair_with
-from lotlens.scale.ordering import first_per_key
 from lotlens.scale.scratch import stage
 from lotlens.schemas import INPUTS, LISTING_KEYS, PLACE_AND_DATE_KEYS, PLACE_AND_DATE_SPELLINGS, table_of
 from lotlens.sources.literals import literal_table
@@ -22,9 +20,6 @@ IMAGES = ("url_imagem_capa", "url_imagem_frente", "url_imagem_frente_p", "url_im
 LINKS = ("edital_url", "catalogo_url", "search_url")
 MATCH_KEYS = ["lot_key", "contract_key"]
 
-# Two prices are the same if they differ by less than this.
-_HALF_CENT = 0.005
-
 
 class Feed(NamedTuple):
     """Listings of any layout under the declared names, and the columns in which their keys were found."""
@@ -104,31 +99,6 @@ def listing_visibility(lots: DataFrame, listings: DataFrame) -> DataFrame:
     return merged.withColumn("visivel_na_vitrine", F.col("listing_row_no").isNotNull())
 
 
-def reconcile_prices(catalog: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per lot and contract, the newest catalog's reserve against the website's newest price."""
-
-    def newest(keyed: DataFrame, age: Column) -> DataFrame:
-        complete = keyed.where((F.col("lot_key") != "") & (F.col("contract_key") != ""))
-        return first_per_key(complete, MATCH_KEYS, [age.desc_nulls_last(), F.desc("row_no")])
-
-    printed = newest(with_match_keys(catalog, "lote", "contrato"), file_ids.issued("history_file_id"))
-    shown = newest(with_match_keys(listings), F.col("fetched_at"))
-    both = printed.select(*MATCH_KEYS, "valor_minimo", F.lit(True).alias("printed")).join(
-        parse_amounts(shown).select(*MATCH_KEYS, "valor_num", F.lit(True).alias("shown")), MATCH_KEYS, "full"
-    )
-    gap = F.abs(F.col("valor_minimo") - F.col("valor_num"))
-    status = first_case(
-        [
-            (F.col("shown").isNull(), "catalog_only"),
-            (F.col("printed").isNull(), "listing_only"),
-            (gap.isNull(), "unreadable"),
-            (gap < _HALF_CENT, "same"),
-        ],
-        "differs",
-    )
-    return both.select(*MATCH_KEYS, "valor_minimo", "valor_num", status.alias("status"))
-
-
 def discover_join_keys(source: DataFrame, target: DataFrame, target_columns: Sequence[str]) -> DataFrame:
     """How many distinct keys each text column of ``source`` shares with each of ``target_columns``.
 
@@ -164,7 +134,7 @@ def adopt_feed(stored: DataFrame, catalog: DataFrame) -> Feed:
 
     The other columns are known by their declared names or the website's, and absent ones are null.
     """
-    found = discover_join_keys(stored, catalog, ["lote", "contrato"]).where("chosen")
+    found = discover_join_keys(stored, catalog, ["lote", "contrato"]).where(F.col("chosen"))
     chosen = dict(found.select("target", "source_column").collect())
     keys = {"numero_do_lote": chosen.get("lote"), "nu_contrato": chosen.get("contrato")}
 

@@ -1,62 +1,250 @@
 """Jobs that check the tables against each other and follow lots through time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.operators import collection_audit, listings, lot_history
-from lotlens.operators.validation import check_bids
+from lotlens import rules
+from lotlens.functions import file_ids
+from lotlens.functions.text import all_of, first_case, non_empty
+from lotlens.operators.listings import MATCH_KEYS, parse_amounts, with_match_keys
+from lotlens.operators.lot_history import LOT, issued_bids, issued_lots, mark_sold, newest_offers, with_issue
+from lotlens.operators.valuation import bid_ratio
 from lotlens.plans import cleaning, documents
-from lotlens.sources.inputs import Inputs, read_input
+from lotlens.scale.components import linked_groups
+from lotlens.scale.joins import lookup
+from lotlens.scale.medians import aggregate_with_medians
+from lotlens.scale.ordering import first_per_key, in_sequence
+from lotlens.scale.scratch import stage
+from lotlens.schemas import BUYER
+from lotlens.sources.inputs import Inputs
 from lotlens.sources.outputs import Outputs
 
+# Amounts are printed to the cent, so a sum may be off by one.
+TOLERANCE = 0.0101
+
+# What can be known of a file, from the least to the most.
+STAGES = ("announced", "download_failed", "downloaded", "no_rows", "unreadable", "extractable", "loaded")
+
+# The values whose change makes a correction. Descriptions also pick up page headers, so they do not.
+COMPARED = ("contrato", "valor_minimo", "peso_g")
+
+# Two prices are the same if they differ by less than this.
+_HALF_CENT = 0.005
+
 
-def validate_bids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_bids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fee_rate: float = rules.FEE_RATE
+) -> DataFrame:
     """List each winning bid's faults and set the faulty bids aside.
 
     Stores ``checked_bids`` in one write, with every bid in ``verdict=sound`` or ``verdict=quarantine``.
     """
+    winning_bids = Inputs(spark, data_dir)["winning_bids"]
+    buyer, win = F.upper(BUYER), [*LOT, "buyer", "lance"]
+    wins = issued_bids(winning_bids).withColumn("buyer", buyer)
+    repeats = wins.groupBy(*win).agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("copies"))
+    rivals = wins.groupBy(*LOT).agg((F.min("buyer") < F.max("buyer")).alias("contested"))
+
+    bids = with_issue(winning_bids, "source_file_resultado").withColumn("buyer", buyer)
+    bids = lookup(bids, repeats.where(F.col("copies") > 1), win)
+    bids = lookup(bids, rivals.where(F.col("contested")), LOT)
+    bid, fee, reserve = F.col("lance"), F.col("tarifa"), F.col("valor_minimo")
+    faults = {
+        "no_file_id": F.col("auction").isNull(),
+        "no_buyer": F.col(BUYER).isNull(),
+        "no_reserve": reserve.isNull() | (reserve == 0),
+        "under_reserve": bid < reserve,
+        "wrong_fee": F.abs(fee - bid * fee_rate) > TOLERANCE,
+        "wrong_total": F.abs(F.col("total") - (bid + fee)) > TOLERANCE,
+        "repeated": F.col("row_no") > F.col("first_row_no"),
+        "contested": F.col("contested"),
+    }
+    found = F.array_compact(F.array(*[F.when(condition, name) for name, condition in faults.items()]))
     verdict = F.when(F.size("faults") > 0, "quarantine").otherwise("sound")
-    checked = check_bids(read_input(spark, data_dir, "winning_bids")).withColumn("verdict", verdict)
+    checked = bids.select(*winning_bids.columns, found.alias("faults")).withColumn("verdict", verdict)
+
     stored = Outputs(spark, out_dir).write("checked_bids", checked, partition_by=["verdict"])
     return stored.where(F.col("verdict") == "quarantine").select("row_no", F.explode("faults").alias("fault"))
 
 
 def audit_collection(spark: SparkSession, data_dir: str, folder: str = documents.PAST_AUCTIONS) -> DataFrame:
-    """Trace every file of past auctions from announcement to parsed rows, and show what each auction lacks."""
+    """Trace every file of past auctions from announcement to parsed rows, and show what each auction lacks.
+
+    One row per file ID in any table, with its rows and its furthest ``stage``. The two large tables are
+    counted per name before anything else.
+    """
     inputs = Inputs(spark, data_dir)
-    index, extracted = cleaning.merge_file_indexes(spark, data_dir), documents.extraction_audit(spark, data_dir, folder)
-    return collection_audit.audit_collection(index, extracted, inputs["catalog_lots"], inputs["winning_bids"])
+    catalog_lots, winning_bids = inputs["catalog_lots"], inputs["winning_bids"]
+    file_index = cleaning.merge_file_indexes(spark, data_dir)
+    extracted = documents.extraction_audit(spark, data_dir, folder)
+
+    fetched = F.col("download_ok")
+    in_index = first_case([(fetched, "downloaded"), (~fetched, "download_failed")], "announced")
+    has_rows, failed = F.col("catalog_rows") + F.col("result_rows") > 0, F.col("error").isNotNull()
+    as_document = first_case([(has_rows, "extractable"), (failed, "unreadable")], "no_rows")
+    loaded, rows, report = F.lit("loaded"), F.col("count"), "source_file_resultado"
+    sightings = [
+        _sightings(file_index, "file_id", in_index, indexed=F.lit(True), has_state=F.col("uf").isNotNull()),
+        _sightings(extracted, "path", as_document, lot_rows=F.col("catalog_rows"), bid_rows=F.col("result_rows")),
+        _sightings(catalog_lots.groupBy("pdf_path").count(), "pdf_path", loaded, lot_rows=rows),
+        _sightings(winning_bids.groupBy(report).count(), report, loaded, bid_rows=rows),
+    ]
+    seen = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings).dropna(subset=["file_id"])
+    files = stage(
+        seen.groupBy("file_id").agg(
+            file_ids.stem("file_id").alias("auction"),
+            *[(F.count_if(name) > 0).alias(name) for name in ("indexed", "has_state")],
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("lot_rows", "bid_rows")],
+            F.element_at(F.lit(list(STAGES)), F.max("progress")).alias("stage"),
+        )
+    )
+    lots, bids = F.sum("lot_rows") > 0, F.sum("bid_rows") > 0
+    gap = first_case([(lots & bids, "complete"), (lots, "no_results"), (bids, "no_catalog")], "empty")
+    return lookup(files, files.groupBy("auction").agg(gap.alias("auction_gap")), ["auction"])
 
 
 def rematch_stale_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match stored bids to the newest catalog again and list those that a late catalog has outdated."""
     inputs = Inputs(spark, data_dir)
-    return lot_history.stale_bids(inputs["winning_bids"], inputs["catalog_lots"])
+    catalog_lots, winning_bids = inputs["catalog_lots"], inputs["winning_bids"]
+    bids = issued_bids(winning_bids).select("row_no", *LOT, "lance", F.struct(*COMPARED).alias("old"))
+    offers = newest_offers(catalog_lots).select(*LOT, F.col("row_no").alias("catalog_row_no"), *COMPARED)
+    never_matched = all_of(F.col("old")[name].isNull() for name in COMPARED)
+    return (
+        lookup(bids, offers, LOT, "inner")
+        .where(F.col("old") != F.struct(*COMPARED))
+        .select(
+            "row_no",
+            F.when(never_matched, "unmatched").otherwise("outdated").alias("reason"),
+            F.col("old.valor_minimo").alias("old_valor_minimo"),
+            "catalog_row_no",
+            *COMPARED,
+            (bid_ratio() - 1).alias("premium_vs_minimo"),
+        )
+    )
 
 
 def reconcile_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the website's newest price for each lot with the newest catalog's reserve."""
     inputs = Inputs(spark, data_dir)
-    return listings.reconcile_prices(inputs["current_catalog"], inputs["listings"])
+    catalog, listings = inputs["current_catalog"], inputs["listings"]
+
+    def newest(keyed: DataFrame, age: Column) -> DataFrame:
+        complete = keyed.where((F.col("lot_key") != "") & (F.col("contract_key") != ""))
+        return first_per_key(complete, MATCH_KEYS, [age.desc_nulls_last(), F.desc("row_no")])
+
+    printed = newest(with_match_keys(catalog, "lote", "contrato"), file_ids.issued("history_file_id"))
+    shown = newest(with_match_keys(listings), F.col("fetched_at"))
+    both = printed.select(*MATCH_KEYS, "valor_minimo", F.lit(True).alias("printed")).join(
+        parse_amounts(shown).select(*MATCH_KEYS, "valor_num", F.lit(True).alias("shown")), MATCH_KEYS, "full"
+    )
+    gap = F.abs(F.col("valor_minimo") - F.col("valor_num"))
+    status = first_case(
+        [
+            (F.col("shown").isNull(), "catalog_only"),
+            (F.col("printed").isNull(), "listing_only"),
+            (gap.isNull(), "unreadable"),
+            (gap < _HALF_CENT, "same"),
+        ],
+        "differs",
+    )
+    return both.select(*MATCH_KEYS, "valor_minimo", "valor_num", status.alias("status"))
 
 
 def catalog_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each updated catalog added, left out or corrected against the version before it."""
-    return lot_history.catalog_revisions(read_input(spark, data_dir, "catalog_lots"))
+    catalog_lots = Inputs(spark, data_dir)["catalog_lots"]
+    lots, version = issued_lots(catalog_lots), ["auction", "issued"]
+    versions = stage(lots.select(*version).distinct())
+    updates = in_sequence(versions, ["auction"], ["issued"], "version_no", previous={"replaced": "issued"}).dropna()
+    # A version takes part in at most two comparisons, once as the newer side and once as the older.
+    sides = F.create_map(F.lit("new"), "issued", F.lit("old"), "replaced")
+    roles = updates.select("auction", F.col("issued").alias("update"), F.explode(sides).alias("side", "issued"))
+
+    def last_row(side: str) -> Column:
+        return F.max_by(F.struct(*COMPARED), F.when(F.col("side") == side, F.col("row_no"))).alias(side)
+
+    sided = lookup(lots, roles, version, "inner")
+    compared = sided.groupBy("auction", "update", "lote").agg(last_row("old"), last_row("new"))
+    old, new = F.col("old"), F.col("new")
+    return compared.where(~old.eqNullSafe(new)).select(
+        "auction",
+        F.col("update").alias("issued"),
+        "lote",
+        F.when(old.isNull(), "added").when(new.isNull(), "omitted").otherwise("changed").alias("change_kind"),
+        *[F.col(side)[name].alias(f"{side}_{name}") for name in COMPARED for side in ("old", "new")],
+    )
 
 
 def relisted_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow pawn contracts that come up in several auctions, with their price cuts and eventual sale."""
     inputs = Inputs(spark, data_dir)
-    return lot_history.relisted_contracts(inputs["catalog_lots"], inputs["winning_bids"])
+    catalog_lots, winning_bids = inputs["catalog_lots"], inputs["winning_bids"]
+    sold = mark_sold(newest_offers(catalog_lots).dropna(subset=["contrato"]), winning_bids)
+    offers = stage(sold.select("contrato", *LOT, "issued", "valor_minimo", "sold"))
+    spans = offers.groupBy("contrato").agg((F.min("auction") < F.max("auction")).alias("relisted"))
+    relisted = lookup(offers, spans.where(F.col("relisted")), ["contrato"], "left_semi")
+    previous = {"previous_valor_minimo": "valor_minimo"}
+    numbered = in_sequence(relisted, ["contrato"], ["issued", *LOT], "offer_no", previous=previous)
+    return numbered.select(
+        "contrato",
+        F.col("offer_no").cast("int"),
+        *LOT,
+        "issued",
+        "valor_minimo",
+        "previous_valor_minimo",
+        F.try_divide("valor_minimo", "previous_valor_minimo").alias("reserve_ratio"),
+        "sold",
+    )
 
 
 def auction_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each past auction: what was offered, what sold, and how much went to its largest buyer."""
     inputs = Inputs(spark, data_dir)
-    return lot_history.auction_scorecard(inputs["catalog_lots"], inputs["winning_bids"])
+    catalog_lots, winning_bids = inputs["catalog_lots"], inputs["winning_bids"]
+    sales = first_per_key(issued_bids(winning_bids), LOT, [F.desc("lance"), "row_no"]).select(*LOT, BUYER, "lance")
+    offers = newest_offers(catalog_lots).select(*LOT, "valor_minimo")
+    outcomes = offers.join(sales, LOT, "left").withColumn("ratio", bid_ratio())
+    lots = stage(outcomes.drop("lote"))
+
+    totals = [
+        F.count("*").alias("lots"),
+        F.count("lance").alias("sold_lots"),
+        (F.count("lance") / F.count("*")).alias("sale_rate"),
+        F.coalesce(F.sum("valor_minimo"), F.lit(0.0)).alias("reserve_total"),
+        F.coalesce(F.sum("lance"), F.lit(0.0)).alias("lance_total"),
+    ]
+    auctions = aggregate_with_medians(lots, ["auction"], totals, {"median_ratio": "ratio"}, largest_group=lots.count())
+    spending = lots.dropna(subset=[BUYER]).groupBy("auction", BUYER).agg(F.sum("lance").alias("spent"))
+    buyers = spending.groupBy("auction").agg(F.count("*").alias("buyers"), F.max("spent").alias("spent"))
+    scorecard = auctions.join(buyers, "auction", "left").fillna({"buyers": 0})
+    return scorecard.withColumn("top_buyer_share", F.try_divide("spent", "lance_total")).drop("spent")
 
 
 def trace_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the same goods through catalog corrections and later auctions."""
-    return lot_history.trace_pieces(read_input(spark, data_dir, "catalog_lots"))
+    """Follow the same goods through catalog corrections and later auctions.
+
+    Rows are tied by their contract, which returns in later auctions, and by their auction and lot,
+    which survives a corrected contract number.
+    """
+    catalog_lots = Inputs(spark, data_dir)["catalog_lots"]
+    rows = with_issue(catalog_lots, "pdf_path").select(
+        "row_no",
+        "auction",
+        non_empty("contrato").alias("contrato"),
+        F.concat("auction", F.lit(" "), "lote").alias("offer"),
+    )
+    linked = linked_groups(rows, "contrato", "offer", "row_no", "piece")
+    pieces = linked.groupBy("piece").agg(
+        F.min("row_no").alias("piece_id"),
+        F.count_distinct("auction").alias("piece_auctions"),
+        F.count_distinct("contrato").alias("piece_contracts"),
+    )
+    return lookup(linked.select("row_no", "piece"), pieces, ["piece"]).drop("piece")
+
+
+def _sightings(rows: DataFrame, name: str, reached: Column, **facts: Column) -> DataFrame:
+    progress = F.array_position(F.lit(list(STAGES)), reached).cast("int").alias("progress")
+    return rows.select(file_ids.file_id(name).alias("file_id"), progress, *[facts[fact].alias(fact) for fact in facts])

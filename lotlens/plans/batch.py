@@ -15,7 +15,7 @@ from lotlens.plans.derived import Derived
 from lotlens.plans.warehouse import store_warehouse
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.ordering import number_across
-from lotlens.scale.scratch import stage, stores_its_result
+from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import INPUTS
 from lotlens.sources.literals import literal_table
 from lotlens.sources.outputs import Outputs, row_counts
@@ -24,7 +24,6 @@ from lotlens.warehouse import AS_OF, Warehouse
 HEAVY_GOLD = replace(reports.CLEAN_GOLD, min_weight=20)
 
 
-@stores_its_result
 def post_collection_run(
     spark: SparkSession,
     data_dir: str,
@@ -37,26 +36,27 @@ def post_collection_run(
     The run stops at the first step that fails, and keeps a log under ``logs``. Every step replaces
     its outputs, so a stopped run is completed by starting it again.
     """
-    batch = _Batch(spark, data_dir, Outputs(spark, out_dir), as_of, pricing)
-    steps = (
-        batch.analyze_results,
-        batch.ingest_catalogs,
-        batch.gold_report,
-        batch.heavy_gold_report,
-        batch.build_warehouse,
-    )
-    log, counts = _RunLog(spark, batch.outputs.path("logs")), []
-    log.note("start")
-    for number, step in enumerate(steps, 1):
-        try:
-            stored = dict(row_counts(step()).collect())
-        except Exception as error:
-            log.note(f"step {number} {step.__name__} failed: {error}")
-            raise
-        log.note(f"step {number} {step.__name__}: {stored}")
-        counts += [(number, name, rows) for name, rows in stored.items()]
-    log.note("end")
-    return literal_table(spark, counts, "step int, output string, row_count bigint")
+    with temporary_staging(spark):
+        batch = _Batch(spark, data_dir, Outputs(spark, out_dir), as_of, pricing)
+        steps = (
+            batch.analyze_results,
+            batch.ingest_catalogs,
+            batch.gold_report,
+            batch.heavy_gold_report,
+            batch.build_warehouse,
+        )
+        log, counts = _RunLog(spark, batch.outputs.path("logs")), []
+        log.note("start")
+        for number, step in enumerate(steps, 1):
+            try:
+                stored = dict(row_counts(step()).collect())
+            except Exception as error:
+                log.note(f"step {number} {step.__name__} failed: {error}")
+                raise
+            log.note(f"step {number} {step.__name__}: {stored}")
+            counts += [(number, name, rows) for name, rows in stored.items()]
+        log.note("end")
+        return literal_table(spark, counts, "step int, output string, row_count bigint")
 
 
 @dataclass

@@ -1,16 +1,17 @@
 """Questions about the buyers."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotlens.operators import buyers, estimates
+from lotlens.operators import buyers
 from lotlens.operators.warehouse_tables import build_lances
 from lotlens.plans.derived import Derived
-from lotlens.scale.ordering import stack
 from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER
-from lotlens.sources.inputs import read_input
+from lotlens.sources.inputs import Inputs
 from lotlens.warehouse import Warehouse
 
 
@@ -31,7 +32,8 @@ def top_buyers(
 ) -> DataFrame:
     """List the leading buyers by value, lots, premium, ratio and share."""
     summary = buyer_summary(spark, data_dir)
-    leaders = stack({measure: buyers.top_buyers(summary, measure, limit) for measure in sort_by}, "sort_by")
+    lists = [buyers.top_buyers(summary, by, limit).withColumn("sort_by", F.lit(by)) for by in dict.fromkeys(sort_by)]
+    leaders = reduce(DataFrame.unionByName, lists)
     measures = ["lotes", "lance_total", "premium_medio", "ratio_medio", "share"]
     return leaders.select("sort_by", "buyer_rank", BUYER, "buyer_kind", *measures)
 
@@ -63,6 +65,14 @@ def buyer_detail(
     return wins.select("bid_rank", "row_no", BUYER, *lot, *prices, "descricao")
 
 
-def approx_dominant_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dealers who win at least one lot in a hundred."""
-    return estimates.dominant_buyers(read_input(spark, data_dir, "winning_bids"))
+def approx_dominant_buyers(spark: SparkSession, data_dir: str, one_in: int = 100) -> DataFrame:
+    """Find the dealers who win at least one lot in ``one_in``.
+
+    The counts are exact: partial aggregation already shrinks each task's bids to a row per buyer,
+    which costs less than a frequent-items sketch and a second pass.
+    """
+    winning_bids = Inputs(spark, data_dir)["winning_bids"]
+    named = winning_bids.where(F.col(BUYER).isNotNull())
+    counts = named.groupBy(BUYER).agg(F.count("*").alias("estimated_lots"))
+    compared = counts.withColumn("bid_rows", named.agg(F.count("*")).scalar())
+    return compared.where(F.col("estimated_lots") * one_in >= F.col("bid_rows"))

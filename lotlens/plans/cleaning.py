@@ -9,17 +9,17 @@ from lotlens.operators import auction_files, listings, warehouse_tables
 from lotlens.plans.derived import Derived
 from lotlens.scale.scratch import stage
 from lotlens.schemas import LOT_VALUES, PLACE_AND_DATES
-from lotlens.sources.inputs import Inputs, read_input
+from lotlens.sources.inputs import Inputs
 
 
 def parse_listing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the Brazilian price and weight texts of all listings into numbers."""
-    return listings.parse_amounts(read_input(spark, data_dir, "listings")).select("row_no", "valor_num", "peso_g")
+    return listings.parse_amounts(Inputs(spark, data_dir)["listings"]).select("row_no", "valor_num", "peso_g")
 
 
 def normalize_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listing texts: tidy spacing for display, bare capitals for rules, and keys for matching."""
-    keyed = listings.with_match_keys(read_input(spark, data_dir, "listings"))
+    keyed = listings.with_match_keys(Inputs(spark, data_dir)["listings"])
     texts = [spaced("de_contrato").alias("spaced"), folded("de_contrato").alias("folded")]
     return keyed.select("row_no", *texts, *listings.MATCH_KEYS)
 
@@ -27,7 +27,7 @@ def normalize_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dates in the free-form date texts of all listings."""
     texts = ("data_inicio", "data_fim", "data_de_lance", "data_resultado")
-    return read_input(spark, data_dir, "listings").select(
+    return Inputs(spark, data_dir)["listings"].select(
         "row_no",
         *[find_date(name).alias(f"{name}_norm") for name in texts],
         find_date("data_fim", day_first=True).alias("data_fim_day_first"),
@@ -36,7 +36,7 @@ def normalize_listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_links(spark: SparkSession, data_dir: str, base_url: str = listings.BASE_URL) -> DataFrame:
     """Turn the image paths and file IDs of all listings into full links."""
-    linked = listings.resolve_links(read_input(spark, data_dir, "listings"), base_url)
+    linked = listings.resolve_links(Inputs(spark, data_dir)["listings"], base_url)
     return linked.select("row_no", *listings.IMAGES, *listings.LINKS)
 
 

@@ -7,43 +7,43 @@ from lotlens.operators import listing_files
 from lotlens.operators.auction_files import pending_downloads
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.ordering import number_across
-from lotlens.scale.scratch import stage, stores_its_result
+from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import PLACE_AND_DATES
 from lotlens.sources import api_responses, result_payloads
 from lotlens.sources.csv_files import catalog_exports
-from lotlens.sources.inputs import Inputs, read_input
+from lotlens.sources.inputs import Inputs
 from lotlens.sources.keyed_table import KeyedTable
 from lotlens.sources.listing_records import snapshot_listings
 from lotlens.sources.outputs import Outputs
 
 
-@stores_its_result
 def build_crawl_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn a crawl's saved answers into all its tables, and return the map from lots to their files.
 
     Stores ``states``, ``cities``, ``periods``, ``failed_searches``, ``listings``, ``lot_file_map`` and a
     ``file_manifest`` for ``ingest_catalogs``. Each entry of the map names the first listing that gave it.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    steps = {
-        "cities": lambda: refresh_cities(spark, data_dir, outputs.folder),
-        "periods": lambda: load_periods(spark, data_dir, outputs.folder),
-        "pages": lambda: stage(api_responses.listing_pages(inputs["api_responses"])),
-    }
-    _, periods, pages = run_together(spark, steps).values()
-    outputs.write("failed_searches", api_responses.failed_searches(pages))
-    found = stage(api_responses.with_window_end(api_responses.search_listings(pages), periods))
-    listings = outputs.write("listings", number_across(found, "search_id", "seq", "row_no"))
-
-    traced = listings.withColumn("row_no", F.struct("row_no", "search_id", "seq"))
-    entries = listing_files.lot_file_map(traced, inputs["document_pages"]).select("first_row_no.*", "*")
-    file_map = stage(entries.withColumn("first_row_no", F.col("row_no")).drop("row_no"))
-    tables = {
-        "lot_file_map": listing_files.mark_canonical(file_map),
-        "file_manifest": listing_files.canonical_files(file_map),
-    }
-    entry = ["tipo", "file_id", *PLACE_AND_DATES, "lote", "contrato", "download_ok", "path", "canonical"]
-    return outputs.write_all(tables)["lot_file_map"].select("search_id", "seq", *entry)
+    with temporary_staging(spark):
+        inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+        steps = {
+            "cities": lambda: refresh_cities(spark, data_dir, outputs.folder),
+            "periods": lambda: load_periods(spark, data_dir, outputs.folder),
+            "pages": lambda: stage(api_responses.listing_pages(inputs["api_responses"])),
+        }
+        _, periods, pages = run_together(spark, steps).values()
+        outputs.write("failed_searches", api_responses.failed_searches(pages))
+        found = stage(api_responses.with_window_end(api_responses.search_listings(pages), periods))
+        listings = outputs.write("listings", number_across(found, "search_id", "seq", "row_no"))
+
+        traced = listings.withColumn("row_no", F.struct("row_no", "search_id", "seq"))
+        entries = listing_files.lot_file_map(traced, inputs["document_pages"]).select("first_row_no.*", "*")
+        file_map = stage(entries.withColumn("first_row_no", F.col("row_no")).drop("row_no"))
+        tables = {
+            "lot_file_map": listing_files.mark_canonical(file_map),
+            "file_manifest": listing_files.canonical_files(file_map),
+        }
+        entry = ["tipo", "file_id", *PLACE_AND_DATES, "lote", "contrato", "download_ok", "path", "canonical"]
+        return outputs.write_all(tables)["lot_file_map"].select("search_id", "seq", *entry)
 
 
 def refresh_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,23 +63,23 @@ def load_periods(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_per_answer: int | None = None
 ) -> DataFrame:
     """Read each city's saved bidding windows, whatever their keys and date forms. Stores ``periods``."""
-    periods = api_responses.periods(read_input(spark, data_dir, "api_responses"), max_per_answer)
+    periods = api_responses.periods(Inputs(spark, data_dir)["api_responses"], max_per_answer)
     return Outputs(spark, out_dir).write("periods", periods)
 
 
-@stores_its_result
 def load_listing_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the saved pages of each listing search into listings tagged with their city.
 
     Stores ``failed_searches`` and ``listings``, which has a folder ``city=<code>`` for each city.
     """
-    pages = stage(api_responses.listing_pages(read_input(spark, data_dir, "api_responses")))
-    outputs, city = Outputs(spark, out_dir), F.col("source_codigo_cidade")
-    outputs.write("failed_searches", api_responses.failed_searches(pages))
-    by_city = api_responses.search_listings(pages).withColumn("city", city).hint("rebalance", "city")
-    listings = outputs.write("listings", by_city, partition_by=["city"])
-    record = ["id", "numero_do_lote", "nu_contrato", "valor", "de_contrato"]
-    return listings.select("search_id", "seq", "pagina", *record, "source_uf", "source_cidade", city)
+    with temporary_staging(spark):
+        pages = stage(api_responses.listing_pages(Inputs(spark, data_dir)["api_responses"]))
+        outputs, city = Outputs(spark, out_dir), F.col("source_codigo_cidade")
+        outputs.write("failed_searches", api_responses.failed_searches(pages))
+        by_city = api_responses.search_listings(pages).withColumn("city", city).hint("rebalance", "city")
+        listings = outputs.write("listings", by_city, partition_by=["city"])
+        record = ["id", "numero_do_lote", "nu_contrato", "valor", "de_contrato"]
+        return listings.select("search_id", "seq", "pagina", *record, "source_uf", "source_cidade", city)
 
 
 def index_listing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,19 +99,19 @@ def canonical_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_files.canonical_files(listing_files.lot_file_map(inputs["listings"], inputs["document_pages"]))
 
 
-@stores_its_result
 def harvest_result_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the files named anywhere in the saved result searches that are still to be downloaded.
 
     Stores ``mentioned_files``, downloaded or not, and ``payload_status``.
     """
-    inputs = Inputs(spark, data_dir)
-    mentions = stage(result_payloads.mentions_per_payload(inputs.spread("result_payloads")))
-    tables = {
-        "mentioned_files": result_payloads.mentioned_files(mentions),
-        "payload_status": result_payloads.payload_status(mentions),
-    }
-    return pending_downloads(Outputs(spark, out_dir).write_all(tables)["mentioned_files"], inputs["download_log"])
+    with temporary_staging(spark):
+        inputs = Inputs(spark, data_dir)
+        mentions = stage(result_payloads.mentions_per_payload(inputs.spread("result_payloads")))
+        tables = {
+            "mentioned_files": result_payloads.mentioned_files(mentions),
+            "payload_status": result_payloads.payload_status(mentions),
+        }
+        return pending_downloads(Outputs(spark, out_dir).write_all(tables)["mentioned_files"], inputs["download_log"])
 
 
 def load_result_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from lotlens.plans.derived import Derived
 from lotlens.plans.documents import inventory_of
 from lotlens.plans.warehouse import store_warehouse
 from lotlens.scale.concurrent import run_together
-from lotlens.scale.ordering import stack
 from lotlens.schemas import BUYER
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.outputs import Outputs
@@ -167,7 +166,8 @@ def facet_values(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_O
     still_open = _open_lots(spark, data_dir, stored, as_of)
     current = coverage.facet_values(still_open, F.col("data_inicio_norm"), F.col("data_fim_norm"))
     history = coverage.facet_values(_past_lots(spark, data_dir, stored), history_date(), history_date())
-    return stack({"current": current, "history": history}, "source")
+    both = current.withColumn("source", F.lit("current")).unionByName(history.withColumn("source", F.lit("history")))
+    return both.select("source", "facet", "facet_value")
 
 
 def history_coverage(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:

@@ -5,17 +5,19 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.functions import file_ids
 from lotlens.functions.text import file_name
-from lotlens.operators import inventory, lot_history, matching
+from lotlens.operators import inventory, lot_history
 from lotlens.operators.bid_extraction import bid_extractor, extract_winning_bids
 from lotlens.operators.buyers import buyer_summary, ranking
 from lotlens.operators.catalog_extraction import extract_catalog_lots, lot_extractor
 from lotlens.operators.coverage import value_counts
 from lotlens.operators.documents import Extraction, Sections, gather_sections, section_key
 from lotlens.operators.screening import FINE_COST, SCORE, SPREAD
-from lotlens.operators.valuation import DEFAULT_PRICING, Pricing, appraise
-from lotlens.scale.ordering import in_sequence, sort_order
-from lotlens.scale.scratch import stage, stores_its_result
+from lotlens.operators.valuation import DEFAULT_PRICING, Pricing, appraise, bid_metrics, bid_ratio
+from lotlens.scale.joins import lookup, pair_with
+from lotlens.scale.ordering import first_per_key, in_sequence, sort_order
+from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.keyed_table import KeyedTable
@@ -29,22 +31,21 @@ class NothingExtractedError(RuntimeError):
     """The documents gave no lots or no bids, so there is nothing to match."""
 
 
-@stores_its_result
 def parse_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the page text of all documents into catalog lots, stored as ``catalog_lots``."""
-    catalogs = extract_catalog_lots(_sections(Inputs(spark, data_dir)))
-    lots = Outputs(spark, out_dir).write("catalog_lots", inventory.catalog_table(catalogs.rows()))
-    return lots.select("path", "seq", "lote", *LOT_VALUES)
+    with temporary_staging(spark):
+        catalogs = extract_catalog_lots(_sections(Inputs(spark, data_dir)))
+        lots = Outputs(spark, out_dir).write("catalog_lots", inventory.catalog_table(catalogs.rows()))
+        return lots.select("path", "seq", "lote", *LOT_VALUES)
 
 
-@stores_its_result
 def parse_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the page text of result reports into winning bids, stored as ``bids``."""
-    results = extract_winning_bids(_sections(Inputs(spark, data_dir)))
-    return Outputs(spark, out_dir).write("bids", results.rows())
+    with temporary_staging(spark):
+        results = extract_winning_bids(_sections(Inputs(spark, data_dir)))
+        return Outputs(spark, out_dir).write("bids", results.rows())
 
 
-@stores_its_result
 def ingest_catalogs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_manifest: str | None = None
 ) -> DataFrame:
@@ -53,26 +54,28 @@ def ingest_catalogs(
     ``file_manifest`` is the path of a stored manifest to use instead of the folder's. Stores
     ``current_catalog_lots`` and ``parse_summary``.
     """
-    inputs = Inputs(spark, data_dir, {"file_manifest": spark.read.parquet(file_manifest)} if file_manifest else None)
-    manifest = inputs["file_manifest"]
-    catalogs = extract_catalog_lots(_manifest_sections(inputs)).staged()
-    tables = {
-        "current_catalog_lots": inventory.manifest_lots(manifest, catalogs),
-        "parse_summary": inventory.parse_summary(manifest, catalogs),
-    }
-    return Outputs(spark, out_dir).write_all(tables)["parse_summary"]
+    with temporary_staging(spark):
+        replaced = {"file_manifest": spark.read.parquet(file_manifest)} if file_manifest else None
+        inputs = Inputs(spark, data_dir, replaced)
+        manifest = inputs["file_manifest"]
+        catalogs = extract_catalog_lots(_manifest_sections(inputs)).staged()
+        tables = {
+            "current_catalog_lots": inventory.manifest_lots(manifest, catalogs),
+            "parse_summary": inventory.parse_summary(manifest, catalogs),
+        }
+        return Outputs(spark, out_dir).write_all(tables)["parse_summary"]
 
 
-@stores_its_result
 def document_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell for each downloaded file whether it exists, how long it is and what it really is.
 
     Stores ``document_inventory`` and ``files_per_type``.
     """
-    outputs = Outputs(spark, out_dir)
-    files = outputs.write("document_inventory", inventory_of(Inputs(spark, data_dir)))
-    outputs.write("files_per_type", value_counts(files, ["detected_type"]))
-    return files
+    with temporary_staging(spark):
+        outputs = Outputs(spark, out_dir)
+        files = outputs.write("document_inventory", inventory_of(Inputs(spark, data_dir)))
+        outputs.write("files_per_type", value_counts(files, ["detected_type"]))
+        return files
 
 
 def extraction_audit(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
@@ -80,7 +83,6 @@ def extraction_audit(spark: SparkSession, data_dir: str, folder: str = "") -> Da
     return inventory.extraction_audit(*_lots_and_bids(Inputs(spark, data_dir), folder))
 
 
-@stores_its_result
 def analyze_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pricing: Pricing = DEFAULT_PRICING
 ) -> DataFrame:
@@ -88,44 +90,44 @@ def analyze_catalog(
 
     Stores ``ranking``, the subsets ``coins``, ``bars`` and ``gold_986``, and a ``summary`` per catalog.
     """
-    outputs = Outputs(spark, out_dir)
-    catalogs = extract_catalog_lots(_sections(Inputs(spark, data_dir)))
-    lots = stage(appraise(catalogs.rows().drop("raw_text"), pricing))
-    ranked = in_sequence(lots, ["path"], sort_order(f"-{SCORE}", f"-{SPREAD}", "seq"), "lot_rank")
-    ranked = outputs.write("ranking", ranked.withColumn("lot_rank", F.col("lot_rank").cast("int")))
-
-    subsets = {
-        "coins": F.col("tipo_lote") == "moeda",
-        "bars": F.col("tipo_lote") == "barra",
-        "gold_986": F.col("teor_detectado") == 0.986,
-    }
-    summary = ranked.groupBy("path").agg(
-        F.count("*").alias("lots"),
-        *[F.count_if(condition).alias(name) for name, condition in subsets.items()],
-        *[F.lit(value).alias(name) for name, value in asdict(pricing).items()],
-    )
-    outputs.write_all({"summary": summary} | {name: ranked.where(condition) for name, condition in subsets.items()})
-    lot = ["path", "seq", "lote", "valor_minimo", "peso_g", "tipo_lote", "teor_detectado"]
-    return ranked.select(*lot, "total_objetivo_com_tarifa", FINE_COST, SPREAD, SCORE, "lot_rank")
-
-
-@stores_its_result
+    with temporary_staging(spark):
+        outputs = Outputs(spark, out_dir)
+        catalogs = extract_catalog_lots(_sections(Inputs(spark, data_dir)))
+        lots = stage(appraise(catalogs.rows().drop("raw_text"), pricing))
+        ranked = in_sequence(lots, ["path"], sort_order(f"-{SCORE}", f"-{SPREAD}", "seq"), "lot_rank")
+        ranked = outputs.write("ranking", ranked.withColumn("lot_rank", F.col("lot_rank").cast("int")))
+
+        subsets = {
+            "coins": F.col("tipo_lote") == "moeda",
+            "bars": F.col("tipo_lote") == "barra",
+            "gold_986": F.col("teor_detectado") == 0.986,
+        }
+        summary = ranked.groupBy("path").agg(
+            F.count("*").alias("lots"),
+            *[F.count_if(condition).alias(name) for name, condition in subsets.items()],
+            *[F.lit(value).alias(name) for name, value in asdict(pricing).items()],
+        )
+        outputs.write_all({"summary": summary} | {name: ranked.where(condition) for name, condition in subsets.items()})
+        lot = ["path", "seq", "lote", "valor_minimo", "peso_g", "tipo_lote", "teor_detectado"]
+        return ranked.select(*lot, "total_objetivo_com_tarifa", FINE_COST, SPREAD, SCORE, "lot_rank")
+
+
 def merge_catalog_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay each catalog beside its auction's result reports to see what sold and at what premium.
 
     Stores ``catalog_lots``, ``bids`` and ``merged``.
     """
-    outputs = Outputs(spark, out_dir)
-    lots, bids = (found.rows() for found in _lots_and_bids(Inputs(spark, data_dir)))
-    stored = outputs.write_all({"catalog_lots": inventory.catalog_table(lots), "bids": bids})
-    pairs = matching.match_catalog_to_bids(stored["catalog_lots"].drop("raw_text"), stored["bids"])
-    merged = outputs.write("merged", pairs)
-    sources = ["catalog_path", "catalog_seq", "result_path", "result_seq"]
-    sale = [BUYER, "lance", "total", "vendido", "agio_vs_minimo"]
-    return merged.select(*sources, "lote", "contrato", "valor_minimo", *sale)
+    with temporary_staging(spark):
+        outputs = Outputs(spark, out_dir)
+        lots, bids = (found.rows() for found in _lots_and_bids(Inputs(spark, data_dir)))
+        stored = outputs.write_all({"catalog_lots": inventory.catalog_table(lots), "bids": bids})
+        pairs = match_catalog_to_bids(stored["catalog_lots"].drop("raw_text"), stored["bids"])
+        merged = outputs.write("merged", pairs)
+        sources = ["catalog_path", "catalog_seq", "result_path", "result_seq"]
+        sale = [BUYER, "lance", "total", "vendido", "agio_vs_minimo"]
+        return merged.select(*sources, "lote", "contrato", "valor_minimo", *sale)
 
 
-@stores_its_result
 def analyze_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str = PAST_AUCTIONS
 ) -> DataFrame:
@@ -134,18 +136,19 @@ def analyze_results(
     Stores ``result_catalog_lots``, ``result_bids`` and ``extraction_summary`` first, so that they can
     be inspected if either kind is missing; then ``matched_bids``, ``buyer_summary`` and ``counts``.
     """
-    outputs = Outputs(spark, out_dir)
-    lots, bids = _store_extractions(outputs, *_lots_and_bids(Inputs(spark, data_dir), folder))
+    with temporary_staging(spark):
+        outputs = Outputs(spark, out_dir)
+        lots, bids = _store_extractions(outputs, *_lots_and_bids(Inputs(spark, data_dir), folder))
 
-    matched = outputs.write("matched_bids", matching.match_bids_to_catalog(bids, lots))
-    buyers = outputs.write("buyer_summary", buyer_summary(matched).orderBy(*ranking()))
-    counted = {"lots": lots, "bids": bids, "matched_bids": matched.dropna(subset=["catalog_path"]), "buyers": buyers}
-    outputs.write("counts", row_counts(counted))
-    bid = ["path", "seq", "auction_key", BUYER, "lote", "lance", "total"]
-    return matched.select(*bid, "catalog_path", *LOT_VALUES, "premium_vs_minimo", "lance_por_g", "total_por_g")
+        matched = outputs.write("matched_bids", match_bids_to_catalog(bids, lots))
+        buyers = outputs.write("buyer_summary", buyer_summary(matched).orderBy(*ranking()))
+        in_catalog = matched.dropna(subset=["catalog_path"])
+        counted = {"lots": lots, "bids": bids, "matched_bids": in_catalog, "buyers": buyers}
+        outputs.write("counts", row_counts(counted))
+        bid = ["path", "seq", "auction_key", BUYER, "lote", "lance", "total"]
+        return matched.select(*bid, "catalog_path", *LOT_VALUES, "premium_vs_minimo", "lance_por_g", "total_por_g")
 
 
-@stores_its_result
 def upsert_late_catalogs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str = PAST_AUCTIONS
 ) -> DataFrame:
@@ -153,15 +156,16 @@ def upsert_late_catalogs(
 
     The first run starts the table from the lots parsed earlier. Only changed rows are written.
     """
-    inputs = Inputs(spark, data_dir)
-    table = KeyedTable(spark, Outputs(spark, out_dir).path("past_lots"), lot_history.LOT)
-    if table.latest_version() is None:
-        offers = lot_history.newest_offers(inputs["catalog_lots"])
-        table.upsert(offers.select(*table.keys, "issued", *LOT_VALUES, F.lit("kept").alias("outcome")), version=0)
-    arrivals = stage(lot_history.newest_extracted_offers(extract_catalog_lots(_sections(inputs, folder)).rows()))
-    changes = lot_history.newer_offers(table.read(among=arrivals.select(*table.keys)), arrivals)
-    table.upsert(changes, table.latest_version() + 1)
-    return table.read()
+    with temporary_staging(spark):
+        inputs = Inputs(spark, data_dir)
+        table = KeyedTable(spark, Outputs(spark, out_dir).path("past_lots"), lot_history.LOT)
+        if table.latest_version() is None:
+            offers = lot_history.newest_offers(inputs["catalog_lots"])
+            table.upsert(offers.select(*table.keys, "issued", *LOT_VALUES, F.lit("kept").alias("outcome")), version=0)
+        arrivals = stage(lot_history.newest_extracted_offers(extract_catalog_lots(_sections(inputs, folder)).rows()))
+        changes = lot_history.newer_offers(table.read(among=arrivals.select(*table.keys)), arrivals)
+        table.upsert(changes, table.latest_version() + 1)
+        return table.read()
 
 
 def inventory_of(inputs: Inputs) -> DataFrame:
@@ -194,3 +198,28 @@ def _store_extractions(outputs: Outputs, catalogs: Extraction, results: Extracti
             f"Found {found.lots or 0} lots and {found.bids or 0} bids; see {outputs.path('extraction_summary')}"
         )
     return lots, bids
+
+
+def match_bids_to_catalog(bids: DataFrame, lots: DataFrame) -> DataFrame:
+    """Give every bid the values of its lot in the auction's latest catalog, and its premium.
+
+    Documents whose name gives no auction are treated as one auction. No bid is added or lost.
+    """
+    identifier, lot = file_ids.file_id("path"), ["auction_key", "lote"]
+    auction = file_ids.first_prefix(identifier)
+    age = [file_ids.first_stamp(identifier).desc_nulls_first(), F.desc("path"), F.desc("seq")]
+    latest = first_per_key(lots.withColumn("auction_key", auction), lot, age)
+    values = latest.select(*lot, F.col("path").alias("catalog_path"), *LOT_VALUES)
+    return bid_metrics(lookup(bids.withColumn("auction_key", auction), values, lot))
+
+
+def match_catalog_to_bids(lots: DataFrame, bids: DataFrame) -> DataFrame:
+    """Each lot of every catalog version once per bid on it, or once as not ``vendido``."""
+
+    def side(rows: DataFrame, kind: str) -> DataFrame:
+        keyed = rows.withColumn("auction", file_ids.stem(file_ids.file_id("path")))
+        return keyed.withColumnsRenamed({name: f"{kind}_{name}" for name in ("path", "seq", "source_file")})
+
+    bid_id, lot_id = ["result_path", "result_seq"], ["catalog_path", "catalog_seq"]
+    merged = pair_with(side(lots, "catalog"), side(bids, "result"), ["auction", "lote"], bid_id, lot_id)
+    return merged.withColumns({"vendido": F.col("result_seq").isNotNull(), "agio_vs_minimo": bid_ratio() - 1})

@@ -1,23 +1,67 @@
-"""Jobs that learn from past auctions. The two predictors are tested on auctions after a cut-off."""
+"""Jobs that learn from past auctions. The two predictors are tested on auctions after a cut-off.
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+Both predictors are linear models over a lot's description, reserve price and weight. Spark ML trains
+them from per-partition sums, so training scales with the cluster.
+"""
+
+import math
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.models import buyer_segments, lot_outcomes
-from lotlens.models.features import TRAITS, describe
-from lotlens.models.ratio_effects import ratio_effects
+from lotlens import rules
+from lotlens.functions.labels import SEPARATOR
 from lotlens.operators import forecast, lot_history
+from lotlens.operators.classification import KEYWORD_FLAGS, LABELS, classify, flag_keywords
+from lotlens.operators.forecast import DEFAULT_RATIO
+from lotlens.operators.segments import DIMENSIONS, SEGMENT, by_segment
 from lotlens.operators.valuation import bid_ratio
 from lotlens.scale.concurrent import run_together
-from lotlens.scale.scratch import stage
+from lotlens.scale.medians import aggregate_with_medians
+from lotlens.scale.scratch import stage, temporary_staging
+from lotlens.schemas import BUYER
 from lotlens.sources.inputs import Inputs
+from lotlens.sources.literals import constant, literal_table
 from lotlens.sources.outputs import Outputs
 
 BID_RATIO_MODEL = "bid_ratio_model"
 SALE_CHANCE_MODEL = "sale_chance_model"
 
+_MEASURES = ("valor_minimo", "peso_g")
+_VOCABULARY = [
+    *rules.MATERIALS,
+    *rules.PURITIES,
+    rules.NO_GOLD,
+    rules.UNMARKED_LOW_GOLD,
+    *rules.ITEM_TYPES,
+    *rules.GEMS,
+    rules.WITH_DEFECT,
+    *KEYWORD_FLAGS,
+    *[f"no {name}" for name in _MEASURES],
+]
+
+# The columns of a described lot that the models read.
+TRAITS = (*LABELS, *KEYWORD_FLAGS, *_MEASURES)
+
+# Errors in the log ratio beyond this count linearly, so bidding wars and typing errors cannot pull the fit off.
+_HUBER_BEND = 0.1
+_REWEIGHTINGS = 3
+
+_RIDGE = 0.002
+_ITERATIONS = 30
+
+SWEEPS = 5
+
+SHARES = ("bullion_share", "watch_share", "gem_share", "no_gold_share")
+MIN_LOTS = 5
+_K_MEANS_ITERATIONS = 50
+
+Centres = dict[int, list[float]]
+
 
 def learn_bid_ratio(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "20260201000000"
@@ -28,11 +72,11 @@ def learn_bid_ratio(
     """
     bids = _past_bids(Inputs(spark, data_dir))
     early = F.col("issued") < cutoff
-    model = lot_outcomes.fit_bid_ratio(bids.where(early))
+    model = fit_bid_ratio(bids.where(early))
     model.write().overwrite().save(Outputs(spark, out_dir).path(BID_RATIO_MODEL))
 
     baseline = forecast.expected_bids(bids.where(~early), forecast.segment_ratios(bids.where(early)))
-    predicted = lot_outcomes.predict_bid_ratio(model, baseline)
+    predicted = predict_bid_ratio(model, baseline)
     return predicted.select("row_no", "ratio", F.col("expected_ratio").alias("baseline_ratio"), "predicted_ratio")
 
 
@@ -46,10 +90,10 @@ def learn_sale_chance(
     """
     offers = _past_offers(Inputs(spark, data_dir))
     early = F.col("first_issued") < cutoff
-    model = lot_outcomes.fit_sale_chance(offers.where(early))
+    model = fit_sale_chance(offers.where(early))
     model.write().overwrite().save(Outputs(spark, out_dir).path(SALE_CHANCE_MODEL))
 
-    predicted = lot_outcomes.predict_sale_chance(model, offers.where(~early))
+    predicted = predict_sale_chance(model, offers.where(~early))
     return predicted.select(*lot_history.LOT, "sold", "sale_chance")
 
 
@@ -62,27 +106,56 @@ def predict_current_lots(spark: SparkSession, data_dir: str, model_dir: str | No
     inputs = Inputs(spark, data_dir)
     if model_dir is None:
         fits = {
-            BID_RATIO_MODEL: lambda: lot_outcomes.fit_bid_ratio(_past_bids(inputs)),
-            SALE_CHANCE_MODEL: lambda: lot_outcomes.fit_sale_chance(_past_offers(inputs)),
+            BID_RATIO_MODEL: lambda: fit_bid_ratio(_past_bids(inputs)),
+            SALE_CHANCE_MODEL: lambda: fit_sale_chance(_past_offers(inputs)),
         }
         ratio_model, chance_model = run_together(spark, fits).values()
     else:
         ratio_model = LinearRegressionModel.load(f"{model_dir}/{BID_RATIO_MODEL}")
         chance_model = LogisticRegressionModel.load(f"{model_dir}/{SALE_CHANCE_MODEL}")
-    lots = lot_outcomes.predict_bid_ratio(ratio_model, describe(inputs.spread("current_catalog")))
-    lots = lot_outcomes.predict_sale_chance(chance_model, lots)
+    lots = predict_bid_ratio(ratio_model, describe(inputs.spread("current_catalog")))
+    lots = predict_sale_chance(chance_model, lots)
     predicted_bid = (F.col("valor_minimo") * F.col("predicted_ratio")).alias("predicted_bid")
     return lots.select("row_no", "lote", "valor_minimo", "predicted_ratio", predicted_bid, "sale_chance")
 
 
-def fit_ratio_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate how much material, type and purity each add to the bid ratio."""
-    return ratio_effects(Inputs(spark, data_dir).spread("winning_bids"))
+def fit_ratio_effects(spark: SparkSession, data_dir: str, sweeps: int = SWEEPS) -> DataFrame:
+    """Separate how much material, type and purity each add to the bid ratio.
+
+    Plain segment medians mix causes: coins fetch more partly because they are fine gold. Tukey's median
+    polish gives each segment the ``multiplier`` that it applies to the ``base_ratio``. Only the effects are
+    collected between steps; the label vocabularies bound their number.
+    """
+    winning_bids = Inputs(spark, data_dir).spread("winning_bids")
+    priced = winning_bids.where((F.col("lance") > 0) & (F.col("valor_minimo") > 0))
+    bids = stage(classify(priced).select(*DIMENSIONS, F.log(bid_ratio()).alias("y")))
+    sizes = by_segment(bids).groupBy(SEGMENT).count().collect()
+    total = sum(count for *_, count in sizes) // len(DIMENSIONS)
+
+    def medians(keys: list[str], value: Column) -> list[Row]:
+        with temporary_staging(spark):
+            values = bids.select(*keys, value.alias("value"))
+            return aggregate_with_medians(values, keys, [], {"median": "value"}, largest_group=total).collect()
+
+    # Spark searches a map from its start, so the frequent segments go first.
+    effects: dict[str, dict[str, float]] = {dimension: {} for dimension in DIMENSIONS}
+    for dimension, segment, _ in sorted(sizes, key=lambda size: -size["count"]):
+        effects[dimension][segment] = 0.0
+
+    [(base,)] = medians([], F.col("y"))
+    for dimension in DIMENSIONS * sweeps:
+        residual = F.col("y") - F.lit(base) - sum(_effect(name, effects[name]) for name in DIMENSIONS)
+        for segment, median in medians([dimension], residual):
+            effects[dimension][segment] += median
+
+    rows = [(*size, math.exp(effects[size.dimension][size.segment]), math.exp(base)) for size in sizes]
+    schema = "dimension string, segment string, lots bigint, multiplier double, base_ratio double"
+    return literal_table(spark, rows, schema)
 
 
 def segment_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort buyers into four groups by what they buy: bullion, watches, gems or other metals."""
-    return buyer_segments.segment_buyers(buyer_segments.buying_profiles(Inputs(spark, data_dir).spread("winning_bids")))
+    return cluster_profiles(buying_profiles(Inputs(spark, data_dir).spread("winning_bids")))
 
 
 def _past_bids(inputs: Inputs) -> DataFrame:
@@ -95,3 +168,137 @@ def _past_bids(inputs: Inputs) -> DataFrame:
 def _past_offers(inputs: Inputs) -> DataFrame:
     described = describe(lot_history.concluded_offers(inputs["catalog_lots"], inputs["winning_bids"]))
     return stage(described.select(*lot_history.LOT, "first_issued", "sold", *TRAITS))
+
+
+def describe(lots: DataFrame) -> DataFrame:
+    """Add the labels and flags among the ``TRAITS``. This is the costly part, so do it once and stage it."""
+    return classify(flag_keywords(lots))
+
+
+def with_feature_vector(described: DataFrame) -> DataFrame:
+    """Add the sparse ``features``: a 1 per label and keyword, and the logarithms of price and weight.
+
+    The vocabulary is fixed by ``lotlens.rules``, so nothing is fitted and unseen words do no harm. A
+    saved model is valid only for the vocabulary that it was trained with.
+    """
+    raised = [F.when(F.col(flag), flag) for flag in KEYWORD_FLAGS]
+    missing = [F.when(F.log(name).isNull(), f"no {name}") for name in _MEASURES]
+    # Splitting on a single character avoids compiling a pattern for every row.
+    words = F.split(F.replace(F.concat_ws(",", *LABELS, *raised, *missing), F.lit(SEPARATOR), F.lit(",")), ",")
+    logarithms = {f"_log_{name}": F.coalesce(F.log(name), F.lit(0.0)) for name in _MEASURES}
+
+    counter = CountVectorizerModel.from_vocabulary(_VOCABULARY, inputCol="_words", outputCol="_counts")
+    assembler = VectorAssembler(inputCols=["_counts", *logarithms], outputCol="features")
+    prepared = described.withColumns({"_words": words, **logarithms})
+    return assembler.transform(counter.transform(prepared)).select(*described.columns, "features")
+
+
+def training_set(described: DataFrame, label: Column, priors: list[float]) -> DataFrame:
+    """``features`` and ``label`` of the lots, plus one wholly unknown lot per prior label.
+
+    The priors let a model be fitted, and give a sane answer, when there is little or no history.
+    """
+    assumed = literal_table(described.sparkSession, zip(priors), "label double")
+    examples = described.select(*TRAITS, label.cast("double").alias("label"))
+    return with_feature_vector(examples.unionByName(assumed, allowMissingColumns=True)).select("features", "label")
+
+
+def fit_bid_ratio(bids: DataFrame) -> LinearRegressionModel:
+    """Learn the logarithm of ``ratio``, in which the effects of purity, gems and size add up.
+
+    The loss is Huber's, minimised by a few passes of reweighted least squares. A bid of zero is no
+    price and has no logarithm, so it teaches nothing.
+    """
+    examples = training_set(bids.where(F.col("ratio") > 0), F.log("ratio"), [math.log(DEFAULT_RATIO), 0.0])
+    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    weight = _HUBER_BEND / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_HUBER_BEND))
+    model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
+    for _ in range(_REWEIGHTINGS):
+        model = regression.fit(model.transform(examples).select("features", "label", weight.alias("weight")))
+    return model
+
+
+def predict_bid_ratio(model: LinearRegressionModel, lots: DataFrame) -> DataFrame:
+    """Add ``predicted_ratio``, the expected winning bid over the reserve."""
+    predicted = model.transform(with_feature_vector(lots))
+    return predicted.select(*lots.columns, F.exp("prediction").alias("predicted_ratio"))
+
+
+def fit_sale_chance(offers: DataFrame) -> LogisticRegressionModel:
+    """Learn ``sold`` from the lots of auctions whose results are known."""
+    examples = training_set(offers, F.col("sold"), [0.0, 1.0])
+    return LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_ITERATIONS, tol=1e-4).fit(examples)
+
+
+def predict_sale_chance(model: LogisticRegressionModel, lots: DataFrame) -> DataFrame:
+    """Add ``sale_chance``, from 0 to 1."""
+    predicted = model.transform(with_feature_vector(lots))
+    return predicted.select(*lots.columns, vector_to_array("probability")[1].alias("sale_chance"))
+
+
+def _effect(dimension: str, effects: dict[str, float]) -> Column:
+    return constant(effects, "map<string, double>")[F.col(dimension)]
+
+
+def buying_profiles(winning_bids: DataFrame, min_lots: int = MIN_LOTS) -> DataFrame:
+    """Per named buyer with enough described lots, the ``SHARES`` of those lots."""
+    traits = [
+        F.col("tipo_lote").isin(*rules.BULLION_KINDS),
+        F.col("tipo_lote") == "relogio",
+        F.col("gem_group") != rules.NO_GEMS,
+        F.col("gold_purity") == rules.NO_GOLD,
+    ]
+    shares = [F.avg(trait.cast("double")).alias(name) for name, trait in zip(SHARES, traits, strict=True)]
+    bids = describe(winning_bids.dropna(subset=[BUYER, "descricao"]))
+    return bids.groupBy(BUYER).agg(F.count("*").alias("lotes"), *shares).where(F.col("lotes") >= min_lots)
+
+
+def cluster_profiles(profiles: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Add ``segment`` by k-means. Each iteration is one aggregate, of which only the four centres are collected.
+
+    Each buyer starts in the segment of the share in which they stand out most, so the same bids always
+    give the same segments. What a segment ends up standing for is read from its members' mean shares.
+    """
+    profiles = stage(profiles)
+    segment, centres = _strongest_share(profiles), {}
+    for _ in range(_K_MEANS_ITERATIONS):
+        moved = _centres(profiles, segment)
+        if _settled(centres, moved, tolerance):
+            break
+        centres = moved
+        segment = _nearest(centres)["segment"]
+    return profiles.withColumn("segment", segment)
+
+
+def _strongest_share(profiles: DataFrame) -> Column:
+    means, spreads = profiles.agg(F.array(*map(F.avg, SHARES)), F.array(*map(F.stddev_pop, SHARES))).first()
+    typical = zip(SHARES, means, spreads, strict=True)
+    scores = F.array(*[(F.col(name) - (mean or 0)) / (spread or 1) for name, mean, spread in typical])
+    return F.array_position(scores, F.array_max(scores)).cast("int") - 1
+
+
+def _centres(profiles: DataFrame, segment: Column) -> Centres:
+    """The segments' mean profiles. An empty segment restarts at the profile farthest from all centres."""
+    centres = dict(profiles.groupBy(segment).agg(F.array(*map(F.avg, SHARES))).collect())
+    for empty in [number for number in range(len(SHARES)) if centres and number not in centres]:
+        distance = _nearest(centres)["distance"]
+        farthest = profiles.where(distance > 0).orderBy(distance.desc(), *SHARES).select(*SHARES).first()
+        if farthest:
+            centres[empty] = list(farthest)
+    return centres
+
+
+def _nearest(centres: Centres) -> Column:
+    """The squared ``distance`` to the nearest centre, and its ``segment``."""
+
+    def measured(centre: Column) -> Column:
+        squares = F.zip_with(F.array(*SHARES), centre["at"], lambda share, at: F.pow(share - at, 2))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), centre["segment"].alias("segment"))
+
+    known = [{"segment": segment, "at": at} for segment, at in centres.items()]
+    return F.array_min(F.transform(constant(known, "array<struct<segment: int, at: array<double>>>"), measured))
+
+
+def _settled(before: Centres, after: Centres, tolerance: float) -> bool:
+    return before.keys() == after.keys() and all(math.dist(before[key], after[key]) <= tolerance for key in after)

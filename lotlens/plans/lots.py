@@ -1,13 +1,21 @@
 """Jobs that label, price and score lots one by one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotlens.operators import classification, forecast, valuation
 from lotlens.operators.segments import DIMENSIONS
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing
 from lotlens.plans.derived import Derived
+from lotlens.scale.joins import lookup
+from lotlens.scale.ordering import in_sequence
 from lotlens.scale.scratch import stage
-from lotlens.sources.inputs import Inputs, read_input
+from lotlens.sources.inputs import Inputs
+
+# Differences of running sums would lose digits in floating point; in decimals they are exact.
+_EXACT = "decimal(38, 15)"
+# Amounts from here on could overflow those decimals. They are summed apart, as doubles.
+_HUGE = 1e13
 
 
 def flag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,20 +38,20 @@ def classify_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every past lot into a price band and a weight band."""
-    lots = classification.label_missing_bands(classification.assign_bands(read_input(spark, data_dir, "catalog_lots")))
+    lots = classification.label_missing_bands(classification.assign_bands(Inputs(spark, data_dir)["catalog_lots"]))
     return lots.select("row_no", *classification.BANDS, "price_label", "weight_label")
 
 
 def price_lots(spark: SparkSession, data_dir: str, pricing: Pricing = DEFAULT_PRICING) -> DataFrame:
     """Work out each current lot's target bid, cost with fee, cost per gram and discount to gold."""
-    lots = classification.flag_keywords(read_input(spark, data_dir, "current_catalog"))
+    lots = classification.flag_keywords(Inputs(spark, data_dir)["current_catalog"])
     priced = valuation.price_lots(lots.select("row_no", "teor_detectado", "valor_minimo", "peso_g"), pricing)
     return priced.drop("valor_minimo", "peso_g")
 
 
 def score_lots(spark: SparkSession, data_dir: str, pricing: Pricing = DEFAULT_PRICING) -> DataFrame:
     """Score each current lot as a way to buy gold, from its discount, fineness, kind and impurities."""
-    return valuation.appraise(read_input(spark, data_dir, "current_catalog"), pricing).select("row_no", "score_basico")
+    return valuation.appraise(Inputs(spark, data_dir)["current_catalog"], pricing).select("row_no", "score_basico")
 
 
 def score_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +71,55 @@ def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each current lot from all past sales of the same kind and about the same weight."""
     data = Derived(spark, data_dir)
     lots = stage(data.labelled_catalog().select("row_no", *DIMENSIONS, "peso_g"))
-    valued = forecast.comparable_sales(lots, data.labelled_bids())
+    valued = with_comparables(lots, data.labelled_bids())
     return valued.select("row_no", "comparables", "avg_total_per_g", "estimated_total")
+
+
+def with_comparables(lots: DataFrame, lances: DataFrame, lightest: float = 0.9, heaviest: float = 1.1) -> DataFrame:
+    """Value each lot from all bids with its three labels and a weight within the given factors of its own.
+
+    Pairing lots with bids would be quadratic in the common classes. Instead the ends of every weight
+    range are sorted in among the bids' weights, and a range's totals are the difference between the
+    running totals at its two ends.
+    """
+    weighed = [*DIMENSIONS, "peso_g"]
+    grams, opens, closes = F.col("peso_g"), -1, 1
+    paid = F.sum("total_por_g")
+    is_huge = F.abs(paid) >= _HUGE
+    amounts = {
+        "bids": F.count("*"),
+        "paid": F.when(~is_huge, paid).cast(_EXACT),
+        "huge_sums": is_huge.cast("long"),
+        "huge_paid": F.when(is_huge, paid),
+    }
+    sales = (
+        lances.where(grams > 0)
+        .groupBy(*DIMENSIONS, grams.alias("at"))
+        .agg(*[amount.alias(name) for name, amount in amounts.items()])
+        .withColumn("side", F.lit(0))
+    )
+    range_ends = F.create_map(F.lit(opens), grams * lightest, F.lit(closes), grams * heaviest)
+    ends = lots.where(grams > 0).select(*weighed).distinct().select("*", F.explode(range_ends).alias("side", "at"))
+    line = stage(sales.unionByName(ends, allowMissingColumns=True))
+
+    sums = {f"all_{name}": name for name in amounts}
+    running = in_sequence(line, DIMENSIONS, ["at", "side", "peso_g"], "place", sums=sums)
+
+    def between_ends(total: str) -> Column:
+        return F.sum(F.when(F.col("side") == closes, F.col(total)).otherwise(-F.col(total)))
+
+    exact = between_ends("all_paid").cast("double")
+    with_huge = F.coalesce(exact, F.lit(0.0)) + between_ends("all_huge_paid")
+    in_range = F.when(between_ends("all_huge_sums") > 0, with_huge).otherwise(exact)
+    ranges = (
+        running.where(F.col("side") != 0)
+        .groupBy(*weighed)
+        .agg(between_ends("all_bids").alias("comparables"), in_range.alias("paid"))
+    )
+    average = F.try_divide("paid", "comparables")
+    return (
+        lookup(lots, ranges, weighed)
+        .withColumns({"avg_total_per_g": average, "estimated_total": average * grams})
+        .fillna({"comparables": 0})
+        .drop("paid")
+    )

@@ -3,13 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotlens.operators import coverage, estimates, forecast, market
-from lotlens.operators.classification import assign_bands
+from lotlens.operators import coverage, forecast, market
+from lotlens.operators.classification import assign_bands, classify
+from lotlens.operators.lot_history import issued_lots
+from lotlens.operators.valuation import per_gram
 from lotlens.plans.derived import Derived
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.scratch import stage
-from lotlens.sources.inputs import read_input
+from lotlens.sources.inputs import Inputs
+from lotlens.sources.literals import literal_table
+
+OVERALL = "all"
+QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +82,53 @@ def expected_bid_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.expected_bid_backtest(Derived(spark, data_dir).lances())
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of reserve per gram for each gold purity over the whole catalog history."""
-    return estimates.price_quantiles(Derived(spark, data_dir).spread("catalog_lots"))
-
-
-def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct contracts, lots and auctions the history holds, per month and overall."""
-    return estimates.distinct_coverage(read_input(spark, data_dir, "catalog_lots"))
+def approx_price_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+    """Estimate the spread of reserve per gram for each gold purity over the whole catalog history.
+
+    One pass fills mergeable summaries of fixed size. Each quantile is within ``rank_error`` of its rank.
+    """
+    catalog_lots = Inputs(spark, data_dir).spread("catalog_lots")
+    priced = classify(catalog_lots.where(F.col("valor_minimo").isNotNull() & (F.col("peso_g") > 0)))
+    purity_and_overall = F.explode(F.array("gold_purity", F.lit(OVERALL)))
+    values = priced.select(purity_and_overall.alias("gold_purity"), per_gram("valor_minimo").alias("value"))
+    summaries = values.groupBy("gold_purity").agg(
+        F.count("*").alias("lots"),
+        F.percentile_approx("value", list(QUANTILES.values()), round(1 / rank_error)).alias("quantiles"),
+    )
+    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    return summaries.select("gold_purity", "lots", *quantiles)
+
+
+def approx_distinct_coverage(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
+    """Estimate how many distinct contracts, lots and auctions the history holds, per month and overall.
+
+    HyperLogLog sketches of ``2 ** precision`` registers have a standard error of 0.8% by default.
+    The overall row merges the monthly sketches, so the table is read once.
+    """
+    catalog_lots = Inputs(spark, data_dir)["catalog_lots"]
+    hashes = {
+        "contracts": F.when(F.col("contrato").isNotNull(), F.xxhash64("contrato")),
+        "lots": F.xxhash64("auction", "lote"),
+        "auctions": F.xxhash64("auction"),
+    }
+    monthly = (
+        issued_lots(catalog_lots)
+        .groupBy(F.substring("issued", 1, 6).alias("issue_month"))
+        .agg(
+            F.count("*").alias("rows"),
+            *[F.hll_sketch_agg(value, precision).alias(name) for name, value in hashes.items()],
+        )
+    )
+    at_least_overall = literal_table(spark, [(OVERALL, 0)], "issue_month string, rows bigint")
+    return (
+        monthly.select(F.explode(F.array("issue_month", F.lit(OVERALL))).alias("issue_month"), "rows", *hashes)
+        .unionByName(at_least_overall, allowMissingColumns=True)
+        .groupBy("issue_month")
+        .agg(
+            F.sum("rows").alias("catalog_rows"),
+            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in hashes],
+        )
+    )
 
 
 def _headline_figures(data: Derived) -> DataFrame:

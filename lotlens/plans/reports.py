@@ -13,9 +13,9 @@ from lotlens.operators.classification import KEYWORD_FLAGS
 from lotlens.operators.screening import FINE_COST, SCORE, SPREAD, Criteria
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing, appraise
 from lotlens.scale.ordering import sort_order
-from lotlens.scale.scratch import stage, stores_its_result
+from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import LOT_VALUES
-from lotlens.sources.inputs import Inputs, read_input
+from lotlens.sources.inputs import Inputs
 from lotlens.sources.outputs import Outputs
 
 CLEAN_GOLD = Criteria(contains=("OURO",), not_contains=("RELÓGIO", "METAL NÃO NOBRE"))
@@ -60,7 +60,6 @@ def listing_visibility(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merged.select(*_PAIR, "lote", "contrato", "valor_minimo", *listing, visible)
 
 
-@stores_its_result
 def opportunity_report(
     spark: SparkSession,
     data_dir: str,
@@ -74,9 +73,10 @@ def opportunity_report(
 
     Stores ``filtered``, ``all_ranked`` and ``summary``. The data folder need not have listings.
     """
-    report = write_report(Inputs(spark, data_dir), Outputs(spark, out_dir), pricing, criteria, sort_by, limit)
-    lot = ["lote", "sg_uf", "visivel_na_vitrine", "valor_minimo", "peso_g"]
-    return report.select("report_rank", *_PAIR, *lot, "total_objetivo_com_tarifa", FINE_COST, SPREAD, SCORE)
+    with temporary_staging(spark):
+        report = write_report(Inputs(spark, data_dir), Outputs(spark, out_dir), pricing, criteria, sort_by, limit)
+        lot = ["lote", "sg_uf", "visivel_na_vitrine", "valor_minimo", "peso_g"]
+        return report.select("report_rank", *_PAIR, *lot, "total_objetivo_com_tarifa", FINE_COST, SPREAD, SCORE)
 
 
 def search_text(spark: SparkSession, data_dir: str, searches: Mapping[str, Criteria] = SAVED_SEARCHES) -> DataFrame:
@@ -104,7 +104,7 @@ def rank_lots(
     pricing: Pricing = DEFAULT_PRICING,
 ) -> DataFrame:
     """List the best current lots in each of the report's orders."""
-    lots = appraise(read_input(spark, data_dir, "current_catalog"), pricing)
+    lots = appraise(Inputs(spark, data_dir)["current_catalog"], pricing)
     shown = lots.select("row_no", "lote", "valor_minimo", "peso_g", SCORE, SPREAD, FINE_COST)
     return top_in_each_order(shown, {name: screening.report_order(name) for name in sort_by}, limit)
 

@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from lotlens.operators.classification import FEATURES
 from lotlens.operators.listings import BASE_URL, MATCH_KEYS, adopt_feed
 from lotlens.plans.derived import Derived
 from lotlens.scale.concurrent import run_together
-from lotlens.scale.ordering import stack
-from lotlens.scale.scratch import stage, stores_its_result, temporary_staging
+from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.api_responses import periods
 from lotlens.sources.inputs import Inputs, read_any_table
@@ -23,26 +22,25 @@ from lotlens.sources.outputs import FORMATS, Outputs
 from lotlens.warehouse import AS_OF, Warehouse, WarehouseTables
 
 
-@stores_its_result
 def build_lances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``lances``: winning bids with auction, place, date, premium and labels."""
-    lances = WarehouseTables(spark, out_dir).write("lances", Derived(spark, data_dir).lances())
-    auction = ["result_file_id", "auction_key", "auction_date", "uf", "cidade", "co_leilao"]
-    bid = [BUYER, "lote", "contrato", "descricao", "lance", "total", "valor_minimo", "peso_g"]
-    metrics = ["premium_vs_minimo", "ratio", "lance_por_g", "total_por_g"]
-    return lances.select("row_no", *auction, *bid, *metrics, *FEATURES)
+    with temporary_staging(spark):
+        lances = WarehouseTables(spark, out_dir).write("lances", Derived(spark, data_dir).lances())
+        auction = ["result_file_id", "auction_key", "auction_date", "uf", "cidade", "co_leilao"]
+        bid = [BUYER, "lote", "contrato", "descricao", "lance", "total", "valor_minimo", "peso_g"]
+        metrics = ["premium_vs_minimo", "ratio", "lance_por_g", "total_por_g"]
+        return lances.select("row_no", *auction, *bid, *metrics, *FEATURES)
 
 
-@stores_its_result
 def build_historical_lots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``historical_lots``: each past lot's latest version, labels and sale status."""
-    lots = WarehouseTables(spark, out_dir).write("historical_lots", Derived(spark, data_dir).historical_lots())
-    lot = ["auction_key", "lote", *LOT_VALUES, "uf", "cidade", "co_leilao", "catalog_date", *FEATURES]
-    outcome = [*warehouse_tables.SALE_COLUMNS, "sold", "auction_has_results", "sale_status"]
-    return lots.select("row_no", "bid_row_no", *lot, *outcome)
+    with temporary_staging(spark):
+        lots = WarehouseTables(spark, out_dir).write("historical_lots", Derived(spark, data_dir).historical_lots())
+        lot = ["auction_key", "lote", *LOT_VALUES, "uf", "cidade", "co_leilao", "catalog_date", *FEATURES]
+        outcome = [*warehouse_tables.SALE_COLUMNS, "sold", "auction_has_results", "sale_status"]
+        return lots.select("row_no", "bid_row_no", *lot, *outcome)
 
 
-@stores_its_result
 def build_current_lots(
     spark: SparkSession,
     data_dir: str,
@@ -57,30 +55,31 @@ def build_current_lots(
     has changed its layout. ``file_map`` is the path of a stored lot-to-file map, which can also place
     the files that no listing names any longer.
     """
-    data, keys = Derived(spark, data_dir), MATCH_KEYS
-    if discover_keys:
-        feed = adopt_feed(data.as_stored("listings"), data["current_catalog"])
-        # Snapshots have keys of their own, so they still count if the flat listings have none.
-        usable = feed.listings if feed.match_keys else feed.listings.limit(0)
-        data, keys = Derived(spark, data_dir, {"listings": usable}), feed.match_keys or keys
-    placed = data.placed(data.labelled_catalog(), base_url, keys, read_any_table(spark, file_map) if file_map else None)
-    lots = WarehouseTables(spark, out_dir).write("current_lots", placed)
-    place = ["uf", "cidade", "codigo_cidade", "data_inicio_norm", "data_fim_norm"]
-    listing = ["listing_lote_id", "listing_catalogo_url", "listing_url_imagem_frente"]
-    return lots.select("row_no", "lote", *LOT_VALUES, *place, *listing, *FEATURES, "minimo_por_g")
-
-
-@stores_its_result
+    with temporary_staging(spark):
+        data, keys = Derived(spark, data_dir), MATCH_KEYS
+        if discover_keys:
+            feed = adopt_feed(data.as_stored("listings"), data["current_catalog"])
+            # Snapshots have keys of their own, so they still count if the flat listings have none.
+            usable = feed.listings if feed.match_keys else feed.listings.limit(0)
+            data, keys = Derived(spark, data_dir, {"listings": usable}), feed.match_keys or keys
+        stored_map = read_any_table(spark, file_map) if file_map else None
+        placed = data.placed(data.labelled_catalog(), base_url, keys, stored_map)
+        lots = WarehouseTables(spark, out_dir).write("current_lots", placed)
+        place = ["uf", "cidade", "codigo_cidade", "data_inicio_norm", "data_fim_norm"]
+        listing = ["listing_lote_id", "listing_catalogo_url", "listing_url_imagem_frente"]
+        return lots.select("row_no", "lote", *LOT_VALUES, *place, *listing, *FEATURES, "minimo_por_g")
+
+
 def build_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``buyers``: spending, premiums paid, states, favourite goods and active period."""
-    lances = stage(Derived(spark, data_dir).lances().select(*PROFILED))
-    buyers = WarehouseTables(spark, out_dir).write("buyers", buyer_profiles(lances))
-    spending = ["lotes", "lance_total", "total_com_tarifa", "lance_medio", "premium_medio", "ratio_medio"]
-    habits = ["estados", "tipos", "materiais", "teores", "primeira_data", "ultima_data"]
-    return buyers.select(BUYER, *spending, "total_por_g_mediano", *habits, "share")
+    with temporary_staging(spark):
+        lances = stage(Derived(spark, data_dir).lances().select(*PROFILED))
+        buyers = WarehouseTables(spark, out_dir).write("buyers", buyer_profiles(lances))
+        spending = ["lotes", "lance_total", "total_com_tarifa", "lance_medio", "premium_medio", "ratio_medio"]
+        habits = ["estados", "tipos", "materiais", "teores", "primeira_data", "ultima_data"]
+        return buyers.select(BUYER, *spending, "total_por_g_mediano", *habits, "share")
 
 
-@stores_its_result
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -90,11 +89,12 @@ def build_warehouse(
     base_url: str = BASE_URL,
 ) -> DataFrame:
     """Rebuild the warehouse in ``out_dir``, export its views as CSV, and count the rows of every object."""
-    outputs = Outputs(spark, out_dir)
-    store_warehouse(Derived(spark, data_dir), outputs.folder, base_url)
-    warehouse = Warehouse(spark, outputs.folder, as_of)
-    warehouse.export(export_dir or outputs.path("exports"))
-    return warehouse.contents()
+    with temporary_staging(spark):
+        outputs = Outputs(spark, out_dir)
+        store_warehouse(Derived(spark, data_dir), outputs.folder, base_url)
+        warehouse = Warehouse(spark, outputs.folder, as_of)
+        warehouse.export(export_dir or outputs.path("exports"))
+        return warehouse.contents()
 
 
 def export_tables(
@@ -107,8 +107,8 @@ def export_tables(
     exports = run_together(spark, {name: partial(folder.write_all, tables) for name, folder in folders.items()})
 
     def read_back(table: str) -> DataFrame:
-        copies = stack({name: exported[table] for name, exported in exports.items()}, "file_format")
-        return copies.withColumn("table_name", F.lit(table))
+        copies = [exported[table].withColumn("file_format", F.lit(name)) for name, exported in exports.items()]
+        return reduce(DataFrame.unionByName, copies).withColumn("table_name", F.lit(table))
 
     row = ["table_name", "file_format", "row_no", "lote", "descricao"]
     listings = read_back("listings").withColumnsRenamed({"numero_do_lote": "lote", "de_contrato": "descricao"})

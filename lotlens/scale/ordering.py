@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,12 +39,6 @@ def top(rows: DataFrame, order: Order, count: int, rank: str) -> DataFrame:
     return leading.withColumn(rank, _place_in_partition().cast("int"))
 
 
-def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The union of ``parts``, with each part's name in the leading column ``label``."""
-    labelled = [part.select(F.lit(name).alias(label), "*") for name, part in parts.items()]
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],

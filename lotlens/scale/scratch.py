@@ -69,17 +69,6 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stores_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Mark a job whose result reads nothing staged, so that what it staged can go when it returns."""
-
-    @functools.wraps(job)
-    def tidied(spark: SparkSession, *args: object, **options: object) -> DataFrame:
-        with temporary_staging(spark):
-            return job(spark, *args, **options)
-
-    return tidied
-
-
 def _new_table_path(spark: SparkSession) -> str:
     return f"{(_scoped_folder.get() or _staging_folder(spark)).path}/{uuid.uuid4().hex}"
 

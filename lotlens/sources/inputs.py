@@ -100,10 +100,6 @@ class Inputs:
         return name in SAVED_FILES and not given and filesystem.exists(self.spark, f"{self.folder}/{name}")
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return Inputs(spark, folder)[name]
-
-
 def read_any_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet or ``.csv`` table of unknown columns, numbered in reading order if it has no ``row_no``."""
     rows = read_cells(spark, path) if path.endswith(".csv") else spark.read.parquet(path)

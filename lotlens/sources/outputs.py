@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from lotlens import filesystem
 from lotlens.scale.concurrent import run_together
-from lotlens.scale.ordering import stack
 from lotlens.scale.scratch import new_output_folder
 from lotlens.sources.literals import literal_table
 
@@ -78,6 +77,7 @@ class Outputs:
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "name") -> DataFrame:
     """One row per table with its ``row_count``, from a single aggregation."""
-    marks = stack({name: rows.select(F.lit(1).alias("mark")) for name, rows in tables.items()}, label)
+    marked = [rows.select(F.lit(name).alias(label), F.lit(1).alias("mark")) for name, rows in tables.items()]
+    marks = reduce(DataFrame.unionByName, marked)
     names = literal_table(marks.sparkSession, [(name, 0) for name in tables], marks.schema)
     return marks.union(names).groupBy(label).agg(F.sum("mark").alias("row_count"))

@@ -47,7 +47,7 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [F.any_value(name).alias(name) for name in stream.columns if name not in keys]
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
     sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *values)
-    return sightings.where("_is_new").select(stream.columns)
+    return sightings.where(F.col("_is_new")).select(stream.columns)
 
 
 def _topped_up(landing: str, rows: DataFrame, files: int) -> DataFrame:

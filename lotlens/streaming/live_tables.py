@@ -125,7 +125,7 @@ def sale_status(catalog_lots: DataFrame, winning_bids: DataFrame, folder: str) -
     has_bids = F.col("bid_rows") > 0
 
     def store(changed: DataFrame, batch: int) -> None:
-        lots = changed.where("catalogued").drop("catalogued")
+        lots = changed.where(F.col("catalogued")).drop("catalogued")
         newly_concluded = changed.where(has_bids).select("auction").distinct()
         if batch > 0:
             # An auction's first bid also turns its waiting lots into unsold ones.

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens.operators.browsing import CurrentFilters
 from lotlens.plans import buyers, dashboard
@@ -67,7 +68,7 @@ def test_panels_take_parameters_and_leave_the_warehouse_unchanged(spark, built,
     before = files()
     history = {"history_orders": ["date"], "history_limit": 3}
     chosen = dashboard.Panels(CurrentFilters(states=["SP"]), ["weight"], 2, buyer="nobody", **history)
-    answers = dashboard.answer_panels(spark, str(built[0]), str(tmp_path), chosen).where("row_no IS NOT NULL")
+    answers = dashboard.answer_panels(spark, str(built[0]), str(tmp_path), chosen).where(F.col("row_no").isNotNull())
     assert tuples(answers, "panel", "section") == [("search_current", "weight")] * 2 + [("search_history", "date")] * 3
     assert tuples(Outputs(spark, tmp_path, "csv").read("open_lots"), "uf") == [("SP",)] * 2
     assert files() == before

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens import specifications
 from lotlens.cli import all_jobs
@@ -69,11 +70,11 @@ def test_ingest_catalogs_matches_its_sql_and_explains_exactly_the_errors(spark,
     folder = str(test_data / "sf0.01")
     summary = documents.ingest_catalogs(spark, folder)
     assert_same_rows(summary.drop("detail"), specified("manifest_statuses", folder))
-    assert summary.where("(status = 'error') != (detail IS NOT NULL)").isEmpty()
+    assert summary.where((F.col("status") == "error") != F.col("detail").isNotNull()).isEmpty()
 
 
 def test_extraction_audit_matches_its_sql_and_explains_exactly_the_failures(spark, test_data):
     folder = str(test_data / "sf0.01")
     audit = documents.extraction_audit(spark, folder)
     assert_same_rows(audit.drop("error"), specified("extraction_counts", folder))
-    assert audit.where("(catalog_failed OR result_failed) != (error IS NOT NULL)").isEmpty()
+    assert audit.where((F.col("catalog_failed") | F.col("result_failed")) != F.col("error").isNotNull()).isEmpty()

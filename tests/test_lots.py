@@ -1,6 +1,7 @@
 """Labels, prices, scores and filters of single lots."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens.operators.browsing import CurrentFilters, HistoryFilters
 from lotlens.operators.classification import (
@@ -11,12 +12,12 @@ from lotlens.operators.classification import (
     label_missing_bands,
     with_features,
 )
-from lotlens.operators.forecast import comparable_sales
 from lotlens.operators.listings import discover_join_keys, listing_visibility
 from lotlens.operators.market import premium_bands, strategy_backtest
 from lotlens.operators.screening import Criteria, screen_each
 from lotlens.operators.valuation import appraise, bid_metrics, score_opportunities
 from lotlens.plans import reports
+from lotlens.plans.lots import with_comparables
 from lotlens.sources.outputs import Outputs
 from tests.helpers import data_folder, frame, table, tuples
 
@@ -107,7 +108,7 @@ def test_comparable_sales_include_both_ends_and_survive_a_huge_outlier(spark):
         spark, "winning_bids", *[{"descricao": "ANEL", "peso_g": grams, "total": paid} for grams, paid in sales]
     )
     lots = catalog(spark, ("ANEL", 1.0, 10.0), ("ANEL", 1.0, 50.0), ("COLAR", 1.0, 10.0), ("ANEL", 1.0, 0.0))
-    valued = comparable_sales(classify(lots), classify(bid_metrics(bids)))
+    valued = with_comparables(classify(lots), classify(bid_metrics(bids)))
     assert in_row_order(valued, "comparables", "estimated_total") == [(2, 20.0), (0, None), (0, None), (0, None)]
 
 
@@ -175,4 +176,5 @@ def test_the_leftmost_best_column_is_the_join_key_and_none_without_overlap(spark
     target = frame(spark, [("1.A", "?"), ("9", None)], "lote string, contrato string")
     found = discover_join_keys(source, target, ["lote", "contrato"])
     assert found.count() == 6
-    assert tuples(found.where("shared_keys > 0 OR chosen")) == [("lote", "left", 1, True), ("lote", "right", 1, False)]
+    sharing = found.where((F.col("shared_keys") > 0) | F.col("chosen"))
+    assert tuples(sharing) == [("lote", "left", 1, True), ("lote", "right", 1, False)]

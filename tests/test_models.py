@@ -6,9 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lotlens.models.buyer_segments import SHARES, segment_buyers
 from lotlens.operators.segments import DIMENSIONS
 from lotlens.plans import learning, market
+from lotlens.plans.learning import SHARES, cluster_profiles
 from tests.helpers import data_folder, frame, specified, tuples
 
 
@@ -136,7 +136,8 @@ def test_buyer_segments_are_tight_and_stable(spark, folder, bids):
 def test_an_empty_segment_is_restarted_and_equal_profiles_stay_together(spark):
     schema = ", ".join(f"{name} double" for name in SHARES)
     profiles = frame(spark, [(share, 0.0, 0.0, 0.0) for share in (0.0, 0.3, 0.6, 1.0) * 2], schema)
-    assert sorted(segment for _, segment in set(tuples(segment_buyers(profiles), SHARES[0], "segment"))) == [0, 1, 2, 3]
+    clusters = set(tuples(cluster_profiles(profiles), SHARES[0], "segment"))
+    assert sorted(segment for _, segment in clusters) == [0, 1, 2, 3]
 
 
 def test_price_quantiles_are_within_half_a_percent_of_their_rank(spark, test_data):

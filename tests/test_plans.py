@@ -72,7 +72,7 @@ def test_a_small_change_neither_shuffles_nor_scans_a_large_keyed_table(spark, tm
     table.upsert(spark.range(0, 300_000, numPartitions=2).withColumn("value", F.lit(0)), 0)
     table.upsert(spark.range(1).withColumn("value", F.lit(1)), 1)
     with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1000}):
-        plan = executed_plan(table.read().where("id < 9"))
+        plan = executed_plan(table.read().where(F.col("id") < 9))
         assert plan.rindex("0-changes") < plan.index("Exchange hashpartitioning")
         wanted = table.read(among=spark.range(15))
         assert rows_scanned(wanted) < 40_000

@@ -220,7 +220,7 @@ def test_a_staged_step_leaves_only_its_result(spark):
 
     def step():
         inner.append(scratch.stage(spark.range(3)))
-        return inner[0].where("id > 0")
+        return inner[0].where(F.col("id") > 0)
 
     assert tuples(scratch.stage_step(spark, step)) == [(1,), (2,)]
     assert not any(Path(file.removeprefix("file://")).exists() for file in inner[0].inputFiles())

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens.plans import cleaning, collection, lots, warehouse
 from lotlens.schemas import INPUTS
@@ -96,7 +97,8 @@ def test_undeclared_listing_columns_give_keys_and_places(spark, tmp_path, suffix
     folder = data_folder(tmp_path, current_catalog=catalog)
     save(tmp_path, {"map.csv": "file_id,uf,cidade\n7,RJ,LAGOA\n7,BA,LATER\n"})
 
-    assert tuples(cleaning.discover_join_key(spark, folder).where("chosen")) == [("lote", "item.no", 1, True)]
+    chosen = cleaning.discover_join_key(spark, folder).where(F.col("chosen"))
+    assert tuples(chosen) == [("lote", "item.no", 1, True)]
     assert tuples(cleaning.union_listings(spark, folder), "uf", "codigo_cidade") == [("MG", "28")]
     built = warehouse.build_current_lots(spark, folder, discover_keys=True, file_map=f"{folder}/map.csv")
     assert tuples(built, "row_no", "uf", "cidade") == [(1, "MG", "LAGOA"), (2, "RJ", "LAGOA")]
@@ -206,7 +208,7 @@ def test_a_search_with_an_unreadable_page_is_reported_and_the_others_go_on(spark
     listings = collection.load_listing_pages(spark, data_folder(tmp_path, api_responses=responses), stored.folder)
     assert tuples(listings, "search_id", "seq", "id") == [(1, 1, "a"), (1, 2, "b")]
     assert tuples(stored.read("failed_searches")) == [(2, 1, 2)]
-    kept = stored.read("listings").where("id = 'b'").first()
+    kept = stored.read("listings").where(F.col("id") == "b").first()
     assert (json.loads(kept.record_json), json.loads(kept.arquivos_publicados)) == (record, [{"nome": "1"}])
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens.operators.classification import KEYWORD_FLAGS
 from lotlens.plans import audits, collection, dashboard, documents, reports
@@ -34,7 +35,8 @@ def test_ingesting_twice_leaves_the_lots_that_the_summary_counts(spark, folder,
     for _ in range(2):
         summary = documents.ingest_catalogs(spark, folder, stored.folder)
     per_file = stored.read("current_catalog_lots").groupBy("history_file_id", "history_file_type", "history_pdf_path")
-    assert tuples(per_file.count()) == tuples(summary.where("lot_rows > 0"), "file_id", "tipo", "path", "lot_rows")
+    with_lots = summary.where(F.col("lot_rows") > 0)
+    assert tuples(per_file.count()) == tuples(with_lots, "file_id", "tipo", "path", "lot_rows")
 
 
 def test_the_inventory_counts_its_types(spark, folder, stored):
@@ -57,7 +59,7 @@ def test_visible_and_catalog_only_rows_make_up_the_merged_ones(spark, folder, st
     merged = reports.listing_visibility(spark, folder, stored.folder)
     visible, catalog_only = stored.read("visible"), stored.read("catalog_only")
     assert tuples(visible.union(catalog_only), *merged.columns) == tuples(merged)
-    assert 0 < visible.count() == merged.where("listing_row_no IS NOT NULL").count()
+    assert 0 < visible.count() == merged.where(F.col("listing_row_no").isNotNull()).count()
 
 
 def test_every_bid_is_either_sound_or_in_quarantine(spark, folder, stored):

@@ -6,6 +6,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens.streaming import live_tables
 from lotlens.streaming.arrivals import arrivals
@@ -116,7 +117,7 @@ def test_a_listing_that_is_days_late_still_counts_in_its_window(deliver):
         ]
         windows = deliver(live_tables.listing_activity, listings=[*rows, {"valor": "R$ 9"}])
         return tuples(
-            windows.selectExpr("date_format(window_start, 'dd HH')", "listing_rows", "offer_value", "unpriced_rows")
+            windows.select(F.date_format("window_start", "dd HH"), "listing_rows", "offer_value", "unpriced_rows")
         )
 
     assert after(("01T05:59:59", "R$ 1"), ("09T06:00:00", "?")) == [("01 00", 1, 1.0, 0), ("09 06", 1, 0.0, 1)]
