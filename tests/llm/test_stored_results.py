@@ -1,6 +1,5 @@
 """What the jobs store in ``out_dir`` agrees with the summaries that they return."""
 
-import hashlib
 from collections import Counter
 
 import pytest
