@@ -21,6 +21,11 @@ def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
     return functools.wraps(build)(lambda: built_for(SparkSession.active().sparkContext))
 
 
+def using(costly: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(costly)`` with ``costly`` evaluated once per row, even if it is used inside a loop over an array."""
+    return F.transform(F.array(costly), lambda value: result(value))[0]
+
+
 def where_found(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add the column ``name`` and keep the rows in which it is not null.
 

@@ -42,12 +42,12 @@ def new_output_folder(spark: SparkSession) -> str:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and return a scan of what was written."""
-    return _written(rows, _new_table_path(rows.sparkSession))
+    return _written(rows, new_table_path(rows.sparkSession))
 
 
 def stage_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """Stage the result of a large ``step``, then free the tables that it staged and the shuffles that it made."""
-    path = _new_table_path(spark)
+    path = new_table_path(spark)
     with temporary_staging(spark):
         result = _written(step(), path)
     # Spark deletes shuffle files once its JVM has collected their plans, which can otherwise take half an hour.
@@ -69,7 +69,8 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _new_table_path(spark: SparkSession) -> str:
+def new_table_path(spark: SparkSession) -> str:
+    """A fresh place for an intermediate table, which is removed like the staged ones."""
     return f"{(_scoped_folder.get() or _staging_folder(spark)).path}/{uuid.uuid4().hex}"
 
 
