@@ -11,7 +11,8 @@ from tests.helpers import frame
 # Names that the operators use for results or inside their plans.
 CLASHING_NAMES = (
     "score _score kept size row_key _row_key _keeps_one _decided_row _copies copies _hash _bucket _slot _entry0 "
-    "_lookup__slot bucket depth hash bytes fingerprint recipe label data doc spans length address rule weight a.b"
+    "_lookup__slot bucket depth hash bytes fingerprint recipe label data doc spans length address rule weight a.b "
+    "quality _quality key content rank place counts buckets position entry salt part vector status"
 ).split()
 
 # Null, empty and blank texts, null and repeated IDs, a repeated row, and characters outside ASCII.
