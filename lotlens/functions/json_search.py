@@ -2,8 +2,8 @@
 
 These searches are recursive and depend on the order of keys in the text, which Spark's JSON types
 do not keep, so they run in Python on Arrow batches. Each gives an array with one struct per object,
-or null for a body that is not strict JSON. A struct holds the members named in ``keys`` as text: an
-integer gives its digits, and any other type gives null.
+or null for a body that is not strict JSON. Members come as text: an integer gives its digits, and
+any other type gives null.
 """
 
 import sys
@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from lotlens.functions.json_text import parse, unparse
+from lotlens.functions.json_text import as_text, parse, unparse
 
 # Tasks carry these few functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,29 +26,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RECORD_KEYS = ("lotes", "itens", "items", "data", "results")
 SEARCHED_ELEMENTS = 5
 
+JSON_TYPES = {bool: "boolean", list: "list", type(None): "null", Decimal: "number", float: "number", str: "text"}
+_FLAT_RECORD = StructType(
+    [StructField("fields", MapType(StringType(), StringType())), StructField("json_types", ArrayType(StringType()))]
+)
 
-def first_record_list(body: Column | str, keys: Sequence[str]) -> Column:
-    """The first non-empty list made only of objects, searching the usual keys before the others."""
-    return _search(body, _first_records, keys)
+
+def first_record_list(body: Column | str) -> Column:
+    """The records of the first non-empty list made only of objects, searching the usual keys before the others.
+
+    Each is flattened without a schema. ``fields`` maps the dotted path of every member that is no object
+    to its text, in order of appearance, and ``json_types`` has their types in the same order. Lists are
+    values and are not entered. Of repeated keys, and then of equal paths, the last counts.
+    """
+    return _search(body, first_records, _flattened, _FLAT_RECORD)
 
 
 def longest_record_list(
     body: Column | str, keys: Sequence[str], whole: str | None = None, lists: Sequence[str] = ()
 ) -> Column:
-    """The objects of the longest list that starts with one; the earliest list wins a tie.
+    """The members ``keys`` of the objects in the longest list that starts with one; the earliest list wins a tie.
 
     ``whole`` names a further field that gets the entire object as JSON. The keys among ``lists`` may
     also hold a list, which comes as JSON without a bare single quote.
     """
-    return _search(body, _longest_records, keys, whole, lists)
+    return _members(body, _longest_records, keys, whole, lists)
 
 
 def all_objects(body: Column | str, keys: Sequence[str]) -> Column:
-    """Every object at any depth."""
-    return _search(body, lambda value: (node for node in _containers(value) if isinstance(node, dict)), keys)
+    """The members ``keys`` of every object at any depth."""
+    return _members(body, lambda value: (node for node in _containers(value) if isinstance(node, dict)), keys)
 
 
-def _first_records(value: object) -> list[dict]:
+def first_records(value: object) -> list[dict]:
+    """The list that ``first_record_list`` finds in a parsed value."""
     pending = [value]
     while pending:
         node = pending.pop()
@@ -74,14 +86,21 @@ def _containers(value: object, list_elements: int | None = None) -> Iterator[dic
         pending += [child for child in reversed(children) if isinstance(child, (dict, list))]
 
 
-def _text(value: object) -> str | None:
-    if type(value) is str:
-        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-        return value if value.isascii() else value.encode(errors="replace").decode()
-    return str(value) if type(value) is Decimal else None
+def _flattened(record: dict) -> tuple[list, list]:
+    values, unfinished = {}, [("", iter(record.items()))]
+    while unfinished:
+        prefix, members = unfinished[-1]
+        for key, value in members:
+            if type(value) is dict:
+                unfinished.append((f"{prefix}{key}.", iter(value.items())))
+                break
+            values[as_text(prefix + key)] = value
+        else:
+            unfinished.pop()
+    return list(zip(values, map(as_text, values.values()))), [JSON_TYPES[type(value)] for value in values.values()]
 
 
-def _search(
+def _members(
     body: Column | str,
     find: Callable[[object], Iterable[dict]],
     keys: Sequence[str],
@@ -89,23 +108,30 @@ def _search(
     lists: Sequence[str] = (),
 ) -> Column:
     keys = list(dict.fromkeys(keys))
-    fields = [*keys, whole] if whole else keys
 
     def members(found: dict) -> tuple:
         listed = {key: unparse(found[key]).replace("'", r"\u0027") for key in lists if type(found.get(key)) is list}
-        texts = tuple(map(_text, map((found | listed if listed else found).get, keys)))
+        texts = tuple(map(as_text, map((found | listed if listed else found).get, keys)))
         return (*texts, unparse(found)) if whole else texts
 
+    names = [*keys, whole] if whole else keys
+    return _search(body, find, members, StructType([StructField(name, StringType()) for name in names]))
+
+
+def _search(
+    body: Column | str, find: Callable[[object], Iterable[dict]], convert: Callable[[dict], tuple], struct: StructType
+) -> Column:
+    arrow_type = to_arrow_type(ArrayType(struct))
+
     def found_in(text: str | None) -> list[tuple] | None:
         try:
             value = parse(text or "")
         except ValueError:
             return None
-        return list(map(members, find(value)))
+        return list(map(convert, find(value)))
 
-    @F.arrow_udf(ArrayType(StructType([StructField(name, StringType()) for name in fields])))
+    @F.arrow_udf(ArrayType(struct))
     def json_objects(bodies: pa.Array) -> pa.Array:
-        objects = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
-        return pa.array([found_in(text) for text in bodies.to_pylist()], objects)
+        return pa.concat_arrays([pa.array([found_in(text.as_py())], arrow_type) for text in bodies])
 
     return json_objects(body)

@@ -27,25 +27,32 @@ def parse(text: str) -> object:
         return _parse_tokens(match[0] for match in _TOKEN.finditer(text))
 
 
-def unparse(value: object, max_depth: int | None = None) -> str:
-    """JSON for a parsed value. Lists and objects inside ``max_depth`` others are written empty."""
-    parts, pending = [], [(value, 0)]
+def unparse(value: object) -> str:
+    """JSON for a parsed value."""
+    parts, pending = [], [(value, False)]
     while pending:
-        item, depth = pending.pop()
-        if depth is None or isinstance(item, Decimal):
+        item, is_written = pending.pop()
+        if is_written or isinstance(item, Decimal):
             parts.append(str(item))
         elif type(item) in _CLOSERS:
             is_list = isinstance(item, list)
             parts.append("[" if is_list else "{")
-            pending.append((_CLOSERS[type(item)], None))
-            members = [] if depth == max_depth else enumerate(item) if is_list else item.items()
-            for place, (key, child) in reversed(list(enumerate(members))):
-                pending += [(child, depth + 1), ("," * bool(place) + ("" if is_list else f"{json.dumps(key)}:"), None)]
+            pending.append((_CLOSERS[type(item)], True))
+            for place, (key, child) in reversed(list(enumerate(enumerate(item) if is_list else item.items()))):
+                pending += [(child, False), ("," * bool(place) + ("" if is_list else f"{json.dumps(key)}:"), True)]
         else:
             parts.append(repr(item).replace("inf", "1e999") if isinstance(item, float) else json.dumps(item))
     return "".join(parts)
 
 
+def as_text(value: object) -> str | None:
+    """A parsed text as it is, an integer as its digits, and anything else as None."""
+    if type(value) is str:
+        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
+        return value if value.isascii() else value.encode(errors="replace").decode()
+    return str(value) if type(value) is Decimal else None
+
+
 def _loads(text: str) -> object:
     return json.loads(text, parse_int=Decimal, parse_constant=_reject)
 

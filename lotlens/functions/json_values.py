@@ -1,75 +1,155 @@
-"""Reading loosely shaped JSON as Spark variants, which keep the type of every value."""
+"""Reading JSON lists of a known shape into arrays of structs, whatever else the text holds.
+
+A text is parsed once, inside the JVM. But Spark's parser refuses valid texts that repeat a key, nest
+very deeply or hold a huge number, key or string, and it rounds very long integers. Those texts alone
+go to Python, which follows the same shape and returns just the wanted members, already typed.
+"""
+
+import sys
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+
+from lotlens.functions.json_text import as_text, parse
+from lotlens.functions.text import any_of, non_empty
+from lotlens.scale.evaluation import built_once, using
+
+# Tasks carry these few functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Variant types that read as text, and those that may or may not have been a long integer.
+_TEXT_TYPES = ("STRING", "BIGINT")
+_UNSURE_TYPES = r"\A(?:DOUBLE|DECIMAL\((?:19|[23]\d),0\))\z"
+_UNSURE = "_unsure"
 
-from lotlens.functions.json_text import parse, unparse
-from lotlens.functions.text import first_case
+_END_MARK = uuid.uuid4().hex
 
-# Variant types that read as text: strings, and integers up to the widest that a variant holds.
-_TEXT_TYPES = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
-_END_MARK = "end of text"
 
-# Readers of fixed shapes look no further than this many levels down. ``json_search`` goes to any depth.
-READ_DEPTH = 64
+@dataclass(frozen=True, eq=False)
+class Objects:
+    """A JSON list of objects, and the members that are wanted of each.
+
+    ``texts`` are read as text: an integer gives its digits, and any other type null. ``lists`` have
+    shapes of their own, and may also be text that is a list once its single quotes are made double.
+    With ``lone``, a value that is no list counts as a list of one.
+    """
+
+    texts: Sequence[str]
+    lists: Mapping[str, "Objects"] = field(default_factory=dict)
+    lone: bool = False
 
 
-def strict_json(text: Column | str) -> Column:
-    """The text as a variant that is whole down to ``READ_DEPTH``, or null if it is not strict JSON.
+def with_objects(rows: DataFrame, name: str, text: Column | str, shape: Objects) -> DataFrame:
+    """Add the column ``name``: one struct per element of the list, all null for an element that is no object.
 
-    Spark also refuses valid texts that repeat a key or are nested very deeply. So the texts that it
-    refuses, and only those, get a second reading in Python, where the last of repeated keys wins.
+    It is null if the text is not strict JSON or not a list. No size or depth makes valid JSON unreadable.
     """
+    first_reading, final_reading = _readings(shape)
+    read = rows.withColumn("_json", F.col(text) if isinstance(text, str) else text).withColumn("_read", first_reading)
+    return read.withColumn(name, final_reading).drop("_json", "_read")
+
+
+def double_quoted(text: Column | str) -> Column:
+    return F.replace(text, F.lit("'"), F.lit('"'))
 
-    def rewritten(refused: str | None) -> str | None:
-        try:
-            return refused and unparse(parse(refused), READ_DEPTH)
-        except ValueError:
-            return None
 
-    @F.arrow_udf("string")
+def first_text(found: Column | str, *keys: str) -> Column:
+    """The first of a struct's members that has non-empty text."""
+    members = F.col(found) if isinstance(found, str) else found
+    return F.coalesce(*[non_empty(members[key]) for key in keys])
+
+
+@built_once
+def _readings(shape: Objects) -> tuple[Column, Column]:
+    arrow_type = to_arrow_type(_data_type(shape))
+
+    @F.arrow_udf(_data_type(shape))
     def second_reading(texts: pa.Array) -> pa.Array:
-        return pa.array(map(rewritten, texts.to_pylist()), pa.string())
+        return pa.array([_read_in_python(text, shape) for text in texts.to_pylist()], arrow_type)
 
-    return F.coalesce(_variant(text), F.try_parse_json(second_reading(F.nvl2(_variant(text), F.lit(None), text))))
+    # Otherwise Spark would copy both readings into every filter on the result.
+    reread = second_reading.asNondeterministic()(F.when(F.col(f"_read.{_UNSURE}"), F.col("_json")))
+    final = F.when(F.col(f"_read.{_UNSURE}"), reread).otherwise(F.col("_read.objects"))
+    return _read_in_spark(F.col("_json"), shape), final
 
 
-def member(value: Column | str, key: str) -> Column:
-    return F.try_variant_get(value, f"$.{key}", "variant")
+def _data_type(shape: Objects) -> ArrayType:
+    members = dict.fromkeys(shape.texts, StringType()) | {key: _data_type(inner) for key, inner in shape.lists.items()}
+    return ArrayType(StructType([StructField(*member) for member in (members | {_UNSURE: BooleanType()}).items()]))
 
 
-def elements(value: Column | str) -> Column:
-    """The elements of a JSON list; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def _read_in_python(text: str | None, shape: Objects) -> list[dict] | None:
+    try:
+        return _shaped(parse(text), shape) if text else None
+    except ValueError:
+        return None
 
 
-def quoted_list(text: Column | str) -> Column:
-    """The elements of a text that is a JSON list once its single quotes are made double."""
-    return elements(strict_json(F.replace(text, F.lit("'"), F.lit('"'))))
+def _shaped(value: object, shape: Objects) -> list[dict] | None:
+    def inner_list(member: object, inner: Objects) -> list[dict] | None:
+        return _read_in_python(member.replace("'", '"'), inner) if type(member) is str else _shaped(member, inner)
 
+    def members(found: dict) -> dict:
+        lists = {key: inner_list(found.get(key), inner) for key, inner in shape.lists.items()}
+        return {key: as_text(found.get(key)) for key in shape.texts} | lists
 
-def text_of(value: Column | str, key: str) -> Column:
-    """An object's member as text. An integer gives its digits; any other type gives null."""
-    return F.when(_is_text(value, key), _printed(value, key))
+    if type(value) is not list:
+        return _shaped([value], shape) if shape.lone else None
+    return [members(element if type(element) is dict else {}) for element in value]
 
 
-def first_text(value: Column | str, *keys: str) -> Column:
-    """The first of an object's members that has non-empty text."""
-    return first_case([((_printed(value, key) != "") & _is_text(value, key), _printed(value, key)) for key in keys])
+def _read_in_spark(text: Column, shape: Objects) -> Column:
+    """A struct of the ``objects``, and of whether the text needs a second reading."""
 
+    def outcome(pair: Column) -> Column:
+        accepted = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        could_fit = text.isNotNull() if shape.lone else text.rlike(r"\A\s*\[")
+        refused = F.struct(F.lit(None).cast(_data_type(shape)).alias("objects"), could_fit.alias(_UNSURE))
+        return F.when(accepted, _variant_objects(pair, "$[0]", shape)).otherwise(refused)
 
-def _variant(text: Column | str) -> Column:
     # Spark stops reading after the first value. To notice anything that trails it, the text is parsed
-    # as the first element of a list whose second element must then be a known end mark.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    intact = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    # as the first element of a list whose second element must then be a mark that no text holds.
+    return using(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), outcome)
+
+
+def _variant_objects(parent: Column, path: str, shape: Objects) -> Column:
+    elements = F.try_variant_get(parent, path, "array<variant>")
+    if shape.lone:
+        elements = F.coalesce(elements, F.array(F.try_variant_get(parent, path, "variant")))
+    objects = F.transform(elements, lambda element: _variant_members(element, shape))
+    return using(objects, lambda found: F.struct(found.alias("objects"), F.array_max(found[_UNSURE]).alias(_UNSURE)))
+
+
+def _variant_members(element: Column, shape: Objects) -> Column:
+    keys = list(dict.fromkeys(shape.texts))
+
+    def text_member(value: Column) -> Column:
+        def by_type(kind: Column) -> Column:
+            text = F.when(kind.isin(*_TEXT_TYPES), F.try_variant_get(value, "$", "string"))
+            return F.struct(text.alias("text"), kind.rlike(_UNSURE_TYPES).alias(_UNSURE))
+
+        return F.when(value.isNotNull(), using(F.schema_of_variant(value), by_type))
 
+    def list_member(key: str, inner: Objects) -> Column:
+        def unless_quoted(listed: Column) -> Column:
+            quoted = double_quoted(F.try_variant_get(element, f"$.{key}", "string"))
+            return F.nvl2(listed["objects"], listed, using(quoted, lambda text: _read_in_spark(text, inner)))
 
-def _printed(value: Column | str, key: str) -> Column:
-    return F.try_variant_get(value, f"$.{key}", "string")
+        return using(_variant_objects(element, f"$.{key}", inner), unless_quoted).alias(key)
 
+    def named(members: Column) -> Column:
+        texts = [members["_texts"][place]["text"].alias(key) for place, key in enumerate(keys)]
+        lists = [members[key]["objects"].alias(key) for key in shape.lists]
+        unsure = any_of([F.array_max(members["_texts"][_UNSURE]), *[members[key][_UNSURE] for key in shape.lists]])
+        return F.struct(*texts, *lists, unsure.alias(_UNSURE))
 
-def _is_text(value: Column | str, key: str) -> Column:
-    return F.schema_of_variant(member(value, key)).rlike(_TEXT_TYPES)
+    values = F.array(*[F.try_variant_get(element, f"$.{key}", "variant") for key in keys])
+    inner_lists = [list_member(key, inner) for key, inner in shape.lists.items()]
+    return using(F.struct(F.transform(values, text_member).alias("_texts"), *inner_lists), named)

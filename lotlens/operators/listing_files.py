@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions.json_values import first_text, quoted_list
+from lotlens.functions.json_values import Objects, double_quoted, first_text, with_objects
 from lotlens.functions.text import first_case, non_empty, path_safe
 from lotlens.scale.evaluation import built_once
 from lotlens.scale.joins import lookup
@@ -18,10 +18,13 @@ UNTYPED = "arquivo_publicado"
 # Listing columns that hold a file ID. Their names are the most trusted types, in this order.
 FILE_COLUMNS = ("edital", "catalogo")
 
+_PUBLISHED = Objects(FILE_ID_KEYS + FILE_TYPE_KEYS)
+_FILE_PLACE = table_of("file_id", *PLACE_AND_DATES)
+
 
 def named_files(listings: DataFrame) -> DataFrame:
     """One row per listing and file that it names, with the place and dates of the listing's search."""
-    return listings.select(
+    return with_objects(listings, "published", double_quoted("arquivos_publicados"), _PUBLISHED).select(
         "row_no",
         F.inline(_files_of_listing()),
         *[F.col(f"source_{name}").alias(name) for name in PLACE_AND_DATES],
@@ -55,7 +58,7 @@ def mark_canonical(file_map: DataFrame) -> DataFrame:
 def mapped_places(file_map: DataFrame) -> DataFrame:
     """Per ``file_id``, the place and dates of its first entry in a stored map. Absent columns are null."""
     order = "first_row_no" if "first_row_no" in file_map.columns else "row_no"
-    return first_per_key(file_map, ["file_id"], [order]).to(table_of("file_id", *PLACE_AND_DATES))
+    return first_per_key(file_map, ["file_id"], [F.col(order).try_cast("long")]).to(_FILE_PLACE)
 
 
 def file_places(listings: DataFrame) -> DataFrame:
@@ -80,5 +83,5 @@ def _files_of_listing() -> Column:
         return file(F.coalesce(first_text(entry, *FILE_TYPE_KEYS), F.lit(UNTYPED)), first_text(entry, *FILE_ID_KEYS))
 
     in_columns = F.array(*[file(F.lit(name), non_empty(name)) for name in FILE_COLUMNS])
-    in_list = F.coalesce(F.transform(quoted_list("arquivos_publicados"), published), F.array())
+    in_list = F.coalesce(F.transform("published", published), F.array())
     return F.concat(in_columns, in_list)

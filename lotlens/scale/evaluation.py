@@ -1,7 +1,7 @@
 """Keeping costly expressions from being built or evaluated twice."""
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from typing import TypeVar
 
 from pyspark import SparkContext
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 Built = TypeVar("Built")
 
 
-def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
     """Keep the columns that ``build`` makes while their Spark context lives. Each step is a call into the JVM."""
 
-    @functools.lru_cache(maxsize=1)
-    def built_for(context: SparkContext) -> Built:
-        return build()
+    @functools.lru_cache(maxsize=16)
+    def built_for(context: SparkContext, *arguments: Hashable) -> Built:
+        return build(*arguments)
 
-    return functools.wraps(build)(lambda: built_for(SparkSession.active().sparkContext))
+    return functools.wraps(build)(lambda *arguments: built_for(SparkSession.active().sparkContext, *arguments))
 
 
 def using(costly: Column, result: Callable[[Column], Column]) -> Column:

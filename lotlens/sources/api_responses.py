@@ -1,11 +1,11 @@
 """Tables from the website's saved answers: states, cities, bidding windows and listing pages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.dates import find_date
 from lotlens.functions.json_search import longest_record_list
-from lotlens.functions.json_values import elements, first_text, strict_json, text_of
+from lotlens.functions.json_values import Objects, first_text, with_objects
 from lotlens.scale.evaluation import where_found
 from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import first_per_key, in_sequence
@@ -17,24 +17,28 @@ STATE_KEYS = ("sigla", "siglaUf", "uf")
 START_KEYS = ("inicioLance", "dataInicioLance", "dataInicio", "dtInicio", "inicio", "data_inicio")
 END_KEYS = ("fimLance", "dataFimLance", "dataFim", "dtFim", "fim", "data_fim")
 
+_STATES = Objects(STATE_KEYS)
+_CITIES = Objects(("codigo", "nome", "siglaUf"))
+_WINDOWS = Objects(START_KEYS + END_KEYS)
+
 _PLACE = ("uf", "cidade", "codigo_cidade")
 
 
 def states(responses: DataFrame) -> DataFrame:
     """The distinct states, as ``uf``, in the newest answer that is a list."""
-    newest = _list_answers(responses, "ufs").orderBy(F.desc("response_no")).limit(1)
-    items = newest.select(F.explode(_items()).alias("item"))
+    newest = _list_answers(responses, "ufs", _STATES).orderBy(F.desc("response_no")).limit(1)
+    items = newest.select(F.explode("items").alias("item"))
     return where_found(items, "uf", F.upper(first_text("item", *STATE_KEYS))).select("uf").distinct()
 
 
 def cities(responses: DataFrame, known_states: DataFrame) -> DataFrame:
     """One row per city code in each state's newest list; the newest answer and last object win."""
-    answers = _list_answers(responses, "cidades").select(F.upper("uf").alias("uf"), "response_no", "body")
+    answers = _list_answers(responses, "cidades", _CITIES).select(F.upper("uf").alias("uf"), "response_no", "items")
     newest = first_per_key(answers, ["uf"], [F.desc("response_no")]).join(known_states, "uf", "left_semi")
-    found = newest.select("uf", "response_no", F.posexplode(_items()).alias("place", "item")).select(
+    found = newest.select("uf", "response_no", F.posexplode("items").alias("place", "item")).select(
         first_text("item", "codigo").alias("codigo"),
-        text_of("item", "nome").alias("nome"),
-        text_of("item", "siglaUf").alias("sigla_uf"),
+        "item.nome",
+        F.col("item.siglaUf").alias("sigla_uf"),
         F.col("uf").alias("source_uf"),
         "response_no",
         "place",
@@ -57,8 +61,8 @@ def merge_cities(stored: DataFrame, fresh: DataFrame, crawled: DataFrame) -> Dat
 
 def periods(responses: DataFrame, max_per_answer: int | None = None) -> DataFrame:
     """One row per bidding window that has a start date. The end defaults to the start."""
-    answers = responses.where(F.col("endpoint") == "periodos")
-    windows = answers.select("response_no", *_PLACE, F.posexplode(_items()).alias("place", "item"))
+    answers = _list_answers(responses, "periodos", _WINDOWS)
+    windows = answers.select("response_no", *_PLACE, F.posexplode("items").alias("place", "item"))
     if max_per_answer is not None:
         windows = windows.where(F.col("place") < max_per_answer)
     texts = windows.withColumns({"start": first_text("item", *START_KEYS), "end": first_text("item", *END_KEYS)})
@@ -99,7 +103,7 @@ def search_listings(pages: DataFrame) -> DataFrame:
         "search_id",
         (F.col("offset") + F.col("place") + 1).cast("int").alias("seq"),
         "pagina",
-        *listing_columns(),
+        *listing_columns("record"),
         *[name for name in pages.columns if name.startswith("source_")],
         "fetched_at",
         "record.record_json",
@@ -116,9 +120,7 @@ def with_window_end(listings: DataFrame, windows: DataFrame) -> DataFrame:
     return dated.withColumn("source_data_fim", F.coalesce("source_data_fim", "source_data_inicio"))
 
 
-def _items() -> Column:
-    return elements(strict_json("body"))
-
-
-def _list_answers(responses: DataFrame, endpoint: str) -> DataFrame:
-    return responses.where((F.col("endpoint") == endpoint) & _items().isNotNull())
+def _list_answers(responses: DataFrame, endpoint: str, shape: Objects) -> DataFrame:
+    """The endpoint's answers that are a list, with its ``items``."""
+    answers = responses.where(F.col("endpoint") == endpoint)
+    return with_objects(answers, "items", "body", shape).where(F.col("items").isNotNull())

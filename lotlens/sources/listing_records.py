@@ -8,32 +8,33 @@ from lotlens.functions.json_search import first_record_list
 from lotlens.functions.text import name_part
 from lotlens.scale.evaluation import built_once
 from lotlens.scale.joins import lookup
-from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATE_SPELLINGS, PLACE_AND_DATES
+from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATES
 
 # A snapshot is named after its state, city code and bidding date.
 SNAPSHOT_NAME = rf"([A-Z]{{2}})_(\d+)_({ISO_DATE})\.json"
 
 
 @built_once
-def listing_columns() -> list[Column]:
-    """The members of the struct column ``record`` under their column names."""
-    return [F.col(f"record.{key}").alias(name) for name, key in LISTING_KEYS.items()]
+def listing_columns(members: str) -> list[Column]:
+    """The declared members of the struct or map column ``members``, under their column names."""
+    return [F.col(members)[key].alias(name) for name, key in LISTING_KEYS.items()]
 
 
 def snapshot_listings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per record of each snapshot, with the place and date that its file name gives.
 
-    The struct ``record`` also has the record's own place and dates under each of their spellings.
+    Beside the declared columns, the map ``fields`` has every member of the record, known or not, under
+    its dotted path, and ``json_types`` has their types.
     """
     state, city_code, date = (name_part("path", SNAPSHOT_NAME, group) for group in (1, 2, 3))
     named = snapshots.withColumns(
         {"source_uf": state, "source_codigo_cidade": city_code, "source_data_inicio": date, "source_data_fim": date}
     )
     names = cities.select(F.col("codigo").alias("source_codigo_cidade"), F.col("nome").alias("source_cidade"))
-    keys = [*LISTING_KEYS.values(), *PLACE_AND_DATE_SPELLINGS]
     sources = [f"source_{name}" for name in PLACE_AND_DATES]
     return (
         lookup(named, names, ["source_codigo_cidade"])
-        .select("path", *sources, F.posexplode(first_record_list("body", keys)).alias("place", "record"))
-        .select("path", (F.col("place") + 1).alias("seq"), *listing_columns(), *sources, "record")
+        .select("path", *sources, F.posexplode(first_record_list("body")).alias("place", "record"))
+        .select("path", (F.col("place") + 1).alias("seq"), *sources, "record.*")
+        .select("path", "seq", *listing_columns("fields"), *sources, "fields", "json_types")
     )

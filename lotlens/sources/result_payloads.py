@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lotlens.functions import file_ids
 from lotlens.functions.dates import ISO_DATE, find_date
 from lotlens.functions.json_search import all_objects
-from lotlens.functions.json_values import elements, first_text, member, quoted_list, strict_json, text_of
-from lotlens.functions.text import first_match, name_part, non_empty, path_safe
+from lotlens.functions.json_values import Objects, first_text, with_objects
+from lotlens.functions.text import first_match, name_part, path_safe
 from lotlens.scale.evaluation import built_once, where_found
 from lotlens.scale.ordering import first_per_key
 
@@ -29,18 +29,34 @@ ENTRY_TYPE_KEYS = ("tipoArquivo", "tipo", "descricao")
 MENTION_ID_KEYS = ("documento", "file_id", "arquivo", "nome")
 MENTION_NAME_KEYS = ("nome", "nomeArquivo", "tipoArquivo", "descricao", "tipo")
 
+_AUCTIONS = Objects(
+    texts=[key for spellings in AUCTION_KEYS.values() for key in spellings],
+    lists={ENTRIES_KEY: Objects(ENTRY_ID_KEYS + ENTRY_TYPE_KEYS)},
+    lone=True,
+)
+
 
 def result_index(payloads: DataFrame) -> DataFrame:
     """One row per published file with its auction's code, dates and branch. The first mention wins."""
+    return first_mentions(published_files(payloads))
+
+
+def published_files(payloads: DataFrame) -> DataFrame:
+    """Every entry that names a file, with its auction, its payload's ``path`` and its place in the body."""
     entries = (
-        payloads.select("path", strict_json("body").alias("body"))
-        .select("path", F.posexplode(F.coalesce(elements("body"), F.array("body"))).alias("place", "auction"))
+        with_objects(payloads, "auctions", "body", _AUCTIONS)
+        .select("path", F.posexplode("auctions").alias("place", "auction"))
         .withColumns(_auction_texts())
         .withColumns({name: find_date(name) for name in ("dt_inicio", "dt_fim")})
-        .select("path", "place", *AUCTION_KEYS, F.posexplode(_entries()).alias("entry_place", "entry"))
+        .select("path", "place", *AUCTION_KEYS, F.posexplode(f"auction.{ENTRIES_KEY}").alias("entry_place", "entry"))
         .withColumn("tipo_arquivo", first_text("entry", *ENTRY_TYPE_KEYS))
     )
-    files = where_found(entries, "file_id", first_match(first_text("entry", *ENTRY_ID_KEYS), file_ids.FILE_ID))
+    identifier = first_match(first_text("entry", *ENTRY_ID_KEYS), file_ids.FILE_ID)
+    return where_found(entries, "file_id", identifier).drop("entry")
+
+
+def first_mentions(files: DataFrame) -> DataFrame:
+    """The ``result_index`` of ``published_files``."""
     state, city_code, *_ = _search_fields("path")
     return first_per_key(files, ["file_id"], ["path", "place", "entry_place"]).select(
         "file_id", "tipo_arquivo", *AUCTION_KEYS, state, city_code, F.col("path").alias("resultados_json_path")
@@ -51,8 +67,8 @@ def mentions_per_payload(payloads: DataFrame) -> DataFrame:
     """``payload_path`` and the distinct ``files`` named at any depth; null for an invalid payload."""
 
     def mention(found: Column) -> Column:
-        identifier, name = ([non_empty(found[key]) for key in keys] for keys in (MENTION_ID_KEYS, MENTION_NAME_KEYS))
-        return F.struct(F.coalesce(*identifier).alias("file_id"), F.coalesce(*name).alias("file_name"))
+        identifier, name = first_text(found, *MENTION_ID_KEYS), first_text(found, *MENTION_NAME_KEYS)
+        return F.struct(identifier.alias("file_id"), name.alias("file_name"))
 
     def is_file(found: Column) -> Column:
         return found["file_id"].rlike(rf"\A{file_ids.FILE_ID}\z") & found["file_name"].isNotNull()
@@ -78,10 +94,5 @@ def _auction_texts() -> dict[str, Column]:
     return {name: first_text("auction", *keys) for name, keys in AUCTION_KEYS.items()}
 
 
-@built_once
-def _entries() -> Column:
-    return F.coalesce(elements(member("auction", ENTRIES_KEY)), quoted_list(text_of("auction", ENTRIES_KEY)))
-
-
 def _search_fields(path: str) -> list[Column]:
     return [name_part(path, PAYLOAD_NAME, group).alias(name) for group, name in enumerate(SEARCH_FIELDS, 1)]

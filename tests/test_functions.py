@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions import amounts, file_ids, json_search, json_values, text
 from lotlens.functions.dates import find_date
-from tests.helpers import day, evaluate
+from tests.helpers import day, evaluate, frame
 
 
 def check(spark, expression, cases):
@@ -99,30 +99,65 @@ def test_file_ids_and_their_dates(spark):
     check(spark, file_ids.stamp_date("value"), {"20260228120000": day("2026-02-28"), "20260231000000": None})
 
 
+def check_objects(spark, shape, result, cases):
+    """``result`` of the column ``found`` for each text, and the same when a repeated key sends it to Python."""
+    refused = {re.sub(r'\{(?=")', '{"x": 0, "x": 0, ', text, count=1): found for text, found in cases.items() if text}
+    texts = frame(spark, [(text,) for text in cases | refused], "value string")
+    read = json_values.with_objects(texts, "found", "value", shape).select("value", result)
+    assert dict(read.collect()) == cases | refused
+
+
 def test_only_strict_json_is_read(spark):
-    valid = {" [1]\n": "[1]", '{"a": 1, "a": 2}': '{"a":2}'}
-    invalid = ["[1] x", "[1]]", "[1],[2]", "{'a': 1}", "[NaN]", "[01]", "[1,]", "[1", "<html>", "", None]
-    check(spark, F.to_json(json_values.strict_json("value")), valid | dict.fromkeys(invalid))
+    valid = {' [{"a": 1}, 2]\n': ["1", None], '{"a": 1, "a": 2}': ["2"], "[]": []}
+    invalid = ["[1] x", "[1]]", "[1],[2]", "{'a': 1}", "[NaN]", "[01]", "[1,]", "[1", '1,"x"]', "<html>", "", None]
+    check_objects(spark, json_values.Objects(["a"], lone=True), "found.a", valid | dict.fromkeys(invalid))
+    check_objects(spark, json_values.Objects(["a"]), "found.a", dict.fromkeys([*invalid, '{"a": 1}', '"[]"', "null"]))
 
 
 MEMBER_TEXTS = {
     '"x"': "x",
     '"1.5"': "1.5",
+    '"\\ud800"': "?",
     "-12": "-12",
-    "1" * 27: "1" * 27,
-    **dict.fromkeys(["1.5", "1.0", "1e2", "true", "null", '["x"]', "{}"]),
+    **{"1" * digits: "1" * digits for digits in (19, 27, 38, 39, 400, 1500)},
+    **dict.fromkeys(["1.5", "1.0", "1" * 27 + ".0", "1e2", "true", "null", '["x"]', "{}"]),
 }
 
 
 def test_text_and_integers_are_text_in_spark_and_in_python_alike(spark):
     bodies = {f'{{"a": {value}}}': expected for value, expected in MEMBER_TEXTS.items()}
-    check(spark, json_values.text_of(json_values.strict_json("value"), "a"), bodies)
-    check(spark, json_search.all_objects("value", ["a"])[0]["a"], bodies | {'{"a": "\\ud800"}': "?"})
+    check_objects(spark, json_values.Objects(["a"], lone=True), F.col("found")[0]["a"], bodies)
+    check(spark, json_search.all_objects("value", ["a"])[0]["a"], bodies)
 
 
 def test_first_text_passes_over_empty_and_non_text_members(spark):
     cases = {'{"a": "", "b": [1], "c": 7}': "7", '{"c": "z", "a": " "}': " ", '{"b": null}': None, '"a"': None}
-    check(spark, json_values.first_text(json_values.strict_json("value"), "a", "b", "c"), cases)
+    first = json_values.first_text(F.col("found")[0], "a", "b", "c")
+    check_objects(spark, json_values.Objects("abc", lone=True), first, cases)
+
+
+def test_an_inner_list_may_be_text_with_single_quotes(spark):
+    members = {
+        '[{"a": "x"}, 3]': ["x", None],
+        f'[{{"a": {"7" * 50}}}]': ["7" * 50],
+        json.dumps(" [{'a': 'x'}, {'a': 1}]"): ["x", "1"],
+        json.dumps("[{'a': 1, 'a': 2}]"): ["2"],
+        json.dumps(f"[{{'a': {'7' * 1500}}}]"): ["7" * 1500],
+        **dict.fromkeys([json.dumps("[{'a': 1}"), json.dumps("{'a': 1}"), '{"a": 1}', "3", "null"]),
+    }
+    shape = json_values.Objects(["name"], {"files": json_values.Objects(["a"])})
+    cases = {f'[{{"files": {member}}}]': found for member, found in members.items()}
+    check_objects(spark, shape, F.col("found")[0]["files"]["a"], cases)
+
+
+def test_records_are_flattened_to_dotted_paths_in_order_of_appearance(spark):
+    record = '{"z": 1, "a": {"b": {"c": "x"}, "e": {}, "l": [{"n": 1}]}, "a.b.c": "y", "Z": true, "z": 2.5, "": null}'
+    [found] = evaluate(spark, F.to_json(json_search.first_record_list("value")), [f"[{record}, {{}}]"])
+    fields = {"z": None, "a.b.c": "y", "a.l": None, "Z": None, "": None}
+    flat, empty = json.loads(found)
+    assert list(flat["fields"].items()) == list(fields.items())
+    assert flat["json_types"] == ["number", "text", "list", "boolean", "null"]
+    assert empty == {"fields": {}, "json_types": []}
 
 
 def records(*names):
@@ -133,7 +168,7 @@ def records(*names):
     ("search", "cases"),
     [
         (
-            json_search.first_record_list,
+            lambda body, _: json_search.first_record_list(body)["fields"],
             [
                 ({"z": records("z"), "a": records("a", "b")}, ["z"]),
                 ({"z": records("z"), "results": records("r"), "data": {"x": records("d")}}, ["d"]),
@@ -158,4 +193,5 @@ def records(*names):
 )
 def test_json_searches(spark, search, cases):
     bodies = {json.dumps(body): found for body, found in cases}
-    check(spark, search("value", ["id"])["id"], bodies | {"null": [], "[NaN]": None, "[{": None, None: None})
+    ids = F.transform(search("value", ["id"]), lambda found: found["id"])
+    check(spark, ids, bodies | {"null": [], "[NaN]": None, "[{": None, None: None})

@@ -41,6 +41,6 @@ def test_damaged_texts_are_judged_alike(text, data):
         assert without_recursion(damaged) == expected
 
 
-def test_numbers_of_any_size_and_a_depth_limit():
+def test_numbers_of_any_size():
     assert json_text.parse("7" * 5000) == Decimal("7" * 5000)
-    assert json_text.unparse(json_text.parse('[-1e400, {"a": [1], "b": 2.0}]'), 2) == '[-1e999,{"a":[],"b":2.0}]'
+    assert json_text.unparse(json_text.parse('[-1e400, {"a": [1], "b": 2.0}]')) == '[-1e999,{"a":[1],"b":2.0}]'
