@@ -1,5 +1,7 @@
 """File operations through Hadoop's file system API, so that every path Spark can read works."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def first_existing(spark: SparkSession, paths: Iterable[str]) -> str | None:
+    return next((path for path in paths if exists(spark, path)), None)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder; 0 if there is no such path."""
     system, location = _resolve(spark, path)
@@ -30,13 +36,25 @@ def is_complete(spark: SparkSession, dataset: str) -> bool:
     return exists(spark, f"{dataset}/_SUCCESS")
 
 
-def complete_datasets(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the finished datasets directly under ``folder``."""
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what lies directly under ``folder``; none if there is no such folder."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = [status.getPath().getName() for status in system.listStatus(location)]
-    return sorted(name for name in names if is_complete(spark, f"{folder}/{name}"))
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def complete_datasets(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the finished datasets directly under ``folder``."""
+    return [name for name in children(spark, folder) if is_complete(spark, f"{folder}/{name}")]
+
+
+def rename_to_new(spark: SparkSession, path: str, target: str) -> None:
+    """Move a finished file to ``target``, where it appears whole. FileExistsError if that name is taken."""
+    (system, location), (_, destination) = _resolve(spark, path), _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise FileExistsError(target)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -10,7 +10,7 @@ from lotlens.scale.ordering import number_across
 from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import PLACE_AND_DATES
 from lotlens.sources import api_responses, result_payloads
-from lotlens.sources.csv_files import catalog_exports
+from lotlens.sources.csv_files import catalog_exports, preferred_files
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.keyed_table import KeyedTable
 from lotlens.sources.listing_records import snapshot_listings
@@ -130,4 +130,6 @@ def load_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read exported catalog CSV files of differing layouts, the preferred one of each folder."""
-    return catalog_exports(*Inputs(spark, data_dir).paths_and_lines("csv_exports"))
+    inputs = Inputs(spark, data_dir)
+    chosen = stage(preferred_files(inputs.saved_paths("csv_exports")))
+    return catalog_exports(inputs.csv_records("csv_exports", chosen))

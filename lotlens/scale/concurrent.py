@@ -1,9 +1,10 @@
 """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
+import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
@@ -20,3 +21,18 @@ def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]])
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = {name: pool.submit(copy_context().run, task) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}
+
+
+class Once(Generic[Name, Result]):
+    """``once[name]`` is ``compute(name)``, worked out a single time however many threads ask for it."""
+
+    def __init__(self, compute: Callable[[Name], Result]):
+        self._compute = compute
+        self._results: dict[Name, Result] = {}
+        self._locks: dict[Name, threading.Lock] = {}
+
+    def __getitem__(self, name: Name) -> Result:
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._results:
+                self._results[name] = self._compute(name)
+            return self._results[name]

@@ -40,16 +40,16 @@ def new_output_folder(spark: SparkSession) -> str:
     return f"{_staging_folder(spark).path}/output-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and return a scan of what was written."""
-    return _written(rows, new_table_path(rows.sparkSession))
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and return a scan of what was written, in their session or ``reader``."""
+    return _written(rows, new_table_path(rows.sparkSession), reader or rows.sparkSession)
 
 
 def stage_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """Stage the result of a large ``step``, then free the tables that it staged and the shuffles that it made."""
     path = new_table_path(spark)
     with temporary_staging(spark):
-        result = _written(step(), path)
+        result = _written(step(), path, spark)
     # Spark deletes shuffle files once its JVM has collected their plans, which can otherwise take half an hour.
     # Its listeners hold on to the latest plan, so a trivial query goes first.
     result.select().isEmpty()
@@ -74,9 +74,9 @@ def new_table_path(spark: SparkSession) -> str:
     return f"{(_scoped_folder.get() or _staging_folder(spark)).path}/{uuid.uuid4().hex}"
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 @functools.cache

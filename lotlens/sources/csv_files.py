@@ -1,18 +1,20 @@
 """CSV files from earlier exports, whose columns differ in order and presence."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 from lotlens import filesystem
 from lotlens.functions.amounts import plain_number
 from lotlens.functions.text import file_name, or_empty
 from lotlens.scale.joins import lookup
-from lotlens.scale.ordering import first_per_key, in_sequence
+from lotlens.scale.ordering import first_per_key
 from lotlens.scale.scratch import stage
-from lotlens.schemas import LISTING_KEYS, table_of
+from lotlens.schemas import table_of
+from lotlens.sources.csv_records import file_records
 from lotlens.sources.literals import empty_table
 
 # Cells that exporting tools write for a missing value.
@@ -22,93 +24,82 @@ NULL_WORDS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 CATALOG_FILES = ("catalog_lots.csv", "catalog_lots_clean.csv", "catalog_lots_old.csv")
 CATALOG_EXPORT = table_of("source_file", "lote", "contrato", "descricao", "valor_minimo", "peso_g")
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_CELL = r'((?:"[^"]*+")++|[^,]*+),'
 
+class Substitute(NamedTuple):
+    """How to work out a column that a file lacks from others that it has; by default it is one of them renamed."""
 
-def scan_table(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """The first of ``paths`` that exists, as ``schema``; an empty table if none does.
+    columns: Sequence[str]
+    formula: Callable[..., Column] = F.coalesce
 
-    Columns are found by name, or by the website's spelling of it, and absent ones are null. A file
-    without ``row_no`` is numbered in reading order.
+
+def scan_table(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    substitutes: Mapping[str, Sequence[Substitute]] | None = None,
+) -> DataFrame:
+    """The first of ``paths`` that exists, even if it has no records, as ``schema``; an empty table if none does.
+
+    Columns are found by name. One that the file lacks comes from the first of its ``substitutes`` that
+    the file allows, and is otherwise null. A file without ``row_no`` is numbered in reading order.
     """
-    path = next((path for path in paths if filesystem.exists(spark, path)), None)
+    path = filesystem.first_existing(spark, paths)
     if path is None:
         return empty_table(spark, schema)
     cells = read_cells(spark, path)
 
     def column(field: StructField) -> Column:
-        for name in (field.name, LISTING_KEYS.get(field.name)):
-            if name in cells.columns:
-                return _typed(cells[name], field)
-        absent = F.monotonically_increasing_id() if field.name == "row_no" else F.lit(None)
-        return absent.cast(field.dataType).alias(field.name)
+        if field.name in cells.columns:
+            return _typed(field.name, field.dataType)
+        for columns, formula in (substitutes or {}).get(field.name, ()):
+            if set(columns) <= set(cells.columns):
+                return formula(*[_typed(other.name, other.dataType) for other in table_of(*columns)])
+        return F.lit(None).cast(field.dataType)
 
-    return cells.select(*map(column, schema))
+    return cells.select([column(field).alias(field.name) for field in schema])
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a CSV table as text, with the ``NULL_WORDS`` as null."""
-    cells = spark.read.csv(path, header=True, multiLine=True, escape='"')
-    numbered = cells.toDF(*[f"cell_{place}" for place in range(len(cells.columns))])
-    return numbered.replace(list(NULL_WORDS), None).toDF(*cells.columns)
+    """Every column of a CSV file, or a folder of them, as text, with the ``NULL_WORDS`` as null.
 
+    ``row_no`` is added if there is no such column. A name that is empty, or differs from an earlier
+    one only in case, gets its place appended.
+    """
+    records = file_records(spark, path)
+    layouts = records.where(F.col("record_no") == 0).groupBy("cells").agg(F.min("path").alias("path")).collect()
+    names = list(dict.fromkeys(name for layout in sorted(layouts, key=lambda row: row.path) for name in layout.cells))
+    folded = [name.lower() for name in names]
+    labels = [name if name and folded.index(name.lower()) == at else f"{name}_{at}" for at, name in enumerate(names)]
+    number = [] if "row_no" in folded else [F.col("row_no").cast("string")]
+    return _laid_out(records, names).select(*[_cell(at).alias(label) for at, label in enumerate(labels)], *number)
 
-def catalog_exports(paths: DataFrame, lines: DataFrame, preferred: Sequence[str] = CATALOG_FILES) -> DataFrame:
-    """The records of each folder's preferred catalog file, given every file's ``path`` and the files' ``lines``.
 
-    The choice goes by name alone, so an empty file still hides the less preferred ones.
-    """
+def preferred_files(paths: DataFrame, preferred: Sequence[str] = CATALOG_FILES) -> DataFrame:
+    """The ``path`` of each folder's preferred file. The choice goes by name alone, so an empty file can win."""
     preference = F.array_position(F.lit(list(preferred)), file_name("path"))
     candidates = paths.where(preference > 0).withColumn("folder", F.regexp_extract("path", r"(?s)\A.*/", 0))
-    chosen = stage(first_per_key(candidates, ["folder"], [preference]).select("path"))
-    lots = csv_records(lookup(lines, chosen, ["path"], "left_semi"), CATALOG_EXPORT)
+    return first_per_key(candidates, ["folder"], [preference]).select("path")
+
+
+def catalog_exports(records: DataFrame) -> DataFrame:
+    """``path`` and the columns of ``CATALOG_EXPORT`` for each record, found through each file's own header."""
+    names = CATALOG_EXPORT.names
+    cells = _laid_out(records, names).select("path", *[_cell(at).alias(name) for at, name in enumerate(names)])
+    lots = cells.withColumns({field.name: _typed(field.name, field.dataType) for field in CATALOG_EXPORT})
     return lots.withColumns({key: or_empty(key) for key in ("lote", "contrato")})
 
 
-def csv_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """``path`` and the columns of ``schema`` for each record, found through each file's own header.
+def _laid_out(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records below the headers, with the ``places`` that ``names`` have in their file; -1 if none."""
+    places = F.array(*[F.array_position("cells", name) - 1 for name in names]).cast("array<int>")
+    layouts = stage(records.where(F.col("record_no") == 0).select("path", places.alias("places")))
+    return lookup(records.where(F.col("record_no") > 0), layouts, ["path"])
 
-    ``lines`` has ``path``, a ``place`` that orders a file's lines, and ``line``. Spark's CSV reader
-    would apply one header to all files, and give each file with quoted line breaks to a single task.
-    """
-    whole = stage(_joined_records(lines))
-    names = F.transform(_cells(F.ltrim("record", F.lit(_BYTE_ORDER_MARK))), _unquoted)
-    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in schema.names])
-    headers = first_per_key(whole, ["path"], ["line_no"]).withColumn("names", names)
-    layouts = stage(headers.select("path", F.col("line_no").alias("header_no"), places.alias("places")))
-    records = (
-        lookup(whole, layouts, ["path"])
-        .where(F.col("line_no") > F.col("header_no"))
-        .select("path", "places", _cells(F.col("record")).alias("cells"))
-    )
-    named = [_unquoted(F.get("cells", F.col("places")[index])).alias(name) for index, name in enumerate(schema.names)]
-    return records.select("path", *named).select("path", *[_typed(F.col(field.name), field) for field in schema])
-
-
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """``path``, first ``line_no`` and text of each ``record``. It goes on while the quotes so far are odd."""
-    odd = (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2
-    numbered = in_sequence(stage(lines.withColumn("odd", odd)), ["path"], ["place"], "line_no", sums={"odds": "odd"})
-    alone = (F.col("odd") == 0) & (F.col("odds") % 2 == 0)
-    record_id = F.when(alone, F.col("line_no")).otherwise(-F.ceil(F.col("odds") / 2))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    records = numbered.groupBy("path", record_id).agg(
-        F.min("line_no").alias("line_no"), F.regexp_replace(text, r"\r\z", "").alias("record")
-    )
-    return records.where(~F.col("record").isin("", _BYTE_ORDER_MARK)).select("path", "line_no", "record")
-
-
-def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
-
-
-def _unquoted(cell: Column) -> Column:
-    inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inside).otherwise(cell)
-
-
-def _typed(cell: Column, field: StructField) -> Column:
-    if field.dataType == DoubleType():
-        return plain_number(cell).alias(field.name)
-    return F.when(~cell.isin(*NULL_WORDS), cell).try_cast(field.dataType).alias(field.name)
+
+def _cell(index: int) -> Column:
+    cell = F.get("cells", F.col("places")[index])
+    return F.when(~cell.isin(*NULL_WORDS), cell)
+
+
+def _typed(name: str, data_type: DataType) -> Column:
+    return plain_number(name) if data_type == DoubleType() else F.col(name).try_cast(data_type)

@@ -1,115 +1,154 @@
 """The input tables of a data folder, each read with its declared schema."""
 
+import operator
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotlens import filesystem
-from lotlens.schemas import INPUTS, table_of
-from lotlens.sources.csv_files import read_cells, scan_table
+from lotlens.functions.file_ids import file_id
+from lotlens.functions.text import or_empty
+from lotlens.scale.concurrent import Once
+from lotlens.scale.joins import lookup
+from lotlens.schemas import INPUTS, LISTING_KEYS
+from lotlens.sources.csv_files import Substitute, read_cells, scan_table
+from lotlens.sources.csv_records import body_records, file_records
+
+FileNames = Mapping[str, Sequence[str]]
 
 # Inputs of the form (path, body) that may also be a folder of the saved files themselves.
 SAVED_FILES = {"result_payloads": "*.json", "listing_snapshots": "*.json", "csv_exports": "*.csv"}
 
+# What stands in for a column that an older CSV export lacks, most trusted first.
+SUBSTITUTES = {
+    "total": [Substitute(["lance", "tarifa"], operator.add)],
+    "source_file_resultado": [
+        Substitute([name]) for name in ("result_file_id", "source_file", "pdf_path_resultado", "pdf_path")
+    ],
+    "pdf_path": [Substitute(["history_pdf_path"]), Substitute(["history_file_id"])],
+    "history_pdf_path": [Substitute(["pdf_path"])],
+    "history_file_id": [Substitute(["pdf_path"], file_id), Substitute(["history_pdf_path"], file_id)],
+    **{name: [Substitute([key])] for name, key in LISTING_KEYS.items()},
+}
+
+SOURCE_FILE = "_source_file"
+
+_CSV_SUFFIXES = (".csv", ".csv.gz")
 _SCAN_TASK_BYTES = 4 << 20
 _TEXT_TASK_BYTES = 256 << 10
-_CSV_TASK_BYTES = 128 << 20
 
 
 class Inputs:
     """``inputs[name]`` is ``name.parquet``, else the folder ``name`` of saved files, else ``name.csv``.
 
-    A table that is absent counts as empty, since a crawl may collect only part of the data. The
-    folder itself must exist, so that a mistyped path cannot replace good outputs with empty ones.
-    ``replaced`` gives DataFrames to use instead of the folder's tables.
+    ``file_names`` gives a table other names to try in order, relative to the folder. The first that
+    exists wins even if it has no records. A table that is absent counts as empty, since a crawl may
+    collect only part of the data. The folder itself must exist, so that a mistyped path cannot replace
+    good outputs with empty ones. ``replaced`` gives DataFrames to use instead of the folder's tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, replaced: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        replaced: Mapping[str, DataFrame] | None = None,
+        file_names: FileNames | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder)
         self._replaced = replaced or {}
+        self._file_names = file_names or {}
+        self._csv_tables = Once(self._csv_table)
         if not filesystem.exists(spark, self.folder):
             raise FileNotFoundError(f"There is no data folder {folder}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.with_columns(name, ())
-
-    def with_columns(self, name: str, undeclared: Sequence[str]) -> DataFrame:
-        """The declared columns, and those of ``undeclared`` that the table may have besides, as text."""
-        schema, path = INPUTS[name], f"{self.folder}/{name}"
-        others = [column for column in undeclared if column not in schema.names]
         if name in self._replaced:
-            stored = self._replaced[name]
-            return stored.to(table_of(*schema.names, *[column for column in others if column in stored.columns]))
-        if filesystem.exists(self.spark, self.parquet_path(name)):
-            found = [field for field in self.as_stored(name).schema if field.name in others] if others else []
-            rows = self.spark.read.schema(StructType([*schema, *found])).parquet(self.parquet_path(name))
-            return rows.withColumns({field.name: F.col(field.name).cast("string") for field in found})
+            return self._replaced[name].to(INPUTS[name])
+        path = self.path(name)
+        if path is None or path.endswith(_CSV_SUFFIXES):
+            return self._csv_tables[name]
         if self._is_folder_of_files(name):
             return read_saved_files(self.spark, path, SAVED_FILES[name])
-        return scan_table(self.spark, [f"{path}.csv"], table_of(*schema.names, *others))
+        return self.spark.read.schema(INPUTS[name]).parquet(path)
+
+    def path(self, name: str) -> str | None:
+        """Where the table is stored, if anywhere."""
+        return filesystem.first_existing(self.spark, self._candidates(name))
 
     def as_stored(self, name: str) -> DataFrame:
         """The table with the columns that it really has, in their order."""
-        paths = (self.parquet_path(name), f"{self.folder}/{name}.csv")
-        path = next((path for path in paths if filesystem.exists(self.spark, path)), None)
         if name in self._replaced:
             return self._replaced[name]
+        path = self.path(name)
         return read_any_table(self.spark, path) if path else self[name]
 
-    def paths_and_lines(self, name: str) -> tuple[DataFrame, DataFrame]:
-        """The ``path`` of every saved file, empty ones too, and ``path``, ``place`` and ``line`` of all their lines.
+    def with_source_file(self, name: str) -> DataFrame:
+        """The table and ``SOURCE_FILE``: path, size and time of change of each row's Parquet file, else null."""
+        path = None if name in self._replaced else self.path(name)
+        changed = F.unix_micros("_metadata.file_modification_time")
+        signature = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)
+        known = path is not None and not path.endswith(_CSV_SUFFIXES)
+        return self[name].withColumn(SOURCE_FILE, signature if known else F.lit(None).cast("string"))
+
+    def saved_paths(self, name: str) -> DataFrame:
+        """The ``path`` of every saved file, empty ones too."""
+        if not self._is_folder_of_files(name):
+            return self[name].select("path")
+        uris = self.spark.read.text(self.path(name), **_all_matching(SAVED_FILES[name])).inputFiles()
+        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+        return listed.select(path_below(self.spark, self.path(name), "uri").alias("path"))
+
+    def csv_records(self, name: str, chosen: DataFrame) -> DataFrame:
+        """``path``, ``record_no`` and ``cells`` of the saved CSV files whose ``path`` is among ``chosen``.
 
         Files in a folder are split between tasks like any text, and never held in one row.
         """
         if not self._is_folder_of_files(name):
-            files, numbered = self[name], F.posexplode(F.split("body", "\n")).alias("place", "line")
-            return files.select("path"), files.select("path", numbered)
-        folder = f"{self.folder}/{name}"
-        text = self.spark.read.text(folder, lineSep="\n", pathGlobFilter=SAVED_FILES[name], recursiveFileLookup=True)
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-        lines = text.select(path_below(self.spark, folder), place, F.make_valid_utf8("value"))
-        return listed.select(path_below(self.spark, folder, "uri")).toDF("path"), lines.toDF("path", "place", "line")
-
-    def parquet_path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+            return body_records(lookup(self[name], chosen, ["path"], "left_semi"))
+        records = file_records(self.spark, self.path(name), **_all_matching(SAVED_FILES[name]))
+        named = records.withColumn("path", path_below(self.spark, self.path(name), "path"))
+        return lookup(named, chosen, ["path"], "left_semi")
 
     def spread(self, name: str, keys: Sequence[Column | str] = ()) -> DataFrame:
         """The table in enough partitions for parsing or labelling its texts.
 
         Spark gives each task at least 4 MB of a file, but that much compressed text is many seconds
         of such work. So a table too small to occupy half the cores is dealt out first, by ``keys`` or
-        else by its first column, which is unique. A large one is shuffled for this only if it is CSV,
-        whose files Spark cannot split.
+        else by its first column, which is unique. A large one is never shuffled for this.
         """
-        rows, size = self[name], filesystem.size(self.spark, self.parquet_path(name))
-        csv_size = 0 if size else filesystem.size(self.spark, f"{self.folder}/{name}.csv")
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, (size + csv_size) // _TEXT_TASK_BYTES)
-        wanted = max(busy_cores, csv_size // _CSV_TASK_BYTES)
-        scan_tasks = len(rows.inputFiles()) if csv_size else size // _SCAN_TASK_BYTES + 1
-        if name in self._replaced or wanted < 2 * scan_tasks:
-            return rows
-        return rows.repartition(wanted, *keys or INPUTS[name].names[:1])
+        path = None if name in self._replaced else self.path(name)
+        size = filesystem.size(self.spark, path) if path else 0
+        wanted = min(self.spark.sparkContext.defaultParallelism, size // _TEXT_TASK_BYTES)
+        if wanted < 2 * (size // _SCAN_TASK_BYTES + 1):
+            return self[name]
+        return self[name].repartition(wanted, *keys or INPUTS[name].names[:1])
+
+    def _candidates(self, name: str) -> list[str]:
+        usual = [f"{name}.parquet", *([name] if name in SAVED_FILES else []), f"{name}.csv"]
+        return [f"{self.folder}/{file}" for file in self._file_names.get(name, usual)]
+
+    def _csv_table(self, name: str) -> DataFrame:
+        rows = scan_table(self.spark, self._candidates(name), INPUTS[name], SUBSTITUTES)
+        return rows.withColumn("lote", or_empty("lote")) if "lote" in rows.columns else rows
 
     def _is_folder_of_files(self, name: str) -> bool:
-        given = name in self._replaced or filesystem.exists(self.spark, self.parquet_path(name))
-        return name in SAVED_FILES and not given and filesystem.exists(self.spark, f"{self.folder}/{name}")
+        path = self.path(name) if name in SAVED_FILES and name not in self._replaced else None
+        return path is not None and not path.endswith((".parquet", *_CSV_SUFFIXES))
 
 
 def read_any_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet or ``.csv`` table of unknown columns, numbered in reading order if it has no ``row_no``."""
-    rows = read_cells(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    """A Parquet or CSV table of unknown columns, numbered in reading order if it has no ``row_no``."""
+    rows = read_cells(spark, path) if path.endswith(_CSV_SUFFIXES) else spark.read.parquet(path)
     number = F.col("row_no").try_cast("long") if "row_no" in rows.columns else F.monotonically_increasing_id()
     return rows.withColumn("row_no", number)
 
 
 def read_saved_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``path`` below the folder and ``body`` of every non-empty file that matches the glob ``pattern``."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = spark.read.text(folder, wholetext=True, **_all_matching(pattern))
     return files.select(path_below(spark, folder).alias("path"), F.make_valid_utf8("value").alias("body"))
 
 
@@ -118,3 +157,7 @@ def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path
     # Spark gives the path as a URI, with or without an empty authority, in which a plus sign is not a space.
     path = F.url_decode(F.replace(F.regexp_replace(uri, "^([^/]*):///", "$1:/"), F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(filesystem.qualified(spark, folder)) + 2))
+
+
+def _all_matching(pattern: str) -> dict[str, object]:
+    return {"pathGlobFilter": pattern, "recursiveFileLookup": True}

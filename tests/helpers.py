@@ -64,6 +64,17 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows the plan writes to shuffles. Adaptive execution must be off."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     before = {key: spark.conf.get(key, None) for key in values}
