@@ -3,30 +3,31 @@
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from lotlens.functions.amounts import digit_run_value, listed_price, weight_text
 from lotlens.functions.text import match_key, non_empty, spaced, trimmed
-from lotlens.scale.evaluation import where_found
+from lotlens.scale.evaluation import built_once
 from lotlens.scale.joins import pair_with
-from lotlens.scale.scratch import stage
-from lotlens.schemas import INPUTS, LISTING_KEYS, PLACE_AND_DATE_KEYS, PLACE_AND_DATE_SPELLINGS, table_of
-from lotlens.sources.literals import literal_table
+from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATE_KEYS
+from lotlens.sources.literals import constant
 
 BASE_URL = "https://arquivos.example"
 IMAGES = ("url_imagem_capa", "url_imagem_frente", "url_imagem_frente_p", "url_imagem_verso", "url_imagem_verso_p")
 LINKS = ("edital_url", "catalogo_url", "search_url")
 MATCH_KEYS = ["lot_key", "contract_key"]
 
+_CONFORMED = ["origin", "path", "seq", *(LISTING_KEYS | PLACE_AND_DATE_KEYS), "fields"]
+
 
 class Feed(NamedTuple):
-    """Listings of any layout under the declared names, and the columns in which their keys were found."""
+    """Listings in the form of ``union_listings``, and the fields in which their keys were found."""
 
     listings: DataFrame
-    lot_column: str | None
-    contract_column: str | None
+    lot_column: str | None = "numero_do_lote"
+    contract_column: str | None = "nu_contrato"
 
     @property
     def match_keys(self) -> list[str]:
@@ -65,30 +66,43 @@ def resolve_links(listings: DataFrame, base_url: str = BASE_URL) -> DataFrame:
 
 
 def conform_columns(rows: DataFrame, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Fill each target from the first of its spellings that ``rows`` has and that is not null.
+    """Fill each target with the text of the first of its spellings that ``rows`` has and that is not null.
 
     A spelling can be the dotted path of a field in a nested record.
     """
-    known, absent = set(_field_paths(rows.schema)), F.lit(None).cast("string")
-    present = {target: [name for name in names if name in known] for target, names in spellings.items()}
-    return rows.withColumns({target: F.coalesce(*names, absent) for target, names in present.items()})
+    texts = dict(_leaf_texts(rows.schema))
+    present = {target: [texts[name] for name in names if name in texts] for target, names in spellings.items()}
+    firsts = {target: f"coalesce({', '.join([*found, 'string(null)'])})" for target, found in present.items()}
+    return rows.withColumns({target: F.expr(first) for target, first in firsts.items()})
 
 
-def union_listings(listings: DataFrame, snapshot_listings: DataFrame | None = None) -> DataFrame:
-    """Flat listings and snapshot records in one table, trusted in the order of ``origin``, ``path``, ``seq``.
+def field_map(rows: DataFrame) -> Column:
+    """A map from the dotted path of every column of ``rows``, nested ones included, to its value as text."""
+    texts = dict(_leaf_texts(rows.schema))
+    values = F.expr(f"array({', '.join(texts.values())})").cast("array<string>")
+    return F.map_from_arrays(constant(list(texts), "array<string>"), values)
 
-    A listing's own place and dates come before those of the search that found it.
-    """
 
-    def conformed(rows: DataFrame, origin: str, record: str) -> DataFrame:
-        spellings = {
-            name: [*(record + key for key in keys), f"source_{name}"] for name, keys in PLACE_AND_DATE_KEYS.items()
-        }
-        columns = [F.lit(origin).alias("origin"), "path", "seq", *(LISTING_KEYS | spellings)]
-        return conform_columns(rows, spellings).select(columns)
+def conform_flat(listings: DataFrame) -> DataFrame:
+    """Numbered listings of any layout in the form of ``union_listings``. Columns may have the website's names."""
+    spellings = {name: [name, key] for name, key in LISTING_KEYS.items()}
+    spellings |= {name: [*keys, f"source_{name}"] for name, keys in PLACE_AND_DATE_KEYS.items()}
+    conformed = conform_columns(listings.withColumn("fields", field_map(listings.drop("row_no"))), spellings)
+    return conformed.withColumns({"origin": F.lit("csv"), "path": F.lit(""), "seq": F.col("row_no")}).select(_CONFORMED)
 
-    flat = conformed(listings.withColumns({"path": F.lit(""), "seq": F.col("row_no")}), "csv", record="")
-    return flat if snapshot_listings is None else flat.union(conformed(snapshot_listings, "snapshot", record="record."))
+
+def conform_snapshots(snapshot_listings: DataFrame) -> DataFrame:
+    """Snapshot records in the form of ``union_listings``."""
+    return snapshot_listings.withColumns(_snapshot_columns()).select(_CONFORMED)
+
+
+def union_listings(listings: DataFrame, snapshot_listings: DataFrame) -> DataFrame:
+    """Flat listings and snapshot records in one table, trusted in the order of ``origin``, ``path``, ``seq``.
+
+    A listing's own place and dates come before those of the search that found it. The map ``fields``
+    keeps all that it came with, known or not, under the names that it had.
+    """
+    return conform_flat(listings).union(conform_snapshots(snapshot_listings))
 
 
 def listing_visibility(lots: DataFrame, listings: DataFrame) -> DataFrame:
@@ -99,61 +113,21 @@ def listing_visibility(lots: DataFrame, listings: DataFrame) -> DataFrame:
     return merged.withColumn("visivel_na_vitrine", F.col("listing_row_no").isNotNull())
 
 
-def discover_join_keys(source: DataFrame, target: DataFrame, target_columns: Sequence[str]) -> DataFrame:
-    """How many distinct keys each text column of ``source`` shares with each of ``target_columns``.
-
-    ``chosen`` marks the column that shares most; the leftmost wins a tie. This finds the lot and
-    contract numbers again when the website renames its fields.
-    """
-
-    def keys_of(rows: DataFrame, columns: Sequence[str], label: str, worth_reading: Column) -> DataFrame:
-        texts = F.array(*map(_column_named, columns)).cast("array<string>")
-        values = rows.select(F.posexplode(texts).alias(label, "value")).where(worth_reading)
-        return where_found(values, "key", non_empty(match_key("value"))).drop("value").distinct()
-
-    wanted_keys = stage(keys_of(target, target_columns, "target_place", F.lit(True)))
-    # A text with more letters and digits than the longest wanted key cannot give one of them.
-    longest = wanted_keys.agg(F.max(F.length("key"))).first()[0] or 0
-    too_long = F.col("value").rlike(rf"\A(?:\P{{Alnum}}*+\p{{Alnum}}){{{longest + 1}}}+")
-    candidates = [field.name for field in source.schema if field.dataType == StringType()]
-    shared = keys_of(source, candidates, "source_place", ~too_long).join(wanted_keys, "key")
-
-    places = ["target_place", "source_place"]
-    pairs = literal_table(
-        source.sparkSession,
-        [(*wanted, *offered) for wanted in enumerate(target_columns) for offered in enumerate(candidates)],
-        "target_place int, target string, source_place int, source_column string",
-    )
-    counted = pairs.join(shared.groupBy(*places).agg(F.count("*").alias("shared_keys")), places, "left").fillna(0)
-    rank = F.row_number().over(Window.partitionBy("target").orderBy(F.desc("shared_keys"), "source_place"))
-    return counted.withColumn("chosen", (rank == 1) & (F.col("shared_keys") > 0)).drop(*places)
-
-
-def adopt_feed(stored: DataFrame, catalog: DataFrame) -> Feed:
-    """Find the lot and contract numbers among the columns of ``stored`` by the values they share with the catalog.
-
-    The other columns are known by their declared names or the website's, and absent ones are null.
-    """
-    found = discover_join_keys(stored, catalog, ["lote", "contrato"]).where(F.col("chosen"))
-    chosen = dict(found.select("target", "source_column").collect())
-    keys = {"numero_do_lote": chosen.get("lote"), "nu_contrato": chosen.get("contrato")}
-
-    def source(name: str) -> Column:
-        spellings = [keys[name]] if name in keys else [name, LISTING_KEYS.get(name)]
-        return next((_column_named(spelling) for spelling in spellings if spelling in stored.columns), F.lit(None))
-
-    schema = table_of(*dict.fromkeys([*INPUTS["listings"].names, *PLACE_AND_DATE_SPELLINGS]))
-    columns = [source(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
-    return Feed(stored.select(columns), *keys.values())
-
-
-def _column_named(name: str) -> Column:
-    """The column of exactly that name, even if it holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+@built_once
+def _snapshot_columns() -> dict[str, Column]:
+    places = {
+        name: F.coalesce(*[F.col("fields")[key] for key in keys], f"source_{name}")
+        for name, keys in PLACE_AND_DATE_KEYS.items()
+    }
+    return places | {"origin": F.lit("snapshot"), "seq": F.col("seq").cast("long")}
 
 
-def _field_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
+def _leaf_texts(schema: StructType, parents: Sequence[str] = ()) -> Iterator[tuple[str, str]]:
+    """The dotted path of each field that is no struct, and SQL for its text. Names may hold any character."""
     for field in schema:
-        yield prefix + field.name
+        names = [*parents, field.name]
         if isinstance(field.dataType, StructType):
-            yield from _field_paths(field.dataType, f"{prefix}{field.name}.")
+            yield from _leaf_texts(field.dataType, names)
+        else:
+            quoted = ".".join(f"`{name.replace('`', '``')}`" for name in names)
+            yield ".".join(names), f"string({quoted})"

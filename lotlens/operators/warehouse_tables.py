@@ -6,6 +6,8 @@ on a file or an auction that may hold a large part of them, unless a filter is a
 
 import datetime
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,28 +16,33 @@ from lotlens.functions import file_ids, labels
 from lotlens.functions.dates import find_date
 from lotlens.functions.text import or_empty
 from lotlens.operators.auction_files import auctions_with_reports, with_file
-from lotlens.operators.classification import with_features
+from lotlens.operators.classification import FEATURES, with_features
 from lotlens.operators.forecast import expected_bids, segment_ratios
+from lotlens.operators.key_discovery import WantedKeys, adopt_feed
 from lotlens.operators.listing_files import mapped_places
 from lotlens.operators.listings import (
     BASE_URL,
     IMAGES,
     LINKS,
     MATCH_KEYS,
-    adopt_feed,
+    Feed,
+    conform_flat,
     resolve_links,
     search_url,
-    union_listings,
     with_match_keys,
 )
 from lotlens.operators.valuation import bid_metrics, per_gram, score_opportunities
 from lotlens.scale.joins import lookup, pair_with
 from lotlens.scale.ordering import first_per_key
 from lotlens.scale.scratch import stage
-from lotlens.schemas import BUYER, PLACE_AND_DATES
+from lotlens.schemas import BUYER, LOT_VALUES, PLACE_AND_DATES
 
 AUCTION_LOT = ["auction_key", "lote"]
 SALE_COLUMNS = (BUYER, "lance", "total", "premium_vs_minimo", "total_por_g", "auction_date")
+HISTORY_COLUMNS = (
+    *("row_no", "bid_row_no", *AUCTION_LOT, *LOT_VALUES, "uf", "cidade", "co_leilao", "catalog_date", *FEATURES),
+    *(*SALE_COLUMNS, "sold", "auction_has_results", "sale_status"),
+)
 
 # What a current lot takes from its listing, with the name it gets there.
 LISTING_DETAILS = {
@@ -104,24 +111,15 @@ def history_date() -> Column:
 
 
 def place_current_lots(
-    catalog: DataFrame,
-    all_listings: DataFrame,
-    file_places: DataFrame,
-    base_url: str = BASE_URL,
-    match_keys: Sequence[str] = MATCH_KEYS,
+    catalog: DataFrame, feeds: Sequence[Feed], file_places: DataFrame, base_url: str = BASE_URL
 ) -> DataFrame:
     """Every row of the active catalogs with its first listing's place, dates and links.
 
-    Many lots are never listed, so what is still missing comes from the place of the catalog's file.
-    Lots and listings meet on ``match_keys``, some or all of ``MATCH_KEYS``; without any they never do.
+    Each of the ``feeds``, the most trusted first, meets the lots on the keys that it has. Many lots are
+    never listed, so what is still missing comes from the place of the catalog's file.
     """
-    usable, keys = (all_listings, match_keys) if match_keys else (all_listings.limit(0), MATCH_KEYS)
-    first_listings = first_per_key(with_match_keys(usable), keys, ["origin", "path", "seq"])
-    details = resolve_links(first_listings, base_url).select(
-        *keys, *PLACE_AND_DATES, *[F.col(name).alias(alias) for name, alias in LISTING_DETAILS.items()]
-    )
     fallback = file_places.select(F.col("file_id").alias("history_file_id"), F.struct(*PLACE_AND_DATES).alias("file"))
-    listed = lookup(with_match_keys(catalog, "lote", "contrato"), details, keys)
+    listed = _with_first_listing(with_match_keys(catalog, "lote", "contrato"), feeds, base_url)
     placed = lookup(listed, fallback, ["history_file_id"])
     filled = placed.withColumns({name: F.coalesce(name, f"file.{name}") for name in PLACE_AND_DATES})
     return filled.drop("file", *MATCH_KEYS).withColumns(
@@ -142,9 +140,8 @@ def place_from_feed(catalog: DataFrame, stored_listings: DataFrame, file_map: Da
     ``lot_column`` and ``contract_column`` tell where the keys were found. Without a contract column the
     lot alone is matched, and without a lot column everything comes from the map.
     """
-    feed = adopt_feed(stored_listings, catalog)
-    listings, places = union_listings(feed.listings), mapped_places(file_map)
-    placed = place_current_lots(catalog, listings, places, match_keys=feed.match_keys)
+    feed = adopt_feed(conform_flat(stored_listings), WantedKeys(catalog))
+    placed = place_current_lots(catalog, [feed], mapped_places(file_map))
     found = {"lot_column": feed.lot_column, "contract_column": feed.contract_column}
     return placed.withColumns({name: F.lit(column).cast("string") for name, column in found.items()})
 
@@ -162,6 +159,23 @@ def current_opportunities(current_lots: DataFrame, lances: DataFrame, as_of: dat
     return lots.withColumns({"listing_oficial_url": F.col("listing_search_url"), "listing_lookup_text": lookup_text})
 
 
+def _with_first_listing(lots: DataFrame, feeds: Sequence[Feed], base_url: str) -> DataFrame:
+    """Feeds that follow each other with the same keys share one join."""
+    keyed = [feed for feed in feeds if feed.match_keys] or [Feed(feeds[0].listings.limit(0))]
+    details = [*PLACE_AND_DATES, *LISTING_DETAILS.values()]
+    for number, (keys, alike) in enumerate(groupby(keyed, lambda feed: feed.match_keys)):
+        listings = with_match_keys(reduce(DataFrame.union, [feed.listings for feed in alike]))
+        firsts = resolve_links(first_per_key(listings, keys, ["origin", "path", "seq"]), base_url)
+        found = firsts.withColumnsRenamed(LISTING_DETAILS).select(*keys, *details)
+        if number == 0:
+            lots = lookup(lots, found, keys)
+        else:
+            both = lookup(lots, found.select(*keys, F.struct(*details).alias("later")), keys)
+            first_met = {name: F.nvl2("listing_origin", name, f"later.{name}") for name in details}
+            lots = both.withColumns(first_met).drop("later")
+    return lots
+
+
 def _recency() -> list[Column]:
     # Stamps are digits, so any word sorts after them.
     return [F.coalesce("catalog_ts", F.lit("unstamped")), F.col("row_no")]

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from lotlens.functions.dates import find_date
 from lotlens.functions.text import folded, spaced
 from lotlens.operators import auction_files, listings, warehouse_tables
+from lotlens.operators.key_discovery import CATALOG_KEYS, WantedKeys, discover_join_keys, field_profile
 from lotlens.plans.derived import Derived
 from lotlens.scale.scratch import stage
 from lotlens.schemas import LOT_VALUES, PLACE_AND_DATES
 from lotlens.sources.inputs import Inputs
+from lotlens.sources.outputs import Outputs
 
 
 def parse_listing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,19 @@ def union_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_join_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the listing columns that hold lot and contract numbers, by what they share with the catalog."""
     inputs = Inputs(spark, data_dir)
-    return listings.discover_join_keys(inputs.as_stored("listings"), inputs["current_catalog"], ["lote", "contrato"])
+    return discover_join_keys(inputs.as_stored("listings"), inputs["current_catalog"], CATALOG_KEYS)
+
+
+def profile_snapshot_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report every field of the saved listing records, how well it is filled and whether it identifies lots.
+
+    This shows what the website has added, moved or renamed. Stores ``snapshot_records``, which has
+    ``path``, ``seq`` and all ``fields`` of each record, known or not.
+    """
+    data = Derived(spark, data_dir)
+    flattened = data.snapshot_listings().select("path", "seq", "fields", "json_types")
+    records = Outputs(spark, out_dir).write("snapshot_records", flattened)
+    return field_profile(records, WantedKeys(data["current_catalog"]))
 
 
 def decode_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:

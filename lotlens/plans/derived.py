@@ -1,25 +1,45 @@
 """The tables that many jobs derive from a data folder."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lotlens.operators import listings, warehouse_tables
 from lotlens.operators.auction_files import auction_files, parsed_file_names
 from lotlens.operators.classification import with_features
+from lotlens.operators.key_discovery import WantedKeys, adopt_feed
 from lotlens.operators.listing_files import file_places, mapped_places
 from lotlens.operators.valuation import bid_metrics
 from lotlens.operators.warehouse_tables import AUCTION_LOT, SALE_COLUMNS
+from lotlens.scale.concurrent import run_together
 from lotlens.scale.scratch import stage
-from lotlens.schemas import PLACE_AND_DATE_SPELLINGS
-from lotlens.sources.inputs import Inputs
+from lotlens.sources.inputs import FileNames, Inputs, read_any_table
 from lotlens.sources.listing_records import snapshot_listings
 from lotlens.sources.result_payloads import result_index
 
 
 class Derived(Inputs):
-    """A data folder's inputs by name, and the tables that follow from them."""
+    """A data folder's inputs by name, and the tables that follow from them.
+
+    ``discover_keys`` finds the lot and contract numbers of the listings and the snapshots by their values,
+    for when the website has changed its layout. ``file_map`` is the path of a stored lot-to-file map, which
+    can also place the files that no listing names any longer. By default it is the folder's table
+    ``lot_file_map``, and without that the listings give the map.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        replaced: Mapping[str, DataFrame] | None = None,
+        file_names: FileNames | None = None,
+        discover_keys: bool = False,
+        file_map: str | None = None,
+    ):
+        super().__init__(spark, folder, replaced, file_names)
+        self._discover_keys = discover_keys
+        self._file_map = file_map
 
     def result_index(self) -> DataFrame:
         return result_index(self.spread("result_payloads"))
@@ -34,9 +54,22 @@ class Derived(Inputs):
     def parsed_file_names(self) -> DataFrame:
         return parsed_file_names(self["catalog_lots"], self["winning_bids"])
 
+    def snapshot_listings(self) -> DataFrame:
+        return snapshot_listings(self.spread("listing_snapshots"), self["cities"])
+
     def all_listings(self) -> DataFrame:
-        snapshots = snapshot_listings(self.spread("listing_snapshots"), self["cities"])
-        return listings.union_listings(self.with_columns("listings", PLACE_AND_DATE_SPELLINGS), snapshots)
+        return listings.union_listings(self.as_stored("listings"), self.snapshot_listings())
+
+    def feeds(self) -> list[listings.Feed]:
+        """All listings. Flat ones and snapshots have layouts of their own, so each has its keys discovered apart."""
+        if not self._discover_keys:
+            return [listings.Feed(self.all_listings())]
+        wanted = WantedKeys(self["current_catalog"])
+        origins = {
+            "csv": lambda: adopt_feed(listings.conform_flat(self.as_stored("listings")), wanted),
+            "snapshot": lambda: adopt_feed(stage(listings.conform_snapshots(self.snapshot_listings())), wanted),
+        }
+        return list(run_together(self.spark, origins).values())
 
     def priced_bids(self) -> DataFrame:
         return bid_metrics(self["winning_bids"])
@@ -73,13 +106,8 @@ class Derived(Inputs):
         wanted = self.spread("current_catalog").where(printed)
         return with_features(warehouse_tables.open_lots(self.placed(wanted), as_of))
 
-    def placed(
-        self,
-        catalog: DataFrame,
-        base_url: str = listings.BASE_URL,
-        match_keys: Sequence[str] = listings.MATCH_KEYS,
-        file_map: DataFrame | None = None,
-    ) -> DataFrame:
-        """Catalog rows with what the listings tell of them, or else a ``file_map``; by default the listings' own."""
-        files = file_places(self["listings"]) if file_map is None else mapped_places(file_map)
-        return warehouse_tables.place_current_lots(catalog, self.all_listings(), files, base_url, match_keys)
+    def placed(self, catalog: DataFrame, base_url: str = listings.BASE_URL) -> DataFrame:
+        """Catalog rows with what the listings tell of them, or else the lot-to-file map."""
+        stored_map = self._file_map or self.path("lot_file_map")
+        files = mapped_places(read_any_table(self.spark, stored_map)) if stored_map else file_places(self["listings"])
+        return warehouse_tables.place_current_lots(catalog, self.feeds(), files, base_url)

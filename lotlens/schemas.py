@@ -70,7 +70,6 @@ COLUMN_TYPES: dict[str, DataType] = {
 
 LOT_VALUES = ("contrato", "descricao", "valor_minimo", "peso_g")
 PLACE_AND_DATES = tuple(PLACE_AND_DATE_KEYS)
-PLACE_AND_DATE_SPELLINGS = tuple(key for spellings in PLACE_AND_DATE_KEYS.values() for key in spellings)
 BUYER = "cpf_cnpj_mascarado"
 
 

@@ -12,7 +12,8 @@ from lotlens.operators.classification import (
     label_missing_bands,
     with_features,
 )
-from lotlens.operators.listings import discover_join_keys, listing_visibility
+from lotlens.operators.key_discovery import discover_join_keys
+from lotlens.operators.listings import listing_visibility
 from lotlens.operators.market import premium_bands, strategy_backtest
 from lotlens.operators.screening import Criteria, screen_each
 from lotlens.operators.valuation import appraise, bid_metrics, score_opportunities
