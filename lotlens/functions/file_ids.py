@@ -35,6 +35,11 @@ def issued(identifier: Column | str) -> Column:
     return F.right(identifier, F.lit(STAMP_DIGITS))
 
 
+def issue_month(identifier: Column | str) -> Column:
+    """The issue stamp's month as yyyy-MM; null unless the stamp starts with a plausible date."""
+    return F.regexp_replace(first_match(issued(identifier), rf"\A{_PLAUSIBLE}"), r"(\d{4})(\d\d)\d\d", "$1-$2")
+
+
 def first_prefix(identifier: Column | str) -> Column:
     return first_match(identifier, rf"\A(\d*?){_CANDIDATE}", 1)
 

@@ -115,6 +115,15 @@ class HistoryFilters(_SharedFilters):
         )
 
 
+def searched_description() -> Column:
+    return F.upper(or_empty("descricao"))
+
+
+def search_pattern(text: str) -> str:
+    """What must occur in the ``searched_description``."""
+    return text.strip().upper()
+
+
 def top_in_each_order(lots: DataFrame, orders: Mapping[str, Sequence[str]], limit: int) -> DataFrame:
     """The first ``limit`` lots in each order, as ``sort_by``, ``lot_rank`` and the lots' columns."""
     found = stage(lots) if len(orders) > 1 else lots
@@ -124,8 +133,8 @@ def top_in_each_order(lots: DataFrame, orders: Mapping[str, Sequence[str]], limi
 
 
 def _described_by(texts: Sequence[str]) -> list[Column]:
-    patterns = [text.strip().upper().replace("\\", "\\\\") for text in texts if text.strip()]
-    return [F.upper(or_empty("descricao")).like(f"%{pattern}%") for pattern in patterns]
+    patterns = [search_pattern(text).replace("\\", "\\\\") for text in texts if text.strip()]
+    return [searched_description().like(f"%{pattern}%") for pattern in patterns]
 
 
 def _within_if_known(name: str, low: float | None = None, high: float | None = None) -> list[Column]:

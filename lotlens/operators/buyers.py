@@ -27,7 +27,7 @@ RANKINGS = {
 
 def buyer_summary(lances: DataFrame) -> DataFrame:
     """Per buyer: lots, spending, mean bid, premium and ratio, and ``share`` of all spending."""
-    return _with_share(lances.groupBy(BUYER).agg(*_spending()), lances)
+    return with_share(lances.groupBy(BUYER).agg(*_spending()), lances)
 
 
 def buyer_profiles(lances: DataFrame) -> DataFrame:
@@ -38,7 +38,13 @@ def buyer_profiles(lances: DataFrame) -> DataFrame:
     period = [F.min("auction_date").alias("primeira_data"), F.max("auction_date").alias("ultima_data")]
     medians = {"total_por_g_mediano": "total_por_g"}
     totals = aggregate_with_medians(lances, [BUYER], [*_spending(), *period], medians, largest_group=lances.count())
-    return _with_share(lookup(totals, _habits(lances), [BUYER]), lances)
+    return with_share(lookup(totals, _habits(lances), [BUYER]), lances)
+
+
+def with_share(buyers: DataFrame, lances: DataFrame) -> DataFrame:
+    """Set each buyer's ``share`` of all that was bid in ``lances``; 0 if that is nothing."""
+    market = lances.agg(F.sum("lance")).scalar()
+    return buyers.withColumn("share", F.coalesce(F.try_divide("lance_total", market), F.lit(0.0)))
 
 
 def ranking(measure: str = "lance_total") -> list[Column]:
@@ -91,11 +97,6 @@ def _spending() -> list[Column]:
     ]
 
 
-def _with_share(buyers: DataFrame, lances: DataFrame) -> DataFrame:
-    market = lances.agg(F.sum("lance")).scalar()
-    return buyers.withColumn("share", F.coalesce(F.try_divide("lance_total", market), F.lit(0.0)))
-
-
 def _habits(lances: DataFrame) -> DataFrame:
     """Each buyer's states in alphabetical order, and favourite labels by frequency."""
     counts = lances.unpivot(BUYER, ["uf", *FAVOURITES], "facet", "value").dropna(subset=["value"])

@@ -12,6 +12,7 @@ from lotlens.scale.medians import aggregate_with_medians
 from lotlens.schemas import BUYER
 
 FACETS = ("uf", "cidade", "item_type", "material", "gold_purity", "gem_group")
+STATUS_COUNTS = {"sold_rows": rules.SOLD, "unsold_rows": rules.UNSOLD, "unknown_rows": rules.NO_RESULT}
 
 # What the headline figures read of the current lots.
 OFFER_COLUMNS = ("uf", "cidade", "valor_minimo", "peso_g", "minimo_por_g", "data_inicio_norm", "data_fim_norm")
@@ -67,13 +68,12 @@ def universe(figures: DataFrame) -> DataFrame:
 
 def history_coverage(historical_lots: DataFrame) -> DataFrame:
     """How many past lots and auctions have a known result."""
-    statuses = {"sold_rows": rules.SOLD, "unsold_rows": rules.UNSOLD, "unknown_rows": rules.NO_RESULT}
     return historical_lots.withColumn("date", history_date()).agg(
         F.count("*").alias("lot_rows"),
         F.count_distinct("date").alias("distinct_dates"),
         F.count_distinct("auction_key").alias("auctions"),
         F.count_distinct(F.when(F.col("auction_has_results"), F.col("auction_key"))).alias("auctions_with_results"),
-        *[F.count_if(F.col("sale_status") == status).alias(name) for name, status in statuses.items()],
+        *[F.count_if(F.col("sale_status") == status).alias(name) for name, status in STATUS_COUNTS.items()],
         F.min("date").alias("min_date"),
         F.max("date").alias("max_date"),
     )
@@ -85,15 +85,20 @@ def metadata_coverage(current_lots: DataFrame) -> DataFrame:
     return current_lots.agg(F.count("*").alias("total"), F.count_if(placed).alias("with_uf_city_date"))
 
 
-def facet_values(lots: DataFrame, start: Column, end: Column, facets: Sequence[str] = FACETS) -> DataFrame:
+def facet_values(lots: DataFrame, start: Column, end: Column, by: Sequence[str] = ()) -> DataFrame:
     """The values that filters can offer, and as ``min_date`` and ``max_date`` the bounds of the dates."""
-    dated = lots.select(*facets, start.cast("string").alias("min_date"), end.cast("string").alias("max_date"))
-    values = dated.unpivot([], dated.columns, "facet", "value").where(F.col("value") != "").distinct()
-    facet, value = F.col("facet"), F.col("value")
+    bounds = {"min_date": start.cast("string"), "max_date": end.cast("string")}
+    values = lots.withColumns(bounds).unpivot(list(by), [*FACETS, *bounds], "facet", "facet_value")
+    return merged_facets(values.where(F.col("facet_value") != "").distinct(), by)
+
+
+def merged_facets(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``facet_values`` of several sets of lots as those of one, or of one for each group of ``by``."""
+    facet, value = F.col("facet"), F.col("facet_value")
     bound = F.when(facet == "min_date", F.min(value)).otherwise(F.max(value))
     # Each plain value is a group of its own, while all dates of a bound fall into one group.
-    groups = values.groupBy(facet, F.when(facet.isin(*facets), value))
-    return groups.agg(bound.alias("facet_value")).select("facet", "facet_value")
+    groups = values.groupBy(*by, facet, F.when(facet.isin(*FACETS), value))
+    return groups.agg(bound.alias("facet_value")).select(*by, "facet", "facet_value")
 
 
 def value_counts(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:

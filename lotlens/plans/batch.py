@@ -90,9 +90,8 @@ class _Batch:
         parsed = run_together(self.spark, {name: partial(_as_input, name, rows) for name, rows in past.items()})
         parsed["current_catalog"] = self._current_catalog
 
-        folder = self.outputs.path("warehouse")
-        store_warehouse(Derived(self.spark, self.data_dir, parsed), folder)
-        warehouse = Warehouse(self.spark, folder, self.as_of)
+        version = store_warehouse(Derived(self.spark, self.data_dir, parsed), self.outputs.path("warehouse"))
+        warehouse = Warehouse(self.spark, version, self.as_of)
         views = warehouse.export(self.outputs.path("exports"))
         tables = {name: warehouse[name] for name in ("lances", "historical_lots", "current_lots", "buyers")}
         return tables | {name: views[name] for name in ("v_current_opportunities", "v_geography")}

@@ -1,7 +1,8 @@
 """The queries behind a dashboard of open lots and past results.
 
 With ``stored``, a query's folder is a warehouse and not raw inputs. It then parses, joins and labels
-nothing, and reads only the months that it asks about.
+nothing. Searches read only the months and files that can hold a match, and the filter lists and
+coverage figures of past lots come from monthly summaries.
 """
 
 import datetime
@@ -23,8 +24,9 @@ from lotlens.plans.documents import inventory_of
 from lotlens.plans.warehouse import store_warehouse
 from lotlens.scale.concurrent import run_together
 from lotlens.schemas import BUYER
-from lotlens.sources.inputs import Inputs
+from lotlens.sources.inputs import FileNames, Inputs
 from lotlens.sources.outputs import Outputs
+from lotlens.sources.table_set import TableSet
 from lotlens.warehouse import AS_OF, Warehouse
 
 FINE_GOLD_THIS_MONTH = CurrentFilters(
@@ -70,8 +72,8 @@ def dashboard_from_warehouse(
 ) -> DataFrame:
     """Store the ``warehouse`` once, then answer all panels from it alone, as ``answer_panels`` does."""
     outputs = Outputs(spark, out_dir)
-    store_warehouse(Derived(spark, data_dir), outputs.path("warehouse"))
-    return answer_panels(spark, outputs.path("warehouse"), outputs.folder, panels)
+    version = store_warehouse(Derived(spark, data_dir), outputs.path("warehouse"))
+    return answer_panels(spark, version, outputs.folder, panels)
 
 
 def answer_panels(
@@ -89,7 +91,8 @@ def answer_panels(
         facet_values: (panels.as_of,),
         history_coverage: (),
     }
-    queries = {query: partial(query, spark, warehouse_dir, *given, stored=True) for query, given in options.items()}
+    version = TableSet(spark, warehouse_dir).pointer
+    queries = {query: partial(query, spark, version, *given, stored=True) for query, given in options.items()}
     open_found, past_found, wins, facets, figures = run_together(spark, queries).values()
 
     def listed(rows: DataFrame, section: str, rank: str, amount: str, bid: Column) -> DataFrame:
@@ -111,11 +114,22 @@ def answer_panels(
 
 
 def current_opportunities(
-    spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF, stored: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime.date = AS_OF,
+    stored: bool = False,
+    discover_keys: bool = False,
+    file_map: str | None = None,
+    file_names: FileNames | None = None,
 ) -> DataFrame:
-    """Which lots are still open, how cheap do they look, and what will they probably sell for?"""
-    bids = Warehouse(spark, data_dir)["lances"] if stored else Derived(spark, data_dir).labelled_bids()
-    lots = warehouse_tables.current_opportunities(_open_lots(spark, data_dir, stored, as_of), bids, as_of)
+    """Which lots are still open, how cheap do they look, and what will they probably sell for?
+
+    The last three options describe raw inputs in a changed or older layout, as ``Derived`` takes them.
+    """
+    layout = {"file_names": file_names, "discover_keys": discover_keys, "file_map": file_map}
+    source = Warehouse(spark, data_dir) if stored else Derived(spark, data_dir, **layout)
+    bids = source["lances"] if stored else source.labelled_bids()
+    lots = warehouse_tables.current_opportunities(_open_lots(source, as_of), bids, as_of)
     lot = ["lote", "contrato", "uf", "cidade", "data_inicio_norm", "data_fim_norm", "valor_minimo", "peso_g"]
     labels = ["material", "gold_purity", "item_type", "gem_group"]
     outlook = ["expected_ratio", "expected_bid", "current_min_per_g", "clean_gold_flag", "opportunity_score"]
@@ -133,7 +147,8 @@ def search_current(
     stored: bool = False,
 ) -> DataFrame:
     """Browse open lots in each of the given orders. Exports the result as the CSV dataset ``open_lots``."""
-    lots = score_opportunities(_open_lots(spark, data_dir, stored, as_of, filters)).where(filters.condition())
+    source = Warehouse(spark, data_dir) if stored else Derived(spark, data_dir)
+    lots = score_opportunities(_open_lots(source, as_of, filters)).where(filters.condition())
     lot = ["row_no", "lote", "uf", "cidade", "data_inicio_norm", "gold_purity", "valor_minimo", "peso_g"]
     shown = lots.select(*lot, "current_min_per_g", "opportunity_score")
     found = top_in_each_order(shown, {name: CURRENT_ORDERS[name] for name in sort_by}, limit)
@@ -150,7 +165,8 @@ def search_history(
     stored: bool = False,
 ) -> DataFrame:
     """Browse past lots and their results in each of the given orders."""
-    lots = _past_lots(spark, data_dir, stored, filters).where(filters.condition()).withColumn("data", history_date())
+    past = Warehouse(spark, data_dir).history_candidates(filters) if stored else _past_lots(spark, data_dir)
+    lots = past.where(filters.condition()).withColumn("data", history_date())
     lot = ["row_no", "bid_row_no", "uf", "cidade", "data", "co_leilao", "lote", "contrato"]
     labels = ["item_type", "material", "gold_purity", "gem_group"]
     prices = ["valor_minimo", "lance", "total", "peso_g", "premium_vs_minimo", "total_por_g"]
@@ -163,16 +179,19 @@ def search_history(
 
 def facet_values(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF, stored: bool = False) -> DataFrame:
     """List the values and date bounds that the filters for open lots and past lots can offer."""
-    still_open = _open_lots(spark, data_dir, stored, as_of)
-    current = coverage.facet_values(still_open, F.col("data_inicio_norm"), F.col("data_fim_norm"))
-    history = coverage.facet_values(_past_lots(spark, data_dir, stored), history_date(), history_date())
+    source = Warehouse(spark, data_dir) if stored else Derived(spark, data_dir)
+    current = coverage.facet_values(_open_lots(source, as_of), F.col("data_inicio_norm"), F.col("data_fim_norm"))
+    dates = history_date(), history_date()
+    history = source.history_facets() if stored else coverage.facet_values(source.historical_lots(), *dates)
     both = current.withColumn("source", F.lit("current")).unionByName(history.withColumn("source", F.lit("history")))
     return both.select("source", "facet", "facet_value")
 
 
 def history_coverage(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Tell how much of the past catalog has a known result."""
-    return coverage.history_coverage(_past_lots(spark, data_dir, stored))
+    if stored:
+        return Warehouse(spark, data_dir).history_coverage()
+    return coverage.history_coverage(_past_lots(spark, data_dir))
 
 
 def metadata_coverage(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
@@ -189,15 +208,13 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _open_lots(
-    spark: SparkSession, folder: str, stored: bool, as_of: datetime.date, filters: CurrentFilters = CurrentFilters()
+    source: Warehouse | Derived, as_of: datetime.date, filters: CurrentFilters = CurrentFilters()
 ) -> DataFrame:
     """The open lots, less those that ``filters`` can rule out before they are read or labelled."""
-    if stored:
-        return open_lots(Warehouse(spark, folder).months("current_lots", as_of, filters.end), as_of)
-    return Derived(spark, folder).open_lots(as_of, filters.printed())
+    if isinstance(source, Warehouse):
+        return open_lots(source.months("current_lots", as_of, filters.end), as_of)
+    return source.open_lots(as_of, filters.printed())
 
 
-def _past_lots(spark: SparkSession, folder: str, stored: bool, filters: HistoryFilters = HistoryFilters()) -> DataFrame:
-    if stored:
-        return Warehouse(spark, folder).months("historical_lots", filters.start, filters.end)
-    return Derived(spark, folder).historical_lots()
+def _past_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Derived(spark, data_dir).historical_lots()

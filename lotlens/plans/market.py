@@ -1,4 +1,4 @@
-"""Questions about the market, answered straight from a data folder without a stored warehouse."""
+"""Questions about the market, answered straight from a data folder or, with ``stored``, from a warehouse."""
 
 from collections.abc import Sequence
 
@@ -14,19 +14,20 @@ from lotlens.scale.concurrent import run_together
 from lotlens.scale.scratch import stage
 from lotlens.sources.inputs import Inputs
 from lotlens.sources.literals import literal_table
+from lotlens.warehouse import Warehouse
 
 OVERALL = "all"
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
-def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_summary(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """One row of headline figures on current lots, past bids and the period covered."""
-    return coverage.market_summary(_headline_figures(Derived(spark, data_dir)))
+    return coverage.market_summary(_headline_figures(spark, data_dir, stored))
 
 
-def universe(spark: SparkSession, data_dir: str) -> DataFrame:
+def universe(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """One row on how much of the market the collected data covers."""
-    return coverage.universe(_headline_figures(Derived(spark, data_dir)))
+    return coverage.universe(_headline_figures(spark, data_dir, stored))
 
 
 def premium_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,10 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str, precision: int
     )
 
 
-def _headline_figures(data: Derived) -> DataFrame:
+def _headline_figures(spark: SparkSession, folder: str, stored: bool) -> DataFrame:
+    if stored:
+        return Warehouse(spark, folder)["figures"]
+    data = Derived(spark, folder)
     sides = {
         "present": lambda: stage(data.current_lots().select(*coverage.OFFER_COLUMNS)),
         "past": data.sales_and_historical_lots,

@@ -1,7 +1,10 @@
-"""Jobs that build the warehouse's tables, one at a time or all together, and export tables."""
+"""Jobs that build the warehouse's tables, one at a time or all together, refresh them, and export tables.
+
+Each job that writes to a warehouse publishes one new version of it, or none if it fails.
+"""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,34 +14,42 @@ from lotlens.functions.text import non_empty
 from lotlens.operators import auction_files, warehouse_tables
 from lotlens.operators.buyers import PROFILED, buyer_profiles
 from lotlens.operators.classification import FEATURES
-from lotlens.operators.listings import BASE_URL, MATCH_KEYS, adopt_feed
+from lotlens.operators.listings import BASE_URL
 from lotlens.plans.derived import Derived
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.api_responses import periods
-from lotlens.sources.inputs import Inputs, read_any_table
+from lotlens.sources.inputs import FileNames, Inputs
 from lotlens.sources.outputs import FORMATS, Outputs
-from lotlens.warehouse import AS_OF, Warehouse, WarehouseTables
+from lotlens.sources.result_payloads import first_mentions, published_files
+from lotlens.sources.table_set import TableSet, next_version
+from lotlens.warehouse import AS_OF, Warehouse
+from lotlens.warehouse_updates import (
+    INDEXES,
+    SOURCES,
+    apply_batch,
+    catalog_rows,
+    index_history,
+    lot_changes,
+    store_table,
+)
 
 
 def build_lances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``lances``: winning bids with auction, place, date, premium and labels."""
-    with temporary_staging(spark):
-        lances = WarehouseTables(spark, out_dir).write("lances", Derived(spark, data_dir).lances())
-        auction = ["result_file_id", "auction_key", "auction_date", "uf", "cidade", "co_leilao"]
-        bid = [BUYER, "lote", "contrato", "descricao", "lance", "total", "valor_minimo", "peso_g"]
-        metrics = ["premium_vs_minimo", "ratio", "lance_por_g", "total_por_g"]
-        return lances.select("row_no", *auction, *bid, *metrics, *FEATURES)
+    lances = _replace_table(spark, out_dir, "lances", Derived(spark, data_dir).lances, outdated=SOURCES)
+    auction = ["result_file_id", "auction_key", "auction_date", "uf", "cidade", "co_leilao"]
+    bid = [BUYER, "lote", "contrato", "descricao", "lance", "total", "valor_minimo", "peso_g"]
+    metrics = ["premium_vs_minimo", "ratio", "lance_por_g", "total_por_g"]
+    return lances.select("row_no", *auction, *bid, *metrics, *FEATURES)
 
 
 def build_historical_lots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``historical_lots``: each past lot's latest version, labels and sale status."""
-    with temporary_staging(spark):
-        lots = WarehouseTables(spark, out_dir).write("historical_lots", Derived(spark, data_dir).historical_lots())
-        lot = ["auction_key", "lote", *LOT_VALUES, "uf", "cidade", "co_leilao", "catalog_date", *FEATURES]
-        outcome = [*warehouse_tables.SALE_COLUMNS, "sold", "auction_has_results", "sale_status"]
-        return lots.select("row_no", "bid_row_no", *lot, *outcome)
+    build = Derived(spark, data_dir).historical_lots
+    lots = _replace_table(spark, out_dir, "historical_lots", build, outdated=SOURCES + INDEXES)
+    return lots.select(*warehouse_tables.HISTORY_COLUMNS)
 
 
 def build_current_lots(
@@ -51,33 +62,22 @@ def build_current_lots(
 ) -> DataFrame:
     """Build the table ``current_lots``: active catalogs' rows with place, dates, links and labels.
 
-    ``discover_keys`` finds the listings' lot and contract columns by their values, for when the website
-    has changed its layout. ``file_map`` is the path of a stored lot-to-file map, which can also place
-    the files that no listing names any longer.
+    ``discover_keys`` and ``file_map`` are those of ``Derived``.
     """
-    with temporary_staging(spark):
-        data, keys = Derived(spark, data_dir), MATCH_KEYS
-        if discover_keys:
-            feed = adopt_feed(data.as_stored("listings"), data["current_catalog"])
-            # Snapshots have keys of their own, so they still count if the flat listings have none.
-            usable = feed.listings if feed.match_keys else feed.listings.limit(0)
-            data, keys = Derived(spark, data_dir, {"listings": usable}), feed.match_keys or keys
-        stored_map = read_any_table(spark, file_map) if file_map else None
-        placed = data.placed(data.labelled_catalog(), base_url, keys, stored_map)
-        lots = WarehouseTables(spark, out_dir).write("current_lots", placed)
-        place = ["uf", "cidade", "codigo_cidade", "data_inicio_norm", "data_fim_norm"]
-        listing = ["listing_lote_id", "listing_catalogo_url", "listing_url_imagem_frente"]
-        return lots.select("row_no", "lote", *LOT_VALUES, *place, *listing, *FEATURES, "minimo_por_g")
+    data = Derived(spark, data_dir, discover_keys=discover_keys, file_map=file_map)
+    lots = _replace_table(spark, out_dir, "current_lots", partial(data.current_lots, base_url))
+    place = ["uf", "cidade", "codigo_cidade", "data_inicio_norm", "data_fim_norm"]
+    listing = ["listing_lote_id", "listing_catalogo_url", "listing_url_imagem_frente"]
+    return lots.select("row_no", "lote", *LOT_VALUES, *place, *listing, *FEATURES, "minimo_por_g")
 
 
 def build_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table ``buyers``: spending, premiums paid, states, favourite goods and active period."""
-    with temporary_staging(spark):
-        lances = stage(Derived(spark, data_dir).lances().select(*PROFILED))
-        buyers = WarehouseTables(spark, out_dir).write("buyers", buyer_profiles(lances))
-        spending = ["lotes", "lance_total", "total_com_tarifa", "lance_medio", "premium_medio", "ratio_medio"]
-        habits = ["estados", "tipos", "materiais", "teores", "primeira_data", "ultima_data"]
-        return buyers.select(BUYER, *spending, "total_por_g_mediano", *habits, "share")
+    data = Derived(spark, data_dir)
+    buyers = _replace_table(spark, out_dir, "buyers", lambda: buyer_profiles(stage(data.lances().select(*PROFILED))))
+    spending = ["lotes", "lance_total", "total_com_tarifa", "lance_medio", "premium_medio", "ratio_medio"]
+    habits = ["estados", "tipos", "materiais", "teores", "primeira_data", "ultima_data"]
+    return buyers.select(BUYER, *spending, "total_por_g_mediano", *habits, "share")
 
 
 def build_warehouse(
@@ -87,16 +87,39 @@ def build_warehouse(
     export_dir: str | None = None,
     as_of: datetime.date = AS_OF,
     base_url: str = BASE_URL,
+    discover_keys: bool = False,
+    file_map: str | None = None,
+    file_names: FileNames | None = None,
 ) -> DataFrame:
-    """Rebuild the warehouse in ``out_dir``, export its views as CSV, and count the rows of every object."""
+    """Rebuild the warehouse in ``out_dir``, export its views as CSV, and count the rows of every object.
+
+    A folder in an older layout is loaded by giving each input's ``file_names`` in order of preference,
+    and ``discover_keys`` and ``file_map`` as ``Derived`` takes them.
+    """
     with temporary_staging(spark):
         outputs = Outputs(spark, out_dir)
-        store_warehouse(Derived(spark, data_dir), outputs.folder, base_url)
-        warehouse = Warehouse(spark, outputs.folder, as_of)
+        data = Derived(spark, data_dir, file_names=file_names, discover_keys=discover_keys, file_map=file_map)
+        warehouse = Warehouse(spark, store_warehouse(data, outputs.folder, base_url), as_of)
         warehouse.export(export_dir or outputs.path("exports"))
         return warehouse.contents()
 
 
+def refresh_warehouse(
+    spark: SparkSession, warehouse_dir: str, batch_dir: str, file_names: FileNames | None = None
+) -> DataFrame:
+    """Take late catalogs, bids and file indexes into a warehouse, and show what that did to each past lot.
+
+    ``batch_dir`` is a data folder whose row numbers continue those received before. Only the months
+    that change are rewritten, and applying a batch again changes nothing.
+    """
+    before = TableSet(spark, warehouse_dir)
+    with temporary_staging(spark), next_version(spark, before.pointer) as draft:
+        apply_batch(draft, Inputs(spark, batch_dir, file_names=file_names))
+    key = [*warehouse_tables.AUCTION_LOT, "bid_row_no"]
+    state = ["row_no", "catalog_date", "auction_date", "uf", "valor_minimo", "lance", "sale_status", "buyer_share"]
+    return lot_changes(before, draft).select(*key, "outcome", *state)
+
+
 def export_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, formats: Sequence[str] = tuple(FORMATS)
 ) -> DataFrame:
@@ -118,30 +141,46 @@ def export_tables(
     return both.withColumns({name: non_empty(name) for name in ("lote", "descricao", "data_fim")})
 
 
-def store_warehouse(data: Derived, folder: str, base_url: str = BASE_URL) -> None:
-    """Replace the seven tables. Past lots and buyers are built from the stored bids."""
-    outputs = WarehouseTables(data.spark, folder)
+def store_warehouse(data: Derived, folder: str, base_url: str = BASE_URL) -> str:
+    """Replace the seven tables, their indexes and their sources in one step, and return the new version's path.
 
-    def store_past() -> None:
-        index = stage(data.result_index())
-        files = stage(auction_files.auction_files(data.parsed_file_names(), data["download_log"], index))
-        lances = outputs.write("lances", warehouse_tables.build_lances(data.spread("winning_bids"), files))
-        outputs.write_all(
-            {
-                "historical_lots": lambda: warehouse_tables.build_historical_lots(data["catalog_lots"], lances, files),
-                "buyers": lambda: buyer_profiles(lances),
-                "result_files": auction_files.merge_file_indexes(data["download_log"], index),
-            }
-        )
-
-    def store_present() -> None:
-        outputs.write_all(
-            {
-                "current_lots": data.current_lots(base_url),
-                "history_periods": periods(data["api_responses"]),
-                "history_files": data["file_manifest"],
+    Past lots and buyers are built from the stored bids.
+    """
+    with temporary_staging(data.spark), next_version(data.spark, folder) as draft:
+        store = partial(store_table, draft)
+
+        def store_lots(lances: DataFrame, files: DataFrame) -> None:
+            store("historical_lots", warehouse_tables.build_historical_lots(data["catalog_lots"], lances, files))
+            index_history(draft)
+
+        def store_past() -> None:
+            log = data["download_log"]
+            index = first_mentions(store("published_files", published_files(data.spread("result_payloads"))))
+            files = store("auction_files", auction_files.auction_files(data.parsed_file_names(), log, index))
+            lances = store("lances", warehouse_tables.build_lances(data.spread("winning_bids"), files))
+            following = {
+                "historical_lots": partial(store_lots, lances, files),
+                "buyers": lambda: store("buyers", buyer_profiles(lances)),
+                "result_files": lambda: store("result_files", auction_files.merge_file_indexes(log, index)),
             }
-        )
-
-    with temporary_staging(data.spark):
-        run_together(data.spark, {"past": store_past, "present": store_present})
+            run_together(data.spark, following)
+
+        independent = {
+            "past": store_past,
+            "current_lots": lambda: store("current_lots", data.current_lots(base_url)),
+            "history_periods": lambda: store("history_periods", periods(data["api_responses"])),
+            "history_files": lambda: store("history_files", data["file_manifest"]),
+            "catalog_rows": lambda: store("catalog_rows", catalog_rows(data["catalog_lots"])),
+            "download_log": lambda: store("download_log", data["download_log"]),
+        }
+        run_together(data.spark, independent)
+    return draft.pointer
+
+
+def _replace_table(
+    spark: SparkSession, folder: str | None, name: str, build: Callable[[], DataFrame], outdated: Sequence[str] = ()
+) -> DataFrame:
+    """Publish a version with one table built anew, and without the ``outdated`` ones that no longer describe it."""
+    with temporary_staging(spark), next_version(spark, Outputs(spark, folder).folder) as draft:
+        draft.leave_out(*outdated)
+        return store_table(draft, name, build())

@@ -2,21 +2,22 @@
 
 import datetime
 import re
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.dates import month_of
 from lotlens.functions.text import all_of
-from lotlens.operators import buyers, coverage, market
+from lotlens.operators import buyers, coverage, history_summaries, market, trigrams
+from lotlens.operators.browsing import HistoryFilters, search_pattern
 from lotlens.operators.screening import within
 from lotlens.operators.warehouse_tables import current_opportunities, history_date
+from lotlens.scale.concurrent import Once
 from lotlens.scale.ordering import sort_order
 from lotlens.scale.scratch import stage
 from lotlens.sources.outputs import Outputs, row_counts
+from lotlens.sources.table_set import MONTH, TableSet
 
 # The day against which lots count as open unless another is given. No job reads the clock for it,
 # so a rerun gives the same rows.
@@ -24,45 +25,47 @@ AS_OF = datetime.date(2026, 5, 22)
 
 TABLES = ("lances", "historical_lots", "current_lots", "buyers", "history_periods", "history_files", "result_files")
 
-# The large tables have a folder for each month of these dates.
-_DATES = {
-    "lances": lambda: F.col("auction_date"),
-    "historical_lots": history_date,
-    "current_lots": lambda: F.col("data_fim_norm"),
-}
-
-
-class WarehouseTables(Outputs):
-    """Stores the warehouse's tables, the large ones by ``month``."""
-
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        if name not in _DATES:
-            return super().write(name, rows, partition_by)
-        # Each task then writes to few folders, and Spark still splits a large month between tasks.
-        by_month = rows.withColumn("month", month_of(_DATES[name]())).hint("rebalance", "month")
-        return super().write(name, by_month, ["month", *partition_by])
-
 
 class Warehouse:
-    """``warehouse[name]`` is a table or a view. A view is worked out when it is first asked for."""
+    """``warehouse[name]`` is a table or a view. A view is worked out when it is first asked for.
+
+    All come from the version that was the newest on opening, whatever is published meanwhile.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime.date = AS_OF):
         self.spark = spark
         self.as_of = as_of
-        self._stored = Outputs(spark, folder)
-        self._opened: dict[str, DataFrame] = {}
+        self.tables = TableSet(spark, folder)
+        self._opened = Once(self._open)
         self._exported: dict[str, DataFrame] = {}
-        self._locks = {name: threading.Lock() for name in (*TABLES, *_SUMMARIES, *VIEWS)}
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._opened:
-                self._opened[name] = self._open(name)
-            return self._opened[name]
+        return self._opened[name]
 
     def months(self, table: str, start: datetime.date | None = None, end: datetime.date | None = None) -> DataFrame:
         """A large table, read only for the months from that of ``start`` to that of ``end``."""
-        return self[table].where(all_of(within("month", *(day and day.isoformat()[:7] for day in (start, end)))))
+        return self[table].where(_in_months(start, end))
+
+    def history_candidates(self, filters: HistoryFilters) -> DataFrame:
+        """The past lots in the months and files that can hold a match. ``filters`` are still to be applied."""
+        wanted = trigrams.required_trigrams(search_pattern(filters.text))
+        period = _in_months(filters.start, filters.end)
+        if not wanted or "history_trigrams" not in self.tables:
+            return self["historical_lots"].where(period)
+        files = trigrams.candidate_files(self.tables.read("history_trigrams").where(period), wanted)
+        lots = self.tables.read("historical_lots", located=True)
+        return lots.where(period & F.col("file").isin(files)).drop("file", "file_row")
+
+    def history_coverage(self) -> DataFrame:
+        """From the monthly summaries. Only past lots that were built on their own have none, and are scanned."""
+        if "monthly_coverage" not in self.tables:
+            return coverage.history_coverage(self["historical_lots"])
+        return history_summaries.merged_coverage(self.tables.read("monthly_coverage"))
+
+    def history_facets(self) -> DataFrame:
+        if "monthly_facets" not in self.tables:
+            return coverage.facet_values(self["historical_lots"], history_date(), history_date())
+        return coverage.merged_facets(self.tables.read("monthly_facets"))
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Answer SQL over the tables and views; ``:name`` in the query takes the parameter of that name."""
@@ -84,13 +87,17 @@ class Warehouse:
 
     def _open(self, name: str) -> DataFrame:
         if name in TABLES:
-            return self._stored.read(name)
+            return self.tables.read(name)
         return VIEWS[name](self) if name in VIEWS else stage(_SUMMARIES[name](self))
 
 
 Definition = Callable[[Warehouse], DataFrame]
 
 
+def _in_months(start: datetime.date | None, end: datetime.date | None) -> Column:
+    return all_of(within(MONTH, *(day and day.isoformat()[:7] for day in (start, end))))
+
+
 def _one_dimension(summary: str, dimension: str, order: str, label: str = "segment") -> Definition:
     def view(db: Warehouse) -> DataFrame:
         rows = db[summary].where(F.col("dimension") == dimension).drop("dimension")
