@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlens.operators.browsing import CurrentFilters
-from lotlens.plans import buyers, dashboard
+from lotlens.plans import bidding, buyers, dashboard, market
 from lotlens.schemas import BUYER
 from lotlens.sources.outputs import Outputs
 from tests.helpers import assert_same_rows, executed_plan, settings, specified, tuples
@@ -45,7 +45,16 @@ def test_the_panels_hold_the_rows_of_the_single_queries(built, folder):
 
 
 @pytest.mark.parametrize(
-    "job", [dashboard.current_opportunities, dashboard.search_history, dashboard.metadata_coverage, buyers.buyer_detail]
+    "job",
+    [
+        dashboard.current_opportunities,
+        dashboard.search_history,
+        dashboard.metadata_coverage,
+        buyers.buyer_detail,
+        market.market_summary,
+        market.universe,
+        bidding.plan_bids,
+    ],
 )
 def test_the_stored_route_gives_the_rows_of_the_raw_one(spark, built, folder, job):
     assert_same_rows(job(spark, str(built[0]), stored=True), specified(job.__name__, folder))

@@ -49,9 +49,12 @@ def test_jobs_match_their_sql_on_nulls_and_repeats(spark, test_data):
         "buyer_concentration",
         "comparable_sales",
         "expected_bid_backtest",
+        "listing_price_history",
         "market_summary",
         "opportunity_report",
+        "plan_bids",
         "premium_by_segment",
+        "profile_snapshot_fields",
         "relisted_contracts",
     ],
 )
