@@ -1,17 +1,21 @@
 """Input tables as streams."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens import filesystem
+from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import INPUTS
-from lotlens.sources.inputs import Inputs
+from lotlens.sources.inputs import SOURCE_FILE, Inputs
 
 REPLAY_BATCHES = 3
 
+_RESTART = re.compile(r"restart-\d+")
+
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, read with the declared schema of ``table``."""
@@ -19,19 +23,24 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(INPUTS[table]).load(str(folder), "parquet", **batch_size)
 
 
-def replay(inputs: Inputs, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to fill the live table in ``folder``.
+def replay(
+    inputs: Inputs, tables: Sequence[str], folder: str, batches: int = REPLAY_BATCHES
+) -> tuple[list[DataFrame], str]:
+    """Stored tables as streams of about ``batches`` batches, and the folder of the live table that they fill.
 
-    Spark streams whole files, so a table that starts with too few of them is streamed from a copy
-    in smaller files, which every later run tops up. Either way the source stays the same for the
-    life of the checkpoint, and each row arrives once however the table grows.
+    Spark knows a streamed file only by its name, so it would count a rewritten table twice. The streams
+    therefore read a landed copy to which every run adds just the rows that are new, however they are laid
+    out in files. A stream cannot take a row back, so if a table has lost any, the live table starts afresh
+    in the subfolder ``restart-<number>``.
     """
-    spark, source, landing = inputs.spark, inputs.parquet_path(table), f"{folder}/landing/{table}"
-    files = inputs[table].inputFiles()
-    in_place = filesystem.exists(spark, source) and len(files) >= max(batches, 2)
-    if filesystem.exists(spark, landing) or not (in_place or filesystem.exists(spark, checkpoint_of(folder))):
-        source, files = f"{landing}/*", _topped_up(landing, inputs[table], batches).inputFiles()
-    return arrivals(spark, source, table, math.ceil(len(files) / batches))
+    restarts = [name for name in filesystem.children(inputs.spark, folder) if _RESTART.fullmatch(name)]
+    stored = {table: inputs.with_source_file(table) for table in tables}
+    for live in ("/".join([folder, *restarts[-1:]]), f"{folder}/restart-{len(restarts) + 1:06d}"):
+        landings = {table: _Landing(inputs.spark, f"{live}/landing/{table}", table) for table in tables}
+        with temporary_staging(inputs.spark):
+            if all(landings[table].top_up(stored[table], batches) for table in tables):
+                return [landing.stream(batches) for landing in landings.values()], live
+    raise FileExistsError(f"Another run is filling {live}")
 
 
 def checkpoint_of(folder: str) -> str:
@@ -50,13 +59,47 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sightings.where(F.col("_is_new")).select(stream.columns)
 
 
-def _topped_up(landing: str, rows: DataFrame, files: int) -> DataFrame:
-    """Add the rows that ``landing`` lacks as one more numbered delivery. An unfinished one is written anew."""
-    spark = rows.sparkSession
-    delivered = [f"{landing}/{name}" for name in filesystem.complete_datasets(spark, landing)]
-    unseen = rows.exceptAll(spark.read.schema(rows.schema).parquet(*delivered)) if delivered else rows
-    count = unseen.count()
-    if count or not delivered:
-        delivered.append(f"{landing}/{len(delivered):06d}")
-        unseen.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(delivered[-1], "overwrite")
-    return spark.read.schema(rows.schema).parquet(*delivered)
+class _Landing:
+    """A table's rows in numbered deliveries, with a note of the source files that they cover."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: str):
+        self._spark = spark
+        self._folder = folder
+        self._table = table
+        self._deliveries = filesystem.complete_datasets(spark, folder)
+
+    def top_up(self, rows: DataFrame, files: int) -> bool:
+        """Deliver those of ``rows`` that have not landed, in about that many files. False if landed rows are gone."""
+        present = stage(rows.select(SOURCE_FILE).distinct())
+        unseen = self._unseen(rows, present) if self._deliveries else rows.drop(SOURCE_FILE)
+        if unseen is None:
+            return False
+        count = unseen.count()
+        # An unfinished delivery is written anew. One that lacks its note is reconciled row by row next time.
+        if count or not self._deliveries:
+            self._deliveries.append(f"{len(self._deliveries):06d}")
+            writer = unseen.write.option("maxRecordsPerFile", math.ceil(count / files))
+            writer.parquet(f"{self._folder}/{self._deliveries[-1]}", "overwrite")
+        present.write.parquet(self._last_note(), "overwrite")
+        return True
+
+    def stream(self, batches: int) -> DataFrame:
+        newest = self._landed(self._deliveries[-1:]).inputFiles()
+        return arrivals(self._spark, f"{self._folder}/*", self._table, math.ceil(len(newest) / batches))
+
+    def _unseen(self, rows: DataFrame, present: DataFrame) -> DataFrame | None:
+        """While every covered file is known to be unchanged, only the added ones are read."""
+        if filesystem.is_complete(self._spark, self._last_note()):
+            covered = self._spark.read.schema(present.schema).parquet(self._last_note())
+            # Spark's driver holds the list of a table's files anyway.
+            before, now = (set(files.toArrow()[SOURCE_FILE].to_pylist()) for files in (covered, present))
+            if before <= now and None not in now:
+                return rows.where(F.col(SOURCE_FILE).isin(now - before)).drop(SOURCE_FILE)
+        stored, landed = rows.drop(SOURCE_FILE), self._landed(self._deliveries)
+        return stage(stored.exceptAll(landed)) if landed.exceptAll(stored).isEmpty() else None
+
+    def _landed(self, deliveries: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(INPUTS[self._table]).parquet(*[f"{self._folder}/{name}" for name in deliveries])
+
+    def _last_note(self) -> str:
+        return f"{self._folder}-sources/{self._deliveries[-1]}"

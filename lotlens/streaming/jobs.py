@@ -1,10 +1,14 @@
 """Jobs that fill a live table by replaying a data folder's tables as streams.
 
 Started again with the same ``out_dir``, a job goes on from where it stopped and takes in what its
-tables have gained. ``state_partitions`` defaults to the session's shuffle partitions. The first run
-fixes it for good, so choose it for the size that the table will reach.
+tables have gained, whether they were appended to or rewritten. ``state_partitions`` defaults to the
+session's shuffle partitions. The first run fixes it for good, so choose it for the size that the table
+will reach.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.session import with_settings
@@ -23,7 +27,7 @@ def stream_result_pages(
 ) -> DataFrame:
     """Extract winning bids while report pages land in any order, correcting them when a late page arrives."""
     run = _Replay(spark, data_dir, out_dir, "result_bids", batches, state_partitions)
-    return live_tables.result_bids(run.stream("document_pages"), run.folder).catch_up()
+    return run.fill(live_tables.result_bids, "document_pages")
 
 
 def stream_latest_lots(
@@ -35,7 +39,7 @@ def stream_latest_lots(
 ) -> DataFrame:
     """Keep the newest version of every lot current while catalog rows arrive."""
     run = _Replay(spark, data_dir, out_dir, "latest_lots", batches, state_partitions)
-    return live_tables.latest_lots(run.stream("catalog_lots"), run.folder).catch_up()
+    return run.fill(live_tables.latest_lots, "catalog_lots")
 
 
 def stream_buyer_totals(
@@ -47,7 +51,7 @@ def stream_buyer_totals(
 ) -> DataFrame:
     """Keep each buyer's running totals while bids arrive, counting a republished bid only once."""
     run = _Replay(spark, data_dir, out_dir, "buyer_totals", batches, state_partitions)
-    return live_tables.buyer_totals(run.stream("winning_bids"), run.folder).catch_up()
+    return run.fill(live_tables.buyer_totals, "winning_bids")
 
 
 def stream_sale_status(
@@ -59,7 +63,7 @@ def stream_sale_status(
 ) -> DataFrame:
     """Keep every lot's sale status current from two streams, catalogs and results."""
     run = _Replay(spark, data_dir, out_dir, "sale_status", batches, state_partitions)
-    return live_tables.sale_status(run.stream("catalog_lots"), run.stream("winning_bids"), run.folder).catch_up()
+    return run.fill(live_tables.sale_status, "catalog_lots", "winning_bids")
 
 
 def stream_bargain_alerts(
@@ -71,8 +75,7 @@ def stream_bargain_alerts(
 ) -> DataFrame:
     """Raise an alert, once, when a listing appears far below what gold of its purity has sold for."""
     run = _Replay(spark, data_dir, out_dir, "bargain_alerts", batches, state_partitions)
-    past_bids = run.inputs.spread("winning_bids")
-    return live_tables.bargain_alerts(run.stream("listings"), past_bids, run.folder).catch_up()
+    return run.fill(partial(live_tables.bargain_alerts, winning_bids=run.inputs.spread("winning_bids")), "listings")
 
 
 def stream_listing_activity(
@@ -84,7 +87,7 @@ def stream_listing_activity(
 ) -> DataFrame:
     """Watch a running crawl: listings, offered value and unreadable prices per state and six-hour window."""
     run = _Replay(spark, data_dir, out_dir, "listing_activity", batches, state_partitions)
-    return live_tables.listing_activity(run.stream("listings"), run.folder).catch_up()
+    return run.fill(live_tables.listing_activity, "listings")
 
 
 class _Replay:
@@ -92,9 +95,10 @@ class _Replay:
         self, spark: SparkSession, data_dir: str, out_dir: str | None, name: str, batches: int, partitions: int | None
     ):
         session = with_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}) if partitions else spark
-        self.folder = Outputs(spark, out_dir).path(name)
+        self._folder = Outputs(spark, out_dir).path(name)
         self.inputs = Inputs(session, data_dir)
         self._batches = batches
 
-    def stream(self, table: str) -> DataFrame:
-        return replay(self.inputs, table, self.folder, self._batches)
+    def fill(self, live_table: Callable[..., live_tables.LiveTable], *tables: str) -> DataFrame:
+        streams, folder = replay(self.inputs, tables, self._folder, self._batches)
+        return live_table(*streams, folder=folder).catch_up()

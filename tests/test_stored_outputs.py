@@ -1,6 +1,7 @@
 """What the jobs store beside the result that they return."""
 
 import shutil
+import uuid
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -24,6 +25,15 @@ def stored(spark, tmp_path):
     return Outputs(spark, tmp_path / "out")
 
 
+def rewrite(table, rows, files):
+    """Replace a table's files by that many new ones."""
+    table.mkdir(exist_ok=True)
+    for old in table.iterdir():
+        old.unlink()
+    for part in range(files):
+        pq.write_table(rows[part::files], table / f"{uuid.uuid4()}.parquet")
+
+
 def test_parsed_lots_are_stored_with_file_name_block_text_and_flags(spark, folder, stored):
     documents.parse_catalogs(spark, folder, stored.folder)
     lots = stored.read("catalog_lots")
@@ -118,14 +128,18 @@ def test_state_partitions_follow_the_parameter_or_else_the_session(spark, folder
     ],
 )
 def test_a_resumed_replay_takes_in_what_its_table_has_gained(spark, test_data, stored, tmp_path, job, growing):
+    """A quarter of the rows arrives in each of three files; then the whole table is written anew."""
     source = test_data / "sf0.01"
     if "winning_bids" not in growing:
         shutil.copy(source / "winning_bids.parquet", tmp_path)
-    for part in range(3):
+    for part in range(4):
         for name in growing:
-            rows = pq.read_table(source / f"{name}.parquet")
-            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(rows[part::3], tmp_path / f"{name}.parquet" / f"{part}.parquet")
+            rows, table = pq.read_table(source / f"{name}.parquet"), tmp_path / f"{name}.parquet"
+            table.mkdir(exist_ok=True)
+            if part < 3:
+                pq.write_table(rows[part::4], table / f"{part}.parquet")
+            else:
+                rewrite(table, rows, files=3)
         live = job(spark, str(tmp_path), stored.folder, batches=1, state_partitions=2)
         assert_same_rows(live, specified(job.__name__, tmp_path))
 
@@ -140,8 +154,11 @@ def test_a_table_that_appears_later_is_taken_in_despite_a_stopped_delivery(spark
     assert_same_rows(windows, specified("stream_listing_activity", folder))
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, folder, stored, tmp_path):
-    spark.read.parquet(f"{folder}/listings.parquet").repartition(6).write.parquet(str(tmp_path / "listings.parquet"))
-    windows = jobs.stream_listing_activity(spark, str(tmp_path), stored.folder)
-    assert_same_rows(windows, specified("stream_listing_activity", folder))
-    assert not (tmp_path / "out" / "listing_activity" / "landing").exists()
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_rewritten_table_is_neither_doubled_nor_keeps_lost_rows(spark, folder, stored, tmp_path, files):
+    rows = pq.read_table(f"{folder}/listings.parquet")
+    for version, restarts in [(rows, 0), (rows, 0), (rows[5:], 1), (rows, 1)]:
+        rewrite(tmp_path / "listings.parquet", version, files)
+        windows = jobs.stream_listing_activity(spark, str(tmp_path), stored.folder, batches=1, state_partitions=1)
+        assert_same_rows(windows, specified("stream_listing_activity", tmp_path))
+        assert len(list((tmp_path / "out" / "listing_activity").glob("restart-*"))) == restarts
