@@ -9,16 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotlens import filesystem
-from lotlens.functions.text import any_of
 from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import first_per_key
 
-_PART = re.compile(r"(\d+)-(changes|snapshot)")
+_PART = re.compile(r"(\d+)-(changes|merged|snapshot)")
 
-# Rows are stored in the order of a hash bucket of their first key, in short pages that a scan can skip.
-_BUCKETS = 1 << 14
-_PAGE_ROWS = 1000
-_BUCKET_RANGES = 128
+# Rows are stored in the order of a hash of their first key, in short pages that a scan can skip. A Bloom
+# filter skips whole row groups, and errs so seldom that it still does when asked for thousands of new keys.
+_LAYOUT = {
+    "parquet.page.row.count.limit": 1000,
+    "parquet.bloom.filter.enabled#_hash": True,
+    "parquet.bloom.filter.fpp#_hash": 1e-6,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#_hash": 10,
+    "parquet.bloom.filter.max.bytes": 8 << 20,
+}
+_HASH_RANGES = 128
+_MAX_SOUGHT_KEYS = 10_000
+
+# The whole table is written anew only once the changes have this share of its size.
+_SNAPSHOT_SHARE = 0.25
 
 
 class KeyedTable:
@@ -26,8 +36,9 @@ class KeyedTable:
 
     A version counts only once Spark has finished writing it, and writing it again replaces it. So a
     stop never shows half a change, and a retry never doubles one. After ``compact_after`` sets of
-    changes the table is written as a snapshot. Folders older than that are no longer read; those that
-    this object wrote itself are removed at the snapshot after, when their readers are long done.
+    changes these are merged into one, or with the table into a snapshot if they have grown large. The
+    folders so replaced are no longer read; those that this object wrote itself are removed at the
+    compaction after, when their readers are long done.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 20):
@@ -45,8 +56,8 @@ class KeyedTable:
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was at the version ``through``.
 
-        ``among`` has the first key column and perhaps others, and is read twice. Only the buckets that
-        its rows touch are scanned, and only the rows that match one of them are returned.
+        ``among`` has the first key column and perhaps others, and is read twice. Only the rows that
+        match one of its rows are returned, and unless it has very many keys only their pages are scanned.
         """
         parts = self._live_parts(through)
         if not parts:
@@ -62,60 +73,80 @@ class KeyedTable:
         written = self._write(changes, version, "changes")
         live = self._live_parts(version)
         if len(live) > self._compact_after:
-            clustered = self._newest_rows(live).repartitionByRange(self._bucket(), *self.keys)
-            self._write(clustered.withColumn("_deleted", F.lit(False)), version, "snapshot")
-            for outdated in [part for part in self._own_parts if part < live[0]]:
+            self._compact(live, version)
+            for outdated in [part for part in self._own_parts if _version(part) < version and part not in live]:
                 self._own_parts.pop(outdated).remove()
         return self._newest_rows([written])
 
+    def _compact(self, live: Sequence[str], version: int) -> None:
+        table_bytes, *change_bytes = (filesystem.size(self.spark, f"{self.path}/{part}") for part in live)
+        if sum(change_bytes) >= table_bytes * _SNAPSHOT_SHARE:
+            kind, rows = "snapshot", self._newest_rows(live).withColumn("_deleted", F.lit(False))
+        elif len(live) > 2:
+            kind, rows = "merged", first_per_key(self._scan(live[1:]), self.keys, [F.desc("_version")])
+        else:
+            return
+        self._write(rows.repartitionByRange(self._hash(), *self.keys), version, kind)
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        versioned = rows.withColumns({"_version": F.lit(version).cast("long"), "_bucket": self._bucket()})
+        versioned = rows.withColumns({"_version": F.lit(version).cast("long"), "_hash": self._hash()})
         part = f"{version:012d}-{kind}"
         folder = f"{self.path}/{part}"
         if not filesystem.exists(self.spark, folder):
             self._own_parts[part] = filesystem.OwnFolder(self.spark, folder)
-        writer = versioned.sortWithinPartitions("_bucket").write.option("parquet.page.row.count.limit", _PAGE_ROWS)
-        writer.parquet(folder, mode="overwrite")
+        versioned.sortWithinPartitions("_hash").write.options(**_LAYOUT).parquet(folder, mode="overwrite")
         self._schema = versioned.schema
         return part
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self.keys[0]), _BUCKETS)
+    def _hash(self) -> Column:
+        return F.xxhash64(self.keys[0])
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        return self.spark.read.load([f"{self.path}/{part}" for part in parts], "parquet", self._schema)
 
     def _newest_rows(self, parts: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         """Only the changes are sorted by version. The first part, usually the largest, just loses their keys."""
-        touched = [] if among is None else [bucket for (bucket,) in among.select(self._bucket()).distinct().collect()]
+        sought = None if among is None else _holding(among.select(self._hash()).distinct())
 
         def scan(some: Sequence[str]) -> DataFrame:
-            stored = self.spark.read.load([f"{self.path}/{part}" for part in some], "parquet", self._schema)
             if among is None:
-                return stored
-            return lookup(stored.where(_around(touched)), among, among.columns, "left_semi")
+                return self._scan(some)
+            return lookup(self._scan(some).where(sought), among, among.columns, "left_semi")
 
         rows = scan(parts[:1])
         if len(parts) > 1:
             changes = scan(parts[1:])
             unchanged = lookup(rows, changes.select(*self.keys), self.keys, "left_anti")
             rows = unchanged.unionByName(first_per_key(changes, self.keys, [F.desc("_version")]))
-        return rows.where(~F.col("_deleted")).drop("_version", "_deleted", "_bucket")
+        return rows.where(~F.col("_deleted")).drop("_version", "_deleted", "_hash")
 
     def _live_parts(self, through: int | None = None) -> list[str]:
-        """The newest snapshot and the changes after it."""
+        """The newest snapshot, or else the first part, then the newest merged changes and those after them."""
         parts = [
             name
             for name in filesystem.complete_datasets(self.spark, self.path)
             if _PART.fullmatch(name) and (through is None or _version(name) <= through)
         ]
-        snapshots = [index for index, name in enumerate(parts) if name.endswith("snapshot")]
-        return parts[max(snapshots, default=0) :]
+        live = _from_last(parts, "snapshot")
+        return live[:1] + _from_last(live[1:], "merged")
+
 
+def _from_last(parts: list[str], kind: str) -> list[str]:
+    return parts[max((index for index, name in enumerate(parts) if name.endswith(kind)), default=0) :]
 
-def _around(buckets: Sequence[int]) -> Column:
-    """A few ranges that hold all ``buckets`` and leave out the widest gaps. Parquet skips pages only by ranges."""
-    ordered = sorted(buckets)
-    gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _BUCKET_RANGES - 1]
-    ends = sorted([*ordered[:1], *(end for gap in gaps for end in gap), *ordered[-1:]])
-    return any_of(F.col("_bucket").between(low, high) for low, high in zip(ends[::2], ends[1::2]))
+
+def _holding(hashes: DataFrame) -> Column:
+    """A condition for the scan that all ``hashes`` meet. Parquet skips row groups by a list, but pages only by ranges.
+
+    The ranges leave out the widest gaps. With too many hashes to hand to the scan, everything is read.
+    """
+    ordered = sorted(hashes.limit(_MAX_SOUGHT_KEYS + 1).toArrow()[0].to_pylist())
+    if not 0 < len(ordered) <= _MAX_SOUGHT_KEYS:
+        return F.lit(bool(ordered))
+    gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _HASH_RANGES - 1]
+    ends = sorted([ordered[0], *(end for gap in gaps for end in gap), ordered[-1]])
+    ranges = " OR ".join(f"_hash >= {low}L AND _hash <= {high}L" for low, high in zip(ends[::2], ends[1::2]))
+    return F.expr(f"({ranges}) AND _hash IN ({', '.join(f'{value}L' for value in ordered)})")
 
 
 def _version(part: str) -> int:

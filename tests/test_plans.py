@@ -39,6 +39,12 @@ def test_a_description_is_folded_once_and_only_for_the_labels_in_use(plan_of):
     assert "PEDRA" in plan and "PULSEIRA" not in plan
 
 
+def test_a_result_payload_is_parsed_once(plan_of):
+    plan = plan_of("load_result_index")
+    assert len(re.findall(r"parseJson\(concat\(\[, (?:body|_json)#", plan)) == 1
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_the_three_median_lookups_share_one_pass_over_the_bids(spark, test_data):
     folder = test_data / "sf0.001"
     scanned = all_jobs()["expected_bids"](spark, str(folder)).inputFiles()
@@ -79,6 +85,15 @@ def test_a_small_change_neither_shuffles_nor_scans_a_large_keyed_table(spark, tm
         assert tuples(wanted) == [(key, int(key == 0)) for key in range(15)]
 
 
+@pytest.mark.parametrize("rows_per_key", [1, 30])
+def test_a_thousand_new_keys_read_a_small_part_of_a_keyed_table(spark, tmp_path, rows_per_key):
+    table = KeyedTable(spark, tmp_path, ["auction", "id"])
+    table.upsert(spark.range(0, 300_000, numPartitions=4).selectExpr(f"id div {rows_per_key} AS auction", "id"), 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert rows_scanned(table.read(among=spark.range(-1000, 0).toDF("auction"))) < 30_000
+        assert table.read(among=spark.range(-20_000, 10).toDF("auction")).count() == 10 * rows_per_key
+
+
 def test_the_price_range_of_a_search_reaches_the_catalogs_scan(spark, test_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(all_jobs()["search_current"](spark, str(test_data / "sf0.001"), sort_by=["price"]))

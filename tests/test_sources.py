@@ -76,8 +76,8 @@ def test_an_export_is_read_in_many_tasks_even_with_line_breaks_in_its_cells(spar
     csv.writer(text).writerows([("lote", "descricao"), *records])
     save(tmp_path / "csv_exports", {"catalog_lots.csv": text.getvalue()})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.lotlens.taskRows": 500}):
-        _, lines = Inputs(spark, tmp_path).paths_and_lines("csv_exports")
-        assert lines.rdd.getNumPartitions() > 5
+        inputs = Inputs(spark, tmp_path)
+        assert inputs.csv_records("csv_exports", inputs.saved_paths("csv_exports")).rdd.getNumPartitions() > 5
         assert tuples(collection.load_catalog_csv(spark, str(tmp_path)), "lote", "descricao") == sorted(records)
 
 
@@ -126,6 +126,33 @@ def test_valid_json_gives_its_rows_at_any_depth_and_malformed_json_does_not(spar
         assert tuples(job(spark, folder), "id") == [("0",), ("1",), ("2",)]
 
 
+@pytest.mark.parametrize(
+    "member",
+    [f'"x": "{"y" * 21_000_000}"', f'"x": {"9" * 1500}', f'"{"k" * 60_000}": 1'],
+    ids=["string", "number", "key"],
+)
+def test_a_huge_member_hides_nothing_else_in_its_body(spark, tmp_path, member):
+    def body(members, flaw=""):
+        return f"[{{{member}, {members}}}{flaw}]"
+
+    file_ids = ["1" * 38, "2" * 39, "3" * 2000]
+    files = ", ".join(f'{{"nome": {digits}}}' for digits in file_ids)
+    payloads = [
+        {"path": "valid", "body": body(f'"coLeilao": 7, "arquivosPublicados": [{files}]')},
+        {"path": "malformed", "body": body(f'"arquivosPublicados": [{{"nome": {"4" * 20}}}]', ",")},
+    ]
+    answers = {"ufs": '"sigla": "SP"', "cidades": '"codigo": 5, "nome": "VILA"', "periodos": '"inicio": "2026-01-02"'}
+    responses = [
+        {"endpoint": endpoint, "uf": "SP", "body": body(members, flaw)}
+        for flaw in ("", ",")
+        for endpoint, members in answers.items()
+    ]
+    folder = data_folder(tmp_path, result_payloads=payloads, api_responses=responses)
+    assert tuples(collection.load_result_index(spark, folder), "file_id", "co_leilao") == [(n, "7") for n in file_ids]
+    assert tuples(collection.load_periods(spark, folder), "response_no", "data_inicio") == [(3, day("2026-01-02"))]
+    assert tuples(collection.refresh_cities(spark, folder), "codigo", "nome") == [("5", "VILA")]
+
+
 def test_a_city_from_one_crawl_outlasts_the_next(spark, tmp_path):
     def crawl(*cities):
         answers = [("ufs", '[{"sigla": "", "uf": "sp"}]'), ("cidades", json.dumps(cities)), ("cidades", "{}")]
@@ -264,3 +291,16 @@ def test_a_keyed_table_removes_only_outdated_folders_of_its_own(spark, tmp_path)
     kept = sorted(folder.name[11:] for folder in tmp_path.iterdir())
     assert kept == ["0-changes", "2-snapshot", "3-changes", "4-changes", "4-snapshot"]
     assert (stored.read().count(), stored.read(through=3).count()) == (5, 4)
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_keyed_table(spark, tmp_path):
+    def rows(first, end, value):
+        return spark.range(first, end, numPartitions=1).withColumn("value", F.lit(value))
+
+    stored = KeyedTable(spark, tmp_path, ["id"], compact_after=2)
+    stored.upsert(rows(0, 100_000, 0), 0)
+    for version in (1, 2, 3, 3):
+        stored.upsert(rows(0, 4 - version, version), version, deleted=rows(10 + version, 11 + version, 0))
+    reopened = KeyedTable(spark, tmp_path, ["id"]).read()
+    assert {file.split("/")[-2][11:] for file in reopened.inputFiles()} == {"0-changes", "3-merged"}
+    assert (tuples(reopened.where("value > 0")), reopened.count()) == ([(0, 3), (1, 2), (2, 1)], 99_997)
