@@ -5,13 +5,13 @@ The job is ``tokenize_documents``, at the end of the module.
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,13 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The published split pattern of these vocabularies. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Unicode's white space, which is what the pattern means by it.
+_SPACE = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(ord(" "), 0x3001))))
+
 # Places that no match of the pattern crosses or looks across: where white space begins, and where
 # punctuation follows a digit or a Latin, kana, Han or Hangul letter.
-_SAFE_BOUNDARY = r"(?<=\S)[ \t\r\n]|(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥가-힣])[!-/:-@、。，]"
+_SAFE_BOUNDARY = re.compile(rf"(?<=[^{_SPACE}])[{_SPACE}]|(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥가-힣])[!-/:-@、。，]")
+_SPACE_MATCH = re.compile(rf"[{_SPACE}]+(?![^{_SPACE}])")
 
 _BATCH_BYTES = 2 << 20
 _TOKEN_IDS = StructField("token_ids", ArrayType(IntegerType()))
@@ -51,30 +55,31 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """The IDs that tiktoken gives the whole text, without special tokens."""
-        return np.concatenate([ids for piece in self._pieces(text) for ids in self._encoded(piece)])
+        return np.concatenate(list(self._encoded_pieces(text)))
 
     def decode(self, ids: np.ndarray) -> bytes:
         return self._split.decode_bytes(ids.tolist())
 
-    def _pieces(self, text: str) -> Iterator[str]:
+    def _encoded_pieces(self, text: str) -> Iterator[np.ndarray]:
+        """tiktoken splits everything but a run of white space at a cut, which could overflow its matcher's stack."""
         start = 0
-        while len(text) - start > self._piece_chars:
-            boundary = regex.search(_SAFE_BOUNDARY, text, pos=start + self._piece_chars)
-            if boundary is None:
+        while (end := start + self._piece_chars) < len(text):
+            if run := _SPACE_MATCH.match(text, end):
+                before = text[start:end].rstrip(_SPACE)
+                yield self._split.encode_to_numpy(before, disallowed_special=())
+                yield self._merged(text[start + len(before) : run.end()])
+                start = run.end()
+            elif boundary := _SAFE_BOUNDARY.search(text, end):
+                yield self._split.encode_to_numpy(text[start : boundary.start()], disallowed_special=())
+                start = boundary.start()
+            else:
                 break
-            yield text[start : boundary.start()]
-            start = boundary.start()
-        yield text[start:]
-
-    def _encoded(self, piece: str) -> Iterator[np.ndarray]:
-        if len(piece) <= 2 * self._piece_chars:
-            yield self._split.encode_to_numpy(piece, disallowed_special=())
-            return
-        # A very long run overflows the stack of tiktoken's matcher, so here it only merges the bytes.
+        yield self._split.encode_to_numpy(text[start:], disallowed_special=())
+
+    def _merged(self, match: str) -> np.ndarray:
         if self._unsplit is None:
             self._unsplit = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
-        matches = regex.finditer(SPLIT_PATTERN, piece)
-        yield np.fromiter((rank for match in matches for rank in self._unsplit.encode_ordinary(match[0])), np.uint32)
+        return self._unsplit.encode_to_numpy(match, disallowed_special=())
 
 
 def encode(docs: DataFrame, vocabulary: ByteBpe, decode_again: bool = False) -> DataFrame:

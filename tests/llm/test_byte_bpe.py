@@ -37,7 +37,25 @@ def test_cutting_never_changes_the_ids(library, finely_cut, text):
     assert finely_cut.encode(text).tolist() == library.encode_ordinary(text)
 
 
-@pytest.mark.parametrize("run", [" ", "a", "字"])
+@pytest.mark.parametrize("length", [100, 60_000, 70_000])
+def test_rare_characters_are_split_alike_after_a_word_of_any_length(library, vocabulary, length):
+    for rare in "\u0558\u088f\u1c89\U00010d4a\U000323b0":
+        text = f"{'я' * length}{rare}'s"
+        assert vocabulary.encode(text).tolist() == library.encode_ordinary(text)
+
+
+@pytest.mark.parametrize(("run", "length"), [*[(run, 1_100_000) for run in "a7="], (" \n\u3000", 90_000)])
+def test_a_very_long_run_gets_the_librarys_ids(library, vocabulary, run, length):
+    for text in (f"x{run * length}y z", f"x {run * length}"):
+        assert vocabulary.encode(text).tolist() == library.encode_ordinary(text)
+
+
+def test_a_run_of_white_space_that_overflows_the_library_is_still_one_match(library, vocabulary):
+    first, pair, single, last = (library.encode_single_token(token) for token in ("x", "\n\n", "\n", "y"))
+    assert vocabulary.encode("x" + "\n" * 1_100_001 + "y").tolist() == [first, *[pair] * 550_000, single, last]
+
+
+@pytest.mark.parametrize("run", [" ", "\xa0", "a", "字"])
 def test_a_run_of_a_million_characters_comes_back(vocabulary, run):
     text = f"x{run * 1_100_000}y z"
     assert vocabulary.decode(vocabulary.encode(text)) == text.encode()
