@@ -4,6 +4,11 @@ Every window is compressed with both dictionaries. One that the toxic dictionary
 least a threshold is flagged, and a logistic curve turns the flagged and total windows of a text
 into a probability. Threshold and curve are calibrated on texts that the dictionaries have not seen.
 
+A window is one word or one run of marks, and the toxic dictionary is made from the windows that an odds
+test finds typical of toxic text. So this behaves much like a learned word list that also knows parts of
+its words. Dictionaries trained on whole texts, with windows of several words, cannot tell a few insults
+from chance matches.
+
 The job is ``score_toxicity``, at the end of the module.
 """
 
@@ -31,10 +36,14 @@ from lotlens.scale.scratch import stage
 # The fold, and the number of folds, whose toxicity labels are kept back to measure the model.
 _UNLABELLED_FOLD = (0, 5)
 
+# The most labels, and bytes of their texts, that the model is fitted on.
+SAMPLE_ROWS = 8000
+SAMPLE_BYTES = 16 << 20
+
 # Savings are measured in this many steps from none to all.
 LEVELS = 16
 
-_WINDOW = re.compile(r"\w{1,24}")
+_WINDOW = re.compile(r"\w{1,24}|[^\w\s]{1,24}")
 _REMEMBERED_WINDOWS = 600_000
 
 # Zstandard stores tiny inputs uncompressed. With this tail every window is worth compressing.
@@ -63,7 +72,7 @@ _SHORT_TEXT = 100
 
 
 def windows(text: bytes) -> Iterator[list[str]]:
-    """Every window of a text, in portions: its lower-cased words, long ones cut every 24 characters.
+    """Every window of a text, in portions: its lower-cased words and runs of marks, cut every 24 characters.
 
     In wider windows, chance matches of the ordinary words drown the few bytes saved on an insult.
     """
@@ -229,18 +238,19 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    sample_rows: int = 8000,
-    sample_bytes: int = 16 << 20,
+    sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
     dictionary_bytes: int = 110 << 10,
 ) -> ToxicityModel:
     """Train on the ``docs`` for which ``labels`` (``doc_id``, ``toxic``) has a 0 or 1; of both, 1 counts.
 
     The fit uses a sample of at most ``sample_rows`` labels and ``sample_bytes`` of whole texts, half
-    for each class, and restores the classes' true shares by weights. Other labels and null IDs are
-    ignored. Without toxic examples the model flags nothing.
+    for each class, and restores the classes' true shares by weights. Other labels, null IDs and labels
+    of absent documents are ignored. Without toxic examples the model flags nothing.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1)).dropna()
-    classes = stage(known.groupBy("doc_id").agg(F.max("toxic").alias("label")))
+    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    classes = stage(present.groupBy("doc_id").agg(F.max("toxic").alias("label")))
     sizes = dict(classes.groupBy("label").count().collect())
     ordinary, toxic = (
         classes.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(sample_rows // 2) for label in (0, 1)
@@ -258,7 +268,7 @@ def fit_toxicity(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
     """Add the column ``name``: the probability, from the whole text and nothing else, that it is toxic.
 
-    A text that is null or has no word scores 0, and long ones are read in portions. Repeated rows and
+    A text that is null or blank scores 0, and long ones are read in portions. Repeated rows and
     other columns pass through, but one called ``name`` is replaced. No rows give no rows.
     """
     shared = share(docs.sparkSession, model)
@@ -356,19 +366,26 @@ def _logistic(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame, **limits: int) -> ToxicityModel:
     """``fit_toxicity`` without the fifth of the labels that is kept back to measure the model."""
-    return fit_toxicity(docs, labels.where(~in_fold(*_UNLABELLED_FOLD)))
+    return fit_toxicity(docs, labels.where(~in_fold(*_UNLABELLED_FOLD)), **limits)
 
 
-def score_toxicity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_toxicity(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
+) -> DataFrame:
     """Score every document for toxicity; the labels of a fifth of them are ``held_out`` of training.
 
     With ``out_dir``, the scores are stored in the new folder ``toxicity`` there.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scores = with_toxicity(docs, toxicity_model(docs, labels)).select(
+    model = toxicity_model(docs, labels, sample_rows=sample_rows, sample_bytes=sample_bytes)
+    scores = with_toxicity(docs, model).select(
         "doc_id",
         in_fold(*_UNLABELLED_FOLD).alias("held_out"),
         "score",

@@ -1,7 +1,10 @@
+import math
 import random
+import re
 import zlib
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from lotlens.llm.toxicity import (
@@ -65,6 +68,31 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert [score >= 0.5 for _, score in scores] == [number % 2 == 0 for number, _ in rows]
 
 
+def test_scores_match_compressing_every_window_afresh(spark, model):
+    def size(window, dictionary):
+        parameters = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=6, hash_log=16, chain_log=16, window_log=20
+        )
+        loaded = zstandard.ZstdCompressionDict(dictionary.ljust(16))
+        loaded.precompute_compress(compression_params=parameters)
+        compress = zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters).compress
+        return max(len(compress(f" {window} ".encode() + bytes(24))) - len(compress(b"\1" + bytes(24))) + 1, 1)
+
+    def score(text):
+        windows = re.findall(r"\w{1,24}|[^\w\s]{1,24}", text.lower())
+        thresholds, flagged = range(max(model.threshold - 2, 1), min(model.threshold + 3, LEVELS)), 0
+        for window in windows:
+            toxic, ordinary = size(window, model.dictionaries.toxic), size(window, model.dictionaries.ordinary)
+            flagged += sum(1 - toxic / ordinary >= level / LEVELS for level in thresholds) / len(thresholds)
+        length = 1 + len(windows) / 100
+        odds = model.curve @ [1, math.log1p(flagged), math.log(length), math.log1p(flagged / length)]
+        return 1 / (1 + math.exp(-odds))
+
+    texts = [insulting(1, 60), prose(2, 60), "FLORGH!!! 😀 grubnixes", "?!", "é" * 60]
+    found = tuples(with_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    assert [row[1] for row in found] == pytest.approx(list(map(score, texts)))
+
+
 def test_near_copies_do_not_taint_their_other_words(model):
     savings = Savings(model.dictionaries)
     assert savings["harmless"] < model.threshold <= savings["snarfle"]
@@ -98,9 +126,11 @@ def test_job_is_accurate_on_held_out_documents(spark, test_data):
     assert caught >= 0.9 * sum(row.predicted for row in unseen)
 
 
-def test_held_out_labels_teach_nothing(spark, test_data):
+def test_held_out_labels_and_those_of_absent_documents_teach_nothing(spark, test_data):
     docs, labels = (spark.read.parquet(f"{test_data}/sf0.001/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     flipped = labels.withColumn("toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic")))
-    one, other = toxicity_model(docs, labels), toxicity_model(docs.repartition(5), flipped)
+    absent = spark.range(10**6, 4 * 10**6).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    padded = flipped.unionByName(absent, allowMissingColumns=True)
+    one, other = toxicity_model(docs, labels), toxicity_model(docs.repartition(5), padded)
     assert (one.dictionaries, one.threshold, *one.curve) == (other.dictionaries, other.threshold, *other.curve)
