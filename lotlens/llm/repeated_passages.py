@@ -42,6 +42,8 @@ _LONGEST_RUN = 1024
 
 _PORTION_BYTES = 1 << 17
 _BATCH_BYTES = 2 << 20
+# A segment takes up at least this many windows' length of a share, so that a share has few rows as well.
+_LEAST_SEGMENT_WINDOWS = 16
 _LAST_ID = 2**63 - 1
 
 _DOCUMENT = ["doc", "content"]
@@ -291,7 +293,8 @@ def _shared_segments(pieces: DataFrame, key: list[str], width: int, anchor_bytes
             yield doc, content, piece + start, data[start : start + windows + width - 1], *routing, twin
 
     runs = stage(pieces.mapInArrow(find_anchors, _RUNS))
-    shares = F.ceil(F.sum(F.col("windows") + width) / share_bytes).alias("shares")
+    weight = F.greatest(F.col("windows") + width, F.lit(_LEAST_SEGMENT_WINDOWS * width))
+    shares = F.ceil(F.sum(weight) / share_bytes).alias("shares")
     anchors = runs.groupBy(F.col("anchor").alias("counted")).agg(shares, F.sum("hits").alias("places"))
     # Null-safe equality gives each side a shuffle of its own, which Spark needs to split a frequent key.
     shared = runs.join(anchors.where(F.col("places") > 1), F.col("anchor").eqNullSafe(F.col("counted")))
