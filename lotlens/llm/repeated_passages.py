@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotlens.llm.tasks import Pieces, each_value, in_pieces, opens_run, portions, small_batches
+from lotlens.scale.bloom import probably_among
 from lotlens.scale.scratch import stage, stage_step
 
 _KEY_BITS = 63
@@ -300,9 +301,9 @@ def _shared_segments(pieces: DataFrame, key: list[str], width: int, anchor_bytes
     shared = runs.join(anchors.where(F.col("places") > 1), F.col("anchor").eqNullSafe(F.col("counted")))
     share = F.pmod(F.xxhash64(*_PIECE, "start"), "shares").alias("share")
     run = F.struct("start", "windows", "anchor", share, "hits", (F.col("shares") > 1).alias("partial"))
-    wanted = shared.groupBy(key).agg(F.collect_set(run).alias("wanted"))
+    wanted = stage(shared.groupBy(key).agg(F.collect_set(run).alias("wanted")))
     one_copy = [F.any_value(name).alias(name) for name in ("piece", "data") if name not in key]
-    distinct = pieces.groupBy(key).agg(*one_copy, (F.count("*") > 1).alias("twin"))
+    distinct = probably_among(pieces, wanted, "content").groupBy(key).agg(*one_copy, (F.count("*") > 1).alias("twin"))
     return _mapped(distinct.join(wanted, key), cut_segments, _SEGMENTS)
 
 
