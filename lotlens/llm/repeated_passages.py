@@ -15,6 +15,7 @@ follow Crochemore and Ilie (2008).
 The job is ``remove_repeated_passages``, at the end of the module.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotlens.llm.tasks import Pieces, each_value, in_pieces, opens_run, portions, small_batches
-from lotlens.scale.bloom import probably_among
+from lotlens.llm.tasks import Pieces, between_words, each_value, in_pieces, opens_run, portions, small_batches
+from lotlens.scale.bloom import probably_among, surely_not_among
 from lotlens.scale.scratch import stage, stage_step
 
 _KEY_BITS = 63
@@ -45,6 +46,7 @@ _PORTION_BYTES = 1 << 17
 _BATCH_BYTES = 2 << 20
 # A segment takes up at least this many windows' length of a share, so that a share has few rows as well.
 _LEAST_SEGMENT_WINDOWS = 16
+_WORD_BYTES = 2
 _LAST_ID = 2**63 - 1
 
 _DOCUMENT = ["doc", "content"]
@@ -54,7 +56,10 @@ _SEGMENTS = (
     "doc long, content long, start long, data binary, anchor long, share long, hits long, partial boolean, twin boolean"
 )
 _FINDINGS = "doc long, content long, kind int, start long, end long, data binary"
-_RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT = (
+    "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary, "
+    "repeats_words boolean"
+)
 
 
 class SuffixArray:
@@ -226,7 +231,11 @@ def _sliding(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndar
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, share_bytes: int = 1 << 20
+    docs: DataFrame,
+    min_bytes: int = 400,
+    keep_first: bool = True,
+    share_bytes: int = 1 << 20,
+    min_words: int | None = None,
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes of every row.
 
@@ -236,12 +245,16 @@ def remove_repeats(
     Spans are maximal, end before ``end``, and may cut a character. ``share_bytes`` is about the most
     text in one suffix array; it does not affect the result.
 
+    A passage of short words can be long and yet fall short of ``min_bytes``. With ``min_words``, the same
+    search also runs over a two-byte hash of each word, and ``repeats_words`` tells whether it finds a run of
+    that many. This removes nothing. It misses none, but one run in 20,000 that is a word short counts too.
+
     A null text is empty, a long one is searched whole, and a null ID comes last. Rows equal in ID and
     text get equal results: with ``keep_first`` they are one document, otherwise copies of each other.
     Other columns are ignored, and no rows give no rows.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive.")
+    if min_bytes < 1 or (min_words is not None and min_words < 1):
+        raise ValueError("min_bytes and min_words must be positive.")
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(
         doc_id.alias("doc_id"),
@@ -249,13 +262,33 @@ def remove_repeats(
         F.xxhash64("doc_id", "text").alias("content"),
         F.coalesce("text", F.lit("")).cast("binary").alias("data"),
     )
-    removed = [HAS_EARLIER] if keep_first else [HAS_EARLIER, HAS_LATER]
-    marked = _all_findings(texts, min_bytes, share_bytes).where(F.col("kind").isin(removed))
-    spans = marked.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    spans = spans.select(F.struct(*_DOCUMENT).alias("marked"), "spans")
+    is_copy = F.col("kind").isin([HAS_EARLIER] if keep_first else [HAS_EARLIER, HAS_LATER])
+
+    def repeating_words() -> DataFrame:
+        found = _all_findings(stage(_hashed_words(texts)), min_words * _WORD_BYTES, share_bytes // 4)
+        return found.where(is_copy).select(_DOCUMENT).distinct()
+
+    flagged = stage_step(docs.sparkSession, repeating_words) if min_words else texts.select(_DOCUMENT).limit(0)
+    copies = _all_findings(texts, min_bytes, share_bytes).where(is_copy)
+    spans = copies.select(*_DOCUMENT, F.struct("start", "end").alias("span"))
+    marked = spans.unionByName(flagged, allowMissingColumns=True)
+    marks = marked.groupBy(_DOCUMENT).agg(
+        F.sort_array(F.collect_list("span")).alias("spans"), F.bool_or(F.col("span").isNull()).alias("flagged")
+    )
     # A key other than the grouping columns gets a shuffle of its own, which Spark needs to split a repeated row.
-    with_spans = texts.join(spans, F.struct(*_DOCUMENT) == F.col("marked"), "left")
-    return _mapped(with_spans.select("doc_id", "data", "spans"), _without_spans, _RESULT)
+    marks = marks.select(F.struct(*_DOCUMENT).alias("marked"), "spans", "flagged")
+    affected = probably_among(texts, marked, "content").join(marks, F.struct(*_DOCUMENT) == F.col("marked"), "left")
+    every_text = affected.unionByName(surely_not_among(texts, marked, "content"), allowMissingColumns=True)
+    cleaned = _mapped(every_text.select("doc_id", "data", "spans", "flagged"), _without_spans, _RESULT)
+    return cleaned if min_words else cleaned.drop("repeats_words")
+
+
+def _hashed_words(texts: DataFrame) -> DataFrame:
+    def hash_words(doc: int, content: int, data: bytes) -> Iterator[tuple]:
+        words = chain.from_iterable(map(bytes.split, between_words(data)))
+        yield doc, content, np.fromiter(map(zlib.crc32, words), np.uint32).astype(f"<u{_WORD_BYTES}").tobytes()
+
+    return _mapped(texts.select(*_DOCUMENT, "data"), hash_words, "doc long, content long, data binary")
 
 
 def _all_findings(texts: DataFrame, width: int, share_bytes: int) -> DataFrame:
@@ -325,7 +358,7 @@ def _compared(segments: DataFrame, width: int) -> DataFrame:
     return grouped.mapInArrow(compare_segments, _FINDINGS)
 
 
-def _without_spans(doc_id: int | None, data: bytes, spans: list[dict] | None) -> Iterator[tuple]:
+def _without_spans(doc_id: int | None, data: bytes, spans: list[dict] | None, flagged: bool | None) -> Iterator[tuple]:
     merged = []
     for span in spans or []:
         if merged and span["start"] <= merged[-1]["end"]:
@@ -334,7 +367,7 @@ def _without_spans(doc_id: int | None, data: bytes, spans: list[dict] | None) ->
             merged.append(span)
     edges = [0, *(edge for span in merged for edge in span.values()), len(data)]
     kept = b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    yield doc_id, len(data), len(data) - len(kept), merged, kept
+    yield doc_id, len(data), len(data) - len(kept), merged, kept, bool(flagged)
 
 
 def _mapped(rows: DataFrame, expand: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
@@ -357,14 +390,21 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def remove_repeated_passages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_bytes: int = 400, keep_first: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_bytes: int = 400,
+    keep_first: bool = False,
+    min_words: int | None = 51,
 ) -> DataFrame:
-    """Cut out the passages that occur more than once, and give each document's counts and remaining digest.
+    """Cut out the passages that occur more than once, and give each document's counts, spans and remaining text.
 
+    In ``text``, a character that a span has cut reads as U+FFFD. ``repeats_words`` marks the documents with
+    a repeated passage of ``min_words``, even one with too few bytes to be cut; None saves that second search.
     With ``out_dir``, the removed ``spans`` and the ``kept`` bytes are stored in the new folder ``passages`` there.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    cleaned = remove_repeats(docs, min_bytes, keep_first)
+    cleaned = remove_repeats(docs, min_bytes, keep_first, min_words=min_words)
     if out_dir:
         cleaned.write.parquet(f"{out_dir}/passages")
         cleaned = spark.read.parquet(f"{out_dir}/passages")
@@ -374,4 +414,7 @@ def remove_repeated_passages(
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "spans",
+        *(["repeats_words"] if min_words else []),
     )

@@ -76,8 +76,29 @@ def test_no_rows_give_no_rows(spark):
     assert removal(spark, []) == []
 
 
+def repeating_words(rows, length):
+    words = [(text or "").encode().split() for _, text in rows]
+    runs = [list(zip(*(text[skip:] for skip in range(length)))) for text in words]
+    counts = Counter(run for text in runs for run in text)
+    return [any(counts[run] > 1 for run in text) for text in runs]
+
+
+def test_a_passage_of_many_short_words_is_flagged_but_not_cut(spark):
+    def around(seed, words):
+        return seed, f"{prose(seed, 30)} <{seed} {words} {seed}> {prose(-seed - 9, 30)}"
+
+    long, short = (" ".join(f"{letter}{number}" for number in range(count)) for letter, count in [("a", 51), ("b", 50)])
+    rows = [around(1, long), around(2, long.replace(" ", "\n")), around(3, short), around(4, short), (5, None)]
+    found = remove_repeats(documents(spark, rows), keep_first=False, min_words=51)
+    assert tuples(found, "doc_id", "n_removed", "repeats_words") == [(number, 0, number < 3) for number, _ in rows]
+
+
 def test_job_removes_every_copy(spark, test_data):
     folder = str(test_data / "sf0.001")
     rows = tuples(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
-    expected = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in by_brute_force(rows, 400, False)]
-    assert in_order(remove_repeated_passages(spark, folder).collect()) == in_order(expected)
+    expected = [
+        (*counts, len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"), spans, flagged)
+        for (*counts, spans, kept), flagged in zip(by_brute_force(rows, 400, False), repeating_words(rows, 51))
+    ]
+    found = remove_repeated_passages(spark, folder).collect()
+    assert in_order((*row[:6], list(map(tuple, row.spans)), row.repeats_words) for row in found) == in_order(expected)
