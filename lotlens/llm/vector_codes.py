@@ -13,7 +13,6 @@ import contextlib
 import hashlib
 import math
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

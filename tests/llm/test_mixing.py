@@ -2,7 +2,9 @@ from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
+from lotlens.llm.documents import row_key, uniform
 from lotlens.llm.mixing import Mixing, cyclic_weights, mix, mix_sources, plan_mix
 from tests.helpers import frame, settings, tuples
 from tests.llm.corpora import ODD_ROWS, assert_clashes_untouched, documents, in_order
@@ -59,6 +61,37 @@ def test_a_deep_tree_meets_targets_that_are_reshared_twice_and_reruns_agree(spar
         assert in_order(plan_mix(sourced(spark, rows[::-1]), table, deep).collect()) == in_order(plan)
 
 
+def sequential_pivotal(queue, draws):
+    """Meet the documents in turn, each ``[size, ID, mass]``. Gives the IDs that were filled, and the undecided one."""
+    held, *comers = sorted(queue, reverse=True)
+    filled = set()
+    for comer in comers:
+        up, down = min(held[0] - held[2], comer[2]), min(comer[0] - comer[2], held[2])
+        gainer, giver, moved = (held, comer, up) if draws[comer[1]] * (up + down) < down else (comer, held, down)
+        gainer[2], giver[2] = gainer[2] + moved, giver[2] - moved
+        filled |= {gainer[1]} if gainer[2] == gainer[0] else set()
+        held = giver if gainer[2] == gainer[0] else gainer
+    return filled, held
+
+
+def test_the_tree_rounds_as_sequential_pivotal_sampling_does(spark):
+    sizes = {number: 1 + number * 7 % 40 for number in range(200)}
+    docs = sourced(spark, [(number, "w " * size, "only") for number, size in sizes.items()])
+    key = row_key("source")
+    chances = [uniform(F.lit(f"0/{level}"), key) for level in range(2)]
+    ids, leaves, *draws = zip(*docs.select("doc_id", F.pmod(F.xxhash64(F.lit(0), key), 10), *chances).collect())
+
+    blocks = defaultdict(list)
+    for doc_id, leaf in zip(ids, leaves):
+        blocks[leaf].append([sizes[doc_id], doc_id, sizes[doc_id] / 4])
+    filled, residuals = zip(*(sequential_pivotal(block, dict(zip(ids, draws[0]))) for block in blocks.values()))
+    at_root, (size, last, mass) = sequential_pivotal(residuals, dict(zip(ids, draws[1])))
+    raised = at_root.union(*filled, {last} if 2 * mass >= size else ())
+
+    plan = plan_mix(docs, weighted(spark, ("only", 1.0)), Mixing(budget=1.25, fan_in=20))
+    assert tuples(plan, "doc_id", "copies") == [(doc_id, 1 + (doc_id in raised)) for doc_id in sizes]
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     docs = sourced(spark, [(number, "w " * (1, 10, 100)[number % 3], "only") for number in range(9000)])
     plan = plan_mix(docs, weighted(spark, ("only", 1.0)), Mixing(budget=1.3)).collect()
@@ -81,5 +114,7 @@ def test_no_rows_give_no_rows(spark):
 
 def test_job_meets_every_target(spark, test_data):
     plan = mix_sources(spark, str(test_data / "sf0.01")).collect()
+    texts = tuples(spark.read.parquet(f"{test_data}/sf0.01/documents.parquet"), "doc_id", "text")
+    assert sorted((row.doc_id, row.size) for row in plan) == [(key, len(text.encode().split())) for key, text in texts]
     sources = sorted({row.source for row in plan})
     assert_on_target(plan, {source: (5, 2, 1)[place % 3] for place, source in enumerate(sources)})

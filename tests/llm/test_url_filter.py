@@ -1,3 +1,4 @@
+import random
 import re
 from urllib.parse import urljoin
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from lotlens.llm.url_filter import RULE_COLUMNS, URL_RULES, address, filter_urls, judge_urls, resolved
 from tests.helpers import evaluate, frame, tuples
 from tests.llm.corpora import in_order, with_clashes
+from tests.llm.test_simhash import components
 
 BLOCKED = "http://a.example.com/en/1"
 
@@ -75,6 +77,26 @@ def test_blocks_reach_aliases_unless_a_rule_allows_them(spark):
     assert [row[1:] for row in tuples(result, "page_id", "verdict", "inherited_rule")] == [case[2] for case in cases]
 
 
+def test_blocks_spread_over_a_random_graph_as_by_merging_sets(spark):
+    draw = random.Random(0)
+    sites = ["free.org/"] * 12 + ["fine.com/", "example.com/en/", "x.net/es/", "x.net/fr/"]
+    urls = [f"http://{draw.choice(sites)}{number}" for number in range(600)]
+    declared = {url: draw.choice(urls) for url in draw.sample(urls[:500], 150)}
+    redirects = [tuple(draw.choices(urls, k=2)) for _ in range(150)]
+    aliases = components(urls, [*declared.items(), *redirects])
+
+    def expected(page_id, url):
+        *located, rule, verdict, _ = by_the_rules(page_id, url)
+        judgements = [by_the_rules(page_id, alias)[3:5] for alias in aliases[url] if not rule]
+        inherited = min((theirs for theirs, outcome in judgements if outcome == "block"), default=None)
+        return *located, rule, "block" if inherited else verdict, inherited
+
+    pages = [(number, url, canonical(declared.get(url, url))) for number, url in enumerate(urls[:500])]
+    found = in_order(judged(spark, pages, redirects=redirects).collect())
+    assert found == in_order(expected(*page[:2]) for page in pages)
+    assert 50 < sum(row[-1] is not None for row in found) < 300
+
+
 def test_links_resolve_as_in_the_standard_library(spark):
     base = "http://a.org/b/c/d?q"
     links = "g ./g g/ /g //g/h ?y g?y/../z#s #s . .. ../g ../../../g /./g/../h x://y/".split() + ["a/" * 300_000]
