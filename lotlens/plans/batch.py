@@ -12,7 +12,7 @@ from lotlens.operators.screening import Criteria
 from lotlens.operators.valuation import DEFAULT_PRICING, Pricing
 from lotlens.plans import documents, reports
 from lotlens.plans.derived import Derived
-from lotlens.plans.warehouse import store_warehouse
+from lotlens.plans.warehouse import index_and_export, store_warehouse
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.ordering import number_across
 from lotlens.scale.scratch import stage, temporary_staging
@@ -30,14 +30,17 @@ def post_collection_run(
     out_dir: str | None = None,
     as_of: datetime.date = AS_OF,
     pricing: Pricing = DEFAULT_PRICING,
+    discover_keys: bool = False,
+    file_map: str | None = None,
 ) -> DataFrame:
     """Run the five steps after a crawl in order, and count the rows of their main outputs.
 
     The run stops at the first step that fails, and keeps a log under ``logs``. Every step replaces
-    its outputs, so a stopped run is completed by starting it again.
+    its outputs, so a stopped run is completed by starting it again. ``discover_keys`` and ``file_map``
+    go to the build of the warehouse.
     """
     with temporary_staging(spark):
-        batch = _Batch(spark, data_dir, Outputs(spark, out_dir), as_of, pricing)
+        batch = _Batch(spark, data_dir, Outputs(spark, out_dir), as_of, pricing, discover_keys, file_map)
         steps = (
             batch.analyze_results,
             batch.ingest_catalogs,
@@ -68,6 +71,8 @@ class _Batch:
     outputs: Outputs
     as_of: datetime.date
     pricing: Pricing
+    discover_keys: bool
+    file_map: str | None
 
     def analyze_results(self) -> dict[str, DataFrame]:
         documents.analyze_results(self.spark, self.data_dir, self.outputs.path("results"))
@@ -90,9 +95,9 @@ class _Batch:
         parsed = run_together(self.spark, {name: partial(_as_input, name, rows) for name, rows in past.items()})
         parsed["current_catalog"] = self._current_catalog
 
-        version = store_warehouse(Derived(self.spark, self.data_dir, parsed), self.outputs.path("warehouse"))
-        warehouse = Warehouse(self.spark, version, self.as_of)
-        views = warehouse.export(self.outputs.path("exports"))
+        data = Derived(self.spark, self.data_dir, parsed, discover_keys=self.discover_keys, file_map=self.file_map)
+        warehouse = Warehouse(self.spark, store_warehouse(data, self.outputs.path("warehouse")), self.as_of)
+        views = index_and_export(warehouse, self.outputs.path("exports"))
         tables = {name: warehouse[name] for name in ("lances", "historical_lots", "current_lots", "buyers")}
         return tables | {name: views[name] for name in ("v_current_opportunities", "v_geography")}
 

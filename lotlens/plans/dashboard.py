@@ -21,7 +21,7 @@ from lotlens.operators.warehouse_tables import history_date, open_lots
 from lotlens.plans.buyers import buyer_detail
 from lotlens.plans.derived import Derived
 from lotlens.plans.documents import inventory_of
-from lotlens.plans.warehouse import store_warehouse
+from lotlens.plans.warehouse import index_warehouse, store_warehouse
 from lotlens.scale.concurrent import run_together
 from lotlens.schemas import BUYER
 from lotlens.sources.inputs import FileNames, Inputs
@@ -68,12 +68,22 @@ class Panels:
 
 
 def dashboard_from_warehouse(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, panels: Panels = Panels()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    panels: Panels = Panels(),
+    discover_keys: bool = False,
+    file_map: str | None = None,
+    file_names: FileNames | None = None,
 ) -> DataFrame:
-    """Store the ``warehouse`` once, then answer all panels from it alone, as ``answer_panels`` does."""
+    """Store and index the ``warehouse`` once, then answer all panels from it alone, as ``answer_panels`` does.
+
+    The last three options describe inputs in a changed or older layout, as ``Derived`` takes them.
+    """
     outputs = Outputs(spark, out_dir)
-    version = store_warehouse(Derived(spark, data_dir), outputs.path("warehouse"))
-    return answer_panels(spark, version, outputs.folder, panels)
+    data = Derived(spark, data_dir, file_names=file_names, discover_keys=discover_keys, file_map=file_map)
+    index_warehouse(spark, store_warehouse(data, outputs.path("warehouse")))
+    return answer_panels(spark, outputs.path("warehouse"), outputs.folder, panels)
 
 
 def answer_panels(

@@ -14,7 +14,7 @@ from lotlens.operators.valuation import bid_metrics
 from lotlens.operators.warehouse_tables import AUCTION_LOT, SALE_COLUMNS
 from lotlens.scale.concurrent import run_together
 from lotlens.scale.scratch import stage
-from lotlens.sources.inputs import FileNames, Inputs, read_any_table
+from lotlens.sources.inputs import FILE_MAP, FileNames, Inputs, read_any_table
 from lotlens.sources.listing_records import snapshot_listings
 from lotlens.sources.result_payloads import result_index
 
@@ -108,6 +108,6 @@ class Derived(Inputs):
 
     def placed(self, catalog: DataFrame, base_url: str = listings.BASE_URL) -> DataFrame:
         """Catalog rows with what the listings tell of them, or else the lot-to-file map."""
-        stored_map = self._file_map or self.path("lot_file_map")
+        stored_map = self._file_map or self.path(FILE_MAP)
         files = mapped_places(read_any_table(self.spark, stored_map)) if stored_map else file_places(self["listings"])
         return warehouse_tables.place_current_lots(catalog, self.feeds(), files, base_url)

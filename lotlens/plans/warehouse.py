@@ -1,6 +1,6 @@
 """Jobs that build the warehouse's tables, one at a time or all together, refresh them, and export tables.
 
-Each job that writes to a warehouse publishes one new version of it, or none if it fails.
+A job that writes to a warehouse publishes all its tables as one new version, or none of them.
 """
 
 import datetime
@@ -100,10 +100,20 @@ def build_warehouse(
         outputs = Outputs(spark, out_dir)
         data = Derived(spark, data_dir, file_names=file_names, discover_keys=discover_keys, file_map=file_map)
         warehouse = Warehouse(spark, store_warehouse(data, outputs.folder, base_url), as_of)
-        warehouse.export(export_dir or outputs.path("exports"))
+        index_and_export(warehouse, export_dir or outputs.path("exports"))
         return warehouse.contents()
 
 
+def index_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Build the monthly summaries and the text index of a warehouse's past lots, and count their rows.
+
+    Without them the dashboard gives the same answers by scanning. A refresh keeps them up to date.
+    """
+    with next_version(spark, warehouse_dir) as draft:
+        index_history(draft)
+    return row_counts({name: draft.read(name) for name in INDEXES})
+
+
 def refresh_warehouse(
     spark: SparkSession, warehouse_dir: str, batch_dir: str, file_names: FileNames | None = None
 ) -> DataFrame:
@@ -142,16 +152,16 @@ def export_tables(
 
 
 def store_warehouse(data: Derived, folder: str, base_url: str = BASE_URL) -> str:
-    """Replace the seven tables, their indexes and their sources in one step, and return the new version's path.
+    """Replace the seven tables and their sources in one step, and return the new version's path.
 
     Past lots and buyers are built from the stored bids.
     """
     with temporary_staging(data.spark), next_version(data.spark, folder) as draft:
+        draft.leave_out(*INDEXES)
         store = partial(store_table, draft)
 
         def store_lots(lances: DataFrame, files: DataFrame) -> None:
             store("historical_lots", warehouse_tables.build_historical_lots(data["catalog_lots"], lances, files))
-            index_history(draft)
 
         def store_past() -> None:
             log = data["download_log"]
@@ -177,6 +187,15 @@ def store_warehouse(data: Derived, folder: str, base_url: str = BASE_URL) -> str
     return draft.pointer
 
 
+def index_and_export(warehouse: Warehouse, export_dir: str) -> dict[str, DataFrame]:
+    """Finish a warehouse whose tables readers can already use, and return scans of its exported views."""
+    steps = {
+        "index": partial(index_warehouse, warehouse.spark, warehouse.tables.pointer),
+        "export": partial(warehouse.export, export_dir),
+    }
+    return run_together(warehouse.spark, steps)["export"]
+
+
 def _replace_table(
     spark: SparkSession, folder: str | None, name: str, build: Callable[[], DataFrame], outdated: Sequence[str] = ()
 ) -> DataFrame:

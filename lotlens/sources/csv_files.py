@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 from lotlens import filesystem
 from lotlens.functions.amounts import plain_number
 from lotlens.functions.text import file_name, or_empty
-from lotlens.scale.joins import lookup
+from lotlens.scale.joins import salted_lookup
 from lotlens.scale.ordering import first_per_key
 from lotlens.scale.scratch import stage
 from lotlens.schemas import table_of
@@ -93,7 +93,7 @@ def _laid_out(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """The records below the headers, with the ``places`` that ``names`` have in their file; -1 if none."""
     places = F.array(*[F.array_position("cells", name) - 1 for name in names]).cast("array<int>")
     layouts = stage(records.where(F.col("record_no") == 0).select("path", places.alias("places")))
-    return lookup(records.where(F.col("record_no") > 0), layouts, ["path"])
+    return salted_lookup(records.where(F.col("record_no") > 0), layouts, ["path"], spread_by=["record_no"])
 
 
 def _cell(index: int) -> Column:

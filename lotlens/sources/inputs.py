@@ -11,7 +11,7 @@ from lotlens import filesystem
 from lotlens.functions.file_ids import file_id
 from lotlens.functions.text import or_empty
 from lotlens.scale.concurrent import Once
-from lotlens.scale.joins import lookup
+from lotlens.scale.joins import lookup, salted_lookup
 from lotlens.schemas import INPUTS, LISTING_KEYS
 from lotlens.sources.csv_files import Substitute, read_cells, scan_table
 from lotlens.sources.csv_records import body_records, file_records
@@ -33,6 +33,9 @@ SUBSTITUTES = {
     **{name: [Substitute([key])] for name, key in LISTING_KEYS.items()},
 }
 
+# An optional table of no fixed schema, which says to which place and dates each catalog file belongs.
+FILE_MAP = "lot_file_map"
+
 SOURCE_FILE = "_source_file"
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
@@ -61,6 +64,8 @@ class Inputs:
         self._replaced = replaced or {}
         self._file_names = file_names or {}
         self._csv_tables = Once(self._csv_table)
+        if unknown := self._file_names.keys() - {*INPUTS, FILE_MAP}:
+            raise ValueError(f"There are no input tables {sorted(unknown)}")
         if not filesystem.exists(spark, self.folder):
             raise FileNotFoundError(f"There is no data folder {folder}")
 
@@ -110,7 +115,8 @@ class Inputs:
             return body_records(lookup(self[name], chosen, ["path"], "left_semi"))
         records = file_records(self.spark, self.path(name), **_all_matching(SAVED_FILES[name]))
         named = records.withColumn("path", path_below(self.spark, self.path(name), "path"))
-        return lookup(named, chosen, ["path"], "left_semi")
+        marked = salted_lookup(named, chosen.withColumn("chosen", F.lit(True)), ["path"], spread_by=["record_no"])
+        return marked.where(F.col("chosen")).drop("chosen")
 
     def spread(self, name: str, keys: Sequence[Column | str] = ()) -> DataFrame:
         """The table in enough partitions for parsing or labelling its texts.
@@ -128,7 +134,8 @@ class Inputs:
 
     def _candidates(self, name: str) -> list[str]:
         usual = [f"{name}.parquet", *([name] if name in SAVED_FILES else []), f"{name}.csv"]
-        return [f"{self.folder}/{file}" for file in self._file_names.get(name, usual)]
+        files = self._file_names.get(name, usual)
+        return [f"{self.folder}/{file}" for file in ([files] if isinstance(files, str) else files)]
 
     def _csv_table(self, name: str) -> DataFrame:
         rows = scan_table(self.spark, self._candidates(name), INPUTS[name], SUBSTITUTES)

@@ -109,7 +109,11 @@ class Draft(TableSet):
             return
         finished = f"{self._own.path}/_version.json"
         filesystem.write_text(self.spark, finished, json.dumps(self._tables))
-        filesystem.rename_to_new(self.spark, finished, _pointer(self.folder, self.version + 1))
+        try:
+            filesystem.rename_to_new(self.spark, finished, _pointer(self.folder, self.version + 1))
+        except FileExistsError:
+            self.discard()
+            raise
         self.version += 1
 
     def discard(self) -> None:

@@ -36,7 +36,7 @@ def replay(
     restarts = [name for name in filesystem.children(inputs.spark, folder) if _RESTART.fullmatch(name)]
     stored = {table: inputs.with_source_file(table) for table in tables}
     for live in ("/".join([folder, *restarts[-1:]]), f"{folder}/restart-{len(restarts) + 1:06d}"):
-        landings = {table: _Landing(inputs.spark, f"{live}/landing/{table}", table) for table in tables}
+        landings = {table: _Landing(inputs.spark, live, table) for table in tables}
         with temporary_staging(inputs.spark):
             if all(landings[table].top_up(stored[table], batches) for table in tables):
                 return [landing.stream(batches) for landing in landings.values()], live
@@ -62,14 +62,17 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 class _Landing:
     """A table's rows in numbered deliveries, with a note of the source files that they cover."""
 
-    def __init__(self, spark: SparkSession, folder: str, table: str):
+    def __init__(self, spark: SparkSession, live: str, table: str):
         self._spark = spark
-        self._folder = folder
+        self._folder = f"{live}/landing/{table}"
         self._table = table
-        self._deliveries = filesystem.complete_datasets(spark, folder)
+        self._deliveries = filesystem.complete_datasets(spark, self._folder)
+        self._is_lost = not self._deliveries and filesystem.exists(spark, checkpoint_of(live))
 
     def top_up(self, rows: DataFrame, files: int) -> bool:
-        """Deliver those of ``rows`` that have not landed, in about that many files. False if landed rows are gone."""
+        """Deliver those of ``rows`` that have not landed, in about that many files. False if streamed rows are gone."""
+        if self._is_lost:
+            return False
         present = stage(rows.select(SOURCE_FILE).distinct())
         unseen = self._unseen(rows, present) if self._deliveries else rows.drop(SOURCE_FILE)
         if unseen is None:

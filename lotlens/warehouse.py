@@ -57,7 +57,7 @@ class Warehouse:
         return lots.where(period & F.col("file").isin(files)).drop("file", "file_row")
 
     def history_coverage(self) -> DataFrame:
-        """From the monthly summaries. Only past lots that were built on their own have none, and are scanned."""
+        """From the monthly summaries, like ``history_facets``. Past lots that are not indexed yet are scanned."""
         if "monthly_coverage" not in self.tables:
             return coverage.history_coverage(self["historical_lots"])
         return history_summaries.merged_coverage(self.tables.read("monthly_coverage"))

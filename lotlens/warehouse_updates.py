@@ -100,7 +100,8 @@ def apply_batch(draft: Draft, batch: Inputs) -> None:
 
     Afterwards every table equals a full build from all that was received. A row replaces the one with its
     ``row_no`` in the same file, and a payload the one with its path, so a repeated batch changes nothing.
-    The tables with a row per file or buyer are read whole; the large ones only in the months concerned.
+    The tables with a row per file or buyer are read whole, and the large ones in the months concerned.
+    Only a change to the bids also scans a few columns of their other months, for those buyers' profiles.
     """
     old_files = draft.read("auction_files")
     late_names = parsed_file_names(batch["catalog_lots"], batch["winning_bids"])
@@ -131,7 +132,8 @@ def apply_batch(draft: Draft, batch: Inputs) -> None:
 
     def refresh_lots() -> None:
         lots = stage(warehouse_tables.build_historical_lots(catalog, lances, their_files))
-        if rewritten := _distinct_months(_Scope(draft, "historical_lots", auctions, months).replace(lots)):
+        rewritten = _distinct_months(_Scope(draft, "historical_lots", auctions, months).replace(lots))
+        if rewritten and all(name in draft for name in INDEXES):
             index_history(draft, rewritten)
 
     run_together(draft.spark, {"lots": refresh_lots, "buyers": partial(_refresh_buyers, draft, changed_bids)})
@@ -212,8 +214,9 @@ def _refresh_buyers(draft: Draft, changed_bids: DataFrame) -> None:
     touched = changed_bids.select(BUYER).distinct()
     if not changed_bids.isEmpty():
         their_bids = stage(lookup(draft.read("lances").select(*PROFILED), touched, [BUYER], "left_semi"))
-        buyers = lookup(draft.read("buyers"), touched, [BUYER], "left_anti").unionByName(buyer_profiles(their_bids))
-        draft.write("buyers", with_share(buyers, draft.read("lances")))
+        others = lookup(draft.read("buyers"), touched, [BUYER], "left_anti")
+        spending = their_bids.select("lance").union(others.select("lance_total"))
+        draft.write("buyers", with_share(others.unionByName(buyer_profiles(their_bids)), spending))
 
 
 def _upserted(stored: DataFrame, late: DataFrame, keys: Sequence[str]) -> DataFrame:

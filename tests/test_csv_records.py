@@ -15,7 +15,7 @@ from tests.helpers import frame, rows_shuffled, settings, tuples
 
 
 def by_python(text):
-    return [record for record in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if record]
+    return [record for record in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if record]
 
 
 def written(records, **options):
@@ -28,7 +28,7 @@ def well_formed():
     draw, pieces = random.Random(1), ["a", "é😀", ",", '"', "\n", "\r\n", "\n\n", " ", "\\"]
     records = [["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3)] for _ in range(1500)]
     records[700][1] = "a cell that is longer than several ranges,\n" * 400
-    return "﻿" + written([["first\nname", "b", "c"], *records])
+    return "\ufeff" + written([["first\nname", "b", "c"], *records])
 
 
 def with_stray_quotes():
@@ -81,6 +81,8 @@ def test_the_first_existing_name_wins_even_without_records(spark, tmp_path):
 
     assert lots("absent.csv", "filled.csv", "bare.csv") == [("",), ("7",)]
     assert lots("bare.csv", "filled.csv") == lots("absent.csv") == []
+    with pytest.raises(ValueError, match="mistyped"):
+        Inputs(spark, tmp_path, file_names={"mistyped": ["filled.csv"]})
 
 
 def test_a_column_is_derived_only_where_the_file_lacks_it(spark, tmp_path):

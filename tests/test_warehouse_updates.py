@@ -13,6 +13,7 @@ from lotlens.plans import warehouse
 from lotlens.plans.derived import Derived
 from lotlens.sources.table_set import TableSet, next_version, outdated_folders
 from lotlens.warehouse import TABLES, Warehouse
+from lotlens.warehouse_updates import store_table
 from tests.helpers import assert_same_rows, data_folder, day, tuples
 
 
@@ -75,12 +76,14 @@ def rebuilt(spark, folder, *batches):
 
 @pytest.fixture(scope="module")
 def first_build(spark, tmp_path_factory):
-    return rebuilt(spark, tmp_path_factory.mktemp("first"))
+    folder = rebuilt(spark, tmp_path_factory.mktemp("first")).tables.folder
+    warehouse.index_warehouse(spark, folder)
+    return folder
 
 
 @pytest.fixture
 def stored(first_build, tmp_path):
-    return str(shutil.copytree(first_build.tables.folder, tmp_path / "stored"))
+    return str(shutil.copytree(first_build, tmp_path / "stored"))
 
 
 def refresh(spark, stored, batch, name="batch"):
@@ -135,19 +138,23 @@ def test_late_batches_give_the_rows_of_a_full_build(spark, stored, tmp_path):
     ]
     assert_same_warehouse(Warehouse(spark, stored), rebuilt(spark, tmp_path / "two", LATE_CATALOG, bids, indexes))
     refresh(spark, stored, corrections, "corrections")
-    assert "2025-12" not in TableSet(spark, stored).parts("historical_lots")
+    for table in ("historical_lots", "history_trigrams"):
+        assert "2025-12" not in TableSet(spark, stored).parts(table)
     assert_same_warehouse(Warehouse(spark, stored), rebuilt(spark, tmp_path / "three", LATE_CATALOG, *LATER))
 
 
 def test_a_failed_build_or_refresh_leaves_the_old_tables_and_a_rerun_completes(spark, stored, tmp_path, monkeypatch):
-    def fail(*_):
-        assert TableSet(spark, stored).version == 1
-        raise OSError("made-up failure after the past lots were written")
+    def store_and_fail(draft, name, *arguments):
+        written = store_table(draft, name, *arguments)
+        if name == "historical_lots":
+            assert Warehouse(spark, stored)[name].count() == 5 != written.count()
+            raise OSError("made-up failure after the past lots were written")
+        return written
 
     old_files = files_in(stored)
     with monkeypatch.context() as patched:
         for module in (warehouse, warehouse_updates):
-            patched.setattr(module, "index_history", fail)
+            patched.setattr(module, "store_table", store_and_fail)
         with pytest.raises(OSError, match="made-up"):
             warehouse.build_warehouse(spark, data_folder(tmp_path / "other", **LATE_CATALOG), stored)
         with pytest.raises(OSError, match="made-up"):
