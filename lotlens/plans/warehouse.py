@@ -21,7 +21,7 @@ from lotlens.scale.scratch import stage, temporary_staging
 from lotlens.schemas import BUYER, LOT_VALUES
 from lotlens.sources.api_responses import periods
 from lotlens.sources.inputs import FileNames, Inputs
-from lotlens.sources.outputs import FORMATS, Outputs
+from lotlens.sources.outputs import FORMATS, Outputs, row_counts
 from lotlens.sources.result_payloads import first_mentions, published_files
 from lotlens.sources.table_set import TableSet, next_version
 from lotlens.warehouse import AS_OF, Warehouse
