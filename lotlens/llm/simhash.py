@@ -12,7 +12,7 @@ The job is ``find_near_duplicates``, at the end of the module.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations, repeat
 
@@ -30,6 +30,7 @@ from lotlens.scale.scratch import stage
 
 _DISTANCES = 65
 _VISITS_AT_ONCE = 1 << 16
+_FIRST_PROBES = 32
 
 _BITS = 64
 _SEED = 42
@@ -69,10 +70,13 @@ class Forest:
             placed += len(nodes[-1])
         return cls(mask, np.concatenate(nodes), np.concatenate(edges))
 
-    def within(self, probes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def within(
+        self, probes: np.ndarray, radius: int, needless: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Portions of probe and node numbers that agree under the mask and differ in at most ``radius`` bits.
 
         By the triangle inequality, only edges within ``radius`` of a probe's distance to a node can lead to a find.
+        ``needless`` tells for probe and node numbers which subtrees are not worth entering.
         """
         roots = len(self.nodes) - len(self.edges)
         keys = self.nodes[:roots] & self.mask
@@ -81,6 +85,9 @@ class Forest:
         visits = [(np.flatnonzero(has_tree), root[has_tree])]
         while visits:
             probe, node = visits.pop()
+            if needless:
+                entered = ~needless(probe, node)
+                probe, node = probe[entered], node[entered]
             distance = np.bitwise_count(probes[probe] ^ self.nodes[node]).astype(np.int64)
             yield probe[distance <= radius], node[distance <= radius]
             low = np.searchsorted(self.edges, node * _DISTANCES + np.maximum(distance - radius, 0))
@@ -89,6 +96,35 @@ class Forest:
             for start in range(0, len(probe), _VISITS_AT_ONCE):
                 visits.append((probe[start : start + _VISITS_AT_ONCE], node[start : start + _VISITS_AT_ONCE]))
 
+    def connect(self, probes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """All probes and nodes, and for each the smallest of them to which finds ``within`` the radius connect it.
+
+        A subtree that lies wholly in a probe's component can add nothing, so it is skipped. Probes go in
+        groups of doubling size; the first few connect most of a dense cluster and spare the others its search.
+        """
+        values = np.union1d(probes, self.nodes)
+        of_node, heads = np.searchsorted(values, self.nodes), np.arange(len(values))
+        shuffled = np.random.default_rng(0).permutation(probes)
+        for group in filter(len, np.split(shuffled, _FIRST_PROBES << np.arange(len(probes).bit_length()))):
+            of_probe, united = np.searchsorted(values, group), self._uniform_subtrees(heads[of_node])
+
+            def needless(probe: np.ndarray, node: np.ndarray) -> np.ndarray:
+                return united[node] & (heads[of_node[node]] == heads[of_probe[probe]])
+
+            for probe, node in self.within(group, radius, needless):
+                _unite(heads, of_probe[probe], of_node[node])
+        return values, values[heads]
+
+    def _uniform_subtrees(self, labels: np.ndarray) -> np.ndarray:
+        """For each node, whether all nodes below it have its label."""
+        roots, parents = len(self.nodes) - len(self.edges), self.edges // _DISTANCES
+        uniform, mixed = np.ones(len(labels), bool), parents[labels[roots:] != labels[parents]]
+        while len(mixed):
+            uniform[mixed] = False
+            above = parents[mixed[mixed >= roots] - roots]
+            mixed = above[uniform[above]]
+        return uniform
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -145,14 +181,8 @@ def spanning_links(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFr
     def search_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
             forest = Forest(_unsigned(row["mask"]), _unsigned(row["nodes"]), row["edges"])
-            probes = _unsigned(row["probes"])
-            values = np.union1d(probes, forest.nodes)
-            of_probe, of_node = np.searchsorted(values, probes), np.searchsorted(values, forest.nodes)
-            heads = np.arange(len(values))
-            for probe, node in forest.within(probes, settings.max_distance):
-                _unite(heads, of_probe[probe], of_node[node])
-            linked, signed = heads != np.arange(len(values)), values.view(np.int64)
-            yield pa.record_batch({"a": signed[linked], "b": signed[heads[linked]]})
+            values, heads = np.array(forest.connect(_unsigned(row["probes"]), settings.max_distance)).view(np.int64)
+            yield pa.record_batch({"a": values[values != heads], "b": heads[values != heads]})
 
     def links_of(probes: DataFrame) -> DataFrame:
         small = count * len(masks) * _NODE_BYTES <= settings.broadcast_bytes

@@ -71,6 +71,27 @@ def test_groups_match_brute_force(spark):
     assert all(row.doc_id == row.component_id for row in kept)
 
 
+def test_two_dense_groups_in_one_tree_cost_about_linear_work_and_lose_no_link(monkeypatch):
+    def connected(count):
+        draw, values = random.Random(count), set()
+        while len(values) < count:
+            values.add(draw.choice([0, 0xFFFFF << 24]) | sum(1 << bit for bit in range(24) if draw.random() < 0.12))
+        nodes = np.array(list(values), np.uint64)
+        finds.clear()
+        return values, *Forest.grow(nodes, np.uint64(0)).connect(nodes, 4), sum(finds)
+
+    def counting(heads, left, right):
+        finds.append(len(left))
+        unite(heads, left, right)
+
+    finds, unite = [], simhash._unite
+    monkeypatch.setattr(simhash, "_unite", counting)
+    values, members, heads, work = connected(2000)
+    groups = components(values, near_pairs(values))
+    assert dict(zip(members.tolist(), heads.tolist())) == {value: min(groups[value]) for value in values}
+    assert connected(16_000)[-1] < 16 * work
+
+
 def test_one_tree_finds_exactly_the_values_within_the_radius():
     values = np.array(clustered_fingerprints(), np.uint64)
     tree = Forest.grow(values, np.uint64(0))
