@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 STRIPE_ROWS = 128
 _SECTION_ROWS = 64 * STRIPE_ROWS
 
+# A text that may be in more files than this is too common for a list of them to help.
+MAX_LISTED_FILES = 20_000
+
 
 def trigram_index(rows: DataFrame, text: Column) -> DataFrame:
     """Per ``month``, ``trigram`` of ``text`` and ``section`` of a ``file``, the ``stripes`` that hold it."""
@@ -29,8 +32,9 @@ def required_trigrams(pattern: str) -> set[str]:
     return {run[start : start + 3] for run in re.split("[%_]", pattern) for start in range(len(run) - 2)}
 
 
-def candidate_files(index: DataFrame, trigrams: set[str]) -> list[str]:
-    """The files with a stripe that has all ``trigrams``. There are at most as many as a full scan would list."""
+def in_candidate_files(index: DataFrame, trigrams: set[str], max_files: int = MAX_LISTED_FILES) -> Column:
+    """A condition on ``file`` that holds at least for the files with a stripe that has all ``trigrams``."""
     sections = index.where(F.col("trigram").isin(trigrams)).groupBy("file", "section")
     holding = sections.agg(((F.count("*") == len(trigrams)) & (F.bit_and("stripes") != 0)).alias("has_all"))
-    return holding.where(F.col("has_all")).select("file").distinct().toArrow()["file"].to_pylist()
+    files = [file for (file,) in holding.where(F.col("has_all")).select("file").distinct().take(max_files + 1)]
+    return F.col("file").isin(files) if len(files) <= max_files else F.lit(True)

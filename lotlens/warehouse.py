@@ -52,9 +52,8 @@ class Warehouse:
         period = _in_months(filters.start, filters.end)
         if not wanted or "history_trigrams" not in self.tables:
             return self["historical_lots"].where(period)
-        files = trigrams.candidate_files(self.tables.read("history_trigrams").where(period), wanted)
-        lots = self.tables.read("historical_lots", located=True)
-        return lots.where(period & F.col("file").isin(files)).drop("file", "file_row")
+        in_files = trigrams.in_candidate_files(self.tables.read("history_trigrams").where(period), wanted)
+        return self.tables.read("historical_lots", located=True).where(period & in_files).drop("file", "file_row")
 
     def history_coverage(self) -> DataFrame:
         """From the monthly summaries, like ``history_facets``. Past lots that are not indexed yet are scanned."""

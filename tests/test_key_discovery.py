@@ -11,7 +11,7 @@ from lotlens.operators.key_discovery import WantedKeys, adopt_feed
 from lotlens.operators.listings import conform_snapshots
 from lotlens.plans import cleaning, dashboard, warehouse
 from lotlens.plans.derived import Derived
-from lotlens.scale.bloom import probably_among
+from lotlens.scale.bloom import probably_among, surely_not_among
 from lotlens.sources.outputs import Outputs
 from lotlens.warehouse import Warehouse
 from tests.helpers import data_folder, tuples
@@ -91,3 +91,4 @@ def test_a_bloom_filter_never_loses_a_key_however_full_it_is(spark, words, most_
     passed = probably_among(spark.range(51_000), spark.range(1000), "id", words)
     [(known, strangers)] = tuples(passed.agg(F.count_if(F.col("id") < 1000), F.count_if(F.col("id") >= 1000)))
     assert known == 1000 and 0 < strangers <= most_strangers
+    assert surely_not_among(spark.range(51_000), spark.range(1000), "id", words).count() == 50_000 - strangers

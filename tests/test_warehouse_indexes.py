@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lotlens import rules
 from lotlens.operators import buyers, coverage
 from lotlens.operators.browsing import HistoryFilters
-from lotlens.operators.trigrams import required_trigrams
+from lotlens.operators.trigrams import in_candidate_files, required_trigrams
 from lotlens.operators.warehouse_tables import history_date
 from lotlens.schemas import BUYER
 from lotlens.sources.table_set import next_version
@@ -104,3 +104,8 @@ def test_a_search_through_the_index_finds_the_rows_of_a_scan(indexed, text, matc
 def test_a_rare_term_reads_few_files(spark, indexed, text, most_rows):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         assert rows_scanned(indexed.history_candidates(HistoryFilters(text=text)).select("row_no")) <= most_rows
+
+
+def test_a_term_in_too_many_files_to_list_rules_out_none(indexed):
+    condition = in_candidate_files(indexed.tables.read("history_trigrams"), required_trigrams("ANEL"), max_files=3)
+    assert indexed.tables.read("historical_lots", located=True).where(condition).count() == ROWS
