@@ -92,7 +92,7 @@ def index_history(draft: Draft, months: Collection[str] | None = None) -> None:
     def store_trigrams() -> None:
         store_table(draft, "history_trigrams", trigram_index(lots, searched_description()), months)
 
-    run_together(draft.spark, dict(enumerate([store_trigrams, store_coverage, store_facets])))
+    run_together(draft.spark, {"trigrams": store_trigrams, "coverage": store_coverage, "facets": store_facets})
 
 
 def apply_batch(draft: Draft, batch: Inputs) -> None:
@@ -114,21 +114,11 @@ def apply_batch(draft: Draft, batch: Inputs) -> None:
     # Bids and lots take their dates from their files, so the auctions' stored rows lie in these months.
     months = _distinct_months(old_files.join(auctions, "auction_key", "left_semi"), month_of("auction_date"))
 
-    def refresh_catalog() -> DataFrame:
-        issued = _distinct_months(their_files, _MONTHS["catalog_rows"]())
-        scope = _Scope(draft, "catalog_rows", their_files.select("file_id"), issued)
-        rows = stage(_upserted(scope.rows().drop(MONTH), catalog_rows(batch["catalog_lots"]), ["file_id", "row_no"]))
-        scope.replace(rows)
-        return rows.drop("file_id")
-
-    def refresh_bids() -> tuple[DataFrame, DataFrame]:
-        scope = _Scope(draft, "lances", auctions, months)
-        received = scope.rows().select(INPUTS["winning_bids"].names)
-        bids = _upserted(received, batch["winning_bids"], ["source_file_resultado", "row_no"])
-        rows = stage(warehouse_tables.build_lances(bids, their_files))
-        return rows, scope.replace(rows, BUYER)
-
-    catalog, (lances, changed_bids) = run_together(draft.spark, {1: refresh_catalog, 2: refresh_bids}).values()
+    sources = {
+        "catalog": partial(_refresh_catalog, draft, batch["catalog_lots"], their_files),
+        "bids": partial(_refresh_bids, _Scope(draft, "lances", auctions, months), batch["winning_bids"], their_files),
+    }
+    catalog, (lances, changed_bids) = run_together(draft.spark, sources).values()
 
     def refresh_lots() -> None:
         lots = stage(warehouse_tables.build_historical_lots(catalog, lances, their_files))
@@ -209,6 +199,22 @@ def _refresh_files(draft: Draft, batch: Inputs, named: DataFrame) -> tuple[DataF
     return files, _differing(old_files, files)
 
 
+def _refresh_catalog(draft: Draft, late: DataFrame, files: DataFrame) -> DataFrame:
+    """Store the ``late`` catalog rows, and return all that were received of ``files``."""
+    issued = _distinct_months(files, file_ids.issue_month("file_id"))
+    scope = _Scope(draft, "catalog_rows", files.select("file_id"), issued)
+    rows = stage(_upserted(scope.rows().drop(MONTH), catalog_rows(late), ["file_id", "row_no"]))
+    scope.replace(rows)
+    return rows.drop("file_id")
+
+
+def _refresh_bids(scope: _Scope, late: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Place the scope's bids and the ``late`` ones again. Returns them, and the buyers of those that changed."""
+    received = scope.rows().select(INPUTS["winning_bids"].names)
+    lances = stage(warehouse_tables.build_lances(_upserted(received, late, ["source_file_resultado", "row_no"]), files))
+    return lances, scope.replace(lances, BUYER)
+
+
 def _refresh_buyers(draft: Draft, changed_bids: DataFrame) -> None:
     """Profile the buyers of the changed bids again. The others only get their share of the new total."""
     touched = changed_bids.select(BUYER).distinct()

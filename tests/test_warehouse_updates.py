@@ -11,10 +11,11 @@ from lotlens import warehouse_updates
 from lotlens.operators.browsing import HistoryFilters
 from lotlens.plans import warehouse
 from lotlens.plans.derived import Derived
+from lotlens.scale import TASK_ROWS_SETTING
 from lotlens.sources.table_set import TableSet, next_version, outdated_folders
 from lotlens.warehouse import TABLES, Warehouse
 from lotlens.warehouse_updates import store_table
-from tests.helpers import assert_same_rows, data_folder, day, tuples
+from tests.helpers import assert_same_rows, data_folder, day, settings, tuples
 
 
 def file(auction, issued):
@@ -143,6 +144,14 @@ def test_late_batches_give_the_rows_of_a_full_build(spark, stored, tmp_path):
     assert_same_warehouse(Warehouse(spark, stored), rebuilt(spark, tmp_path / "three", LATE_CATALOG, *LATER))
 
 
+def test_an_empty_warehouse_grows_to_a_full_one_when_nothing_is_broadcast(spark, first_build, tmp_path):
+    folder = str(tmp_path / "grown")
+    warehouse.index_warehouse(spark, warehouse.store_warehouse(Derived(spark, tmp_path), folder))
+    with settings(spark, {TASK_ROWS_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert tuples(refresh(spark, folder, FIRST), "outcome") == [("added",)] * 5
+    assert_same_warehouse(Warehouse(spark, folder), Warehouse(spark, first_build))
+
+
 def test_a_failed_build_or_refresh_leaves_the_old_tables_and_a_rerun_completes(spark, stored, tmp_path, monkeypatch):
     def store_and_fail(draft, name, *arguments):
         written = store_table(draft, name, *arguments)
