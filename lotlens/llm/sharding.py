@@ -28,20 +28,23 @@ _BITS_PER_PASS = 10
 class Shards:
     rows: DataFrame  # the documents, each with the name of its ``shard``
     directory: DataFrame  # ``shard``, ``depth``, ``prefix``, ``shard_bytes`` and ``shard_rows`` per shard
+    listing: DataFrame  # each row's key, ``n_bytes`` and directory entry, for which no text is read
 
 
-def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[str] = ("doc_id",)) -> Shards:
+def assign_shards(
+    docs: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[str] = ("doc_id",), name: str = "shard"
+) -> Shards:
     """Deal ``docs`` by a hash of ``key`` into shards of at most ``max_bytes`` of UTF-8 text.
 
     A shard is named ``p`` and its prefix bits. Rows with equal keys, null included, stay together
     unless they alone exceed the limit; then they are spread over shards below their prefix in no
     fixed way. Only a single text longer than the limit gives a larger shard, which it has to itself.
-    Null and empty texts weigh nothing. All columns are kept, but one named ``shard`` is replaced. No
-    rows give no shards.
+    Null and empty texts weigh nothing. The rows keep all their columns and get the shard in the column
+    ``name``, replacing one so called. No rows give no shards.
     """
     hashed, bucket = unused_name(docs, "_hash"), unused_name(docs, "_bucket")
     keyed = docs.withColumn(hashed, F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS))
-    placed, buckets = _placed(keyed, hashed, bucket, max_bytes)
+    placed, sizes, buckets = _placed(keyed, key, hashed, bucket, max_bytes)
 
     found = F.col(bucket)
     crowded = (found["shard_bytes"] > max_bytes) & (found["shard_rows"] > 1)
@@ -50,23 +53,29 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[s
         salted = F.col(hashed).bitwiseXOR(_without_last(noise, found["depth"]))
         # Staging fixes the salts before anything depends on them.
         overflow = stage(placed.where(crowded).withColumn(hashed, salted).drop(bucket))
-        spread, deeper = _placed(overflow, hashed, bucket, max_bytes)
-        placed, buckets = placed.where(~crowded).union(spread), buckets.where(~crowded).union(deeper)
+        deeper = zip((placed, sizes, buckets), _placed(overflow, key, hashed, bucket, max_bytes))
+        placed, sizes, buckets = (settled.where(~crowded).union(spread) for settled, spread in deeper)
 
-    name = F.concat(F.lit("p"), F.lpad(F.bin(found["prefix"]), found["depth"], F.lit("0")))
-    directory = buckets.select(name.alias("shard"), f"{bucket}.*")
-    return Shards(placed.withColumn("shard", name).drop(hashed, bucket), directory)
+    shard = F.concat(F.lit("p"), F.lpad(F.bin(found["prefix"]), found["depth"], F.lit("0")))
+    entry = [shard.alias("shard"), f"{bucket}.*"]
+    listing = sizes.select("key.*", F.col("bytes").alias("n_bytes"), *entry)
+    return Shards(placed.withColumn(name, shard).drop(hashed, bucket), buckets.select(entry), listing)
 
 
-def _placed(rows: DataFrame, hashed: str, bucket: str, max_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with their ``bucket``, and the distinct buckets."""
-    sizes = stage(rows.select(F.col(hashed).alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")))
+def _placed(rows: DataFrame, key: Sequence[str], hashed: str, bucket: str, max_bytes: int) -> list[DataFrame]:
+    """The rows with their ``bucket``, their keys and sizes with it, and the distinct buckets."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")
+    sizes = stage(rows.select(F.struct(*key).alias("key"), F.col(hashed).alias("hash"), size))
     pages = _directory(sizes, max_bytes)
     slot, entries = unused_name(rows, "_slot"), [unused_name(rows, f"_entry{depth}") for depth in pages]
-    for entry, (depth, page) in zip(entries, pages.items()):
-        rows = rows.join(page.toDF(slot, entry), _prefix(hashed, depth) == F.col(slot), "left").drop(slot)
+
+    def looked_up(table: DataFrame, hashes: str) -> DataFrame:
+        for entry, (depth, page) in zip(entries, pages.items()):
+            table = table.join(page.toDF(slot, entry), _prefix(hashes, depth) == F.col(slot), "left").drop(slot)
+        return table.withColumn(bucket, F.coalesce(*entries)).drop(*entries)
+
     buckets = reduce(DataFrame.union, pages.values()).select(F.col("bucket").alias(bucket)).distinct()
-    return rows.withColumn(bucket, F.coalesce(*entries)).drop(*entries), buckets
+    return [looked_up(rows, hashed), looked_up(sizes, "hash"), buckets]
 
 
 def _directory(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
@@ -120,22 +129,28 @@ def _without_last(number: Column, bits: Column) -> Column:
     return F.call_function("shiftright", number, bits)
 
 
+def _writing_task(shard: str, depth: int) -> Column:
+    """A task of its own, its first slot, for each shard of at most ``depth`` bits. Deeper ones are dealt by hash."""
+    bits = F.substr(shard, F.lit(2))
+    first_slot = F.conv(F.rpad(bits, depth, "0"), 2, 10).cast("int")
+    return F.when(F.length(bits) <= depth, first_slot).otherwise(F.pmod(F.hash(shard), 1 << depth))
+
+
 def shard_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Store the documents in shards of bounded size, and list where each one went.
 
-    ``out_dir`` gets the new folders ``shards``, with one Parquet file per shard, and ``directory``.
+    ``out_dir`` gets the new folders ``shards``, with one Parquet file per shard, and ``directory``. The
+    shards' folders are named ``shard=...``, with underscores added if the documents have a column of that name.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    shards = assign_shards(docs, max_bytes)
+    name = unused_name(docs, "shard") if "shard" in map(str.lower, docs.columns) else "shard"
+    shards = assign_shards(docs, max_bytes, name=name)
 
     out_dir = out_dir or new_output_folder(spark)
-    shards.rows.repartition("shard").write.partitionBy("shard").parquet(f"{out_dir}/shards")
     shards.directory.write.parquet(f"{out_dir}/directory")
-
-    stored = spark.read.schema(shards.rows.schema).parquet(f"{out_dir}/shards")
-    directory = spark.read.parquet(f"{out_dir}/directory")
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    contents = stored.select("doc_id", n_bytes.alias("n_bytes"), "shard")
-    return contents.join(directory, "shard", "left").select("doc_id", "n_bytes", *directory.columns)
+    depth = max(spark.read.parquet(f"{out_dir}/directory").count() - 1, 1).bit_length()
+    dealt = shards.rows.repartitionById(1 << depth, _writing_task(name, depth))
+    dealt.write.partitionBy(name).parquet(f"{out_dir}/shards")
+    return shards.listing

@@ -41,6 +41,16 @@ def test_odd_rows_and_a_hot_key_fit_the_limit(spark):
     listed = tuples(shards.directory, "shard", "shard_bytes", "shard_rows")
     assert listed == sorted((shard, sizes[shard], counts[shard]) for shard in sizes)
     assert_clashes_untouched(shards.rows.drop("shard"), docs)
+    weighed = [(doc_id, len((text or "").encode()), shard) for doc_id, text, shard in placed]
+    assert in_order(tuples(shards.listing, "doc_id", "n_bytes", "shard")) == in_order(weighed)
+
+
+def test_a_column_named_shard_is_stored_as_it_is_and_the_listing_reads_no_text(spark, tmp_path):
+    documents(spark, [(1, "text", "mine")], "shard string").drop("a.b").write.parquet(f"{tmp_path}/documents.parquet")
+    listing = shard_documents(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(listing, "doc_id", "n_bytes", "shard") == [(1, 4, "p")]
+    assert not [file for file in listing.inputFiles() if str(tmp_path) in file]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/shards"), "shard", "shard_") == [("mine", "p")]
 
 
 def test_no_rows_give_no_shards(spark, tmp_path):
