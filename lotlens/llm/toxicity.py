@@ -1,30 +1,28 @@
-"""Toxicity by compression distance: toxic text has windows that a toxic dictionary compresses better.
+"""Toxicity by compression distance: toxic text has windows that a dictionary of toxic text shortens.
 
-Every window is compressed with both dictionaries. One that the toxic dictionary shortens by at
-least a threshold is flagged, and a logistic curve turns the flagged and total windows of a text
-into a probability. Threshold and curve are calibrated on texts that the dictionaries have not seen.
+Zstandard trains one dictionary on the toxic texts and another on the ordinary ones. Every window of a
+text is compressed with the ordinary dictionary alone, and again with the toxic one added. Toxic text is
+mostly ordinary words, so only what the second dictionary saves beyond the first tells the classes apart.
+A window that saves at least a threshold is flagged, and a logistic curve turns the flagged and total
+windows of a text into a probability. The sizes of the dictionaries, the threshold and the curve are
+calibrated on texts that the dictionaries have not seen.
 
-A window is one word or one run of marks, and the toxic dictionary is made from the windows that an odds
-test finds typical of toxic text. So this behaves much like a learned word list that also knows parts of
-its words. Dictionaries trained on whole texts, with windows of several words, cannot tell a few insults
-from chance matches.
+All text first goes through a word-replacing transform (Skibiński and others, 2005), here to hashes of
+equal length. On plain text, chance matches of syllables save more bytes than an insult does.
 
 The job is ``score_toxicity``, at the end of the module.
 """
 
 import re
-import sys
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
-from itertools import chain, compress, count
-from math import log
+from dataclasses import dataclass
+from itertools import chain, compress, product
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,43 +38,113 @@ _UNLABELLED_FOLD = (0, 5)
 SAMPLE_ROWS = 8000
 SAMPLE_BYTES = 16 << 20
 
-# Savings are measured in this many steps from none to all.
-LEVELS = 16
+CODE_BYTES = 8
+WINDOW_BYTES = 16 * CODE_BYTES
 
-_WINDOW = re.compile(r"\w{1,24}|[^\w\s]{1,24}")
-_REMEMBERED_WINDOWS = 600_000
+# Savings are told apart from 0 bytes up to one less than this.
+LEVELS = 8
 
-# Zstandard stores tiny inputs uncompressed. With this tail every window is worth compressing.
+_WORD = re.compile(r"\w{1,24}|[^\w\s]{1,24}")
+_STEM_BYTES = 5
+_REMEMBERED_WORDS = 400_000
+_WINDOWS_AT_ONCE = 1 << 15
+
+# Zstandard stores a window uncompressed if it gains little. With this tail every one is worth compressing.
 _TAIL = bytes(24)
 
-# A window is typical of a class if it, or one of its beginnings, is far more likely to occur there at
-# `_CONTRAST` times its rate in the other class than at the same rate. The odds required grow with the
-# number of windows tried, so that at most about `_CHANCE_PICKS` pass by luck.
-_CONTRAST = 100
-_CHANCE_PICKS = 16
-_SHORTEST_STEM = 3
+# A run of this many codes that was seen before is a copied passage.
+_PASSAGE_CODES = 6
+
+# The trainer takes the best code from each equal stretch of its input. The longer the stretches, the
+# nearer it comes to taking the most frequent codes, so the input is repeated, up to a bound.
+_STRETCH_CODES = 512
+_TRAINING_CODES = 6 << 20
+
+# The trainer makes room for its header by dropping what it took first. It is given this much filler to drop.
+_FILLER_CODES = 64
 
-# An ordinary window that the toxic dictionary shrinks to this share of its size could be mistaken.
-_CONFUSABLE = 0.75
+# Room for the few segments that the trainer takes across two codes.
+_SPARE_CODES = 4
 
-Packer = Callable[[Sequence[bytes], int], bytes]
+# A dictionary has room for the codes that occur some number of times in its texts. These are the numbers
+# tried for the toxic and for the ordinary one, and how many such pairs a model adds up.
+_CUTS = [cuts for cuts in product((4, 8, 16, 32, 64), (3, 6, 12, 24, 48)) if cuts[0] > cuts[1]]
+_CHOSEN_PAIRS = 2
 
-_FOLDS = 4
-_MARGIN = 2
+_FOLDS = 5
 _RIDGE = 0.05
 _NEWTON_STEPS = 30
-_TRIAL = "fold int, packer int, toxic binary, ordinary binary, reaching array<long>"
+_SETTLED_LOSS = 1e-4
+_TRIAL = "fold int, pair int, toxic binary, ordinary binary, reaching array<int>"
 
 # Added to a text's windows, so that very short texts are judged alike.
-_SHORT_TEXT = 100
+_SHORT_TEXT = 10
 
+# The codes of one text, in portions.
+Transformed = Iterable[bytes]
 
-def windows(text: bytes) -> Iterator[list[str]]:
-    """Every window of a text, in portions: its lower-cased words and runs of marks, cut every 24 characters.
 
-    In wider windows, chance matches of the ordinary words drown the few bytes saved on an insult.
-    """
-    return (_WINDOW.findall(stretch.decode(errors="replace").lower()) for stretch in between_words(text))
+class WordCodes(dict):
+    """Maps a word to its hash. That of its stem goes first if it is longer, so that its other forms match in part."""
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        spelled = word.encode()
+        stem = xxhash.xxh3_64_digest(spelled[:_STEM_BYTES] + b"-") if len(spelled) > _STEM_BYTES else b""
+        code = self[word] = stem + xxhash.xxh3_64_digest(spelled)
+        return code
+
+    def transformed(self, text: bytes) -> Transformed:
+        """The codes of all lower-cased words and runs of marks in a text, cut every 24 characters, in portions."""
+        for stretch in between_words(text):
+            yield b"".join(map(self.__getitem__, _WORD.findall(stretch.decode(errors="replace").lower())))
+
+
+def windows(text: Transformed) -> Iterator[list[bytes]]:
+    """A whole text in consecutive windows of about ten words, in portions."""
+    rest = b""
+    for portion in text:
+        coded = rest + portion
+        filled = len(coded) - len(coded) % WINDOW_BYTES
+        rest = coded[filled:]
+        yield [coded[start : start + WINDOW_BYTES] + _TAIL for start in range(0, filled, WINDOW_BYTES)]
+    if rest:
+        yield [rest + _TAIL]
+
+
+class TrainingText:
+    """The transformed texts of one class. A copied passage counts once, or its words would seem frequent."""
+
+    def __init__(self, texts: Iterable[Transformed]):
+        codes = np.frombuffer(b"".join(chain.from_iterable(texts)), np.uint64)
+        self._codes = codes[~_in_copied_passage(codes)]
+
+    def room_for(self, occurrences: int) -> int:
+        """The bytes of a dictionary that can hold the codes that occur so often."""
+        return CODE_BYTES * int((np.unique_counts(self._codes).counts >= occurrences).sum())
+
+    def dictionary(self, size: int) -> bytes:
+        """What Zstandard's COVER trainer makes of the texts, with about ``size`` bytes of content."""
+        if not (size and len(self._codes)):
+            return b""
+        entries, draw = size // CODE_BYTES + _SPARE_CODES, np.random.default_rng(0)
+        copies = max(min(entries * _STRETCH_CODES, _TRAINING_CODES) // len(self._codes), 1)
+        stretch = copies * len(self._codes) // entries + 1
+        filler = [draw.bytes(CODE_BYTES) * stretch for _ in range(_FILLER_CODES)]
+        samples = filler + [draw.permutation(self._codes).tobytes() for _ in range(copies)]
+        capacity = (entries + _FILLER_CODES) * CODE_BYTES
+        return zstandard.train_dictionary(capacity, samples, k=CODE_BYTES, d=6, f=22, split_point=1.0).as_bytes()
+
+
+def _in_copied_passage(codes: np.ndarray) -> np.ndarray:
+    if len(codes) < _PASSAGE_CODES:
+        return np.zeros(len(codes), bool)
+    runs = np.lib.stride_tricks.sliding_window_view(codes, _PASSAGE_CODES)
+    hashes = runs @ (np.random.default_rng(0).integers(1 << 63, size=_PASSAGE_CODES, dtype=np.uint64) | 1)
+    seen = np.ones(len(hashes), bool)
+    seen[np.unique(hashes, return_index=True)[1]] = False
+    return np.convolve(seen, np.ones(_PASSAGE_CODES, bool))
 
 
 @dataclass(frozen=True)
@@ -85,154 +153,49 @@ class Dictionaries:
     ordinary: bytes
 
 
-class Savings(dict):
-    """Maps a window to the share of its compressed length, in ``LEVELS``, that the toxic dictionary saves."""
+class Savings:
+    """Measures by how many bytes the toxic dictionary shortens windows beyond the ordinary one."""
 
     def __init__(self, dictionaries: Dictionaries):
-        super().__init__()
-        self._toxic, self._ordinary = _measure(dictionaries.toxic), _measure(dictionaries.ordinary)
-
-    def __missing__(self, window: str) -> int:
-        if len(self) >= _REMEMBERED_WINDOWS:
-            self.clear()
-        framed = _framed(window)
-        toxic, ordinary = self._toxic(framed), self._ordinary(framed)
-        level = self[window] = max(ordinary - toxic, 0) * LEVELS // ordinary
-        return level
-
-    def reaching(self, portions: Iterable[list[str]]) -> np.ndarray:
-        """For each level, how many of a text's windows save at least that much. All reach level 0."""
-        counts = np.zeros(LEVELS, np.int64)
-        for portion in portions:
-            counts += np.bincount(np.frombuffer(bytes(map(self.__getitem__, portion)), np.uint8), minlength=LEVELS)
-        return counts[::-1].cumsum()[::-1]
-
-
-class Sample:
-    """The windows of some texts, as numbers into their sorted vocabulary."""
-
-    def __init__(self, texts: Iterable[bytes]):
-        numbers: dict[str, int] = defaultdict(count().__next__)
-        split = [np.fromiter(map(numbers.__getitem__, chain.from_iterable(windows(text))), np.int32) for text in texts]
-        self._vocabulary = sorted(numbers)
-        places = np.argsort([numbers[window] for window in self._vocabulary]).astype(np.int32)
-        self._texts = [places[text] for text in split]
-        self._fresh = list(self._fresh_windows())
-
-    def windows_of(self, chosen: np.ndarray) -> Iterator[list[str]]:
-        return (self._spelled(text) for text in compress(self._texts, chosen))
-
-    def frequent(self, chosen: np.ndarray) -> list[str]:
-        """All windows of the chosen texts, most frequent first."""
-        return self._by_count(self._counts(self._texts, chosen))
-
-    def typical(self, toxic: np.ndarray, ordinary: np.ndarray) -> list[str]:
-        """The windows that set the texts marked ``toxic`` apart from the ``ordinary`` ones, most frequent first."""
-        pro, contra = self._counts(self._fresh, toxic), self._counts(self._fresh, ordinary)
-        if not (pro.any() and contra.any()):
-            return []
-        odds = pro * log(_CONTRAST) - (pro + contra) * log(1 + (_CONTRAST - 1) * pro.sum() / (pro + contra).sum())
-        required = log(1 + np.count_nonzero(pro) / _CHANCE_PICKS)
-        running = np.cumsum(np.append(0, odds))
-
-        def stem_odds(stem: str) -> float:
-            """The windows with one beginning stand together, so its odds are a difference of running sums."""
-            start, end = (bisect_left(self._vocabulary, bound) for bound in (stem, stem + chr(sys.maxunicode)))
-            return running[end] - running[start]
-
-        is_typical = odds >= required
-        for place in np.flatnonzero((odds > 0) & ~is_typical):
-            window = self._vocabulary[place]
-            lengths = range(_SHORTEST_STEM, len(window) + 1)
-            is_typical[place] = any(stem_odds(window[:length]) >= required for length in lengths)
-        return self._by_count(pro * is_typical)
-
-    def _fresh_windows(self) -> Iterator[np.ndarray]:
-        """Per text, the distinct windows that have two neighbours which no earlier text gave them.
-
-        Copied passages thus count once, and cannot make their own words look typical of a class.
-        """
-
-        def pairs(text: np.ndarray) -> np.ndarray:
-            edged = np.concatenate([[0], text + 1, [0]], dtype=np.int64)
-            return edged[:-1] << 32 | edged[1:]
-
-        ordered = np.sort(np.concatenate([[0], *map(pairs, self._texts)]))
-        unseen = np.ones(len(ordered), bool)
-        for text in self._texts:
-            places = np.searchsorted(ordered, pairs(text))
-            yield np.unique(text[unseen[places[:-1]] & unseen[places[1:]]])
-            unseen[places] = False
-
-    def _counts(self, texts: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
-        joined = np.concatenate([np.empty(0, np.int32), *compress(texts, chosen)])
-        return np.bincount(joined, minlength=len(self._vocabulary))
-
-    def _by_count(self, counts: np.ndarray) -> list[str]:
-        """Ties are shuffled, so that a dictionary that fills up does not favour the start of the alphabet."""
-        places = np.random.default_rng(0).permutation(np.flatnonzero(counts))
-        return self._spelled(places[np.argsort(-counts[places], kind="stable")])
-
-    def _spelled(self, places: np.ndarray) -> list[str]:
-        return list(map(self._vocabulary.__getitem__, places.tolist()))
-
-
-def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str], size: int, pack: Packer) -> Dictionaries:
-    """Dictionaries of at most ``size`` bytes from the typical windows of each class, most frequent first.
-
-    Toxic text is mostly ordinary words, so dictionaries of whole texts would hardly differ. The
-    ordinary one spends its space on the windows that the toxic one compresses by accident.
-    """
-    toxic_dictionary = pack(list(map(_framed, toxic)), size)
-    length, taken = _measure(toxic_dictionary), set(toxic)
-    framed = (_framed(window) for window in ordinary if window not in taken)
-    confusable = (window for window in framed if length(window) <= _CONFUSABLE * len(window))
-    return Dictionaries(toxic_dictionary, pack(next(portions(confusable, len, size), []), size))
-
-
-def verbatim(samples: Sequence[bytes], size: int) -> bytes:
-    """A content-only dictionary of the samples themselves."""
-    return b"".join(samples)[:size]
+        self._ordinary = _compressor(dictionaries.ordinary)
+        # Of equal matches the nearer one is taken, so what both dictionaries hold costs the same either way.
+        self._both = _compressor(dictionaries.toxic + dictionaries.ordinary)
 
+    def __call__(self, portion: Sequence[bytes]) -> np.ndarray:
+        before, after = (np.fromiter(map(len, map(frame, portion)), int) for frame in (self._ordinary, self._both))
+        return np.clip(before - after, 0, LEVELS - 1)
 
-def cover_trained(samples: Sequence[bytes], size: int) -> bytes:
-    """A dictionary with entropy tables by Zstandard's COVER trainer, if there are enough samples for it."""
-    lines = [b"".join(samples[first : first + 64]) for first in range(0, len(samples), 64)]
-    try:
-        return zstandard.train_dictionary(size, lines * 8, k=256, d=6, split_point=1.0, level=9).as_bytes()
-    except zstandard.ZstdError:
-        return verbatim(samples, size)
 
-
-# The kinds of dictionary that cross-validation chooses between.
-_PACKERS = (cover_trained, verbatim)
-
-
-def _framed(window: str) -> bytes:
-    return f" {window} ".encode()
-
-
-def _measure(dictionary: bytes) -> Callable[[bytes], int]:
-    """The compressed length of a window without the fixed cost of a frame; at least 1."""
+def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=6, hash_log=16, chain_log=16, window_log=20
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=4, hash_log=20, chain_log=20, window_log=21
     )
-    loaded = zstandard.ZstdCompressionDict(dictionary.ljust(16))
+    loaded = zstandard.ZstdCompressionDict(dictionary.ljust(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     loaded.precompute_compress(compression_params=parameters)
-    frame = zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters).compress
-    fixed = len(frame(b"\1" + _TAIL)) - 1
-    return lambda window: max(len(frame(window + _TAIL)) - fixed, 1)
+    return zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters).compress
+
+
+def count_savings(texts: Iterable[Transformed], count: int, pairs: Sequence[Savings]) -> np.ndarray:
+    """``[pair, text, level]``: how many windows of each of ``count`` texts save at least that many bytes."""
+    found = np.zeros((len(pairs), count, LEVELS), np.int32)
+    cut = ((row, piece) for row, text in enumerate(texts) for piece in windows(text))
+    for portion in portions(cut, lambda entry: len(entry[1]), _WINDOWS_AT_ONCE):
+        rows, pieces = zip(*portion)
+        owners, joined = np.repeat(rows, list(map(len, pieces))), list(chain.from_iterable(pieces))
+        for counts, savings in zip(found, pairs):
+            np.add.at(counts, (owners, savings(joined)), 1)
+    return found[..., ::-1].cumsum(axis=-1, dtype=np.int32)[..., ::-1]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    dictionaries: Dictionaries
-    threshold: int  # the level of saving from which a window is flagged
+    pairs: tuple[Dictionaries, ...]
+    threshold: int  # the bytes saved from which a window is flagged
     curve: np.ndarray
 
     def scores(self, reaching: np.ndarray) -> np.ndarray:
-        """Probabilities from each text's number of windows at each level; 0 for a text without windows."""
-        return _logistic(_features(reaching, self.threshold) @ self.curve) * (reaching[:, 0] > 0)
+        """Probabilities from the result of ``count_savings``; 0 for a text without windows."""
+        return _logistic(_features(reaching, self.threshold) @ self.curve) * (reaching[0, :, 0] > 0)
 
 
 def fit_toxicity(
@@ -240,13 +203,14 @@ def fit_toxicity(
     labels: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
-    dictionary_bytes: int = 110 << 10,
+    dictionary_bytes: int = 512 << 10,
 ) -> ToxicityModel:
     """Train on the ``docs`` for which ``labels`` (``doc_id``, ``toxic``) has a 0 or 1; of both, 1 counts.
 
     The fit uses a sample of at most ``sample_rows`` labels and ``sample_bytes`` of whole texts, half
     for each class, and restores the classes' true shares by weights. Other labels, null IDs and labels
-    of absent documents are ignored. Without toxic examples the model flags nothing.
+    of absent documents are ignored. No dictionary has more than ``dictionary_bytes`` of content.
+    Without toxic examples the model flags nothing.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1)).dropna()
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -261,7 +225,7 @@ def fit_toxicity(
 
     is_toxic = marks.to_numpy() == 1
     weights = np.where(is_toxic, sizes.get(1, 0), sizes.get(0, 0)) / np.bincount(is_toxic)[is_toxic.astype(int)]
-    trials = _trials(docs.sparkSession, Sample(each_value(texts)), is_toxic, dictionary_bytes)
+    trials = _trials(docs.sparkSession, texts.to_pylist(), is_toxic, dictionary_bytes)
     return _calibrated(trials, is_toxic, weights * len(weights) / max(weights.sum(), 1))
 
 
@@ -275,9 +239,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
 
     @F.arrow_udf("double")
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        savings = Savings(shared.value.dictionaries)
+        pairs, words = list(map(Savings, shared.value.pairs)), WordCodes()
         for texts in batches:
-            yield pa.array(shared.value.scores(_reaching(savings, map(windows, each_value(texts)))))
+            reaching = count_savings(map(words.transformed, each_value(texts)), len(texts), pairs)
+            yield pa.array(shared.value.scores(reaching))
 
     # Otherwise Spark would score each text once for a filter on the column and again for its value.
     return docs.withColumn(name, score_texts.asNondeterministic()(F.coalesce("text", F.lit("")).cast("binary")))
@@ -289,44 +254,56 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5) ->
     return with_toxicity(docs, model, score).where(F.col(score) < min_score).drop(score)
 
 
-def _trials(spark: SparkSession, sample: Sample, is_toxic: np.ndarray, size: int) -> list[Row]:
-    """Per ``fold`` and ``packer``: dictionaries trained without that fold, and the levels that its texts reach.
+def _trials(spark: SparkSession, texts: list[bytes], is_toxic: np.ndarray, max_bytes: int) -> list[dict]:
+    """Per ``fold`` and ``pair`` of dictionaries trained without that fold, the savings that its texts are ``reaching``.
 
-    Each fold is a task. One more fold than there are leaves nothing out, and gives the final dictionaries.
+    Each fold is a task. One more fold than there are leaves nothing out, and returns the final dictionaries.
     """
-    shared = share(spark, sample)
+    shared = share(spark, texts)
 
     def trials_without(fold: int) -> Iterator[dict]:
-        unseen = _in_fold(len(is_toxic), fold)
-        toxic = shared.value.typical(is_toxic & ~unseen, ~is_toxic & ~unseen)
-        ordinary = shared.value.frequent(~is_toxic & ~unseen)
-        for packer, pack in enumerate(_PACKERS):
-            dictionaries = train_dictionaries(toxic, ordinary, size, pack)
-            reaching = _reaching(Savings(dictionaries), ([text] for text in shared.value.windows_of(unseen)))
-            yield {"fold": fold, "packer": packer, **asdict(dictionaries), "reaching": reaching.ravel().tolist()}
+        coded, unseen = list(map(list, map(WordCodes().transformed, shared.value))), _in_fold(len(is_toxic), fold)
+        classes = zip((is_toxic, ~is_toxic), zip(*_CUTS))
+        toxic, ordinary = (_trained(coded, members, unseen, cuts, max_bytes) for members, cuts in classes)
+        for number, (toxic_cut, ordinary_cut) in enumerate(_CUTS):
+            pair = Dictionaries(toxic[toxic_cut], ordinary[ordinary_cut])
+            reaching = count_savings(compress(coded, unseen), unseen.sum(), [Savings(pair)])
+            yield {"fold": fold, "pair": number, "reaching": reaching.ravel()} | (vars(pair) if fold == _FOLDS else {})
 
     def try_folds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(list(trials_without(row["id"])), schema) for row in each_row(batches))
 
     schema = to_arrow_schema(StructType.fromDDL(_TRIAL))
-    trials = spark.range(0, _FOLDS + 1, numPartitions=_FOLDS + 1).mapInArrow(try_folds, _TRIAL).collect()
+    trials = spark.range(0, _FOLDS + 1, numPartitions=_FOLDS + 1).mapInArrow(try_folds, _TRIAL).toArrow()
     shared.destroy()
-    return trials
+    return list(each_row(trials.to_batches()))
+
+
+def _trained(
+    texts: Sequence[Transformed], members: np.ndarray, unseen: np.ndarray, cuts: Iterable[int], max_bytes: int
+) -> dict[int, bytes]:
+    """For each cut, a dictionary of the ``members`` less the ``unseen``. All members set its size, in every fold."""
+    whole, seen = (TrainingText(compress(texts, chosen)) for chosen in (members, members & ~unseen))
+    return {cut: seen.dictionary(min(whole.room_for(cut), max_bytes)) for cut in set(cuts)}
 
 
-def _calibrated(trials: Sequence[Row], is_toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
-    """Choose the kind of dictionary, the threshold and the curve with the least cross-validated log loss."""
-    reaching = np.zeros((len(_PACKERS), len(is_toxic), LEVELS))
+def _calibrated(trials: Sequence[dict], is_toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
+    """Add, one at a time, the pairs of dictionaries whose best threshold gives the least cross-validated log loss."""
+    reaching = np.zeros((len(_CUTS), len(is_toxic), LEVELS))
     for trial in trials:
-        reaching[trial.packer, _in_fold(len(is_toxic), trial.fold)] = np.reshape(trial.reaching, (-1, LEVELS))
-    fits = {
-        (packer, threshold): _fitted_curve(_features(reaching[packer], threshold), is_toxic, weights)
-        for packer in range(len(_PACKERS))
-        for threshold in range(1, LEVELS)
-    }
-    packer, threshold = min(fits, key=lambda choice: fits[choice][1])
-    final = next(trial for trial in trials if (trial.fold, trial.packer) == (_FOLDS, packer))
-    return ToxicityModel(Dictionaries(bytes(final.toxic), bytes(final.ordinary)), threshold, fits[packer, threshold][0])
+        reaching[trial["pair"], _in_fold(len(is_toxic), trial["fold"])] = trial["reaching"].reshape(-1, LEVELS)
+    chosen: list[int] = []
+    for _ in range(_CHOSEN_PAIRS):
+        fits = {
+            (pair, threshold): _fitted_curve(_features(reaching[[*chosen, pair]], threshold), is_toxic, weights)
+            for pair, threshold in product(range(len(_CUTS)), range(1, LEVELS))
+            if pair not in chosen
+        }
+        pair, threshold = min(fits, key=lambda choice: fits[choice][1])
+        chosen.append(pair)
+    final = {trial["pair"]: trial for trial in trials if trial["fold"] == _FOLDS}
+    pairs = tuple(Dictionaries(final[number]["toxic"], final[number]["ordinary"]) for number in chosen)
+    return ToxicityModel(pairs, threshold, fits[pair, threshold][0])
 
 
 def _in_fold(count: int, fold: int) -> np.ndarray:
@@ -335,7 +312,7 @@ def _in_fold(count: int, fold: int) -> np.ndarray:
 
 def _fitted_curve(features: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
     """Ridge logistic regression and its loss. An added empty, ordinary text decides it when there is no data."""
-    features = np.vstack([features, _features(np.zeros((1, LEVELS)), 1)])
+    features = np.vstack([features, _features(np.zeros((1, 1, LEVELS)), 1)])
     is_toxic, weights = np.append(is_toxic, False), np.append(weights, 1.0)
 
     def loss(curve: np.ndarray) -> float:
@@ -347,19 +324,16 @@ def _fitted_curve(features: np.ndarray, is_toxic: np.ndarray, weights: np.ndarra
         slope = features.T @ (weights * (chance - is_toxic)) + _RIDGE * curve
         bend = (features.T * (weights * chance * (1 - chance))) @ features + _RIDGE * np.eye(len(curve))
         step = np.linalg.solve(bend, slope)
+        if step @ slope < _SETTLED_LOSS:
+            break
         curve = min((curve - step / divisor for divisor in (1, 4, 16)), key=loss)
     return curve, loss(curve)
 
 
-def _reaching(savings: Savings, texts: Iterable[Iterable[list[str]]]) -> np.ndarray:
-    return np.array(list(map(savings.reaching, texts))).reshape(-1, LEVELS)
-
-
 def _features(reaching: np.ndarray, threshold: int) -> np.ndarray:
-    """The number of flagged windows, the text's length, and their ratio. Windows near the threshold count in part."""
-    flagged = reaching[:, max(threshold - _MARGIN, 1) : threshold + _MARGIN + 1].mean(axis=1)
-    length = 1 + reaching[:, 0] / _SHORT_TEXT
-    return np.column_stack([np.ones(len(reaching)), np.log1p(flagged), np.log(length), np.log1p(flagged / length)])
+    """The number of flagged windows, averaged over the pairs of dictionaries, the text's length, and their ratio."""
+    flagged, length = reaching[..., threshold].mean(axis=0), 1 + reaching[0, :, 0] / _SHORT_TEXT
+    return np.column_stack([np.ones(len(length)), np.log1p(flagged), np.log(length), np.log1p(flagged / length)])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:

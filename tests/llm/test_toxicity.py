@@ -2,21 +2,25 @@ import math
 import random
 import re
 import zlib
+from itertools import product
 
 import pytest
+import xxhash
 import zstandard
 from pyspark.sql import functions as F
 
 from lotlens.llm.toxicity import (
-    LEVELS,
+    WINDOW_BYTES,
+    Dictionaries,
     Savings,
-    cover_trained,
+    TrainingText,
+    WordCodes,
+    count_savings,
     drop_toxic,
     fit_toxicity,
     score_toxicity,
     toxicity_model,
-    train_dictionaries,
-    verbatim,
+    windows,
     with_toxicity,
 )
 from tests.helpers import executed_plan, frame, tuples
@@ -46,19 +50,41 @@ def model(spark):
     return fit_toxicity(documents(spark, rows + near_copies + ODD_ROWS), labelled(spark, labels + odd_labels))
 
 
-@pytest.mark.parametrize("pack", [verbatim, cover_trained])
-def test_each_dictionary_compresses_its_own_windows_better(pack):
-    toxic, ordinary = prose(1, 500, "grub nix florgh wret chy snar").split(), prose(2, 500).split()
-    savings = Savings(train_dictionaries(toxic, ordinary, 1 << 16, pack))
-    flagged = [savings.reaching([windows])[LEVELS // 3] for windows in (toxic, ordinary)]
-    assert flagged[0] > 450 and flagged[1] == 0
+def transformed(text: str) -> list[bytes]:
+    return list(WordCodes().transformed(text.encode()))
+
+
+def trained(toxic: str, ordinary: str) -> Dictionaries:
+    classes = [TrainingText([transformed(text)]) for text in (toxic, ordinary)]
+    return Dictionaries(*[text.dictionary(text.room_for(1)) for text in classes])
+
+
+def flagged_shares(pair: Dictionaries, texts: list[str], threshold: int = 3) -> list[float]:
+    [reaching] = count_savings(map(transformed, texts), len(texts), [Savings(pair)])
+    return (reaching[:, threshold] / reaching[:, 0]).tolist()
+
+
+def test_each_dictionary_compresses_its_own_windows_better():
+    toxic, ordinary = prose(1, 500, "grub nix florgh wret chy snar"), prose(2, 500)
+    shares = flagged_shares(trained(toxic, ordinary), [toxic, ordinary])
+    assert shares[0] > 0.9 and shares[1] == 0
 
 
 def test_the_ordinary_dictionary_clears_words_that_contain_an_insult():
-    dictionaries = train_dictionaries(INSULTS, ["grubnixology", "other"], 4096, verbatim)
-    savings = Savings(dictionaries)
-    assert min(savings[insult] for insult in INSULTS[1:]) >= LEVELS // 2
-    assert savings["grubnixology"] == savings["unrelated"] == 0
+    pair = trained(" ".join(INSULTS), "grubnixology other")
+    assert flagged_shares(pair, [*INSULTS, "grubnixology", "unrelated"]) == [1] * len(INSULTS) + [0, 0]
+
+
+def test_both_dictionaries_come_from_the_zstandard_trainer(model):
+    for pair in model.pairs:
+        assert all(zstandard.ZstdCompressionDict(stored).dict_id() for stored in (pair.toxic, pair.ordinary))
+
+
+def test_windows_cover_a_long_text_once_across_its_portions():
+    words, text = WordCodes(), prose(3, 400_003)
+    found = [window[:-24] for portion in windows(transformed(text)) for window in portion]
+    assert b"".join(found) == b"".join(words[word] for word in text.split())
+    assert set(map(len, found[:-1])) == {WINDOW_BYTES}
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -71,20 +97,21 @@ def test_unseen_texts_are_told_apart(spark, model):
 def test_scores_match_compressing_every_window_afresh(spark, model):
     def size(window, dictionary):
         parameters = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=6, hash_log=16, chain_log=16, window_log=20
+            strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=4, hash_log=20, chain_log=20, window_log=21
         )
-        loaded = zstandard.ZstdCompressionDict(dictionary.ljust(16))
+        loaded = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         loaded.precompute_compress(compression_params=parameters)
         compress = zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters).compress
-        return max(len(compress(f" {window} ".encode() + bytes(24))) - len(compress(b"\1" + bytes(24))) + 1, 1)
+        return len(compress(b"".join(map(xxhash.xxh3_64_digest, window)) + bytes(24)))
 
     def score(text):
-        windows = re.findall(r"\w{1,24}|[^\w\s]{1,24}", text.lower())
-        thresholds, flagged = range(max(model.threshold - 2, 1), min(model.threshold + 3, LEVELS)), 0
-        for window in windows:
-            toxic, ordinary = size(window, model.dictionaries.toxic), size(window, model.dictionaries.ordinary)
-            flagged += sum(1 - toxic / ordinary >= level / LEVELS for level in thresholds) / len(thresholds)
-        length = 1 + len(windows) / 100
+        words = [word.encode() for word in re.findall(r"\w{1,24}|[^\w\s]{1,24}", text.lower())]
+        parts = [part for word in words for part in ([word[:5] + b"-", word] if len(word) > 5 else [word])]
+        windows, flagged = [parts[start : start + 16] for start in range(0, len(parts), 16)], 0
+        for window, pair in product(windows, model.pairs):
+            saved = size(window, pair.ordinary) - size(window, pair.toxic + pair.ordinary)
+            flagged += (saved >= model.threshold) / len(model.pairs)
+        length = 1 + len(windows) / 10
         odds = model.curve @ [1, math.log1p(flagged), math.log(length), math.log1p(flagged / length)]
         return 1 / (1 + math.exp(-odds))
 
@@ -94,8 +121,8 @@ def test_scores_match_compressing_every_window_afresh(spark, model):
 
 
 def test_near_copies_do_not_taint_their_other_words(model):
-    savings = Savings(model.dictionaries)
-    assert savings["harmless"] < model.threshold <= savings["snarfle"]
+    for pair in model.pairs:
+        assert flagged_shares(pair, ["harmless slogan of the day", "snarfle"], model.threshold) == [0, 1]
 
 
 def test_odd_rows_are_kept_and_long_texts_are_read_to_the_end(spark, model):
@@ -133,4 +160,4 @@ def test_held_out_labels_and_those_of_absent_documents_teach_nothing(spark, test
     absent = spark.range(10**6, 4 * 10**6).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
     padded = flipped.unionByName(absent, allowMissingColumns=True)
     one, other = toxicity_model(docs, labels), toxicity_model(docs.repartition(5), padded)
-    assert (one.dictionaries, one.threshold, *one.curve) == (other.dictionaries, other.threshold, *other.curve)
+    assert (one.pairs, one.threshold, *one.curve) == (other.pairs, other.threshold, *other.curve)
