@@ -4,6 +4,7 @@ Records have a map ``fields`` from dotted path to text, so a key is found under
 depth. Values are compared as ``match_key``s; nulls and empty keys are ignored.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql.types import StringType
 from lotlens.functions.json_search import JSON_TYPES
 from lotlens.functions.text import match_key, non_empty
 from lotlens.operators.listings import Feed, field_map
-from lotlens.scale.bloom import probably_among
+from lotlens.scale.bloom import FILTER_WORDS, probably_among
 from lotlens.scale.evaluation import where_found
 from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import first_per_key
@@ -22,21 +23,32 @@ from lotlens.sources.literals import literal_table
 
 CATALOG_KEYS = ("lote", "contrato")
 
+# A key's outline keeps this many characters, which in a lot or contract number name the branch.
+_OUTLINE_CHARACTERS = 4
+
 
 class WantedKeys:
     """The distinct keys in some columns of a table, stored once for all the sources that are compared with them."""
 
-    def __init__(self, table: DataFrame, targets: Sequence[str] = CATALOG_KEYS):
+    def __init__(self, table: DataFrame, targets: Sequence[str] = CATALOG_KEYS, filter_words: int = FILTER_WORDS):
         self.targets = list(targets)
+        self._filter_words = filter_words
         values = table.select(F.explode(field_map(table.select(self.targets))).alias("target", "value"))
         self._keys = stage(_with_key(values).distinct())
         self._longest = self._keys.agg(F.max(F.length("key"))).first()[0] or 0
 
     def candidates(self, values: DataFrame) -> DataFrame:
-        """``field`` and ``key`` of those ``values`` that may be wanted. A field without overlap gives almost none."""
+        """``field`` and ``key`` of those ``values`` that may be wanted. A field without overlap gives almost none.
+
+        Two Bloom filters of bounded size decide. The one of whole keys fills up beyond some ten million.
+        The one of their outlines does not grow with the auctions, and still stops other kinds of value.
+        """
         # A text with more letters and digits than the longest wanted key cannot give one of them.
         too_long = F.col("value").rlike(rf"\A(?:\P{{Alnum}}*+\p{{Alnum}}){{{self._longest + 1}}}+")
-        return probably_among(_with_key(values.select("field", "value").where(~too_long)), self._keys, "key")
+        passed = _with_key(values.select("field", "value").where(~too_long))
+        for compared in (_outline(F.col("key")), F.col("key")):
+            passed = probably_among(passed, self._keys, compared, self._filter_words)
+        return passed
 
     def shared_with(self, values: DataFrame) -> DataFrame:
         """The exact number of distinct ``shared_keys`` of each ``target`` and ``field`` that have any in common."""
@@ -109,5 +121,12 @@ def _each_field(fields: Column | str) -> Column:
     return F.explode(fields).alias("field", "value")
 
 
+def _outline(key: Column) -> Column:
+    """The first characters of a key, and for each of the others only whether it is a digit or a letter."""
+    kinds = "9" * len(string.digits) + "A" * len(string.ascii_uppercase)
+    start, rest = F.left(key, F.lit(_OUTLINE_CHARACTERS)), F.substr(key, F.lit(_OUTLINE_CHARACTERS + 1))
+    return F.concat(start, F.translate(rest, string.digits + string.ascii_uppercase, kinds))
+
+
 def _with_key(values: DataFrame) -> DataFrame:
     return where_found(values, "key", non_empty(match_key("value"))).drop("value")

@@ -11,8 +11,8 @@ FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 5
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
-    """Every row whose column ``key`` has a value of that column in ``keys``, and a few others. Rows stay in place.
+def probably_among(rows: DataFrame, keys: DataFrame, key: Column | str, words: int = FILTER_WORDS) -> DataFrame:
+    """Every row whose ``key`` is that of a row in ``keys``, and a few others. Rows stay in place.
 
     All bits of a key lie in one 64-bit word (Putze and others, 2007). So the filter is a table of at
     most ``words`` rows however many keys there are, and probing it is a broadcast join on the word.
@@ -20,12 +20,12 @@ def probably_among(rows: DataFrame, keys: DataFrame, key: str, words: int = FILT
     return _probed(rows, keys, key, words, "left_semi")
 
 
-def surely_not_among(rows: DataFrame, keys: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+def surely_not_among(rows: DataFrame, keys: DataFrame, key: Column | str, words: int = FILTER_WORDS) -> DataFrame:
     """The rows that ``probably_among`` leaves out."""
     return _probed(rows, keys, key, words, "left_anti")
 
 
-def _probed(rows: DataFrame, keys: DataFrame, key: str, words: int, how: str) -> DataFrame:
+def _probed(rows: DataFrame, keys: DataFrame, key: Column | str, words: int, how: str) -> DataFrame:
     hashed = F.xxhash64(key)
     word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words
     distances = [F.shiftrightunsigned(hashed, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY)]

@@ -86,6 +86,16 @@ def test_fields_without_overlap_send_almost_nothing_to_the_shuffle(spark):
     assert tuples(wanted.shared_with(values)) == [("lote", "lot", 10_000)]
 
 
+def test_other_kinds_of_value_stay_out_of_the_shuffle_when_the_keys_overfill_the_filter(spark):
+    lots = spark.range(100_000).selectExpr("format_string('%04d.%06d-0', id % 20, id) AS lote")
+    wanted = WantedKeys(lots, ["lote"], filter_words=64)
+    forms = {"lot": "%04d%06d0", "other_branches": "9%03d%06d0", "shorter": "%04d%06d", "lettered": "%04dX%06d"}
+    members = ", ".join(f"'{name}', format_string('{form}', id % 20, id)" for name, form in forms.items())
+    values = spark.range(90_000, 110_000).selectExpr(f"explode(map({members})) AS (field, value)")
+    assert tuples(wanted.candidates(values).select("field").distinct()) == [("lot",)]
+    assert tuples(wanted.shared_with(values)) == [("lote", "lot", 10_000)]
+
+
 @pytest.mark.parametrize(("words", "most_strangers"), [(1, 50_000), (250, 500)])
 def test_a_bloom_filter_never_loses_a_key_however_full_it_is(spark, words, most_strangers):
     passed = probably_among(spark.range(51_000), spark.range(1000), "id", words)
