@@ -16,7 +16,7 @@ The job is ``score_toxicity``, at the end of the module.
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, compress, product
+from itertools import chain, compress, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +67,8 @@ _FILLER_CODES = 64
 _SPARE_CODES = 4
 
 # A dictionary has room for the codes that occur some number of times in its texts. These are the numbers
-# tried for the toxic and for the ordinary one, and how many such pairs a model adds up.
-_CUTS = [cuts for cuts in product((4, 8, 16, 32, 64), (3, 6, 12, 24, 48)) if cuts[0] > cuts[1]]
-_CHOSEN_PAIRS = 2
+# tried for the toxic and for the ordinary one.
+_CUTS = [(toxic, ordinary) for ordinary in (3, 6, 12, 24, 48) for toxic in (4, 8, 16, 32, 64) if toxic > ordinary]
 
 _FOLDS = 5
 _RIDGE = 0.05
@@ -154,16 +153,26 @@ class Dictionaries:
 
 
 class Savings:
-    """Measures by how many bytes the toxic dictionary shortens windows beyond the ordinary one."""
+    """Measures by how many bytes the toxic dictionary of each pair shortens windows beyond its ordinary one."""
 
-    def __init__(self, dictionaries: Dictionaries):
-        self._ordinary = _compressor(dictionaries.ordinary)
+    def __init__(self, pairs: Sequence[Dictionaries]):
         # Of equal matches the nearer one is taken, so what both dictionaries hold costs the same either way.
-        self._both = _compressor(dictionaries.toxic + dictionaries.ordinary)
+        self._compared = [(pair.ordinary, pair.toxic + pair.ordinary) for pair in pairs]
+        self._frames = {content: _compressor(content) for content in set(chain.from_iterable(self._compared))}
 
-    def __call__(self, portion: Sequence[bytes]) -> np.ndarray:
-        before, after = (np.fromiter(map(len, map(frame, portion)), int) for frame in (self._ordinary, self._both))
-        return np.clip(before - after, 0, LEVELS - 1)
+    def reaching(self, texts: Iterable[Transformed], count: int) -> np.ndarray:
+        """``[pair, text, level]``: how many windows of each of ``count`` texts save at least that many bytes."""
+        found = np.zeros((len(self._compared), count, LEVELS), np.int32)
+        cut = ((row, piece) for row, text in enumerate(texts) for piece in windows(text))
+        for portion in portions(cut, lambda entry: len(entry[1]), _WINDOWS_AT_ONCE):
+            rows, pieces = zip(*portion)
+            owners, lengths = np.repeat(rows, list(map(len, pieces))), self._lengths(list(chain.from_iterable(pieces)))
+            for counts, (ordinary, both) in zip(found, self._compared):
+                np.add.at(counts, (owners, np.clip(lengths[ordinary] - lengths[both], 0, LEVELS - 1)), 1)
+        return found[..., ::-1].cumsum(axis=-1, dtype=np.int32)[..., ::-1]
+
+    def _lengths(self, portion: Sequence[bytes]) -> dict[bytes, np.ndarray]:
+        return {content: np.fromiter(map(len, map(frame, portion)), int) for content, frame in self._frames.items()}
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
@@ -175,18 +184,6 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters).compress
 
 
-def count_savings(texts: Iterable[Transformed], count: int, pairs: Sequence[Savings]) -> np.ndarray:
-    """``[pair, text, level]``: how many windows of each of ``count`` texts save at least that many bytes."""
-    found = np.zeros((len(pairs), count, LEVELS), np.int32)
-    cut = ((row, piece) for row, text in enumerate(texts) for piece in windows(text))
-    for portion in portions(cut, lambda entry: len(entry[1]), _WINDOWS_AT_ONCE):
-        rows, pieces = zip(*portion)
-        owners, joined = np.repeat(rows, list(map(len, pieces))), list(chain.from_iterable(pieces))
-        for counts, savings in zip(found, pairs):
-            np.add.at(counts, (owners, savings(joined)), 1)
-    return found[..., ::-1].cumsum(axis=-1, dtype=np.int32)[..., ::-1]
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     pairs: tuple[Dictionaries, ...]
@@ -194,7 +191,7 @@ class ToxicityModel:
     curve: np.ndarray
 
     def scores(self, reaching: np.ndarray) -> np.ndarray:
-        """Probabilities from the result of ``count_savings``; 0 for a text without windows."""
+        """Probabilities from the result of ``Savings.reaching``; 0 for a text without windows."""
         return _logistic(_features(reaching, self.threshold) @ self.curve) * (reaching[0, :, 0] > 0)
 
 
@@ -204,13 +201,15 @@ def fit_toxicity(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
     dictionary_bytes: int = 512 << 10,
+    dictionary_pairs: int = 1,
 ) -> ToxicityModel:
     """Train on the ``docs`` for which ``labels`` (``doc_id``, ``toxic``) has a 0 or 1; of both, 1 counts.
 
     The fit uses a sample of at most ``sample_rows`` labels and ``sample_bytes`` of whole texts, half
     for each class, and restores the classes' true shares by weights. Other labels, null IDs and labels
     of absent documents are ignored. No dictionary has more than ``dictionary_bytes`` of content.
-    Without toxic examples the model flags nothing.
+    More ``dictionary_pairs``, of other sizes, are a little more accurate, but each compresses all text
+    twice more. Without toxic examples the model flags nothing.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1)).dropna()
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -226,7 +225,7 @@ def fit_toxicity(
     is_toxic = marks.to_numpy() == 1
     weights = np.where(is_toxic, sizes.get(1, 0), sizes.get(0, 0)) / np.bincount(is_toxic)[is_toxic.astype(int)]
     trials = _trials(docs.sparkSession, texts.to_pylist(), is_toxic, dictionary_bytes)
-    return _calibrated(trials, is_toxic, weights * len(weights) / max(weights.sum(), 1))
+    return _calibrated(trials, is_toxic, weights * len(weights) / max(weights.sum(), 1), dictionary_pairs)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -239,9 +238,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
 
     @F.arrow_udf("double")
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs, words = list(map(Savings, shared.value.pairs)), WordCodes()
+        savings, words = Savings(shared.value.pairs), WordCodes()
         for texts in batches:
-            reaching = count_savings(map(words.transformed, each_value(texts)), len(texts), pairs)
+            reaching = savings.reaching(map(words.transformed, each_value(texts)), len(texts))
             yield pa.array(shared.value.scores(reaching))
 
     # Otherwise Spark would score each text once for a filter on the column and again for its value.
@@ -265,9 +264,10 @@ def _trials(spark: SparkSession, texts: list[bytes], is_toxic: np.ndarray, max_b
         coded, unseen = list(map(list, map(WordCodes().transformed, shared.value))), _in_fold(len(is_toxic), fold)
         classes = zip((is_toxic, ~is_toxic), zip(*_CUTS))
         toxic, ordinary = (_trained(coded, members, unseen, cuts, max_bytes) for members, cuts in classes)
-        for number, (toxic_cut, ordinary_cut) in enumerate(_CUTS):
-            pair = Dictionaries(toxic[toxic_cut], ordinary[ordinary_cut])
-            reaching = count_savings(compress(coded, unseen), unseen.sum(), [Savings(pair)])
+        pairs = [Dictionaries(toxic[toxic_cut], ordinary[ordinary_cut]) for toxic_cut, ordinary_cut in _CUTS]
+        sharing = (Savings(list(group)) for _, group in groupby(pairs, lambda pair: pair.ordinary))
+        found = np.concatenate([savings.reaching(compress(coded, unseen), unseen.sum()) for savings in sharing])
+        for number, (pair, reaching) in enumerate(zip(pairs, found)):
             yield {"fold": fold, "pair": number, "reaching": reaching.ravel()} | (vars(pair) if fold == _FOLDS else {})
 
     def try_folds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,13 +287,13 @@ def _trained(
     return {cut: seen.dictionary(min(whole.room_for(cut), max_bytes)) for cut in set(cuts)}
 
 
-def _calibrated(trials: Sequence[dict], is_toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
-    """Add, one at a time, the pairs of dictionaries whose best threshold gives the least cross-validated log loss."""
+def _calibrated(trials: Sequence[dict], is_toxic: np.ndarray, weights: np.ndarray, count: int) -> ToxicityModel:
+    """Choose ``count`` pairs of dictionaries, one at a time, and the threshold, by cross-validated log loss."""
     reaching = np.zeros((len(_CUTS), len(is_toxic), LEVELS))
     for trial in trials:
         reaching[trial["pair"], _in_fold(len(is_toxic), trial["fold"])] = trial["reaching"].reshape(-1, LEVELS)
     chosen: list[int] = []
-    for _ in range(_CHOSEN_PAIRS):
+    for _ in range(count):
         fits = {
             (pair, threshold): _fitted_curve(_features(reaching[[*chosen, pair]], threshold), is_toxic, weights)
             for pair, threshold in product(range(len(_CUTS)), range(1, LEVELS))

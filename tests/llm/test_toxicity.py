@@ -15,7 +15,6 @@ from lotlens.llm.toxicity import (
     Savings,
     TrainingText,
     WordCodes,
-    count_savings,
     drop_toxic,
     fit_toxicity,
     score_toxicity,
@@ -60,7 +59,7 @@ def trained(toxic: str, ordinary: str) -> Dictionaries:
 
 
 def flagged_shares(pair: Dictionaries, texts: list[str], threshold: int = 3) -> list[float]:
-    [reaching] = count_savings(map(transformed, texts), len(texts), [Savings(pair)])
+    [reaching] = Savings([pair]).reaching(map(transformed, texts), len(texts))
     return (reaching[:, threshold] / reaching[:, 0]).tolist()
 
 
