@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from lotlens.functions import file_ids
 from lotlens.functions.text import contains_any, non_empty, or_empty, trimmed
+from lotlens.scale import task_rows
 from lotlens.scale.components import linked_groups
 from lotlens.scale.joins import lookup, salted_lookup
 from lotlens.scale.ordering import first_per_key
+from lotlens.scale.scratch import stage
 
 # Words in a file's announced type that mark it as a report of results.
 RESULT_WORDS = ("resultado", "cpf", "cnpj")
@@ -72,6 +74,9 @@ def auction_files(names: DataFrame, download_log: DataFrame, result_index: DataF
 def with_file(rows: DataFrame, name: str, files: DataFrame) -> DataFrame:
     """Add the stored ``auction_files`` row of the file in the column ``name``. One catalog can be huge."""
     identified = rows.withColumn("file_id", file_ids.file_id(name))
+    if files.count() > task_rows(files):
+        # The indexes list files of every kind. Those that these rows name may still be few enough to broadcast.
+        files = stage(lookup(files, _distinct_ids(rows.select(name)), ["file_id"], "left_semi"))
     return salted_lookup(identified, files.drop("named"), ["file_id"], spread_by=["row_no"])
 
 

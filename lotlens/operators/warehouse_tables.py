@@ -5,7 +5,7 @@ on a file or an auction that may hold a large part of them, unless a filter is a
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -32,7 +32,7 @@ from lotlens.operators.listings import (
     with_match_keys,
 )
 from lotlens.operators.valuation import bid_metrics, per_gram, score_opportunities
-from lotlens.scale.joins import lookup, pair_with
+from lotlens.scale.joins import broadcast_if_few, lookup, pair_with
 from lotlens.scale.ordering import first_per_key
 from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER, LOT_VALUES, PLACE_AND_DATES
@@ -62,6 +62,18 @@ LISTING_DETAILS = {
     **{name: f"listing_{name}" for name in (*IMAGES, *LINKS)},
 }
 
+# Columns whose length changes from one row to the next, the most variable last.
+_UNEVEN = (*FEATURES, "sale_status", BUYER, "listing_valor", "listing_descricao", "descricao")
+
+
+def shuffled_compactly(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a ``step`` that shuffles whole rows, with their uneven texts moved to the end meanwhile.
+
+    What neighbouring rows share, such as their file's details, then stays in place and compresses far better.
+    """
+    even = [name for name in rows.columns if name not in _UNEVEN]
+    return step(rows.select(*even, *[name for name in _UNEVEN if name in rows.columns])).select(rows.columns)
+
 
 def build_lances(winning_bids: DataFrame, files: DataFrame) -> DataFrame:
     """Every bid with its auction, place, date, premium and labels."""
@@ -77,7 +89,8 @@ def lot_versions(catalog_lots: DataFrame, files: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per auction and lot. A catalog without a stamp counts as the latest, then a later row."""
-    return first_per_key(versions, AUCTION_LOT, [part.desc() for part in _recency()])
+    newest_first = [part.desc() for part in _recency()]
+    return shuffled_compactly(versions, lambda rows: first_per_key(rows, AUCTION_LOT, newest_first))
 
 
 def counted_latest_versions(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -119,8 +132,9 @@ def place_current_lots(
     never listed, so what is still missing comes from the place of the catalog's file.
     """
     fallback = file_places.select(F.col("file_id").alias("history_file_id"), F.struct(*PLACE_AND_DATES).alias("file"))
-    listed = _with_first_listing(with_match_keys(catalog, "lote", "contrato"), feeds, base_url)
-    placed = lookup(listed, fallback, ["history_file_id"])
+    # The files are joined first, while the rows are still without their listings' long texts and links.
+    filed = lookup(catalog, broadcast_if_few(stage(fallback)), ["history_file_id"])
+    placed = _with_first_listing(with_match_keys(filed, "lote", "contrato"), feeds, base_url)
     filled = placed.withColumns({name: F.coalesce(name, f"file.{name}") for name in PLACE_AND_DATES})
     return filled.drop("file", *MATCH_KEYS).withColumns(
         {

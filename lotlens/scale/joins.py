@@ -70,9 +70,11 @@ def pair_with(
 
 def frequent_keys(keyed: DataFrame) -> DataFrame | None:
     """A table about frequent keys, stored, and marked for broadcast if it has few rows; None if it has none."""
-    if keyed.isEmpty():
-        return None
-    stored = stage(keyed)
+    return None if keyed.isEmpty() else broadcast_if_few(stage(keyed))
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if a count shows that it fits a task."""
     return F.broadcast(stored) if stored.count() <= task_rows(stored) else stored
 
 

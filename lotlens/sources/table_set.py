@@ -23,6 +23,8 @@ from lotlens.sources.literals import empty_table
 MONTH = "month"
 
 _WHOLE = ""
+# Every version keeps the months that it wrote, so their size matters more than the time to compress them.
+_COMPRESSION = "zstd"
 _POINTER = re.compile(r"(?s)(.*)/versions/(\d+)\.json")
 
 
@@ -83,7 +85,7 @@ class Draft(TableSet):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that has no month folders, and return a scan of it."""
-        rows.write.parquet(f"{self._own.path}/{name}")
+        rows.write.parquet(f"{self._own.path}/{name}", compression=_COMPRESSION)
         return self._record(name, rows, {_WHOLE: self._data})
 
     def write_months(self, name: str, rows: DataFrame, months: Collection[str] | None, **options: object) -> DataFrame:
@@ -92,7 +94,7 @@ class Draft(TableSet):
         ``rows`` must lie in those months. One that gets no rows is gone afterwards.
         """
         table = f"{self._own.path}/{name}"
-        rows.write.options(**options).parquet(table, partitionBy=MONTH)
+        rows.write.options(**options).parquet(table, partitionBy=MONTH, compression=_COMPRESSION)
         folders = (child.partition("=") for child in filesystem.children(self.spark, table))
         written = {month: self._data for column, _, month in folders if column == MONTH}
         kept = {} if months is None else {key: data for key, data in self.parts(name).items() if key not in months}

@@ -19,9 +19,10 @@ from lotlens.operators.auction_files import auction_files, merge_file_indexes, p
 from lotlens.operators.browsing import searched_description
 from lotlens.operators.buyers import PROFILED, buyer_profiles, with_share
 from lotlens.operators.trigrams import trigram_index
-from lotlens.operators.warehouse_tables import AUCTION_LOT, HISTORY_COLUMNS, history_date
+from lotlens.operators.warehouse_tables import AUCTION_LOT, HISTORY_COLUMNS, history_date, shuffled_compactly
 from lotlens.scale.concurrent import run_together
-from lotlens.scale.joins import lookup
+from lotlens.scale.digests import differing_groups, row_digest
+from lotlens.scale.joins import broadcast_if_few, lookup
 from lotlens.scale.scratch import stage
 from lotlens.schemas import BUYER, INPUTS
 from lotlens.sources.inputs import Inputs
@@ -59,13 +60,20 @@ _OPTIONS = {
 }
 
 
-def store_table(draft: Draft, name: str, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
-    """Replace a table, or only ``months`` of a large one, and return a scan of all of it."""
+def store_table(
+    draft: Draft, name: str, rows: DataFrame, months: Collection[str] | None = None, kept: DataFrame | None = None
+) -> DataFrame:
+    """Replace a table, or only ``months`` of a large one, and return a scan of all of it.
+
+    ``kept`` are stored rows that stay in these months. They already lie by month, so they are not shuffled.
+    """
     if name not in _MONTHS:
         return draft.write(name, rows)
     dated = _with_month(name, rows)
     # Each task then writes to few folders, and Spark still splits a large month. Catalog rows come that way.
-    grouped = dated if name == "catalog_rows" else dated.hint("rebalance", MONTH)
+    grouped = dated if name == "catalog_rows" else shuffled_compactly(dated, lambda wide: wide.hint("rebalance", MONTH))
+    if kept is not None:
+        grouped = kept.unionByName(grouped)
     ordered = grouped.sortWithinPartitions(MONTH, _SORTED_BY[name]) if name in _SORTED_BY else grouped
     return draft.write_months(name, ordered, months, **_OPTIONS.get(name, {}))
 
@@ -109,7 +117,7 @@ def apply_batch(draft: Draft, batch: Inputs) -> None:
     files, refiled = _refresh_files(draft, batch, old_files.where(F.col("named")).select("file_id").union(late_files))
 
     grown = lookup(files, late_files, ["file_id"], "left_semi")
-    auctions = stage(grown.select("auction_key").union(refiled.select("auction_key")).distinct())
+    auctions = broadcast_if_few(stage(grown.select("auction_key").union(refiled).distinct()))
     their_files = stage(files.join(auctions, "auction_key", "left_semi"))
     # Bids and lots take their dates from their files, so the auctions' stored rows lie in these months.
     months = _distinct_months(old_files.join(auctions, "auction_key", "left_semi"), month_of("auction_date"))
@@ -133,22 +141,28 @@ def lot_changes(before: TableSet, after: TableSet) -> DataFrame:
     """Every past lot of either version with its ``outcome``: added, removed, changed or kept.
 
     The other ``HISTORY_COLUMNS`` and ``buyer_share`` are those of ``after``, and null for a removed lot.
-    Months that the two versions share are not compared.
+    Months that the two versions share are not compared. In the others, digests tell which auctions
+    differ, and only their lots are shuffled.
     """
     key = [*AUCTION_LOT, "bid_row_no"]
     values = [name for name in HISTORY_COLUMNS if name not in key]
     old_parts, new_parts = (tables.parts("historical_lots").items() for tables in (before, after))
     shared, rewritten = dict(old_parts & new_parts), dict(old_parts ^ new_parts)
+    old_lots, new_lots = (tables.read("historical_lots", rewritten).select(*key, *values) for tables in (before, after))
+    auctions = broadcast_if_few(stage(differing_groups(old_lots, new_lots, ["auction_key"])))
 
-    def side(tables: TableSet, name: str) -> DataFrame:
-        lots = tables.read("historical_lots", rewritten)
-        return lots.select(F.struct(*key).alias("key"), F.struct(*values).alias(name))
+    def side(stored: DataFrame, name: str, *shown: str) -> DataFrame:
+        lots = lookup(stored, auctions, ["auction_key"], "left_semi")
+        return lots.select(F.struct(*key).alias("key"), row_digest(lots, values).alias(name), *shown)
 
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old == new, "kept").otherwise("changed")
-    compared = side(before, "old").join(side(after, "new"), "key", "full").select("key.*", outcome, "new.*")
-    kept = after.read("historical_lots", shared).select(*key, F.lit("kept").alias("outcome"), *values)
-    lots = lookup(kept.union(compared), after.read("buyers").select(BUYER, "share"), [BUYER])
+    paired = side(old_lots, "old").join(side(new_lots, "new", *values), "key", "full")
+    compared = paired.select("key.*", outcome, *values)
+    unwritten = after.read("historical_lots", shared).select(*key, *values)
+    untouched = unwritten.union(lookup(new_lots, auctions, ["auction_key"], "left_anti"))
+    kept = untouched.select(*key, F.lit("kept").alias("outcome"), *values)
+    lots = lookup(kept.union(compared), broadcast_if_few(after.read("buyers").select(BUYER, "share")), [BUYER])
     return lots.withColumn("buyer_share", F.when(F.col("sold"), F.col("share"))).drop("share")
 
 
@@ -167,10 +181,10 @@ class _Scope:
     def replace(self, rows: DataFrame, *shown: str) -> DataFrame:
         """Put the staged ``rows`` in their place. Returns month and ``shown`` columns of the rows that differ."""
         dated = _with_month(self._name, rows)
-        changes = stage(_differing(self.rows(), dated).select(MONTH, *shown).distinct())
+        changes = stage(differing_groups(self.rows(), dated, [MONTH, *shown]))
         if months := _distinct_months(changes):
             fresh = dated.where(F.col(MONTH).isin(*months))
-            store_table(self._draft, self._name, self._stored(months, "left_anti").unionByName(fresh), months)
+            store_table(self._draft, self._name, fresh, months, self._stored(months, "left_anti"))
         return changes
 
     def _stored(self, months: Collection[str], how: str) -> DataFrame:
@@ -178,11 +192,11 @@ class _Scope:
 
 
 def _refresh_files(draft: Draft, batch: Inputs, named: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The new ``auction_files``, and its rows that came or went. A changed file has one of each."""
+    """The new ``auction_files``, and the ``auction_key`` of each auction in which a file came, went or changed."""
 
     def refreshed(name: str, rows: DataFrame) -> DataFrame:
         stored = draft.read(name)
-        return stored if _differing(stored, rows).isEmpty() else draft.write(name, rows)
+        return stored if differing_groups(stored, rows).isEmpty() else draft.write(name, rows)
 
     def refresh_log() -> DataFrame:
         return refreshed("download_log", _upserted(draft.read("download_log"), batch["download_log"], ["row_no"]))
@@ -196,13 +210,14 @@ def _refresh_files(draft: Draft, batch: Inputs, named: DataFrame) -> tuple[DataF
     old_files = draft.read("auction_files")
     tables = {"auction_files": auction_files(named, log, index), "result_files": merge_file_indexes(log, index)}
     files, _ = run_together(draft.spark, {name: partial(refreshed, name, tables[name]) for name in tables}).values()
-    return files, _differing(old_files, files)
+    return files, differing_groups(old_files, files, ["auction_key"])
 
 
 def _refresh_catalog(draft: Draft, late: DataFrame, files: DataFrame) -> DataFrame:
     """Store the ``late`` catalog rows, and return all that were received of ``files``."""
-    issued = _distinct_months(files, file_ids.issue_month("file_id"))
-    scope = _Scope(draft, "catalog_rows", files.select("file_id"), issued)
+    parsed = files.where(F.col("named"))
+    issued = _distinct_months(parsed, file_ids.issue_month("file_id"))
+    scope = _Scope(draft, "catalog_rows", broadcast_if_few(parsed.select("file_id")), issued)
     rows = stage(_upserted(scope.rows().drop(MONTH), catalog_rows(late), ["file_id", "row_no"]))
     scope.replace(rows)
     return rows.drop("file_id")
@@ -217,8 +232,8 @@ def _refresh_bids(scope: _Scope, late: DataFrame, files: DataFrame) -> tuple[Dat
 
 def _refresh_buyers(draft: Draft, changed_bids: DataFrame) -> None:
     """Profile the buyers of the changed bids again. The others only get their share of the new total."""
-    touched = changed_bids.select(BUYER).distinct()
     if not changed_bids.isEmpty():
+        touched = broadcast_if_few(stage(changed_bids.select(BUYER).distinct()))
         their_bids = stage(lookup(draft.read("lances").select(*PROFILED), touched, [BUYER], "left_semi"))
         others = lookup(draft.read("buyers"), touched, [BUYER], "left_anti")
         spending = their_bids.select("lance").union(others.select("lance_total"))
@@ -229,12 +244,6 @@ def _upserted(stored: DataFrame, late: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(stored, late.select(*keys), keys, "left_anti").unionByName(late)
 
 
-def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows that the two tables do not hold equally often."""
-    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    return signed.groupBy(old.columns).agg(F.sum("_sign").alias("_sign")).where(F.col("_sign") != 0).drop("_sign")
-
-
 def _with_month(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, F.coalesce(_MONTHS[name](), F.lit(UNDATED)))
 
