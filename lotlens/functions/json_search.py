@@ -1,21 +1,19 @@
 """Finding objects at unknown depth in JSON bodies.
 
 These searches are recursive and depend on the order of keys in the text, which Spark's JSON types
-do not keep, so they run in Python on Arrow batches. Each gives an array with one struct per object,
-or null for a body that is not strict JSON. Members come as text: an integer gives its digits, and
-any other type gives null.
+do not keep, so they run in Python. Each gives an array with one struct per object, or null for a
+body that is not strict JSON. Members come as text: an integer gives its digits, and any other type
+gives null.
 """
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lotlens.functions.json_text import as_text, parse, unparse
 
@@ -27,9 +25,7 @@ RECORD_KEYS = ("lotes", "itens", "items", "data", "results")
 SEARCHED_ELEMENTS = 5
 
 JSON_TYPES = {bool: "boolean", list: "list", type(None): "null", Decimal: "number", float: "number", str: "text"}
-_FLAT_RECORD = StructType(
-    [StructField("fields", MapType(StringType(), StringType())), StructField("json_types", ArrayType(StringType()))]
-)
+_FLAT_RECORD = StructType([StructField(name, ArrayType(StringType())) for name in ("paths", "texts", "json_types")])
 
 
 def first_record_list(body: Column | str) -> Column:
@@ -39,7 +35,13 @@ def first_record_list(body: Column | str) -> Column:
     to its text, in order of appearance, and ``json_types`` has their types in the same order. Lists are
     values and are not entered. Of repeated keys, and then of equal paths, the last counts.
     """
-    return _search(body, first_records, _flattened, _FLAT_RECORD)
+
+    # The map is made in Spark, since one that comes from Python loses its order.
+    def with_map(record: Column) -> Column:
+        fields = F.map_from_arrays(record["paths"], record["texts"])
+        return F.struct(fields.alias("fields"), record["json_types"].alias("json_types"))
+
+    return F.transform(_search(body, first_records, _flattened, _FLAT_RECORD), with_map)
 
 
 def longest_record_list(
@@ -86,7 +88,7 @@ def _containers(value: object, list_elements: int | None = None) -> Iterator[dic
         pending += [child for child in reversed(children) if isinstance(child, (dict, list))]
 
 
-def _flattened(record: dict) -> tuple[list, list]:
+def _flattened(record: dict) -> tuple[list, list, list]:
     values, unfinished = {}, [("", iter(record.items()))]
     while unfinished:
         prefix, members = unfinished[-1]
@@ -97,7 +99,7 @@ def _flattened(record: dict) -> tuple[list, list]:
             values[as_text(prefix + key)] = value
         else:
             unfinished.pop()
-    return list(zip(values, map(as_text, values.values()))), [JSON_TYPES[type(value)] for value in values.values()]
+    return list(values), list(map(as_text, values.values())), [JSON_TYPES[type(value)] for value in values.values()]
 
 
 def _members(
@@ -121,17 +123,13 @@ def _members(
 def _search(
     body: Column | str, find: Callable[[object], Iterable[dict]], convert: Callable[[dict], tuple], struct: StructType
 ) -> Column:
-    arrow_type = to_arrow_type(ArrayType(struct))
-
-    def found_in(text: str | None) -> list[tuple] | None:
+    # A body is a whole file. Spark hands a plain UDF a hundred at a time, but an Arrow one up to ten thousand.
+    @F.udf(returnType=ArrayType(struct), useArrow=False)
+    def json_objects(text: str | None) -> list[tuple] | None:
         try:
             value = parse(text or "")
         except ValueError:
             return None
         return list(map(convert, find(value)))
 
-    @F.arrow_udf(ArrayType(struct))
-    def json_objects(bodies: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([found_in(text.as_py())], arrow_type) for text in bodies])
-
     return json_objects(body)

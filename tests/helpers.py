@@ -3,13 +3,14 @@
 import contextlib
 import datetime
 import math
+import re
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,6 +57,23 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def nodes_given_bodies(*plans: str) -> list[str]:
+    """The steps of physical plans that hand a column ``body`` to Python as it is."""
+    return re.findall(r"(\w+EvalPython) \[\w+\(body#", "\n".join(plans))
+
+
+def written_plans(monkeypatch) -> list[str]:
+    """A list that gets the physical plan of every table that is written from now on."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows the file scans hand on. Adaptive execution must be off."""
     rows.collect()
