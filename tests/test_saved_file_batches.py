@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlens.functions import json_search
-from tests.helpers import executed_plan, frame, nodes_given_bodies, tuples
+from lotlens.plans import warehouse
+from tests.helpers import data_folder, executed_plan, frame, nodes_given_bodies, tuples, written_plans
 
 
 @pytest.mark.parametrize(
@@ -22,3 +23,16 @@ def test_a_search_reads_every_body_once_and_in_short_batches(spark, search):
     found = bodies.coalesce(1).select("number", F.explode(search("body", ["id"])).alias("found"))
     assert nodes_given_bodies(executed_plan(found)) == ["BatchEvalPython"]
     assert tuples(found, "number", "found.id") == [(number, str(number)) for number in range(350)]
+
+
+@pytest.fixture
+def listed(tmp_path):
+    record = {"numeroDolote": "1", "nuContrato": "2"}
+    snapshots = [{"path": "SP_1_2026-06-01.json", "body": json.dumps([record])}]
+    return data_folder(tmp_path, listing_snapshots=snapshots, current_catalog=[{"lote": "1", "contrato": "2"}])
+
+
+def test_a_warehouse_is_built_from_short_batches_of_snapshots(spark, listed, monkeypatch):
+    plans = written_plans(monkeypatch)
+    assert ("current_lots", "table", 1) in tuples(warehouse.build_warehouse(spark, listed))
+    assert nodes_given_bodies(*plans) == ["BatchEvalPython"]
