@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlens.functions import json_search
-from lotlens.plans import warehouse
+from lotlens.plans import dashboard, warehouse
 from tests.helpers import data_folder, executed_plan, frame, nodes_given_bodies, tuples, written_plans
 
 
@@ -36,3 +36,9 @@ def test_a_warehouse_is_built_from_short_batches_of_snapshots(spark, listed, mon
     plans = written_plans(monkeypatch)
     assert ("current_lots", "table", 1) in tuples(warehouse.build_warehouse(spark, listed))
     assert nodes_given_bodies(*plans) == ["BatchEvalPython"]
+
+
+def test_open_lots_are_placed_from_short_batches_of_snapshots(spark, listed):
+    lots = dashboard.current_opportunities(spark, listed)
+    assert nodes_given_bodies(executed_plan(lots)) == ["BatchEvalPython"]
+    assert tuples(lots, "lote", "uf") == [("1", "SP")]
