@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlens.functions import json_search
-from lotlens.plans import dashboard, warehouse
+from lotlens.plans import batch, dashboard, warehouse
 from tests.helpers import data_folder, executed_plan, frame, nodes_given_bodies, tuples, written_plans
 
 
@@ -42,3 +42,10 @@ def test_open_lots_are_placed_from_short_batches_of_snapshots(spark, listed):
     lots = dashboard.current_opportunities(spark, listed)
     assert nodes_given_bodies(executed_plan(lots)) == ["BatchEvalPython"]
     assert tuples(lots, "lote", "uf") == [("1", "SP")]
+
+
+def test_the_run_after_a_crawl_reads_short_batches_of_snapshots(spark, test_data, monkeypatch):
+    plans = written_plans(monkeypatch)
+    counts = batch.post_collection_run(spark, str(test_data / "sf0.001"))
+    assert set(tuples(counts, "step")) == {(step,) for step in range(1, 6)}
+    assert nodes_given_bodies(*plans) == ["BatchEvalPython"]
