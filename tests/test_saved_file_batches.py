@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlens.functions import json_search
-from lotlens.plans import batch, dashboard, warehouse
+from lotlens.plans import batch, cleaning, dashboard, warehouse
 from tests.helpers import data_folder, executed_plan, frame, nodes_given_bodies, tuples, written_plans
 
 
@@ -49,3 +49,10 @@ def test_the_run_after_a_crawl_reads_short_batches_of_snapshots(spark, test_data
     counts = batch.post_collection_run(spark, str(test_data / "sf0.001"))
     assert set(tuples(counts, "step")) == {(step,) for step in range(1, 6)}
     assert nodes_given_bodies(*plans) == ["BatchEvalPython"]
+
+
+def test_fields_are_profiled_from_short_batches_of_snapshots(spark, listed, monkeypatch):
+    plans = written_plans(monkeypatch)
+    profile = cleaning.profile_snapshot_fields(spark, listed)
+    assert nodes_given_bodies(*plans) == ["BatchEvalPython"]
+    assert tuples(profile, "field", "lote_keys", "contrato_keys") == [("nuContrato", 0, 1), ("numeroDolote", 1, 0)]
