@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 
 from lotlens.functions.json_text import as_text, parse
 from lotlens.functions.text import any_of, non_empty
+from lotlens.scale.batches import in_short_batches
 from lotlens.scale.evaluation import built_once, using
 
 # Tasks carry these few functions with them, so executors need not have the package installed.
@@ -53,7 +54,9 @@ def with_objects(rows: DataFrame, name: str, text: Column | str, shape: Objects)
     """
     first_reading, final_reading = _readings(shape)
     read = rows.withColumn("_json", F.col(text) if isinstance(text, str) else text).withColumn("_read", first_reading)
-    return read.withColumn(name, final_reading).drop("_json", "_read")
+    unsure = F.col(f"_read.{_UNSURE}").eqNullSafe(True)
+    either = read.withColumns({"_json": F.when(unsure, F.col("_json")), "_read": F.when(~unsure, F.col("_read"))})
+    return in_short_batches(either, "_json", name, final_reading, arrow=True).drop("_read")
 
 
 def double_quoted(text: Column | str) -> Column:
@@ -74,10 +77,7 @@ def _readings(shape: Objects) -> tuple[Column, Column]:
     def second_reading(texts: pa.Array) -> pa.Array:
         return pa.array([_read_in_python(text, shape) for text in texts.to_pylist()], arrow_type)
 
-    # Otherwise Spark would copy both readings into every filter on the result.
-    reread = second_reading.asNondeterministic()(F.when(F.col(f"_read.{_UNSURE}"), F.col("_json")))
-    final = F.when(F.col(f"_read.{_UNSURE}"), reread).otherwise(F.col("_read.objects"))
-    return _read_in_spark(F.col("_json"), shape), final
+    return _read_in_spark(F.col("_json"), shape), F.coalesce("_read.objects", second_reading("_json"))
 
 
 def _data_type(shape: Objects) -> ArrayType:

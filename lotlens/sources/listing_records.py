@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.dates import ISO_DATE
 from lotlens.functions.json_search import first_record_list
 from lotlens.functions.text import name_part
+from lotlens.scale.batches import in_short_batches
 from lotlens.scale.evaluation import built_once
 from lotlens.scale.joins import lookup
 from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATES
@@ -33,8 +34,8 @@ def snapshot_listings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     names = cities.select(F.col("codigo").alias("source_codigo_cidade"), F.col("nome").alias("source_cidade"))
     sources = [f"source_{name}" for name in PLACE_AND_DATES]
     return (
-        lookup(named, names, ["source_codigo_cidade"])
-        .select("path", *sources, F.posexplode(first_record_list("body")).alias("place", "record"))
+        in_short_batches(lookup(named, names, ["source_codigo_cidade"]), "body", "records", first_record_list("body"))
+        .select("path", *sources, F.posexplode("records").alias("place", "record"))
         .select("path", (F.col("place") + 1).alias("seq"), *sources, "record.*")
         .select("path", "seq", *listing_columns("fields"), *sources, "fields", "json_types")
     )

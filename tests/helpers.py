@@ -4,12 +4,13 @@ import contextlib
 import datetime
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,6 +75,24 @@ def written_plans(monkeypatch) -> list[str]:
     return plans
 
 
+def noting_lengths(read: Callable, folder: Path) -> Callable:
+    """``read``, but each task lists the lengths of the texts that it is given in a file of the new ``folder``."""
+    folder.mkdir()
+
+    def noting(text: str | None, *arguments: object) -> object:
+        with open(folder / str(TaskContext.get().taskAttemptId()), "a") as lengths:
+            print(len(text or ""), file=lengths)
+        return read(text, *arguments)
+
+    return noting
+
+
+def batch_lengths(folder: Path, batch_rows: int) -> list[int]:
+    """How much text each batch held, by the files of ``noting_lengths``."""
+    tasks = [list(map(int, file.read_text().split())) for file in folder.iterdir()]
+    return [sum(task[start : start + batch_rows]) for task in tasks for start in range(0, len(task), batch_rows)]
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows the file scans hand on. Adaptive execution must be off."""
     rows.collect()
