@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.dates import find_date
 from lotlens.functions.json_search import longest_record_list
 from lotlens.functions.json_values import Objects, first_text, with_objects
+from lotlens.scale.batches import in_short_batches
 from lotlens.scale.evaluation import where_found
 from lotlens.scale.joins import lookup
 from lotlens.scale.ordering import first_per_key, in_sequence
@@ -81,9 +82,9 @@ def listing_pages(responses: DataFrame) -> DataFrame:
         "pagina",
         *[F.col(name).alias(f"source_{name}") for name in (*_PLACE, "data_inicio")],
         "fetched_at",
-        records.alias("records"),
+        "body",
     )
-    return pages.withColumn("record_count", F.array_size("records"))
+    return in_short_batches(pages, "body", "records", records).withColumn("record_count", F.array_size("records"))
 
 
 def failed_searches(pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from lotlens.functions.dates import ISO_DATE, find_date
 from lotlens.functions.json_search import all_objects
 from lotlens.functions.json_values import Objects, first_text, with_objects
 from lotlens.functions.text import first_match, name_part, path_safe
+from lotlens.scale.batches import in_short_batches
 from lotlens.scale.evaluation import built_once, where_found
 from lotlens.scale.ordering import first_per_key
 
@@ -74,7 +75,8 @@ def mentions_per_payload(payloads: DataFrame) -> DataFrame:
         return found["file_id"].rlike(rf"\A{file_ids.FILE_ID}\z") & found["file_name"].isNotNull()
 
     files = F.filter(F.transform(all_objects("body", MENTION_ID_KEYS + MENTION_NAME_KEYS), mention), is_file)
-    return payloads.select(F.col("path").alias("payload_path"), F.array_distinct(files).alias("files"))
+    bodies = payloads.select(F.col("path").alias("payload_path"), "body")
+    return in_short_batches(bodies, "body", "files", F.array_distinct(files))
 
 
 def mentioned_files(mentions: DataFrame) -> DataFrame:
