@@ -10,6 +10,7 @@ from lotlens.scale.batches import in_short_batches
 from lotlens.scale.evaluation import built_once
 from lotlens.scale.joins import lookup
 from lotlens.schemas import LISTING_KEYS, PLACE_AND_DATES
+from lotlens.sources.saved_records import each_record
 
 # A snapshot is named after its state, city code and bidding date.
 SNAPSHOT_NAME = rf"([A-Z]{{2}})_(\d+)_({ISO_DATE})\.json"
@@ -33,9 +34,13 @@ def snapshot_listings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     )
     names = cities.select(F.col("codigo").alias("source_codigo_cidade"), F.col("nome").alias("source_cidade"))
     sources = [f"source_{name}" for name in PLACE_AND_DATES]
+    files = lookup(named, names, ["source_codigo_cidade"]).select("path", *sources, "body")
     return (
-        in_short_batches(lookup(named, names, ["source_codigo_cidade"]), "body", "records", first_record_list("body"))
-        .select("path", *sources, F.posexplode("records").alias("place", "record"))
+        each_record(files, _with_records, "fields.id")
         .select("path", (F.col("place") + 1).alias("seq"), *sources, "record.*")
         .select("path", "seq", *listing_columns("fields"), *sources, "fields", "json_types")
     )
+
+
+def _with_records(files: DataFrame) -> DataFrame:
+    return in_short_batches(files, "body", "records", first_record_list("body"))
