@@ -11,6 +11,7 @@ from lotlens.functions.text import first_match, name_part, path_safe
 from lotlens.scale.batches import in_short_batches
 from lotlens.scale.evaluation import built_once, where_found
 from lotlens.scale.ordering import first_per_key
+from lotlens.sources.saved_records import each_record
 
 # A payload is named after the state, city code and window that were searched.
 PAYLOAD_NAME = rf"resultados_([A-Z]{{2}})_(\d+)_({ISO_DATE})_({ISO_DATE})\.json"
@@ -44,9 +45,11 @@ def result_index(payloads: DataFrame) -> DataFrame:
 
 def published_files(payloads: DataFrame) -> DataFrame:
     """Every entry that names a file, with its auction, its payload's ``path`` and its place in the body."""
+    # A body that is no list is a single auction, whose own lists must stay in it.
+    is_list = F.col("body").rlike(r"\A\s*\[")
     entries = (
-        with_objects(payloads, "auctions", "body", _AUCTIONS)
-        .select("path", F.posexplode("auctions").alias("place", "auction"))
+        each_record(payloads.select("path", "body"), _with_auctions, "coLeilao", divisible=is_list)
+        .withColumnRenamed("record", "auction")
         .withColumns(_auction_texts())
         .withColumns({name: find_date(name) for name in ("dt_inicio", "dt_fim")})
         .select("path", "place", *AUCTION_KEYS, F.posexplode(f"auction.{ENTRIES_KEY}").alias("entry_place", "entry"))
@@ -91,6 +94,10 @@ def payload_status(mentions: DataFrame) -> DataFrame:
     return mentions.select("payload_path", status.alias("status"), F.array_size("files").alias("files"))
 
 
+def _with_auctions(payloads: DataFrame) -> DataFrame:
+    return with_objects(payloads, "records", "body", _AUCTIONS)
+
+
 @built_once
 def _auction_texts() -> dict[str, Column]:
     return {name: first_text("auction", *keys) for name, keys in AUCTION_KEYS.items()}

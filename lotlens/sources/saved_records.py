@@ -32,14 +32,14 @@ _BETWEEN_RUNS = rf'(?:[^"\[,]++|{_STRING}|[\[,](?!\s*+\{{))++'
 _RUN_MARK = uuid.uuid4().hex
 
 
-def each_record(files: DataFrame, read: Reader, member: str) -> DataFrame:
+def each_record(files: DataFrame, read: Reader, member: str, divisible: Column | bool = True) -> DataFrame:
     """One row per record, with its ``place`` from 0 and the ``record`` instead of the file's ``body``.
 
     ``read`` adds ``records``: a struct per element of one list in the ``body``, or null if that is invalid.
     Which list it takes must not depend on the lists' lengths. ``member`` is the dotted path, in such a
-    struct, of any one member that is read as text.
+    struct, of any one member that is read as text. Files that are not ``divisible`` are read whole.
     """
-    is_long = (F.octet_length("body") > WHOLE_FILE_BYTES).eqNullSafe(True)
+    is_long = ((F.octet_length("body") > WHOLE_FILE_BYTES) & divisible).eqNullSafe(True)
 
     def read_whole(short: DataFrame) -> DataFrame:
         return read(short).select(*files.drop("body").columns, F.posexplode("records").alias("place", "record"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotlens.sources import saved_records
 from lotlens.sources.listing_records import snapshot_listings
+from lotlens.sources.result_payloads import published_files
 from tests.helpers import table, tuples
 
 TOO_DEEP = '{"id": "deep", "a": ' * 40 + '[{"id": "inner"}]' + "}" * 40
@@ -56,3 +57,8 @@ def test_snapshots_give_the_same_listings_in_parts(spark, monkeypatch):
     snapshots = table(spark, "listing_snapshots", *odd_files())
     cities = table(spark, "cities", {"codigo": "4", "nome": "Vila Nova"})
     assert_same_in_parts(monkeypatch, lambda: snapshot_listings(snapshots, cities))
+
+
+def test_payloads_name_the_same_files_in_parts(spark, monkeypatch):
+    payloads = table(spark, "result_payloads", *odd_files())
+    assert_same_in_parts(monkeypatch, lambda: published_files(payloads))
